@@ -11,10 +11,10 @@ from functools import cache
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import polynomial
+from gradelens.functions.numeric import never_null, polynomial
 
 # Wichura (1988), algorithm AS 241: numerator and denominator coefficients of the normal quantile.
 _CENTRE = (
@@ -42,19 +42,25 @@ _TABULATED_DF = 200
 _NORMAL_DF = 10_000_000
 
 
-def normal_quantile(p: Column) -> Column:
-    """The standard normal value with probability `p` below it, for 0 < p < 1."""
-    offset = p - 0.5
+def with_normal_quantile(df: DataFrame, name: str, p: Column) -> DataFrame:
+    """Add the standard normal value with probability `p` below it, which must lie strictly between 0 and 1."""
+    offset, depth = F.col("_p") - 0.5, F.col("_depth")
     central = F.abs(offset) <= 0.425
-    depth = F.sqrt(-F.log(F.least(p, 1.0 - p)))
-    near = depth <= 5.0
-    argument = F.when(central, 0.180625 - offset * offset).when(near, depth - 1.6).otherwise(depth - 5.0)
-    centre, tail, far_tail = (
-        polynomial(argument, numerator) / polynomial(argument, denominator)
-        for numerator, denominator in (_CENTRE, _TAIL, _FAR_TAIL)
+    tail_depth = F.sqrt(-F.log(F.least("_p", 1.0 - F.col("_p"))))
+    shifted = F.when(central, 0.180625 - offset * offset).when(depth <= 5.0, depth - 1.6).otherwise(depth - 5.0)
+
+    def regional_polynomial(part: int) -> Column:
+        centre, tail, far_tail = (polynomial("_shifted", region[part]) for region in (_CENTRE, _TAIL, _FAR_TAIL))
+        return F.when(central, centre).when(depth <= 5.0, tail).otherwise(far_tail)
+
+    factor = F.when(central, offset).otherwise(F.signum(offset))
+    return (
+        df.withColumn("_p", never_null(p))
+        .withColumn("_depth", F.when(central, 0.0).otherwise(never_null(tail_depth)))
+        .withColumn("_shifted", shifted)
+        .withColumn(name, factor * regional_polynomial(0) / regional_polynomial(1))
+        .drop("_p", "_depth", "_shifted")
     )
-    sign = F.signum(offset)
-    return F.when(central, offset * centre).when(near, sign * tail).otherwise(sign * far_tail)
 
 
 def normal_tail(z: Column) -> Column:
@@ -86,7 +92,8 @@ def student_critical(df: Column, confidence: float = 0.95) -> Column:
         (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
     )
     tabulated = F.get(F.lit(_student_table(confidence)), (df - 1).cast("int"))
-    return F.when(df > _TABULATED_DF, polynomial(1.0 / df, expansion)).otherwise(tabulated)
+    expanded = sum(term * F.pow(df, -power) for power, term in enumerate(expansion))
+    return F.when(df > _TABULATED_DF, expanded).otherwise(tabulated)
 
 
 @cache

@@ -6,7 +6,7 @@ import sys
 import unicodedata
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import as_column
@@ -18,15 +18,20 @@ SEED_MODULUS = 2**31 - 1
 
 def name_words(name: Column | str) -> Column:
     """The runs of A-Z in a name once its accents are removed and it is upper-cased."""
-    accented, plain = _accent_table()
-    return F.regexp_extract_all(F.upper(F.translate(name, accented, plain)), F.lit("[A-Z]+"), 0)
+    text = as_column(name)
+    unaccented = F.when(F.octet_length(text) == F.length(text), text).otherwise(F.translate(text, *_accent_table()))
+    return F.regexp_extract_all(F.upper(unaccented), F.lit("[A-Z]+"), 0)
 
 
-def normalize_name(name: Column | str) -> Column:
-    """The name's words joined without spaces, with the first half (the family names) moved to the end."""
-    words = name_words(name)
-    family_words = F.shiftright(F.array_size(words), 1)
-    return F.array_join(F.slice(F.concat(words, words), family_words + 1, F.array_size(words)), "")
+def with_normalized_name(df: DataFrame, name: Column | str) -> DataFrame:
+    """Add `normalized_name` and `n_words`.
+
+    The name's words are joined without spaces, with the first half, the family names, moved to the end.
+    """
+    words, n_words = F.col("_words"), F.array_size("_words")
+    rotated = F.slice(F.concat(words, words), F.shiftright(n_words, 1) + 1, n_words)
+    split = df.withColumn("_words", name_words(name))
+    return split.withColumns({"normalized_name": F.array_join(rotated, ""), "n_words": n_words}).drop("_words")
 
 
 def name_seed(normalized_name: Column | str) -> Column:

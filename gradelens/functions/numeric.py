@@ -27,6 +27,16 @@ def finite(column: Column | str) -> Column:
     return F.when(is_finite(column), as_column(column).cast("double"))
 
 
+def never_null(number: Column) -> Column:
+    """Tell Spark that a computed number is always present.
+
+    Otherwise a join on it adds a null filter that repeats the whole computation, and arithmetic on it checks
+    for null at every step. Either can make a generated method too long for the JVM to compile, which runs
+    thirty times slower.
+    """
+    return F.coalesce(number, F.lit(0))
+
+
 def rounded(column: Column | str, decimals: int) -> Column:
     """Round half-even on the double `value * 10**decimals`, as NumPy does, and never give -0.0.
 
@@ -49,10 +59,13 @@ def exact_mean(column: Column | str) -> Column:
     return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
 
 
-def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    """Evaluate a polynomial whose coefficients start with the constant term."""
-    *lower, highest = coefficients
-    return reduce(lambda total, coefficient: total * x + coefficient, reversed(lower), F.lit(highest))
+def polynomial(column: str, coefficients: Sequence[float]) -> Column:
+    """A polynomial in the named column, with the constant term first.
+
+    It is built as SQL text, which takes one call to the JVM instead of two per term.
+    """
+    terms = [f"{float(coefficient)!r}D" for coefficient in reversed(coefficients)]
+    return F.expr(reduce(lambda total, term: f"({total} * `{column}` + {term})", terms))
 
 
 def grid_point(low: Column, high: Column, index: Column | int, points: int) -> Column:

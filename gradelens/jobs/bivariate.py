@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import rounded
 from gradelens.jobs.scope import Scope
 from gradelens.operators.correlation import auto_correlation, interpretation
+from gradelens.operators.descriptive import fit_median
 from gradelens.operators.intervals import HALF_WIDTHS, X_LIMITS, prediction_band, round_reliability, with_reliability
+from gradelens.operators.preparation import complete_rows
 from gradelens.operators.regression import (
     as_published,
     counter_examples,
@@ -18,8 +20,8 @@ from gradelens.operators.regression import (
     top_surprises,
     with_residuals,
 )
-from gradelens.plans.lookup import combine
-from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, PUPIL_COLUMNS, STUDENT_ID
+from gradelens.plans.lookup import combine_all
+from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, PUPIL_COLUMNS, STUDENT_ID
 from gradelens.sources.reports import Report, new_report
 
 # The two kinds of counter-example: attending much and doing badly, attending little and doing well.
@@ -43,7 +45,7 @@ def run_bivariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> R
                 "line": line,
                 "residuals": residuals.withColumnsRenamed(INTERVAL_NAMES).drop(MAJOR),
                 "prediction_band": prediction_band(as_published(line), by).withColumnsRenamed(INTERVAL_NAMES),
-                "counter_examples": lambda: counter_example_list(residuals, scope),
+                "counter_examples": lambda: counter_example_list(pupils, residuals, scope),
                 "top_surprises": surprise_list(residuals, scope),
             }
         )
@@ -61,10 +63,10 @@ def grade_residuals(pupils: DataFrame, line: DataFrame, scope: Scope = Scope())
     return with_residuals(pupils.select(*scope.by, *PUPIL_COLUMNS), ATTENDANCE, GRADE, line, scope.by, sigma, margin)
 
 
-def counter_example_list(residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
+def counter_example_list(pupils: DataFrame, residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The pupils who contradict their group's trend, as they are reported."""
-    kinds = (HIGH_FAIL, LOW_SUCCEED)
-    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, scope.by, kinds, scope.settings.limit_margin)
+    medians, margin = fit_median(complete_rows(pupils, MEASURES), ATTENDANCE, scope.by), scope.settings.limit_margin
+    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, medians, scope.by, (HIGH_FAIL, LOW_SUCCEED), margin)
     return found.select(*scope.by, STUDENT_ID, "kind", "list_rank", *_listed_values())
 
 
@@ -100,12 +102,8 @@ def _summary(report: Report, line: DataFrame, scope: Scope) -> DataFrame:
         line.select(*by, rounded(threshold, 2).alias("residual_threshold")),
         kinds.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in (HIGH_FAIL, LOW_SUCCEED))),
     ]
-    figures = report.table("correlation")
-    for part in parts:
-        figures = combine(figures, part, by, "left")
-
     counts = (F.coalesce(kind, F.lit(0)).alias(f"n_{kind}") for kind in (HIGH_FAIL, LOW_SUCCEED))
-    return figures.select(
+    return combine_all(report.table("correlation"), parts, by).select(
         *by,
         F.struct(F.lit(ATTENDANCE).alias("x"), F.lit(GRADE).alias("y")).alias("variables"),
         F.struct(_normality("x").alias(ATTENDANCE), _normality("y").alias(GRADE)).alias("normality"),

@@ -23,11 +23,11 @@ from gradelens.operators.evaluation import (
     with_metrics,
 )
 from gradelens.operators.logistic import fit_logistic, predict_logistic
-from gradelens.operators.sampling import held_out_rows, stratified_split, train_rows
+from gradelens.operators.sampling import held_out_rows, held_out_size, stratified_split, train_rows
 from gradelens.operators.tree import fit_tree, predict_tree
 from gradelens.plans.concurrency import together
 from gradelens.plans.lineage import keep, materialize, stage
-from gradelens.plans.lookup import attach
+from gradelens.plans.lookup import attach, combine
 from gradelens.pupils import ATTENDANCE, GRADE, LITERARY, MEASURES, SCIENTIFIC, STUDENT_ID, labelled
 from gradelens.sources.reports import Report, new_report
 
@@ -43,8 +43,12 @@ _MIN_CLASS_SIZE = 2
 
 @dataclass(frozen=True)
 class Contest:
-    """Both models of each group, and the pupils they were fitted on and are judged on."""
+    """Both models of each group, and the pupils they were fitted on and are judged on.
 
+    `sizes` also lists the groups that have too few pupils of one class to take part.
+    """
+
+    sizes: DataFrame
     pupils: DataFrame
     logistic: DataFrame
     tree: DataFrame
@@ -55,11 +59,15 @@ class Contest:
         """Hold out a stratified sample and fit on the rest. Groups need two pupils of each class."""
         by, settings = scope.by, scope.settings
         known = labelled(scope.rows(students)).select(*by, STUDENT_ID, *MEASURES, "label")
-        smaller_class = F.least(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
-        sizes = known.groupBy(*by).agg(smaller_class.alias("smaller_class"))
-        eligible = attach(known, keep(sizes.where(F.col("smaller_class") >= _MIN_CLASS_SIZE), by), by)
+        counts = known.groupBy(*by).agg(
+            F.count_if(F.col("label") == 1).alias("n_positive"),
+            F.count_if(F.col("label") == 0).alias("n_negative"),
+            held_out_size(F.count("*"), settings.test_size).alias("n_test"),
+        )
+        sizes = keep(counts, by)
+        eligible = attach(known, sizes.where(F.least("n_positive", "n_negative") >= _MIN_CLASS_SIZE), by)
         split = stratified_split(eligible, STUDENT_ID, "label", by, settings.test_size, settings.seed)
-        pupils = stage(split.drop("smaller_class"))
+        pupils = stage(split.select(*known.columns, "split"))
 
         train = train_rows(pupils)
         logistic, tree = together(
@@ -67,7 +75,7 @@ class Contest:
             lambda: fit_logistic(train, MEASURES, "label", by),
             lambda: fit_tree(train, MEASURES, STUDENT_ID, "label", by, settings.tree_depth, settings.seed),
         )
-        return cls(pupils, logistic, tree, by)
+        return cls(sizes, pupils, logistic, tree, by)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Each row once per `model_name`, with that model's `prediction`."""
@@ -106,7 +114,7 @@ def run_classification(students: DataFrame, folder: str, scope: Scope = Scope())
                 "decision_grid": decision_grid,
             }
         )
-        report.write_summary(_summary(scores, by))
+        report.write_summary(combine(contest.sizes, _summary(scores, by), by, "left"))
     return report
 
 
@@ -142,11 +150,10 @@ def _summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.col("precision_scientific") * 100,
         F.col("recall_scientific") * 100,
     )
-    summary = scores.groupBy(*by).agg(
+    return scores.groupBy(*by).agg(
         of_winner(F.col("model_name")).alias("selected_model"),
         of_winner(F.col("accuracy")).alias("accuracy"),
         F.sort_array(F.collect_list(performance)).alias("performances"),
         of_winner(F.struct(*error_figures())).alias("error_analysis"),
         of_winner(sentence).alias("synthesis"),
     )
-    return summary.where(F.col("selected_model").isNotNull())

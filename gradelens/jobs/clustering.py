@@ -13,8 +13,9 @@ from gradelens.operators.kmeans import assign_clusters, list_centres, sweep_k
 from gradelens.operators.preparation import complete_rows
 from gradelens.operators.profiles import cluster_profiles
 from gradelens.operators.scaling import fit_scaler, inverse_standardize, scaled_names, standardize
-from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach, combine
+from gradelens.plans.concurrency import together
+from gradelens.plans.lineage import keep, materialize
+from gradelens.plans.lookup import attach, broadcast_if_small, combine, combine_all
 from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, PROFILE_NAMES, STUDENT_ID
 from gradelens.sources.reports import Report, new_report, open_report
 
@@ -28,34 +29,48 @@ def run_clustering(
     """Save the report, with the tables `k_curves`, `centres`, `members` and `cluster_outliers`.
 
     The outliers are those of the report saved in `univariate_folder`. Without such a report there are none.
-    A group with too few distinct pupils to try every number of clusters is left out.
+    A group with too few distinct pupils to try every number of clusters gets a summary without profiles.
     """
     spark, by, settings = students.sparkSession, scope.by, scope.settings
     pupils = complete_rows(scope.rows(students), MEASURES).select(*by, STUDENT_ID, *MEASURES)
     scaler = fit_scaler(pupils, MEASURES, by)
     scaled = standardize(pupils, MEASURES, scaler, by)
-    curves = materialize(sweep_k(scaled, SCALED_MEASURES, by, settings.cluster_counts, settings.seed))
+    curves, outliers = together(
+        spark,
+        lambda: keep(sweep_k(scaled, SCALED_MEASURES, by, settings.cluster_counts, settings.seed), by),
+        lambda: _saved_outliers(scaled, univariate_folder),
+    )
     model = curves.where("selected")
-
     assigned = assign_clusters(scaled, SCALED_MEASURES, model, by)
-    profiles = materialize(_numbered(pupil_profiles(assigned, "cluster", by), by))
-    numbering = profiles.select(*by, "cluster", "cluster_id")
-    members = attach(assigned, numbering, [*by, "cluster"]).select(*by, STUDENT_ID, "cluster_id", *MEASURES)
-    centres = inverse_standardize(list_centres(model, SCALED_MEASURES), MEASURES, scaler, by)
-    centres = combine(centres, numbering, [*by, "cluster"]).select(*by, "cluster_id", *SCALED_MEASURES, *MEASURES)
-
-    univariate = open_report(spark, univariate_folder) if univariate_folder else None
-    outliers = univariate.table(Z_OUTLIERS) if univariate else pupils.where(F.lit(False))
+    profiles = keep(_numbered(pupil_profiles(assigned, "cluster", by), by), by)
+
+    def renumbered(clustered: DataFrame, *columns: str) -> DataFrame:
+        numbering = profiles.select(*by, "cluster", "cluster_id")
+        return attach(clustered, numbering, [*by, "cluster"]).select(*by, "cluster_id", *columns, *MEASURES)
+
+    def centres() -> DataFrame:
+        in_both_units = inverse_standardize(list_centres(model, SCALED_MEASURES), MEASURES, scaler, by)
+        return renumbered(in_both_units, *SCALED_MEASURES)
+
+    def placed_outliers() -> DataFrame:
+        return renumbered(assign_clusters(outliers, SCALED_MEASURES, model, by), STUDENT_ID)
+
     with new_report(spark, folder) as report:
         report.write_tables(
             {
                 "k_curves": curves.select(*by, "k", "inertia", "silhouette", "selected"),
                 "centres": centres,
-                "members": members,
-                "cluster_outliers": members.join(outliers.select(STUDENT_ID), STUDENT_ID, "left_semi"),
+                "members": lambda: renumbered(assigned, STUDENT_ID),
+                "cluster_outliers": placed_outliers,
             }
         )
-        report.write_summary(_summary(curves, profiles, report.table("cluster_outliers"), by))
+        parts = [
+            outliers.groupBy(*by).agg(F.count("*").alias("n_z_outliers")),
+            _k_selection(curves, by),
+            _described(profiles, report.table("cluster_outliers"), by),
+        ]
+        summary = combine_all(scaler.select(*by, F.col("n").alias("n_students")), parts, by)
+        report.write_summary(summary.fillna(0, ["n_z_outliers"]))
     return report
 
 
@@ -73,22 +88,31 @@ def _numbered(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     return numbered.select(*by, "cluster_id", "profile.row.*")
 
 
-def _summary(curves: DataFrame, profiles: DataFrame, outliers: DataFrame, by: Sequence[str]) -> DataFrame:
+def _saved_outliers(pupils: DataFrame, univariate_folder: str | None) -> DataFrame:
+    """The pupils whom the saved univariate report, if there is one, lists as z outliers."""
+    univariate = open_report(pupils.sparkSession, univariate_folder) if univariate_folder else None
+    if univariate is None:
+        return pupils.where(F.lit(False))
+    listed = broadcast_if_small(univariate.table(Z_OUTLIERS).select(STUDENT_ID))
+    return materialize(pupils.join(listed, STUDENT_ID, "left_semi"))
+
+
+def _k_selection(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     selection = F.struct(
         F.max(F.when(F.col("selected"), F.col("k"))).alias("k_selected"),
         F.max(F.when(F.col("selected"), F.col("inertia"))).alias("inertia"),
         F.sort_array(F.collect_list(F.struct("k", "inertia", "silhouette"))).alias("curve"),
     )
+    return curves.groupBy(*by).agg(selection.alias("k_selection"))
+
+
+def _described(profiles: DataFrame, outliers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's list of `profiles` with their outlier counts, and a `synthesis` with a sentence on each."""
     cluster = [*by, "cluster_id"]
     counted = combine(profiles, outliers.groupBy(*cluster).agg(F.count("*").alias("n_z_outliers")), cluster, "left")
-    described = counted.fillna(0, ["n_z_outliers"]).groupBy(*by).agg(
-        F.sum("n_students").alias("n_clustered"),
-        F.sum("n_z_outliers").alias("n_outliers_in_clusters"),
-        F.sort_array(F.collect_list(F.struct("cluster_id", *PROFILE_COLUMNS, "n_z_outliers"))).alias("profiles"),
-    )
-    selections = curves.groupBy(*by).agg(selection.alias("k_selection"))
-    summary = combine(described.where(F.col("n_clustered") > 0), selections, by)
-    return summary.withColumn("synthesis", F.array_join(F.transform("profiles", _sentence), "\n"))
+    listed = F.sort_array(F.collect_list(F.struct("cluster_id", *PROFILE_COLUMNS, "n_z_outliers")))
+    described = counted.fillna(0, ["n_z_outliers"]).groupBy(*by).agg(listed.alias("profiles"))
+    return described.withColumn("synthesis", F.array_join(F.transform("profiles", _sentence), "\n"))
 
 
 def _sentence(profile: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelens.operators.preparation import null_non_finite
 from gradelens.plans.lineage import local_frame, materialize
+from gradelens.plans.lookup import broadcast_if_small
 from gradelens.pupils import MEASURES, PUPIL_COLUMNS, SCHOOL_ID, SCHOOL_YEAR, STUDENT_ID, UPDATE_SCHEMA
 from gradelens.sources.keyed_table import KeyedTable, latest_rows
 
@@ -46,12 +47,12 @@ class PupilStore:
         Returns the `school_id` of every school that they may have changed.
         """
         judged = updates.withColumn("reason", _fault())
-        self._rejected.upsert(judged.where(F.col("reason").isNotNull()))
+        self._rejected.upsert(judged.where(F.col("reason").isNotNull()).distinct())
 
         accepted = judged.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
         winners = materialize(latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION))
         stored = self._pupils.history().select(STUDENT_ID, SCHOOL_ID, "origin")
-        earlier = materialize(stored.join(winners, STUDENT_ID, "left_semi"))
+        earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))
         original = earlier.groupBy(STUDENT_ID).agg(F.bool_or(F.col("origin") != "inserted").alias("was_there"))
         origin = F.when(F.col("was_there"), "updated").otherwise("inserted")
         self._pupils.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))

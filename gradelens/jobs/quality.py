@@ -50,7 +50,7 @@ def check_students(students: DataFrame, schools: DataFrame, folder: str) -> Qual
     require_columns(students, f"{PUPIL_SCHEMA}, {SCHOOL_ID} BIGINT")
     require_columns(schools, f"{SCHOOL_ID} BIGINT")
     known = schools.where(F.col(SCHOOL_ID).isNotNull()).select(SCHOOL_ID, F.lit(True).alias("_school_known"))
-    broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in _rules().items())))
+    broken = F.array_remove(F.array(*(F.when(breaks, rule).otherwise("") for rule, breaks in _rules().items())), "")
     judged = attach(students, known, [SCHOOL_ID], "left").withColumn("broken_rules", broken).drop("_school_known")
     outcome = F.when(F.array_size("broken_rules") == 0, "clean").otherwise("quarantined")
     return QualityCheck(publish_by_outcome(judged.withColumn("outcome", outcome), folder))

@@ -16,7 +16,7 @@ from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import run_univariate
 from gradelens.plans.concurrency import together
-from gradelens.plans.lookup import combine
+from gradelens.plans.lookup import combine_all
 from gradelens.sources.editions import Editions
 from gradelens.sources.reports import Report, open_report
 
@@ -47,22 +47,20 @@ class Study:
                 "globally_unreliable": "reliability.globally_unreliable",
             },
             self.clustering: {
-                "n_outliers_in_clusters": "n_outliers_in_clusters",
+                "n_outliers_in_clusters": "n_z_outliers",
                 "k_selected": "k_selection.k_selected",
             },
             self.classification: {
-                "n_test": "error_analysis.total_test",
+                "n_test": "n_test",
                 "selected_model": "selected_model",
                 "accuracy": "accuracy",
             },
         }
-        overview, *others = (
+        grades, *others = (
             report.summary().select(*self.scope.by, *(F.col(field).alias(name) for name, field in fields.items()))
             for report, fields in figures.items()
         )
-        for part in others:
-            overview = combine(overview, part, self.scope.by, "left")
-        return overview
+        return combine_all(grades, others, self.scope.by).fillna(0, ["n_complete", "n_outliers_in_clusters", "n_test"])
 
 
 def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: bool = False) -> Study:

@@ -1,4 +1,7 @@
-"""Weighted k-means on a bounded set of points, for several k and several starts at once."""
+"""Weighted k-means on a bounded set of points, for several k and several starts at once.
+
+All runs live in one array of shape (runs, largest k, features); a run for a smaller k leaves slots unused.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +9,43 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_SEED_CANDIDATES = 4
+_STARTS = 10
+_SEED_CANDIDATES = 3
+_TRIAL_ITERATIONS = 5
 # A run has settled when its centres' squared moves sum to less than this share of its mean squared distance.
-_SETTLED = 2e-5
+_SETTLED = 1e-5
+_TIE_NUDGE = 1e-7
 
 
 def best_centres(
-    points: np.ndarray, weights: np.ndarray, ks: Sequence[int], starts: int, max_iterations: int, seed: int
+    points: np.ndarray, weights: np.ndarray, spreads: np.ndarray, ks: Sequence[int], max_iterations: int, seed: int
 ) -> list[np.ndarray]:
-    """For each k, the centres of the best of `starts` runs, in ascending order."""
-    seeds = _seed_centres(points, weights, max(ks), starts, np.random.default_rng(seed))
-    centres = np.tile(seeds, (len(ks), 1, 1))
-    in_use = np.arange(max(ks)) < np.repeat(ks, starts)[:, None]
-    inertias = _iterate(points, weights, centres, in_use, max_iterations).reshape(len(ks), starts)
-    winners = [centres[row * starts + inertias[row].argmin(), :k] for row, k in enumerate(ks)]
-    return [winner[np.lexsort(winner.T[::-1])] for winner in winners]
+    """For each k, converged centres in ascending order. Every start gets a short trial and the best goes on."""
+    in_use = np.arange(max(ks)) < np.array(ks)[:, None]
+    seeds = _seed_centres(points, weights, max(ks), np.random.default_rng(seed))
+    trials, inertias = _trial(points, weights, np.tile(seeds, (len(ks), 1, 1)), in_use.repeat(_STARTS, axis=0))
+    winners = trials[np.arange(len(ks)) * _STARTS + inertias.reshape(len(ks), _STARTS).argmin(axis=1)]
+    converged = _converge(points, weights, spreads, winners, in_use, max_iterations)
+    fits = (centres[:k] for centres, k in zip(converged, ks))
+    return [centres[np.lexsort(centres.T[::-1])] for centres in fits]
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """From centres of shape (..., d) to each of m points, with shape (..., m)."""
-    return sum((centres[..., axis, None] - points[:, axis]) ** 2 for axis in range(points.shape[1]))
+    """From centres of shape (..., features) to each of m points, with shape (..., m)."""
+    first, *others = (np.square(centres[..., axis, None] - points[:, axis]) for axis in range(points.shape[1]))
+    return sum(others, first)
 
 
-def _seed_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
-) -> np.ndarray:
+def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). The first j seeds are a valid start for k = j."""
-    each_start = np.arange(starts)
-    seeds = np.empty((starts, k, points.shape[1]))
-    nearest = np.full((starts, len(points)), np.inf)
-    odds = np.tile(weights, (starts, 1))
+    each_start = np.arange(_STARTS)
+    seeds = np.empty((_STARTS, k, points.shape[1]))
+    nearest = np.full((_STARTS, len(points)), np.inf)
+    odds = np.tile(weights, (_STARTS, 1))
     for slot in range(k):
         cumulative = odds.cumsum(axis=1)
-        draws = random.random((starts, _SEED_CANDIDATES if slot else 1)) * cumulative[:, -1:]
-        candidates = points[(cumulative[:, None, :-1] <= draws[:, :, None]).sum(axis=2)]
+        draws = random.random((_STARTS, _SEED_CANDIDATES if slot else 1)) * cumulative[:, -1:]
+        candidates = points[(cumulative[:, None, :] > draws[:, :, None]).argmax(axis=2)]
         closer = np.minimum(nearest[:, None, :], squared_distances(points, candidates))
         best = (closer @ weights).argmin(axis=1)
         seeds[:, slot], nearest = candidates[each_start, best], closer[each_start, best]
@@ -47,26 +53,73 @@ def _seed_centres(
     return seeds
 
 
-def _iterate(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, in_use: np.ndarray, max_iterations: int
+def _trial(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, in_use: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A few quick iterations as matrix products. Returns the centres and rough inertias."""
+    lifted = np.vstack([-2 * points.T, np.ones(len(points))])
+    moments = np.column_stack([weights, points * weights[:, None]])
+    runs, slots, _ = centres.shape
+    scores = np.empty((runs, slots, len(points)))
+    flat_scores = scores.reshape(runs * slots, -1)
+    for _ in range(_TRIAL_ITERATIONS):
+        norms = np.where(in_use, np.square(centres).sum(axis=2), 1e300)
+        np.matmul(np.dstack([centres, norms]).reshape(runs * slots, -1), lifted, out=flat_scores)
+        nearest = scores.min(axis=1, keepdims=True)
+        np.equal(scores, nearest, out=scores)
+        centres = _means((flat_scores @ moments).reshape(runs, slots, -1), fallback=centres)
+    return centres, nearest[:, 0] @ weights
+
+
+def _converge(
+    points: np.ndarray,
+    weights: np.ndarray,
+    spreads: np.ndarray,
+    centres: np.ndarray,
+    in_use: np.ndarray,
+    max_iterations: int,
 ) -> np.ndarray:
-    """Move every run's centres in place until they settle, and return the runs' inertias."""
+    """Full iterations until each run has settled twice in a row.
+
+    Ties go to the first and to the last centre in turn. Moving a tied point always lowers the inertia, so no
+    run ends with a point whose cluster is ambiguous.
+    """
     moments = np.column_stack([weights, points * weights[:, None]])
-    inertias = np.empty(len(centres))
-    moving = np.arange(len(centres))
-    for _ in range(max_iterations):
+    slots = np.arange(centres.shape[1])[:, None]
+    settled = np.zeros(len(centres), dtype=int)
+    for iteration in range(max_iterations):
+        [moving] = np.nonzero(settled < 2)
+        if not len(moving):
+            break
         distances = squared_distances(points, np.where(in_use[moving, :, None], centres[moving], np.inf))
+        distances += np.finfo(float).tiny
+        distances *= 1 + (-1) ** iteration * _TIE_NUDGE * slots
         nearest = distances.min(axis=1)
-        inertias[moving] = nearest @ weights
-        members = distances.argmin(axis=1)[:, None, :] == np.arange(centres.shape[1])[:, None]
-        sums = members.astype(float) @ moments
+        mean_squares = nearest @ weights / weights.sum()
+        sums = _memberships(distances - nearest[:, None], spreads, mean_squares) @ moments
         # A centre that has lost all its members restarts at the point that is worst served.
-        worst_served = points[nearest.argmax(axis=1), None]
-        means = np.where(sums[..., :1] > 0, sums[..., 1:] / np.maximum(sums[..., :1], 1), worst_served)
-        moves = (((means - centres[moving]) ** 2).sum(axis=2) * in_use[moving]).sum(axis=1)
-        unsettled = moves > _SETTLED * inertias[moving] / weights.sum()
-        moving = moving[unsettled]
-        centres[moving] = means[unsettled]
-        if not len(moving):
-            break
-    return inertias
+        means = _means(sums, fallback=points[nearest.argmax(axis=1), None])
+        moves = (np.square(means - centres[moving]) * in_use[moving, :, None]).sum(axis=(1, 2))
+        moved = moves > _SETTLED * mean_squares
+        centres[moving[moved]] = means[moved]
+        settled[moving] = np.where(moved, 0, settled[moving] + 1)
+    return centres
+
+
+def _memberships(excess: np.ndarray, spreads: np.ndarray, mean_squares: np.ndarray) -> np.ndarray:
+    """Each point's share in each cluster, given by how much its squared distance exceeds the least one.
+
+    A point with a spread stands for a cell of rows, and a boundary that passes close by divides them. Without
+    this the centres would stick to the grid, short of where the rows themselves would take them.
+    """
+    if not spreads.any():
+        return (excess == 0).astype(float)
+    # Neighbouring centres lie about two root mean square distances apart, which turns excess into length.
+    blur = 1.5 * np.sqrt(mean_squares[:, None, None] * spreads)
+    shares = np.exp(-np.divide(excess, blur, out=np.where(excess > 0, np.inf, 0.0), where=excess < 20 * blur))
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _means(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    """`sums` holds each cluster's weight, followed by its weighted sum of each feature."""
+    return np.where(sums[..., :1] > 0, sums[..., 1:] / np.maximum(sums[..., :1], 1), fallback)

@@ -14,19 +14,22 @@ _MAX_STEPS = 200
 _LAST_STEP = 1e-5
 
 
-def minimize(derivatives: Derivatives, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def minimize(derivatives: Derivatives, models: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Minimize log loss plus half the squared weights, for several models in step with each other.
 
-    The first coefficient is the unpenalized intercept. Returns the coefficients and the minima.
+    The first of a model's `size` coefficients is the unpenalized intercept. Returns the coefficients and the
+    minima.
     """
-    penalized = np.arange(start.shape[1]) > 0
-    coefficients, step = start, np.zeros_like(start)
-    lowest = np.full(len(start), np.inf)
-    for _ in range(_MAX_STEPS):
+    penalized = np.arange(size) > 0
+    coefficients, step = np.zeros((2, models, size))
+    lowest = np.full(models, np.inf)
+    for taken in range(_MAX_STEPS):
         loss, gradient, hessian = derivatives(coefficients)
         loss = loss + 0.5 * coefficients**2 @ penalized
         gradient = gradient + coefficients * penalized
         newton = np.linalg.solve(hessian + np.diag(penalized + 1e-12), gradient[..., None])[..., 0]
+        if taken == 0:
+            newton *= _first_stretch(gradient, hessian, newton)
         # Where the last step made things worse, take half of it back.
         overshot = (loss > lowest * (1 + 1e-9))[:, None]
         step = np.where(overshot, step / 2, newton)
@@ -50,3 +53,13 @@ def derivatives_of(features: np.ndarray, labels: np.ndarray) -> Derivatives:
         return loss[None], ((probabilities - labels) @ design)[None], hessian[None]
 
     return derivatives
+
+
+def _first_stretch(gradient: np.ndarray, hessian: np.ndarray, newton: np.ndarray) -> np.ndarray:
+    """The first step from zero is a least-squares fit, which falls short of the optimum.
+
+    Dividing it by its unexplained share gives the linear discriminant, which saves about two passes.
+    """
+    n_rows = 4 * hessian[:, 0, :1]
+    explained = (gradient * newton).sum(axis=1, keepdims=True) / n_rows
+    return 1 / np.maximum(1 - explained, 0.4)

@@ -9,18 +9,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.operators.kmeans import (
-    MAX_ITERATIONS,
-    TOLERANCE,
-    centre_columns,
-    cluster_totals,
-    with_nearest_centre,
-)
+from gradelens.functions.numeric import never_null
+from gradelens.operators.kmeans import MAX_ITERATIONS, centre_columns, cluster_totals, with_nearest_centre
 from gradelens.operators.preparation import complete_rows
 from gradelens.operators.scaling import inverse_standardize, scaled_names, standardize
 from gradelens.plans.lineage import cached, local_frame
 
 MAX_ANCHORS = 10_000
+# Refining stops after the first iteration in which the centres' squared moves sum to no more than this.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -49,9 +46,8 @@ class Anchors:
         This is a plain projection, so `df` may be a stream. Without anchors no rows are left.
         """
         nearest = self._nearest(self._scale(df)).where(F.lit(len(self.ids) > 0))
-        labelled = nearest.withColumns(
-            {"anchor_id": F.get(F.lit(self.ids), F.col("cluster")), "distance": F.sqrt("squared_distance")}
-        )
+        anchor_id = never_null(F.get(F.lit(self.ids), F.col("cluster")))
+        labelled = nearest.withColumns({"anchor_id": anchor_id, "distance": F.sqrt("squared_distance")})
         return labelled.drop("cluster", "squared_distance")
 
     def refine(self, df: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +11,12 @@ from gradelens.functions.distributions import correlation_p_value
 from gradelens.functions.numeric import rounded
 from gradelens.operators.binning import with_quantile_bins
 from gradelens.operators.comoments import comoments, correlation_coefficient
-from gradelens.operators.normality import shapiro_wilk
-from gradelens.operators.preparation import complete_rows, stack_columns
+from gradelens.operators.normality import shapiro_wilk_by_window, shapiro_wilk_from_runs
+from gradelens.operators.preparation import column_runs, complete_rows, stack_columns
 from gradelens.plans.concurrency import together
 from gradelens.plans.groups import by_group_size
-from gradelens.plans.lineage import keep, materialize
+from gradelens.plans.lineage import keep, stage
 from gradelens.plans.lookup import attach, combine
-from gradelens.plans.ordering import value_runs
 
 PEARSON = "Pearson"
 SPEARMAN = "Spearman"
@@ -35,16 +34,12 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
 
 def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """`n`, `spearman_rho` from exact ranks, ties sharing their average, and its two-sided `spearman_p`."""
-    pairs = complete_rows(df, [x, y]).select(
-        *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.lit(1).alias("_copies")
-    )
-    sums = by_group_size(
-        pairs,
+    return by_group_size(
+        _pairs(df, x, y, by),
         by,
-        ordinary=lambda rows: _rank_sums(_ranks_by_window(rows, by), by),
-        hot=lambda rows: _rank_sums(_ranks_by_lookup(rows, by), by),
+        ordinary=lambda pairs: _spearman_by_window(pairs, by),
+        hot=lambda pairs: _spearman_from_runs(pairs, stage(column_runs(pairs, _AXES, by)), by),
     )
-    return _correlation(sums, by, "spearman_rho", "spearman_p")
 
 
 def estimate_spearman(df: DataFrame, x: str, y: str, key: str, by: Sequence[str] = (), bins: int = 256) -> DataFrame:
@@ -55,29 +50,40 @@ def estimate_spearman(df: DataFrame, x: str, y: str, key: str, by: Sequence[str]
     """
     binned = with_quantile_bins(complete_rows(df, [x, y]).select(*by, key, x, y), [x, y], key, by, bins)
     cells = binned.groupBy(*by, F.col(f"{x}_bin").alias("_x"), F.col(f"{y}_bin").alias("_y"))
-    sums = _rank_sums(_ranks_by_window(cells.agg(F.count("*").alias("_copies")), by), by)
-    return _correlation(sums, by, "spearman_rho", "spearman_p")
+    return _spearman_by_window(cells.agg(F.count("*").alias("_copies")), by)
 
 
 def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Use Pearson if both variables pass the Shapiro-Wilk test, and Spearman otherwise.
 
     Gives both correlations, the tests as `x_normality` and `y_normality`, and for the chosen one
-    `method_used`, `coefficient`, `p_value`, `strength` and `direction`.
+    `method_used`, `coefficient`, `p_value`, `strength` and `direction`. In hot groups the tests and the ranks
+    share one sort.
     """
-    pairs = complete_rows(df, [x, y]).select(*by, x, y)
-    linear, ranked, normality = together(
-        df.sparkSession,
-        lambda: keep(pearson(pairs, x, y, by), by),
-        lambda: keep(spearman(pairs, x, y, by).drop("n"), by),
-        lambda: keep(_normality_of_pair(pairs, x, y, by), by),
-    )
+
+    def gather(pairs: DataFrame, ranked: Callable[[], DataFrame], tests: DataFrame) -> DataFrame:
+        linear, monotonic, normality = together(
+            df.sparkSession,
+            lambda: keep(pearson(pairs, *_AXES, by), by),
+            lambda: keep(ranked().drop("n"), by),
+            lambda: keep(_side_by_side(tests, by), by),
+        )
+        return combine(combine(linear, monotonic, by), normality, by)
+
+    def ordinary(pairs: DataFrame) -> DataFrame:
+        tests = shapiro_wilk_by_window(stack_columns(pairs, _AXES, by), by)
+        return gather(pairs, lambda: _spearman_by_window(pairs, by), tests)
+
+    def hot(pairs: DataFrame) -> DataFrame:
+        runs = stage(column_runs(pairs, _AXES, by))
+        return gather(pairs, lambda: _spearman_from_runs(pairs, runs, by), shapiro_wilk_from_runs(runs, by))
+
     both_normal = F.col("x_normality.is_normal") & F.col("y_normality.is_normal")
 
     def chosen(if_normal: Column, otherwise: Column) -> Column:
         return F.when(both_normal, if_normal).when(F.col("spearman_rho").isNotNull(), otherwise)
 
-    decided = combine(combine(linear, ranked, by), normality, by).withColumns(
+    decided = by_group_size(_pairs(df, x, y, by), by, ordinary, hot).withColumns(
         {
             "method_used": chosen(F.lit(PEARSON), F.lit(SPEARMAN)),
             "coefficient": chosen(F.col("pearson_r"), F.col("spearman_rho")),
@@ -109,47 +115,50 @@ def _correlation(sums: DataFrame, by: Sequence[str], name: str, p_name: str) ->
     return coefficients.withColumn(p_name, correlation_p_value(F.col(name), F.col("n")))
 
 
-def _ranks_by_window(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Centred average ranks in groups that fit in a task: one shuffle and two sorts."""
+def _pairs(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    values = (F.col(name).cast("double").alias(axis) for name, axis in zip((x, y), _AXES))
+    return complete_rows(df, [x, y]).select(*by, *values, F.lit(1).alias("_copies"))
+
+
+def _spearman_by_window(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For groups that fit in a task: one shuffle and two sorts."""
     copies, group = F.sum("_copies"), Window.partitionBy(*by)
 
     def centred_rank(axis: str) -> Column:
         ordered = group.orderBy(axis)
-        tied = copies.over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+        # A frame from the current value to itself would be summed anew for every row of a long tie.
+        tied = copies.over(Window.partitionBy(*by, axis))
         total = copies.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return copies.over(ordered) - (tied + total) / 2
 
-    return pairs.withColumns({f"{axis}_rank": centred_rank(axis) for axis in _AXES})
+    return _correlate_ranks(pairs.withColumns({f"{axis}_rank": centred_rank(axis) for axis in _AXES}), by)
 
 
-def _ranks_by_lookup(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Centred average ranks in groups of any size: distinct values are ranked, then looked up by each row."""
+def _spearman_from_runs(pairs: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For groups of any size: each row looks up the ranks of its two values."""
     first, last = F.col("first"), F.col("last")
-    runs = value_runs(stack_columns(pairs, _AXES, by), "value", [*by, "column_name"])
     centred_rank = (first + last - F.col("n") - 1) / 2
-    ranks = materialize(
-        runs.select(*by, "column_name", "value", centred_rank.alias("rank"), (last - first + 1).alias("count"))
-    )
     for axis in _AXES:
-        own = ranks.where(F.col("column_name") == axis).withColumnsRenamed({"value": axis, "rank": f"{axis}_rank"})
-        pairs = attach(pairs, own.select(*by, axis, f"{axis}_rank"), [*by, axis], sizes=own)
-    return pairs
+        own = runs.where(F.col("column_name") == axis).withColumnRenamed("value", axis)
+        ranks = own.select(*by, axis, centred_rank.alias(f"{axis}_rank"))
+        pairs = attach(pairs, ranks, [*by, axis], sizes=own.withColumn("count", last - first + 1))
+    return _correlate_ranks(pairs, by)
 
 
-def _rank_sums(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+def _correlate_ranks(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     copies, x_rank, y_rank = F.col("_copies"), F.col("_x_rank"), F.col("_y_rank")
-    return ranked.groupBy(*by).agg(
+    sums = ranked.groupBy(*by).agg(
         F.coalesce(F.sum(copies), F.lit(0)).alias("n"),
         F.sum(copies * x_rank * x_rank).alias("ss_x"),
         F.sum(copies * y_rank * y_rank).alias("ss_y"),
         F.sum(copies * x_rank * y_rank).alias("ss_xy"),
     )
+    return _correlation(sums, by, "spearman_rho", "spearman_p")
 
 
-def _normality_of_pair(pairs: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    def test_of(column: str) -> Column:
+def _side_by_side(tests: DataFrame, by: Sequence[str]) -> DataFrame:
+    def test_of(axis: str) -> Column:
         test = F.struct("statistic", "p_value", "is_normal", "p_reliable")
-        return F.any_value(F.when(F.col("column_name") == column, test), True)
+        return F.any_value(F.when(F.col("column_name") == axis, test), True)
 
-    tests = shapiro_wilk(pairs, [x, y], by)
-    return tests.groupBy(*by).agg(test_of(x).alias("x_normality"), test_of(y).alias("y_normality"))
+    return tests.groupBy(*by).agg(test_of("_x").alias("x_normality"), test_of("_y").alias("y_normality"))

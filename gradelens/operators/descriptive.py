@@ -12,7 +12,7 @@ from gradelens.operators.preparation import complete_rows, stack_columns
 from gradelens.operators.quantiles import group_quantiles, table_quantiles
 from gradelens.plans.expansion import unroll
 from gradelens.plans.groups import by_group_size
-from gradelens.plans.lineage import keep
+from gradelens.plans.lineage import keep, local_frame, materialize
 from gradelens.plans.lookup import attach, combine
 from gradelens.plans.ordering import with_row_number
 
@@ -48,15 +48,30 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     keys = [*by, "column_name"]
     value = F.col("value")
 
-    def ordinary(values: DataFrame) -> DataFrame:
+    def ordinary(rows: DataFrame) -> DataFrame:
         quartiles = F.percentile(value, list(QUARTILES.values()))
-        return values.groupBy(*keys).agg(*moments(value), *_named_quartiles(quartiles))
+        return stack_columns(rows, columns, by).groupBy(*keys).agg(*moments(value), *_named_quartiles(quartiles))
 
-    def hot(values: DataFrame) -> DataFrame:
+    def hot(rows: DataFrame) -> DataFrame:
+        values = stack_columns(rows, columns, by)
         quartiles = group_quantiles(values, "value", QUARTILES, keys)
         return combine(values.groupBy(*keys).agg(*moments(value)), quartiles, keys)
 
-    return by_group_size(stack_columns(df, columns, by), keys, ordinary, hot)
+    return by_group_size(df.select(*by, *columns), by, ordinary, hot)
+
+
+def fit_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's exact `median` alone, which takes fewer passes than `describe`."""
+    if not by:
+        found = table_quantiles(df, [column], [0.5]).get(column, [])
+        return local_frame(df.sparkSession, [{"median": median} for median in found], "median DOUBLE")
+    medians = by_group_size(
+        complete_rows(df, [column]).select(*by, column),
+        by,
+        ordinary=lambda rows: rows.groupBy(*by).agg(F.median(column).alias("median")),
+        hot=lambda rows: group_quantiles(rows, column, {"median": 0.5}, by),
+    )
+    return keep(medians, by)
 
 
 def estimate_quartiles(
@@ -100,7 +115,7 @@ def histogram(
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The `count` of each non-null value and its `list_rank`: most frequent first, ties by value."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).count()
+    counts = materialize(df.where(F.col(column).isNotNull()).groupBy(*by, column).count())
     return with_row_number(counts, "list_rank", [F.desc("count"), F.col(column)], by)
 
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import grid_point, rounded
+from gradelens.functions.numeric import rounded
 from gradelens.operators.preparation import complete_rows
-from gradelens.operators.scaling import scaled_names, scaler_columns, unscaled
+from gradelens.operators.scaling import scaler_columns, unscaled
 from gradelens.plans.expansion import expand
 from gradelens.plans.lookup import combine
 from gradelens.settings import StudySettings
@@ -87,15 +87,17 @@ def feature_grid(
     """
     extremes = (F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in features)
     ranges = complete_rows(df, features).groupBy(*by).agg(*extremes)
-    planes = combine(ranges, scaler.select(*by, *scaler_columns(features)), by)
-    grid = expand(planes, "_point", 0, points ** len(features) - 1)
-    for axis, name in enumerate(reversed(features)):
+    axes, indices, places = {}, {}, {}
+    for axis, name in enumerate(features):
         low, high = ((F.col(f"{name}_range")[end] - F.col(f"{name}_mean")) / F.col(f"{name}_scale") for end in (0, 1))
-        index = (F.floor(F.col("_point") / points**axis) % points).cast("int")
-        z = grid_point(low - GRID_PADDING, high + GRID_PADDING, index, points)
-        grid = grid.withColumns({f"{name}_index": index, f"{name}_z": z})
-    indices = [f"{name}_index" for name in features]
-    return grid.select(*by, *indices, *scaled_names(features), *(unscaled(name).alias(name) for name in features))
+        axes[f"{name}_start"] = low - GRID_PADDING
+        axes[f"{name}_step"] = (high - low + 2 * GRID_PADDING) / (points - 1)
+        indices[f"{name}_index"] = (F.floor(F.col("_point") / points**axis) % points).cast("int")
+        places[f"{name}_z"] = F.col(f"{name}_start") + F.col(f"{name}_step") * F.col(f"{name}_index")
+
+    planes = combine(ranges, scaler.select(*by, *scaler_columns(features)), by).withColumns(axes)
+    grid = expand(planes, "_point", 0, points ** len(features) - 1).withColumns(indices).withColumns(places)
+    return grid.select(*by, *indices, *places, *(unscaled(name).alias(name) for name in features))
 
 
 def _ratio(part: Column, whole: Column) -> Column:

@@ -12,22 +12,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradelens.functions.numeric import never_null
 from gradelens.kernels.lloyd import best_centres, squared_distances
 from gradelens.kernels.separation import mean_silhouettes
 from gradelens.plans.condensing import condense
 from gradelens.plans.groups import Solver, solve_groups, union_all
-from gradelens.plans.lineage import materialize
+from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach, combine
 from gradelens.settings import SEED, StudySettings
 
 MAX_ITERATIONS = 300
-# A fit has converged once the centres' squared moves sum to no more than this.
-TOLERANCE = 1e-4
+# A fit is finished once every centre lies this close to the mean of its members.
+CENTRE_TOLERANCE = 0.015
 
-_CELLS = 8000
-_STARTS_FOR_SMALL_GROUPS = 3
-_STARTS_FOR_LARGE_GROUPS = 8
-_LARGE_GROUP_CELLS = 1000
+_CELLS = 12_000
 # Up to this many centres are spelled out in the plan, which keeps the search in generated code.
 _UNROLLED_CENTRES = 32
 
@@ -53,8 +51,8 @@ def fit_kmeans(
     """
     fields = ", ".join(f"{name} ARRAY<DOUBLE>" for name in centre_columns(features))
     schema = f"k INT, n BIGINT, inertia DOUBLE, silhouette DOUBLE, converged BOOLEAN, {fields}"
-    search = _search(list(features), list(ks), seed, with_silhouette, alone=not by)
-    models = materialize(solve_groups(condense(df, features, by, _CELLS), by, search, schema))
+    search = _search(list(features), list(ks), seed, with_silhouette)
+    models = keep(solve_groups(condense(df, features, by, _CELLS), by, search, schema), by)
 
     finished = []
     for _ in range(MAX_ITERATIONS):
@@ -62,7 +60,7 @@ def fit_kmeans(
         if pending.isEmpty():
             break
         finished.append(models.where("converged"))
-        models = materialize(_iterate(df, features, pending, by, max(ks)))
+        models = keep(_iterate(df, features, pending, by, max(ks)), by)
     fitted = union_all([*finished, models]).drop("converged")
     return fitted if with_silhouette else fitted.drop("silhouette")
 
@@ -115,7 +113,7 @@ def with_nearest_centre(df: DataFrame, features: Sequence[str], most: int) -> Da
     else:
         distances = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), squared_distance)
     measured = df.withColumn("_distances", distances).withColumn("squared_distance", F.array_min("_distances"))
-    cluster = F.array_position("_distances", F.col("squared_distance")) - 1
+    cluster = never_null(F.array_position("_distances", F.col("squared_distance"))) - 1
     return measured.withColumn("cluster", cluster.cast("int")).drop("_distances")
 
 
@@ -134,7 +132,7 @@ def list_centres(model: DataFrame, features: Sequence[str]) -> DataFrame:
     return listed.select("*", "_centre.*").drop("_centre", *centre_columns(features))
 
 
-def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool, alone: bool) -> Solver:
+def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool) -> Solver:
     centre_names = centre_columns(features)
 
     def search(cells: dict[str, np.ndarray]) -> list[dict]:
@@ -145,9 +143,7 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
         if len(np.unique(points, axis=0)) < max(ks) + with_silhouette:
             return []
 
-        large = alone or len(points) >= _LARGE_GROUP_CELLS
-        starts = _STARTS_FOR_LARGE_GROUPS if large else _STARTS_FOR_SMALL_GROUPS
-        fits = best_centres(points, weights, ks, starts, MAX_ITERATIONS, seed)
+        fits = best_centres(points, weights, spreads, ks, MAX_ITERATIONS, seed)
         distances = [squared_distances(points, centres) for centres in fits]
         labelings = [to_centres.argmin(axis=0) for to_centres in distances]
         scores = mean_silhouettes(points, weights, spreads, labelings) if with_silhouette else [None] * len(ks)
@@ -177,13 +173,12 @@ def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequ
         means = F.col("_means")
         return F.transform(f"{name}_centres", lambda old, cluster: F.coalesce(means[cluster][name], old))
 
-    def squared_moves(name: str) -> Column:
-        gaps = F.zip_with(moved(name), f"{name}_centres", lambda new, old: new - old)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    def move(_: Column, cluster: Column) -> Column:
+        gaps = (F.col("_means")[cluster][name] - F.col(f"{name}_centres")[cluster] for name in features)
+        return F.sqrt(sum(gap * gap for gap in gaps))
 
-    judged = combine(models.drop("inertia"), measured, keys).withColumn(
-        "converged", sum(map(squared_moves, features)) <= TOLERANCE
-    )
+    converged = F.array_max(F.transform(centres[0], move)) <= CENTRE_TOLERANCE
+    judged = combine(models.drop("inertia"), measured, keys).withColumn("converged", converged)
     following = {
         column: F.when(F.col("converged"), F.col(column)).otherwise(moved(name))
         for name, column in zip(features, centres)

@@ -1,7 +1,7 @@
 """Binary logistic regression with a ridge penalty, on standardized features.
 
 The fit minimizes the summed log loss plus half the squared weights and leaves the intercept unpenalized.
-With few features Newton's method reaches that optimum in about six passes, and it fits a model per group in
+With few features Newton's method reaches that optimum in about five passes, and it fits a model per group in
 the same passes, which MLlib's estimator cannot do.
 """
 
@@ -89,7 +89,7 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], groups: DataFrame, b
 
     def fit(group: dict[str, np.ndarray]) -> list[dict]:
         derivatives = derivatives_of(np.column_stack([group[name] for name in inputs]), group["label"])
-        coefficients, objective = minimize(derivatives, np.zeros((1, len(inputs) + 1)))
+        coefficients, objective = minimize(derivatives, 1, len(inputs) + 1)
         return [dict(zip(outputs, [*coefficients[0], objective[0]]))]
 
     points = _standardized(rows, features, groups, by).select(*by, *inputs, "label")
@@ -104,8 +104,7 @@ def _fit_by_passes(
     numbered = [group.asDict() | {"slot": slot} for slot, group in enumerate(batch)]
     slots = local_frame(spark, numbered, StructType(list(groups.schema)).add("slot", "integer"))
     with cached(_standardized(rows, features, slots, by).select("slot", *inputs, "label")) as points:
-        start = np.zeros((len(batch), len(inputs) + 1))
-        coefficients, objectives = minimize(_aggregated_derivatives(points, inputs), start)
+        coefficients, objectives = minimize(_aggregated_derivatives(points, inputs), len(batch), len(inputs) + 1)
     figures = np.column_stack([coefficients, objectives])
     fits = [group | dict(zip(_fitted_columns(features), own)) for group, own in zip(numbered, figures)]
     return local_frame(spark, fits, _fit_schema(groups, features, by))

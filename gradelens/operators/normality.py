@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.functions.distributions import normal_quantile, normal_tail
+from gradelens.functions.distributions import normal_tail, with_normal_quantile
 from gradelens.functions.numeric import clip, polynomial
-from gradelens.operators.preparation import stack_columns
+from gradelens.operators.preparation import column_runs, stack_columns
 from gradelens.operators.sampling import sample_exactly
+from gradelens.plans.groups import by_group_size
 from gradelens.plans.lineage import local_frame, materialize
 from gradelens.plans.lookup import combine
-from gradelens.plans.ordering import sorted_positions
+from gradelens.plans.ordering import positions_by_window, positions_from_runs
 from gradelens.settings import SEED
 
 SIGNIFICANCE = 0.05
@@ -38,8 +40,13 @@ def shapiro_wilk(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     Gives `column_name`, `n`, `statistic`, `p_value`, `is_normal`, and `p_reliable` for whether the sample
     has a size for which the p-value holds. Fewer than three values, or equal ones, give null results.
     """
-    tests = _test_values(stack_columns(df, columns, by), [*by, "column_name"])
-    return _with_verdicts(tests if by else _for_every_column(tests, columns, counts=["n"]), F.col("n"))
+    tests = by_group_size(
+        df.select(*by, *columns),
+        by,
+        ordinary=lambda rows: shapiro_wilk_by_window(stack_columns(rows, columns, by), by),
+        hot=lambda rows: shapiro_wilk_from_runs(column_runs(rows, columns, by), by),
+    )
+    return tests if by else _for_every_column(tests, columns, counts=["n"])
 
 
 def shapiro_wilk_sampled(
@@ -54,74 +61,84 @@ def shapiro_wilk_sampled(
     drawn = sample.groupBy(*by).agg(
         F.max("population").alias("n"), F.sort_array(F.collect_list(key)).alias("sample_ids")
     )
-    tests = combine(_test_values(sample, by).withColumnRenamed("n", "n_sampled"), drawn, by)
-    complete = _for_every_column(tests, columns, counts=["n", "n_sampled"])
-    listed = complete.withColumn("sample_ids", F.coalesce("sample_ids", F.array()))
-    return _with_verdicts(listed, F.col("n_sampled"))
+    tests = shapiro_wilk_by_window(sample, []).withColumnRenamed("n", "n_sampled")
+    complete = _for_every_column(combine(tests, drawn, by), columns, counts=["n", "n_sampled"])
+    return complete.withColumn("sample_ids", F.coalesce("sample_ids", F.array()))
+
+
+def shapiro_wilk_by_window(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`shapiro_wilk` for the stacked columns of groups that each fit in a task."""
+    keys = [*by, "column_name"]
+    return _test_placed(positions_by_window(values, "value", keys), keys)
+
+
+def shapiro_wilk_from_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`shapiro_wilk` for groups of any size, given their `column_runs`."""
+    return _test_placed(positions_from_runs(runs), [*by, "column_name"])
 
 
-def _test_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _test_placed(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Test groups of values that know their sorted `position`."""
     position, n, value, score = F.col("position"), F.col("n"), F.col("value"), F.col("score")
 
     def at(place: Column | int, column: Column) -> Column:
         return F.max(F.when(position == place, column))
 
-    placed = sorted_positions(values, "value", by).withColumn("p", (position - 0.375) / (n + 0.25))
-    scored = placed.withColumn("score", normal_quantile(F.col("p")))
+    scored = with_normal_quantile(placed, "score", (position - 0.375) / (n + 0.25))
     sums = scored.groupBy(*by, "n").agg(
         (F.var_pop(value) * n).alias("value_squares"),
         F.sum(score * score).alias("score_squares"),
         (F.covar_pop(score, value) * n).alias("products"),
         at(n, score).alias("outer_score"),
-        at(n - 1, score).alias("inner_score"),
+        F.when(n > 5, at(n - 1, score)).otherwise(0.0).alias("inner_score"),
         (F.max(value) - F.min(value)).alias("outer_gap"),
         (at(n - 1, value) - at(2, value)).alias("inner_gap"),
     )
-    testable = (n >= 3) & (F.col("outer_gap") > 0)
-    statistics = sums.select(*by, "n", F.when(testable, _statistic(n)).alias("statistic"))
-    return statistics.withColumn("p_value", _p_value(F.col("statistic"), n))
+    tests = _with_p_value(_with_statistic(sums)).select(*by, "n", "statistic", "p_value")
+    return tests.withColumns({"is_normal": F.col("p_value") > SIGNIFICANCE, "p_reliable": n.between(3, RELIABLE_SIZE)})
 
 
-def _statistic(n: Column) -> Column:
+def _with_statistic(sums: DataFrame) -> DataFrame:
     """W from the sums over a group.
 
     The weights are antisymmetric and proportional to the normal scores, except for the outermost pair and,
     above five values, the next one. So W needs only the sum of score * value and those pairs' gaps.
     """
-    score_squares, outer_score = F.col("score_squares"), F.col("outer_score")
-    outer_gap, inner_gap = F.col("outer_gap"), F.col("inner_gap")
+    n, score_squares = F.col("n"), F.col("score_squares")
+    outer, outer_score, outer_gap = F.col("outer_weight"), F.col("outer_score"), F.col("outer_gap")
+    inner, inner_score, inner_gap = F.col("inner_weight"), F.col("inner_score"), F.col("inner_gap")
 
     def weight(score: Column, correction: Sequence[float]) -> Column:
-        return score / F.sqrt(score_squares) + polynomial(1 / F.sqrt(n), correction)
+        return F.try_divide(score, F.sqrt(score_squares)) + polynomial("inverse_root_n", correction)
 
-    inner_score = F.when(n > 5, F.col("inner_score")).otherwise(0.0)
-    inner = F.when(n > 5, weight(inner_score, _INNER_WEIGHT)).otherwise(0.0)
-    outer = weight(outer_score, _OUTER_WEIGHT)
+    weighted = sums.withColumn("inverse_root_n", 1 / F.sqrt(n)).withColumns(
+        {
+            "outer_weight": weight(outer_score, _OUTER_WEIGHT),
+            "inner_weight": F.when(n > 5, weight(inner_score, _INNER_WEIGHT)).otherwise(0.0),
+        }
+    )
     other_products = F.col("products") - outer_score * outer_gap - inner_score * inner_gap
     other_squares = score_squares - 2 * (outer_score**2 + inner_score**2)
     others = other_products * F.sqrt(F.try_divide(1 - 2 * (outer**2 + inner**2), other_squares))
-    weighted_sum = F.when(n == 3, outer_gap * math.sqrt(0.5)).otherwise(
-        outer * outer_gap + inner * inner_gap + others
-    )
-    return clip(F.try_divide(weighted_sum**2, F.col("value_squares")), 0.0, 1.0)
+    total = F.when(n == 3, outer_gap * math.sqrt(0.5)).otherwise(outer * outer_gap + inner * inner_gap + others)
+    statistic = F.least(F.try_divide(total**2, F.col("value_squares")), F.lit(1.0))
+    return weighted.withColumn("statistic", F.when((n >= 3) & (outer_gap > 0), statistic))
 
 
-def _p_value(w: Column, n: Column) -> Column:
-    log_misfit = F.log(clip(1 - w, 1e-300, 1.0))
-    small = -F.log(polynomial(n, _SMALL_GAMMA) - log_misfit)
-    z_small = (small - polynomial(n, _SMALL_MEAN)) / F.exp(polynomial(n, _SMALL_LOG_DEVIATION))
-    z_large = (log_misfit - polynomial(F.log(n), _LARGE_MEAN)) / F.exp(polynomial(F.log(n), _LARGE_LOG_DEVIATION))
+def _with_p_value(tests: DataFrame) -> DataFrame:
+    n, w, log_misfit = F.col("n"), F.col("statistic"), F.col("log_misfit")
+    small = -F.log(polynomial("n", _SMALL_GAMMA) - log_misfit)
+    z_small = (small - polynomial("n", _SMALL_MEAN)) / F.exp(polynomial("n", _SMALL_LOG_DEVIATION))
+    z_large = (log_misfit - polynomial("log_n", _LARGE_MEAN)) / F.exp(polynomial("log_n", _LARGE_LOG_DEVIATION))
     exact_for_three = clip(6 / math.pi * (F.asin(F.sqrt(w)) - math.pi / 3), 0.0, 1.0)
-    return F.when(n == 3, exact_for_three).otherwise(normal_tail(F.when(n <= 11, z_small).otherwise(z_large)))
-
-
-def _with_verdicts(tests: DataFrame, tested: Column) -> DataFrame:
-    return tests.withColumns(
-        {"is_normal": F.col("p_value") > SIGNIFICANCE, "p_reliable": tested.between(3, RELIABLE_SIZE)}
+    return (
+        tests.withColumns({"log_misfit": F.log(1 - w + sys.float_info.min), "log_n": F.log(n)})
+        .withColumn("z", F.when(n <= 11, z_small).otherwise(z_large))
+        .withColumn("p_value", F.when(n == 3, exact_for_three).otherwise(normal_tail(F.col("z"))))
     )
 
 
 def _for_every_column(tests: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
     """Add a row with zero counts for each column that had no values."""
     names = local_frame(tests.sparkSession, [{"column_name": name} for name in columns], "column_name STRING")
-    return names.join(tests, "column_name", "left").fillna(0, counts)
+    return names.join(tests, "column_name", "left").fillna(dict.fromkeys(counts, 0) | {"p_reliable": False})

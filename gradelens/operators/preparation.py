@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import clip, finite, is_finite
+from gradelens.plans.ordering import value_runs
 
 
 def all_finite(columns: Sequence[str]) -> Column:
@@ -32,6 +33,11 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return df.select(*keep, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
 
+def column_runs(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The `value_runs` of several columns in one sort, told apart by `column_name`."""
+    return value_runs(stack_columns(df, columns, by), "value", [*by, "column_name"])
+
+
 def clip_columns(df: DataFrame, limits: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Clamp each column to its (low, high) limits; `was_clipped` tells whether any value of the row moved."""
     moved = reduce(or_, (~finite(name).between(*bounds) for name, bounds in limits.items()))

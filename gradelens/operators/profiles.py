@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import exact_mean, rounded
 from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach, combine
+from gradelens.plans.lookup import attach, broadcast_if_small, combine
 
 
 def cluster_profiles(
@@ -50,7 +50,8 @@ def cluster_profiles(
 
 def cluster_overlap(members: DataFrame, listed: DataFrame, key: str, cluster: str) -> DataFrame:
     """The members whose key is listed, each with the number of them in its cluster and in all clusters."""
-    found = materialize(members.select(key, cluster).join(listed.select(key).distinct(), key, "left_semi"))
+    keys = broadcast_if_small(materialize(listed.select(key).distinct()))
+    found = materialize(members.select(key, cluster).join(keys, key, "left_semi"))
     sizes = materialize(found.groupBy(cluster).count())
     counts = combine(sizes.withColumnRenamed("count", "n_in_cluster"), sizes.agg(F.sum("count").alias("n_total")), [])
     return attach(found, counts, [cluster], sizes=sizes)

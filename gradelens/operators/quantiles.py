@@ -7,19 +7,19 @@ methods here interpolate linearly at the zero-based sorted position (n - 1) * fr
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import finite
-from gradelens.operators.preparation import stack_columns
 from gradelens.plans.ordering import value_runs
 
-_BUCKETS_PER_OCTAVE = 128
-_BUCKETS_PER_SPAN = 8192
+_BUCKETS_PER_OCTAVE = 512
+_BUCKETS_PER_SPAN = 2**15
 
 
 class _Span(NamedTuple):
@@ -38,33 +38,42 @@ class _Span(NamedTuple):
         return self.high if position == self.last else None
 
 
+@dataclass(frozen=True)
+class _Histogram:
+    """The extremes of occupied buckets in sorted order. Bucket i starts at the position `starts[i]`."""
+
+    column: str
+    lows: np.ndarray
+    highs: np.ndarray
+    starts: np.ndarray
+
+    def span_at(self, position: int) -> _Span:
+        i = np.searchsorted(self.starts, position, side="right") - 1
+        first, following = self.starts[i : i + 2].tolist()
+        return _Span(self.column, self.lows[i].item(), self.highs[i].item(), first, following - 1)
+
+
 def table_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
     """Quantiles of whole columns, found without sorting or shuffling rows. Empty columns are left out.
 
     A histogram shows which bucket holds each wanted position. The next scan cuts only those buckets into
-    8,192 finer ones, so two or three scans settle millions of values and four a trillion.
+    32,768 finer ones, so two scans usually settle millions of values and three or four a trillion.
     """
-    spans = _first_histogram(df, columns)
-    sizes = {span.column: span.last + 1 for span in spans}
-    wanted = {
-        (column, nearest((n - 1) * fraction))
-        for column, n in sizes.items()
-        for fraction in fractions
-        for nearest in (math.floor, math.ceil)
+    histograms = _histograms(df, [(column, _logarithmic_bucket(column), 0) for column in columns])
+    sizes = {histogram.column: int(histogram.starts[-1]) for histogram in histograms if histogram.starts[-1]}
+    spans = {
+        (histogram.column, position): histogram.span_at(position)
+        for histogram in histograms
+        for position in _neighbours(sizes.get(histogram.column, 0), fractions)
     }
-    values: dict[tuple[str, int], float] = {}
-    while spans:
-        unsettled = set()
-        for column, position in wanted - values.keys():
-            span = next(s for s in spans if s.column == column and s.first <= position <= s.last)
-            if (value := span.value_at(position)) is None:
-                unsettled.add(span)
-            else:
-                values[column, position] = value
-        spans = _finer_histogram(df, sorted(unsettled)) if unsettled else []
+    while unsettled := sorted({span for (_, position), span in spans.items() if span.value_at(position) is None}):
+        cuts = [(span.column, _even_bucket(span), span.first) for span in unsettled]
+        inside = df.where(F.coalesce(*(bucket for _, bucket, _ in cuts)).isNotNull())
+        finer = dict(zip(unsettled, _histograms(inside, cuts)))
+        spans |= {place: finer[span].span_at(place[1]) for place, span in spans.items() if span in finer}
 
     def interpolate(column: str, position: float) -> float:
-        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
+        below, above = (spans[column, i].value_at(i) for i in (math.floor(position), math.ceil(position)))
         part = position % 1
         return below + (above - below) * part if part < 0.5 else above - (above - below) * (1 - part)
 
@@ -86,35 +95,34 @@ def group_quantiles(df: DataFrame, value: str, fractions: Mapping[str, float], b
     return runs.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
 
 
-def _first_histogram(df: DataFrame, columns: Sequence[str]) -> list[_Span]:
-    """Logarithmic buckets cover all doubles, so this scan needs no knowledge of the range."""
-    value = F.col("value")
-    octaves_above_smallest = F.log2(F.abs(value)) + 1075
-    bucket = F.coalesce(F.signum(value) * F.floor(octaves_above_smallest * _BUCKETS_PER_OCTAVE), F.lit(0.0))
-    parent = F.array_position(F.lit(list(columns)), F.col("column_name")) - 1
-    bucketed = stack_columns(df, columns).select(parent.alias("parent"), bucket.alias("bucket"), value)
-    return _collect_spans(bucketed, [(column, 0) for column in columns])
-
-
-def _finer_histogram(df: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
-    inside_any, entries = F.lit(False), []
-    for number, span in enumerate(spans):
-        value = finite(span.column)
-        inside = value.between(span.low, span.high)
-        bucket = F.when(inside, F.floor((value - span.low) / (span.high - span.low) * _BUCKETS_PER_SPAN))
-        entries.append(F.struct(F.lit(number).alias("parent"), bucket.alias("bucket"), value.alias("value")))
-        inside_any |= inside
-    bucketed = df.where(inside_any).select(F.inline(F.array(*entries))).where(F.col("bucket").isNotNull())
-    return _collect_spans(bucketed, [(span.column, span.first) for span in spans])
-
-
-def _collect_spans(bucketed: DataFrame, parents: Sequence[tuple[str, int]]) -> list[_Span]:
-    """One span per occupied bucket, in sorted order. A parent is a column and its first position."""
-    histogram = bucketed.groupBy("parent", "bucket").agg(F.min("value"), F.max("value"), F.count("*"))
-    spans, taken = [], Counter()
-    for parent, _, low, high, count in sorted(histogram.collect()):
-        column, start = parents[parent]
-        first = start + taken[parent]
-        spans.append(_Span(column, low, high, first, first + count - 1))
-        taken[parent] += count
-    return spans
+def _neighbours(n: int, fractions: Sequence[float]) -> set[int]:
+    return {nearest((n - 1) * p) for p in fractions for nearest in (math.floor, math.ceil)} if n else set()
+
+
+def _logarithmic_bucket(column: str) -> Column:
+    """These buckets cover all finite doubles, so the first scan needs no knowledge of the range."""
+    value = finite(column)
+    octaves_above_smallest = F.coalesce(F.log2(F.abs(value)) + 1075, F.lit(0.0))
+    return F.signum(value) * F.floor(octaves_above_smallest * _BUCKETS_PER_OCTAVE)
+
+
+def _even_bucket(span: _Span) -> Column:
+    value = F.col(span.column).cast("double")
+    bucket = F.floor((value - span.low) / (span.high - span.low) * _BUCKETS_PER_SPAN)
+    return F.when(value.between(span.low, span.high), bucket)
+
+
+def _histograms(df: DataFrame, cuts: Sequence[tuple[str, Column, int]]) -> list[_Histogram]:
+    """One scan for several cuts, each a column, its values' bucket or null, and its first position."""
+    entries = [
+        F.struct(F.lit(number).alias("cut"), bucket.alias("bucket"), F.col(column).cast("double").alias("value"))
+        for number, (column, bucket, _) in enumerate(cuts)
+    ]
+    bucketed = df.select(F.inline(F.array(*entries))).where(F.col("bucket").isNotNull())
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    table = bucketed.groupBy("cut", "bucket").agg(*extremes, F.count("*").alias("count")).toArrow().sort_by("low")
+    cut, lows, highs, counts = (table[name].to_numpy() for name in ("cut", "low", "high", "count"))
+    return [
+        _Histogram(column, lows[cut == number], highs[cut == number], np.cumsum([first, *counts[cut == number]]))
+        for number, (column, _, first) in enumerate(cuts)
+    ]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gradelens.functions.distributions import correlation_p_value, student_critical
 from gradelens.functions.numeric import MARGIN, key_order, rounded
 from gradelens.operators.comoments import comoments, correlation_coefficient
-from gradelens.operators.descriptive import describe, first_rows
+from gradelens.operators.descriptive import first_rows
 from gradelens.operators.preparation import complete_rows
-from gradelens.plans.lineage import keep
+from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach
 from gradelens.plans.ordering import with_row_number
 from gradelens.settings import StudySettings
@@ -118,20 +118,20 @@ def counter_examples(
     residuals: DataFrame,
     x: str,
     key: str,
+    medians: DataFrame,
     by: Sequence[str] = (),
     kinds: tuple[str, str] = ("high_x_low_y", "low_x_high_y"),
     margin: float = 0.0,
 ) -> DataFrame:
     """The rows of `with_residuals` that contradict the trend, judged on their rounded residual.
 
-    The first `kind` has x at or above the median and y far below the line; the second has a lower x and y far
-    above it. `list_rank` orders each kind from the largest residual.
+    `medians` holds each group's `median` of x. The first `kind` has x at or above it and y far below the line;
+    the second has a lower x and y far above the line. `list_rank` orders each kind from the largest residual.
     """
-    medians = keep(describe(residuals, [x], by).select(*by, F.col("median").alias("_median")), by)
-    residual, limit, high = F.col("residual"), F.col("threshold") + margin, F.col(x) >= F.col("_median")
+    residual, limit, high = F.col("residual"), F.col("threshold") + margin, F.col(x) >= F.col("median")
     kind = F.when(high & (residual < -limit), kinds[0]).when(~high & (residual > limit), kinds[1])
     judged = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
-    found = judged.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("_median")
+    found = materialize(judged.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
     return with_row_number(found, "list_rank", _largest_first(key), [*by, "kind"])
 
 

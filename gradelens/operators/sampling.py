@@ -40,14 +40,9 @@ def stratified_split(
     Exactly ceil(test_size * n) rows of a group are test rows, and the positive class gets its share of them,
     rounded half up. The choice depends only on the seed and the keys, which must be unique within a group.
     """
-    if not 0 < test_size < 1:
-        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    share = Fraction(test_size).limit_denominator(10**6)
     n, positives, n_test = F.col("n"), F.col("positives"), F.col("n_test")
     sizes = df.groupBy(*by).agg(F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("positives"))
-    sizes = sizes.where(n > 0).withColumn(
-        "n_test", _floor_ratio(_wide(n) * share.numerator + (share.denominator - 1), F.lit(share.denominator))
-    )
+    sizes = sizes.where(n > 0).withColumn("n_test", held_out_size(n, test_size))
     test_positives = _floor_ratio(_wide(2 * n_test) * _wide(positives) + n, 2 * n)
 
     def stratum(value: int, count: Column, quota: Column) -> Column:
@@ -58,6 +53,14 @@ def stratified_split(
     return drawn.withColumn("split", F.when(F.col("_drawn"), TEST).otherwise(TRAIN)).drop("_drawn", "population")
 
 
+def held_out_size(n: Column, test_size: float) -> Column:
+    """ceil(test_size * n), in whole numbers: as doubles, 0.07 * 100 would come to more than 7."""
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
+    share = Fraction(test_size).limit_denominator(10**6)
+    return _floor_ratio(_wide(n) * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+
+
 def latest_period_split(df: DataFrame, period: str) -> DataFrame:
     """Add `split`: 'test' for the latest period and 'train' for earlier ones. Undated rows are left out."""
     dated = df.where(F.col(period).isNotNull())

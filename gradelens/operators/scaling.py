@@ -35,8 +35,9 @@ def scaler_aggregates(features: Sequence[str]) -> list[Column]:
 
 
 def fit_scaler(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Fit on the rows in which all features are finite."""
-    return keep(complete_rows(df, features).groupBy(*by).agg(*scaler_aggregates(features)), by)
+    """Fit on the `n` rows in which all features are finite."""
+    groups = complete_rows(df, features).groupBy(*by)
+    return keep(groups.agg(F.count("*").alias("n"), *scaler_aggregates(features)), by)
 
 
 def scaled(name: str) -> Column:

@@ -23,7 +23,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, by: Sequenc
 
     Exact where no cluster has more than 2,500 rows. Larger clusters are condensed, which keeps the work linear
     in the rows and the error around 0.001. Meant for tens of clusters at most, with finite, standardized
-    features.
+    features and no null cluster.
     """
     names = list(features)
 
@@ -32,8 +32,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, by: Sequenc
         [mean] = mean_silhouettes(points, cells["count"].astype(float), cells["spread"], [labels])
         return [{"n": int(cells["count"].sum()), "n_clusters": len(np.unique(labels)), "silhouette": mean}]
 
-    clustered = df.where(F.col(cluster).isNotNull())
-    cells = condense(clustered, features, [*by, cluster], _CELLS_PER_CLUSTER)
+    cells = condense(df, features, [*by, cluster], _CELLS_PER_CLUSTER)
     scores = solve_groups(cells, by, score, "n BIGINT, n_clusters INT, silhouette DOUBLE")
     if by:
         return scores

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.draws import standard_normal
-from gradelens.functions.names import name_seed, normalize_name
+from gradelens.functions.names import name_seed, with_normalized_name
 from gradelens.functions.numeric import clip, rounded
 from gradelens.operators.preparation import all_finite
 from gradelens.plans.expansion import expand
@@ -28,7 +28,7 @@ _LAWS = ("grade", "attendance")
 
 def with_name_seed(df: DataFrame, name: str) -> DataFrame:
     """Add `normalized_name` and its `seed`, which is null for a name without letters."""
-    normalized = df.withColumn("normalized_name", normalize_name(F.coalesce(name, F.lit(""))))
+    normalized = with_normalized_name(df, F.coalesce(name, F.lit(""))).drop("n_words")
     return normalized.withColumn("seed", name_seed("normalized_name"))
 
 

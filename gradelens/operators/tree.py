@@ -7,7 +7,7 @@ class, which hides how pure they are, and because it cannot grow one tree per gr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gradelens.operators.binning import with_quantile_bins
 from gradelens.operators.preparation import complete_rows
 from gradelens.plans.groups import by_group_size, union_all
-from gradelens.plans.lineage import cached, keep, materialize
+from gradelens.plans.limits import task_count
+from gradelens.plans.lineage import cached, keep
 from gradelens.plans.lookup import attach
 from gradelens.settings import SEED, StudySettings
 
@@ -42,20 +43,17 @@ def fit_tree(
         raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {max_depth}")
     rows = complete_rows(df, features).where(F.col(label).isNotNull())
     values = (F.col(name).cast("double") for name in features)
-    binned = by_group_size(
-        rows.select(*by, key, *values, F.col(label).cast("int").alias("label")),
-        by,
-        ordinary=lambda small: small.withColumns({f"{name}_bin": F.col(name) for name in features}),
-        hot=lambda large: with_quantile_bins(large, features, key, by, _BINS, seed),
-    )
 
-    with cached(binned.drop(key).withColumn("node_id", F.lit(1))) as points:
-        levels = [materialize(_best_splits(points, features, by))]
-        for depth in range(1, max_depth):
-            routed = _route(points, features, union_all(levels), by, depth).drop("_nodes")
-            levels.append(materialize(_best_splits(routed, features, by).where(F.col("node_id") >= 2**depth)))
-    nodes = union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
+    def exactly(small: DataFrame) -> DataFrame:
+        # With each group in one partition, no level needs another shuffle.
+        together = small.drop(key).repartition(task_count(df.sparkSession), *by)
+        return _grow(together, dict(zip(features, features)), by, max_depth)
+
+    def in_bins(large: DataFrame) -> DataFrame:
+        binned = with_quantile_bins(large, features, key, by, _BINS, seed).drop(key)
+        return _grow(binned, {name: f"{name}_bin" for name in features}, by, max_depth)
 
+    nodes = by_group_size(rows.select(*by, key, *values, F.col(label).cast("int").alias("label")), by, exactly, in_bins)
     share = F.col("n_positive") / F.col("n_samples")
     return nodes.select(
         *by,
@@ -83,6 +81,16 @@ def _majority() -> Column:
     return (2 * F.col("n_positive") > F.col("n_samples")).cast("int")
 
 
+def _grow(df: DataFrame, bins: Mapping[str, str], by: Sequence[str], max_depth: int) -> DataFrame:
+    """The counts and splits of all nodes. `bins` names, for each feature, the column that may be cut."""
+    with cached(df.withColumn("node_id", F.lit(1))) as points:
+        levels = [keep(_best_splits(points, bins, by), by)]
+        for depth in range(1, max_depth):
+            routed = _route(points, list(bins), union_all(levels), by, depth)
+            levels.append(keep(_best_splits(routed, bins, by), by).where(F.col("node_id") >= 2**depth))
+    return union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
+
+
 def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
     """Set `node_id` to where each row is after `depth` steps. `_nodes` holds its tree, indexed by node."""
     axis = F.array_position(F.lit(list(features)), F.col("feature")) - 1
@@ -100,12 +108,12 @@ def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence
     return routed
 
 
-def _best_splits(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """Each occupied node's counts and its best split, if it is impure and its rows differ."""
     node = [*by, "node_id"]
     entries = [
-        F.struct(F.lit(axis).alias("axis"), F.col(f"{name}_bin").alias("bin"), F.col(name).alias("value"))
-        for axis, name in enumerate(features)
+        F.struct(F.lit(axis).alias("axis"), F.col(bins[name]).alias("bin"), F.col(name).alias("value"))
+        for axis, name in enumerate(bins)
     ]
     histogram = (
         points.select(*node, "label", F.inline(F.array(*entries)))
@@ -121,7 +129,7 @@ def _best_splits(points: DataFrame, features: Sequence[str], by: Sequence[str])
     along = Window.partitionBy(*node, "axis").orderBy("bin")
     up_to_here = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    candidates = histogram.repartition(*node).withColumns(
+    candidates = histogram.withColumns(
         {
             "n_samples": F.sum("rows").over(whole),
             "n_positive": F.sum("positives").over(whole),
@@ -144,7 +152,7 @@ def _best_splits(points: DataFrame, features: Sequence[str], by: Sequence[str])
         *node,
         n,
         positives,
-        F.get(F.lit(list(features)), F.col("split.axis")).alias("feature"),
+        F.get(F.lit(list(bins)), F.col("split.axis")).alias("feature"),
         "split.threshold",
         "split.left_samples",
         "split.left_positive",

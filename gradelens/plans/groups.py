@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import batched, groupby, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from gradelens.plans.lookup import attach
 Plan = Callable[[DataFrame], DataFrame]
 Solver = Callable[[dict[str, np.ndarray]], list[dict[str, Any]]]
 
+_RESULT_BATCH_ROWS = 5000
+
 # The few functions that run in Python tasks travel with the task, so executors need not install the package.
 cloudpickle.register_pickle_by_value(gradelens)
 
@@ -50,20 +54,39 @@ def split_on(df: DataFrame, sizes: DataFrame, by: Sequence[str]) -> tuple[DataFr
 def solve_groups(df: DataFrame, by: Sequence[str], solve: Solver, schema: str) -> DataFrame:
     """Give each group's columns to `solve` as NumPy arrays; it returns that group's result rows.
 
-    A group goes whole to one task, so the caller must have bounded its size.
+    A group goes whole to one task, so the caller must have bounded its size. Many groups share an Arrow
+    batch, because `applyInArrow` would spend longer on passing a small group than `solve` does on it.
     """
     keys = list(by)
     output = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)])
     arrow_output = to_arrow_schema(output)
 
-    def solve_group(group):
-        key = {name: group[name][0].as_py() for name in keys}
-        rows = solve({name: group[name].to_numpy() for name in group.column_names if name not in key})
-        return pa.Table.from_pylist([key | row for row in rows], arrow_output)
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (key | row for key, group in _consecutive_groups(batches, keys) for row in solve(group))
+        for chunk in batched(rows, _RESULT_BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_output)
 
-    spread = df.repartition(task_count(df.sparkSession), *keys) if keys else df
-    return spread.groupBy(*keys).applyInArrow(solve_group, output)
+    together = df.repartition(task_count(df.sparkSession) if keys else 1, *keys)
+    return (together.sortWithinPartitions(*keys) if keys else together).mapInArrow(solve_partition, output)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def _consecutive_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[dict[str, Any], dict[str, np.ndarray]]]:
+    """Each key and its other columns, from batches that are sorted by key. A group may span batches."""
+
+    def pieces() -> Iterator[tuple[dict[str, Any], dict[str, np.ndarray]]]:
+        for batch in batches:
+            values = {name: batch[name].to_numpy(False) for name in batch.column_names if name not in keys}
+            run_ends = (end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist())
+            for start, end in pairwise(sorted({0, *run_ends, batch.num_rows})):
+                key = {name: batch[name][start].as_py() for name in keys}
+                yield key, {name: column[start:end] for name, column in values.items()}
+
+    for key, same_key in groupby(pieces(), lambda piece: piece[0]):
+        parts = [columns for _, columns in same_key]
+        yield key, {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

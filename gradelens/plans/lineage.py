@@ -47,7 +47,7 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def keep(model: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compute a table that has one row per `by` group now. Without groups its one row is held in memory."""
+    """Compute a table that has a few rows per `by` group now. Without groups those rows are held in memory."""
     return materialize(model) if by else model.sparkSession.createDataFrame(model.toArrow(), model.schema)
 
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
-from gradelens.plans.limits import broadcast_bytes, hot_group_rows
-from gradelens.plans.lineage import materialize
+from gradelens.plans.limits import broadcast_bytes
+from gradelens.plans.lineage import local_frame, materialize
 
-# However many keys are hot, those after the largest 10,000 each hold under 0.01% of the rows.
-_BROADCAST_HOT_KEYS = 10_000
 _WORD_BYTES = 8
 
 
@@ -21,27 +20,35 @@ def attach(
 ) -> DataFrame:
     """Add the columns of `model`, which has one row per `by` key, to `rows`, with an inner or left join.
 
-    A model that is measured to be small is broadcast. Of a larger one only the rows of hot keys are, and
-    the other keys go through an ordinary join, so no task receives a hot key's rows. Hot keys are found
-    by counting `rows`, unless `sizes` (the keys and `count`) is given, as it must be for a stream.
+    A model that is measured to be small is broadcast. Of a larger one only the part for the most frequent keys
+    is, and the other keys go through an ordinary join, so no task receives a hot key's rows. The keys are
+    counted in `rows`, unless `sizes` (the keys and their `count`) is given, as it must be for a stream.
 
     The model is read more than once, so it should already be computed; see `keep`.
     """
-    spark = rows.sparkSession
     if not by:
         return combine(rows, model, by, how)
-    if size_in_bytes(model) <= broadcast_bytes(spark):
+    n_keys, size = _measure(model)
+    budget = broadcast_bytes(rows.sparkSession)
+    if size <= budget:
         return combine(rows, F.broadcast(model), by, how)
 
-    sizes = rows.groupBy(*by).count() if sizes is None else sizes
-    largest = sizes.where(F.col("count") > hot_group_rows(spark)).orderBy(F.desc("count"))
-    hot_keys = F.broadcast(materialize(largest.limit(_BROADCAST_HOT_KEYS).select(*by)))
-    hot_models = F.broadcast(combine(model, hot_keys, by, "left_semi"))
-    hot = combine(combine(rows, hot_keys, by, "left_semi"), hot_models, by, how)
-    others = combine(combine(rows, hot_keys, by, "left_anti"), model.hint("merge"), by, how)
+    # At most `capacity` keys can each hold more than 1 / capacity of the rows, and that many fit the budget.
+    capacity = n_keys * budget // size
+    sizes = materialize(rows.groupBy(*by).count()) if sizes is None else sizes
+    total = sizes.agg(F.sum("count")).first()[0]
+    hot_keys = materialize(sizes.where(F.col("count") * float(capacity) > total).select(*by))
+    hot_models = combine(hot_keys, combine(model, F.broadcast(hot_keys), by, "left_semi"), by, how)
+    hot = combine(rows, F.broadcast(hot_models), by)
+    others = combine(combine(rows, F.broadcast(hot_keys), by, "left_anti"), model.hint("merge"), by, how)
     return hot.unionByName(others)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """For joins on keys that are unique on both sides, where only the size of an already computed side matters."""
+    return F.broadcast(df) if _measure(df)[1] <= broadcast_bytes(df.sparkSession) else df
+
+
 def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys, treating null as a key like any other, as `groupBy` does.
 
@@ -55,9 +62,15 @@ def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Measure how much memory the rows take."""
-    return df.agg(F.sum(_width(F.struct(*df.columns), df.schema))).first()[0] or 0
+def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Add the columns of each part to a table of groups; they are null for a group that the part lacks."""
+    return reduce(lambda combined, part: combine(combined, part, by, "left"), parts, groups)
+
+
+def _measure(df: DataFrame) -> tuple[int, int]:
+    """The number of rows and the bytes they take in memory."""
+    n_rows, size = df.agg(F.count("*"), F.sum(_width(F.struct(*df.columns), df.schema))).first()
+    return n_rows, size or 0
 
 
 def _width(value: Column, data_type: DataType) -> Column:
@@ -74,17 +87,15 @@ def _width(value: Column, data_type: DataType) -> Column:
 
 
 def _with_constants(rows: DataFrame, model: DataFrame, how: str) -> DataFrame:
-    # `lit` takes no structs, so nested values travel as JSON, which Spark folds back into a constant.
-    nested = {field.name for field in model.schema if isinstance(field.dataType, ArrayType | StructType)}
-    found = model.withColumns({name: F.to_json(name) for name in nested}).take(2)
+    found = [row.asDict(recursive=True) for row in model.take(2)]
     if len(found) > 1:
         raise ValueError("the model has several rows; pass the columns it is grouped by as `by`")
 
-    constants = {}
-    for field in model.schema:
+    def constant(field: StructField) -> Column:
         value = found[0][field.name] if found else None
-        is_json = field.name in nested and value is not None
-        literal = F.lit(value)
-        constants[field.name] = F.from_json(literal, field.dataType) if is_json else literal.cast(field.dataType)
-    extended = rows.withColumns(constants)
+        if isinstance(value, list | dict):
+            return local_frame(rows.sparkSession, found, StructType([field])).scalar()
+        return F.lit(value).cast(field.dataType)
+
+    extended = rows.withColumns({field.name: constant(field) for field in model.schema})
     return extended if found or how == "left" else extended.where(F.lit(False))

@@ -15,7 +15,6 @@ from gradelens.plans.expansion import CHUNK_ROWS, expand, unroll
 from gradelens.plans.groups import by_group_size
 from gradelens.plans.limits import task_count
 from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach
 
 
 def with_row_number(df: DataFrame, name: str, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -41,22 +40,19 @@ def value_runs(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return runs.select(*by, value, first.alias("first"), "last", F.col("_total").alias("n"))
 
 
-def sorted_positions(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Every value with its `position`, from 1 to the group's size `n`. Tied values each get their own."""
+def positions_by_window(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Every value of an ordinary group with its `position`, from 1 to `n`. Tied values each get their own."""
+    ordered = Window.partitionBy(*by).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.select(*by, value, F.count("*").over(whole).alias("n"), F.row_number().over(ordered).alias("position"))
 
-    def windowed(rows: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*by).orderBy(value)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"n": F.count("*").over(whole), "position": F.row_number().over(ordered)})
-
-    def from_runs(rows: DataFrame) -> DataFrame:
-        runs = value_runs(rows, value, by)
-        first, last = F.col("first"), F.col("last")
-        short = unroll(runs.where(last - first < CHUNK_ROWS), "position", first, last)
-        long = expand(runs.where(last - first >= CHUNK_ROWS), "position", first, last)
-        return short.unionByName(long).drop("first", "last")
 
-    return by_group_size(df.select(*by, value), by, windowed, from_runs)
+def positions_from_runs(runs: DataFrame) -> DataFrame:
+    """The same for groups of any size, from their `value_runs`. Long runs are shared among tasks."""
+    first, last = F.col("first"), F.col("last")
+    short = unroll(runs.where(last - first < CHUNK_ROWS), "position", first, last)
+    long = expand(runs.where(last - first >= CHUNK_ROWS), "position", first, last)
+    return short.unionByName(long).drop("first", "last")
 
 
 def _with_running_total(
@@ -67,17 +63,23 @@ def _with_running_total(
     ranged = df.repartitionByRange(*by, *order)
     sliced = materialize(ranged.withColumns({"_group": F.struct(*by), "_slice": F.spark_partition_id()}))
 
-    group = Window.partitionBy("_group")
-    slice_sizes = sliced.groupBy("_group", "_slice").agg(F.sum(weight).alias("size"))
-    offsets = slice_sizes.select(
-        "_group",
-        "_slice",
-        (F.sum("size").over(group.orderBy("_slice")) - F.col("size")).alias("_offset"),
-        F.sum("size").over(group).alias("_total"),
+    # Only a group that crosses a boundary needs offsets, so there are at most two of these rows per slice.
+    size, group = F.col("size"), Window.partitionBy("_group")
+    offsets = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.sum(weight).alias("size"))
+        .withColumns({"_offset": F.sum(size).over(group.orderBy("_slice")) - size, "_total": F.sum(size).over(group)})
+        .where(size < F.col("_total"))
+        .drop("size")
     )
 
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    one_slice_per_task = sliced.repartitionById(task_count(df.sparkSession), "_slice")
-    summed = one_slice_per_task.withColumn(name, F.sum(weight).over(so_far))
-    shifted = attach(summed, materialize(offsets), ["_group", "_slice"])
-    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_group", "_slice", "_offset")
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    so_far = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        sliced.repartitionById(task_count(df.sparkSession), "_slice")
+        .withColumns({name: so_far, "_whole": whole})
+        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
+        .withColumns({name: F.col(name) + F.coalesce("_offset", F.lit(0)), "_total": F.coalesce("_total", "_whole")})
+        .drop("_group", "_slice", "_offset", "_whole")
+    )

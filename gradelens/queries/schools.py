@@ -79,7 +79,7 @@ def school_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 def school_counter_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pupils who contradict their own school's trend, strongest first."""
     pupils, scope = _pupils(spark, sf_dir), _scope(spark, sf_dir)
-    found = counter_example_list(grade_residuals(pupils, grade_line(pupils, scope), scope), scope)
+    found = counter_example_list(pupils, grade_residuals(pupils, grade_line(pupils, scope), scope), scope)
     return found.select(STUDENT_ID, SCHOOL_ID, "kind", "residual", "list_rank")
 
 

@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelens.functions import names
+from gradelens.functions.names import with_normalized_name
 from gradelens.jobs.generation import GROUP_ID, run_generation
 from gradelens.operators import preparation
 from gradelens.operators.synthesis import correlated_draws, generate_cohorts, with_drawn_major, with_name_seed
 from gradelens.plans.lineage import scratch_path
-from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, NEWCOMER_ID, STUDENT_ID, distinct_newcomers
+from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, STUDENT_ID, distinct_newcomers
 from gradelens.settings import SEED, CohortSpec
 from gradelens.sources.tables import read_table
 
 
 def normalize_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each newcomer's name in canonical form, and how many words it has."""
-    return distinct_newcomers(read_table(spark, sf_dir, "newcomers"), "full_name").select(
-        NEWCOMER_ID,
-        names.normalize_name("full_name").alias("normalized_name"),
-        F.array_size(names.name_words("full_name")).alias("n_words"),
-    )
+    newcomers = distinct_newcomers(read_table(spark, sf_dir, "newcomers"), "full_name")
+    return with_normalized_name(newcomers, "full_name").drop("full_name")
 
 
 def name_seed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def residual_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def counter_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pupils who attend much and do badly, or attend little and do well, strongest first."""
-    return counter_example_list(_residuals(spark, sf_dir))
+    return counter_example_list(read_table(spark, sf_dir, "students"), _residuals(spark, sf_dir))
 
 
 def top_surprises(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gradelens.operators.preparation import null_non_finite
 from gradelens.sources.editions import Editions, resolve
@@ -13,6 +13,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,13 +33,23 @@ def export_csv(df: DataFrame, folder: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read an export, or any headed CSV files. Without a schema, types are inferred in an extra pass.
 
-    A header that does not match the schema, or a value that does not fit its type, is an error.
+    The schema's columns are found by name and the others are ignored. A missing column, files with different
+    headers, and a value that does not fit its type are errors.
     """
     location = resolve(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    # An export's line ending is known. Guessing it would also rewrite carriage returns inside values.
-    line_ending = "\n" if location != path else None
-    return reader.csv(location, schema=schema, inferSchema=schema is None, lineSep=line_ending)
+    options = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    if location != path:
+        # An export's line ending is known. Guessing it would also rewrite carriage returns inside values.
+        options["lineSep"] = "\n"
+    as_headed = spark.read.options(**options).csv(location, inferSchema=schema is None)
+    if schema is None:
+        return as_headed
+
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    if missing := types.keys() - set(as_headed.columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    declared = StructType([StructField(name, types.get(name, StringType())) for name in as_headed.columns])
+    return spark.read.options(**options).csv(location, declared).select(*types)

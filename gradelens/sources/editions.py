@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelens.sources import files
 
 _PREFIX = "edition-"
+_DIGITS = 8
 _PUBLISHED = "_PUBLISHED"
 _RESUME_KEY = "_RESUME_KEY"
 
@@ -47,14 +48,15 @@ class Editions:
             path = paths[-1]
         else:
             number = int(paths[-1].rpartition(_PREFIX)[2]) + 1 if paths else 1
-            path = f"{self.folder}/{_PREFIX}{number:08d}"
+            path = f"{self.folder}/{_PREFIX}{number:0{_DIGITS}d}"
             if resume_key is not None:
                 files.write_text(self.spark, f"{path}/{_RESUME_KEY}", resume_key)
         yield path
         files.write_text(self.spark, f"{path}/{_PUBLISHED}", "")
 
     def _paths(self) -> list[str]:
-        return [f"{self.folder}/{name}" for name in files.matching_names(self.spark, self.folder, f"{_PREFIX}*")]
+        names = files.matching_names(self.spark, self.folder, _PREFIX + "[0-9]" * _DIGITS)
+        return [f"{self.folder}/{name}" for name in names]
 
     def _is_published(self, path: str) -> bool:
         return files.exists(self.spark, f"{path}/{_PUBLISHED}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelens.plans.lookup import combine
+from gradelens.plans.lookup import broadcast_if_small, combine
 from gradelens.sources import files
 from gradelens.sources.editions import Editions
 
@@ -43,12 +43,13 @@ class KeyedTable:
             files.write_schema(self.spark, path, rows.schema)
 
     def upsert(self, rows: DataFrame) -> None:
+        """Append a batch of changes with one row per key."""
         rows.write.mode("append").parquet(f"{self._current}/changes")
 
     def read(self) -> DataFrame:
         """The current row of every key. Only keys that have changes are aggregated."""
         snapshot, changes = self._parts()
-        changed_keys = changes.select(*self.keys).distinct()
+        changed_keys = broadcast_if_small(changes.select(*self.keys))
         contested = combine(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
         unchanged = combine(snapshot, changed_keys, self.keys, "left_anti")
         return unchanged.unionByName(latest_rows(contested, self.keys, self.version))
