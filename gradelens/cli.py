@@ -1,9 +1,9 @@
-"""Running the batch jobs from the command line or with spark-submit."""
+"""Running the jobs from the command line or with spark-submit."""
 
 from __future__ import annotations
 
-import argparse
 import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -14,15 +14,29 @@ from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.corrections import merge_updates
 from gradelens.jobs.generation import SPEC_SCHEMA, generate_and_study, generate_from_name, run_generation
+from gradelens.jobs.orientation import load_model, suggest_majors, train_model
 from gradelens.jobs.quality import check_students
+from gradelens.jobs.rosters import load_rosters, report_on_files
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.study import run_study
 from gradelens.jobs.univariate import run_univariate
-from gradelens.pupils import PUPIL_SCHEMA, SCHOOL_ID, STUDENT_SCHEMA, UPDATE_SCHEMA
+from gradelens.pupils import (
+    MEASURES,
+    PUPIL_SCHEMA,
+    ROSTER_LINE_SCHEMA,
+    SCHOOL_ID,
+    STUDENT_SCHEMA,
+    UPDATE_SCHEMA,
+    distinct_newcomers,
+)
+from gradelens.queries import catalogue, feeds
 from gradelens.settings import Config, load_config
+from gradelens.sources.editions import publish_parquet
+from gradelens.sources.json_files import export_json, read_json
 from gradelens.sources.tables import read_pupils, require_columns
+from gradelens.streaming.home import StreamHome
 
-Command = Callable[[SparkSession, argparse.Namespace, Config], DataFrame]
+Command = Callable[[SparkSession, Namespace, Config], DataFrame]
 
 _PRINTED_ROWS = 20
 _WITH_SCHOOL = f"{PUPIL_SCHEMA}, {SCHOOL_ID} BIGINT"
@@ -37,53 +51,53 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps([row.asDict(recursive=True) for row in rows], indent=2, ensure_ascii=False))
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _run(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Generate a cohort from a name, export it as CSV and study the export."""
     if arguments.size is not None:
         config = replace(config, cohort=replace(config.cohort, n_students=arguments.size))
     if arguments.generate_only:
-        return generate_from_name(spark, arguments.name, arguments.output, config).profile.summary()
+        return generate_from_name(spark, arguments.name, arguments.output, config).summary()
     return generate_and_study(spark, arguments.name, arguments.output, config).overview()
 
 
-def _generate(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _generate(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Generate, export and profile a cohort for each row of a table of settings."""
     specs = require_columns(spark.read.parquet(arguments.specs), SPEC_SCHEMA)
-    return run_generation(specs, arguments.output, config.orientation).profile.summary()
+    return run_generation(specs, arguments.output, config.orientation).summary()
 
 
-def _study(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _study(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Run the four analyses, or resume them after a stop."""
     return run_study(*_analysis_inputs(spark, arguments, config), fresh=arguments.fresh).overview()
 
 
-def _univariate(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _univariate(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Describe the grades and find their outliers."""
     return run_univariate(*_analysis_inputs(spark, arguments, config)).summary()
 
 
-def _bivariate(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _bivariate(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Relate the grade to attendance."""
     return run_bivariate(*_analysis_inputs(spark, arguments, config)).summary()
 
 
-def _clustering(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _clustering(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Find the typical pupil profiles."""
     return run_clustering(*_analysis_inputs(spark, arguments, config), arguments.univariate_report).summary()
 
 
-def _classification(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> DataFrame:
+def _classification(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Predict the major and analyse the errors."""
     return run_classification(*_analysis_inputs(spark, arguments, config)).summary()
 
 
-def _check(spark: SparkSession, arguments: argparse.Namespace, _: Config) -> DataFrame:
+def _check(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
     """Separate clean pupils from faulty ones."""
     students = read_pupils(spark, arguments.students, arguments.format, _WITH_SCHOOL)
     return check_students(students, spark.read.parquet(arguments.schools), arguments.output).summary()
 
 
-def _merge(spark: SparkSession, arguments: argparse.Namespace, _: Config) -> DataFrame:
+def _merge(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
     """Apply corrections to a stored copy of the pupil table."""
     students = read_pupils(spark, arguments.students, arguments.format, STUDENT_SCHEMA)
     updates = require_columns(spark.read.parquet(arguments.updates), UPDATE_SCHEMA)
@@ -93,7 +107,33 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace, _: Config) -> Dat
     return store.pupils().groupBy("origin").count()
 
 
-def _analysis_inputs(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> tuple[DataFrame, str, Scope]:
+def _rosters(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Load uploaded CSV lines, quarantine the bad ones and summarise each file."""
+    lines = require_columns(spark.read.parquet(arguments.lines), ROSTER_LINE_SCHEMA)
+    return report_on_files(load_rosters(lines, f"{arguments.output}/lines"), f"{arguments.output}/reports")
+
+
+def _orient(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Suggest a major for each newcomer from the saved model."""
+    model_folder, suggestions_folder = f"{arguments.output}/model", f"{arguments.output}/suggestions"
+    if arguments.train:
+        train_model(read_pupils(spark, arguments.train), model_folder)
+    newcomers = distinct_newcomers(spark.read.parquet(arguments.newcomers), *MEASURES)
+    return read_json(spark, export_json(suggest_majors(newcomers, load_model(spark, model_folder)), suggestions_folder))
+
+
+def _stream(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Run or resume a streaming job on a folder of tables."""
+    home = StreamHome(spark, arguments.output, arguments.interval)
+    return getattr(feeds, arguments.job)(spark, arguments.tables, home)
+
+
+def _query(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Answer a ready-made question about a folder of tables, as Parquet."""
+    return publish_parquet(catalogue()[arguments.name](spark, arguments.tables), arguments.output)
+
+
+def _analysis_inputs(spark: SparkSession, arguments: Namespace, config: Config) -> tuple[DataFrame, str, Scope]:
     if arguments.per_school or arguments.schools:
         schools = spark.read.parquet(arguments.schools) if arguments.schools else None
         schema, scope = _WITH_SCHOOL, Scope.per_school(schools, config.study)
@@ -102,30 +142,30 @@ def _analysis_inputs(spark: SparkSession, arguments: argparse.Namespace, config:
     return read_pupils(spark, arguments.students, arguments.format, schema), arguments.output, scope
 
 
-def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--output", required=True, help="folder for the results")
-    job.add_argument("--config", help="TOML file with settings")
-    reading = argparse.ArgumentParser(add_help=False, parents=[job])
+def _parser() -> ArgumentParser:
+    configured = ArgumentParser(add_help=False)
+    configured.add_argument("--config", help="TOML file with settings")
+    reading = ArgumentParser(add_help=False)
     reading.add_argument("students", help="the pupil table")
     reading.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    analysis = argparse.ArgumentParser(add_help=False, parents=[reading])
+    analysis = ArgumentParser(add_help=False, parents=[reading, configured])
     analysis.add_argument("--per-school", action="store_true", help="analyse every school on its own")
     analysis.add_argument("--schools", help="Parquet table of each school's own settings; implies --per-school")
 
-    parser = argparse.ArgumentParser(prog="gradelens", description="Statistical studies of pupil tables on Spark.")
+    parser = ArgumentParser(prog="gradelens", description="Statistical studies of pupil tables on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=[parent], help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+    def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        subparser.add_argument("--output", required=True, help="folder for the results")
+        subparser.set_defaults(command=command, config=None)
         return subparser
 
-    run = add("run", _run, job)
+    run = add("run", _run, configured)
     run.add_argument("name", help="the group leader's name, which decides the draws")
     run.add_argument("--size", type=int, help="number of pupils")
     run.add_argument("--generate-only", action="store_true", help="stop after the export and its profile")
-    add("generate", _generate, job).add_argument("specs", help="Parquet table of cohort settings")
+    add("generate", _generate, configured).add_argument("specs", help="Parquet table of cohort settings")
     add("study", _study, analysis).add_argument("--fresh", action="store_true", help="do not resume a stopped study")
     add("univariate", _univariate, analysis)
     add("bivariate", _bivariate, analysis)
@@ -135,4 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge", _merge, reading)
     merge.add_argument("updates", help="Parquet table of corrections")
     merge.add_argument("--compact", action="store_true", help="rewrite the copy with all corrections folded in")
+    add("rosters", _rosters).add_argument("lines", help="Parquet table of file_id, line_no and line_text")
+    orient = add("orient", _orient)
+    orient.add_argument("newcomers", help="Parquet table of newcomers")
+    orient.add_argument("--train", metavar="STUDENTS", help="first train and save the model on this pupil table")
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=catalogue(["feeds"]))
+    stream.add_argument("tables", help="folder of Parquet tables")
+    stream.add_argument("--interval", help="keep running, with a batch at this interval, such as '1 minute'")
+    query = add("query", _query)
+    query.add_argument("name", choices=catalogue(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("tables", help="folder of Parquet tables")
     return parser

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,15 @@ from gradelens.jobs.scope import Scope
 from gradelens.jobs.study import Study, run_study
 from gradelens.operators.descriptive import PREVIEW_ROWS, describe, value_counts
 from gradelens.operators.synthesis import MEASURE_DECIMALS, generate_cohorts, spec_fault, student_id, with_name_seed
-from gradelens.plans.lineage import local_frame, materialize
+from gradelens.plans.concurrency import together
+from gradelens.plans.lineage import local_frame, materialize, stage
 from gradelens.plans.lookup import combine
-from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, PUPIL_SCHEMA, STUDENT_ID, major_counts
-from gradelens.settings import Config, OrientationRule
-from gradelens.sources.csv_files import export_csv
+from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, STUDENT_ID, major_counts
+from gradelens.settings import CohortSpec, Config, OrientationRule
+from gradelens.sources.csv_files import export_csv, read_csv
 from gradelens.sources.reports import Report, new_report
-from gradelens.sources.tables import read_pupils
 
 GROUP_ID = "group_id"
-EXPORT_SCHEMA = f"{GROUP_ID} BIGINT, {PUPIL_SCHEMA}"
 
 _LAW = "STRUCT<mean: DOUBLE, std: DOUBLE, minimum: DOUBLE, maximum: DOUBLE>"
 SPEC_SCHEMA = (
@@ -29,36 +29,32 @@ SPEC_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Generation:
-    """The exported pupils, as read back from the CSV, and their profile."""
-
-    pupils: DataFrame
-    profile: Report
-
-
-def run_generation(specs: DataFrame, folder: str, rule: OrientationRule = OrientationRule()) -> Generation:
+def run_generation(specs: DataFrame, folder: str, rule: OrientationRule = OrientationRule()) -> Report:
     """Generate a cohort for each usable row of `SPEC_SCHEMA`. Equal names and settings give equal cohorts.
 
-    `<folder>/cohorts` gets the CSV export. `<folder>/profile` gets a report with a summary per group and the
-    tables `preview`, `statistics`, `major_counts` and `rejected`.
+    `<folder>/cohorts` gets the CSV export. `<folder>/profile` gets the returned report on it, with a summary per
+    group and the tables `preview`, `statistics`, `major_counts` and `rejected`.
     """
-    return _generate(_judged(specs), folder, rule)
+    judged, by = materialize(_judged(specs)), [GROUP_ID]
+    return _profile(_export(judged, by, folder, rule), judged, by, folder)
 
 
-def generate_from_name(spark: SparkSession, leader_name: str, folder: str, config: Config = Config()) -> Generation:
+def generate_from_name(spark: SparkSession, leader_name: str, folder: str, config: Config = Config()) -> Report:
     """`run_generation` for a single cohort. Raises ValueError if the name or the settings are unusable."""
-    spec = {GROUP_ID: 1, "leader_name": leader_name, **asdict(config.cohort)}
-    judged = _judged(local_frame(spark, [spec], SPEC_SCHEMA))
-    if reason := judged.first().reason:
-        raise ValueError(f"cannot generate a cohort for {leader_name!r}: {reason}")
-    return _generate(judged, folder, config.orientation)
+    spec = _single_spec(spark, leader_name, config.cohort)
+    return _profile(_export(spec, [], folder, config.orientation), spec, [], folder)
 
 
 def generate_and_study(spark: SparkSession, leader_name: str, folder: str, config: Config = Config()) -> Study:
-    """Generate and export one cohort, then study the export in `<folder>/study`."""
-    generation = generate_from_name(spark, leader_name, folder, config)
-    return run_study(generation.pupils, f"{folder}/study", Scope(config.study))
+    """Like `generate_from_name`, and study the export in `<folder>/study`."""
+    spec = _single_spec(spark, leader_name, config.cohort)
+    pupils = _export(spec, [], folder, config.orientation)
+    study, _ = together(
+        spark,
+        lambda: run_study(pupils, f"{folder}/study", Scope(config.study), fresh=True),
+        lambda: _profile(pupils, spec, [], folder),
+    )
+    return study
 
 
 def measure_statistics(pupils: DataFrame, *by: str) -> DataFrame:
@@ -68,17 +64,29 @@ def measure_statistics(pupils: DataFrame, *by: str) -> DataFrame:
 
 
 def _judged(specs: DataFrame) -> DataFrame:
+    """Add each group's seed, and the `reason` why it gets no cohort, if there is one."""
     nameless = F.when(F.col("seed").isNull(), "name_without_letters")
-    return materialize(with_name_seed(specs, "leader_name").withColumn("reason", F.coalesce(nameless, spec_fault())))
+    return with_name_seed(specs, "leader_name").withColumn("reason", F.coalesce(nameless, spec_fault()))
+
+
+def _single_spec(spark: SparkSession, leader_name: str, cohort: CohortSpec) -> DataFrame:
+    spec = _judged(local_frame(spark, [{"leader_name": leader_name, **asdict(cohort)}], SPEC_SCHEMA))
+    reason = spec.first().reason
+    merely_empty = reason == "size_not_positive" and cohort.n_students == 0
+    if reason and not merely_empty:
+        raise ValueError(f"cannot generate a cohort for {leader_name!r}: {reason}")
+    return spec
+
 
+def _export(judged: DataFrame, by: Sequence[str], folder: str, rule: OrientationRule) -> DataFrame:
+    """Export the cohorts and return their pupils as they read back."""
+    cohorts = generate_cohorts(judged.where(F.col("reason").isNull()), by, ["seed"], rule).drop("student_no")
+    export_csv(cohorts, f"{folder}/cohorts")
+    return stage(read_csv(judged.sparkSession, f"{folder}/cohorts", cohorts.schema.toDDL()))
 
-def _generate(judged: DataFrame, folder: str, rule: OrientationRule) -> Generation:
-    spark, by = judged.sparkSession, [GROUP_ID]
-    accepted = judged.where(F.col("reason").isNull())
-    export_csv(generate_cohorts(accepted, by, ["seed"], rule).drop("student_no"), f"{folder}/cohorts")
-    pupils = read_pupils(spark, f"{folder}/cohorts", "csv", EXPORT_SCHEMA)
 
-    with new_report(spark, f"{folder}/profile") as profile:
+def _profile(pupils: DataFrame, judged: DataFrame, by: Sequence[str], folder: str) -> Report:
+    with new_report(pupils.sparkSession, f"{folder}/profile") as profile:
         profile.write_tables(
             {
                 "preview": pupils.where(_student_number() <= PREVIEW_ROWS),
@@ -87,21 +95,21 @@ def _generate(judged: DataFrame, folder: str, rule: OrientationRule) -> Generati
                 "rejected": judged.where(F.col("reason").isNotNull()).select(*by, "leader_name", "reason"),
             }
         )
-        profile.write_summary(combine(_totals(pupils), accepted.select(*by, "normalized_name", "seed"), by))
-    return Generation(pupils, profile)
+        profile.write_summary(combine(_totals(pupils, by), judged.select(*by, "normalized_name", "seed"), by))
+    return profile
 
 
 def _student_number() -> Column:
     return F.substr(STUDENT_ID, F.lit(2)).cast("bigint")
 
 
-def _totals(pupils: DataFrame) -> DataFrame:
+def _totals(pupils: DataFrame, by: Sequence[str]) -> DataFrame:
     def mean(measure: str) -> Column:
         # Whole numbers add up exactly in any order, so equal cohorts get equal means even on a rounding tie.
         scale = 10 ** MEASURE_DECIMALS[measure]
         return rounded(F.avg(F.rint(F.col(measure) * scale)) / scale, 2)
 
-    return pupils.groupBy(GROUP_ID).agg(
+    return pupils.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         student_id(F.min(_student_number())).alias("first_id"),
         student_id(F.max(_student_number())).alias("last_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import finite
 from gradelens.plans.lookup import attach
 from gradelens.pupils import ATTENDANCE, GRADE, LITERARY, MAJOR, PUPIL_SCHEMA, SCHOOL_ID, SCIENTIFIC
-from gradelens.sources.editions import publish_by_outcome
+from gradelens.sources.editions import publish_parquet
 from gradelens.sources.tables import require_columns
 
 # The values that a measure can take, limits included.
@@ -53,7 +53,7 @@ def check_students(students: DataFrame, schools: DataFrame, folder: str) -> Qual
     broken = F.array_remove(F.array(*(F.when(breaks, rule).otherwise("") for rule, breaks in _rules().items())), "")
     judged = attach(students, known, [SCHOOL_ID], "left").withColumn("broken_rules", broken).drop("_school_known")
     outcome = F.when(F.array_size("broken_rules") == 0, "clean").otherwise("quarantined")
-    return QualityCheck(publish_by_outcome(judged.withColumn("outcome", outcome), folder))
+    return QualityCheck(publish_parquet(judged.withColumn("outcome", outcome), folder, "outcome"))
 
 
 def _rules() -> dict[str, Column]:

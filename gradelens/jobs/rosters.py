@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import MARGIN
 from gradelens.operators.descriptive import fit_summary
 from gradelens.operators.outliers import flag_outliers, with_z_threshold
-from gradelens.plans.lineage import stage
 from gradelens.pupils import GRADE, PUPIL_SCHEMA, STUDENT_ID
 from gradelens.sources.csv_lines import OK, SKIPPED, parse_lines
-from gradelens.sources.editions import publish_by_outcome
+from gradelens.sources.editions import publish_parquet
 from gradelens.sources.json_files import export_json, read_json
 
 FILE_ID = "file_id"
@@ -36,16 +35,15 @@ def sort_lines(lines: DataFrame) -> DataFrame:
 
 def load_rosters(lines: DataFrame, folder: str) -> DataFrame:
     """Store the typed rows and the quarantined lines, each outcome in its own folder, and return them all."""
-    return publish_by_outcome(sort_lines(lines), folder)
+    return publish_parquet(sort_lines(lines), folder, "outcome")
 
 
-def report_on_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Save and return a grade summary for every file, also for one without a usable grade."""
-    by = [FILE_ID]
-    grades = stage(sort_lines(lines).select(FILE_ID, GRADE))
+def report_on_files(loaded: DataFrame, folder: str) -> DataFrame:
+    """Save and return a grade summary for every file of `load_rosters`, also for one without a usable grade."""
+    by, grades = [FILE_ID], loaded.select(FILE_ID, GRADE)
     summary = with_z_threshold(fit_summary(grades, GRADE, by))
     flagged = flag_outliers(grades, GRADE, summary, by, z_margin=MARGIN)
     figures = summary.join(flagged.groupBy(*by).agg(F.count("type_z").alias("n_z_outliers")), by)
     every_file = grades.select(*by).distinct().join(figures, by, "left").fillna(0, ["n", "n_z_outliers"])
     export_json(every_file.select(*by, "n", "mean", "median", "std_dev", "minimum", "maximum", "n_z_outliers"), folder)
-    return read_json(lines.sparkSession, folder)
+    return read_json(loaded.sparkSession, folder)

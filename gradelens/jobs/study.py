@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import run_univariate
 from gradelens.plans.concurrency import together
 from gradelens.plans.lookup import combine_all
+from gradelens.pupils import PUPIL_COLUMNS
 from gradelens.sources.editions import Editions
 from gradelens.sources.reports import Report, open_report
 
@@ -66,7 +66,7 @@ class Study:
 def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: bool = False) -> Study:
     """Run the four analyses, each into its own folder; together they replace the folder's earlier study.
 
-    If the last run stopped early and had the same input files and settings, its finished reports are kept
+    If the last run stopped early and had the same rows and settings, its finished reports are kept
     and only the others are made, unless a `fresh` run is asked for. The clustering waits for the outliers of
     the univariate report; everything else runs side by side.
     """
@@ -90,5 +90,7 @@ def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: b
 
 
 def _resume_key(students: DataFrame, scope: Scope) -> str:
-    inputs = students.inputFiles() + (scope.overrides.inputFiles() if scope.overrides is not None else [])
-    return hashlib.sha256(repr((sorted(inputs), scope.settings, list(scope.by))).encode()).hexdigest()
+    """The settings and a checksum of the rows, so that reports on different inputs are never mixed."""
+    tables = [students.select(*scope.by, *PUPIL_COLUMNS), *filter(None, [scope.overrides])]
+    checksums = [tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()) for df in tables]
+    return repr((checksums, scope.settings, list(scope.by)))

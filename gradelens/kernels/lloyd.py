@@ -11,7 +11,7 @@ import numpy as np
 
 _STARTS = 10
 _SEED_CANDIDATES = 3
-_TRIAL_ITERATIONS = 5
+_TRIAL_ITERATIONS = 4
 # A run has settled when its centres' squared moves sum to less than this share of its mean squared distance.
 _SETTLED = 1e-5
 _TIE_NUDGE = 1e-7
@@ -25,7 +25,7 @@ def best_centres(
     seeds = _seed_centres(points, weights, max(ks), np.random.default_rng(seed))
     trials, inertias = _trial(points, weights, np.tile(seeds, (len(ks), 1, 1)), in_use.repeat(_STARTS, axis=0))
     winners = trials[np.arange(len(ks)) * _STARTS + inertias.reshape(len(ks), _STARTS).argmin(axis=1)]
-    converged = _converge(points, weights, spreads, winners, in_use, max_iterations)
+    converged = _converge(points, weights, spreads, winners, in_use, max_iterations).round(13)
     fits = (centres[:k] for centres, k in zip(converged, ks))
     return [centres[np.lexsort(centres.T[::-1])] for centres in fits]
 
@@ -121,5 +121,5 @@ def _memberships(excess: np.ndarray, spreads: np.ndarray, mean_squares: np.ndarr
 
 
 def _means(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    """`sums` holds each cluster's weight, followed by its weighted sum of each feature."""
-    return np.where(sums[..., :1] > 0, sums[..., 1:] / np.maximum(sums[..., :1], 1), fallback)
+    """`sums` holds each cluster's weight, then its weighted sum of each feature. Under half a row is empty."""
+    return np.where(sums[..., :1] >= 0.5, sums[..., 1:] / np.maximum(sums[..., :1], 0.5), fallback)

@@ -30,10 +30,7 @@ def with_quantile_bins(
     ordered = sample.groupBy(*by).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
     edges = ordered.select(*by, *(_evenly_picked(F.col(name), bins).alias(f"{name}_edges") for name in columns))
 
-    binned = attach(df, keep(edges, by), by, sizes=sizes)
-    for name in columns:
-        binned = _with_bin(binned, name, bins).drop(f"{name}_edges")
-    return binned
+    return _with_bins(attach(df, keep(edges, by), by, sizes=sizes), columns, bins)
 
 
 def _evenly_picked(values: Column, bins: int) -> Column:
@@ -41,11 +38,18 @@ def _evenly_picked(values: Column, bins: int) -> Column:
     return F.transform(places, lambda place: F.get(values, F.floor(place / bins * F.size(values)).cast("int")))
 
 
-def _with_bin(df: DataFrame, name: str, bins: int) -> DataFrame:
-    """A binary search for the number of edges below the value, one projection per step to stay in codegen."""
-    value, edges, below = F.col(name), F.col(f"{name}_edges"), F.col(f"{name}_bin")
-    df = df.withColumn(f"{name}_bin", F.lit(0))
+def _with_bins(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """A binary search for the number of edges below each value, one projection per step to stay in codegen."""
+
+    def advanced(name: str, step: int) -> Column:
+        below = F.col(f"{name}_bin")
+        return below + F.when(F.get(f"{name}_edges", below + (step - 1)) < F.col(name), step).otherwise(0)
+
+    def final(name: str) -> Column:
+        below = F.col(f"{name}_bin")
+        return 2 * below + F.get(f"{name}_edges", below).eqNullSafe(F.col(name)).cast("int")
+
+    df = df.withColumns({f"{name}_bin": F.lit(0) for name in columns})
     for power in reversed(range((bins - 1).bit_length())):
-        step = 2**power
-        df = df.withColumn(f"{name}_bin", below + F.when(F.get(edges, below + (step - 1)) < value, step).otherwise(0))
-    return df.withColumn(f"{name}_bin", 2.0 * below + F.get(edges, below).eqNullSafe(value).cast("int"))
+        df = df.withColumns({f"{name}_bin": advanced(name, 2**power) for name in columns})
+    return df.withColumns({f"{name}_bin": final(name) for name in columns}).drop(*(f"{name}_edges" for name in columns))

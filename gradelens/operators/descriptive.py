@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import bin_number, exact_mean, finite, grid_point, key_order
 from gradelens.operators.preparation import complete_rows, stack_columns
-from gradelens.operators.quantiles import group_quantiles, table_quantiles
+from gradelens.operators.quantiles import hot_quantiles, ordinary_quantiles, table_quantiles
 from gradelens.plans.expansion import unroll
 from gradelens.plans.groups import by_group_size
 from gradelens.plans.lineage import keep, local_frame, materialize
@@ -49,12 +49,12 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     value = F.col("value")
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        quartiles = F.percentile(value, list(QUARTILES.values()))
-        return stack_columns(rows, columns, by).groupBy(*keys).agg(*moments(value), *_named_quartiles(quartiles))
+        values = stack_columns(rows, columns, by)
+        return values.groupBy(*keys).agg(*moments(value), *ordinary_quantiles("value", QUARTILES))
 
     def hot(rows: DataFrame) -> DataFrame:
         values = stack_columns(rows, columns, by)
-        quartiles = group_quantiles(values, "value", QUARTILES, keys)
+        quartiles = hot_quantiles(values, "value", QUARTILES, keys)
         return combine(values.groupBy(*keys).agg(*moments(value)), quartiles, keys)
 
     return by_group_size(df.select(*by, *columns), by, ordinary, hot)
@@ -64,12 +64,13 @@ def fit_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's exact `median` alone, which takes fewer passes than `describe`."""
     if not by:
         found = table_quantiles(df, [column], [0.5]).get(column, [])
-        return local_frame(df.sparkSession, [{"median": median} for median in found], "median DOUBLE")
+        return local_frame(df.sparkSession, [{"median": value} for value in found], "median DOUBLE")
+    median = {"median": 0.5}
     medians = by_group_size(
         complete_rows(df, [column]).select(*by, column),
         by,
-        ordinary=lambda rows: rows.groupBy(*by).agg(F.median(column).alias("median")),
-        hot=lambda rows: group_quantiles(rows, column, {"median": 0.5}, by),
+        ordinary=lambda rows: rows.groupBy(*by).agg(*ordinary_quantiles(column, median)),
+        hot=lambda rows: hot_quantiles(rows, column, median, by),
     )
     return keep(medians, by)
 

@@ -104,14 +104,14 @@ def assign_clusters(df: DataFrame, features: Sequence[str], model: DataFrame, by
 def with_nearest_centre(df: DataFrame, features: Sequence[str], most: int) -> DataFrame:
     """`assign_clusters` for rows that carry their up to `most` centres. Ties go to the first centre."""
 
-    def squared_distance(index: Column) -> Column:
-        gaps = [F.col(name) - F.get(f"{name}_centres", index) for name in features]
-        return sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
+    def squared_distance(index: int | str) -> str:
+        gaps = (f"(`{name}` - get(`{name}_centres`, {index}))" for name in features)
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     if most <= _UNROLLED_CENTRES:
-        distances = F.array(*(squared_distance(F.lit(index)) for index in range(most)))
+        distances = F.expr(f"array({', '.join(map(squared_distance, range(most)))})")
     else:
-        distances = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), squared_distance)
+        distances = F.expr(f"transform(sequence(0, {most - 1}), _index -> {squared_distance('_index')})")
     measured = df.withColumn("_distances", distances).withColumn("squared_distance", F.array_min("_distances"))
     cluster = never_null(F.array_position("_distances", F.col("squared_distance"))) - 1
     return measured.withColumn("cluster", cluster.cast("int")).drop("_distances")
@@ -127,8 +127,7 @@ def cluster_totals(assigned: DataFrame, features: Sequence[str], by: Sequence[st
 
 def list_centres(model: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per `cluster` of each model, with its centre under the features' names."""
-    centres = F.arrays_zip(*(F.col(f"{name}_centres").alias(name) for name in features))
-    listed = model.select("*", F.posexplode(centres).alias("cluster", "_centre"))
+    listed = model.select("*", F.posexplode(_zipped_centres(features)).alias("cluster", "_centre"))
     return listed.select("*", "_centre.*").drop("_centre", *centre_columns(features))
 
 
@@ -161,26 +160,25 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
 def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     """One of Lloyd's iterations for all models in a single pass. Converged models keep their centres."""
     centres, keys = centre_columns(features), [*by, "k"]
-    per_group = models.groupBy(*by).agg(F.collect_list(F.struct("k", *centres)).alias("_models"))
-    rows = attach(df.select(*by, *features), per_group, by).select(*by, *features, F.inline("_models"))
+    all_models = F.collect_list(F.struct("k", *centres))
+    per_group = models.groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count"))
+    rows = attach(df.select(*by, *features), per_group, by, sizes=per_group).select(*by, *features, F.inline("_models"))
     totals = cluster_totals(with_nearest_centre(rows, features, most), features, keys)
     measured = totals.groupBy(*keys).agg(
         F.sum("inertia").alias("inertia"),
         F.map_from_entries(F.collect_list(F.struct("cluster", F.struct(*features)))).alias("_means"),
     )
 
-    def moved(name: str) -> Column:
-        means = F.col("_means")
-        return F.transform(f"{name}_centres", lambda old, cluster: F.coalesce(means[cluster][name], old))
-
-    def move(_: Column, cluster: Column) -> Column:
-        gaps = (F.col("_means")[cluster][name] - F.col(f"{name}_centres")[cluster] for name in features)
-        return F.sqrt(sum(gap * gap for gap in gaps))
-
-    converged = F.array_max(F.transform(centres[0], move)) <= CENTRE_TOLERANCE
-    judged = combine(models.drop("inertia"), measured, keys).withColumn("converged", converged)
-    following = {
-        column: F.when(F.col("converged"), F.col(column)).otherwise(moved(name))
-        for name, column in zip(features, centres)
-    }
-    return judged.withColumns(following).drop("_means")
+    def distance(one: Column, other: Column) -> Column:
+        return F.sqrt(sum((one[name] - other[name]) ** 2 for name in features))
+
+    current = _zipped_centres(features)
+    moved = F.transform(current, lambda centre, cluster: F.coalesce(F.col("_means")[cluster], centre))
+    converged = F.array_max(F.zip_with(current, moved, distance)) <= CENTRE_TOLERANCE
+    following = F.when(converged, current).otherwise(F.sort_array(moved))
+    updates = {"converged": converged} | {column: following[name] for name, column in zip(features, centres)}
+    return combine(models.drop("inertia"), measured, keys).withColumns(updates).drop("_means")
+
+
+def _zipped_centres(features: Sequence[str]) -> Column:
+    return F.arrays_zip(*(F.col(f"{name}_centres").alias(name) for name in features))

@@ -62,7 +62,7 @@ def flag_outliers(
     z_margin: float = 0.0,
     fence_margin: float = MARGIN,
 ) -> DataFrame:
-    """Judge each row with a finite value by the rules that `limits` holds. `df` may be a stream.
+    """Test each row with a finite value against the rules that `limits` holds. `df` may be a stream.
 
     Fences add `type_iqr`; a z threshold adds `z_score` and `type_z`. A type is 'low', 'high' or null. The
     limits that were applied are added too. A constant column has no z-scores.

@@ -1,13 +1,13 @@
-"""Exact quantiles of more values than fit in memory.
+"""Exact quantiles, interpolated linearly at the zero-based sorted position (n - 1) * fraction.
 
-Spark's `percentile` gathers a group's distinct values in one buffer, which suits small groups only. Both
-methods here interpolate linearly at the zero-based sorted position (n - 1) * fraction, as it does.
+Spark's `percentile` gathers all of a group's distinct values in one buffer, however many there are. Here whole
+tables, hot groups and ordinary groups each get a method that suits their size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -80,19 +80,27 @@ def table_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[f
     return {column: [interpolate(column, (n - 1) * p) for p in fractions] for column, n in sizes.items()}
 
 
-def group_quantiles(df: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def hot_quantiles(df: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     """One column per named fraction, for groups of any size, by a distributed sort of their distinct values."""
 
     def value_at(position: Column) -> Column:
         return F.max(F.when((position + 1).between(F.col("first"), F.col("last")), F.col(value)))
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("n") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (F.max(position) % 1)
+    return value_runs(df, value, by).groupBy(*by, "n").agg(*_interpolated(value_at, F.col("n"), fractions)).drop("n")
 
-    runs = value_runs(df, value, by)
-    return runs.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+
+def ordinary_quantiles(value: str, fractions: Mapping[str, float]) -> list[Column]:
+    """One aggregate per named fraction, for groups that are known to fit in a task."""
+    ordered = F.sort_array(F.collect_list(value))
+    return _interpolated(lambda position: F.get(ordered, position.cast("int")), F.count(value), fractions)
+
+
+def _interpolated(value_at: Callable[[Column], Column], n: Column, fractions: Mapping[str, float]) -> list[Column]:
+    def quantile(position: Column) -> Column:
+        below, above, part = value_at(F.floor(position)), value_at(F.ceil(position)), position % 1
+        return F.when(part < 0.5, below + (above - below) * part).otherwise(above - (above - below) * (1 - part))
+
+    return [quantile((n - 1) * fraction).alias(name) for name, fraction in fractions.items()]
 
 
 def _neighbours(n: int, fractions: Sequence[float]) -> set[int]:

@@ -62,7 +62,7 @@ def as_published(line: DataFrame) -> DataFrame:
 
 
 def line_report(line: DataFrame, x_label: str, y_label: str, by: Sequence[str] = ()) -> DataFrame:
-    """The rounded figures needed to judge and reuse a line, with its `equation`."""
+    """The rounded figures needed to assess and reuse a line, with its `equation`."""
     n, exists = F.col("n"), F.col("slope").isNotNull()
     equation = F.format_string("%s = %.4f × %s + %.4f", F.lit(y_label), "slope", F.lit(x_label), "intercept")
     return as_published(line).select(

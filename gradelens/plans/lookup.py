@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from gradelens.plans.lineage import local_frame, materialize
 _WORD_BYTES = 8
 
 
+class _Measurement(NamedTuple):
+    rows: int
+    bytes: int
+    has_null_key: bool
+
+
 def attach(
     rows: DataFrame, model: DataFrame, by: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -27,26 +34,27 @@ def attach(
     The model is read more than once, so it should already be computed; see `keep`.
     """
     if not by:
-        return combine(rows, model, by, how)
-    n_keys, size = _measure(model)
-    budget = broadcast_bytes(rows.sparkSession)
-    if size <= budget:
-        return combine(rows, F.broadcast(model), by, how)
+        return _with_constants(rows, model, how)
+    measured, budget = _measure(model, by), broadcast_bytes(rows.sparkSession)
+    # Matching nulls makes a hash join three times slower, so it is done only when there is a null to match.
+    join = partial(_join, by=by, match_nulls=measured.has_null_key)
+    if measured.bytes <= budget:
+        return join(rows, F.broadcast(model), how=how)
 
     # At most `capacity` keys can each hold more than 1 / capacity of the rows, and that many fit the budget.
-    capacity = n_keys * budget // size
+    capacity = measured.rows * budget // measured.bytes
     sizes = materialize(rows.groupBy(*by).count()) if sizes is None else sizes
     total = sizes.agg(F.sum("count")).first()[0]
-    hot_keys = materialize(sizes.where(F.col("count") * float(capacity) > total).select(*by))
-    hot_models = combine(hot_keys, combine(model, F.broadcast(hot_keys), by, "left_semi"), by, how)
-    hot = combine(rows, F.broadcast(hot_models), by)
-    others = combine(combine(rows, F.broadcast(hot_keys), by, "left_anti"), model.hint("merge"), by, how)
-    return hot.unionByName(others)
+    hot_keys = F.broadcast(materialize(sizes.where(F.col("count") * float(capacity) > total).select(*by)))
+    hot_models = F.broadcast(join(model, hot_keys, how="left_semi"))
+    hot_rows = combine(rows, hot_keys, by, "left_semi") if how == "left" else rows
+    other_rows = combine(rows, hot_keys, by, "left_anti")
+    return join(hot_rows, hot_models, how=how).unionByName(join(other_rows, model.hint("merge"), how=how))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """For joins on keys that are unique on both sides, where only the size of an already computed side matters."""
-    return F.broadcast(df) if _measure(df)[1] <= broadcast_bytes(df.sparkSession) else df
+    return F.broadcast(df) if _measure(df, []).bytes <= broadcast_bytes(df.sparkSession) else df
 
 
 def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,11 +63,7 @@ def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
     Without keys `right` has at most one row. Its values become constants, which needs no join and lets
     filters on them reach the scan.
     """
-    if not by:
-        return _with_constants(left, right, how)
-    aliases = {key: f"_right_{key}" for key in by}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return _join(left, right, by, how, match_nulls=True) if by else _with_constants(left, right, how)
 
 
 def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
@@ -67,10 +71,17 @@ def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]
     return reduce(lambda combined, part: combine(combined, part, by, "left"), parts, groups)
 
 
-def _measure(df: DataFrame) -> tuple[int, int]:
-    """The number of rows and the bytes they take in memory."""
-    n_rows, size = df.agg(F.count("*"), F.sum(_width(F.struct(*df.columns), df.schema))).first()
-    return n_rows, size or 0
+def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in by}
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    same_key = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def _measure(df: DataFrame, by: Sequence[str]) -> _Measurement:
+    size = F.coalesce(F.sum(_width(F.struct(*df.columns), df.schema)), F.lit(0))
+    null_keys = sum((F.count_if(F.isnull(key)) for key in by), F.lit(0))
+    return _Measurement(*df.agg(F.count("*"), size, null_keys > 0).first())
 
 
 def _width(value: Column, data_type: DataType) -> Column:

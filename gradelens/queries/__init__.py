@@ -7,3 +7,38 @@ returns a flat DataFrame. Those that run a whole job store its output in a new f
 Where a result can be stated in SQL, the module `<topic>_sql` beside the query does so in DuckDB's dialect, as
 an independent definition that the tests compare it with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "features",
+    "distribution",
+    "trend",
+    "baskets",
+    "exchange",
+    "synthesis",
+    "profiles",
+    "orientation",
+    "schools",
+    "feeds",
+    "reports",
+)
+
+
+def catalogue(topics: Sequence[str] = TOPICS) -> dict[str, Query]:
+    """The queries of the given topics by name: the public functions of their modules."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -42,7 +42,8 @@ FROM students WHERE major IS NOT NULL GROUP BY major
 HISTOGRAM = f"""
 WITH {FLAGGED_GRADES},
 span AS (
-    SELECT mean, median, if(value_range = 0, minimum - 0.5, minimum) AS low, if(value_range = 0, 1, value_range) AS width
+    SELECT mean, median, if(value_range = 0, minimum - 0.5, minimum) AS low,
+        if(value_range = 0, 1, value_range) AS width
     FROM summary WHERE n > 0
 ),
 bins AS (

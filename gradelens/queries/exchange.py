@@ -57,7 +57,8 @@ def json_report_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def roster_file_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A grade summary of each uploaded file, as a cohort of its own."""
-    return report_on_files(read_table(spark, sf_dir, "roster_lines"), scratch_path(spark, "file-reports"))
+    stored = load_rosters(read_table(spark, sf_dir, "roster_lines"), scratch_path(spark, "rosters"))
+    return report_on_files(stored, scratch_path(spark, "file-reports"))
 
 
 def student_quality_check(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.operators import preparation, sampling, scaling
+from gradelens.plans.lineage import scratch_path
 from gradelens.pupils import (
     ATTENDANCE,
     GRADE,
@@ -17,6 +18,7 @@ from gradelens.pupils import (
     STUDENT_ID,
     labelled,
 )
+from gradelens.sources.json_files import export_json, read_json
 from gradelens.sources.tables import read_table
 
 
@@ -32,11 +34,11 @@ def standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standardize_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The measures of earlier years and of the latest year, both scaled by the earlier years alone."""
+    """The measures of earlier years and of the latest year, scaled by a saved scaler of the earlier years alone."""
     pupils = preparation.complete_rows(read_table(spark, sf_dir, "students"), MEASURES)
     split = sampling.latest_period_split(pupils, SCHOOL_YEAR)
-    scaler = scaling.fit_scaler(sampling.train_rows(split), MEASURES)
-    return scaling.standardize(split, MEASURES, scaler).select(STUDENT_ID, "split", *_z_scores())
+    saved = export_json(scaling.fit_scaler(sampling.train_rows(split), MEASURES), scratch_path(spark, "scaler"))
+    return scaling.standardize(split, MEASURES, read_json(spark, saved)).select(STUDENT_ID, "split", *_z_scores())
 
 
 def inverse_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:

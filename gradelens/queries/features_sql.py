@@ -2,7 +2,9 @@
 
 from gradelens.queries.shared_sql import COMPLETE, FINITE_MEASURES, SCALERS, Z_SCORES
 
-ENCODE_LABEL = f"SELECT student_id, {FINITE_MEASURES}, coalesce(major = 'scientific', false)::INT AS label FROM students"
+ENCODE_LABEL = f"""
+SELECT student_id, {FINITE_MEASURES}, coalesce(major = 'scientific', false)::INT AS label FROM students
+"""
 
 STANDARDIZE = f"WITH {COMPLETE} SELECT student_id, {Z_SCORES} FROM complete, (SELECT {SCALERS} FROM complete)"
 

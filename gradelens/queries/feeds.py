@@ -1,4 +1,7 @@
-"""The streaming jobs, run over everything that has arrived. Each query returns what its job has stored."""
+"""The streaming jobs on a folder of tables. Each query returns what its job has stored when it ends.
+
+By default a job starts afresh and processes everything that has arrived. Given a `home`, it resumes from there.
+"""
 
 from __future__ import annotations
 
@@ -11,59 +14,59 @@ from gradelens.streaming import corrections, newcomers, rosters
 from gradelens.streaming.home import StreamHome, wait_for
 
 
-def stream_roster_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_roster_ingest(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """How many lines of each uploaded file were loaded and rejected."""
-    home = _new_home(spark, "roster-ingest")
+    home = home or _new_home(spark, "roster-ingest")
     wait_for(rosters.start_roster_ingest(stream_table(spark, sf_dir, "roster_lines"), home))
     return rosters.read_ingest_counts(home)
 
 
-def stream_descriptive_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_descriptive_stats(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Each school's statistics of its newcomers' measures."""
-    home = _new_home(spark, "school-statistics")
+    home = home or _new_home(spark, "school-statistics")
     wait_for(newcomers.start_school_statistics(stream_table(spark, sf_dir, "newcomers"), home))
     return newcomers.read_school_statistics(home).drop("variance")
 
 
-def stream_weekly_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_weekly_histogram(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """The grade histogram of each enrolment week, with rows that were sent late counted apart."""
-    home = _new_home(spark, "weekly-histogram")
+    home = home or _new_home(spark, "weekly-histogram")
     wait_for(newcomers.start_weekly_histogram(stream_table(spark, sf_dir, "newcomers"), home))
     return newcomers.read_weekly_histogram(home)
 
 
-def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """The newcomers whose grade is unusual for the school they join."""
-    home, students = _new_home(spark, "outlier-alerts"), read_table(spark, sf_dir, "students")
+    home, students = home or _new_home(spark, "outlier-alerts"), read_table(spark, sf_dir, "students")
     wait_for(newcomers.start_outlier_alerts(stream_table(spark, sf_dir, "newcomers"), students, home))
     return newcomers.read_outlier_alerts(home)
 
 
-def stream_ols_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ols_fit(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Each school's line of grade on attendance among its newcomers."""
-    home = _new_home(spark, "school-lines")
+    home = home or _new_home(spark, "school-lines")
     wait_for(newcomers.start_school_lines(stream_table(spark, sf_dir, "newcomers"), home))
     return newcomers.read_school_lines(home).select(SCHOOL_ID, "n", "slope", "intercept", "pearson_r", "rmse")
 
 
-def stream_profile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_profile_counts(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """The mix of profiles among each month's newcomers."""
-    home = _new_home(spark, "profile-counts")
+    home = home or _new_home(spark, "profile-counts")
     students, anchors = read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "profile_anchors")
     wait_for(newcomers.start_profile_counts(stream_table(spark, sf_dir, "newcomers"), students, anchors, home))
     return newcomers.read_profile_counts(home)
 
 
-def stream_advice_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_advice_disagreements(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """The model's suggestion beside the teacher's advice for each newcomer, and whether they disagree."""
-    home, students = _new_home(spark, "advice-check"), read_table(spark, sf_dir, "students")
+    home, students = home or _new_home(spark, "advice-check"), read_table(spark, sf_dir, "students")
     wait_for(newcomers.start_advice_check(stream_table(spark, sf_dir, "newcomers"), students, home))
     return newcomers.read_advice_check(home)
 
 
-def stream_student_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_student_upsert(spark: SparkSession, sf_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Each school's grade figures after all corrections."""
-    home, students = _new_home(spark, "corrections"), read_table(spark, sf_dir, "students")
+    home, students = home or _new_home(spark, "corrections"), read_table(spark, sf_dir, "students")
     wait_for(corrections.start_corrections(stream_table(spark, sf_dir, "student_updates"), students, home))
     return corrections.read_school_figures(home)
 

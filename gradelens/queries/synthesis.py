@@ -51,8 +51,8 @@ def clip_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def generate_and_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Generate and export each study group's cohort from its leader's name, and describe the export."""
-    generation = run_generation(read_table(spark, sf_dir, "cohort_specs"), scratch_path(spark, "generation"))
-    return generation.profile.summary().select(
+    profile = run_generation(read_table(spark, sf_dir, "cohort_specs"), scratch_path(spark, "generation"))
+    return profile.summary().select(
         GROUP_ID, "n_rows", "first_id", "last_id", "grade_mean", "attendance_mean", "n_scientific", "n_literary"
     )
 

@@ -48,7 +48,7 @@ def correlation_strength(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ols_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The line that predicts the grade from attendance, with the figures needed to judge and reuse it."""
+    """The line that predicts the grade from attendance, with the figures needed to assess and reuse it."""
     return regression.line_report(grade_line(read_table(spark, sf_dir, "students")), "attendance", "grade")
 
 

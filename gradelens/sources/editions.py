@@ -72,8 +72,8 @@ def resolve(spark: SparkSession, path: str) -> str:
     return Editions(spark, path).current() or path
 
 
-def publish_by_outcome(df: DataFrame, folder: str) -> DataFrame:
-    """Publish the rows as one Parquet table per value of `outcome`, in a single pass, and return what is stored."""
+def publish_parquet(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Publish the rows as the folder's current edition, and return them as they are stored."""
     with Editions(df.sparkSession, folder).publish() as path:
-        df.write.partitionBy("outcome").parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradelens.plans.lineage import local_frame
 from gradelens.sources import files
-from gradelens.sources.editions import Editions
+from gradelens.sources.editions import Editions, publish_parquet
 from gradelens.sources.keyed_table import KeyedTable
 
 BATCH_ID = "batch_id"
@@ -37,11 +37,9 @@ class StreamHome:
 
     def fitted_once(self, name: str, fit: Callable[[], DataFrame]) -> DataFrame:
         """A model that is fitted and saved at the first start, so that a restart judges rows the same way."""
-        editions = Editions(self.spark, f"{self.folder}/{name}")
-        if editions.current() is None:
-            with editions.publish() as path:
-                fit().write.parquet(path)
-        return self.spark.read.parquet(editions.current())
+        folder = f"{self.folder}/{name}"
+        saved = Editions(self.spark, folder).current()
+        return self.spark.read.parquet(saved) if saved else publish_parquet(fit(), folder)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Add each row to a Parquet table exactly once."""

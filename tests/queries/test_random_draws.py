@@ -70,11 +70,11 @@ def test_normalize_name(tables):
 
 
 def test_name_seed(tables):
-    names = {row.group_id: naive.canonical_name(row.leader_name or "") for row in tables.read("cohort_specs").itertuples()}
-    wanted = [
-        {"group_id": group, "normalized_name": name, "seed": naive.seed_of(name) if name else None, "rejected": not name}
-        for group, name in names.items()
-    ]
+    wanted = []
+    for spec in tables.read("cohort_specs").itertuples():
+        name = naive.canonical_name(spec.leader_name or "")
+        seed = naive.seed_of(name) if name else None
+        wanted.append({"group_id": spec.group_id, "normalized_name": name, "seed": seed, "rejected": not name})
     assert_same_rows(tables.run(synthesis.name_seed), wanted)
 
 

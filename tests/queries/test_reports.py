@@ -68,7 +68,8 @@ def test_clustering_report(tables):
     pupils, k = tables.complete, len(found)
     assert bool(k) == can_cluster(pupils)
     if k:
-        centroids, scaled = found[["grade_centroid", "attendance_centroid"]].to_numpy(), naive.standardize(points(pupils))
+        centroids = found[["grade_centroid", "attendance_centroid"]].to_numpy()
+        scaled = naive.standardize(points(pupils))
         assert (list(found.cluster_id), set(found.k_selected)) == (list(range(k)), {k})
         assert (found.n_students.sum(), found.n_z_outliers.sum()) == (len(pupils), z_outliers(pupils, tables.students))
         assert list(found.proportion_pct) == list((found.n_students / len(pupils) * 100).round(1))

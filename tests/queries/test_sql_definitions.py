@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+from importlib import import_module
 
 import pytest
 
-import gradelens.queries
+from gradelens.queries import TOPICS, catalogue
 from tests.support.frames import assert_same_rows
 
 
 def defined_queries():
-    for module in pkgutil.iter_modules(gradelens.queries.__path__, "gradelens.queries."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            definitions = vars(importlib.import_module(module.name))
-            for name, query in vars(importlib.import_module(module.name.removesuffix("_sql"))).items():
-                if getattr(query, "__module__", None) == module.name.removesuffix("_sql") and name.upper() in definitions:
-                    if not name.startswith("_"):
-                        yield pytest.param(query, definitions[name.upper()], id=name)
+    for topic in TOPICS:
+        definitions = vars(import_module(f"gradelens.queries.{topic}_sql"))
+        for name, query in catalogue([topic]).items():
+            if name.upper() in definitions:
+                yield pytest.param(query, definitions[name.upper()], id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(defined_queries()))

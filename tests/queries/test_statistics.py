@@ -157,8 +157,8 @@ def test_ols_fit(tables):
 
 
 def test_prediction_interval(tables):
-    line = Line.fit(*xy(tables.complete))
-    wanted = [{"newcomer_id": row.newcomer_id, **interval(line, row.attendance)} for row in tables.newcomers.itertuples()]
+    line, newcomers = Line.fit(*xy(tables.complete)), tables.newcomers.itertuples()
+    wanted = [{"newcomer_id": row.newcomer_id, **interval(line, row.attendance)} for row in newcomers]
     assert_same_rows(tables.run(trend.prediction_interval), wanted)
 
 

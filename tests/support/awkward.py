@@ -32,6 +32,8 @@ NAMES = [
     "Jean-Luc Martin", "long " * 400,
 ]
 MAJORS = [None, "", "Scientific", "scientific ", "littéraire", 'a, "b"\\', "two\nlines", "cr\r\nlf\r", "# x", " "]
+# Two anchors coincide, one is incomplete and one is far from every pupil.
+ANCHORS = [(9, 15.0, 96.0), (2, 8.0, 72.0), (5, 8.0, 72.0), (3, 11.3, 88.1), (4, nan, 50.0), (7, 90.0, 0.0)]
 
 _START = datetime(2025, 8, 31, 23, 30)
 
@@ -64,7 +66,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "roster_lines": _roster_lines(random),
         "saved_reports": list(enumerate(_documents())),
         "cohort_specs": _specs(),
-        "profile_anchors": [(9, 15.0, 96.0), (2, 8.0, 72.0), (5, 8.0, 72.0), (3, 11.3, 88.1), (4, nan, 50.0), (7, 90, 0)],
+        "profile_anchors": ANCHORS,
         "lineitem": _order_lines(random),
         "events": [
             *((i // 2, ["view", "View", None][i % 3], value) for i, value in enumerate(random.lognormal(0, 1, 400))),
@@ -82,7 +84,8 @@ def _pupils(random: np.random.Generator, n: int, step: float = 0.01) -> list[tup
 
 
 def _odd_pupils() -> list[tuple]:
-    measures = [(None, 90.0), (nan, 80.0), (inf, 70.0), (30.0, -inf), (-1.0, None), (0.0, 0.8), (-0.0, 104.5), (nan, nan)]
+    measures = [(None, 90.0), (nan, 80.0), (inf, 70.0), (30.0, -inf), (-1.0, None)]
+    measures += [(0.0, 0.8), (-0.0, 104.5), (nan, nan)]
     return [(*pair, "literary") for pair in measures] + [(9.0 + i, 95.0 - i, major) for i, major in enumerate(MAJORS)]
 
 
@@ -156,11 +159,11 @@ def _roster_lines(random: np.random.Generator) -> list[tuple]:
     ]
     files = [
         [header, *odd_lines, odd_lines[0]],
-        [f"﻿{header}\r", "1,10,90,7\r", '"2","10","-80",""\r'],
+        [f"\ufeff{header}\r", "1,10,90,7\r", '"2","10","-80",""\r'],
         [header],
         [header, "E1;2;3;x"],
         [header, "1,,999999999999999999,x", "2,NA,1000000000000000000,1"],
-        [header, *(f"E{i},{grade},{attendance},{major}" for i, (grade, attendance, major) in enumerate(_pupils(random, 90)))],
+        [header, *(",".join([f"E{i}", *map(str, pupil)]) for i, pupil in enumerate(_pupils(random, 90)))],
     ]
     return [(file_id, number, line) for file_id, lines in enumerate(files) for number, line in enumerate(lines, 1)]
 
@@ -176,12 +179,13 @@ def _documents() -> list[str | None]:
         report(), report({"student_id": "É"}, {"student_id": None}, {"student_id": 905}, {}, None, "E906", [1]),
         report({"student_id": "E999"}, {"student_id": "e1000"}), "{}", '{"zscore_detection": 3}',
         '{"zscore_detection": {"students": {"student_id": "E907"}}}', '{"zscore_detection": {"students": "[]"}}',
-        '{"zscore_detection": {"students": null}}', "{'zscore_detection': {'students': []}}", "null", "7", "", " ", None,
+        '{"zscore_detection": {"students": null}}', "{'zscore_detection': {'students': []}}",
+        "null", "7", "", " ", None,
     ]
 
 
 def _specs() -> list[tuple]:
-    def spec(name: str | None = "a b", n: int | None = 3, correlation: float | None = 0.58, **grade: float | None) -> tuple:
+    def spec(name="a b", n=3, correlation=0.58, **grade) -> tuple:
         laws = {"mean": 11.8, "std": 3.1, "minimum": 4.0, "maximum": 19.5} | grade
         return name, n, laws, {"mean": 87.5, "std": 11.0, "minimum": 55.0, "maximum": 100.0}, correlation
 
@@ -197,4 +201,5 @@ def _specs() -> list[tuple]:
 def _order_lines(random: np.random.Generator) -> list[tuple]:
     quantities = random.integers(1, 50, 400).astype(float)
     lines = list(zip(random.integers(0, 120, 400).tolist(), quantities, (quantities * random.lognormal(6, 1, 400))))
-    return lines + lines[:5] + [(200, 1.005, 2.675), (201, nan, -9e6), (202, 3.0, inf), (203, None, None), (1, 2.0, nan)]
+    odd_lines = [(200, 1.005, 2.675), (201, nan, -9e6), (202, 3.0, inf), (203, None, None), (1, 2.0, nan)]
+    return lines + lines[:5] + odd_lines

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -14,12 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelens.queries import Query
 from tests.support.awkward import TABLE_SCHEMAS
 
 MEASURES = ["average_grade", "attendance"]
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
 @dataclass
 class Tables:

@@ -65,7 +65,8 @@ def test_normal_quantile_in_all_three_regions(spark):
 
 
 def test_normal_tail(spark):
-    assert evaluate(spark, normal_tail(F.col("z")), z=[0.0, 1.959963984540054, None]) == pytest.approx([0.5, 0.025, None])
+    found = evaluate(spark, normal_tail(F.col("z")), z=[0.0, 1.959963984540054, None])
+    assert found == pytest.approx([0.5, 0.025, None])
 
 
 @pytest.mark.parametrize("confidence", [0.5, 0.95, 0.99])

@@ -18,6 +18,7 @@ from gradelens.jobs.rosters import load_rosters
 from gradelens.jobs.scope import Scope
 from gradelens.queries import distribution_sql, exchange_sql, trend_sql
 from gradelens.settings import Config, StudySettings, load_config
+from gradelens.sources.csv_files import read_csv
 from gradelens.sources.editions import Editions
 from gradelens.sources.tables import read_table
 from tests.support.frames import assert_same_rows, only_row, records
@@ -109,9 +110,9 @@ def test_a_fresh_run_or_other_settings_keep_nothing_of_a_stopped_study(table, tm
     assert len(list(tmp_path.glob("*/univariate/*/summary"))) == 2
 
 
-def test_generation_rejects_with_reasons_and_profiles_every_cohort(table, tmp_path):
-    generation = run_generation(table("cohort_specs"), str(tmp_path))
-    profile, pupils = generation.profile, generation.pupils.toPandas()
+def test_generation_rejects_with_reasons_and_profiles_every_cohort(spark, table, tmp_path):
+    profile = run_generation(table("cohort_specs"), str(tmp_path))
+    pupils = read_csv(spark, str(tmp_path / "cohorts")).toPandas()
     assert dict(profile.table("rejected").groupBy("reason").count().collect()) == {
         "name_without_letters": 4,
         "missing_number": 6,
@@ -121,7 +122,8 @@ def test_generation_rejects_with_reasons_and_profiles_every_cohort(table, tmp_pa
         "correlation_out_of_range": 2,
     }
     assert_same_rows(profile.table("preview"), pupils[pupils.student_id.isin([f"E00{i}" for i in range(1, 6)])])
-    assert_same_rows(profile.table("major_counts").drop("list_rank"), pupils.value_counts(["group_id", "major"]).reset_index())
+    majors = pupils.value_counts(["group_id", "major"]).reset_index()
+    assert_same_rows(profile.table("major_counts").drop("list_rank"), majors)
     first = only_row(profile.table("statistics").where("group_id = 0 AND column_name = 'attendance'"))
     described = pupils.query("group_id == 0").attendance.describe()
     assert list(first.values())[2:] == pytest.approx(list(described), abs=0.0051)
@@ -182,6 +184,10 @@ class TestCommandLine:
 
         return run
 
+    @pytest.fixture
+    def path(self, awkward):
+        return lambda name: awkward.folder / f"{name}.parquet"
+
     def test_an_export_made_alone_can_be_analysed_alone_with_other_settings(self, run, tmp_path):
         [cohort] = run("run", "a b c", "--size", 1200, "--generate-only", "--output", tmp_path)
         assert (cohort["seed"], cohort["last_id"]) == (65568, "E1200") and not (tmp_path / "study").exists()
@@ -192,7 +198,28 @@ class TestCommandLine:
         assert report["descriptive_statistics"]["mean"] == cohort["grade_mean"]
         assert report["zscore_detection"]["n_outliers"] == pytest.approx(0.32 * 1200, rel=0.15)
 
-    def test_an_analysis_per_school(self, run, awkward, tmp_path):
-        students, schools = awkward.folder / "students.parquet", awkward.folder / "schools.parquet"
-        reports = {row["school_id"]: row for row in run("bivariate", students, "--schools", schools, "--output", tmp_path)}
-        assert [reports[school]["reliability"]["pi_half_width_alert"] for school in (1, 2, 3)] == [5.05, 4.5, 4.5]
+    def test_an_analysis_per_school(self, run, path, tmp_path):
+        reports = run("bivariate", path("students"), "--schools", path("schools"), "--output", tmp_path)
+        alerts = {report["school_id"]: (report["reliability"] or {}).get("pi_half_width_alert") for report in reports}
+        assert [alerts[school] for school in (1, 2, 3, 4)] == [5.05, 4.5, 4.5, None]
+
+    def test_a_saved_model_orients_newcomers_without_training_again(self, run, path, tmp_path):
+        trained = run("orient", path("newcomers"), "--train", path("students"), "--output", tmp_path)
+        assert run("orient", path("newcomers"), "--output", tmp_path) == trained
+        assert {"scientific", "literary"} <= {row["suggested_major"] for row in trained}
+
+    def test_the_data_jobs(self, run, path, awkward, tmp_path):
+        checked = run("check", path("students"), path("schools"), "--output", tmp_path / "check")
+        assert_same_rows(checked, awkward.sql(exchange_sql.STUDENT_QUALITY_CHECK))
+        loaded = run("rosters", path("roster_lines"), "--output", tmp_path / "rosters")
+        assert_same_rows(loaded, awkward.sql(exchange_sql.ROSTER_FILE_REPORTS))
+        merged = run("merge", path("students"), path("student_updates"), "--compact", "--output", tmp_path / "merge")
+        assert sum(row["count"] for row in merged) == len(awkward.sql(exchange_sql.STUDENT_UPDATES_MERGE))
+
+    def test_a_stream_that_is_started_twice_loads_each_line_once(self, run, awkward, tmp_path):
+        first, second = (run("stream", "stream_roster_ingest", awkward.folder, "--output", tmp_path) for _ in range(2))
+        assert first and first == second
+
+    def test_a_ready_made_query(self, run, awkward, tmp_path):
+        counts = run("query", "value_counts", awkward.folder, "--output", tmp_path)
+        assert_same_rows(counts, awkward.sql(distribution_sql.VALUE_COUNTS))

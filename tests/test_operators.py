@@ -81,8 +81,9 @@ class TestDistribution:
 
     def test_quantiles_that_take_several_closer_looks(self, spark, random):
         values = 1e9 + np.concatenate([random.normal(size=20_000) * 1e-3, np.zeros(10_000), [1e5]])
-        found = table_quantiles(columns(spark, x=values, y=-values), ["x", "y"], [0.25, 0.5, 0.9])
-        assert found == {"x": list(np.quantile(values, [0.25, 0.5, 0.9])), "y": list(np.quantile(-values, [0.25, 0.5, 0.9]))}
+        fractions = [0.25, 0.5, 0.9]
+        found = table_quantiles(columns(spark, x=values, y=-values), ["x", "y"], fractions)
+        assert found == {"x": list(np.quantile(values, fractions)), "y": list(np.quantile(-values, fractions))}
 
     @pytest.mark.parametrize(
         ("values", "statistic", "p_value"),
@@ -181,7 +182,8 @@ class TestClusters:
     def test_profile_names_and_clusters_that_share_one(self, spark):
         members = columns(spark, a=[1, 2, -3, 1, -1, 0], b=[1, 1, -1, -1, 1, -1])
         profiles = cluster_profiles(members, ("a", "b"), "id", ("both", "neither", "first", "other")).orderBy("id")
-        assert [row.profile_name for row in profiles.collect()] == ["both", "both", "neither", "first", "other", "other"]
+        names = [row.profile_name for row in profiles.collect()]
+        assert names == ["both", "both", "neither", "first", "other", "other"]
 
     def test_separated_blobs_are_recovered_whatever_the_partitioning(self, spark, random):
         centres = np.array([[-1.2, -0.7], [0.0, 1.4], [1.2, -0.7]])
@@ -207,7 +209,8 @@ class TestClusters:
         for fit in fits:
             centres = np.column_stack([fit["a_centres"], fit["b_centres"]])
             labels = naive.distances(cloud, centres).argmin(axis=1)
-            assert np.array([cloud[labels == i].mean(axis=0) for i in range(fit["k"])]) == pytest.approx(centres, abs=0.015)
+            means = np.array([cloud[labels == cluster].mean(axis=0) for cluster in range(fit["k"])])
+            assert means == pytest.approx(centres, abs=0.015)
             assert fit["inertia"] == pytest.approx(naive.inertia(cloud, centres))
             assert fit["inertia"] <= 1.1 * naive.best_inertia(cloud, fit["k"])
             assert fit["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.005)
@@ -260,7 +263,8 @@ class TestClassification:
     def test_the_logistic_fit_agrees_with_mllib_on_three_features(self, spark, random):
         cloud, features = random.normal(size=(400, 3)), ["a", "b", "c"]
         rows = cloud_frame(spark, cloud, c=cloud[:, 2], label=(cloud @ [2, -1, 0] > random.logistic(1, size=400)) * 1)
-        vectors = standardized_rows(rows, features).withColumn("features", array_to_vector(F.array("a_z", "b_z", "c_z")))
+        vector = array_to_vector(F.array("a_z", "b_z", "c_z"))
+        vectors = standardized_rows(rows, features).withColumn("features", vector)
         wanted = LogisticRegression(regParam=1 / 400, standardization=False, tol=1e-12).fit(vectors)
         weights = {f"{name}_weight": weight for name, weight in zip(features, wanted.coefficients)}
         assert_holds(only_row(fit_logistic(rows, features)), intercept=wanted.intercept, **weights)
@@ -277,10 +281,12 @@ class TestClassification:
     def test_each_groups_tree_is_the_exhaustive_greedy_one(self, spark, random):
         cloud, groups = random.normal(size=(900, 2)).round(1), random.integers(0, 6, 900)
         labels = (cloud.sum(axis=1) > random.normal(size=900)) * 1
-        nodes = fit_tree(cloud_frame(spark, cloud, label=labels, group=groups), ["a", "b"], "id", by=["group"]).toPandas()
+        rows = cloud_frame(spark, cloud, label=labels, group=groups)
+        nodes = fit_tree(rows, ["a", "b"], "id", by=["group"]).toPandas()
         for group, leaves in nodes[nodes.feature.isna()].groupby("group"):
             greedy = naive.greedy_leaves(cloud[groups == group], labels[groups == group])
-            assert sorted(zip(leaves.n_samples, leaves.n_positive)) == sorted((len(leaf), leaf.sum()) for leaf in greedy)
+            wanted = [(len(leaf), leaf.sum()) for leaf in greedy]
+            assert sorted(zip(leaves.n_samples, leaves.n_positive)) == sorted(wanted)
 
     def test_a_binned_tree_finds_sharp_boundaries_in_a_large_table(self, spark, random):
         cloud = random.lognormal(0, 3, (60_000, 2))

@@ -111,7 +111,7 @@ def test_one_long_range_is_expanded_by_all_tasks(spark):
 
 
 def test_groups_reach_the_solver_whole_across_arrow_batches(spark):
-    rows = spark.range(500).withColumns({"a": F.nullif(F.col("id") % 3, F.lit(0)), "b": (F.col("id") % 4).cast("string")})
+    rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS a", "string(id % 4) AS b")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         solved = solve_groups(rows, ["a", "b"], lambda group: [{"total": group["id"].sum()}], "total BIGINT")
         assert_same_rows(solved, rows.groupBy("a", "b").agg(F.sum("id").alias("total")))

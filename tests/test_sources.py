@@ -21,7 +21,7 @@ from tests.support.frames import assert_same_rows, columns, frame, only_row, rec
 
 
 def test_csv_round_trip_of_every_short_mix_of_awkward_characters(spark, tmp_path):
-    characters = 'a ,"\\\n\r\t#\0é﻿'
+    characters = 'a ,"\\\n\r\t#\0é\ufeff'
     texts = ["".join(mix) for length in (1, 2, 3) for mix in itertools.product(characters, repeat=length)]
     texts += ["NA", "null", "NaN", "first", "x" * 100_000]
     rows = columns(spark, first=texts, last=texts[::-1]).select("first", "id", "last").repartition(3)
@@ -48,7 +48,7 @@ def test_an_export_is_plain_headed_csv_and_replaces_the_earlier_one(spark, tmp_p
 
 def test_csv_from_elsewhere_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "pupils.csv"
-    path.write_bytes("﻿class,major,attendance,average_grade,student_id\r\nA,literary,100,12.97,001\r\n".encode())
+    path.write_bytes("\ufeffclass,major,attendance,average_grade,student_id\r\nA,literary,100,12.97,001\r\n".encode())
     wanted = {"student_id": "001", "average_grade": 12.97, "attendance": 100.0, "major": "literary"}
     assert only_row(read_pupils(spark, str(path), "csv")) == wanted
     with pytest.raises(ValueError, match="school_id"):
