@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import rounded
 from gradelens.jobs.scope import Scope
 from gradelens.operators.correlation import auto_correlation, interpretation
-from gradelens.operators.descriptive import fit_median
 from gradelens.operators.intervals import HALF_WIDTHS, X_LIMITS, prediction_band, round_reliability, with_reliability
 from gradelens.operators.preparation import complete_rows
+from gradelens.operators.quantiles import fit_quantiles
 from gradelens.operators.regression import (
     as_published,
     counter_examples,
@@ -65,9 +65,10 @@ def grade_residuals(pupils: DataFrame, line: DataFrame, scope: Scope = Scope())
 
 def counter_example_list(pupils: DataFrame, residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The pupils who contradict their group's trend, as they are reported."""
-    medians, margin = fit_median(complete_rows(pupils, MEASURES), ATTENDANCE, scope.by), scope.settings.limit_margin
-    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, medians, scope.by, (HIGH_FAIL, LOW_SUCCEED), margin)
-    return found.select(*scope.by, STUDENT_ID, "kind", "list_rank", *_listed_values())
+    by, margin = scope.by, scope.settings.limit_margin
+    medians = fit_quantiles(complete_rows(pupils, MEASURES), ATTENDANCE, {"median": 0.5}, by)
+    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, medians, by, (HIGH_FAIL, LOW_SUCCEED), margin)
+    return found.select(*by, STUDENT_ID, "kind", "list_rank", *_listed_values())
 
 
 def surprise_list(residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -95,12 +96,14 @@ def _summary(report: Report, line: DataFrame, scope: Scope) -> DataFrame:
         *X_LIMITS,
     )
     threshold = residual_threshold(F.col("residual_threshold_sigma"))
-    kinds = report.table("counter_examples").groupBy(*by)
+    kinds, surprises = report.table("counter_examples").groupBy(*by), report.table("top_surprises")
+    surprise = F.struct(*surprises.drop(*by).columns)
     parts = [
         section("regression", line_report(line, "attendance", "grade", by)),
         section("reliability", reliability),
         line.select(*by, rounded(threshold, 2).alias("residual_threshold")),
         kinds.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in (HIGH_FAIL, LOW_SUCCEED))),
+        surprises.groupBy(*by).agg(F.sort_array(F.collect_list(surprise)).alias("top_surprises")),
     ]
     counts = (F.coalesce(kind, F.lit(0)).alias(f"n_{kind}") for kind in (HIGH_FAIL, LOW_SUCCEED))
     return combine_all(report.table("correlation"), parts, by).select(
@@ -110,7 +113,7 @@ def _summary(report: Report, line: DataFrame, scope: Scope) -> DataFrame:
         _correlation().alias("correlation"),
         "regression",
         "reliability",
-        F.struct("residual_threshold", *counts).alias("counter_examples"),
+        F.struct("residual_threshold", *counts, "top_surprises").alias("counter_examples"),
     )
 
 

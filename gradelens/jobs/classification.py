@@ -43,7 +43,7 @@ _MIN_CLASS_SIZE = 2
 
 @dataclass(frozen=True)
 class Contest:
-    """Both models of each group, and the pupils they were fitted on and are judged on.
+    """Both models of each group, and the pupils they were fitted on and are scored on.
 
     `sizes` also lists the groups that have too few pupils of one class to take part.
     """

@@ -46,10 +46,10 @@ class PupilStore:
 
         Returns the `school_id` of every school that they may have changed.
         """
-        judged = updates.withColumn("reason", _fault())
-        self._rejected.upsert(judged.where(F.col("reason").isNotNull()).distinct())
+        marked = updates.withColumn("reason", _fault())
+        self._rejected.upsert(marked.where(F.col("reason").isNotNull()).distinct())
 
-        accepted = judged.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
+        accepted = marked.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
         winners = materialize(latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION))
         stored = self._pupils.history().select(STUDENT_ID, SCHOOL_ID, "origin")
         earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))

@@ -35,8 +35,8 @@ def run_generation(specs: DataFrame, folder: str, rule: OrientationRule = Orient
     `<folder>/cohorts` gets the CSV export. `<folder>/profile` gets the returned report on it, with a summary per
     group and the tables `preview`, `statistics`, `major_counts` and `rejected`.
     """
-    judged, by = materialize(_judged(specs)), [GROUP_ID]
-    return _profile(_export(judged, by, folder, rule), judged, by, folder)
+    vetted, by = materialize(_vetted(specs)), [GROUP_ID]
+    return _profile(_export(vetted, by, folder, rule), vetted, by, folder)
 
 
 def generate_from_name(spark: SparkSession, leader_name: str, folder: str, config: Config = Config()) -> Report:
@@ -63,14 +63,14 @@ def measure_statistics(pupils: DataFrame, *by: str) -> DataFrame:
     return describe(pupils, MEASURES, by).select(*by, "column_name", "n", *(rounded(name, 2) for name in figures))
 
 
-def _judged(specs: DataFrame) -> DataFrame:
+def _vetted(specs: DataFrame) -> DataFrame:
     """Add each group's seed, and the `reason` why it gets no cohort, if there is one."""
     nameless = F.when(F.col("seed").isNull(), "name_without_letters")
     return with_name_seed(specs, "leader_name").withColumn("reason", F.coalesce(nameless, spec_fault()))
 
 
 def _single_spec(spark: SparkSession, leader_name: str, cohort: CohortSpec) -> DataFrame:
-    spec = _judged(local_frame(spark, [{"leader_name": leader_name, **asdict(cohort)}], SPEC_SCHEMA))
+    spec = _vetted(local_frame(spark, [{"leader_name": leader_name, **asdict(cohort)}], SPEC_SCHEMA))
     reason = spec.first().reason
     merely_empty = reason == "size_not_positive" and cohort.n_students == 0
     if reason and not merely_empty:
@@ -78,24 +78,24 @@ def _single_spec(spark: SparkSession, leader_name: str, cohort: CohortSpec) -> D
     return spec
 
 
-def _export(judged: DataFrame, by: Sequence[str], folder: str, rule: OrientationRule) -> DataFrame:
+def _export(vetted: DataFrame, by: Sequence[str], folder: str, rule: OrientationRule) -> DataFrame:
     """Export the cohorts and return their pupils as they read back."""
-    cohorts = generate_cohorts(judged.where(F.col("reason").isNull()), by, ["seed"], rule).drop("student_no")
+    cohorts = generate_cohorts(vetted.where(F.col("reason").isNull()), by, ["seed"], rule).drop("student_no")
     export_csv(cohorts, f"{folder}/cohorts")
-    return stage(read_csv(judged.sparkSession, f"{folder}/cohorts", cohorts.schema.toDDL()))
+    return stage(read_csv(vetted.sparkSession, f"{folder}/cohorts", cohorts.schema.toDDL()))
 
 
-def _profile(pupils: DataFrame, judged: DataFrame, by: Sequence[str], folder: str) -> Report:
+def _profile(pupils: DataFrame, vetted: DataFrame, by: Sequence[str], folder: str) -> Report:
     with new_report(pupils.sparkSession, f"{folder}/profile") as profile:
         profile.write_tables(
             {
                 "preview": pupils.where(_student_number() <= PREVIEW_ROWS),
                 "statistics": lambda: measure_statistics(pupils, *by),
                 "major_counts": lambda: value_counts(pupils, MAJOR, by),
-                "rejected": judged.where(F.col("reason").isNotNull()).select(*by, "leader_name", "reason"),
+                "rejected": vetted.where(F.col("reason").isNotNull()).select(*by, "leader_name", "reason"),
             }
         )
-        profile.write_summary(combine(_totals(pupils, by), judged.select(*by, "normalized_name", "seed"), by))
+        profile.write_summary(combine(_totals(pupils, by), vetted.select(*by, "normalized_name", "seed"), by))
     return profile
 
 

@@ -78,6 +78,6 @@ def pupils_to_discuss(
         "major_mismatch": all_finite(MEASURES) & ((F.col(MAJOR) == SCIENTIFIC) != (rule_prediction(rule) == 1)),
     }
     signals = (condition.eqNullSafe(True).alias(name) for name, condition in conditions.items())
-    judged = attach(students, combine(grades, line, []), []).select(*students.columns, *signals)
-    counted = judged.withColumn("n_signals", sum(F.col(name).cast("int") for name in conditions))
+    marked = attach(students, combine(grades, line, []), []).select(*students.columns, *signals)
+    counted = marked.withColumn("n_signals", sum(F.col(name).cast("int") for name in conditions))
     return counted.where(F.col("n_signals") > 0)

@@ -51,9 +51,9 @@ def check_students(students: DataFrame, schools: DataFrame, folder: str) -> Qual
     require_columns(schools, f"{SCHOOL_ID} BIGINT")
     known = schools.where(F.col(SCHOOL_ID).isNotNull()).select(SCHOOL_ID, F.lit(True).alias("_school_known"))
     broken = F.array_remove(F.array(*(F.when(breaks, rule).otherwise("") for rule, breaks in _rules().items())), "")
-    judged = attach(students, known, [SCHOOL_ID], "left").withColumn("broken_rules", broken).drop("_school_known")
+    marked = attach(students, known, [SCHOOL_ID], "left").withColumn("broken_rules", broken).drop("_school_known")
     outcome = F.when(F.array_size("broken_rules") == 0, "clean").otherwise("quarantined")
-    return QualityCheck(publish_parquet(judged.withColumn("outcome", outcome), folder, "outcome"))
+    return QualityCheck(publish_parquet(marked.withColumn("outcome", outcome), folder, "outcome"))
 
 
 def _rules() -> dict[str, Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import MARGIN
-from gradelens.operators.outliers import fit_z_limits, flag_outliers
+from gradelens.operators.descriptive import fit_moments
+from gradelens.operators.outliers import flag_outliers, with_z_threshold
 from gradelens.pupils import GRADE, SCHOOL_ID, STUDENT_ID
 from gradelens.sources.json_files import export_json, read_json
 
@@ -28,7 +29,8 @@ def write_school_documents(students: DataFrame, schools: DataFrame, folder: str)
     for a single document, the per-school univariate report stores the same list as a table.
     """
     by = [SCHOOL_ID]
-    limits = fit_z_limits(students, GRADE, by).join(schools, by, "left_semi")
+    thresholds = with_z_threshold(schools.select(*by))
+    limits = fit_moments(students, GRADE, by).join(thresholds, by, "left")
     outliers = flag_outliers(students, GRADE, limits, by, z_margin=MARGIN).where(F.col("type_z").isNotNull())
     entry = F.struct(STUDENT_ID, GRADE, "z_score", "type_z")
     lists = outliers.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("students"))

@@ -20,7 +20,7 @@ def screen_outliers(
 ) -> Report:
     """Save the rows outside each group's fences as the table `flagged`, and their counts as the summary.
 
-    It takes two scans and no sort. The quartiles are estimates; the rows are judged exactly against the fences
+    It takes two scans and no sort. The quartiles are estimates; the rows are compared exactly with the fences
     that the summary states.
     """
     estimates = with_fences(estimate_quartiles(df, [column], by), multiplier)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import rounded
 from gradelens.jobs.scope import Scope
 from gradelens.operators.descriptive import fit_summary, histogram
-from gradelens.operators.outliers import box_plot, flag_outliers, with_fences, with_z_threshold
+from gradelens.operators.outliers import box_plot, flag_outliers, outside_fences, with_fences, with_z_threshold
 from gradelens.operators.preparation import null_non_finite
 from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, PUPIL_COLUMNS, STUDENT_ID
 from gradelens.sources.reports import Report, new_report
@@ -25,7 +25,7 @@ def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope()) ->
     with new_report(students.sparkSession, folder) as report:
         report.write_tables(
             {
-                "iqr_outliers": fence_outlier_list(flagged.where(F.col("type_iqr").isNotNull()), *by),
+                "iqr_outliers": fence_outlier_list(flagged.where(outside_fences(GRADE)), *by),
                 Z_OUTLIERS: z_outlier_list(flagged.where(F.col("type_z").isNotNull()), *by),
                 "histogram": lambda: grade_histogram(pupils, limits, *by),
                 "box_plot": box_plot(flagged, GRADE, limits, by),

@@ -94,7 +94,7 @@ def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> D
 
 
 def with_strength(df: DataFrame, coefficient: str) -> DataFrame:
-    """Add `strength` and `direction`, judged at the four decimals at which coefficients are reported."""
+    """Add `strength` and `direction`, decided at the four decimals at which coefficients are reported."""
     reported = rounded(F.col(coefficient), 4)
     strength = F.coalesce(*(F.when(F.abs(reported) < limit, name) for name, limit in STRENGTH_BANDS.items()))
     direction = F.when(reported > 0, "positive").when(reported <= 0, "negative")
@@ -126,8 +126,7 @@ def _spearman_by_window(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def centred_rank(axis: str) -> Column:
         ordered = group.orderBy(axis)
-        # A frame from the current value to itself would be summed anew for every row of a long tie.
-        tied = copies.over(Window.partitionBy(*by, axis))
+        tied = copies.over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
         total = copies.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return copies.over(ordered) - (tied + total) / 2
 

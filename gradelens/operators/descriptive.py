@@ -12,7 +12,7 @@ from gradelens.operators.preparation import complete_rows, stack_columns
 from gradelens.operators.quantiles import hot_quantiles, ordinary_quantiles, table_quantiles
 from gradelens.plans.expansion import unroll
 from gradelens.plans.groups import by_group_size
-from gradelens.plans.lineage import keep, local_frame, materialize
+from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach, combine
 from gradelens.plans.ordering import with_row_number
 
@@ -60,21 +60,6 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     return by_group_size(df.select(*by, *columns), by, ordinary, hot)
 
 
-def fit_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's exact `median` alone, which takes fewer passes than `describe`."""
-    if not by:
-        found = table_quantiles(df, [column], [0.5]).get(column, [])
-        return local_frame(df.sparkSession, [{"median": value} for value in found], "median DOUBLE")
-    median = {"median": 0.5}
-    medians = by_group_size(
-        complete_rows(df, [column]).select(*by, column),
-        by,
-        ordinary=lambda rows: rows.groupBy(*by).agg(*ordinary_quantiles(column, median)),
-        hot=lambda rows: hot_quantiles(rows, column, median, by),
-    )
-    return keep(medians, by)
-
-
 def estimate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:
@@ -85,6 +70,11 @@ def estimate_quartiles(
     return values.agg(*moments(F.col("value")), *_named_quartiles(quartiles))
 
 
+def fit_moments(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `moments` of one column, in one pass."""
+    return keep(complete_rows(df, [column]).groupBy(*by).agg(*moments(F.col(column))), by)
+
+
 def fit_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """`describe` for one column, as a model for the histogram and the outlier rules."""
     return keep(describe(df, [column], by).drop("column_name"), by)

@@ -1,4 +1,4 @@
-"""Judging 0/1 predictions against labels, whatever made them."""
+"""Scoring 0/1 predictions against labels, whatever made them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Prediction intervals of a fitted line: for rows, along a chart, and as a judgement of the line."""
+"""Prediction intervals of a fitted line: for rows, along a chart, and as an assessment of the line."""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import never_null
 from gradelens.kernels.lloyd import best_centres, squared_distances
 from gradelens.kernels.separation import mean_silhouettes
+from gradelens.operators.silhouette import silhouette
 from gradelens.plans.condensing import condense
 from gradelens.plans.groups import Solver, solve_groups, union_all
 from gradelens.plans.lineage import keep
@@ -62,7 +63,7 @@ def fit_kmeans(
         finished.append(models.where("converged"))
         models = keep(_iterate(df, features, pending, by, max(ks)), by)
     fitted = union_all([*finished, models]).drop("converged")
-    return fitted if with_silhouette else fitted.drop("silhouette")
+    return _rescored(df, features, fitted, by, max(ks)) if with_silhouette else fitted.drop("silhouette")
 
 
 def sweep_k(
@@ -157,13 +158,23 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
     return search
 
 
-def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
-    """One of Lloyd's iterations for all models in a single pass. Converged models keep their centres."""
-    centres, keys = centre_columns(features), [*by, "k"]
-    all_models = F.collect_list(F.struct("k", *centres))
+def _assign_under_each(
+    df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int
+) -> DataFrame:
+    """Every row once per model of its group, with that model's `k` and its `cluster` there."""
+    all_models = F.collect_list(F.struct("k", *centre_columns(features)))
     per_group = models.groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count"))
-    rows = attach(df.select(*by, *features), per_group, by, sizes=per_group).select(*by, *features, F.inline("_models"))
-    totals = cluster_totals(with_nearest_centre(rows, features, most), features, keys)
+    rows = attach(df.select(*by, *features), per_group, by, sizes=per_group)
+    return with_nearest_centre(rows.select(*by, *features, F.inline("_models")), features, most)
+
+
+def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
+    """One of Lloyd's iterations for all models in a single pass.
+
+    Converged models stay as they are. The others move their centres, which makes their silhouette unknown.
+    """
+    keys = [*by, "k"]
+    totals = cluster_totals(_assign_under_each(df, features, models, by, most), features, keys)
     measured = totals.groupBy(*keys).agg(
         F.sum("inertia").alias("inertia"),
         F.map_from_entries(F.collect_list(F.struct("cluster", F.struct(*features)))).alias("_means"),
@@ -176,9 +187,20 @@ def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequ
     moved = F.transform(current, lambda centre, cluster: F.coalesce(F.col("_means")[cluster], centre))
     converged = F.array_max(F.zip_with(current, moved, distance)) <= CENTRE_TOLERANCE
     following = F.when(converged, current).otherwise(F.sort_array(moved))
-    updates = {"converged": converged} | {column: following[name] for name, column in zip(features, centres)}
+    updates = {"converged": converged, "silhouette": F.when(converged, F.col("silhouette"))}
+    updates |= {f"{name}_centres": following[name] for name in features}
     return combine(models.drop("inertia"), measured, keys).withColumns(updates).drop("_means")
 
 
+def _rescored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
+    """Fill in the silhouettes that became unknown."""
+    keys, unknown = [*by, "k"], F.col("silhouette").isNull()
+    stale = models.where(unknown).drop("silhouette")
+    if stale.isEmpty():
+        return models
+    scores = silhouette(_assign_under_each(df, features, stale, by, most), features, "cluster", keys)
+    return keep(models.where(~unknown).unionByName(combine(stale, scores.select(*keys, "silhouette"), keys)), by)
+
+
 def _zipped_centres(features: Sequence[str]) -> Column:
     return F.arrays_zip(*(F.col(f"{name}_centres").alias(name) for name in features))

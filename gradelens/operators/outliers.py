@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import MARGIN
-from gradelens.operators.descriptive import fit_summary, moments
+from gradelens.operators.descriptive import QUARTILES, fit_moments, fit_summary
 from gradelens.operators.preparation import complete_rows
-from gradelens.plans.lineage import keep
+from gradelens.operators.quantiles import fit_quantiles
 from gradelens.plans.lookup import attach, combine
 from gradelens.settings import StudySettings
 
@@ -23,6 +23,12 @@ def side(value: Column, low: Column, high: Column, margin: float) -> Column:
     return F.when(value < low - margin, "low").when(value > high + margin, "high")
 
 
+def outside_fences(column: str) -> Column:
+    """The rows to which `flag_outliers` gives a `type_iqr`, as comparisons that can be pushed into a scan."""
+    value = F.col(column)
+    return (value < F.col("lower_bound") - MARGIN) | (value > F.col("upper_bound") + MARGIN)
+
+
 def with_fences(summary: DataFrame, multiplier: Column | float = StudySettings.iqr_multiplier) -> DataFrame:
     """Add `iqr`, `lower_bound` and `upper_bound` to a summary that has `q1` and `q3`."""
     q1, q3 = F.col("q1"), F.col("q3")
@@ -39,8 +45,7 @@ def fit_z_limits(
     df: DataFrame, column: str, by: Sequence[str] = (), threshold: float = StudySettings.zscore_threshold
 ) -> DataFrame:
     """The limits of the z-score rule alone, which take one pass and no quantiles."""
-    summary = complete_rows(df, [column]).groupBy(*by).agg(*moments(F.col(column)))
-    return keep(with_z_threshold(summary, threshold), by)
+    return with_z_threshold(fit_moments(df, column, by), threshold)
 
 
 def fit_limits(
@@ -75,7 +80,7 @@ def flag_outliers(
         applied += ["mean", "std_dev", "z_threshold"]
         verdicts["z_score"] = F.try_divide(value - F.col("mean"), F.col("std_dev"))
         verdicts["type_z"] = side(verdicts["z_score"], -F.col("z_threshold"), F.col("z_threshold"), z_margin)
-    sizes = limits.select(*by, F.col("n").alias("count"))
+    sizes = limits.select(*by, F.col("n").alias("count")) if "n" in limits.columns else None
     return attach(complete_rows(df, [column]), limits.select(*by, *applied), by, sizes=sizes).withColumns(verdicts)
 
 
@@ -83,8 +88,8 @@ def iqr_outliers(
     df: DataFrame, column: str, by: Sequence[str] = (), multiplier: float = StudySettings.iqr_multiplier
 ) -> DataFrame:
     """The rows outside the fences."""
-    fences = with_fences(fit_summary(df, column, by), multiplier)
-    return flag_outliers(df, column, fences, by).where(F.col("type_iqr").isNotNull())
+    fences = with_fences(fit_quantiles(df, column, QUARTILES, by), multiplier)
+    return flag_outliers(df, column, fences, by).where(outside_fences(column))
 
 
 def zscore_outliers(

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import finite
+from gradelens.operators.preparation import complete_rows
+from gradelens.plans.groups import by_group_size
+from gradelens.plans.lineage import keep, local_frame
 from gradelens.plans.ordering import value_runs
 
 _BUCKETS_PER_OCTAVE = 512
@@ -53,6 +56,21 @@ class _Histogram:
         return _Span(self.column, self.lows[i].item(), self.highs[i].item(), first, following - 1)
 
 
+def fit_quantiles(df: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, with a column for each named fraction."""
+    if not by:
+        found = table_quantiles(df, [column], list(fractions.values())).get(column, [])
+        schema = ", ".join(f"{name} DOUBLE" for name in fractions)
+        return local_frame(df.sparkSession, [dict(zip(fractions, found))], schema)
+    quantiles = by_group_size(
+        complete_rows(df, [column]).select(*by, column),
+        by,
+        ordinary=lambda rows: rows.groupBy(*by).agg(*ordinary_quantiles(column, fractions)),
+        hot=lambda rows: hot_quantiles(rows, column, fractions, by),
+    )
+    return keep(quantiles, by)
+
+
 def table_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
     """Quantiles of whole columns, found without sorting or shuffling rows. Empty columns are left out.
 

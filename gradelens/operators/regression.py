@@ -123,15 +123,15 @@ def counter_examples(
     kinds: tuple[str, str] = ("high_x_low_y", "low_x_high_y"),
     margin: float = 0.0,
 ) -> DataFrame:
-    """The rows of `with_residuals` that contradict the trend, judged on their rounded residual.
+    """The rows of `with_residuals` that contradict the trend, going by their rounded residual.
 
     `medians` holds each group's `median` of x. The first `kind` has x at or above it and y far below the line;
     the second has a lower x and y far above the line. `list_rank` orders each kind from the largest residual.
     """
     residual, limit, high = F.col("residual"), F.col("threshold") + margin, F.col(x) >= F.col("median")
     kind = F.when(high & (residual < -limit), kinds[0]).when(~high & (residual > limit), kinds[1])
-    judged = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
-    found = materialize(judged.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
+    marked = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
+    found = materialize(marked.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
     return with_row_number(found, "list_rank", _largest_first(key), [*by, "kind"])
 
 

@@ -102,10 +102,11 @@ def _with_draw(df: DataFrame, key: str, quotas: DataFrame, by: Sequence[str], se
     in_band = F.when(ticket >= expected - slack, place).alias("_cutoff")
     band = candidates.groupBy(*by, "quota", F.col("count").alias("population"), in_band).count()
     taken = F.sum("count").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_cutoff")))
-    cutoffs = band.withColumn("taken", taken).where(F.col("taken") == F.col("quota"))
+    reaches_quota = F.col("quota").between(F.col("taken") - F.col("count") + 1, F.col("taken"))
+    cutoffs = band.withColumn("taken", taken).where(reaches_quota)
 
-    judged = attach(df, materialize(cutoffs.select(*by, "population", "_cutoff")), by, "left", quotas)
-    return judged.withColumn("_drawn", F.coalesce(place <= F.col("_cutoff"), F.lit(False))).drop("_cutoff")
+    marked = attach(df, materialize(cutoffs.select(*by, "population", "_cutoff")), by, "left", quotas)
+    return marked.withColumn("_drawn", F.coalesce(place <= F.col("_cutoff"), F.lit(False))).drop("_cutoff")
 
 
 def _wide(count: Column) -> Column:

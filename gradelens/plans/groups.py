@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(gradelens)
 def by_group_size(df: DataFrame, by: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply `ordinary` to the groups that one task may hold and `hot` to the others, and unite the results.
 
-    A table without groups counts as one hot group.
+    A table without groups counts as one hot group. `df` is read once to count and once by each plan.
     """
     if not by:
         return hot(df)
@@ -81,7 +81,8 @@ def _consecutive_groups(
 
     def pieces() -> Iterator[tuple[dict[str, Any], dict[str, np.ndarray]]]:
         for batch in batches:
-            values = {name: batch[name].to_numpy(False) for name in batch.column_names if name not in keys}
+            names = [name for name in batch.column_names if name not in keys]
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in names}
             run_ends = (end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist())
             for start, end in pairwise(sorted({0, *run_ends, batch.num_rows})):
                 key = {name: batch[name][start].as_py() for name in keys}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.operators.preparation import complete_rows, encode_label
+from gradelens.plans.copies import drop_copies
 from gradelens.settings import OrientationRule
 
 STUDENT_ID = "student_id"
@@ -80,9 +81,5 @@ def with_rule_prediction(students: DataFrame, rule: OrientationRule = Orientatio
 
 
 def distinct_newcomers(newcomers: DataFrame, *columns: str) -> DataFrame:
-    """One row per newcomer, narrowed to the given columns before the shuffle. Repeats are exact copies.
-
-    A stream remembers only the ids; a batch compares whole rows, which Spark can do by hashing alone.
-    """
-    narrowed = newcomers.select(NEWCOMER_ID, *columns)
-    return narrowed.dropDuplicates([NEWCOMER_ID]) if newcomers.isStreaming else narrowed.distinct()
+    """One row per newcomer, narrowed to the given columns before the shuffle. `newcomers` may be a stream."""
+    return drop_copies(newcomers.select(NEWCOMER_ID, *columns), NEWCOMER_ID)

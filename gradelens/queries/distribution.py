@@ -11,6 +11,7 @@ from gradelens.jobs.screening import screen_outliers
 from gradelens.jobs.univariate import fence_outlier_list, grade_histogram, two_decimals, z_outlier_list
 from gradelens.operators import descriptive, normality, outliers
 from gradelens.operators.preparation import null_non_finite
+from gradelens.operators.quantiles import fit_quantiles
 from gradelens.plans.lineage import scratch_path
 from gradelens.pupils import GRADE, MAJOR, MEASURES, PUPIL_COLUMNS, SCHOOL_YEAR, STUDENT_ID, major_counts
 from gradelens.settings import StudySettings
@@ -42,9 +43,9 @@ def descriptive_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def iqr_fences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quartiles of the grades and the fences beyond which a grade is an outlier."""
     multiplier = StudySettings.iqr_multiplier
-    fences = outliers.with_fences(descriptive.describe(read_table(spark, sf_dir, "students"), [GRADE]), multiplier)
+    quartiles = fit_quantiles(read_table(spark, sf_dir, "students"), GRADE, descriptive.QUARTILES)
     figures = two_decimals("q1", "q3", "iqr", "lower_bound", "upper_bound")
-    return fences.select(*figures, F.lit(multiplier).alias("multiplier"))
+    return outliers.with_fences(quartiles, multiplier).select(*figures, F.lit(multiplier).alias("multiplier"))
 
 
 def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

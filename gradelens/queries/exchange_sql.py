@@ -68,7 +68,7 @@ FROM grades JOIN summary USING (file_id) GROUP BY ALL
 
 STUDENT_QUALITY_CHECK = f"""
 WITH pupils AS (SELECT {FINITE_MEASURES}, major, school_id FROM students),
-judged AS (
+marked AS (
     SELECT list_filter([
         CASE WHEN average_grade IS NULL THEN 'grade_missing' END,
         CASE WHEN attendance IS NULL THEN 'attendance_missing' END,
@@ -80,8 +80,8 @@ judged AS (
     ], lambda name: name IS NOT NULL) AS broken
     FROM pupils LEFT JOIN schools ON pupils.school_id = schools.school_id
 )
-SELECT rule_name, (SELECT count(*) FROM judged WHERE list_contains(broken, rule_name)) AS n_failed,
-    (SELECT count(*) FROM judged) AS n_rows, (SELECT count(*) FROM judged WHERE len(broken) = 0) AS n_clean
+SELECT rule_name, (SELECT count(*) FROM marked WHERE list_contains(broken, rule_name)) AS n_failed,
+    (SELECT count(*) FROM marked) AS n_rows, (SELECT count(*) FROM marked WHERE len(broken) = 0) AS n_clean
 FROM unnest([
     'grade_missing', 'attendance_missing', 'grade_out_of_range', 'attendance_out_of_range',
     'major_missing', 'major_unknown', 'school_unknown'

@@ -1,4 +1,4 @@
-"""Predicting the major, and judging the predictions."""
+"""Predicting the major, and scoring the predictions."""
 
 from __future__ import annotations
 

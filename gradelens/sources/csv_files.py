@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gradelens.operators.preparation import null_non_finite
-from gradelens.sources.editions import Editions, resolve
+from gradelens.sources.editions import Editions, is_published, resolve
 
 # RFC 4180 quoting with spaces kept. Spark's defaults escape with a backslash and trim on writing.
 _DIALECT = {
@@ -33,17 +33,18 @@ def export_csv(df: DataFrame, folder: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read an export, or any headed CSV files. Without a schema, types are inferred in an extra pass.
 
     The schema's columns are found by name and the others are ignored. A missing column, files with different
-    headers, and a value that does not fit its type are errors.
+    headers, and a value that does not fit its type are errors. Files from elsewhere are split among tasks,
+    unless their values may hold line breaks (`multi_line`).
     """
     location = resolve(spark, path)
-    options = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    if location != path:
+    options = _DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
+    if is_published(spark, location):
         # An export's line ending is known. Guessing it would also rewrite carriage returns inside values.
-        options["lineSep"] = "\n"
+        options |= {"multiLine": True, "lineSep": "\n"}
     as_headed = spark.read.options(**options).csv(location, inferSchema=schema is None)
     if schema is None:
         return as_headed

@@ -1,6 +1,6 @@
 """Typed rows from uploaded CSV that arrives as a table of `file_id`, `line_no` and `line_text`.
 
-Each line is judged on its own, so a file of any size is spread over tasks and the same code serves streams.
+Each line is parsed on its own, so a file of any size is spread over tasks and the same code serves streams.
 Spark's CSV reader is not used here because it repairs stray quotes instead of reporting them.
 """
 

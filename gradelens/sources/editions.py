@@ -29,7 +29,7 @@ class Editions:
 
     def current(self) -> str | None:
         """The path of the newest published edition, if there is one."""
-        return next(filter(self._is_published, reversed(self._paths())), None)
+        return next((path for path in reversed(self._paths()) if is_published(self.spark, path)), None)
 
     def superseded(self) -> list[str]:
         """The editions before the current one, which the folder's owner may remove."""
@@ -58,15 +58,16 @@ class Editions:
         names = files.matching_names(self.spark, self.folder, _PREFIX + "[0-9]" * _DIGITS)
         return [f"{self.folder}/{name}" for name in names]
 
-    def _is_published(self, path: str) -> bool:
-        return files.exists(self.spark, f"{path}/{_PUBLISHED}")
-
     def _can_resume(self, path: str, resume_key: str | None) -> bool:
-        if resume_key is None or self._is_published(path):
+        if resume_key is None or is_published(self.spark, path):
             return False
         return files.read_text(self.spark, f"{path}/{_RESUME_KEY}") == resume_key
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_PUBLISHED}")
+
+
 def resolve(spark: SparkSession, path: str) -> str:
     """The current edition of an output folder, or the path itself if it holds plain files."""
     return Editions(spark, path).current() or path

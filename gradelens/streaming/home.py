@@ -36,7 +36,7 @@ class StreamHome:
     batches_per_compaction: int = 50
 
     def fitted_once(self, name: str, fit: Callable[[], DataFrame]) -> DataFrame:
-        """A model that is fitted and saved at the first start, so that a restart judges rows the same way."""
+        """A model that is fitted and saved at the first start, so that a restart treats rows the same way."""
         folder = f"{self.folder}/{name}"
         saved = Editions(self.spark, folder).current()
         return self.spark.read.parquet(saved) if saved else publish_parquet(fit(), folder)

@@ -22,6 +22,7 @@ from gradelens.operators.outliers import fit_z_limits, flag_outliers
 from gradelens.operators.preparation import complete_rows, stack_columns
 from gradelens.operators.regression import line_from_comoments
 from gradelens.operators.scaling import fit_scaler
+from gradelens.plans.copies import drop_copies
 from gradelens.pupils import (
     ATTENDANCE,
     GRADE,
@@ -84,7 +85,7 @@ def start_weekly_histogram(
     ).agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"))
     return [
         home.keep_current("weekly_counts", counts, _WEEKLY_KEYS),
-        home.append("set_aside", irregular.dropDuplicates([NEWCOMER_ID])),
+        home.append("set_aside", drop_copies(irregular, NEWCOMER_ID)),
     ]
 
 

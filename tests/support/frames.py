@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from typing import Any
 
 import pandas as pd
@@ -61,6 +62,13 @@ def records(rows: Rows) -> list[dict[str, Any]]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else [dict(row) for row in rows]
 
 
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def only_row(rows: Rows) -> dict[str, Any]:
     [row] = records(rows)
     return row

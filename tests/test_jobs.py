@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from gradelens import cli
 from gradelens.jobs import study
@@ -100,6 +101,16 @@ def test_a_stopped_study_resumes_with_the_missing_report(spark, table, finished,
         study.run_study(table("students"), str(tmp_path))
 
 
+def test_a_study_gives_the_same_figures_when_tasks_are_lost(spark, table, finished, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise InterruptedError("lost by the test")
+
+    unreliable = table("students").mapInArrow(lose_first_attempt, table("students").schema)
+    assert_same_rows(study.run_study(unreliable, str(tmp_path)).overview(), finished.overview())
+
+
 @pytest.mark.parametrize("change", [{"fresh": True}, {"scope": Scope(StudySettings(zscore_threshold=3.0))}])
 def test_a_fresh_run_or_other_settings_keep_nothing_of_a_stopped_study(table, tmp_path, monkeypatch, change):
     for analysis in ("run_bivariate", "run_clustering", "run_classification"):

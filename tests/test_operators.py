@@ -17,7 +17,7 @@ from gradelens.operators.anchors import Anchors
 from gradelens.operators.logistic import fit_logistic
 from gradelens.operators.normality import shapiro_wilk, shapiro_wilk_sampled
 from gradelens.operators.profiles import cluster_profiles
-from gradelens.operators.quantiles import table_quantiles
+from gradelens.operators.quantiles import fit_quantiles, table_quantiles
 from gradelens.operators.scaling import fit_scaler, inverse_standardize, standardize, standardized_rows
 from gradelens.operators.silhouette import silhouette
 from gradelens.operators.tree import fit_tree, predict_tree
@@ -121,7 +121,7 @@ class TestRegression:
 
     @pytest.mark.parametrize(("sigma", "wanted"), [(0.5, {4: "high_x_low_y", 2: "low_x_high_y"}), (1.5, {})])
     def test_counter_examples(self, five_pairs, sigma, wanted):
-        line, medians = regression.fit_line(five_pairs, "x", "y"), descriptive.fit_median(five_pairs, "x")
+        line, medians = regression.fit_line(five_pairs, "x", "y"), fit_quantiles(five_pairs, "x", {"median": 0.5})
         residuals = regression.with_residuals(five_pairs, "x", "y", line, sigma=sigma)
         assert dict(regression.counter_examples(residuals, "x", "id", medians).select("id", "kind").collect()) == wanted
 
@@ -215,6 +215,16 @@ class TestClusters:
             assert fit["inertia"] <= 1.1 * naive.best_inertia(cloud, fit["k"])
             assert fit["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.005)
 
+    def test_centres_that_the_rows_move_further_are_scored_again(self, spark, random, monkeypatch):
+        monkeypatch.setattr(kmeans, "CENTRE_TOLERANCE", 0.001)
+        monkeypatch.setattr(kmeans, "_CELLS", 100)
+        cloud = random.exponential(size=(3000, 2))
+        fit = only_row(kmeans.fit_kmeans(cloud_frame(spark, cloud), ["a", "b"], [3], with_silhouette=True))
+        centres = np.column_stack([fit["a_centres"], fit["b_centres"]])
+        labels = naive.distances(cloud, centres).argmin(axis=1)
+        assert centres == pytest.approx(np.array([cloud[labels == i].mean(axis=0) for i in range(3)]), abs=0.001)
+        assert fit["silhouette"] == pytest.approx(naive.silhouette(cloud, labels))
+
     def test_the_silhouette_of_large_overlapping_clusters(self, spark, random):
         labels = random.integers(0, 2, 8000)
         cloud = random.standard_t(3, (8000, 2)) + labels[:, None] * 2

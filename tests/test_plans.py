@@ -16,7 +16,16 @@ from gradelens.plans.limits import BROADCAST_BYTES
 from gradelens.plans.lineage import shared_folder
 from gradelens.plans.lookup import attach, broadcast_if_small, combine
 from gradelens.plans.ordering import positions_from_runs, value_runs, with_row_number
-from tests.support.frames import AS_IF_HUGE, assert_same_rows, columns, frame, only_row, records, session_settings
+from tests.support.frames import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    columns,
+    frame,
+    only_row,
+    plan_of,
+    records,
+    session_settings,
+)
 
 
 @pytest.fixture
@@ -32,10 +41,6 @@ def largest_task_share(df) -> float:
     return np.bincount(tasks).max() / len(tasks)
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_model_too_large_to_broadcast_is_joined_without_a_hot_task(spark, skewed, how):
     model = spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
