@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ BEFORE_START = -1
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -81,14 +84,8 @@ class StreamHome:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_progress/{name}").trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
+        with _state_on_disk(self.spark):
             return writer.start()
-        # State grows with the feed, so it belongs on disk. A query takes its settings when it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKS_DB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -104,3 +101,16 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with the feed, so queries started here keep it in RocksDB, unless the session chose a store."""
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKS_DB)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.frames import AS_IF_HUGE, session_settings
+from tests.support.frames import AS_IF_HUGE
 from tests.support.tables import Tables
 
 
+@pytest.fixture(scope="session")
+def table_sets(spark: SparkSession, sample: Tables, awkward: Tables, empty: Tables) -> dict[str, Tables]:
+    """The awkward tables get a session in which they take the plans meant for huge ones."""
+    strained = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        strained.conf.set(key, value)
+    sets = {"sample": sample, "awkward": replace(awkward, spark=strained), "empty": empty}
+    return {name: replace(tables, companions=list(sets.values())) for name, tables in sets.items()}
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
-    """The awkward tables also take the plans meant for huge ones."""
-    with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}):
-        yield request.getfixturevalue(request.param)
+def tables(request: pytest.FixtureRequest, table_sets: dict[str, Tables]) -> Tables:
+    return table_sets[request.param]

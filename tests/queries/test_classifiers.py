@@ -105,7 +105,7 @@ def test_decision_tree(tables):
 
 
 def test_tree_nodes(tables):
-    nodes = {row["node_id"]: row for row in tables.run(orientation.tree_nodes).toArrow().to_pylist()}
+    nodes = {row["node_id"]: row for row in tables.run(orientation.tree_nodes).to_pylist()}
 
     def leaves_under(node_id: int, pupils: pd.DataFrame) -> list[np.ndarray]:
         node, labels = nodes.pop(node_id), pupils.label.to_numpy()

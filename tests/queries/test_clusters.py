@@ -104,7 +104,7 @@ def test_silhouette_of_the_anchors_clusters(tables):
 
 def test_school_silhouette(tables):
     pupils = tables.labelled.dropna(subset="school_id")
-    found = {row["school_id"]: row for row in tables.run(schools.school_silhouette).toArrow().to_pylist()}
+    found = {row["school_id"]: row for row in tables.run(schools.school_silhouette).to_pylist()}
     assert found.keys() == set(pupils.school_id)
     scaled = naive.standardize(points(pupils))
     for school, rows in pupils.groupby("school_id").indices.items():

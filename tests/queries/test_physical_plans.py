@@ -10,6 +10,10 @@ from gradelens.queries import catalogue
 from tests.support.frames import plan_of
 
 
+def final_plan(tables, name: str) -> str:
+    return plan_of(catalogue()[name](tables.spark, str(tables.folder)))
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -19,29 +23,29 @@ def operators(plan: str) -> list[str]:
     ["standardize", "outliers_iqr", "ols_residuals", "student_review_list", "logistic_regression", "decision_tree"],
 )
 def test_applying_a_single_model_is_one_scan(sample, name):
-    steps = operators(plan_of(sample.run(catalogue()[name])))
+    steps = operators(final_plan(sample, name))
     assert steps.count("Scan") == 1
     assert not [step for step in steps if "Exchange" in step or "Join" in step or "Python" in step]
 
 
 @pytest.mark.parametrize("name", ["stratified_split", "inverse_standardize", "cluster_assignments", "kmeans_fit"])
 def test_a_small_table_of_models_is_applied_without_a_shuffle(sample, name):
-    steps = operators(plan_of(sample.run(catalogue()[name])))
+    steps = operators(final_plan(sample, name))
     assert "Exchange" not in steps
     assert {step for step in steps if "Join" in step} == {"BroadcastHashJoin"}
 
 
 @pytest.mark.parametrize("name", ["school_normality", "school_error_analysis", "synth_cohort", "csv_type_inference"])
 def test_work_on_ordinary_groups_takes_one_shuffle(sample, name):
-    assert operators(plan_of(sample.run(catalogue()[name]))).count("Exchange") == 1
+    assert operators(final_plan(sample, name)).count("Exchange") == 1
 
 
 def test_the_scan_gets_the_fences_and_only_the_listed_columns(sample):
-    plan = plan_of(sample.run(catalogue()["outliers_iqr"]))
+    plan = final_plan(sample, "outliers_iqr")
     assert re.search(r"PushedFilters: .*Or\(LessThan\(average_grade,[-\d.]+\),GreaterThan\(average_grade", plan)
     assert "ReadSchema: struct<student_id:string,average_grade:double,attendance:double,major:string>" in plan
 
 
 def test_a_top_list_is_not_a_full_sort(sample):
-    steps = operators(plan_of(sample.run(catalogue()["top_surprises"])))
+    steps = operators(final_plan(sample, "top_surprises"))
     assert "TakeOrderedAndProject" in steps and "Sort" not in steps

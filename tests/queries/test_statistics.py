@@ -63,7 +63,7 @@ def test_school_normality(tables):
 
 
 def test_sampled_shapiro_wilk_tests_exactly_the_listed_pupils(tables):
-    found = tables.run(distribution.shapiro_wilk_sampled).toArrow().to_pylist()
+    found = tables.run(distribution.shapiro_wilk_sampled).to_pylist()
     assert sorted(row["column_name"] for row in found) == sorted(MEASURES)
     for row in found:
         n = len(finite_values(tables.students, row["column_name"]))

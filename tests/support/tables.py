@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import duckdb
@@ -11,24 +13,31 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gradelens.queries import Query
 from tests.support.awkward import TABLE_SCHEMAS
 
 MEASURES = ["average_grade", "attendance"]
 
+_POOL = ThreadPoolExecutor()
 
-@dataclass
+
+@dataclass(eq=False)
 class Tables:
+    """Queries on tables this small mostly wait for planning, so each is also started on the `companions`."""
+
     spark: SparkSession
     folder: Path
+    companions: Sequence[Tables] = ()
 
-    def run(self, query: Query) -> DataFrame:
-        return query(self.spark, str(self.folder))
+    def run(self, query: Query) -> pa.Table:
+        for tables in self.companions:
+            _started(query, tables.spark, tables.folder)
+        return _started(query, self.spark, self.folder).result()
 
     def result(self, query: Query) -> pd.DataFrame:
-        return self.run(query).toArrow().to_pandas()
+        return self.run(query).to_pandas()
 
     def sql(self, text: str) -> pa.Table:
         with duckdb.connect() as connection:
@@ -60,6 +69,11 @@ class Tables:
         return once.assign(**{name: once[name].where(np.isfinite(once[name])) for name in MEASURES})
 
 
+@cache
+def _started(query: Query, spark: SparkSession, folder: Path) -> Future[pa.Table]:
+    return _POOL.submit(lambda: query(spark, str(folder)).toArrow())
+
+
 def both_finite(pupils: pd.DataFrame) -> pd.DataFrame:
     return pupils[np.isfinite(points(pupils)).all(axis=1)]
 

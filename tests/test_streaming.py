@@ -78,8 +78,8 @@ def test_late_rows_correct_the_monthly_counts(spark, home, deliveries, awkward,
 def test_the_review_queue_holds_each_disagreement_once(home, deliveries, awkward, drifting_students):
     for feed, students in zip(deliveries("newcomers"), drifting_students):
         wait_for(newcomers.start_advice_check(feed, students, home))
-    in_one_batch = awkward.run(feeds.stream_advice_disagreements)
-    assert_same_rows(newcomers.read_review_queue(home), in_one_batch.where("suggested_major <> teacher_advice"))
+    in_one_batch = awkward.result(feeds.stream_advice_disagreements)
+    assert_same_rows(newcomers.read_review_queue(home), in_one_batch.query("suggested_major != teacher_advice"))
 
 
 def test_roster_ingest(home, deliveries, awkward):
@@ -134,3 +134,14 @@ def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_
     finally:
         query.stop()
     assert_same_rows(rosters.read_ingest_counts(home), awkward.sql(feeds_sql.STREAM_ROSTER_INGEST))
+
+
+def test_copies_are_thinned_out_before_the_shuffle_and_state_is_kept_on_disk(spark, tmp_path, home):
+    rows = awkward_tables()["newcomers"]
+    write_part(tmp_path, "newcomers", 0, rows + rows[:1] * 30_000)
+    [query] = newcomers.start_school_lines(stream_table(spark, str(tmp_path), "newcomers"), home)
+    wait_for([query])
+    [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert ids.customMetrics["numDroppedDuplicateRows"] < 10
+    assert "rocksdbPutCount" in ids.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
