@@ -13,7 +13,7 @@ from gradelens.jobs.bivariate import run_bivariate
 from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.corrections import merge_updates
-from gradelens.jobs.generation import SPEC_SCHEMA, generate_and_study, generate_from_name, run_generation
+from gradelens.jobs.generation import generate_and_study, generate_from_name, run_generation
 from gradelens.jobs.orientation import load_model, suggest_majors, train_model
 from gradelens.jobs.quality import check_students
 from gradelens.jobs.rosters import load_rosters, report_on_files
@@ -25,6 +25,7 @@ from gradelens.pupils import (
     PUPIL_SCHEMA,
     ROSTER_LINE_SCHEMA,
     SCHOOL_ID,
+    SPEC_SCHEMA,
     STUDENT_SCHEMA,
     UPDATE_SCHEMA,
     distinct_newcomers,
@@ -39,6 +40,8 @@ from gradelens.streaming.home import StreamHome
 Command = Callable[[SparkSession, Namespace, Config], DataFrame]
 
 _PRINTED_ROWS = 20
+# Lets Spark remove its own checkpoints once nothing refers to them, which a long-running stream needs.
+_SESSION = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _WITH_SCHOOL = f"{PUPIL_SCHEMA}, {SCHOOL_ID} BIGINT"
 
 
@@ -46,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its summary as JSON."""
     arguments = _parser().parse_args(argv)
     config = load_config(arguments.config) if arguments.config else Config()
-    spark = SparkSession.builder.appName("gradelens").getOrCreate()
+    spark = SparkSession.builder.appName("gradelens").config(map=_SESSION).getOrCreate()
     rows = arguments.command(spark, arguments, config).take(_PRINTED_ROWS)
     print(json.dumps([row.asDict(recursive=True) for row in rows], indent=2, ensure_ascii=False))
 

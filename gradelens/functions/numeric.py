@@ -74,8 +74,9 @@ def grid_point(low: Column, high: Column, index: Column | int, points: int) -> C
 
 
 def bin_number(value: Column, low: Column | float, high: Column | float, bins: int) -> Column:
-    """Which of `bins` equal bins, counted from 1, holds the value. The last bin includes `high`."""
-    return clip(F.floor((value - low + MARGIN) / ((high - low) / bins)) + 1, 1, bins).cast("int")
+    """Which of `bins` equal bins, counted from 1, holds a value from `low` to `high`, both included."""
+    whole_bins_below = F.floor(F.try_divide(value - low + MARGIN, F.lit(high / bins - low / bins)))
+    return (F.least(whole_bins_below, F.lit(bins - 1)) + 1).cast("int")
 
 
 def key_order(key: str) -> list[Column]:

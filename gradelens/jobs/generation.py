@@ -16,18 +16,13 @@ from gradelens.operators.synthesis import MEASURE_DECIMALS, generate_cohorts, sp
 from gradelens.plans.concurrency import together
 from gradelens.plans.lineage import local_frame, materialize, stage
 from gradelens.plans.lookup import combine
-from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, STUDENT_ID, major_counts
+from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, SPEC_SCHEMA, STUDENT_ID, major_counts
 from gradelens.settings import CohortSpec, Config, OrientationRule
 from gradelens.sources.csv_files import export_csv, read_csv
 from gradelens.sources.reports import Report, new_report
 
 GROUP_ID = "group_id"
 
-_LAW = "STRUCT<mean: DOUBLE, std: DOUBLE, minimum: DOUBLE, maximum: DOUBLE>"
-SPEC_SCHEMA = (
-    f"{GROUP_ID} BIGINT, leader_name STRING, n_students BIGINT, grade {_LAW}, attendance {_LAW}, correlation DOUBLE"
-)
-
 
 def run_generation(specs: DataFrame, folder: str, rule: OrientationRule = OrientationRule()) -> Report:
     """Generate a cohort for each usable row of `SPEC_SCHEMA`. Equal names and settings give equal cohorts.

@@ -7,8 +7,8 @@ the same passes, which MLlib's estimator cannot do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -47,8 +47,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str = "label", b
     is_hot = n > hot_group_rows(df.sparkSession) if by else F.lit(True)
     hot, ordinary = trainable.where(is_hot), trainable.where(~is_hot)
     fits = [local_frame(df.sparkSession, [], _fit_schema(groups, features, by))]
-    for batch in batched(hot.toLocalIterator(), _GROUPS_PER_PASS):
-        fits.append(_fit_by_passes(rows, features, batch, groups, by))
+    fits += [_fit_by_passes(rows, features, batch, groups, by) for batch in _in_batches(hot, by)]
     if not ordinary.isEmpty():
         fits.append(_fit_in_tasks(rows, features, ordinary, by))
     return keep(combine(groups, union_all(fits), by, "left"), by)
@@ -78,6 +77,16 @@ def _fit_schema(groups: DataFrame, features: Sequence[str], by: Sequence[str]) -
     return StructType([*(groups.schema[key] for key in by), *StructType.fromDDL(_fitted_fields(features))])
 
 
+def _in_batches(groups: DataFrame, by: Sequence[str]) -> Iterator[list[Row]]:
+    ordered = groups.orderBy(*by) if by else groups
+    for start in count(step=_GROUPS_PER_PASS):
+        batch = ordered.offset(start).take(_GROUPS_PER_PASS)
+        if batch:
+            yield batch
+        if len(batch) < _GROUPS_PER_PASS:
+            return
+
+
 def _standardized(rows: DataFrame, features: Sequence[str], groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of the given groups, standardized by their group's scaler."""
     return attach(rows, groups, by).withColumns({f"{name}_z": scaled(name) for name in features})

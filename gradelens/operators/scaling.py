@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import exact_mean, finite
+from gradelens.functions.numeric import finite
 from gradelens.operators.preparation import complete_rows
 from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach
@@ -26,11 +26,18 @@ def scaler_columns(features: Sequence[str]) -> list[str]:
 
 
 def scaler_aggregates(features: Sequence[str]) -> list[Column]:
-    """Aggregates `<feature>_mean` and `<feature>_scale`. A constant feature gets scale 1, so it scales to 0."""
+    """Aggregates `<feature>_mean` and `<feature>_scale`. A constant feature gets scale 1, so it scales to 0.
+
+    Where the deviation is beyond what a double can hold, the range stands in for it, so that scaled values are
+    always finite and one absurd value cannot fail the models of other groups.
+    """
     aggregates = []
     for name in features:
-        scale = F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name))
-        aggregates += [exact_mean(name).cast("double").alias(f"{name}_mean"), scale.alias(f"{name}_scale")]
+        half_range, deviation = F.max(name) / 2 - F.min(name) / 2, F.stddev_pop(name)
+        usable = (half_range > 0) & (finite(deviation) > 0)
+        mean = F.when(usable, F.avg(name)).otherwise(F.min(name) + half_range)
+        scale = F.when(usable, deviation).when(half_range > 0, half_range).otherwise(1.0)
+        aggregates += [mean.alias(f"{name}_mean"), scale.alias(f"{name}_scale")]
     return aggregates
 
 

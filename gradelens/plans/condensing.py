@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradelens.functions.numeric import finite
 from gradelens.plans.groups import split_on, union_all
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach
@@ -75,4 +76,4 @@ def _cell_id(features: Sequence[str]) -> Column:
 def _is_crowded(features: Sequence[str], by: Sequence[str], cells: int) -> Column:
     heavy = F.col("count") / F.col("total") > _CROWDING / cells
     too_few = F.count("*").over(Window.partitionBy(*by, "total")) < _CROWDING
-    return (_longest_extent(features) > 0) & (heavy | too_few)
+    return (finite(_longest_extent(features)) > 0) & (heavy | too_few)

@@ -33,6 +33,8 @@ def attach(
 
     The model is read more than once, so it should already be computed; see `keep`.
     """
+    if clashes := set(rows.columns) & set(model.columns) - set(by):
+        raise ValueError(f"rename the columns {sorted(clashes)}: the model that is applied uses these names")
     if not by:
         return _with_constants(rows, model, how)
     measured, budget = _measure(model, by), broadcast_bytes(rows.sparkSession)

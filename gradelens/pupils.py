@@ -1,4 +1,4 @@
-"""The pupil table: its columns, its schemas and the selections that several jobs share."""
+"""The pupil data: its columns, the schemas of its tables, and the selections that several jobs share."""
 
 from __future__ import annotations
 
@@ -42,6 +42,16 @@ UPDATE_SCHEMA = (
     "sent_at TIMESTAMP_NTZ, remark STRING"
 )
 ROSTER_LINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line_text STRING"
+SCHOOL_SCHEMA = (
+    "school_id BIGINT, school_name STRING, iqr_multiplier DOUBLE, zscore_threshold DOUBLE, "
+    "residual_threshold_sigma DOUBLE, pi_half_width_alert DOUBLE"
+)
+ARCHIVED_REPORT_SCHEMA = "report_id BIGINT, report_json STRING"
+ANCHOR_SCHEMA = "anchor_id BIGINT, average_grade DOUBLE, attendance DOUBLE"
+_LAW = "STRUCT<mean: DOUBLE, std: DOUBLE, minimum: DOUBLE, maximum: DOUBLE>"
+SPEC_SCHEMA = (
+    f"group_id BIGINT, leader_name STRING, n_students BIGINT, grade {_LAW}, attendance {_LAW}, correlation DOUBLE"
+)
 
 
 def labelled(students: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelens.functions.numeric import rounded
 from gradelens.operators.correlation import spearman
 from gradelens.operators.outliers import iqr_outliers
 from gradelens.operators.preparation import complete_rows
@@ -36,8 +37,14 @@ def basket_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _exact_total(column: str) -> Column:
-    """Summing in decimal makes equal totals equal doubles, whatever the order of their lines."""
-    return F.sum(F.col(column).cast("decimal(28,2)")).cast("double")
+    """The sum of amounts that are each rounded half up to cents.
+
+    Whole cents add up exactly, so equal totals are equal doubles whatever the order of their lines. Spark's
+    `round` is slow, and is needed only for amounts with a fraction of a cent.
+    """
+    amount = F.col(column)
+    in_cents = F.when(rounded(amount, 2) == amount, amount).otherwise(F.round(amount, 2))
+    return F.sum(F.rint(in_cents * 100)) / 100
 
 
 def _basket_value() -> Column:

@@ -1,6 +1,6 @@
 """DuckDB definitions of the results in `baskets`."""
 
-from gradelens.queries.shared_sql import FENCES, average_rank, line, quartiles, side
+from gradelens.queries.shared_sql import FENCES, average_rank, line, quartiles, side, with_misfit
 
 _VALUE = "sum(l_extendedprice::VARCHAR::DECIMAL(28, 2))::DOUBLE / 1000"
 
@@ -19,7 +19,7 @@ WITH baskets AS (
     FROM lineitem WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) GROUP BY l_orderkey
 ),
 ranked AS (SELECT x, y, {average_rank("x")} AS x_rank, {average_rank("y")} AS y_rank FROM baskets),
-figures AS (SELECT {line("x", "y")}, corr(x_rank, y_rank) AS spearman_rho FROM ranked)
+figures AS (SELECT {line("x", "y")}, corr(x_rank, y_rank) AS spearman_rho FROM {with_misfit("ranked", x="x", y="y")})
 SELECT n, pearson_r, spearman_rho, slope, intercept, rmse
 FROM (SELECT n FROM figures) LEFT JOIN (FROM figures WHERE pearson_r IS NOT NULL) USING (n)
 """

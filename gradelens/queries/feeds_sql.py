@@ -11,6 +11,7 @@ from gradelens.queries.shared_sql import (
     moments,
     nearest_anchor,
     side,
+    with_misfit,
 )
 
 STREAM_ROSTER_INGEST = f"""
@@ -44,8 +45,9 @@ FROM arrivals JOIN norms USING (school_id) WHERE isfinite(average_grade) AND typ
 """
 
 STREAM_OLS_FIT = f"""
-WITH {ARRIVALS}
-SELECT school_id, {line()} FROM arrivals WHERE {BOTH_FINITE} AND school_id IS NOT NULL GROUP BY school_id
+WITH {ARRIVALS},
+pairs AS (SELECT * FROM arrivals WHERE {BOTH_FINITE} AND school_id IS NOT NULL)
+SELECT school_id, {line()} FROM {with_misfit("pairs", "school_id")} GROUP BY school_id
 """
 
 STREAM_PROFILE_COUNTS = f"""

@@ -13,6 +13,7 @@ from gradelens.queries.shared_sql import (
     rounded,
     setting,
     side,
+    with_misfit,
 )
 
 _FLAGGED = f"""graded AS (SELECT * FROM students WHERE isfinite(average_grade)),
@@ -43,7 +44,10 @@ FROM flagged WHERE type_iqr IS NOT NULL OR type_z IS NOT NULL
 
 SCHOOL_COUNTER_EXAMPLES = f"""
 WITH {COMPLETE},
-lines AS (SELECT school_id, {line()}, median(attendance) AS median_x FROM complete GROUP BY school_id),
+lines AS (
+    SELECT school_id, {line()}, median(attendance) AS median_x
+    FROM {with_misfit("complete", "school_id")} GROUP BY school_id
+),
 residuals AS (
     SELECT student_id, school_id, attendance >= median_x AS attends_much,
         {rounded("average_grade - (intercept + slope * attendance)", 2)} AS residual,

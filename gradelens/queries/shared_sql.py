@@ -48,16 +48,23 @@ def scaler(value: str, name: str) -> str:
         CASE WHEN {constant} THEN 1 ELSE stddev_pop({value}) END AS {name}_scale"""
 
 
+def with_misfit(rows: str, by: str = "NULL", x: str = "attendance", y: str = "average_grade") -> str:
+    """The rows with their gap to their group's least-squares line."""
+    return f"""(
+        SELECT *, {y} - regr_intercept({y}, {x}) OVER own - {x} * regr_slope({y}, {x}) OVER own AS misfit
+        FROM {rows} WINDOW own AS (PARTITION BY {by})
+    )"""
+
+
 def line(x: str = "attendance", y: str = "average_grade") -> str:
-    """Aggregates of the least-squares line, null where it or its correlation is undefined."""
+    """Aggregates of the line over rows `with_misfit`, null where it or its correlation is undefined."""
     fitted, flat = f"count(*) >= 3 AND min({x}) < max({x})", f"min({y}) = max({y})"
-    unexplained = f"greatest(regr_syy({y}, {x}) * (1 - regr_r2({y}, {x})), 0)"
     return f"""
         count(*) AS n,
         CASE WHEN {fitted} THEN if({flat}, 0, regr_slope({y}, {x})) END AS slope,
         CASE WHEN {fitted} THEN regr_intercept({y}, {x}) END AS intercept,
         CASE WHEN {fitted} AND NOT {flat} THEN corr({y}, {x}) END AS pearson_r,
-        CASE WHEN {fitted} THEN if({flat}, 0, sqrt({unexplained} / (count(*) - 2))) END AS rmse"""
+        CASE WHEN {fitted} THEN sqrt(sum(misfit * misfit) / (count(*) - 2)) END AS rmse"""
 
 
 def nearest_anchor(rows: str, key: str) -> str:
@@ -102,7 +109,7 @@ flagged AS (
 )"""
 
 RESIDUALS = f"""{COMPLETE},
-line AS (SELECT {line()}, median(attendance) AS median_x FROM complete),
+line AS (SELECT {line()}, median(attendance) AS median_x FROM {with_misfit("complete")}),
 residuals AS (
     SELECT complete.*, median_x, 1.5 * {rounded("rmse", 3)} AS threshold,
         average_grade - (intercept + slope * attendance) AS exact_residual,

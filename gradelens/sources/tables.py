@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gradelens import pupils
 from gradelens.plans.lineage import stage
-from gradelens.pupils import NEWCOMER_SCHEMA, PUPIL_SCHEMA, ROSTER_LINE_SCHEMA, STUDENT_SCHEMA, UPDATE_SCHEMA
 from gradelens.sources.csv_files import read_csv
 
 # Declaring a schema spares a Spark job per read; other tables bring theirs in their files.
 SCHEMAS = {
-    "students": STUDENT_SCHEMA,
-    "newcomers": NEWCOMER_SCHEMA,
-    "student_updates": UPDATE_SCHEMA,
-    "roster_lines": ROSTER_LINE_SCHEMA,
+    "students": pupils.STUDENT_SCHEMA,
+    "schools": pupils.SCHOOL_SCHEMA,
+    "newcomers": pupils.NEWCOMER_SCHEMA,
+    "student_updates": pupils.UPDATE_SCHEMA,
+    "roster_lines": pupils.ROSTER_LINE_SCHEMA,
+    "saved_reports": pupils.ARCHIVED_REPORT_SCHEMA,
+    "cohort_specs": pupils.SPEC_SCHEMA,
+    "profile_anchors": pupils.ANCHOR_SCHEMA,
 }
 
 
@@ -35,7 +39,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def read_pupils(spark: SparkSession, path: str, file_format: str = "parquet", schema: str = PUPIL_SCHEMA) -> DataFrame:
+def read_pupils(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: str = pupils.PUPIL_SCHEMA
+) -> DataFrame:
     """A pupil table that has at least the columns of `schema`, from Parquet or from headed CSV.
 
     CSV is parsed once and staged as Parquet, because an analysis makes several passes.

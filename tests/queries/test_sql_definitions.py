@@ -22,5 +22,4 @@ def defined_queries():
 def test_query_matches_its_definition(tables, query, sql):
     found, wanted = tables.run(query), tables.sql(sql)
     assert found.column_names == wanted.column_names
-    # One-pass sums leave the rmse of a perfect fit uncertain by about the square root of the rounding error.
-    assert_same_rows(found, wanted, tolerance=1e-7 if "rmse" in found.column_names else 1e-9)
+    assert_same_rows(found, wanted)

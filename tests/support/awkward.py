@@ -14,15 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradelens.jobs.generation import SPEC_SCHEMA
 from gradelens.sources.tables import SCHEMAS
 
 TABLE_SCHEMAS = SCHEMAS | {
-    "schools": "school_id BIGINT, school_name STRING, iqr_multiplier DOUBLE, zscore_threshold DOUBLE, "
-    "residual_threshold_sigma DOUBLE, pi_half_width_alert DOUBLE",
-    "saved_reports": "report_id BIGINT, report_json STRING",
-    "cohort_specs": SPEC_SCHEMA,
-    "profile_anchors": "anchor_id BIGINT, average_grade DOUBLE, attendance DOUBLE",
     "lineitem": "l_orderkey BIGINT, l_quantity DOUBLE, l_extendedprice DOUBLE",
     "events": "event_id BIGINT, event_type STRING, value DOUBLE",
 }

@@ -40,7 +40,8 @@ class Tables:
         return self.run(query).to_pandas()
 
     def sql(self, text: str) -> pa.Table:
-        with duckdb.connect() as connection:
+        # One thread makes the order of summation, and so the last digits, the same in every run.
+        with duckdb.connect(config={"threads": 1}) as connection:
             for name in TABLE_SCHEMAS:
                 connection.from_arrow(pq.read_table(self.folder / f"{name}.parquet")).create(name)
             return connection.sql(text).to_arrow_table()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from gradelens.operators.scaling import fit_scaler, inverse_standardize, standar
 from gradelens.operators.silhouette import silhouette
 from gradelens.operators.tree import fit_tree, predict_tree
 from tests.support import naive
-from tests.support.frames import assert_same_rows, columns, frame, only_row, records
+from tests.support.frames import AS_IF_HUGE, assert_same_rows, columns, frame, only_row, records, session_settings
 
 
 @pytest.fixture
@@ -168,6 +169,12 @@ class TestClusters:
         assert {abs(row[name]) for row in records(scaled) for name in ("a_z", "b_z")} == {1.0}
         assert_same_rows(inverse_standardize(scaled.drop("a", "b"), ["a", "b"], scaler), scaled)
 
+    def test_absurd_magnitudes_still_scale_to_finite_values(self, spark):
+        largest = sys.float_info.max
+        rows = columns(spark, a=[largest, -largest, 0.0], b=[1e-300, 3e-300, 2e-300], c=[1e17] * 3)
+        scaled = standardized_rows(rows, ["a", "b", "c"]).orderBy("id").select("a_z", "b_z", "c_z")
+        assert np.array(scaled.collect()) == pytest.approx(np.array([[1, -1, 0], [-1, 1, 0], [0, 0, 0]]))
+
     def test_rectangle(self, rectangle):
         assert_holds(only_row(silhouette(rectangle, ["a", "b"], "side")), silhouette=1 / 3)
         fit = only_row(kmeans.fit_kmeans(rectangle, ["a", "b"], [2]))
@@ -288,6 +295,14 @@ class TestClassification:
         errors = (1 + np.tanh((fit["intercept"] + scaled @ weights) / 2)) / 2 - labels
         assert [errors.sum(), *(errors @ scaled + weights)] == pytest.approx([0, 0, 0], abs=1e-6)
 
+    def test_hot_groups_are_fitted_in_batches_with_the_same_result(self, spark, random, monkeypatch):
+        cloud = random.normal(size=(500, 2))
+        rows = cloud_frame(spark, cloud, label=(cloud[:, 0] > random.normal(size=500)) * 1, group=np.arange(500) % 5)
+        in_tasks = fit_logistic(rows, ["a", "b"], by=["group"])
+        monkeypatch.setattr("gradelens.operators.logistic._GROUPS_PER_PASS", 2)
+        with session_settings(spark, AS_IF_HUGE):
+            assert_same_rows(fit_logistic(rows, ["a", "b"], by=["group"]), in_tasks)
+
     def test_each_groups_tree_is_the_exhaustive_greedy_one(self, spark, random):
         cloud, groups = random.normal(size=(900, 2)).round(1), random.integers(0, 6, 900)
         labels = (cloud.sum(axis=1) > random.normal(size=900)) * 1

@@ -80,6 +80,11 @@ def test_a_missing_single_model_follows_the_join_type(spark):
         combine(spark.range(1), frame(spark, "a INT", [(1,), (2,)]), [])
 
 
+def test_a_model_never_overwrites_a_column_of_the_rows(spark):
+    with pytest.raises(ValueError, match="rename the columns .'mean'."):
+        attach(frame(spark, "mean STRING", []), frame(spark, "mean DOUBLE", []), [])
+
+
 def test_only_large_groups_take_the_hot_plan(skewed):
     def tagged(plan: str):
         return lambda rows: rows.withColumn("plan", F.lit(plan))

@@ -109,7 +109,7 @@ def test_a_replayed_batch_is_not_counted_twice_in_the_lines(home, deliveries, aw
         else:
             wait_for(newcomers.start_school_lines(feed, home))
     wanted = awkward.sql(feeds_sql.STREAM_OLS_FIT)
-    assert_same_rows(newcomers.read_school_lines(home).select(*wanted.column_names), wanted, tolerance=1e-7)
+    assert_same_rows(newcomers.read_school_lines(home).select(*wanted.column_names), wanted)
 
 
 def test_corrections_survive_a_crash_between_the_table_and_the_figures(
