@@ -59,6 +59,7 @@ def grade_line(pupils: DataFrame, scope: Scope = Scope()) -> DataFrame:
 
 
 def grade_residuals(pupils: DataFrame, line: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Each pupil's gap to the `grade_line`, and whether it puts the pupil off the trend."""
     sigma, margin = F.col("residual_threshold_sigma"), scope.settings.limit_margin
     return with_residuals(pupils.select(*scope.by, *PUPIL_COLUMNS), ATTENDANCE, GRADE, line, scope.by, sigma, margin)
 

@@ -35,6 +35,7 @@ def train_model(students: DataFrame, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The model that `train_model` last saved in the folder."""
     return read_json(spark, folder)
 
 

@@ -42,6 +42,7 @@ def grade_limits(pupils: DataFrame, scope: Scope) -> DataFrame:
 
 
 def flag_grades(pupils: DataFrame, limits: DataFrame, scope: Scope) -> DataFrame:
+    """Each graded pupil's verdict under both rules, given the `grade_limits`."""
     return flag_outliers(pupils, GRADE, limits, scope.by, z_margin=scope.settings.limit_margin)
 
 

@@ -9,6 +9,8 @@ import numpy as np
 from gradelens.kernels.lloyd import squared_distances
 
 _BLOCK_DISTANCES = 2**16
+# The mean distance between two random points of a square, relative to the root of its spread.
+_MEAN_DISTANCE_IN_CELL = 1.277
 
 
 def mean_silhouettes(
@@ -27,6 +29,8 @@ def mean_silhouettes(
     for start in range(0, len(points), step):
         block = slice(start, start + step)
         totals[block] = np.sqrt(squared_distances(points, points[block]) + across[block, None] + across) @ masses
+    # The formula above holds between different cells. Within one, put the mean distance in its place.
+    totals += (_MEAN_DISTANCE_IN_CELL * np.sqrt(spreads) - np.sqrt(2 * across))[:, None] * masses
 
     ends = np.cumsum([members.shape[1] for members in memberships])
     return [_mean_score(*pair, weights) for pair in zip(np.hsplit(totals, ends[:-1]), memberships)]

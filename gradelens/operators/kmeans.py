@@ -198,7 +198,7 @@ def _rescored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Seq
     stale = models.where(unknown).drop("silhouette")
     if stale.isEmpty():
         return models
-    scores = silhouette(_assign_under_each(df, features, stale, by, most), features, "cluster", keys)
+    scores = silhouette(_assign_under_each(df, features, stale, by, most), features, "cluster", keys, most)
     return keep(models.where(~unknown).unionByName(combine(stale, scores.select(*keys, "silhouette"), keys)), by)
 
 

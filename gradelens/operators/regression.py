@@ -111,6 +111,7 @@ def with_residuals(
 
 
 def round_residuals(residuals: DataFrame) -> DataFrame:
+    """Predictions and residuals at the decimals at which they are reported and compared."""
     return residuals.withColumns({name: rounded(name, RESIDUAL_DECIMALS) for name in ("predicted", "residual")})
 
 
@@ -130,8 +131,8 @@ def counter_examples(
     """
     residual, limit, high = F.col("residual"), F.col("threshold") + margin, F.col(x) >= F.col("median")
     kind = F.when(high & (residual < -limit), kinds[0]).when(~high & (residual > limit), kinds[1])
-    marked = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
-    found = materialize(marked.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
+    far_off = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
+    found = materialize(far_off.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
     return with_row_number(found, "list_rank", _largest_first(key), [*by, "kind"])
 
 

@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.kernels.separation import mean_silhouettes
-from gradelens.plans.condensing import condense
+from gradelens.plans.condensing import EXACT_ROWS, condense
 from gradelens.plans.groups import solve_groups
 
+_USUAL_CLUSTERS = 8
 _CELLS_PER_CLUSTER = 1600
+_LEAST_CELLS = 200
 
 
-def silhouette(df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = ()) -> DataFrame:
+def silhouette(
+    df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), most_clusters: int = _USUAL_CLUSTERS
+) -> DataFrame:
     """`n`, `n_clusters` and the mean `silhouette` of all rows; null with fewer than two clusters.
 
     Exact where no cluster has more than 2,500 rows. Larger clusters are condensed, which keeps the work linear
-    in the rows and the error around 0.001. Meant for tens of clusters at most, with finite, standardized
-    features and no null cluster.
+    in the rows and the error around 0.001. If a group may have over eight clusters, say so in `most_clusters`:
+    they are then condensed further, for an error around 0.003. Features must be finite and standardized, and no
+    cluster null.
     """
     names = list(features)
 
@@ -32,7 +37,9 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, by: Sequenc
         [mean] = mean_silhouettes(points, cells["count"].astype(float), cells["spread"], [labels])
         return [{"n": int(cells["count"].sum()), "n_clusters": len(np.unique(labels)), "silhouette": mean}]
 
-    cells = condense(df, features, [*by, cluster], _CELLS_PER_CLUSTER)
+    detail = _USUAL_CLUSTERS / max(most_clusters, _USUAL_CLUSTERS)
+    budget, exact_rows = (max(int(full * detail), _LEAST_CELLS) for full in (_CELLS_PER_CLUSTER, EXACT_ROWS))
+    cells = condense(df, features, [*by, cluster], budget, exact_rows)
     scores = solve_groups(cells, by, score, "n BIGINT, n_clusters INT, silhouette DOUBLE")
     if by:
         return scores

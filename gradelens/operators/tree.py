@@ -46,8 +46,8 @@ def fit_tree(
 
     def exactly(small: DataFrame) -> DataFrame:
         # With each group in one partition, no level needs another shuffle.
-        together = small.drop(key).repartition(task_count(df.sparkSession), *by)
-        return _grow(together, dict(zip(features, features)), by, max_depth)
+        gathered = small.drop(key).repartition(task_count(df.sparkSession), *by)
+        return _grow(gathered, dict(zip(features, features)), by, max_depth)
 
     def in_bins(large: DataFrame) -> DataFrame:
         binned = with_quantile_bins(large, features, key, by, _BINS, seed).drop(key)
@@ -108,9 +108,8 @@ def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence
     return routed
 
 
-def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """Each occupied node's counts and its best split, if it is impure and its rows differ."""
-    node = [*by, "node_id"]
+def _candidate_cuts(points: DataFrame, bins: Mapping[str, str], node: Sequence[str]) -> DataFrame:
+    """For a cut after each occupied bin of each node and feature: the counts to its left and in the whole node."""
     entries = [
         F.struct(F.lit(axis).alias("axis"), F.col(bins[name]).alias("bin"), F.col(name).alias("value"))
         for axis, name in enumerate(bins)
@@ -129,7 +128,7 @@ def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str])
     along = Window.partitionBy(*node, "axis").orderBy("bin")
     up_to_here = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    candidates = histogram.withColumns(
+    return histogram.withColumns(
         {
             "n_samples": F.sum("rows").over(whole),
             "n_positive": F.sum("positives").over(whole),
@@ -139,6 +138,10 @@ def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str])
         }
     )
 
+
+def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Each occupied node's counts and its best split, if it is impure and its rows differ."""
+    node = [*by, "node_id"]
     n, positives = F.col("n_samples"), F.col("n_positive")
     left_n, left_positives = F.col("left_samples"), F.col("left_positive")
     cost = _gini_mass(left_n, left_positives) + _gini_mass(n - left_n, positives - left_positives)
@@ -147,7 +150,7 @@ def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str])
     midpoint = F.col("high") / 2 + F.col("next_low") / 2
     threshold = F.when(midpoint < F.col("next_low"), midpoint).otherwise(F.col("high"))
     split = F.when(splittable, F.struct(cost, "axis", threshold.alias("threshold"), left_n, left_positives))
-    best = candidates.groupBy(*node, n, positives).agg(F.min(split).alias("split"))
+    best = _candidate_cuts(points, bins, node).groupBy(*node, n, positives).agg(F.min(split).alias("split"))
     return best.select(
         *node,
         n,

@@ -19,20 +19,24 @@ from gradelens.plans.lookup import attach
 
 # Groups up to this size are not summarised: each row stays a cell of its own.
 EXACT_ROWS = 2500
-# A cell is cut again if it holds this many times an even share, or its group has fewer cells than this.
+# A cell is cut again if it holds this many times an even share of its group's rows,
 _CROWDING = 64
+# or if its group fills less than this part of the cells it was given.
+_LEAST_FILL = 0.01
 # Shifts grid lines off round fractions of the range, where rounded measures would lie right on them.
 _GRID_OFFSET = 0.3819660112501051
 
 
-def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int) -> DataFrame:
+def condense(
+    df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int, exact_rows: int = EXACT_ROWS
+) -> DataFrame:
     """Reduce each group to about `cells` cells per pass. The features must be finite and on a common scale.
 
     A cell has an id `cell`, the mean of each feature, the `count` of its rows, and their mean squared
     distance to that mean as `spread`. Rows kept as they are have id 0.
     """
     rows = df.select(*by, *features, F.lit(0).cast("bigint").alias("cell"))
-    boxes = rows.groupBy(*by).agg(*_cell_aggregates(features)).where(F.col("count") > EXACT_ROWS)
+    boxes = rows.groupBy(*by).agg(*_cell_aggregates(features)).where(F.col("count") > exact_rows)
     crowded = keep(boxes.withColumn("total", F.col("count")), by)
     _, small = split_on(rows, crowded, by)
     parts = [small.withColumns({"count": F.lit(1).cast("bigint"), "spread": F.lit(0.0)})]
@@ -75,5 +79,5 @@ def _cell_id(features: Sequence[str]) -> Column:
 
 def _is_crowded(features: Sequence[str], by: Sequence[str], cells: int) -> Column:
     heavy = F.col("count") / F.col("total") > _CROWDING / cells
-    too_few = F.count("*").over(Window.partitionBy(*by, "total")) < _CROWDING
+    too_few = F.count("*").over(Window.partitionBy(*by, "total")) < cells * _LEAST_FILL
     return (finite(_longest_extent(features)) > 0) & (heavy | too_few)

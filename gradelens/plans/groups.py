@@ -66,8 +66,8 @@ def solve_groups(df: DataFrame, by: Sequence[str], solve: Solver, schema: str) -
         for chunk in batched(rows, _RESULT_BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(chunk, arrow_output)
 
-    together = df.repartition(task_count(df.sparkSession) if keys else 1, *keys)
-    return (together.sortWithinPartitions(*keys) if keys else together).mapInArrow(solve_partition, output)
+    gathered = df.repartition(task_count(df.sparkSession) if keys else 1, *keys)
+    return (gathered.sortWithinPartitions(*keys) if keys else gathered).mapInArrow(solve_partition, output)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

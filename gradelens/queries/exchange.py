@@ -39,12 +39,10 @@ def json_report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's grade document as it reads back from JSON, flattened."""
     folder = scratch_path(spark, "school-documents")
     write_school_documents(read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "schools"), folder)
-    return read_school_documents(spark, folder).select(
-        SCHOOL_ID,
-        "school_name",
-        "descriptive_statistics.*",
-        "zscore_detection.n_outliers",
-        F.col("zscore_detection.students.student_id").alias("outlier_ids"),
+    documents = read_school_documents(spark, folder).select("*", "descriptive_statistics.*", "zscore_detection.*")
+    return documents.groupBy(SCHOOL_ID, "school_name", "n", "mean", "std_dev").agg(
+        F.sum("n_outliers").alias("n_outliers"),
+        F.sort_array(F.flatten(F.collect_list("students.student_id"))).alias("outlier_ids"),
     )
 
 

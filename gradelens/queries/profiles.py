@@ -66,7 +66,8 @@ def optimal_k(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silhouette_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the anchors' clusters are separated."""
     pupils = complete_rows(read_table(spark, sf_dir, "students"), MEASURES)
-    score = silhouette(_members(spark, sf_dir), SCALED_MEASURES, "anchor_id").drop("n")
+    anchors = _anchors(spark, sf_dir)
+    score = silhouette(anchors.assign(pupils), SCALED_MEASURES, "anchor_id", most_clusters=len(anchors.ids)).drop("n")
     return combine(pupils.agg(F.count("*").alias("n")), score, [])
 
 

@@ -41,8 +41,8 @@ def with_outlier_ids(reports: DataFrame, document: str = "report_json") -> DataF
         .otherwise("ok")
     )
     ids = F.sort_array(F.array_distinct(F.array_compact(F.transform("_students", _student_id))))
-    marked = parsed.withColumns({"status": status, "outlier_ids": F.coalesce(ids, F.array())})
-    return marked.drop("_parsed", "_students")
+    extracted = parsed.withColumns({"status": status, "outlier_ids": F.coalesce(ids, F.array())})
+    return extracted.drop("_parsed", "_students")
 
 
 def listed_outliers(reports: DataFrame, document: str = "report_json") -> DataFrame:

@@ -51,6 +51,7 @@ class StreamHome:
         return self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
 
     def appended(self, name: str) -> DataFrame:
+        """The committed rows of a table that `append` writes."""
         path = f"{self.folder}/{name}"
         return self.spark.read.schema(files.read_schema(self.spark, path)).parquet(path)
 
@@ -68,6 +69,7 @@ class StreamHome:
         return self._start(name, aggregate.writeStream.outputMode("update").foreachBatch(store))
 
     def current(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The latest row of each group in a table of `stamped` rows."""
         return self.table(name, keys).read().drop(BATCH_ID)
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -89,6 +91,7 @@ class StreamHome:
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the number of the batch that made them."""
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
 
 

@@ -52,6 +52,7 @@ def start_school_statistics(newcomers: DataFrame, home: StreamHome) -> list[Stre
 
 
 def read_school_statistics(home: StreamHome) -> DataFrame:
+    """One row per school and measure."""
     return home.current("statistics", _STATISTICS_KEYS)
 
 
@@ -90,10 +91,12 @@ def start_weekly_histogram(
 
 
 def read_weekly_histogram(home: StreamHome) -> DataFrame:
+    """`n_on_time` and `n_late` for each week and occupied bin."""
     return home.current("weekly_counts", _WEEKLY_KEYS)
 
 
 def read_set_aside(home: StreamHome) -> DataFrame:
+    """The late and undated rows, each once."""
     return home.appended("set_aside")
 
 
@@ -108,6 +111,7 @@ def start_outlier_alerts(
 
 
 def read_outlier_alerts(home: StreamHome) -> DataFrame:
+    """One row per unusual newcomer, with `z_score` and `type_z`."""
     return home.appended("alerts")
 
 
@@ -142,10 +146,12 @@ def start_advice_check(newcomers: DataFrame, students: DataFrame, home: StreamHo
 
 
 def read_advice_check(home: StreamHome) -> DataFrame:
+    """Every scored newcomer, with `needs_review`."""
     return home.appended("cases")
 
 
 def read_review_queue(home: StreamHome) -> DataFrame:
+    """The newcomers on whom the model and the teacher disagree."""
     return read_advice_check(home).where("needs_review")
 
 

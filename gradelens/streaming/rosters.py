@@ -20,6 +20,7 @@ def start_roster_ingest(lines: DataFrame, home: StreamHome) -> list[StreamingQue
 
 
 def read_ingested_lines(home: StreamHome) -> DataFrame:
+    """Every line so far, as `sort_lines` gives it."""
     return home.appended("lines")
 
 

@@ -16,6 +16,7 @@ from gradelens.jobs.corrections import merge_updates
 from gradelens.jobs.generation import generate_from_name, run_generation
 from gradelens.jobs.quality import check_students
 from gradelens.jobs.rosters import load_rosters
+from gradelens.jobs.school_documents import read_school_documents, write_school_documents
 from gradelens.jobs.scope import Scope
 from gradelens.queries import distribution_sql, exchange_sql, trend_sql
 from gradelens.settings import Config, StudySettings, load_config
@@ -149,6 +150,15 @@ def test_a_name_without_letters_generates_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_only_a_very_large_schools_outliers_are_divided_among_documents(spark, table, awkward, tmp_path):
+    write_school_documents(table("students"), table("schools"), str(tmp_path), pupils_per_document=100)
+    documents = records(read_school_documents(spark, str(tmp_path)))
+    for school in records(awkward.sql(exchange_sql.JSON_REPORT_SINK)):
+        own = [document["zscore_detection"] for document in documents if document["school_id"] == school["school_id"]]
+        assert len(own) == (3 if school["school_id"] == 1 else 1)
+        assert sorted(entry["student_id"] for page in own for entry in page["students"]) == school["outlier_ids"]
+
+
 def test_the_quality_check_stores_every_pupil_once(table, awkward, tmp_path):
     check = check_students(table("students"), table("schools"), str(tmp_path))
     clean, quarantined = check.clean().toPandas(), check.quarantined().toPandas()

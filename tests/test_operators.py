@@ -238,6 +238,12 @@ class TestClusters:
         found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label"))
         assert found["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.002)
 
+    def test_the_silhouette_of_many_clusters(self, spark, random):
+        cloud = random.standard_t(5, (15_000, 2))
+        labels = naive.distances(cloud, cloud[:40]).argmin(axis=1)
+        found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label", most_clusters=100))
+        assert found["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.003)
+
     def test_many_anchors(self, spark, random):
         cloud, places = naive.standardize(random.normal(size=(300, 2))), random.normal(size=(60, 2))
         rows, table = cloud_frame(spark, cloud), cloud_frame(spark, places).withColumnRenamed("id", "anchor_id")
