@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
-from gradelens.llm.words import bounds_of, split_words, text_chunks
+from gradelens.llm.words import pack_arrays, split_words, text_chunks
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 2**20
@@ -71,8 +71,7 @@ def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype) -> DataFram
 def _ended(ids: pa.ListArray, end_id: int, id_type: np.dtype) -> pa.BinaryArray:
     bounds = ids.offsets.to_numpy()
     values = np.insert(ids.values.to_numpy().astype(id_type), bounds[1:], end_id)
-    byte_bounds = (bounds_of(np.diff(bounds) + 1) * id_type.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(byte_bounds), pa.py_buffer(values)])
+    return pack_arrays(values, bounds + np.arange(len(bounds)))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:

@@ -50,3 +50,15 @@ def even_chunks(sizes: np.ndarray, chunk_size: int) -> Iterator[slice]:
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def pack_arrays(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each `values[bounds[i]:bounds[i + 1]]`. Spark moves these much faster than arrays of numbers."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpack_arrays(packed: pa.Array, value_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all arrays end to end, and the length of each."""
+    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // value_type.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), value_type), lengths
