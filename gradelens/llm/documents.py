@@ -62,7 +62,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     rows share gives one example.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    agreed = known.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("highest"))
+    agreed = known.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
     chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return store(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

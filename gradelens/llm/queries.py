@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelens.llm.documents import in_fold
+from gradelens.llm.language_model import train_and_score
+from gradelens.llm.licenses import scan_licenses
 from gradelens.llm.line_dedup import dedup_lines
 from gradelens.llm.mixing import Mix, plan_mix
+from gradelens.llm.near_dedup import NearCopies, near_duplicate_classes
+from gradelens.llm.neighbours import build_index, search
 from gradelens.llm.packing import cut_pieces, pack
 from gradelens.llm.quality import judge_quality, learn_quality_rules
 from gradelens.llm.tokenizing import word_bpe
+from gradelens.llm.toxicity import learn_toxicity, score_toxicity
 from gradelens.llm.training_order import write_training_order
 from gradelens.plans.lineage import scratch_path
 from gradelens.sources.tables import read_table
@@ -43,17 +49,41 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every text under a hidden Markov model trained on four fifths of them."""
+    _, scores = train_and_score(_texts(spark, sf_dir), held_out=in_fold(1, folds=5))
+    return scores
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies: texts whose sets of word pairs are at least 80% alike."""
+    return near_duplicate_classes(_texts(spark, sf_dir), NearCopies(shingle_words=2, threshold=0.8))
+
+
 def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as shuffled binary shards in the shared folder, and list where each sequence lies."""
     folder = scratch_path(spark, "token-shards")
     return write_training_order(_texts(spark, sf_dir), folder, word_bpe(), SEQUENCE_LENGTH)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return search(build_index(vectors, k=20), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in the fewest sequences of 4,096 tokens that minimum bin slack finds."""
     return packing_plan(_texts(spark, sf_dir))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of two thirds of them."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(1, folds=3)
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and the learned rule that rejects it, if one does."""
     docs = _texts(spark, sf_dir)
@@ -62,5 +92,10 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
 
 
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(_texts(spark, sf_dir)).drop("text", "spans")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
