@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradelens.llm.documents import labelled_sample, with_analysis
 from gradelens.llm.lexicon import Lexicon, folded_words
-from gradelens.llm.plans import releasing_shuffles
+from gradelens.llm.plans import store
 
 # Common English insults and threats, weighted by how seldom they are innocent. A star marks a stem.
 GIVEN_TERMS = {
@@ -45,7 +45,11 @@ EXCEPTIONS = (
 LENGTH_PRIOR = 200
 
 _STEM_LENGTHS = range(3, 9)
-_CONFIDENCE_DEVIATIONS = 2.5
+# A stem is learned only from several words; that of a single word would also match unrelated ones.
+_WORDS_PER_STEM = 3
+# One term in this many is expected to mark abuse, and such a term multiplies a document's odds by so much.
+_TERMS_PER_MARKER, _MARKER_ODDS = 1000, 100
+_LEAST_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,6 @@ def learn_toxicity(
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = 50_000,
     max_terms: int = 50_000,
-    min_precision: float = 0.6,
 ) -> ToxicityModel:
     """Extend the given terms by the words and stems that mark documents whose `toxic` is 1, and calibrate the score.
 
@@ -95,17 +98,14 @@ def learn_toxicity(
     if chance in (None, 0, 1):
         return ToxicityModel(Lexicon(given, exceptions))
 
-    partial = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
-    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    weighted = counts.select(
+    weighted = _candidate_terms(examples).select(
         "term",
-        _weight(toxic, clean, chance, min_precision).alias("weight"),
-        _weight(toxic, F.greatest(clean - 1, F.lit(0)), chance, min_precision).alias("less_one_clean"),
-        _weight(toxic - 1, clean, chance, min_precision).alias("less_one_toxic"),
+        _weight(toxic, clean, chance).alias("weight"),
+        _weight(toxic, F.greatest(clean - 1, F.lit(0)), chance).alias("less_one_clean"),
+        _weight(toxic - 1, clean, chance).alias("less_one_toxic"),
     )
-    with releasing_shuffles(docs.sparkSession):
-        learned = weighted.where("less_one_clean > 0").orderBy(F.desc("weight"), "term").limit(max_terms).collect()
+    learned = weighted.where("less_one_clean > 0").orderBy(F.desc("weight"), "term").limit(max_terms).collect()
 
     def weights(column: str) -> dict[str, float]:
         return given | {row.term: max(row[column], given.get(row.term, 0.0)) for row in learned}
@@ -122,8 +122,18 @@ def _evidence(lexicon: Lexicon, weights: Mapping[str, float], text: bytes) -> tu
     return math.log1p(100 * sum(weights[term] for term in terms) / (len(words) + LENGTH_PRIOR)), terms
 
 
+def _candidate_terms(examples: DataFrame) -> DataFrame:
+    """The words and stems of toxic documents, with the numbers of `toxic` and `clean` documents that have them."""
+    partial = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
+    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = store(counts.where("toxic > 0"))
+    words = counts.where(~F.col("term").endswith("*"))
+    stems = F.array_distinct(F.array(*(F.concat(F.left("term", F.lit(n)), F.lit("*")) for n in _STEM_LENGTHS)))
+    shared = words.select(F.explode(stems).alias("term")).groupBy("term").count()
+    return words.union(counts.join(shared.where(F.col("count") >= _WORDS_PER_STEM), "term", "left_semi"))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents each word and each stem occurs."""
     for batch in batches:
         clean, toxic = Counter(), Counter()
         for text, label in zip(batch["text"].cast(pa.binary()), batch["label"].to_pylist()):
@@ -136,12 +146,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms} | counts)
 
 
-def _weight(toxic: Column, clean: Column, chance: float, min_precision: float) -> Column:
-    """How far the Wilson lower bound of a term's precision lies above chance, from 0 to 1."""
-    total, z = toxic + clean, _CONFIDENCE_DEVIATIONS
-    at_least = (toxic + z * z / 2 - z * F.sqrt(toxic * clean / total + z * z / 4)) / (total + z * z)
-    above_chance = F.greatest(F.lit(0.0), (at_least - chance) / (1 - chance))
-    return F.when((toxic > 1) & (toxic >= min_precision * total), above_chance).otherwise(0.0)
+def _weight(toxic: Column, clean: Column, chance: float) -> Column:
+    """The probability that a term marks abuse, against its falling into toxic documents by `chance`."""
+    marked = _MARKER_ODDS * chance / (_MARKER_ODDS * chance + 1 - chance)
+    log_odds = toxic * math.log(marked / chance) + clean * math.log((1 - marked) / (1 - chance))
+    probability = 1 / (1 + _TERMS_PER_MARKER * F.exp(-log_odds))
+    return F.when(probability >= _LEAST_WEIGHT, probability).otherwise(0.0)
 
 
 def _calibrate(
