@@ -22,6 +22,8 @@ from gradelens.settings import SEED, StudySettings
 
 MAX_DEPTH = 10
 _BINS = 1024
+# Keeps rounding errors from ruling out a bin that ties with the best cut.
+_COST_MARGIN = 1 + 1e-9
 
 
 def fit_tree(
@@ -36,8 +38,8 @@ def fit_tree(
     """Grow one tree per group of complete rows, all in the same pass per level.
 
     Gives `node_id`, `depth`, `feature` and `threshold` (null in leaves), the exact `n_samples`, `n_positive`
-    and `n_negative`, `impurity` and `prediction`. Ordinary groups try every midpoint between two values. Hot
-    ones try those between 1,024 quantile bins, which the unique `key` and the seed make reproducible.
+    and `n_negative`, `impurity` and `prediction`. Every split is the best of all midpoints between two values,
+    at any size. In hot groups, quantile bins drawn by `key` and `seed` only rule out where it cannot lie.
     """
     if not 1 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {max_depth}")
@@ -108,30 +110,49 @@ def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence
     return routed
 
 
-def _candidate_cuts(points: DataFrame, bins: Mapping[str, str], node: Sequence[str]) -> DataFrame:
-    """For a cut after each occupied bin of each node and feature: the counts to its left and in the whole node."""
-    entries = [
+def _candidate_cuts(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """For a cut after each value that may be its node's best: the counts to its left and in the whole node."""
+    line = [*by, "node_id", "axis"]
+    fields = [
         F.struct(F.lit(axis).alias("axis"), F.col(bins[name]).alias("bin"), F.col(name).alias("value"))
         for axis, name in enumerate(bins)
     ]
-    histogram = (
-        points.select(*node, "label", F.inline(F.array(*entries)))
-        .groupBy(*node, "axis", "bin")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("label").alias("positives"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
+    entries = points.select(*by, "node_id", "label", F.inline(F.array(*fields)))
+    whole = Window.partitionBy(*line).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"n_samples": F.sum("rows").over(whole), "n_positive": F.sum("positives").over(whole)}
+    cuts = _cuts_after_each("bin", entries, line).withColumns(totals)
+    if all(name == column for name, column in bins.items()):
+        return cuts
+
+    opened = _promising_bins(cuts, by)
+    if by:
+        opened = keep(opened, by)
+        inside = attach(entries, opened, [*line, "bin"], sizes=opened)
+    else:
+        # One tree has a bounded number of bins.
+        inside = entries.join(F.broadcast(opened), [*line, "bin"])
+    inner = _cuts_after_each("value", inside, opened.columns)
+    return inner.withColumns(
+        {
+            "left_samples": F.col("samples_before") + F.col("left_samples"),
+            "left_positive": F.col("positive_before") + F.col("left_positive"),
+            "next_low": F.coalesce("next_low", "next_bin_low"),
+        }
     )
 
-    along = Window.partitionBy(*node, "axis").orderBy("bin")
+
+def _cuts_after_each(unit: str, entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Count the labels per `unit`, and add their running totals and the lowest value of the next unit."""
+    histogram = entries.groupBy(*within, unit).agg(
+        F.count("*").alias("rows"),
+        F.sum("label").alias("positives"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    along = Window.partitionBy(*within).orderBy(unit)
     up_to_here = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {
-            "n_samples": F.sum("rows").over(whole),
-            "n_positive": F.sum("positives").over(whole),
             "left_samples": F.sum("rows").over(up_to_here),
             "left_positive": F.sum("positives").over(up_to_here),
             "next_low": F.lead("low").over(along),
@@ -139,27 +160,52 @@ def _candidate_cuts(points: DataFrame, bins: Mapping[str, str], node: Sequence[s
     )
 
 
+def _promising_bins(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The bins in which a cut could match the best one between bins, and the last ones, so that no node is lost.
+
+    Impurity is concave, so no cut inside a bin beats sending each of its classes wholly to one side.
+    """
+    rows, positives, is_last = F.col("rows"), F.col("positives"), F.col("next_low").isNull()
+    left_n, left_positives = F.col("left_samples"), F.col("left_positive")
+    sent_right = [(0, 0), (positives, positives), (rows - positives, 0), (rows, positives)]
+    least_cost = F.least(*(_cost(left_n - moved, left_positives - of_them) for moved, of_them in sent_right))
+    best_cost = F.min(_cost(left_n, left_positives)).over(Window.partitionBy(*by, "node_id", "axis"))
+    promising = is_last | (_is_impure() & (least_cost <= best_cost * _COST_MARGIN))
+    return cuts.withColumn("promising", promising).where("promising").select(
+        *by,
+        "node_id",
+        "axis",
+        "bin",
+        "n_samples",
+        "n_positive",
+        rows.alias("count"),
+        (left_n - rows).alias("samples_before"),
+        (left_positives - positives).alias("positive_before"),
+        F.col("next_low").alias("next_bin_low"),
+    )
+
+
 def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """Each occupied node's counts and its best split, if it is impure and its rows differ."""
-    node = [*by, "node_id"]
-    n, positives = F.col("n_samples"), F.col("n_positive")
-    left_n, left_positives = F.col("left_samples"), F.col("left_positive")
-    cost = _gini_mass(left_n, left_positives) + _gini_mass(n - left_n, positives - left_positives)
-    splittable = F.col("next_low").isNotNull() & (positives > 0) & (positives < n)
+    node = [*by, "node_id", "n_samples", "n_positive"]
+    left = F.col("left_samples"), F.col("left_positive")
     # Between neighbouring doubles the midpoint may round up to the value that belongs on the right.
     midpoint = F.col("high") / 2 + F.col("next_low") / 2
-    threshold = F.when(midpoint < F.col("next_low"), midpoint).otherwise(F.col("high"))
-    split = F.when(splittable, F.struct(cost, "axis", threshold.alias("threshold"), left_n, left_positives))
-    best = _candidate_cuts(points, bins, node).groupBy(*node, n, positives).agg(F.min(split).alias("split"))
-    return best.select(
-        *node,
-        n,
-        positives,
-        F.get(F.lit(list(bins)), F.col("split.axis")).alias("feature"),
-        "split.threshold",
-        "split.left_samples",
-        "split.left_positive",
-    )
+    threshold = F.when(midpoint < F.col("next_low"), midpoint).otherwise(F.col("high")).alias("threshold")
+    split = F.when(F.col("next_low").isNotNull() & _is_impure(), F.struct(_cost(*left), "axis", threshold, *left))
+    best = _candidate_cuts(points, bins, by).groupBy(*node).agg(F.min(split).alias("split"))
+    feature = F.get(F.lit(list(bins)), F.col("split.axis")).alias("feature")
+    return best.select(*node, feature, "split.threshold", "split.left_samples", "split.left_positive")
+
+
+def _is_impure() -> Column:
+    return (F.col("n_positive") > 0) & (F.col("n_positive") < F.col("n_samples"))
+
+
+def _cost(left_n: Column, left_positives: Column) -> Column:
+    """The impurity left by a cut of a node; null if one side is empty."""
+    right_n, right_positives = F.col("n_samples") - left_n, F.col("n_positive") - left_positives
+    return _gini_mass(left_n, left_positives) + _gini_mass(right_n, right_positives)
 
 
 def _gini_mass(n: Column, positives: Column) -> Column:
