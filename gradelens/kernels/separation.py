@@ -1,49 +1,125 @@
-"""The mean silhouette (Rousseeuw, 1987) of a bounded set of weighted cells."""
+"""Silhouettes (Rousseeuw, 1987) of weighted cells, with a bound on their distance from those of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from gradelens.kernels.lloyd import squared_distances
 
 _BLOCK_DISTANCES = 2**16
-# The mean distance between two random points of a square, relative to the root of its spread.
-_MEAN_DISTANCE_IN_CELL = 1.277
 
 
-def mean_silhouettes(
-    points: np.ndarray, weights: np.ndarray, spreads: np.ndarray, labelings: Sequence[np.ndarray]
-) -> list[float | None]:
-    """One score for each way of labelling the cells; None where there is only one cluster.
+class Cells(NamedTuple):
+    """The mean, number, mean squared distance to that mean, and greatest distance apart, of each cell's rows."""
 
-    Exact when no cell has a spread. Otherwise the spread across the line between two cells is added to their
-    squared distance, which accounts for it to second order.
-    """
+    points: np.ndarray
+    weights: np.ndarray
+    spreads: np.ndarray
+    widths: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> Cells:
+        return Cells(*(values[which] for values in self))
+
+
+def exact_silhouettes(points: np.ndarray, weights: np.ndarray, labelings: Sequence[np.ndarray]) -> list[float | None]:
+    """The mean score of a few weighted points under each labelling, from shared distances; None for one cluster."""
     memberships = [labels[:, None] == np.unique(labels) for labels in labelings]
     masses = np.hstack(memberships) * weights[:, None]
-    across = spreads * (1 - 1 / max(points.shape[1], 2))
-    step = max(1, _BLOCK_DISTANCES // len(points))
-    totals = np.empty(masses.shape)
-    for start in range(0, len(points), step):
-        block = slice(start, start + step)
-        totals[block] = np.sqrt(squared_distances(points, points[block]) + across[block, None] + across) @ masses
-    # The formula above holds between different cells. Within one, put the mean distance in its place.
-    totals += (_MEAN_DISTANCE_IN_CELL * np.sqrt(spreads) - np.sqrt(2 * across))[:, None] * masses
-
-    ends = np.cumsum([members.shape[1] for members in memberships])
-    return [_mean_score(*pair, weights) for pair in zip(np.hsplit(totals, ends[:-1]), memberships)]
-
-
-def _mean_score(totals: np.ndarray, members: np.ndarray, weights: np.ndarray) -> float | None:
-    """`totals` holds each cell's summed distance to the rows of each cluster."""
-    if members.shape[1] < 2:
-        return None
-    sizes = weights @ members
-    companions = members @ sizes - 1
-    within = totals[members] / np.maximum(companions, 1)
-    between = np.where(members, np.inf, totals / sizes).min(axis=1)
+    blocks = _blocks(len(points), len(points))
+    totals = np.vstack([np.sqrt(squared_distances(points, points[block])) @ masses for block in blocks])
+
+    def mean_score(sums: np.ndarray, members: np.ndarray) -> float:
+        sizes = weights @ members
+        companions = members @ sizes - 1
+        within, between = sums[members] / np.maximum(companions, 1), np.where(members, np.inf, sums / sizes).min(axis=1)
+        return float(np.average(_scores(within, between) * (companions > 0), weights=weights))
+
+    by_labelling = zip(np.hsplit(totals, np.cumsum([members.shape[1] for members in memberships])), memberships)
+    return [mean_score(sums, members) if members.shape[1] > 1 else None for sums, members in by_labelling]
+
+
+def bounded_total(cells: Cells, labels: np.ndarray, scored: np.ndarray) -> tuple[float, float]:
+    """The summed score of the rows in the `scored` cells, and a bound on its error that is 0 if no cell has a spread.
+
+    There must be two clusters or more. A cell is measured only against its own and those that could be nearest.
+    """
+    order = np.argsort(labels, kind="stable")
+    members = np.split(order, np.unique(labels[order], return_index=True)[1][1:])
+    clusters = [cells.take(rows) for rows in members]
+    centres = np.array([np.average(one.points, axis=0, weights=one.weights) for one in clusters])
+    scatter = (np.square(one.points - centre).sum(axis=1) + one.spreads for one, centre in zip(clusters, centres))
+    variances = np.array([np.average(squares, weights=one.weights) for squares, one in zip(scatter, clusters)])
+
+    total = error = 0.0
+    for own, rows in enumerate(members):
+        rows = rows[scored[rows]] if clusters[own].weights.sum() > 1 else rows[:0]
+        for block in _blocks(len(rows), len(clusters)):
+            some = cells.take(rows[block])
+            measured = _could_be_nearest(some, own, centres, variances)
+            low, high = np.full((2, len(clusters), len(some.points)), np.inf)
+            for other in np.flatnonzero(measured.any(axis=1)):
+                near = measured[other]
+                low[other, near], high[other, near] = _mean_distance_limits(some.take(near), clusters[other])
+            size = clusters[own].weights.sum()
+            scores, errors = _bounded_scores(some, _mean_distance_limits(some, clusters[own]), low, high, size)
+            total, error = total + scores @ some.weights, error + errors @ some.weights
+    return total, error
+
+
+def _blocks(count: int, partners: int) -> Iterator[slice]:
+    step = max(1, _BLOCK_DISTANCES // partners)
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def _scores(within: np.ndarray, between: np.ndarray) -> np.ndarray:
     larger = np.maximum(within, between)
-    scores = np.divide(between - within, larger, out=np.zeros(len(larger)), where=(companions > 0) & (larger > 0))
-    return float(np.average(scores, weights=weights))
+    return np.divide(between - within, larger, out=np.zeros(len(larger)), where=larger > 0)
+
+
+def _could_be_nearest(some: Cells, own: int, centres: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """A mean distance to a cluster lies between the distance to its centre and the root mean square distance."""
+    squares = squared_distances(some.points, centres)
+    squares[own] = np.inf
+    return np.sqrt(squares) <= np.sqrt(squares + variances[:, None]).min(axis=0) + 2 * some.widths
+
+
+def _mean_distance_limits(some: Cells, cluster: Cells) -> np.ndarray:
+    """The same two limits, cell by cell, for the mean distance from each cell's rows to the cluster's."""
+    shares, limits = cluster.weights / cluster.weights.sum(), np.empty((2, len(some.points)))
+    is_exact = not (some.spreads.any() or cluster.spreads.any())
+    for block in _blocks(len(some.points), len(shares)):
+        squares = squared_distances(cluster.points, some.points[block])
+        limits[:, block] = np.sqrt(squares) @ shares
+        if not is_exact:
+            limits[1, block] = np.sqrt(squares + cluster.spreads + some.spreads[block, None]) @ shares
+    return limits
+
+
+def _bounded_scores(
+    some: Cells, own_limits: np.ndarray, low: np.ndarray, high: np.ndarray, own_size: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's score at the middle of its limits, and how far the mean score of its rows can be from it.
+
+    A mean distance changes no faster than the point it is taken from, so within a cell its variance is at most the
+    spread. That bounds the two effects which the limits leave out: rows for which another cluster is nearest
+    (Scarf, 1958), and the curvature of the score, which is greater where the score can change sign.
+    """
+    without_itself = own_size / (own_size - 1)
+    within_low, within_high = own_limits * without_itself
+    nearest = high.argmin(axis=0), np.arange(high.shape[1])
+    is_rival = np.isfinite(low)
+    is_rival[nearest] = False
+    lead = np.where(is_rival, low - high[nearest], 0)
+    overtaken = (is_rival * (np.sqrt(lead**2 + 4 * some.spreads) - lead)).sum(axis=0) / 2
+
+    within, between = (within_low + within_high) / 2, (low[nearest] + high[nearest]) / 2
+    scores = _scores(within, between)
+    lowest, highest = _scores(within_high, np.maximum(low[nearest] - overtaken, 0)), _scores(within_low, high[nearest])
+    larger = np.maximum(within_low, low[nearest] - overtaken)
+    keeps_sign = np.maximum(low[nearest] - overtaken - within_high, within_low - high[nearest]) > 3 * some.widths
+    variance = np.where(keeps_sign, 2, 9) * some.spreads * without_itself**2
+    curvature = np.divide(variance, larger**2, out=2.0 * (variance > 0), where=larger**2 > variance / 2)
+    return scores, np.maximum(scores - lowest, highest - scores) + curvature

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import never_null
 from gradelens.kernels.lloyd import best_centres, squared_distances
-from gradelens.kernels.separation import mean_silhouettes
+from gradelens.kernels.separation import exact_silhouettes
 from gradelens.operators.silhouette import silhouette
 from gradelens.plans.condensing import condense
 from gradelens.plans.groups import Solver, solve_groups, union_all
@@ -63,7 +63,7 @@ def fit_kmeans(
         finished.append(models.where("converged"))
         models = keep(_iterate(df, features, pending, by, max(ks)), by)
     fitted = union_all([*finished, models]).drop("converged")
-    return _rescored(df, features, fitted, by, max(ks)) if with_silhouette else fitted.drop("silhouette")
+    return _scored(df, features, fitted, by, max(ks)) if with_silhouette else fitted.drop("silhouette")
 
 
 def sweep_k(
@@ -137,16 +137,20 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
 
     def search(cells: dict[str, np.ndarray]) -> list[dict]:
         # Sorting and dropping the last digits make the search independent of how the table was partitioned.
-        points = np.column_stack([cells[name] for name in features]).round(13)
+        # The digits stay if a far outlier has squeezed all differences into them.
+        points, needed = np.column_stack([cells[name] for name in features]), max(ks) + with_silhouette
+        if len(np.unique(points.round(13), axis=0)) >= needed:
+            points = points.round(13)
+        elif len(np.unique(points, axis=0)) < needed:
+            return []
         order = np.lexsort([*points.T, cells["cell"]])
         points, weights, spreads = points[order], cells["count"][order].astype(float), cells["spread"][order]
-        if len(np.unique(points, axis=0)) < max(ks) + with_silhouette:
-            return []
 
         fits = best_centres(points, weights, spreads, ks, MAX_ITERATIONS, seed)
         distances = [squared_distances(points, centres) for centres in fits]
         labelings = [to_centres.argmin(axis=0) for to_centres in distances]
-        scores = mean_silhouettes(points, weights, spreads, labelings) if with_silhouette else [None] * len(ks)
+        are_rows = not cells["cell"].any()
+        scores = exact_silhouettes(points, weights, labelings) if with_silhouette and are_rows else [None] * len(ks)
         shared = {"n": int(weights.sum()), "converged": not spreads.any()}
         return [
             shared
@@ -169,10 +173,7 @@ def _assign_under_each(
 
 
 def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
-    """One of Lloyd's iterations for all models in a single pass.
-
-    Converged models stay as they are. The others move their centres, which makes their silhouette unknown.
-    """
+    """One of Lloyd's iterations for all models in a single pass. Converged models stay as they are."""
     keys = [*by, "k"]
     totals = cluster_totals(_assign_under_each(df, features, models, by, most), features, keys)
     measured = totals.groupBy(*keys).agg(
@@ -187,19 +188,18 @@ def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequ
     moved = F.transform(current, lambda centre, cluster: F.coalesce(F.col("_means")[cluster], centre))
     converged = F.array_max(F.zip_with(current, moved, distance)) <= CENTRE_TOLERANCE
     following = F.when(converged, current).otherwise(F.sort_array(moved))
-    updates = {"converged": converged, "silhouette": F.when(converged, F.col("silhouette"))}
-    updates |= {f"{name}_centres": following[name] for name in features}
+    updates = {"converged": converged} | {f"{name}_centres": following[name] for name in features}
     return combine(models.drop("inertia"), measured, keys).withColumns(updates).drop("_means")
 
 
-def _rescored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
-    """Fill in the silhouettes that became unknown."""
+def _scored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
+    """Fill in the silhouettes of the groups that were too large to be scored in the search's own task."""
     keys, unknown = [*by, "k"], F.col("silhouette").isNull()
-    stale = models.where(unknown).drop("silhouette")
-    if stale.isEmpty():
+    unscored = models.where(unknown).drop("silhouette")
+    if unscored.isEmpty():
         return models
-    scores = silhouette(_assign_under_each(df, features, stale, by, most), features, "cluster", keys, most)
-    return keep(models.where(~unknown).unionByName(combine(stale, scores.select(*keys, "silhouette"), keys)), by)
+    scores = silhouette(_assign_under_each(df, features, unscored, by, most), features, "cluster", keys)
+    return keep(models.where(~unknown).unionByName(combine(unscored, scores.select(*keys, "silhouette"), keys)), by)
 
 
 def _zipped_centres(features: Sequence[str]) -> Column:

@@ -11,37 +11,62 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.kernels.separation import mean_silhouettes
-from gradelens.plans.condensing import EXACT_ROWS, condense
-from gradelens.plans.groups import solve_groups
+from gradelens.kernels.separation import Cells, bounded_total
+from gradelens.plans.condensing import condense
+from gradelens.plans.expansion import unroll
+from gradelens.plans.groups import solve_groups, split_on, union_all
+from gradelens.plans.limits import task_count
+from gradelens.plans.lineage import keep, materialize
+from gradelens.plans.lookup import attach
 
-_USUAL_CLUSTERS = 8
-_CELLS_PER_CLUSTER = 1600
-_LEAST_CELLS = 200
+TOLERANCE = 0.01
+
+_FIRST_CELLS_PER_CLUSTER = 3000
+_REFINEMENTS = 6
+_CELLS_PER_TASK = 1000
 
 
 def silhouette(
-    df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), most_clusters: int = _USUAL_CLUSTERS
+    df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), tolerance: float = TOLERANCE
 ) -> DataFrame:
     """`n`, `n_clusters` and the mean `silhouette` of all rows; null with fewer than two clusters.
 
-    Exact where no cluster has more than 2,500 rows. Larger clusters are condensed, which keeps the work linear
-    in the rows and the error around 0.001. If a group may have over eight clusters, say so in `most_clusters`:
-    they are then condensed further, for an error around 0.003. Features must be finite and standardized, and no
-    cluster null.
+    Large clusters are condensed into cells, which keeps the work linear in the rows. The result carries a proven
+    `error_bound`, and a group is condensed more finely until that is within `tolerance`. Clusters of up to 2,500
+    rows are not condensed, and add no error. Features must be finite and standardized, and no cluster null.
     """
-    names = list(features)
-
-    def score(cells: dict[str, np.ndarray]) -> list[dict]:
-        points, labels = np.column_stack([cells[name] for name in names]), cells[cluster]
-        [mean] = mean_silhouettes(points, cells["count"].astype(float), cells["spread"], [labels])
-        return [{"n": int(cells["count"].sum()), "n_clusters": len(np.unique(labels)), "silhouette": mean}]
-
-    detail = _USUAL_CLUSTERS / max(most_clusters, _USUAL_CLUSTERS)
-    budget, exact_rows = (max(int(full * detail), _LEAST_CELLS) for full in (_CELLS_PER_CLUSTER, EXACT_ROWS))
-    cells = condense(df, features, [*by, cluster], budget, exact_rows)
-    scores = solve_groups(cells, by, score, "n BIGINT, n_clusters INT, silhouette DOUBLE")
-    if by:
-        return scores
-    one_row_even_if_empty = scores.agg(*(F.max(name).alias(name) for name in scores.columns))
-    return one_row_even_if_empty.fillna(0, ["n", "n_clusters"])
+    finished = []
+    for refinement in range(_REFINEMENTS):
+        cells = materialize(condense(df, features, [*by, cluster], _FIRST_CELLS_PER_CLUSTER * 4**refinement))
+        scores = keep(_score_cells(cells, list(features), cluster, by), by)
+        too_rough = scores.where(F.col("error_bound") > tolerance)
+        finished.append(scores.where(F.col("error_bound") <= tolerance))
+        if too_rough.isEmpty():
+            return union_all(finished)
+        df, _ = split_on(df, too_rough.withColumnRenamed("n", "count"), by)
+    raise ValueError(f"the silhouette could not be bounded within {tolerance}; allow a larger error")
+
+
+def _score_cells(cells: DataFrame, features: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
+    """Deal each group's cells to tasks. A task scores its own against a copy of all the group's cells."""
+
+    def score(group: dict[str, np.ndarray]) -> list[dict]:
+        points, scored = np.column_stack([group[name] for name in features]), group["_scored"]
+        all_cells = Cells(points, group["count"].astype(float), group["spread"], group["width"])
+        n_clusters = len(np.unique(group[cluster]))
+        total, error = bounded_total(all_cells, group[cluster], scored) if n_clusters > 1 else (None, 0.0)
+        return [{"n": int(group["count"][scored].sum()), "n_clusters": n_clusters, "total": total, "error": error}]
+
+    tasks = F.least(F.ceil(F.col("count") / _CELLS_PER_TASK), F.lit(task_count(cells.sparkSession)))
+    sizes = keep(cells.groupBy(*by).count(), by)
+    sized = attach(cells, sizes.select(*by, tasks.alias("_tasks")), by, sizes=sizes)
+    copies = unroll(sized, "_task", 1, F.col("_tasks"))
+    dealt = copies.withColumn("_scored", F.pmod(F.hash("cell", *features), "_tasks") + 1 == F.col("_task"))
+    parts = solve_groups(dealt, [*by, "_task"], score, "n BIGINT, n_clusters INT, total DOUBLE, error DOUBLE")
+    scores = parts.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.max("n_clusters").alias("n_clusters"),
+        (F.sum("total") / F.sum("n")).alias("silhouette"),
+        (F.sum("error") / F.sum("n")).alias("error_bound"),
+    )
+    return scores.fillna(0, ["n", "n_clusters", "error_bound"])

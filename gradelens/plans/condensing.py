@@ -27,19 +27,18 @@ _LEAST_FILL = 0.01
 _GRID_OFFSET = 0.3819660112501051
 
 
-def condense(
-    df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int, exact_rows: int = EXACT_ROWS
-) -> DataFrame:
+def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int) -> DataFrame:
     """Reduce each group to about `cells` cells per pass. The features must be finite and on a common scale.
 
-    A cell has an id `cell`, the mean of each feature, the `count` of its rows, and their mean squared
-    distance to that mean as `spread`. Rows kept as they are have id 0.
+    A cell has an id `cell`, the mean of each feature, the `count` of its rows, their mean squared distance
+    to that mean as `spread`, and the diagonal of the box around them as `width`. Rows kept as they are have id 0.
     """
     rows = df.select(*by, *features, F.lit(0).cast("bigint").alias("cell"))
-    boxes = rows.groupBy(*by).agg(*_cell_aggregates(features)).where(F.col("count") > exact_rows)
-    crowded = keep(boxes.withColumn("total", F.col("count")), by)
-    _, small = split_on(rows, crowded, by)
-    parts = [small.withColumns({"count": F.lit(1).cast("bigint"), "spread": F.lit(0.0)})]
+    boxes = keep(rows.groupBy(*by).agg(*_cell_aggregates(features)).withColumn("total", F.col("count")), by)
+    crowded = boxes.where(F.col("count") > EXACT_ROWS)
+    none_is_small = boxes.where(F.col("count") <= EXACT_ROWS).isEmpty()
+    small = rows.where(F.lit(False)) if none_is_small else split_on(rows, crowded, by)[1]
+    parts = [small.withColumns({"count": F.lit(1).cast("bigint"), "spread": F.lit(0.0), "width": F.lit(0.0)})]
 
     keys = list(by)
     while not crowded.isEmpty():
@@ -54,7 +53,8 @@ def condense(
 
 
 def _cell_aggregates(features: Sequence[str]) -> list[Column]:
-    aggregates = [F.count("*").alias("count"), sum(F.var_pop(name) for name in features).alias("spread")]
+    width = F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features)).alias("width")
+    aggregates = [F.count("*").alias("count"), sum(F.var_pop(name) for name in features).alias("spread"), width]
     for name in features:
         extent = F.max(name) - F.min(name)
         aggregates += [F.avg(name).alias(name), F.min(name).alias(f"{name}_low"), extent.alias(f"{name}_extent")]

@@ -67,7 +67,7 @@ def silhouette_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the anchors' clusters are separated."""
     pupils = complete_rows(read_table(spark, sf_dir, "students"), MEASURES)
     anchors = _anchors(spark, sf_dir)
-    score = silhouette(anchors.assign(pupils), SCALED_MEASURES, "anchor_id", most_clusters=len(anchors.ids)).drop("n")
+    score = silhouette(anchors.assign(pupils), SCALED_MEASURES, "anchor_id").drop("n", "error_bound")
     return combine(pupils.agg(F.count("*").alias("n")), score, [])
 
 

@@ -101,7 +101,7 @@ def school_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
 def school_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How clearly grade and attendance separate the two majors in each school."""
     scaled = standardized_rows(labelled(_pupils(spark, sf_dir)), MEASURES)
-    return silhouette(scaled, SCALED_MEASURES, "label", BY_SCHOOL).drop("n_clusters")
+    return silhouette(scaled, SCALED_MEASURES, "label", BY_SCHOOL).drop("n_clusters", "error_bound")
 
 
 def school_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:

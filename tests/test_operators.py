@@ -22,6 +22,8 @@ from gradelens.operators.quantiles import fit_quantiles, table_quantiles
 from gradelens.operators.scaling import fit_scaler, inverse_standardize, standardize, standardized_rows
 from gradelens.operators.silhouette import silhouette
 from gradelens.operators.tree import fit_tree, predict_tree
+from gradelens.plans.groups import solve_groups
+from gradelens.plans.limits import HOT_GROUP_ROWS
 from tests.support import naive
 from tests.support.frames import AS_IF_HUGE, assert_same_rows, columns, frame, only_row, records, session_settings
 
@@ -241,9 +243,35 @@ class TestClusters:
     def test_the_silhouette_of_many_clusters(self, spark, random):
         cloud = random.standard_t(5, (15_000, 2))
         labels = naive.distances(cloud, cloud[:40]).argmin(axis=1)
-        found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label", most_clusters=100))
+        found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label"))
         assert found["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.003)
 
+    def test_a_hundred_clusters_are_scored_exactly_by_all_tasks(self, spark, random, monkeypatch):
+        cloud, dealt = random.normal(size=(12_000, 2)), []
+        labels = naive.distances(cloud, cloud[:100]).argmin(axis=1)
+
+        def watched(cells, *arguments):
+            dealt.append(cells.where("_scored").groupBy("_task").count().toPandas()["count"])
+            return solve_groups(cells, *arguments)
+
+        monkeypatch.setattr("gradelens.operators.silhouette.solve_groups", watched)
+        found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label"))
+        assert (found["silhouette"], found["error_bound"]) == (pytest.approx(naive.silhouette(cloud, labels)), 0)
+        assert len(dealt[0]) == 8 and dealt[0].max() < 1700
+
+    def test_coarse_cells_stay_within_their_bound_and_are_refined_until_it_is_met(self, spark, random, monkeypatch):
+        monkeypatch.setattr("gradelens.operators.silhouette._FIRST_CELLS_PER_CLUSTER", 64)
+        labels = random.integers(0, 3, 9000)
+        cloud = random.standard_t(4, (9000, 2)) + np.array([[0, 0], [2, 0], [1, 2]])[labels]
+        rows, true = cloud_frame(spark, cloud, label=labels), naive.silhouette(cloud, labels)
+        rough, fine = (only_row(silhouette(rows, ["a", "b"], "label", tolerance=limit)) for limit in (5, 0.01))
+        assert rough["error_bound"] > 0.01 >= fine["error_bound"]
+        assert all(abs(found["silhouette"] - true) <= found["error_bound"] for found in (rough, fine))
+
+    def test_an_absurd_value_does_not_hide_that_the_others_differ(self, spark):
+        rows = standardized_rows(columns(spark, a=[*np.linspace(0, 20, 5000), 1e18], b=[1.0] * 5001), ["a", "b"])
+        assert kmeans.sweep_k(rows, ["a_z", "b_z"]).count() == 7
+
     def test_many_anchors(self, spark, random):
         cloud, places = naive.standardize(random.normal(size=(300, 2))), random.normal(size=(60, 2))
         rows, table = cloud_frame(spark, cloud), cloud_frame(spark, places).withColumnRenamed("id", "anchor_id")
@@ -319,7 +347,23 @@ class TestClassification:
             wanted = [(len(leaf), leaf.sum()) for leaf in greedy]
             assert sorted(zip(leaves.n_samples, leaves.n_positive)) == sorted(wanted)
 
-    def test_a_binned_tree_finds_sharp_boundaries_in_a_large_table(self, spark, random):
+    def test_a_near_tie_at_the_root_is_decided_as_the_exhaustive_search_does(self, spark):
+        random = np.random.default_rng(8)
+        cloud = np.column_stack([random.uniform(0, 20, 20_000), random.uniform(50, 100, 20_000)])
+        labels = ((cloud[:, 0] > 10) ^ (cloud[:, 1] > 75) ^ (random.random(20_000) < 0.1)) * 1
+        leaves = fit_tree(cloud_frame(spark, cloud, label=labels), ["a", "b"], "id").where("feature IS NULL").collect()
+        wanted = [(len(leaf), leaf.sum()) for leaf in naive.greedy_leaves(cloud, labels)]
+        assert sorted((leaf.n_samples, leaf.n_positive) for leaf in leaves) == sorted(wanted)
+
+    def test_a_group_gets_the_same_tree_whether_or_not_it_is_hot(self, spark, random):
+        cloud = np.column_stack([random.normal(size=9000), random.normal(size=9000).round(1).clip(max=1)])
+        labels = (cloud.sum(axis=1) > random.normal(size=9000)) * 1
+        rows = cloud_frame(spark, cloud, label=labels, group=np.digitize(np.arange(9000), [30, 500]))
+        as_ordinary = records(fit_tree(rows, ["a", "b"], "id", by=["group"]))
+        with session_settings(spark, {HOT_GROUP_ROWS: "40"}):
+            assert_same_rows(fit_tree(rows, ["a", "b"], "id", by=["group"]), as_ordinary, tolerance=0)
+
+    def test_a_tree_finds_sharp_boundaries_in_a_large_table(self, spark, random):
         cloud = random.lognormal(0, 3, (60_000, 2))
         rows = cloud_frame(spark, cloud, label=((cloud > 0.1) & (cloud < 30)).all(axis=1) * 1)
         tree = fit_tree(rows.where("id <= 40000"), ["a", "b"], "id")
