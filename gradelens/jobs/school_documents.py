@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import MARGIN
 from gradelens.operators.descriptive import fit_moments
 from gradelens.operators.outliers import flag_outliers, with_z_threshold
-from gradelens.plans.expansion import unroll
-from gradelens.plans.lookup import attach
 from gradelens.pupils import GRADE, SCHOOL_ID, STUDENT_ID
 from gradelens.sources.json_files import export_json, read_json
 
@@ -22,35 +20,24 @@ DOCUMENT_SCHEMA = """
         students: ARRAY<STRUCT<student_id: STRING, average_grade: DOUBLE, z_score: DOUBLE, type_z: STRING>>
     >
 """
-# At most a quarter of any values lie over two deviations from their mean, so this bounds a document's list.
-PUPILS_PER_DOCUMENT = 4_000_000
 
 
-def write_school_documents(
-    students: DataFrame, schools: DataFrame, folder: str, pupils_per_document: int = PUPILS_PER_DOCUMENT
-) -> str:
-    """Publish a document of `DOCUMENT_SCHEMA` for every school, also for one without grades.
+def write_school_documents(students: DataFrame, schools: DataFrame, folder: str) -> str:
+    """Publish exactly one document of `DOCUMENT_SCHEMA` for every school, also for one without grades.
 
-    Outliers are listed in full. A school with more than `pupils_per_document` grades has its list divided among
-    several documents, which repeat its statistics, so that no task has to hold the whole list.
+    A document lists all its school's outliers, so one task has to hold them. For schools of many millions of
+    pupils, use the univariate report per school, which keeps its lists as tables.
     """
     by = [SCHOOL_ID]
     moments = fit_moments(students, GRADE, by)
-    page_count = F.greatest(F.ceil(F.col("n") / pupils_per_document), F.lit(1))
-    headers = schools.select(*by, "school_name").join(moments, by, "left").withColumn("pages", page_count)
-
     flagged = flag_outliers(students, GRADE, with_z_threshold(moments), by, z_margin=MARGIN)
-    sizes = moments.withColumnRenamed("n", "count")
-    lists = (
-        attach(flagged.where(F.col("type_z").isNotNull()), headers.select(*by, "pages"), by, sizes=sizes)
-        .groupBy(*by, (F.pmod(F.xxhash64(STUDENT_ID), "pages") + 1).alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct(STUDENT_ID, GRADE, "z_score", "type_z"))).alias("students"))
-    )
+    entries = F.sort_array(F.collect_list(F.struct(STUDENT_ID, GRADE, "z_score", "type_z")))
+    lists = flagged.where(F.col("type_z").isNotNull()).groupBy(*by).agg(entries.alias("students"))
 
     listed = F.coalesce("students", F.array())
     statistics = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "mean", "std_dev")
     detection = F.struct(F.array_size(listed).cast("bigint").alias("n_outliers"), listed.alias("students"))
-    documents = unroll(headers, "page", 1, F.col("pages")).join(lists, [*by, "page"], "left")
+    documents = schools.select(*by, "school_name").join(moments, by, "left").join(lists, by, "left")
     sections = statistics.alias("descriptive_statistics"), detection.alias("zscore_detection")
     return export_json(documents.select(*by, "school_name", *sections), folder)
 

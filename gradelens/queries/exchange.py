@@ -40,10 +40,8 @@ def json_report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "school-documents")
     write_school_documents(read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "schools"), folder)
     documents = read_school_documents(spark, folder).select("*", "descriptive_statistics.*", "zscore_detection.*")
-    return documents.groupBy(SCHOOL_ID, "school_name", "n", "mean", "std_dev").agg(
-        F.sum("n_outliers").alias("n_outliers"),
-        F.sort_array(F.flatten(F.collect_list("students.student_id"))).alias("outlier_ids"),
-    )
+    outlier_ids = F.col("students.student_id").alias("outlier_ids")
+    return documents.select(SCHOOL_ID, "school_name", "n", "mean", "std_dev", "n_outliers", outlier_ids)
 
 
 def json_report_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
