@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gradelens.operators.preparation import null_non_finite
+from gradelens.sources.csv_lines import MISSING_TOKENS
 from gradelens.sources.editions import Editions, is_published, resolve
 
 # RFC 4180 quoting with spaces kept. Spark's defaults escape with a backslash and trim on writing.
@@ -37,12 +39,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     """Read an export, or any headed CSV files. Without a schema, types are inferred in an extra pass.
 
     The schema's columns are found by name and the others are ignored. A missing column, files with different
-    headers, and a value that does not fit its type are errors. Files from elsewhere are split among tasks,
-    unless their values may hold line breaks (`multi_line`).
+    headers, and a value that does not fit its type are errors. Files from elsewhere may mark missing values
+    with any of MISSING_TOKENS, and are split among tasks unless their values may hold line breaks (`multi_line`).
     """
     location = resolve(spark, path)
     options = _DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
-    if is_published(spark, location):
+    if is_export := is_published(spark, location):
         # An export's line ending is known. Guessing it would also rewrite carriage returns inside values.
         options |= {"multiLine": True, "lineSep": "\n"}
     as_headed = spark.read.options(**options).csv(location, inferSchema=schema is None)
@@ -52,5 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     if missing := types.keys() - set(as_headed.columns):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    if not is_export:
+        present = (F.when(~as_headed[name].isin(*MISSING_TOKENS), as_headed[name]) for name in types)
+        return as_headed.select(*(text.cast(types[name]).alias(name) for name, text in zip(types, present)))
     declared = StructType([StructField(name, types.get(name, StringType())) for name in as_headed.columns])
     return spark.read.options(**options).csv(location, declared).select(*types)
