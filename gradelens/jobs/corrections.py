@@ -11,8 +11,13 @@ from gradelens.operators.preparation import null_non_finite
 from gradelens.plans.lineage import local_frame, materialize
 from gradelens.plans.lookup import broadcast_if_small
 from gradelens.pupils import MEASURES, PUPIL_COLUMNS, SCHOOL_ID, SCHOOL_YEAR, STUDENT_ID, UPDATE_SCHEMA
+from gradelens.sources import files
 from gradelens.sources.keyed_table import KeyedTable, latest_rows
 
+BUCKET = "bucket"
+
+_MIN_BUCKETS = 8
+_PUPILS_PER_BUCKET = 4_000_000
 _COLUMNS = (*PUPIL_COLUMNS, SCHOOL_ID, SCHOOL_YEAR)
 _VERSION = ("changed_at", "update_id")
 
@@ -22,7 +27,8 @@ class PupilStore:
     """Per pupil, the update with the latest `changed_at` wins, and then the highest `update_id`.
 
     Stored rows remember that version, and withdrawn pupils stay as hidden rows. So updates may be applied in
-    any order and any number of times with the same result.
+    any order and any number of times with the same result. Pupils are stored in buckets by a hash of their id, and
+    a batch of updates reads only the buckets of its own pupils.
     """
 
     spark: SparkSession
@@ -33,34 +39,42 @@ class PupilStore:
         if not self._rejected.exists():
             self._rejected.replace(local_frame(self.spark, [], f"{UPDATE_SCHEMA}, reason STRING"))
         if not self._pupils.exists():
+            buckets = max(_MIN_BUCKETS, students.count() // _PUPILS_PER_BUCKET)
+            files.write_text(self.spark, f"{self.folder}/_BUCKETS", str(buckets))
             unversioned = {
                 "changed_at": F.lit(None).cast("timestamp_ntz"),
                 "update_id": F.lit(None).cast("bigint"),
                 "withdrawn": F.lit(False),
                 "origin": F.lit("kept"),
+                BUCKET: self.bucket_of(STUDENT_ID),
             }
             self._pupils.replace(null_non_finite(students.select(*_COLUMNS), MEASURES).withColumns(unversioned))
 
+    def bucket_of(self, column: str) -> Column:
+        """A hash of the column, below the number of buckets that the store was made with."""
+        return F.pmod(F.hash(column), F.lit(int(files.read_text(self.spark, f"{self.folder}/_BUCKETS"))))
+
     def apply(self, updates: DataFrame) -> DataFrame:
         """Store the updates and quarantine those without a pupil or a time.
 
-        Returns the `school_id` of every school that they may have changed.
+        Returns every `school_id` and `bucket` whose pupils they may have changed.
         """
         marked = updates.withColumn("reason", _fault())
         self._rejected.upsert(marked.where(F.col("reason").isNotNull()).distinct())
 
         accepted = marked.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
-        winners = materialize(latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION))
-        stored = self._pupils.history().select(STUDENT_ID, SCHOOL_ID, "origin")
+        latest = latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION)
+        winners = materialize(latest.withColumn(BUCKET, self.bucket_of(STUDENT_ID)))
+        stored = self._pupils.history().where(in_buckets_of(winners)).select(STUDENT_ID, SCHOOL_ID, BUCKET, "origin")
         earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))
         original = earlier.groupBy(STUDENT_ID).agg(F.bool_or(F.col("origin") != "inserted").alias("was_there"))
         origin = F.when(F.col("was_there"), "updated").otherwise("inserted")
         self._pupils.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))
-        return earlier.select(SCHOOL_ID).union(winners.select(SCHOOL_ID)).dropna().distinct()
+        return earlier.select(SCHOOL_ID, BUCKET).union(winners.select(SCHOOL_ID, BUCKET)).dropna().distinct()
 
-    def pupils(self) -> DataFrame:
+    def pupils(self, buckets: Column | None = None) -> DataFrame:
         """The current pupils, with an `origin` of 'kept', 'updated' or 'inserted' relative to the starting table."""
-        return self._pupils.read().where(~F.col("withdrawn").eqNullSafe(True)).select(*_COLUMNS, "origin")
+        return self._pupils.read(buckets).where(~F.col("withdrawn").eqNullSafe(True)).select(*_COLUMNS, "origin")
 
     def rejected(self) -> DataFrame:
         """The quarantined updates, each once, with the `reason`."""
@@ -72,13 +86,18 @@ class PupilStore:
 
     @property
     def _pupils(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/pupils", [STUDENT_ID], _VERSION)
+        return KeyedTable(self.spark, f"{self.folder}/pupils", [STUDENT_ID], _VERSION, [BUCKET])
 
     @property
     def _rejected(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rejected", ["update_id"], ["sent_at"])
 
 
+def in_buckets_of(rows: DataFrame, bucket: str = BUCKET) -> Column:
+    """A filter for the buckets that occur in `rows`. They are spelled out, so that a scan skips the others."""
+    return F.col(bucket).isin([row[bucket] for row in rows.select(bucket).distinct().collect()])
+
+
 def merge_updates(students: DataFrame, updates: DataFrame, folder: str) -> PupilStore:
     """Bring the folder's copy of the pupil table up to date; the first run makes the copy from `students`."""
     store = PupilStore(students.sparkSession, folder)

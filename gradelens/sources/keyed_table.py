@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.plans.lookup import broadcast_if_small, combine
@@ -25,13 +25,14 @@ class KeyedTable:
     """A snapshot, plus the changes appended since it was written.
 
     A change costs only its own size, and appending it twice is harmless, which is what makes a replayed
-    batch safe.
+    batch safe. The `partition_by` columns must follow from the keys; reads that filter on them skip the rest.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     version: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self._editions.current() is not None
@@ -39,16 +40,16 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Start over from a snapshot with one row per key."""
         with self._editions.publish() as path:
-            rows.write.parquet(f"{path}/snapshot")
+            self._writer(rows).parquet(f"{path}/snapshot")
             files.write_schema(self.spark, path, rows.schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Append a batch of changes with one row per key."""
-        rows.write.mode("append").parquet(f"{self._current}/changes")
+        self._writer(rows).mode("append").parquet(f"{self._current}/changes")
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Only keys that have changes are aggregated."""
-        snapshot, changes = self._parts()
+    def read(self, keys_where: Column | None = None) -> DataFrame:
+        """The current row of every key, or of those that meet a condition. Only changed keys are aggregated."""
+        snapshot, changes = (part if keys_where is None else part.where(keys_where) for part in self._parts())
         changed_keys = broadcast_if_small(changes.select(*self.keys))
         contested = combine(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
         unchanged = combine(snapshot, changed_keys, self.keys, "left_anti")
@@ -74,6 +75,10 @@ class KeyedTable:
             raise FileNotFoundError(f"there is no table in {self.folder}")
         return path
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return gathered.write.partitionBy(*self.partition_by)
+
     def _parts(self) -> tuple[DataFrame, DataFrame]:
         path = self._current
         reader = self.spark.read.schema(files.read_schema(self.spark, path))

@@ -6,34 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradelens.jobs.corrections import PupilStore
+from gradelens.jobs.corrections import BUCKET, PupilStore, in_buckets_of
 from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach
-from gradelens.pupils import GRADE, MAJOR, SCHOOL_ID, SCIENTIFIC
+from gradelens.pupils import GRADE, MAJOR, SCHOOL_ID, SCIENTIFIC, STUDENT_ID
 from gradelens.streaming.home import BEFORE_START, StreamHome, stamped
 
 _FIGURES = "school_figures"
+_SCHOOL_BUCKET = "school_bucket"
+_SHARE = [SCHOOL_ID, BUCKET]
 
 
 def start_corrections(updates: DataFrame, students: DataFrame, home: StreamHome) -> list[StreamingQuery]:
     """Keep a `PupilStore` in the job's folder up to date, starting from `students`.
 
-    A minimum or maximum cannot be taken back from a running total, so each batch recomputes the schools that
-    its pupils are or were in, and no others. Every step can be repeated safely after a failure.
+    A minimum or maximum cannot be taken back from a running total. So totals are kept per school and bucket of
+    pupils; a batch recomputes those that it touches, from their buckets alone, and merges its schools' totals.
+    Every step can be repeated safely after a failure.
     """
     by = [SCHOOL_ID]
     store, figures = PupilStore(home.spark, home.folder), home.table(_FIGURES, by)
+    totals = home.table("bucket_totals", _SHARE, [_SCHOOL_BUCKET])
     store.initialize(students)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SCHOOL_BUCKET, store.bucket_of(SCHOOL_ID))
+
     if not figures.exists():
-        figures.replace(stamped(_school_figures(store.pupils()), BEFORE_START))
+        totals.replace(stamped(placed(_bucket_totals(store.pupils(), store)), BEFORE_START))
+        figures.replace(stamped(_school_figures(totals.history()), BEFORE_START))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        schools = materialize(store.apply(batch))
-        recomputed = _school_figures(attach(store.pupils(), schools, by))
-        figures.upsert(stamped(schools.join(recomputed, by, "left"), batch_id))
+        touched = materialize(placed(store.apply(batch)))
+        recomputed = _bucket_totals(store.pupils(in_buckets_of(touched)), store)
+        totals.upsert(stamped(touched.join(recomputed, _SHARE, "left"), batch_id))
+        schools = touched.select(*by).distinct()
+        merged = _school_figures(totals.read(in_buckets_of(touched, _SCHOOL_BUCKET)))
+        figures.upsert(stamped(merged.join(schools, by, "left_semi"), batch_id))
         if home.compacts_after(batch_id):
-            store.compact()
-            figures.compact()
+            for table in (store, totals, figures):
+                table.compact()
 
     return [home.for_each_batch("corrections", updates, apply)]
 
@@ -43,12 +54,23 @@ def read_school_figures(home: StreamHome) -> DataFrame:
     return home.current(_FIGURES, [SCHOOL_ID]).where(F.col("n_students").isNotNull())
 
 
-def _school_figures(pupils: DataFrame) -> DataFrame:
-    return pupils.where(F.col(SCHOOL_ID).isNotNull()).groupBy(SCHOOL_ID).agg(
+def _bucket_totals(pupils: DataFrame, store: PupilStore) -> DataFrame:
+    enrolled = pupils.where(F.col(SCHOOL_ID).isNotNull())
+    return enrolled.groupBy(SCHOOL_ID, store.bucket_of(STUDENT_ID).alias(BUCKET)).agg(
         F.count("*").alias("n_students"),
         F.count_if(F.col(MAJOR) == SCIENTIFIC).alias("n_scientific"),
         F.count(GRADE).alias("n_grades"),
-        F.avg(GRADE).alias("mean"),
+        F.sum(GRADE).alias("grade_sum"),
         F.min(GRADE).alias("minimum"),
         F.max(GRADE).alias("maximum"),
     )
+
+
+def _school_figures(totals: DataFrame) -> DataFrame:
+    """A bucket that has lost a school's last pupil has null totals, and a school with only those null figures."""
+    return totals.groupBy(SCHOOL_ID).agg(
+        *(F.sum(name).alias(name) for name in ("n_students", "n_scientific", "n_grades")),
+        F.try_divide(F.sum("grade_sum"), F.sum("n_grades")).alias("mean"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    )

@@ -76,9 +76,9 @@ class StreamHome:
         """Call `handle` with each batch and its number. After a failure it gets the same batch again."""
         return self._start(name, rows.writeStream.foreachBatch(handle))
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
         """A table of `stamped` rows, in which the latest batch counts."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, [BATCH_ID])
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, [BATCH_ID], partition_by)
 
     def compacts_after(self, batch_id: int) -> bool:
         return (batch_id + 1) % self.batches_per_compaction == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -124,6 +125,23 @@ def test_corrections_survive_a_crash_between_the_table_and_the_figures(
     assert_same_rows(PupilStore(spark, home.folder).pupils(), awkward.sql(exchange_sql.STUDENT_UPDATES_MERGE))
 
 
+def test_a_one_row_batch_reads_only_its_pupils_bucket(spark, tmp_path, drifting_students):
+    home, students = StreamHome(spark, str(tmp_path / "job")), drifting_students[0]
+    pupil = students.where("school_id = 4").first()
+    write_part(tmp_path, "student_updates", 0, [])
+    wait_for(corrections.start_corrections(stream_table(spark, str(tmp_path), "student_updates"), students, home))
+
+    [own] = students.where("school_id = 4").select(PupilStore(spark, home.folder).bucket_of("student_id")).first()
+    others = [part for part in tmp_path.glob("job/pupils/*/*/*/*.parquet") if part.parent.name != f"bucket={own}"]
+    for part in others:
+        part.write_text("damaged on purpose, so that reading it fails the test")
+    moved = (1, pupil.student_id, 19.0, 90.0, "scientific", 77, 2024, False, *[datetime(2026, 1, 1)] * 2, None)
+    write_part(tmp_path, "student_updates", 1, [moved])
+    wait_for(corrections.start_corrections(stream_table(spark, str(tmp_path), "student_updates"), students, home))
+    found = corrections.read_school_figures(home).where("school_id IN (4, 77)").collect()
+    assert len(others) == 7 and [tuple(row) for row in found] == [(77, 1, 1, 1, 19.0, 19.0, 19.0)]
+
+
 def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_path, deliveries, awkward):
     home, arrivals = StreamHome(spark, str(tmp_path / "job"), interval="50 milliseconds"), deliveries("roster_lines")
     [query] = rosters.start_roster_ingest(next(arrivals), home)
