@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradelens.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -39,10 +41,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for large tables whose readers each need a few columns."""
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Like `materialize`, but as Parquet: for large tables whose readers each need a few columns.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
     path = scratch_path(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
+    files.remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

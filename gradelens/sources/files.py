@@ -42,6 +42,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove a folder that this application made, when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Store a schema beside the rows, so that reading them needs no inference and works when there are none."""
     write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
