@@ -11,6 +11,7 @@ from gradelens.operators.outliers import fit_z_limits
 from gradelens.operators.preparation import all_finite
 from gradelens.operators.regression import fit_line, residual_threshold
 from gradelens.operators.sampling import expanding_folds
+from gradelens.plans.lineage import cached
 from gradelens.plans.lookup import attach, combine
 from gradelens.pupils import (
     ATTENDANCE,
@@ -49,10 +50,15 @@ def suggest_majors(pupils: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def evaluate_yearly(students: DataFrame) -> DataFrame:
-    """For each year, fit on all earlier years and score that year's pupils. All years share their passes."""
+    """For each year, fit on all earlier years and score that year's pupils. All years share their passes.
+
+    Each pupil is cached once, and counted towards all later years inside the aggregation of each pass.
+    """
     by = [SCHOOL_YEAR]
     pupils = labelled(students).select(*by, *MEASURES, "label")
-    models = fit_logistic(expanding_folds(pupils, SCHOOL_YEAR), MEASURES, by=by).where(F.col("intercept").isNotNull())
+    with cached(pupils):
+        fits = fit_logistic(expanding_folds(pupils, SCHOOL_YEAR), MEASURES, by=by, cache=False)
+    models = fits.where(F.col("intercept").isNotNull())
     outcomes = predict_logistic(pupils, MEASURES, models, by).groupBy(*by).agg(
         F.count("*").alias("n_test"),
         F.avg("probability").alias("mean_probability"),

@@ -8,6 +8,7 @@ the same passes, which MLlib's estimator cannot do.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from itertools import count
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from gradelens.kernels.newton import Derivatives, derivatives_of, minimize
 from gradelens.operators.preparation import complete_rows
+from gradelens.operators.sampling import class_sizes
 from gradelens.operators.scaling import scaled, scaled_names, scaler_aggregates, scaler_columns
 from gradelens.plans.groups import solve_groups, union_all
 from gradelens.plans.limits import hot_group_rows
@@ -31,23 +33,25 @@ def weight_columns(features: Sequence[str]) -> list[str]:
     return [f"{name}_weight" for name in features]
 
 
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+def fit_logistic(
+    df: DataFrame, features: Sequence[str], label: str = "label", by: Sequence[str] = (), cache: bool = True
+) -> DataFrame:
     """One model per group of complete rows with a 0/1 label.
 
     A model holds `n`, `n_positive`, its scaler, `intercept`, each `<feature>_weight` in standardized units,
-    and the minimized `objective`. The fitted figures are null unless both labels occur.
+    and the minimized `objective`. The fitted figures are null unless both labels occur. Turn `cache` off where
+    `df` is cheaper to derive again in each pass than to store.
     """
     rows = complete_rows(df, features).where(F.col(label).isNotNull())
     rows = rows.select(*by, *features, F.col(label).cast("int").alias("label"))
     n, positives = F.col("n"), F.col("n_positive")
-    counts = F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n_positive")
-    groups = keep(rows.groupBy(*by).agg(*counts, *scaler_aggregates(features)), by)
+    groups = keep(rows.groupBy(*by).agg(*class_sizes(), *scaler_aggregates(features)), by)
 
     trainable = groups.where((positives > 0) & (positives < n))
     is_hot = n > hot_group_rows(df.sparkSession) if by else F.lit(True)
     hot, ordinary = trainable.where(is_hot), trainable.where(~is_hot)
     fits = [local_frame(df.sparkSession, [], _fit_schema(groups, features, by))]
-    fits += [_fit_by_passes(rows, features, batch, groups, by) for batch in _in_batches(hot, by)]
+    fits += [_fit_by_passes(rows, features, batch, groups, by, cache) for batch in _in_batches(hot, by)]
     if not ordinary.isEmpty():
         fits.append(_fit_in_tasks(rows, features, ordinary, by))
     return keep(combine(groups, union_all(fits), by, "left"), by)
@@ -106,13 +110,14 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], groups: DataFrame, b
 
 
 def _fit_by_passes(
-    rows: DataFrame, features: Sequence[str], batch: Sequence[Row], groups: DataFrame, by: Sequence[str]
+    rows: DataFrame, features: Sequence[str], batch: Sequence[Row], groups: DataFrame, by: Sequence[str], cache: bool
 ) -> DataFrame:
     """Fit groups of any size. Their rows stay where they are; each Newton step is one aggregation."""
     spark, inputs = rows.sparkSession, scaled_names(features)
     numbered = [group.asDict() | {"slot": slot} for slot, group in enumerate(batch)]
     slots = local_frame(spark, numbered, StructType(list(groups.schema)).add("slot", "integer"))
-    with cached(_standardized(rows, features, slots, by).select("slot", *inputs, "label")) as points:
+    points = _standardized(rows, features, slots, by).select("slot", *inputs, "label")
+    with cached(points) if cache else nullcontext():
         coefficients, objectives = minimize(_aggregated_derivatives(points, inputs), len(batch), len(inputs) + 1)
     figures = np.column_stack([coefficients, objectives])
     fits = [group | dict(zip(_fitted_columns(features), own)) for group, own in zip(numbered, figures)]

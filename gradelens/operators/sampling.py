@@ -34,14 +34,16 @@ def stratified_split(
     by: Sequence[str] = (),
     test_size: float = StudySettings.test_size,
     seed: int = SEED,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add `split`, 'train' or 'test', at random within each class of the 0/1 label.
 
     Exactly ceil(test_size * n) rows of a group are test rows, and the positive class gets its share of them,
     rounded half up. The choice depends only on the seed and the keys, which must be unique within a group.
+    Giving the groups' `class_sizes` as `sizes` spares a pass.
     """
-    n, positives, n_test = F.col("n"), F.col("positives"), F.col("n_test")
-    sizes = df.groupBy(*by).agg(F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("positives"))
+    n, positives, n_test = F.col("n"), F.col("n_positive"), F.col("n_test")
+    sizes = df.groupBy(*by).agg(*class_sizes(label)) if sizes is None else sizes
     sizes = sizes.where(n > 0).withColumn("n_test", held_out_size(n, test_size))
     test_positives = _floor_ratio(_wide(2 * n_test) * _wide(positives) + n, 2 * n)
 
@@ -53,6 +55,11 @@ def stratified_split(
     return drawn.withColumn("split", F.when(F.col("_drawn"), TEST).otherwise(TRAIN)).drop("_drawn", "population")
 
 
+def class_sizes(label: str = "label") -> list[Column]:
+    """Aggregates `n` and `n_positive`."""
+    return [F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("n_positive")]
+
+
 def held_out_size(n: Column, test_size: float) -> Column:
     """ceil(test_size * n), in whole numbers: as doubles, 0.07 * 100 would come to more than 7."""
     if not 0 < test_size < 1:
