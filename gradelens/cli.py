@@ -13,14 +13,16 @@ from gradelens.jobs.bivariate import run_bivariate
 from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.corrections import merge_updates
+from gradelens.jobs.follow_up import follow_up_outliers
 from gradelens.jobs.generation import generate_and_study, generate_from_name, run_generation
 from gradelens.jobs.orientation import load_model, suggest_majors, train_model
 from gradelens.jobs.quality import check_students
-from gradelens.jobs.rosters import load_rosters, report_on_files
+from gradelens.jobs.rosters import as_one_cohort, load_rosters, report_on_files
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.study import run_study
 from gradelens.jobs.univariate import run_univariate
 from gradelens.pupils import (
+    ARCHIVED_REPORT_SCHEMA,
     MEASURES,
     PUPIL_SCHEMA,
     ROSTER_LINE_SCHEMA,
@@ -110,10 +112,21 @@ def _merge(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
     return store.pupils().groupBy("origin").count()
 
 
-def _rosters(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+def _rosters(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Load uploaded CSV lines, quarantine the bad ones and summarise each file."""
     lines = require_columns(spark.read.parquet(arguments.lines), ROSTER_LINE_SCHEMA)
-    return report_on_files(load_rosters(lines, f"{arguments.output}/lines"), f"{arguments.output}/reports")
+    loaded = load_rosters(lines, f"{arguments.output}/lines")
+    if arguments.study:
+        return run_study(as_one_cohort(loaded), f"{arguments.output}/study", Scope(config.study)).overview()
+    return report_on_files(loaded, f"{arguments.output}/reports")
+
+
+def _follow_up(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Compare each school's grade outliers with those of its latest archived report."""
+    students = read_pupils(spark, arguments.students, arguments.format, _WITH_SCHOOL)
+    archive = require_columns(spark.read.parquet(arguments.archive), ARCHIVED_REPORT_SCHEMA)
+    compared = follow_up_outliers(students, archive, f"{arguments.output}/univariate")
+    return publish_parquet(compared, f"{arguments.output}/follow-up").groupBy("status").count()
 
 
 def _orient(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
@@ -172,13 +185,16 @@ def _parser() -> ArgumentParser:
     add("study", _study, analysis).add_argument("--fresh", action="store_true", help="do not resume a stopped study")
     add("univariate", _univariate, analysis)
     add("bivariate", _bivariate, analysis)
-    add("clustering", _clustering, analysis).add_argument("--univariate-report", help="folder to take outliers from")
+    add("clustering", _clustering, analysis).add_argument("--univariate-report", help="new or archived grade report")
     add("classification", _classification, analysis)
     add("check", _check, reading).add_argument("schools", help="Parquet table of the known schools")
     merge = add("merge", _merge, reading)
     merge.add_argument("updates", help="Parquet table of corrections")
     merge.add_argument("--compact", action="store_true", help="rewrite the copy with all corrections folded in")
-    add("rosters", _rosters).add_argument("lines", help="Parquet table of file_id, line_no and line_text")
+    rosters = add("rosters", _rosters, configured)
+    rosters.add_argument("lines", help="Parquet table of file_id, line_no and line_text")
+    rosters.add_argument("--study", action="store_true", help="run the four analyses on all files as one cohort")
+    add("follow-up", _follow_up, reading).add_argument("archive", help="Parquet table of archived JSON reports")
     orient = add("orient", _orient)
     orient.add_argument("newcomers", help="Parquet table of newcomers")
     orient.add_argument("--train", metavar="STUDENTS", help="first train and save the model on this pupil table")

@@ -41,7 +41,7 @@ def run_bivariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> R
     with new_report(students.sparkSession, folder) as report:
         report.write_tables(
             {
-                "correlation": lambda: auto_correlation(pupils, ATTENDANCE, GRADE, by),
+                "correlation": lambda: auto_correlation(pupils, ATTENDANCE, GRADE, by, sums=line),
                 "line": line,
                 "residuals": residuals.withColumnsRenamed(INTERVAL_NAMES).drop(MAJOR),
                 "prediction_band": prediction_band(as_published(line), by).withColumnsRenamed(INTERVAL_NAMES),

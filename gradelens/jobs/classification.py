@@ -16,17 +16,22 @@ from gradelens.jobs.scope import Scope
 from gradelens.operators.evaluation import (
     OUTCOMES,
     confusion_matrix,
-    feature_grid,
+    decision_runs,
+    expand_runs,
+    feature_ranges,
+    grid_axes,
+    grid_points,
     misclassified,
     select_model,
     with_error_analysis,
     with_metrics,
 )
 from gradelens.operators.logistic import fit_logistic, predict_logistic
-from gradelens.operators.sampling import held_out_rows, held_out_size, stratified_split, train_rows
+from gradelens.operators.sampling import class_sizes, held_out_rows, held_out_size, stratified_split, train_rows
+from gradelens.operators.scaling import standardize
 from gradelens.operators.tree import fit_tree, predict_tree
 from gradelens.plans.concurrency import together
-from gradelens.plans.lineage import keep, materialize, stage
+from gradelens.plans.lineage import keep, stage
 from gradelens.plans.lookup import attach, combine
 from gradelens.pupils import ATTENDANCE, GRADE, LITERARY, MEASURES, SCIENTIFIC, STUDENT_ID, labelled
 from gradelens.sources.reports import Report, new_report
@@ -45,7 +50,7 @@ _MIN_CLASS_SIZE = 2
 class Contest:
     """Both models of each group, and the pupils they were fitted on and are scored on.
 
-    `sizes` also lists the groups that have too few pupils of one class to take part.
+    `sizes` has the class sizes and the measures' ranges, also of groups with too few pupils to take part.
     """
 
     sizes: DataFrame
@@ -59,14 +64,12 @@ class Contest:
         """Hold out a stratified sample and fit on the rest. Groups need two pupils of each class."""
         by, settings = scope.by, scope.settings
         known = labelled(scope.rows(students)).select(*by, STUDENT_ID, *MEASURES, "label")
-        counts = known.groupBy(*by).agg(
-            F.count_if(F.col("label") == 1).alias("n_positive"),
-            F.count_if(F.col("label") == 0).alias("n_negative"),
-            held_out_size(F.count("*"), settings.test_size).alias("n_test"),
+        sizes = keep(known.groupBy(*by).agg(*class_sizes(), *feature_ranges(MEASURES)), by).withColumns(
+            {"n_negative": F.col("n") - F.col("n_positive"), "n_test": held_out_size(F.col("n"), settings.test_size)}
         )
-        sizes = keep(counts, by)
-        eligible = attach(known, sizes.where(F.least("n_positive", "n_negative") >= _MIN_CLASS_SIZE), by)
-        split = stratified_split(eligible, STUDENT_ID, "label", by, settings.test_size, settings.seed)
+        entrants = sizes.where(F.least("n_positive", "n_negative") >= _MIN_CLASS_SIZE).select(*by, "n", "n_positive")
+        eligible = attach(known, entrants, by, sizes=entrants.withColumnRenamed("n", "count"))
+        split = stratified_split(eligible, STUDENT_ID, "label", by, settings.test_size, settings.seed, entrants)
         pupils = stage(split.select(*known.columns, "split"))
 
         train = train_rows(pupils)
@@ -78,46 +81,63 @@ class Contest:
         return cls(sizes, pupils, logistic, tree, by)
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Each row once per `model_name`, with that model's `prediction`."""
+        """Add the logistic `probability`, the tree's `leaf_id`, and each model's prediction under its name."""
         first = predict_logistic(df, MEASURES, self.logistic, self.by).withColumnRenamed("prediction", LOGISTIC)
-        both = predict_tree(first, MEASURES, self.tree, self.by).withColumnRenamed("prediction", TREE)
-        return both.unpivot(df.columns, [LOGISTIC, TREE], "model_name", "prediction")
+        return predict_tree(first, MEASURES, self.tree, self.by).withColumnRenamed("prediction", TREE)
 
-    def scores(self, predictions: DataFrame) -> DataFrame:
+    def scores(self, predicted: DataFrame) -> DataFrame:
         """Each model's confusion matrix, metrics and error analysis, with the better one `selected`."""
-        confusion = confusion_matrix(predictions, [*self.by, "model_name"])
-        return select_model(materialize(orientation_scores(confusion)), [LOGISTIC, TREE], self.by)
+        by_model = predicted.unpivot([*self.by, "label"], [LOGISTIC, TREE], "model_name", "prediction")
+        confusion = confusion_matrix(by_model, [*self.by, "model_name"])
+        return select_model(keep(orientation_scores(confusion), self.by), [LOGISTIC, TREE], self.by)
 
+    def winning_runs(self, axes: DataFrame, points: int) -> DataFrame:
+        """The decisions of each group's `selected_model` at every point of its grid, as `decision_runs`."""
+
+        def grid_for(model_name: str) -> DataFrame:
+            return grid_points(axes.where(F.col("selected_model") == model_name), MEASURES, self.by, points)
+
+        by_line = predict_logistic(grid_for(LOGISTIC), MEASURES, self.logistic, self.by)
+        by_leaf = predict_tree(grid_for(TREE), MEASURES, self.tree, self.by)
+        runs = decision_runs(by_line, MEASURES, "prediction", self.by)
+        return runs.unionByName(decision_runs(by_leaf, MEASURES, "leaf_id", self.by))
 
-def run_classification(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
-    """Save the report, with the tables `logistic_model`, `tree_nodes`, and the winner's `errors` and
-    `decision_grid`.
-    """
-    by, contest = scope.by, Contest.fit(students, scope)
-    held_out = contest.predict(held_out_rows(contest.pupils))
-    scores = contest.scores(held_out)
-    winners = keep(scores.where("selected").select(*by, F.col("model_name").alias("winner")), by)
 
-    def of_winner(predictions: DataFrame) -> DataFrame:
-        return attach(predictions, winners, by).where(F.col("model_name") == F.col("winner")).drop("winner")
+def run_classification(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
+    """Save the report, with the tables `logistic_model`, `tree_nodes`, `pupils` and the winner's `errors`.
 
-    def decision_grid() -> DataFrame:
-        points = scope.settings.group_grid_points if by else scope.settings.grid_points
-        return of_winner(contest.predict(feature_grid(contest.pupils, MEASURES, contest.logistic, by, points)))
+    `pupils` holds every training and test pupil, scored and on the scale of the decision chart. The chart's grid
+    is kept in `grid_axes` and `decision_runs`; see `read_decision_grid`.
+    """
+    by, contest, points = scope.by, Contest.fit(students, scope), scope.settings.grid_points
+    predicted = contest.predict(contest.pupils)
+    scores = contest.scores(held_out_rows(predicted))
+    winners = keep(scores.where("selected").select(*by, F.col("model_name").alias("selected_model")), by)
+    prediction = F.when(F.col("selected_model") == TREE, F.col(TREE)).otherwise(F.col(LOGISTIC))
+    decided = attach(predicted, winners, by).withColumn("prediction", prediction).drop(LOGISTIC, TREE)
+    axes = keep(combine(grid_axes(contest.sizes, MEASURES, contest.logistic, by, points), winners, by), by)
 
     with new_report(students.sparkSession, folder) as report:
         report.write_tables(
             {
                 "logistic_model": contest.logistic,
                 "tree_nodes": contest.tree,
-                "errors": lambda: error_list(of_winner(held_out), *by),
-                "decision_grid": decision_grid,
+                "pupils": lambda: standardize(decided, MEASURES, contest.logistic, by),
+                "errors": error_list(held_out_rows(decided), *by),
+                "grid_axes": axes,
+                "decision_runs": lambda: contest.winning_runs(axes, points),
             }
         )
-        report.write_summary(combine(contest.sizes, _summary(scores, by), by, "left"))
+        sizes = contest.sizes.select(*by, "n_positive", "n_negative", "n_test")
+        report.write_summary(combine(sizes, _summary(scores, by), by, "left"))
     return report
 
 
+def read_decision_grid(report: Report, by: Sequence[str] = ()) -> DataFrame:
+    """Every point of a saved report's decision charts, with the winner's `prediction`."""
+    return expand_runs(report.table("decision_runs"), report.table("grid_axes"), MEASURES, by)
+
+
 def orientation_scores(confusion: DataFrame) -> DataFrame:
     """Add the `METRICS` and the error analysis to a confusion matrix of predicted majors."""
     return with_error_analysis(with_metrics(confusion), SCIENTIFIC, LITERARY).withColumnsRenamed(METRIC_NAMES)

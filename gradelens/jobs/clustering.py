@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.jobs.scope import Scope
-from gradelens.jobs.univariate import Z_OUTLIERS
 from gradelens.operators.kmeans import assign_clusters, list_centres, sweep_k
 from gradelens.operators.preparation import complete_rows
 from gradelens.operators.profiles import cluster_profiles
@@ -17,18 +16,19 @@ from gradelens.plans.concurrency import together
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach, broadcast_if_small, combine, combine_all
 from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, PROFILE_NAMES, STUDENT_ID
-from gradelens.sources.reports import Report, new_report, open_report
+from gradelens.sources.archived_reports import read_outliers
+from gradelens.sources.reports import Report, new_report
 
 SCALED_MEASURES = scaled_names(MEASURES)
 PROFILE_COLUMNS = ("n_students", "proportion_pct", "grade_centroid", "attendance_centroid", "profile_name")
 
 
 def run_clustering(
-    students: DataFrame, folder: str, scope: Scope = Scope(), univariate_folder: str | None = None
+    students: DataFrame, folder: str, scope: Scope = Scope(), outlier_source: str | DataFrame | None = None
 ) -> Report:
     """Save the report, with the tables `k_curves`, `centres`, `members` and `cluster_outliers`.
 
-    The outliers are those of the report saved in `univariate_folder`. Without such a report there are none.
+    The outliers are those that `read_outliers` finds in `outlier_source`, a new or archived grade report.
     A group with too few distinct pupils to try every number of clusters gets a summary without profiles.
     """
     spark, by, settings = students.sparkSession, scope.by, scope.settings
@@ -38,7 +38,7 @@ def run_clustering(
     curves, outliers = together(
         spark,
         lambda: keep(sweep_k(scaled, SCALED_MEASURES, by, settings.cluster_counts, settings.seed), by),
-        lambda: _saved_outliers(scaled, univariate_folder),
+        lambda: _saved_outliers(scaled, outlier_source),
     )
     model = curves.where("selected")
     assigned = assign_clusters(scaled, SCALED_MEASURES, model, by)
@@ -88,12 +88,11 @@ def _numbered(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     return numbered.select(*by, "cluster_id", "profile.row.*")
 
 
-def _saved_outliers(pupils: DataFrame, univariate_folder: str | None) -> DataFrame:
-    """The pupils whom the saved univariate report, if there is one, lists as z outliers."""
-    univariate = open_report(pupils.sparkSession, univariate_folder) if univariate_folder else None
-    if univariate is None:
+def _saved_outliers(pupils: DataFrame, source: str | DataFrame | None) -> DataFrame:
+    """The pupils whom the saved reports, if there are any, list as z outliers."""
+    if source is None:
         return pupils.where(F.lit(False))
-    listed = broadcast_if_small(univariate.table(Z_OUTLIERS).select(STUDENT_ID))
+    listed = broadcast_if_small(read_outliers(pupils.sparkSession, source))
     return materialize(pupils.join(listed, STUDENT_ID, "left_semi"))
 
 

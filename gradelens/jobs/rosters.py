@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import MARGIN
 from gradelens.operators.descriptive import fit_summary
 from gradelens.operators.outliers import flag_outliers, with_z_threshold
-from gradelens.pupils import GRADE, PUPIL_SCHEMA, STUDENT_ID
+from gradelens.pupils import GRADE, PUPIL_COLUMNS, PUPIL_SCHEMA, STUDENT_ID
 from gradelens.sources.csv_lines import OK, SKIPPED, parse_lines
 from gradelens.sources.editions import publish_parquet
 from gradelens.sources.json_files import export_json, read_json
@@ -38,6 +38,12 @@ def load_rosters(lines: DataFrame, folder: str) -> DataFrame:
     return publish_parquet(sort_lines(lines), folder, "outcome")
 
 
+def as_one_cohort(lines: DataFrame) -> DataFrame:
+    """The pupils of `load_rosters`, ready for a study. Uploads reuse ids, so each gets its place: `E7@file:line`."""
+    unique_id = F.format_string("%s@%d:%d", STUDENT_ID, FILE_ID, "line_no")
+    return lines.where(F.col("outcome") == LOADED).withColumn(STUDENT_ID, unique_id).select(*PUPIL_COLUMNS)
+
+
 def report_on_files(loaded: DataFrame, folder: str) -> DataFrame:
     """Save and return a grade summary for every file of `load_rosters`, also for one without a usable grade."""
     by, grades = [FILE_ID], loaded.select(FILE_ID, GRADE)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import MARGIN, finite
+from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import combine
 from gradelens.pupils import SCHOOL_ID
 from gradelens.settings import StudySettings
@@ -46,4 +47,4 @@ class Scope:
             return F.when(finite(name) > 0, F.col(name)).otherwise(defaults[name])
 
         own = combine(model, self.overrides.select(*self.by, *GROUP_SETTINGS), self.by, "left")
-        return own.withColumns({name: chosen(name) for name in GROUP_SETTINGS})
+        return keep(own.withColumns({name: chosen(name) for name in GROUP_SETTINGS}), self.by)

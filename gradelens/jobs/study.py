@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import run_univariate
 from gradelens.plans.concurrency import together
-from gradelens.plans.lookup import combine_all
+from gradelens.plans.lineage import cached, keep
+from gradelens.plans.lookup import CountedKeys, combine_all
 from gradelens.pupils import PUPIL_COLUMNS
 from gradelens.sources.editions import Editions
 from gradelens.sources.reports import Report, open_report
@@ -23,16 +24,17 @@ from gradelens.sources.reports import Report, open_report
 
 @dataclass(frozen=True)
 class Study:
-    """The four saved reports of a finished study."""
+    """The four saved reports of a finished study, and its `groups`: those that have pupils or settings."""
 
     scope: Scope
+    groups: DataFrame
     univariate: Report
     bivariate: Report
     clustering: Report
     classification: Report
 
     def overview(self) -> DataFrame:
-        """The main figures of each group that has grades, read from the reports; null where undefined."""
+        """The main figures of every group, read from the reports; null where undefined."""
         figures = {
             self.univariate: {
                 "n_grades": "descriptive_statistics.n",
@@ -56,11 +58,12 @@ class Study:
                 "accuracy": "accuracy",
             },
         }
-        grades, *others = (
+        parts = (
             report.summary().select(*self.scope.by, *(F.col(field).alias(name) for name, field in fields.items()))
             for report, fields in figures.items()
         )
-        return combine_all(grades, others, self.scope.by).fillna(0, ["n_complete", "n_outliers_in_clusters", "n_test"])
+        counts = [name for fields in figures.values() for name in fields if name.startswith("n_")]
+        return combine_all(self.groups, parts, self.scope.by).fillna(0, counts)
 
 
 def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: bool = False) -> Study:
@@ -69,28 +72,46 @@ def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: b
     If the last run stopped early and had the same rows and settings, its finished reports are kept
     and only the others are made, unless a `fresh` run is asked for. The clustering waits for the outliers of
     the univariate report; everything else runs side by side.
+
+    `students` is read once: the pass that counts the groups for all analyses, and checksums their rows, also
+    caches the needed columns.
     """
-    spark = students.sparkSession
-    with Editions(spark, folder).publish(_resume_key(students, scope), fresh) as edition:
+    with cached(scope.rows(students).select(*scope.by, *PUPIL_COLUMNS)) as pupils:
+        census = keep(_checksums(pupils, scope.by), scope.by)
+        with Editions(students.sparkSession, folder).publish(_resume_key(census, scope), fresh) as edition:
+            counted = replace(scope, by=CountedKeys(scope.by, census)) if scope.by else scope
+            reports = _missing_analyses(pupils, edition, counted)
+    groups = census.select(*scope.by)
+    if scope.overrides is not None:
+        groups = groups.union(scope.rows(scope.overrides).select(*scope.by)).distinct()
+    return Study(scope, groups, *reports)
 
-        def ensure(name: str, analysis: Callable[..., Report]) -> Report:
-            return open_report(spark, f"{edition}/{name}") or analysis(students, f"{edition}/{name}", scope)
 
-        def grades_then_profiles() -> tuple[Report, Report]:
-            univariate = ensure("univariate", run_univariate)
-            return univariate, ensure("clustering", partial(run_clustering, univariate_folder=f"{edition}/univariate"))
+def _missing_analyses(pupils: DataFrame, edition: str, scope: Scope) -> list[Report]:
+    """Make the reports that the edition lacks, and return all four."""
+    spark = pupils.sparkSession
 
-        (univariate, clustering), bivariate, classification = together(
-            spark,
-            grades_then_profiles,
-            lambda: ensure("bivariate", run_bivariate),
-            lambda: ensure("classification", run_classification),
-        )
-    return Study(scope, univariate, bivariate, clustering, classification)
+    def ensure(name: str, analysis: Callable[..., Report]) -> Report:
+        return open_report(spark, f"{edition}/{name}") or analysis(pupils, f"{edition}/{name}", scope)
+
+    def grades_then_profiles() -> tuple[Report, Report]:
+        univariate = ensure("univariate", run_univariate)
+        return univariate, ensure("clustering", partial(run_clustering, outlier_source=univariate.path))
+
+    (univariate, clustering), bivariate, classification = together(
+        spark,
+        grades_then_profiles,
+        lambda: ensure("bivariate", run_bivariate),
+        lambda: ensure("classification", run_classification),
+    )
+    return [univariate, bivariate, clustering, classification]
+
+
+def _checksums(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return df.groupBy(*by).agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum"))
 
 
-def _resume_key(students: DataFrame, scope: Scope) -> str:
+def _resume_key(census: DataFrame, scope: Scope) -> str:
     """The settings and a checksum of the rows, so that reports on different inputs are never mixed."""
-    tables = [students.select(*scope.by, *PUPIL_COLUMNS), *filter(None, [scope.overrides])]
-    checksums = [tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()) for df in tables]
+    checksums = [tuple(_checksums(df).first()) for df in filter(None, [census, scope.overrides])]
     return repr((checksums, scope.settings, list(scope.by)))

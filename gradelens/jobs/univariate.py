@@ -10,11 +10,12 @@ from gradelens.jobs.scope import Scope
 from gradelens.operators.descriptive import fit_summary, histogram
 from gradelens.operators.outliers import box_plot, flag_outliers, outside_fences, with_fences, with_z_threshold
 from gradelens.operators.preparation import null_non_finite
+from gradelens.plans.lineage import materialize
 from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, PUPIL_COLUMNS, STUDENT_ID
+from gradelens.sources.archived_reports import Z_OUTLIERS
 from gradelens.sources.reports import Report, new_report
 
 GRADE_LABEL = "Average grade (/20)"
-Z_OUTLIERS = "z_outliers"
 
 
 def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
@@ -22,11 +23,12 @@ def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope()) ->
     by, pupils = scope.by, scope.rows(students)
     limits = grade_limits(pupils, scope)
     flagged = flag_grades(pupils, limits, scope)
+    unusual = materialize(flagged.where(outside_fences(GRADE) | F.col("type_z").isNotNull()))
     with new_report(students.sparkSession, folder) as report:
         report.write_tables(
             {
-                "iqr_outliers": fence_outlier_list(flagged.where(outside_fences(GRADE)), *by),
-                Z_OUTLIERS: z_outlier_list(flagged.where(F.col("type_z").isNotNull()), *by),
+                "iqr_outliers": fence_outlier_list(unusual.where(outside_fences(GRADE)), *by),
+                Z_OUTLIERS: z_outlier_list(unusual.where(F.col("type_z").isNotNull()), *by),
                 "histogram": lambda: grade_histogram(pupils, limits, *by),
                 "box_plot": box_plot(flagged, GRADE, limits, by),
             }

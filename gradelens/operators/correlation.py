@@ -53,22 +53,21 @@ def estimate_spearman(df: DataFrame, x: str, y: str, key: str, by: Sequence[str]
     return _spearman_by_window(cells.agg(F.count("*").alias("_copies")), by)
 
 
-def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = (), sums: DataFrame | None = None) -> DataFrame:
     """Use Pearson if both variables pass the Shapiro-Wilk test, and Spearman otherwise.
 
     Gives both correlations, the tests as `x_normality` and `y_normality`, and for the chosen one
     `method_used`, `coefficient`, `p_value`, `strength` and `direction`. In hot groups the tests and the ranks
-    share one sort.
+    share one sort. Giving the groups' `comoments`, which a fitted line holds, as `sums` spares a pass.
     """
 
     def gather(pairs: DataFrame, ranked: Callable[[], DataFrame], tests: DataFrame) -> DataFrame:
-        linear, monotonic, normality = together(
+        monotonic, normality = together(
             df.sparkSession,
-            lambda: keep(pearson(pairs, *_AXES, by), by),
             lambda: keep(ranked().drop("n"), by),
             lambda: keep(_side_by_side(tests, by), by),
         )
-        return combine(combine(linear, monotonic, by), normality, by)
+        return combine(monotonic, normality, by)
 
     def ordinary(pairs: DataFrame) -> DataFrame:
         tests = shapiro_wilk_by_window(stack_columns(pairs, _AXES, by), by)
@@ -83,7 +82,8 @@ def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> D
     def chosen(if_normal: Column, otherwise: Column) -> Column:
         return F.when(both_normal, if_normal).when(F.col("spearman_rho").isNotNull(), otherwise)
 
-    decided = by_group_size(_pairs(df, x, y, by), by, ordinary, hot).withColumns(
+    linear = _correlation(comoments(df, x, y, by) if sums is None else sums, by, "pearson_r", "pearson_p")
+    decided = combine(linear, by_group_size(_pairs(df, x, y, by), by, ordinary, hot), by).withColumns(
         {
             "method_used": chosen(F.lit(PEARSON), F.lit(SPEARMAN)),
             "coefficient": chosen(F.col("pearson_r"), F.col("spearman_rho")),

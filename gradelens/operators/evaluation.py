@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
-from gradelens.operators.preparation import complete_rows
 from gradelens.operators.scaling import scaler_columns, unscaled
-from gradelens.plans.expansion import expand
-from gradelens.plans.lookup import combine
+from gradelens.plans.expansion import expand, unroll
+from gradelens.plans.lookup import attach, combine
 from gradelens.settings import StudySettings
 
 # The (label, prediction) of each cell of the confusion matrix.
@@ -74,30 +73,60 @@ def select_model(metrics: DataFrame, preference: Sequence[str], by: Sequence[str
     return marked.drop("_winner")
 
 
-def feature_grid(
-    df: DataFrame,
+def feature_ranges(features: Sequence[str]) -> list[Column]:
+    """Aggregates `<feature>_range`, the least and the greatest value."""
+    return [F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in features]
+
+
+def grid_axes(
+    ranges: DataFrame,
     features: Sequence[str],
     scaler: DataFrame,
     by: Sequence[str] = (),
     points: int = StudySettings.grid_points,
 ) -> DataFrame:
-    """An even grid over the rows of each scaled group, on which any model can be asked for its decision.
+    """For each scaled group, the start and step of an even grid of `points` per axis over its `feature_ranges`."""
+    axes = []
+    for name in features:
+        low, high = ((F.col(f"{name}_range")[end] - F.col(f"{name}_mean")) / F.col(f"{name}_scale") for end in (0, 1))
+        step = (high - low + 2 * GRID_PADDING) / (points - 1)
+        axes += [(low - GRID_PADDING).alias(f"{name}_start"), step.alias(f"{name}_step")]
+    terms = scaler_columns(features)
+    return combine(ranges, scaler.select(*by, *terms), by).select(*by, *terms, *axes)
+
+
+def grid_points(
+    axes: DataFrame, features: Sequence[str], by: Sequence[str] = (), points: int = StudySettings.grid_points
+) -> DataFrame:
+    """Every point of the grids, with each feature's `<feature>_index`, `<feature>_z` and value in original units."""
+    lines = expand(axes, "_line", 0, points ** (len(features) - 1) - 1)
+    across = {f"{name}_index": F.expr(f"int(_line div {points**i} % {points})") for i, name in enumerate(features[1:])}
+    return _located(unroll(lines.withColumns(across), f"{features[0]}_index", 0, points - 1), features, by)
+
 
-    A grid point has each feature's `<feature>_index`, `<feature>_z` and value in original units.
+def decision_runs(decided: DataFrame, features: Sequence[str], region: str, by: Sequence[str] = ()) -> DataFrame:
+    """Decided `grid_points` without loss, as runs of one `prediction` from `first_index` to `last_index`.
+
+    Runs follow the first feature. `region` names convex areas of one prediction, such as a tree's leaves or the
+    sides of a line, so that each crosses a grid line only once.
     """
-    extremes = (F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in features)
-    ranges = complete_rows(df, features).groupBy(*by).agg(*extremes)
-    axes, indices, places = {}, {}, {}
-    for axis, name in enumerate(features):
-        low, high = ((F.col(f"{name}_range")[end] - F.col(f"{name}_mean")) / F.col(f"{name}_scale") for end in (0, 1))
-        axes[f"{name}_start"] = low - GRID_PADDING
-        axes[f"{name}_step"] = (high - low + 2 * GRID_PADDING) / (points - 1)
-        indices[f"{name}_index"] = (F.floor(F.col("_point") / points**axis) % points).cast("int")
-        places[f"{name}_z"] = F.col(f"{name}_start") + F.col(f"{name}_step") * F.col(f"{name}_index")
-
-    planes = combine(ranges, scaler.select(*by, *scaler_columns(features)), by).withColumns(axes)
-    grid = expand(planes, "_point", 0, points ** len(features) - 1).withColumns(indices).withColumns(places)
-    return grid.select(*by, *indices, *places, *(unscaled(name).alias(name) for name in features))
+    along, *across = (f"{name}_index" for name in features)
+    runs = decided.groupBy(*by, *across, F.col(region).alias("_region")).agg(
+        F.min(along).alias("first_index"), F.max(along).alias("last_index"), F.max("prediction").alias("prediction")
+    )
+    return runs.drop("_region")
+
+
+def expand_runs(runs: DataFrame, axes: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `grid_points` that `decision_runs` stand for, each with its `prediction`."""
+    points = unroll(attach(runs, axes, by), f"{features[0]}_index", F.col("first_index"), F.col("last_index"))
+    return _located(points, features, [*by, "prediction"])
+
+
+def _located(indexed: DataFrame, features: Sequence[str], others: Sequence[str]) -> DataFrame:
+    places = {f"{name}_z": F.col(f"{name}_start") + F.col(f"{name}_step") * F.col(f"{name}_index") for name in features}
+    values = (unscaled(name).alias(name) for name in features)
+    return indexed.withColumns(places).select(*others, *(f"{name}_index" for name in features), *places, *values)
 
 
 def _ratio(part: Column, whole: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 import gradelens
 from gradelens.plans.limits import hot_group_rows, task_count
 from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach
+from gradelens.plans.lookup import CountedKeys, attach
 
 Plan = Callable[[DataFrame], DataFrame]
 Solver = Callable[[dict[str, np.ndarray]], list[dict[str, Any]]]
@@ -33,12 +33,13 @@ cloudpickle.register_pickle_by_value(gradelens)
 def by_group_size(df: DataFrame, by: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply `ordinary` to the groups that one task may hold and `hot` to the others, and unite the results.
 
-    A table without groups counts as one hot group. `df` is read once to count and once by each plan.
+    A table without groups counts as one hot group. `df` is read once by each plan, and once to count the groups
+    unless `by` is `CountedKeys`.
     """
     if not by:
         return hot(df)
-    sizes = materialize(df.groupBy(*by).count().where(F.col("count") > hot_group_rows(df.sparkSession)))
-    if sizes.isEmpty():
+    sizes = by.hot if isinstance(by, CountedKeys) else _hot_groups(df, by)
+    if sizes is None:
         return ordinary(df)
     inside, outside = split_on(df, sizes, by)
     return ordinary(outside).unionByName(hot(inside))
@@ -74,6 +75,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def _hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    sizes = materialize(df.groupBy(*by).count().where(F.col("count") > hot_group_rows(df.sparkSession)))
+    return None if sizes.isEmpty() else sizes
+
+
 def _consecutive_groups(
     batches: Iterator[pa.RecordBatch], keys: list[str]
 ) -> Iterator[tuple[dict[str, Any], dict[str, np.ndarray]]]:

@@ -8,14 +8,40 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
-
-from gradelens.plans.limits import broadcast_bytes
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from gradelens.plans.limits import broadcast_bytes, hot_group_rows
 from gradelens.plans.lineage import local_frame, materialize
 
 _WORD_BYTES = 8
 
 
+class CountedKeys(tuple[str, ...]):
+    """Group keys that remember one count of their groups, so that the plans they are passed to need no other.
+
+    They may stand for `by` wherever the rows are some of those counted in `sizes`, which has no null key.
+    `hot` holds the keys and `count` of the hot groups, or is None if there are none.
+    """
+
+    n_groups: int
+    hot: DataFrame | None
+
+    def __new__(cls, by: Sequence[str], sizes: DataFrame) -> CountedKeys:
+        keys, is_hot = super().__new__(cls, by), F.col("count") > hot_group_rows(sizes.sparkSession)
+        keys.n_groups, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
+        keys.hot = sizes.where(is_hot) if n_hot else None
+        return keys
+
+
 class _Measurement(NamedTuple):
     rows: int
     bytes: int
@@ -81,6 +107,9 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_
 
 
 def _measure(df: DataFrame, by: Sequence[str]) -> _Measurement:
+    has_fixed_width = all(isinstance(field.dataType, NumericType | BooleanType) for field in df.schema)
+    if isinstance(by, CountedKeys) and has_fixed_width:
+        return _Measurement(by.n_groups, by.n_groups * _WORD_BYTES * (len(df.columns) + 1), has_null_key=False)
     size = F.coalesce(F.sum(_width(F.struct(*df.columns), df.schema)), F.lit(0))
     null_keys = sum((F.count_if(F.isnull(key)) for key in by), F.lit(0))
     return _Measurement(*df.agg(F.count("*"), size, null_keys > 0).first())

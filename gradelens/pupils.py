@@ -46,7 +46,7 @@ SCHOOL_SCHEMA = (
     "school_id BIGINT, school_name STRING, iqr_multiplier DOUBLE, zscore_threshold DOUBLE, "
     "residual_threshold_sigma DOUBLE, pi_half_width_alert DOUBLE"
 )
-ARCHIVED_REPORT_SCHEMA = "report_id BIGINT, report_json STRING"
+ARCHIVED_REPORT_SCHEMA = "report_id BIGINT, school_id BIGINT, saved_at TIMESTAMP_NTZ, report_json STRING"
 ANCHOR_SCHEMA = "anchor_id BIGINT, average_grade DOUBLE, attendance DOUBLE"
 _LAW = "STRUCT<mean: DOUBLE, std: DOUBLE, minimum: DOUBLE, maximum: DOUBLE>"
 SPEC_SCHEMA = (

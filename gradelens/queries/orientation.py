@@ -49,7 +49,8 @@ def decision_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logistic model's decision at 300 by 300 points of the plane of grade and attendance."""
     pupils = labelled(read_table(spark, sf_dir, "students"))
     model = fit_logistic(pupils, MEASURES).where(F.col("intercept").isNotNull())
-    decisions = predict_logistic(evaluation.feature_grid(pupils, MEASURES, model), MEASURES, model).drop(*MEASURES)
+    axes = evaluation.grid_axes(pupils.agg(*evaluation.feature_ranges(MEASURES)), MEASURES, model)
+    decisions = predict_logistic(evaluation.grid_points(axes, MEASURES), MEASURES, model).drop(*MEASURES)
     return decisions.withColumnsRenamed({f"{GRADE}_index": "grade_index", f"{GRADE}_z": "grade_z"})
 
 

@@ -9,11 +9,15 @@ from gradelens.jobs import generation
 from gradelens.jobs.bivariate import HIGH_FAIL, LOW_SUCCEED, run_bivariate
 from gradelens.jobs.classification import METRICS, orientation_scores, run_classification
 from gradelens.jobs.clustering import PROFILE_COLUMNS, run_clustering
+from gradelens.jobs.follow_up import follow_up_outliers
+from gradelens.jobs.rosters import LOADED, REJECTED, as_one_cohort, load_rosters
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.study import run_study
 from gradelens.jobs.univariate import run_univariate
 from gradelens.operators.evaluation import OUTCOMES
 from gradelens.plans.lineage import scratch_path
+from gradelens.plans.lookup import combine
+from gradelens.pupils import ATTENDANCE, GRADE, STUDENT_ID
 from gradelens.settings import CohortSpec, Config
 from gradelens.sources.tables import read_table
 
@@ -60,7 +64,7 @@ def clustering_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typical profiles, with the grade outliers of a univariate report placed in them."""
     students, folder = read_table(spark, sf_dir, "students"), scratch_path(spark, "profiles")
     run_univariate(students, f"{folder}/univariate")
-    report = run_clustering(students, f"{folder}/clustering", univariate_folder=f"{folder}/univariate")
+    report = run_clustering(students, f"{folder}/clustering", outlier_source=f"{folder}/univariate")
     profiles = report.summary().select("k_selection.k_selected", "k_selection.inertia", F.inline("profiles"))
     return profiles.select("cluster_id", "k_selected", "inertia", *PROFILE_COLUMNS, "n_z_outliers")
 
@@ -81,6 +85,20 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def decision_chart_pupils(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training and test pupils that the classification report saved, from which its chart can be redrawn."""
+    report = run_classification(read_table(spark, sf_dir, "students"), scratch_path(spark, "classification"))
+    place = F.col(f"{GRADE}_z").alias("grade_z"), f"{ATTENDANCE}_z"
+    scores = "probability", "leaf_id", "selected_model", "prediction"
+    return report.table("pupils").select(STUDENT_ID, "label", "split", *place, *scores)
+
+
+def outlier_follow_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each school's grade outliers now, against those in its latest archived report."""
+    students, archive = read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "saved_reports")
+    return follow_up_outliers(students, archive, scratch_path(spark, "school-univariate"))
+
+
 def full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four analyses on the whole pupil table."""
     overview = run_study(read_table(spark, sf_dir, "students"), scratch_path(spark, "study")).overview()
@@ -88,7 +106,7 @@ def full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def school_full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The four analyses for every school, with its own settings and models: one row per school with grades."""
+    """The four analyses for every school, with its own settings and models: one row per school."""
     scope = Scope.per_school(read_table(spark, sf_dir, "schools"))
     return run_study(read_table(spark, sf_dir, "students"), scratch_path(spark, "school-study"), scope).overview()
 
@@ -99,3 +117,14 @@ def generate_and_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     study = generation.generate_and_study(spark, EXAMPLE_LEADER, scratch_path(spark, "synthetic-study"), config)
     figures = ("n_test", "k_selected", "method_used", "grade_mean", "spearman_rho", "slope", "accuracy")
     return study.overview().select(F.col("n_grades").alias("n_rows"), *figures)
+
+
+def roster_study(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four analyses on all uploaded CSV files as one cohort, after their broken lines are set aside."""
+    folder = scratch_path(spark, "roster-study")
+    lines = load_rosters(read_table(spark, sf_dir, "roster_lines"), f"{folder}/lines")
+    overview = run_study(as_one_cohort(lines), f"{folder}/study").overview()
+    outcomes = {"n_rows": LOADED, "n_rejected": REJECTED}
+    counts = lines.agg(*(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()))
+    figures = "n_grades", "grade_mean", "n_z_outliers", "n_complete", "spearman_rho", "n_test", "selected_model"
+    return combine(counts, overview.select(*figures, "accuracy"), [])

@@ -1,7 +1,7 @@
 """DuckDB definitions of the results in `reports`."""
 
 from gradelens.queries.distribution_sql import GRADE_FIGURES
-from gradelens.queries.shared_sql import FLAGGED_GRADES, all_rounded
+from gradelens.queries.shared_sql import ARCHIVED_OUTLIERS, FLAGGED_GRADES, Z_SCORE, all_rounded, moments
 
 UNIVARIATE_REPORT = f"""
 WITH {FLAGGED_GRADES}
@@ -9,3 +9,29 @@ SELECT n, {GRADE_FIGURES}, {all_rounded(2, "q1", "q3", "iqr", "lower_bound", "up
     (SELECT count(type_iqr) FROM flagged) AS n_iqr_outliers, (SELECT count(type_z) FROM flagged) AS n_z_outliers
 FROM summary
 """
+
+OUTLIER_FOLLOW_UP = f"""
+WITH {ARCHIVED_OUTLIERS},
+graded AS (SELECT * FROM students WHERE isfinite(average_grade)),
+summary AS (SELECT school_id, {moments("average_grade")} FROM graded GROUP BY school_id),
+latest AS (
+    SELECT school_id, report_id AS old_report_id, outlier_ids FROM archived JOIN saved_reports USING (report_id)
+    WHERE status = 'ok' AND school_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY school_id ORDER BY saved_at DESC, report_id DESC) = 1
+),
+listed AS (
+    SELECT school_id, student_id, true AS is_new
+    FROM graded JOIN summary USING (school_id) WHERE abs({Z_SCORE}) > 2 + 1e-9
+    UNION ALL SELECT school_id, unnest(outlier_ids), false FROM latest
+)
+SELECT school_id, student_id,
+    CASE
+        WHEN count(*) = 2 THEN 'remains'
+        WHEN bool_or(is_new) THEN 'new'
+        WHEN count(average_grade) > 0 THEN 'cleared'
+        ELSE 'ungraded'
+    END AS status,
+    old_report_id
+FROM listed LEFT JOIN graded USING (school_id, student_id) LEFT JOIN latest USING (school_id)
+GROUP BY school_id, student_id, old_report_id
+"""

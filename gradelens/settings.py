@@ -46,7 +46,7 @@ class StudySettings:
 
     `limit_margin` is the amount by which a z-score or a residual must pass its limit. Small cohorts often
     have a pupil exactly on a limit, and a margin keeps floating-point noise from deciding such cases.
-    A decision chart has `grid_points` per axis, or `group_grid_points` when every group gets its own.
+    A decision chart has `grid_points` per axis.
     """
 
     iqr_multiplier: float = 1.5
@@ -59,7 +59,6 @@ class StudySettings:
     test_size: float = 0.30
     tree_depth: int = 4
     grid_points: int = 300
-    group_grid_points: int = 20
     seed: int = SEED
 
     @property

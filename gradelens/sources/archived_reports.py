@@ -1,23 +1,43 @@
-"""The z outliers listed in archived grade reports, which are single JSON documents that may be damaged."""
+"""The z outliers listed in saved grade reports: the library's own, and archived JSON documents that may be damaged."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.plans.lineage import local_frame
 from gradelens.sources import files
+from gradelens.sources.editions import is_published, resolve
+from gradelens.sources.reports import Report
+
+# The table in which a univariate report keeps its list.
+Z_OUTLIERS = "z_outliers"
 
-# The section is read as a variant, so that one of the wrong shape is not mistaken for broken JSON.
-_SCHEMA = "ARRAY<STRUCT<zscore_detection: VARIANT, end_of_input: BOOLEAN>>"
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
+def read_outliers(spark: SparkSession, source: str | DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `student_id` of each z outlier in any kind of saved report; none where a report is missing or corrupt.
+
+    `source` is the folder of a univariate report or of school documents, the path of archived JSON files, or a
+    table of such documents. A table and a univariate report can also give the `by` columns of each outlier.
+    """
+    if isinstance(source, DataFrame):
+        return listed_outliers(source, by)
+    report = Report(spark, resolve(spark, source))
+    if files.exists(spark, f"{report.path}/{Z_OUTLIERS}"):
+        return report.table(Z_OUTLIERS).select(*by, "student_id")
+    return listed_outliers(read_documents(spark, source), by)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `path` and `report_json` per file, however many lines it spans; none if the path is missing."""
+    """One row of `path` and `report_json` per file, or per line of an export; none if the path is missing."""
     if not files.exists(spark, path):
         return local_frame(spark, [], "path STRING, report_json STRING")
-    texts = spark.read.text(path, wholetext=True)
+    location = resolve(spark, path)
+    texts = spark.read.text(location, wholetext=not is_published(spark, location))
     return texts.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("report_json"))
 
 
@@ -31,8 +51,8 @@ def with_outlier_ids(reports: DataFrame, document: str = "report_json") -> DataF
     marked = F.concat(F.lit("["), F.col(document), F.lit(',{"end_of_input":true}]'))
     report, marker = F.get("_parsed", 0), F.get("_parsed", 1)
     complete = (F.array_size("_parsed") == 2) & report.isNotNull() & marker.end_of_input
-    students = F.when(complete, F.try_variant_get(report.zscore_detection, "$.students", "array<variant>"))
-    parsed = reports.withColumn("_parsed", F.from_json(marked, _SCHEMA, _OPTIONS)).withColumn("_students", students)
+    checked = reports.withColumn("_parsed", F.from_json(marked, "ARRAY<STRUCT<end_of_input: BOOLEAN>>", _OPTIONS))
+    parsed = checked.withColumn("_students", F.when(complete, _entries(F.col(document))))
 
     status = (
         F.when(F.col(document).isNull(), "missing")
@@ -45,13 +65,26 @@ def with_outlier_ids(reports: DataFrame, document: str = "report_json") -> DataF
     return extracted.drop("_parsed", "_students")
 
 
-def listed_outliers(reports: DataFrame, document: str = "report_json") -> DataFrame:
-    """One row of `student_id` for each id in each readable report."""
+def listed_outliers(reports: DataFrame, by: Sequence[str] = (), document: str = "report_json") -> DataFrame:
+    """One row of `student_id`, with the report's `by` columns, for each id in each readable report."""
     # A plain explode makes Spark add a filter on the list, for which it parses every document again.
-    ids = with_outlier_ids(reports, document).select(F.explode_outer("outlier_ids").alias("student_id"))
+    ids = with_outlier_ids(reports, document).select(*by, F.explode_outer("outlier_ids").alias("student_id"))
     return ids.where(F.col("student_id").isNotNull())
 
 
+def _entries(document: Column) -> Column:
+    """The JSON text of each item of `zscore_detection.students`, or null if that is not a list.
+
+    Variants tell an object from a text that spells one, but refuse repeated keys; such a list is read as texts.
+    """
+
+    def read_as(item_type: str) -> Column:
+        schema = f"zscore_detection STRUCT<students: ARRAY<{item_type}>>"
+        return F.from_json(document, schema, _OPTIONS).zscore_detection.students
+
+    return F.coalesce(F.transform(read_as("VARIANT"), lambda entry: F.to_json(entry)), read_as("STRING"))
+
+
 def _student_id(entry: Column) -> Column:
-    value = F.try_variant_get(entry, "$.student_id", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    value = F.from_json(entry, "student_id VARIANT", _OPTIONS).student_id
+    return F.when(entry.startswith("{") & (F.schema_of_variant(value) == "STRING"), value.try_cast("string"))

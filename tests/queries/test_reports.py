@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 
 from gradelens.pupils import PROFILE_NAMES
-from gradelens.queries import orientation, reports, schools_sql, trend_sql
+from gradelens.queries import exchange_sql, orientation, profiles, reports, schools, schools_sql, trend_sql
 from tests.support import naive
 from tests.support.frames import assert_same_rows, only_row, records
 from tests.support.naive import Line, Logistic, rounded
-from tests.support.tables import finite_values, points, xy
+from tests.support.tables import both_finite, finite_values, points, xy
 
 
 def z_outliers(pupils: pd.DataFrame, among: pd.DataFrame) -> int:
@@ -99,6 +99,47 @@ def test_model_selection_agrees_with_the_report(awkward):
     assert_same_rows(chosen, awkward.result(reports.classification_report)[chosen.columns])
 
 
+def test_decision_chart_pupils(tables):
+    found, pupils = tables.result(reports.decision_chart_pupils), tables.labelled
+    if not held_out_size(pupils):
+        assert found.empty
+        return
+    found = found.merge(pupils, on=["student_id", "label"], validate="one_to_one")
+    train, test = found.query("split == 'train'"), found.query("split == 'test'")
+    assert (len(found), len(test)) == (len(pupils), held_out_size(pupils))
+    model = Logistic.fit(points(train), train.label.to_numpy())
+    assert found[["grade_z", "attendance_z"]].to_numpy() == pytest.approx(naive.standardize(points(found), model.train))
+    assert found.probability.to_numpy() == pytest.approx(model.probability(points(found)), abs=1e-6)
+    leaves, greedy = train.groupby("leaf_id").label, naive.greedy_leaves(points(train), train.label.to_numpy())
+    assert sorted(zip(leaves.size(), leaves.sum())) == sorted((len(leaf), leaf.sum()) for leaf in greedy)
+
+    votes = {"Logistic Regression": found.probability > 0.5, "Decision Tree": found.leaf_id.map(leaves.mean() > 0.5)}
+    winner = max(votes, key=lambda name: rounded((votes[name][test.index] == test.label).mean(), 4))
+    assert set(found.selected_model) == {winner} and (found.prediction == votes[winner]).all()
+
+
+def test_roster_study(tables):
+    found, lines = only_row(tables.run(reports.roster_study)), tables.sql(exchange_sql.CSV_SCAN).to_pandas()
+    pupils = lines.query("status == 'ok'")
+    grades, complete = finite_values(pupils, "average_grade"), both_finite(pupils)
+    known = complete.dropna(subset="major").assign(label=lambda rows: (rows.major == "scientific").astype(int))
+    model_name, accuracy = found.pop("selected_model"), found.pop("accuracy")
+    assert found == {
+        "n_rows": len(pupils),
+        "n_rejected": len(lines) - len(pupils),
+        "n_grades": len(grades),
+        "grade_mean": rounded(grades.mean(), 2) if len(grades) else None,
+        "n_z_outliers": z_outliers(pupils, pupils),
+        "n_complete": len(complete),
+        "spearman_rho": rounded(naive.spearman(*xy(complete))[0], 4),
+        "n_test": -(-3 * len(known) // 10),
+    }
+    if held_out_size(known):
+        assert_plausible_accuracy(known, model_name, accuracy)
+    else:
+        assert model_name is accuracy is None
+
+
 def test_full_study(tables):
     found, grades = only_row(tables.run(reports.full_study)), finite_values(tables.students, "average_grade")
     line, clustered = Line.fit(*xy(tables.complete)), can_cluster(tables.complete)
@@ -113,7 +154,8 @@ def test_full_study(tables):
         "n_outliers_in_clusters": z_outliers(tables.complete, tables.students),
         "n_test": -(-3 * len(tables.labelled) // 10),
     }
-    assert k in range(2, 8) if clustered else k is None
+    curve = tables.result(profiles.optimal_k).sort_values("k")
+    assert k == (naive.chosen_k(list(curve.k), curve.inertia, curve.silhouette) if clustered else None)
     if held_out_size(tables.labelled):
         assert_plausible_accuracy(tables.labelled, model_name, accuracy)
     else:
@@ -123,7 +165,9 @@ def test_full_study(tables):
 def test_school_full_study(tables):
     found = {row["school_id"]: row for row in records(tables.run(reports.school_full_study))}
     distributions = records(tables.sql(schools_sql.SCHOOL_UNIVARIATE))
-    assert len(found) == len(distributions)
+    assert found.keys() == {*tables.read("schools").school_id, *tables.students.school_id.dropna()}
+    assert sum(row["n_grades"] > 0 for row in found.values()) == len(distributions)
+    chosen_k = dict(tables.result(schools.school_clustering).query("selected")[["school_id", "k"]].to_numpy())
     for grades in distributions:
         school = grades["school_id"]
         row = found[school]
@@ -132,7 +176,7 @@ def test_school_full_study(tables):
         assert (row["n_grades"], row["n_z_outliers"]) == (grades["n"], grades["n_z_outliers"])
         assert row["method_used"] == naive.chosen_correlation(*xy(pupils))["method_used"]
         assert row["slope"] == (line and pytest.approx(line.slope, abs=0.000051))
-        assert (row["k_selected"] is not None) == can_cluster(pupils)
+        assert row["k_selected"] == (chosen_k[school] if can_cluster(pupils) else None)
         assert (row["selected_model"] is not None) == bool(held_out_size(known))
         assert (row["n_complete"], row["n_test"]) == (len(pupils), -(-3 * len(known) // 10))
 

@@ -58,7 +58,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "newcomers": _newcomers(random),
         "student_updates": _updates(random),
         "roster_lines": _roster_lines(random),
-        "saved_reports": list(enumerate(_documents())),
+        "saved_reports": [(i, [1, 2, 3, None][i % 4], _START, text) for i, text in enumerate(_documents())],
         "cohort_specs": _specs(),
         "profile_anchors": ANCHORS,
         "lineitem": _order_lines(random),
@@ -175,6 +175,9 @@ def _documents() -> list[str | None]:
         '{"zscore_detection": {"students": {"student_id": "E907"}}}', '{"zscore_detection": {"students": "[]"}}',
         '{"zscore_detection": {"students": null}}', "{'zscore_detection': {'students': []}}",
         "null", "7", "", " ", None,
+        '{"a": 1, "a": 2, "zscore_detection": {"b": 1, "b": {"c": 1, "c": 2}, "students": [{"student_id": "E908"}]}}',
+        '{"zscore_detection": {"students": [{"b": 1, "b": NaN, "student_id": "E909"}, 7, {"student_id": "E910"}]}}',
+        report(json.dumps({"student_id": "E911"}), [{"student_id": "E912"}], {"student_id": ["E913"]}),
     ]
 
 

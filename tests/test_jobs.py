@@ -8,22 +8,30 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gradelens import cli
 from gradelens.jobs import study
+from gradelens.jobs.classification import read_decision_grid
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.corrections import merge_updates
 from gradelens.jobs.generation import generate_from_name, run_generation
 from gradelens.jobs.quality import check_students
 from gradelens.jobs.rosters import load_rosters
-from gradelens.jobs.school_documents import read_school_documents, write_school_documents
+from gradelens.jobs.school_documents import write_school_documents
 from gradelens.jobs.scope import Scope
-from gradelens.queries import distribution_sql, exchange_sql, trend_sql
+from gradelens.operators.evaluation import confusion_matrix
+from gradelens.operators.logistic import predict_logistic
+from gradelens.operators.tree import predict_tree
+from gradelens.pupils import MEASURES, STUDENT_SCHEMA
+from gradelens.queries import distribution_sql, exchange_sql, reports_sql, trend_sql
 from gradelens.settings import Config, StudySettings, load_config
+from gradelens.sources.archived_reports import read_outliers
 from gradelens.sources.csv_files import read_csv
 from gradelens.sources.editions import Editions
 from gradelens.sources.tables import read_table
-from tests.support.frames import assert_same_rows, only_row, records
+from tests.support import naive
+from tests.support.frames import assert_same_rows, frame, only_row, records
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +44,20 @@ def finished(table, tmp_path_factory) -> study.Study:
     return study.run_study(table("students"), str(tmp_path_factory.mktemp("study")))
 
 
+@pytest.fixture(scope="module")
+def schooled(table):
+    """The pupils, and a school whose majors only a tree can tell apart; and the scope of a study per school."""
+    banded = [(f"T{i}", i / 5, 80.0 + i % 7, "scientific" if 30 < i < 70 else "literary", 14, 2024) for i in range(100)]
+    students = table("students").unionByName(frame(table("students").sparkSession, STUDENT_SCHEMA, banded))
+    return students, Scope.per_school(table("schools"))
+
+
+@pytest.fixture(scope="module")
+def by_school(schooled, tmp_path_factory) -> study.Study:
+    students, scope = schooled
+    return study.run_study(students, str(tmp_path_factory.mktemp("schools")), scope)
+
+
 def stop(*_, **__):
     raise InterruptedError("stopped by the test")
 
@@ -78,14 +100,55 @@ def test_the_classification_report_stores_the_winners_errors_and_grid(finished,
     report, summary = finished.classification, only_row(finished.classification.summary())
     errors = dict(report.table("errors").groupBy("error_kind").count().collect())
     assert errors == {kind: summary["error_analysis"][f"n_{kind}s"] for kind in ("false_positive", "false_negative")}
-    grid = report.table("decision_grid").groupBy("model_name").count()
-    assert dict(grid.collect()) == {summary["selected_model"]: 90_000}
+    assert only_row(report.table("grid_axes"))["selected_model"] == summary["selected_model"]
+    assert read_decision_grid(report).count() == 90_000
     root, model = only_row(report.table("tree_nodes").where("node_id = 1")), only_row(report.table("logistic_model"))
     assert root["n_samples"] == model["n"] == len(awkward.labelled) - summary["n_test"]
 
 
+def test_the_saved_pupils_give_the_reports_confusion_matrix_and_errors(finished):
+    report, summary = finished.classification, only_row(finished.classification.summary())
+    held_out = report.table("pupils").where("split = 'test'")
+    [winner] = [model for model in summary["performances"] if model["model_name"] == summary["selected_model"]]
+    assert only_row(confusion_matrix(held_out)) == winner["confusion_matrix"]
+    wrong = held_out.where("label != prediction").select("student_id")
+    assert_same_rows(report.table("errors").select("student_id"), wrong)
+
+
+def test_each_schools_whole_grid_holds_its_saved_winners_predictions(by_school):
+    report, by = by_school.classification, ["school_id"]
+    grid = read_decision_grid(report, by).withColumnRenamed("prediction", "stored")
+    by_line = predict_logistic(grid, MEASURES, report.table("logistic_model"), by)
+    by_both = predict_tree(by_line.withColumnRenamed("prediction", "by_line"), MEASURES, report.table("tree_nodes"), by)
+    found = by_both.groupBy(*by).agg(
+        F.count_distinct("average_grade_index", "attendance_index").alias("points"),
+        F.count_if(F.col("stored") == F.col("by_line")).alias("Logistic Regression"),
+        F.count_if(F.col("stored") == F.col("prediction")).alias("Decision Tree"),
+    )
+    schools = records(found.join(report.summary().where("selected_model IS NOT NULL"), by, "full"))
+    assert {school["selected_model"] for school in schools} == {"Logistic Regression", "Decision Tree"}
+    assert all(school["points"] == school[school["selected_model"]] == 90_000 for school in schools)
+
+
+def test_the_selected_k_follows_from_the_saved_curves(finished, by_school):
+    for report in (finished.clustering, by_school.clustering):
+        curves = records(report.table("k_curves").orderBy("k"))
+        for summary in records(report.summary().where("k_selection IS NOT NULL")):
+            own = [point for point in curves if point.get("school_id") == summary.get("school_id")]
+            wanted = naive.chosen_k(*([point[name] for point in own] for name in ("k", "inertia", "silhouette")))
+            assert summary["k_selection"]["k_selected"] == wanted
+
+
+def test_clustering_takes_its_outliers_from_an_archived_report(table, awkward, tmp_path):
+    ids = sorted(awkward.complete.student_id[:3])
+    archived = {"zscore_detection": {"students": [{"student_id": pupil} for pupil in (*ids, "left")]}}
+    (tmp_path / "old.json").write_text(json.dumps(archived, indent=2))
+    report = run_clustering(table("students"), str(tmp_path / "out"), outlier_source=str(tmp_path / "old.json"))
+    assert sorted(report.table("cluster_outliers").toPandas().student_id) == ids
+
+
 def test_clustering_without_a_univariate_report_finds_no_outliers(table, tmp_path):
-    report = run_clustering(table("students"), str(tmp_path / "out"), univariate_folder=str(tmp_path / "absent"))
+    report = run_clustering(table("students"), str(tmp_path / "out"), outlier_source=str(tmp_path / "absent"))
     assert {profile["n_z_outliers"] for profile in only_row(report.summary())["profiles"]} == {0}
 
 
@@ -102,6 +165,16 @@ def test_a_stopped_study_resumes_with_the_missing_report(spark, table, finished,
         study.run_study(table("students"), str(tmp_path))
 
 
+def test_a_stopped_study_per_school_resumes_too(schooled, by_school, tmp_path, monkeypatch):
+    students, scope = schooled
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(study, "run_classification", stop)
+        study.run_study(students, str(tmp_path), scope)
+    for done in ("run_univariate", "run_bivariate", "run_clustering"):
+        monkeypatch.setattr(study, done, stop)
+    assert_same_rows(study.run_study(students, str(tmp_path), scope).overview(), by_school.overview())
+
+
 def test_a_study_gives_the_same_figures_when_tasks_are_lost(spark, table, finished, tmp_path):
     def lose_first_attempt(batches):
         yield from batches
@@ -150,13 +223,16 @@ def test_a_name_without_letters_generates_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_only_a_very_large_schools_outliers_are_divided_among_documents(spark, table, awkward, tmp_path):
-    write_school_documents(table("students"), table("schools"), str(tmp_path), pupils_per_document=100)
-    documents = records(read_school_documents(spark, str(tmp_path)))
-    for school in records(awkward.sql(exchange_sql.JSON_REPORT_SINK)):
-        own = [document["zscore_detection"] for document in documents if document["school_id"] == school["school_id"]]
-        assert len(own) == (3 if school["school_id"] == 1 else 1)
-        assert sorted(entry["student_id"] for page in own for entry in page["students"]) == school["outlier_ids"]
+def test_each_school_gets_exactly_one_complete_json_line(spark, table, awkward, tmp_path):
+    folder = Path(write_school_documents(table("students"), table("schools"), str(tmp_path)))
+    documents = [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
+    schools = records(awkward.sql(exchange_sql.JSON_REPORT_SINK))
+    assert len(documents) == len(schools)
+    for school in schools:
+        [own] = [document["zscore_detection"] for document in documents if document["school_id"] == school["school_id"]]
+        assert [entry["student_id"] for entry in own["students"]] == school["outlier_ids"]
+        assert own["n_outliers"] == school["n_outliers"]
+    assert read_outliers(spark, str(tmp_path)).count() == sum(school["n_outliers"] for school in schools)
 
 
 def test_the_quality_check_stores_every_pupil_once(table, awkward, tmp_path):
@@ -219,6 +295,13 @@ class TestCommandLine:
         assert report["descriptive_statistics"]["mean"] == cohort["grade_mean"]
         assert report["zscore_detection"]["n_outliers"] == pytest.approx(0.32 * 1200, rel=0.15)
 
+    def test_a_csv_with_marks_for_missing_values_runs_through_the_study(self, run, tmp_path):
+        lines = [f"E{i},{i},{80 + i % 7},{'scientific' if i > 9 else 'literary'}" for i in range(20)]
+        lines += ["A,NA,90,literary", "B,9.5,N/A,literary", "C,9.5,90,null", 'D,"NaN",,NA']
+        (tmp_path / "pupils.csv").write_text("\n".join(["student_id,average_grade,attendance,major", *lines]))
+        [found] = run("study", tmp_path / "pupils.csv", "--format", "csv", "--output", tmp_path / "study")
+        assert [found[name] for name in ("n_grades", "grade_mean", "n_complete", "n_test")] == [22, 9.5, 21, 6]
+
     def test_an_analysis_per_school(self, run, path, tmp_path):
         reports = run("bivariate", path("students"), "--schools", path("schools"), "--output", tmp_path)
         alerts = {report["school_id"]: (report["reliability"] or {}).get("pi_half_width_alert") for report in reports}
@@ -234,6 +317,8 @@ class TestCommandLine:
         assert_same_rows(checked, awkward.sql(exchange_sql.STUDENT_QUALITY_CHECK))
         loaded = run("rosters", path("roster_lines"), "--output", tmp_path / "rosters")
         assert_same_rows(loaded, awkward.sql(exchange_sql.ROSTER_FILE_REPORTS))
+        followed = run("follow-up", path("students"), path("saved_reports"), "--output", tmp_path / "follow-up")
+        assert sum(row["count"] for row in followed) == len(awkward.sql(reports_sql.OUTLIER_FOLLOW_UP))
         merged = run("merge", path("students"), path("student_updates"), "--compact", "--output", tmp_path / "merge")
         assert sum(row["count"] for row in merged) == len(awkward.sql(exchange_sql.STUDENT_UPDATES_MERGE))
 
