@@ -29,6 +29,12 @@ def unwrap(wrapped: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return wrapped.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def row_digest(docs: DataFrame) -> Column:
+    """A 64-bit hash of all columns of `docs`, of whatever type, once they are wrapped."""
+    values = [F.col("row")[name] for name in docs.columns]
+    return F.xxhash64(*(value.cast("string") for value in values), *(value.isNull() for value in values))
+
+
 def analysis_of_text(analyse: Callable[[bytes], tuple], schema: str) -> Column:
     """A struct of the fields that `analyse` finds in the UTF-8 bytes of `text`, computed in Arrow batches.
 

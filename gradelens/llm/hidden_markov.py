@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_SMOOTHING = 0.1
+
 
 class Parameters(NamedTuple):
     """Probabilities, or the expected counts from which they are estimated. Rows are states."""
@@ -28,8 +30,8 @@ def first_guess(frequencies: np.ndarray, states: int, seed: int) -> Parameters:
 
 def reestimate(counts: Parameters, frequencies: np.ndarray) -> Parameters:
     """Probabilities from expected counts, smoothed so that no sequence is impossible."""
-    prior = 0.1 * len(frequencies) * frequencies
-    return Parameters(_shares(counts.initial + 0.1), _shares(counts.transitions + 0.1), _shares(counts.emissions + prior))
+    priors = _SMOOTHING, _SMOOTHING, _SMOOTHING * len(frequencies) * frequencies
+    return Parameters(*(_shares(table + prior) for table, prior in zip(counts, priors)))
 
 
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

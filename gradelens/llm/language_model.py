@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from gradelens.llm.hidden_markov import Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
 from gradelens.llm.plans import releasing_shuffles
 from gradelens.llm.vocabulary import PSEUDO_COUNT, SYMBOL_TYPE, Vocabulary, count_words, encode, settle_rare
-from gradelens.llm.words import bounds_of, even_chunks, unpack_arrays
+from gradelens.llm.words import bounds_of, cut_evenly, even_chunks, unpack_arrays
 
 _TOKENS_PER_CHUNK = 2**18
 
@@ -86,7 +86,7 @@ def _task_counts(parameters: Parameters, window: int, batches: Iterator[pa.Recor
     counts = np.zeros_like(np.column_stack(parameters))
     for batch in batches:
         symbols, lengths = unpack_arrays(batch["symbols"], SYMBOL_TYPE)
-        windows = _cut(lengths, window)
+        _, _, windows = cut_evenly(lengths, window)
         bounds = bounds_of(windows)
         for chunk in even_chunks(windows, _TOKENS_PER_CHUNK):
             in_chunk = symbols[bounds[chunk.start] : bounds[chunk.stop]]
@@ -95,13 +95,6 @@ def _task_counts(parameters: Parameters, window: int, batches: Iterator[pa.Recor
     yield pa.record_batch({"event": events} | {f"state_{state}": row[events] for state, row in enumerate(counts)})
 
 
-def _cut(lengths: np.ndarray, window: int) -> np.ndarray:
-    pieces = -(-lengths // window)
-    windows = np.full(pieces.sum(), window)
-    windows[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * window
-    return windows
-
-
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     parameters, vocabulary = model.parameters, model.vocabulary
 

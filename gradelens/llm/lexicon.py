@@ -16,7 +16,7 @@ _DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
 _SIGNS = str.maketrans({"!": "i", "$": "s", "@": "a"})
 
 _SIGNS_IN_WORDS = re.compile(r"[!$@](?=[!$@]?[^\W_])")
-_NOT_LATIN = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
+_NOT_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _ASCII_FOLDS = bytes.maketrans(
     "".join(_DIGITS).encode() + _SEPARATORS, "".join(_DIGITS.values()).encode() + b" " * len(_SEPARATORS)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.llm.documents import unwrap, wrap
+from gradelens.llm.documents import row_digest, unwrap, wrap
 from gradelens.llm.plans import store, with_offsets
 from gradelens.llm.splitting_tree import split_quotas
 from gradelens.llm.words import WORD_PATTERN
-from gradelens.plans.lineage import keep
+from gradelens.plans.limits import task_count
+from gradelens.plans.lineage import materialize
 from gradelens.plans.lookup import combine
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -66,10 +67,11 @@ def plan_mix(
     sized = _keyed(docs).select("key", "row.source", size.alias("size"), ticket.alias("ticket"))
     lined_up = store(with_offsets(sized, F.col("size"), ties=["key"], by=["source"]).drop("ticket"))
 
-    sizes = keep(lined_up.groupBy("source").agg(F.sum("size").alias("source_size")).limit(MAX_SOURCES + 1), [])
+    sizes = materialize(lined_up.groupBy("source").agg(F.sum("size").alias("source_size")))
     if sizes.count() > MAX_SOURCES:
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources; group them first")
-    sources = keep(_with_selection(lined_up, keep(_targets(sizes, weights, budget, max_epochs), []), block_words), [])
+    targets = materialize(_targets(sizes, weights, budget, max_epochs))
+    sources = materialize(_with_selection(lined_up, targets, block_words))
     documents = combine(lined_up, F.broadcast(sources), ["source"]).withColumn("doc_id", F.col("key.doc_id"))
 
     shards = max(min_shards, -(-(sources.agg(F.sum("blocks")).first()[0] or 0) // blocks_per_shard))
@@ -81,17 +83,17 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` as often as the mix takes them, with `shard` and `epoch`: one shuffled partition a shard."""
+    """The rows of `docs` as often as the mix takes them, with `shard` and `epoch`: shard by shard, each shuffled."""
     taken = _keyed(docs).dropDuplicates(["key"]).join(mix.draws.select("key", "shard", "epoch", "shuffle_key"), "key")
-    in_order = taken.repartitionById(mix.shards, "shard").sortWithinPartitions("shuffle_key")
+    tasks = min(mix.shards, task_count(docs.sparkSession))
+    by_shard = taken.repartitionById(tasks, F.expr(f"int(shard * {tasks}L div {mix.shards})"))
+    in_order = by_shard.sortWithinPartitions("shard", "shuffle_key")
     return unwrap(in_order, {"shard": F.col("shard"), "epoch": F.col("epoch")})
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Wrapped rows with a `key` that only identical rows share."""
-    values = [F.col("row")[name] for name in docs.columns]
-    digest = F.xxhash64(*(value.cast("string") for value in values), *(value.isNull() for value in values))
-    return wrap(docs).withColumn("key", F.struct(F.col("row.doc_id").alias("doc_id"), digest.alias("digest")))
+    return wrap(docs).withColumn("key", F.struct(F.col("row.doc_id").alias("doc_id"), row_digest(docs).alias("digest")))
 
 
 def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
@@ -129,7 +131,7 @@ def _with_selection(lined_up: DataFrame, targets: DataFrame, block_words: int) -
         return table.join(F.broadcast(found), "source_index")
 
     end = F.col("before") + F.col("size")
-    cut = keep(with_aggregate(sources, F.max(F.when(end <= F.col("rest"), end).otherwise(0)).alias("cut")), [])
+    cut = materialize(with_aggregate(sources, F.max(F.when(end <= F.col("rest"), end).otherwise(0)).alias("cut")))
     gap = F.col("rest") - F.col("cut")
     miss = F.abs(F.col("size") - gap)
     closer = F.min(F.when((end > F.col("cut")) & (miss < gap), F.struct(miss.alias("miss"), "before", "size")))

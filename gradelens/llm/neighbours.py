@@ -7,7 +7,7 @@ null or non-finite component, or is not of the most common length.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
@@ -118,12 +118,16 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _probe(
     codebooks: Codebooks, cell_sizes: np.ndarray, wanted: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and first code that it visits, with a bit for each second code."""
     sizes = cell_sizes.tolist()
-    for chunk in (batch.slice(at, _PROBES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PROBES_AT_ONCE)):
+    for chunk in _sliced(batches, _PROBES_AT_ONCE):
         rows, firsts, masks = [], [], []
         for row, query in enumerate(_matrix(chunk["embedding"])):
             for first, seconds in _visited_cells(codebooks, sizes, wanted, query).items():
@@ -152,9 +156,8 @@ def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             entries = pa.concat_batches([run for _, run in runs])
             best = partial(_best, k, entries["vec_id"].to_numpy(), _matrix(entries["embedding"]), entries["second"])
             step = max(1, _SCORES_AT_ONCE // len(entries))
-            continue
-        for _, queries in runs:
-            yield from (best(queries.slice(at, step)) for at in range(0, len(queries), step))
+        else:
+            yield from map(best, _sliced((run for _, run in runs), step))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
@@ -172,8 +175,9 @@ def _best(k: int, ids: np.ndarray, vectors: np.ndarray, seconds: pa.Array, queri
     scores = np.full((len(queries), len(ids)), -np.inf)
     cells, starts = np.unique(seconds.to_numpy(), return_index=True)
     for cell, (start, end) in zip(cells, pairwise([*starts, len(ids)])):
+        visitors = visited[:, cell]
         # Unlike a BLAS product, this adds in the same order for every pair, so equal vectors tie exactly.
-        scores[visited[:, cell], start:end] = np.einsum("qd,nd->qn", query_vectors[visited[:, cell]], vectors[start:end])
+        scores[visitors, start:end] = np.einsum("qd,nd->qn", query_vectors[visitors], vectors[start:end])
     scores[np.isnan(scores) | (query_ids[:, None] == ids)] = -np.inf
 
     place = max(0, len(ids) - k)

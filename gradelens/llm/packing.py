@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.llm.bin_slack import Pattern, fill_bins
-from gradelens.llm.documents import unwrap, wrap
+from gradelens.llm.documents import row_digest, unwrap, wrap
 from gradelens.llm.plans import store, with_offsets
 from gradelens.llm.tokenizing import Encoding, tokenize
 from gradelens.plans.lineage import local_frame
@@ -26,25 +26,22 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `token_ids`, as
     little-endian unsigned 32-bit integers. An empty or null text gives one piece: the end id.
     """
-    width = ID_TYPE.itemsize
-    numbers = F.sequence(F.lit(0), F.expr(f"int((octet_length(token_ids) - 1) div {capacity * width})"))
-    cut = F.transform(numbers, lambda piece: F.substring("token_ids", piece * capacity * width + 1, capacity * width))
-    pieces = tokenize(docs, encoding, ID_TYPE).select("doc_id", F.posexplode(cut).alias("piece", "token_ids"))
-    start, length = F.col("piece").cast("bigint") * capacity, F.expr(f"octet_length(token_ids) div {width}")
+    pieces = tokenize(docs, encoding, ID_TYPE, capacity)
+    start, length = F.col("piece").cast("bigint") * capacity, F.expr(f"octet_length(token_ids) div {ID_TYPE.itemsize}")
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "token_ids")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add the `sequence_id` (from 0) of each piece and its `offset` there; a sequence has no gaps.
 
-    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length raises ValueError.
+    `pieces` has a `length` from 1 to `capacity`; any other length raises ValueError.
     Repeated rows each get a place of their own. The result is the same however the rows are partitioned.
 
     The whole corpus is packed as one problem, yet only its histogram of lengths, at most `capacity` rows, is
     collected. The bins planned for it become numbered places per length, and the pieces draw those numbers.
     """
-    drawn = wrap(pieces, length=F.col("length").cast("bigint"), ticket=F.xxhash64("doc_id", "piece"))
-    numbered = store(with_offsets(drawn, F.lit(1), ties=["row"], by=["length"]).drop("ticket"))
+    drawn = wrap(pieces, length=F.col("length").cast("bigint")).withColumn("ticket", row_digest(pieces))
+    numbered = store(with_offsets(drawn, F.lit(1), by=["length"]).drop("ticket"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(numbered.groupBy(valid_length).count().collect())
     if None in histogram:

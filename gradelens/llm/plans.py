@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelens.plans.limits import task_count
-from gradelens.plans.lineage import scratch_path
+from gradelens.plans.lineage import stage
 from gradelens.plans.lookup import combine
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,11 +30,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(df: DataFrame) -> DataFrame:
     """Compute the rows now, keep them compressed in the shared folder, and free the shuffles that made them."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "corpus")
-    with releasing_shuffles(spark):
-        df.write.parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    with releasing_shuffles(df.sparkSession):
+        return stage(df, compression="zstd")
 
 
 def join_own_groups(
@@ -58,7 +55,7 @@ def join_own_groups(
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
-def with_offsets(df: DataFrame, weight: Column, ties: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_offsets(df: DataFrame, weight: Column, ties: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """Line each `by` group up in the order of its `ticket`, a 64-bit hash, and add the weight `before` each row.
 
     The leading bits of the ticket cut a group into even slices, which are summed apart and then shifted. The

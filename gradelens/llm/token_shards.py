@@ -45,8 +45,8 @@ class ShardLayout:
 
 
 def open_folder(folder: str) -> tuple[FileSystem, str]:
-    """The file system of a URI or a local path, and the folder's path there."""
-    return FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    """The file system of a URI or a local path, and the folder's path there. Hadoop's `s3a` is Arrow's `s3`."""
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder))
 
 
 def shard_name(shard: int) -> str:

@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from gradelens.llm.words import pack_arrays, split_words, text_chunks
+from gradelens.llm.words import bounds_of, cut_evenly, pack_arrays, split_words, text_chunks
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 2**20
@@ -50,8 +50,11 @@ def word_bpe(folder: str | None = None) -> Encoding:
     return Encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, by_word=True)
 
 
-def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype) -> DataFrame:
-    """`doc_id` and `token_ids`, the bytes of an array of `id_type`. An empty or null text is the end id alone."""
+def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype, piece_length: int | None = None) -> DataFrame:
+    """`doc_id`, `piece` and `token_ids`, the bytes of an array of `id_type`. An empty or null text is the end id alone.
+
+    A document is one row, piece 0, unless its ids are to be cut into pieces of `piece_length`.
+    """
     # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((encoding.load(), {}))
 
@@ -62,16 +65,14 @@ def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype) -> DataFram
         for chunk in text_chunks(batches):
             texts = chunk["text"].fill_null("")
             ids = _encode_by_word(tokenizer, memo, texts) if encoding.by_word else _encode(tokenizer, texts.to_pylist())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": _ended(ids, encoding.end_id, id_type)})
+            bounds = ids.offsets.to_numpy()
+            ended = np.insert(ids.values.to_numpy().astype(id_type), bounds[1:], encoding.end_id)
+            rows, pieces, lengths = cut_evenly(np.diff(bounds) + 1, piece_length or len(ended))
+            token_ids = pack_arrays(ended, bounds_of(lengths))
+            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "piece": pieces, "token_ids": token_ids})
 
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(encode, StructType([texts.schema[0]]).add("token_ids", BinaryType()))
-
-
-def _ended(ids: pa.ListArray, end_id: int, id_type: np.dtype) -> pa.BinaryArray:
-    bounds = ids.offsets.to_numpy()
-    values = np.insert(ids.values.to_numpy().astype(id_type), bounds[1:], end_id)
-    return pack_arrays(values, bounds + np.arange(len(bounds)))
+    return texts.mapInArrow(encode, StructType([texts.schema[0]]).add("piece", "integer").add("token_ids", "binary"))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:

@@ -47,6 +47,14 @@ def even_chunks(sizes: np.ndarray, chunk_size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def cut_evenly(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items into pieces of `most`, the last maybe shorter. Gives each piece's item, number there, and length."""
+    counts = -(-lengths // most)
+    items = np.repeat(np.arange(len(lengths)), counts)
+    numbers = np.arange(len(items)) - bounds_of(counts)[items]
+    return items, numbers.astype(np.int32), np.minimum(lengths[items] - numbers * most, most)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -46,7 +46,7 @@ def odd_rows() -> Rows:
         (3, " \t\r\n\x0b\x0c\n"),
         (4, "word"),
         (5, "WORD\n"),
-        (6, "É é İ ß 北京 😀 a\xa0b c d é \x00 \x1c \x85 <|endoftext|> ~ it's 42~"),
+        (6, "É é İ ß 北京 😀 a\xa0b c\u2003d e\u0301 \x00 \x1c \x85 <|endoftext|> ~ it's 42~"),
         (7, f"{shared}\n{shared}\n{prose(7, 60)}"),
         (7, f"{shared}\n{shared}\n{prose(7, 60)}"),
         (8, f"  {shared.upper()}\r\nshort\n\nshort"),

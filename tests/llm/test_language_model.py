@@ -38,6 +38,11 @@ def counted_by_hand(rows) -> list[dict]:
     ]
 
 
+def used_cells(path: np.ndarray, sequence: list[int]) -> tuple:
+    """The start, the transitions and the emissions that a path of states uses."""
+    return path[0], (path[:-1], path[1:]), (path, sequence)
+
+
 def test_the_recursions_equal_sums_over_all_paths():
     rng = np.random.default_rng(0)
     model = Parameters(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3))
@@ -45,12 +50,11 @@ def test_the_recursions_equal_sums_over_all_paths():
     for sequence in SEQUENCES:
         paths = [np.array(path) for path in product(range(3), repeat=len(sequence))]
         chances = [
-            model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[path, sequence].prod()
-            for path in paths
+            math.prod(table[cells].prod() for table, cells in zip(model, used_cells(path, sequence))) for path in paths
         ]
         totals.append(sum(chances))
         for path, chance in zip(paths, chances):
-            for table, cells in zip(wanted, (path[0], (path[:-1], path[1:]), (path, sequence))):
+            for table, cells in zip(wanted, used_cells(path, sequence)):
                 np.add.at(table, cells, chance / totals[-1])
 
     symbols, lengths = np.concatenate(SEQUENCES), np.array([len(sequence) for sequence in SEQUENCES])

@@ -36,10 +36,11 @@ def found_by_hand(doc_id: int | None, text: str | None) -> dict:
 def test_matching_statistics_and_end_places_equal_a_plain_search(templates, text):
     automaton = SuffixAutomaton(templates)
     found = {end: (length, automaton.ends[state]) for end, state, length in automaton.matching_statistics(text)}
+    prefixes = {(number, at): own[: at + 1] for number, own in enumerate(templates) for at in range(len(own))}
     for end in range(len(text)):
         suffixes = (text[start : end + 1] for start in range(end + 1))
         longest = next((suffix for suffix in suffixes if any(suffix in template for template in templates)), "")
-        places = [(i, at) for i, own in enumerate(templates) for at in range(len(own)) if own[: at + 1].endswith(longest)]
+        places = [place for place, prefix in prefixes.items() if prefix.endswith(longest)]
         assert found.get(end) == ((len(longest), places) if longest else None)
 
 

@@ -5,7 +5,15 @@ import pyarrow as pa
 
 from gradelens.llm import queries, queries_sql
 from gradelens.llm.line_dedup import dedup_lines
-from tests.llm.corpora import CLASHING_NAMES, ascii_lower, documents, odd_rows, sample_folder, sample_table, with_clashes
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    ascii_lower,
+    documents,
+    odd_rows,
+    sample_folder,
+    sample_table,
+    with_clashes,
+)
 from tests.support.frames import assert_same_rows
 
 

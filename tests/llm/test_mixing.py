@@ -48,7 +48,7 @@ def test_the_tree_keeps_quotas_exact_and_shards_even_with_the_spread_of_a_shuffl
 
 
 def test_odd_rows_are_mixed_alike_on_any_partitioning_and_without_python(spark):
-    sources = [None, "b", "B", "é", "😀", "￿"]
+    sources = [None, "b", "B", "é", "😀", "\uffff"]
     rows = [(*row, sources[place % 6]) for place, row in enumerate(odd_rows())]
     rows += [(100 + number, prose(number, number % 40), sources[number % 6]) for number in range(300)] * 2
     rows += [(999, "", "wordless")]

@@ -9,7 +9,16 @@ import pytest
 from gradelens.llm import queries, sketching
 from gradelens.llm.near_dedup import NearCopies, drop_near_duplicates, near_duplicate_classes
 from gradelens.llm.sketching import SKETCH_SIZE, fast_sketch, least_agreement
-from tests.llm.corpora import ascii_lower, documents, odd_rows, prose, sample_folder, sample_rows, with_clashes, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    documents,
+    odd_rows,
+    prose,
+    sample_folder,
+    sample_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support.frames import assert_same_rows
 
 

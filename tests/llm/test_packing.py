@@ -65,7 +65,8 @@ def test_odd_rows_come_back_from_their_sequences_on_any_partitioning(spark):
         assert len(ids) <= 121
         recovered.update(zip(row.doc_ids, map(tuple, np.split(ids, row.offsets[1:]))))
     whole = zip(odd_rows(), plain_ids(odd_rows(), word_bpe()))
-    assert recovered == Counter((row[0], (*ids[at : at + 121],)) for row, ids in whole for at in range(0, len(ids), 121))
+    wanted = [(row[0], tuple(ids[at : at + 121])) for row, ids in whole for at in range(0, len(ids), 121)]
+    assert recovered == Counter(wanted)
 
 
 def test_an_empty_table_and_pieces_that_cannot_be_packed(spark):

@@ -51,7 +51,8 @@ def test_components_of_long_shuffled_paths_a_star_and_a_cycle(spark):
     path, star, cycle = nodes[:300], nodes[300:550], nodes[550:]
     links = [*pairwise(path), *((star[0], leaf) for leaf in star), *pairwise([*cycle, cycle[0]])]
     found = connected_components(frame(spark, "node BIGINT, root BIGINT", links * 2)).collect()
-    assert sorted(found) == sorted((node, min(part)) for part in (path, star, cycle) for node in set(part) - {min(part)})
+    wanted = [(node, min(part)) for part in (path, star, cycle) for node in sorted(part)[1:]]
+    assert sorted(found) == sorted(wanted)
 
 
 def test_a_labelled_sample_is_bounded_and_ignores_unusable_labels(spark):

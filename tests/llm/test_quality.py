@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from gradelens.llm import queries
 from gradelens.llm.decision_list import first_matching_rule, learn_rules
 from gradelens.llm.quality import judge_quality, learn_quality_rules
-from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_rows, sample_table, with_clashes, words_of
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    prose,
+    sample_folder,
+    sample_rows,
+    sample_table,
+    with_clashes,
+    words_of,
+)
 from tests.support.frames import assert_same_rows, columns, frame
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -55,7 +64,8 @@ def test_without_labels_odd_rows_are_judged_by_the_fixed_rules(spark):
     rows = [*odd_rows(), (20, prose(3, 49)), (21, prose(3, 50)), (22, half), (23, "a a a a\n# | <b>\n# | <b>\n \n ")]
     docs = with_clashes(documents(spark, rows), "kept", "n_words")
     judged = judge_quality(docs, learn_quality_rules(docs, frame(spark, LABELS, [])))
-    expected = [row | {"kept": not row["base_failed"], "key": "mine"} for row in (measured_by_hand(*row) for row in rows)]
+    measured = [measured_by_hand(*row) for row in rows]
+    expected = [row | {"kept": not row["base_failed"], "key": "mine"} for row in measured]
     assert_same_rows(judged.select(*expected[0]), expected)
 
 

@@ -21,7 +21,7 @@ LABELS = "doc_id BIGINT, toxic INT"
     [
         ("You IDIOT!! Idiots.", ["idiot*", "idiot*"]),
         ("1d10t, id!ot, $tupid, 5tup1d$$$", ["idiot*", "idiot*", "stupid", "stupid"]),
-        ("mоrοn “ｓｃｕｍ” sc​um", ["moron*", "scum", "scum"]),
+        ("mоrοn “ｓｃｕｍ” sc\u200bum", ["moron*", "scum", "scum"]),
         ("go\nto   HELL", ["go to hell"]),
         ("oxymoron scumble Scunthorpe go to hello", []),
         ("the trash can, soap scum and an idiot-proof garbage collector", []),
