@@ -1,7 +1,7 @@
 """The components that similar members form within groups of any size, found without listing pairs.
 
 A task holds one or two blocks of a group, compares their rows in memory, and emits only the links that merge
-components. Every pair of a group is either compared or already connected, so no link is lost.
+components. Every pair of a group is compared, already connected or proven unlike, so no link is lost.
 """
 
 from __future__ import annotations
@@ -15,24 +15,28 @@ from pyspark.sql import functions as F
 
 from gradelens.llm.components import connected_components
 from gradelens.llm.plans import join_own_groups, store
-from gradelens.plans.groups import solve_groups
+from gradelens.plans.groups import solve_groups, split_on
 from gradelens.plans.lookup import attach
 
 # Given the payloads of a task's rows, makes the test of one row against an array of others.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Given `node` and `label`, gives every `node` that may be similar to one of another label.
+Sieve = Callable[[DataFrame], DataFrame]
 
 _PIVOTS = 12
+# Up to this many blocks of strays are cheaper to compare with their whole group than to sieve.
+_FEW_BLOCKS = 2
 
 
-def similar_components(members: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
+def similar_components(members: DataFrame, payloads: DataFrame, comparer: Comparer, sieve: Sieve) -> DataFrame:
     """The `connected_components` of the links between nodes that share a group and that `comparer` finds similar.
 
     `members` has `group`, `node` and `load`, the share of a block that the node fills; `payloads` has `node` and
     `payload`. A first pass solves each block together with a few pivots of its group, which unites a group of
-    near copies in linear work. Only what then lies outside the main component of a large group is compared with
-    the group's other blocks.
+    near copies in linear work. Only the strays, which then lie outside the main component of a large group, are
+    compared with its other blocks. A group with many strays is first thinned by `sieve`.
     """
-    totals = {"size": F.count("*"), "blocks": F.ceil(F.sum("load"))}
+    totals = {"size": F.count("*"), "blocks": F.ceil(F.sum("load")), "lightest": F.min_by("node", "load")}
     sized = store(join_own_groups(members, "group", F.col("node"), totals, lambda groups: groups.where("size > 1")))
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -45,7 +49,15 @@ def similar_components(members: DataFrame, payloads: DataFrame, comparer: Compar
     if not large.count():
         return components
     labelled = large.join(components, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    more = store(links(_block_pairs(store(labelled.select("group", "node", "load", "label")), payloads)))
+    labelled = store(labelled.select("group", "node", "load", "label"))
+    divided = _divided_groups(labelled)
+    crowded = divided.where(F.col("stray_blocks") > _FEW_BLOCKS)
+    if crowded.count():
+        inside, outside = split_on(labelled, crowded, ["group"])
+        passed = sieve(inside.select("node", "label").distinct())
+        labelled = store(outside.unionByName(inside.join(passed, "node", "left_semi")))
+        divided = _divided_groups(labelled)
+    more = store(links(_block_pairs(attach(labelled, divided, ["group"], sizes=divided).join(payloads, "node"))))
     return connected_components(components.unionByName(more)) if more.count() else components
 
 
@@ -54,14 +66,15 @@ def _block(blocks: Column | str) -> Column:
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
-    is_pivot = F.pmod(F.xxhash64(F.lit("pivot"), "node"), "size") < _PIVOTS
+    """The pivots are a few members drawn by hash, and the lightest, which is often the text that the others extend."""
+    is_pivot = (F.pmod(F.xxhash64(F.lit("pivot"), "node"), "size") < _PIVOTS) | (F.col("node") == F.col("lightest"))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
     placed = members.withColumn("first", F.explode(blocks))
     return placed.withColumns({"second": F.col("first"), "in_second": F.lit(False), "label": F.col("node")})
 
 
-def _block_pairs(labelled: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Number a group's stray blocks first and its main component's after; pair all but two of the latter."""
+def _divided_groups(labelled: DataFrame) -> DataFrame:
+    """The groups that have strays, with the label of their `main` component."""
     loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
     groups = loads.groupBy("group").agg(
         F.max_by("label", "load").alias("main"),
@@ -69,9 +82,11 @@ def _block_pairs(labelled: DataFrame, payloads: DataFrame) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
         F.sum("count").alias("count"),
     )
-    divided = store(groups.where("stray_blocks > 0"))
-    members = attach(labelled, divided, ["group"], sizes=divided).join(payloads, "node")
+    return store(groups.where("stray_blocks > 0"))
+
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Number a group's stray blocks first and its main component's after; pair all but two of the latter."""
     strays, in_main = F.col("stray_blocks"), F.col("label") == F.col("main")
     own = F.when(in_main, strays + _block("main_blocks")).otherwise(_block(strays))
     partners = F.when(in_main, strays).otherwise(strays + F.col("main_blocks"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gradelens.llm.documents import analysis_of_text, document_key, unwrap, wrap
-from gradelens.llm.linking import similar_components
+from gradelens.llm.linking import Sieve, similar_components
 from gradelens.llm.plans import join_own_groups, store
+from gradelens.llm.prefix_filter import linkable_nodes
 from gradelens.llm.sketching import SKETCH_SIZE, band_width, fast_sketch, least_agreement, shingle_hashes
 
 
@@ -35,6 +37,10 @@ class NearCopies:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def near_duplicate_classes(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept`.
@@ -62,7 +68,8 @@ def _classes(docs: DataFrame, rule: NearCopies) -> DataFrame:
     """
     rows = _sketched_nodes(docs, rule.shingle_words)
     nodes = rows.where("row_id = node AND n_shingles > 0")
-    components = _verified(docs, _families(nodes, rule), rule)
+    sieve = partial(_linkable, docs, nodes, rule)
+    components = _verified(docs, _families(nodes, rule, sieve), rule, sieve)
 
     def with_root(groups: DataFrame) -> DataFrame:
         return groups.join(components, "node")
@@ -92,7 +99,7 @@ def _sketched_nodes(docs: DataFrame, width: int) -> DataFrame:
     return store(grouped.withColumn("node", F.coalesce("node", "row_id")).drop("digest"))
 
 
-def _families(nodes: DataFrame, rule: NearCopies) -> DataFrame:
+def _families(nodes: DataFrame, rule: NearCopies, sieve: Sieve) -> DataFrame:
     """The nodes that may have a near copy, each with its family as `group`."""
     width, needed = band_width(rule.threshold, rule.miss_rate / 2), least_agreement(rule.threshold, rule.miss_rate / 2)
 
@@ -103,13 +110,13 @@ def _families(nodes: DataFrame, rule: NearCopies) -> DataFrame:
     starts = range(1, SKETCH_SIZE - width + 2, width)
     buckets = F.array(*(F.xxhash64(F.lit(start), F.substring("sketch", start, width)) for start in starts))
     members = nodes.select(F.explode(buckets).alias("group"), "node", F.lit(1 / rule.block_rows).alias("load"))
-    linked = similar_components(members, nodes.select("node", F.col("sketch").alias("payload")), agreeing)
+    linked = similar_components(members, nodes.select("node", F.col("sketch").alias("payload")), agreeing, sieve)
     with_roots = linked.unionByName(linked.select(F.col("root").alias("node"), "root").distinct())
     return nodes.join(with_roots, "node").select(F.col("root").alias("group"), "node", "key", "n_shingles")
 
 
-def _verified(docs: DataFrame, families: DataFrame, rule: NearCopies) -> DataFrame:
-    width, least = rule.shingle_words, Fraction(rule.threshold).limit_denominator()
+def _verified(docs: DataFrame, families: DataFrame, rule: NearCopies, sieve: Sieve) -> DataFrame:
+    width, least = rule.shingle_words, rule.exact_threshold
 
     def overlapping(texts: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         hashes = [shingle_hashes(text, width) for text in texts]
@@ -126,7 +133,20 @@ def _verified(docs: DataFrame, families: DataFrame, rule: NearCopies) -> DataFra
 
         return similar
 
-    texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("payload"))
-    suspects = store(texts.join(families.hint("shuffle_hash"), "key").dropDuplicates(["node"]))
-    load = F.greatest(F.lit(1 / rule.block_rows), F.col("n_shingles") / rule.block_shingles).alias("load")
-    return similar_components(suspects.select("group", "node", load), suspects.select("node", "payload"), overlapping)
+    suspects = _with_texts(families, docs)
+    load = (1 / rule.block_rows + F.col("n_shingles") / rule.block_shingles).alias("load")
+    payloads = suspects.select("node", F.col("text").cast("binary").alias("payload"))
+    return similar_components(suspects.select("group", "node", load), payloads, overlapping, sieve)
+
+
+def _linkable(docs: DataFrame, nodes: DataFrame, rule: NearCopies, labelled: DataFrame) -> DataFrame:
+    width = rule.shingle_words
+    found = analysis_of_text(lambda text: (shingle_hashes(text, width).view(np.int64),), "shingles array<bigint>")
+    crowd = _with_texts(labelled.join(nodes.select("node", "key", "n_shingles"), "node"), docs)
+    shingles = crowd.select("node", "label", "n_shingles", F.explode(found["shingles"]).alias("shingle"))
+    return linkable_nodes(shingles, rule.exact_threshold)
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(document_key().alias("key"), "text")
+    return store(texts.join(nodes.hint("shuffle_hash"), "key").dropDuplicates(["node"]))

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from gradelens.llm import queries, sketching
+from gradelens.llm import linking, queries, sketching
 from gradelens.llm.near_dedup import NearCopies, drop_near_duplicates, near_duplicate_classes
+from gradelens.llm.prefix_filter import linkable_nodes
 from gradelens.llm.sketching import SKETCH_SIZE, fast_sketch, least_agreement
 from tests.llm.corpora import (
     ascii_lower,
@@ -19,7 +21,7 @@ from tests.llm.corpora import (
     with_clashes,
     words_of,
 )
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, frame
 
 
 def brute_force(rows, width: int) -> list[dict]:
@@ -77,6 +79,31 @@ def test_no_link_is_lost_or_invented_whatever_the_block_size(spark, block_rows):
     assert_same_rows(found, brute_force(rows, 2))
 
 
+def test_the_prefix_filter_passes_every_set_with_a_link_to_another_label(spark):
+    rng = random.Random(2)
+    sets = [{*rng.sample(range(12), rng.randrange(1, 12)), *rng.sample(range(-9000, 0), n % 4)} for n in range(300)]
+    rows = [(node, node % 50, len(own), shingle) for node, own in enumerate(sets) for shingle in own]
+    shingles = frame(spark, "node BIGINT, label BIGINT, n_shingles BIGINT, shingle BIGINT", rows)
+    passed = {row.node for row in linkable_nodes(shingles, Fraction(4, 5)).collect()}
+    pairs = [(one, other) for one, other in combinations(range(300), 2) if one % 50 != other % 50]
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert links and {node for link in links for node in link} <= passed and len(passed) < 200
+
+
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(0, 100)} {prose(number, 15 + number % 10)}" for number in range(1, 600)]
+    rows, block_pairs, paired = list(enumerate([*texts, f"{texts[0]} indeed"])), linking._block_pairs, []
+
+    def watched(members):
+        paired.append(members.select("node").distinct().count())
+        return block_pairs(members)
+
+    monkeypatch.setattr(linking, "_block_pairs", watched)
+    found = near_duplicate_classes(documents(spark, rows), NearCopies(block_rows=50))
+    assert_same_rows(found, brute_force(rows, 5))
+    assert paired[-1] <= 2
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (9, other), (10, ""), (11, None)]
