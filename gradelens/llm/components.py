@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.llm.plans import store
+from gradelens.llm.plans import join_own_groups, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +17,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = store(links.select(*_ordered(F.col("node"), F.col("root"))).where("node != root").distinct())
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        around = edges.join(parents, "node").join(parents.toDF("root", "above_root"), "root", "left")
-        to_parent = F.col("root") == F.col("parent")
-        ends = _ordered(F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above_root", "root"))
-        moved = around.select(*ends, (~to_parent | F.col("above_root").isNotNull()).alias("moved"))
-        edges = store(moved.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        edges = store(_step(edges))
         if not edges.where("moved").count():
             return edges.drop("moved")
 
 
+def _step(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+
+    def with_parent(roots: DataFrame) -> DataFrame:
+        return roots.join(parents.toDF("root", "above_root"), "root")
+
+    # All links of a large component end up at one root, so that side of the join is salted.
+    around = join_own_groups(edges, "root", F.col("node"), {}, with_parent, how="left").join(parents, "node")
+    to_parent = F.col("root") == F.col("parent")
+    ends = _ordered(F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above_root", "root"))
+    moved = around.select(*ends, (~to_parent | F.col("above_root").isNotNull()).alias("moved"))
+    return moved.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved"))
+
+
 def _ordered(one: Column, other: Column) -> tuple[Column, Column]:
     return F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
