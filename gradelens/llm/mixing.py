@@ -78,7 +78,8 @@ def plan_mix(
     quotas = sources.agg(F.sort_array(F.collect_list(F.struct("source_index", "blocks")))["blocks"].alias("counts"))
     shares = split_quotas(quotas, shards, seed).where("count > 0")
     blocks = shares.selectExpr("source_index", "explode(sequence(first, first + count - 1)) AS block", "shard")
-    draws = _draws(documents, block_words, seed).join(blocks, ["source_index", "block"])
+    # The blocks unfold from a single row, so Spark would take them for small and broadcast them.
+    draws = store(_draws(documents, block_words, seed).join(blocks.hint("merge"), ["source_index", "block"]))
     return Mix(sources, documents, draws, shards)
 
 
