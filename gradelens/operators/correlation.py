@@ -83,7 +83,7 @@ def auto_correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = (), sums
         return F.when(both_normal, if_normal).when(F.col("spearman_rho").isNotNull(), otherwise)
 
     linear = _correlation(comoments(df, x, y, by) if sums is None else sums, by, "pearson_r", "pearson_p")
-    decided = combine(linear, by_group_size(_pairs(df, x, y, by), by, ordinary, hot), by).withColumns(
+    decided = combine(keep(linear, by), by_group_size(_pairs(df, x, y, by), by, ordinary, hot), by).withColumns(
         {
             "method_used": chosen(F.lit(PEARSON), F.lit(SPEARMAN)),
             "coefficient": chosen(F.col("pearson_r"), F.col("spearman_rho")),

@@ -198,7 +198,9 @@ def _scored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Seque
     unscored = models.where(unknown).drop("silhouette")
     if unscored.isEmpty():
         return models
-    scores = silhouette(_assign_under_each(df, features, unscored, by, most), features, "cluster", keys)
+    typical = {"count": F.expr("n div k"), "spread": F.col("inertia") / F.col("n")}
+    shapes = list_centres(unscored, features).withColumns(typical)
+    scores = silhouette(_assign_under_each(df, features, unscored, by, most), features, "cluster", keys, shapes=shapes)
     return keep(models.where(~unknown).unionByName(combine(unscored, scores.select(*keys, "silhouette"), keys)), by)
 
 

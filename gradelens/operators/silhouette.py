@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.kernels.separation import Cells, bounded_total
-from gradelens.plans.condensing import condense
+from gradelens.plans.condensing import condense, condense_around_centres, group_shapes
 from gradelens.plans.expansion import unroll
 from gradelens.plans.groups import solve_groups, split_on, union_all
 from gradelens.plans.limits import task_count
@@ -21,24 +21,32 @@ from gradelens.plans.lookup import attach
 
 TOLERANCE = 0.01
 
-_FIRST_CELLS_PER_CLUSTER = 3000
-_REFINEMENTS = 6
+_REFINED_CELLS_PER_CLUSTER = [12_000 * 4**refinement for refinement in range(5)]
 _CELLS_PER_TASK = 1000
 
 
 def silhouette(
-    df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str] = (), tolerance: float = TOLERANCE
+    df: DataFrame,
+    features: Sequence[str],
+    cluster: str,
+    by: Sequence[str] = (),
+    tolerance: float = TOLERANCE,
+    shapes: DataFrame | None = None,
 ) -> DataFrame:
     """`n`, `n_clusters` and the mean `silhouette` of all rows; null with fewer than two clusters.
 
     Large clusters are condensed into cells, which keeps the work linear in the rows. The result carries a proven
     `error_bound`, and a group is condensed more finely until that is within `tolerance`. Clusters of up to 2,500
     rows are not condensed, and add no error. Features must be finite and standardized, and no cluster null.
+    Giving the clusters' approximate `group_shapes` spares one of the two passes.
     """
-    finished = []
-    for refinement in range(_REFINEMENTS):
-        cells = materialize(condense(df, features, [*by, cluster], _FIRST_CELLS_PER_CLUSTER * 4**refinement))
-        scores = keep(_score_cells(cells, list(features), cluster, by), by)
+    keys, finished = [*by, cluster], []
+    for budget in (None, *_REFINED_CELLS_PER_CLUSTER):
+        if budget:
+            cells = condense(df, features, keys, budget)
+        else:
+            cells = condense_around_centres(df, features, keys, shapes or group_shapes(df, features, keys))
+        scores = keep(_score_cells(materialize(cells), list(features), cluster, by), by)
         too_rough = scores.where(F.col("error_bound") > tolerance)
         finished.append(scores.where(F.col("error_bound") <= tolerance))
         if too_rough.isEmpty():
@@ -61,7 +69,7 @@ def _score_cells(cells: DataFrame, features: list[str], cluster: str, by: Sequen
     sizes = keep(cells.groupBy(*by).count(), by)
     sized = attach(cells, sizes.select(*by, tasks.alias("_tasks")), by, sizes=sizes)
     copies = unroll(sized, "_task", 1, F.col("_tasks"))
-    dealt = copies.withColumn("_scored", F.pmod(F.hash("cell", *features), "_tasks") + 1 == F.col("_task"))
+    dealt = copies.withColumn("_scored", F.pmod(F.hash(*features), "_tasks") + 1 == F.col("_task"))
     parts = solve_groups(dealt, [*by, "_task"], score, "n BIGINT, n_clusters INT, total DOUBLE, error DOUBLE")
     scores = parts.groupBy(*by).agg(
         F.sum("n").alias("n"),

@@ -25,6 +25,8 @@ _CROWDING = 64
 _LEAST_FILL = 0.01
 # Shifts grid lines off round fractions of the range, where rounded measures would lie right on them.
 _GRID_OFFSET = 0.3819660112501051
+_FINE_RADII = 3
+_CELLS_PER_RADIUS = 9
 
 
 def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int) -> DataFrame:
@@ -34,7 +36,7 @@ def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: i
     to that mean as `spread`, and the diagonal of the box around them as `width`. Rows kept as they are have id 0.
     """
     rows = df.select(*by, *features, F.lit(0).cast("bigint").alias("cell"))
-    boxes = keep(rows.groupBy(*by).agg(*_cell_aggregates(features)).withColumn("total", F.col("count")), by)
+    boxes = group_shapes(rows, features, by).withColumn("total", F.col("count"))
     crowded = boxes.where(F.col("count") > EXACT_ROWS)
     none_is_small = boxes.where(F.col("count") <= EXACT_ROWS).isEmpty()
     small = rows.where(F.lit(False)) if none_is_small else split_on(rows, crowded, by)[1]
@@ -52,6 +54,29 @@ def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: i
     return union_all(parts)
 
 
+def group_shapes(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each group as a single cell."""
+    return keep(df.groupBy(*by).agg(*_cell_aggregates(features)), by)
+
+
+def condense_around_centres(df: DataFrame, features: Sequence[str], by: Sequence[str], shapes: DataFrame) -> DataFrame:
+    """Like `condense` in a single pass, given the groups' approximate `group_shapes`; cells have no id.
+
+    The grid is fine within a few radii of a group's centre, and its cells double in size with the distance beyond.
+    """
+    centre = [F.col(name).alias(f"{name}_centre") for name in features]
+    radius = F.when((F.col("count") > EXACT_ROWS) & (F.col("spread") > 0), F.sqrt("spread")).alias("radius")
+    rows = attach(df.select(*by, *features), shapes.select(*by, radius, *centre), by, sizes=shapes)
+    offsets = [F.col(name) - F.col(f"{name}_centre") for name in features]
+    radii = F.sqrt(sum(offset * offset for offset in offsets)) / F.col("radius")
+    growth = F.when(radii > _FINE_RADII, F.pow(2.0, F.ceil(F.log2(radii / _FINE_RADII)))).otherwise(1.0)
+    steps = (F.rint(offset / F.col("side") + _GRID_OFFSET) for offset in offsets)
+    places = {f"{name}_step": F.coalesce(step, F.col(name)) for name, step in zip(features, steps)}
+    gridded = rows.withColumn("side", F.col("radius") / _CELLS_PER_RADIUS * growth).withColumns(places)
+    cells = gridded.groupBy(*by, "side", *places).agg(*_cell_aggregates(features))
+    return cells.select(*by, *features, "count", "spread", "width")
+
+
 def _cell_aggregates(features: Sequence[str]) -> list[Column]:
     width = F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features)).alias("width")
     aggregates = [F.count("*").alias("count"), sum(F.var_pop(name) for name in features).alias("spread"), width]

@@ -260,7 +260,7 @@ class TestClusters:
         assert len(dealt[0]) == 8 and dealt[0].max() < 1700
 
     def test_coarse_cells_stay_within_their_bound_and_are_refined_until_it_is_met(self, spark, random, monkeypatch):
-        monkeypatch.setattr("gradelens.operators.silhouette._FIRST_CELLS_PER_CLUSTER", 64)
+        monkeypatch.setattr("gradelens.plans.condensing._CELLS_PER_RADIUS", 2)
         labels = random.integers(0, 3, 9000)
         cloud = random.standard_t(4, (9000, 2)) + np.array([[0, 0], [2, 0], [1, 2]])[labels]
         rows, true = cloud_frame(spark, cloud, label=labels), naive.silhouette(cloud, labels)
