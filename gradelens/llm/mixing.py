@@ -87,7 +87,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, with `shard` and `epoch`: shard by shard, each shuffled."""
     taken = _keyed(docs).dropDuplicates(["key"]).join(mix.draws.select("key", "shard", "epoch", "shuffle_key"), "key")
     tasks = min(mix.shards, task_count(docs.sparkSession))
-    by_shard = taken.repartitionById(tasks, F.expr(f"int(shard * {tasks}L div {mix.shards})"))
+    by_shard = store(taken).repartitionById(tasks, F.expr(f"int(shard * {tasks}L div {mix.shards})"))
     in_order = by_shard.sortWithinPartitions("shard", "shuffle_key")
     return unwrap(in_order, {"shard": F.col("shard"), "epoch": F.col("epoch")})
 
