@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import finite
+from gradelens.functions.numeric import exact_mean, finite
 from gradelens.plans.groups import split_on, union_all
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach
@@ -65,24 +65,25 @@ def condense_around_centres(df: DataFrame, features: Sequence[str], by: Sequence
     The grid is fine within a few radii of a group's centre, and its cells double in size with the distance beyond.
     """
     centre = [F.col(name).alias(f"{name}_centre") for name in features]
-    radius = F.when((F.col("count") > EXACT_ROWS) & (F.col("spread") > 0), F.sqrt("spread")).alias("radius")
+    radius = F.when((F.col("count") > EXACT_ROWS) & (F.col("spread") > 0), F.sqrt("spread")).alias("_radius")
     rows = attach(df.select(*by, *features), shapes.select(*by, radius, *centre), by, sizes=shapes)
     offsets = [F.col(name) - F.col(f"{name}_centre") for name in features]
-    radii = F.sqrt(sum(offset * offset for offset in offsets)) / F.col("radius")
+    radii = F.sqrt(sum(offset * offset for offset in offsets)) / F.col("_radius")
     growth = F.when(radii > _FINE_RADII, F.pow(2.0, F.ceil(F.log2(radii / _FINE_RADII)))).otherwise(1.0)
-    steps = (F.rint(offset / F.col("side") + _GRID_OFFSET) for offset in offsets)
+    steps = (F.rint(offset / F.col("_side") + _GRID_OFFSET) for offset in offsets)
     places = {f"{name}_step": F.coalesce(step, F.col(name)) for name, step in zip(features, steps)}
-    gridded = rows.withColumn("side", F.col("radius") / _CELLS_PER_RADIUS * growth).withColumns(places)
-    cells = gridded.groupBy(*by, "side", *places).agg(*_cell_aggregates(features))
+    gridded = rows.withColumn("_side", F.col("_radius") / _CELLS_PER_RADIUS * growth).withColumns(places)
+    cells = gridded.groupBy(*by, "_side", *places).agg(*_cell_aggregates(features))
     return cells.select(*by, *features, "count", "spread", "width")
 
 
 def _cell_aggregates(features: Sequence[str]) -> list[Column]:
-    width = F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features)).alias("width")
-    aggregates = [F.count("*").alias("count"), sum(F.var_pop(name) for name in features).alias("spread"), width]
+    width = F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features))
+    spread = F.when(width > 0, sum(F.var_pop(name) for name in features)).otherwise(0.0)
+    aggregates = [F.count("*").alias("count"), spread.alias("spread"), width.alias("width")]
     for name in features:
-        extent = F.max(name) - F.min(name)
-        aggregates += [F.avg(name).alias(name), F.min(name).alias(f"{name}_low"), extent.alias(f"{name}_extent")]
+        extent = (F.max(name) - F.min(name)).alias(f"{name}_extent")
+        aggregates += [exact_mean(name).alias(name), F.min(name).alias(f"{name}_low"), extent]
     return aggregates
 
 
@@ -94,11 +95,11 @@ def _grids(crowded: DataFrame, features: Sequence[str], keys: Sequence[str], cel
     """A square grid for each crowded cell, with a part of the group's budget in proportion to its rows."""
     budget = F.greatest(F.col("count") / F.col("total") * cells, F.lit(float(_CROWDING)))
     side = _longest_extent(features) / F.pow(budget, 1 / len(features))
-    return crowded.select(*keys, "total", side.alias("side"), *(f"{name}_low" for name in features))
+    return crowded.select(*keys, "total", side.alias("_side"), *(f"{name}_low" for name in features))
 
 
 def _cell_id(features: Sequence[str]) -> Column:
-    steps = (F.try_divide(F.col(name) - F.col(f"{name}_low"), "side") for name in features)
+    steps = (F.try_divide(F.col(name) - F.col(f"{name}_low"), "_side") for name in features)
     return F.xxhash64("cell", *(F.floor(step + _GRID_OFFSET) for step in steps))
 
 
