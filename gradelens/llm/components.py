@@ -2,24 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.llm.plans import join_own_groups, store
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """From links between `node` and `root`, each `node` with the smallest node that it can reach as its `root`.
 
-    The smallest nodes themselves get no row. In every step a node's parent is its smallest neighbour; the link to
-    the parent moves up to the grandparent, and any other link moves to the parents of its two ends. So paths halve
-    and links never multiply. The links are stored after every step.
+    The smallest nodes themselves get no row. First each task turns about `links_per_task` links into stars. Then,
+    until all stars agree, every node takes its smallest neighbour as its parent; the link to the parent moves up to
+    the grandparent, and any other link moves to the parents of its two ends. So paths halve and links never
+    multiply. The links are stored after every step.
     """
-    edges = store(links.select(*_ordered(F.col("node"), F.col("root"))).where("node != root").distinct())
-    while True:
+    edges = store(links.select(*_ordered(F.col("node"), F.col("root"))).distinct())
+    tasks = edges.count() // links_per_task + 1
+    edges = store(edges.repartition(tasks).mapInArrow(_stars, "node bigint, root bigint"))
+    while not _are_separate_stars(edges):
         edges = store(_step(edges))
-        if not edges.where("moved").count():
-            return edges.drop("moved")
+    return edges
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    attached = nodes[roots] != nodes
+    yield pa.record_batch({"node": nodes[attached], "root": nodes[roots][attached]})
+
+
+def _are_separate_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root takes part in no other link."""
+    ends = edges.select(F.posexplode(F.array("node", "root")).alias("as_root", "end"))
+    uses = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("as_root").alias("only_as_root"))
+    return not uses.where("links > 1 AND only_as_root = 0").count()
 
 
 def _step(edges: DataFrame) -> DataFrame:
@@ -32,8 +58,7 @@ def _step(edges: DataFrame) -> DataFrame:
     around = join_own_groups(edges, "root", F.col("node"), {}, with_parent, how="left").join(parents, "node")
     to_parent = F.col("root") == F.col("parent")
     ends = _ordered(F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above_root", "root"))
-    moved = around.select(*ends, (~to_parent | F.col("above_root").isNotNull()).alias("moved"))
-    return moved.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved"))
+    return around.select(*ends).where("node != root").distinct()
 
 
 def _ordered(one: Column, other: Column) -> tuple[Column, Column]:

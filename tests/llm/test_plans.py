@@ -6,6 +6,7 @@ import random
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,11 +47,12 @@ def test_offsets_are_running_totals_in_ticket_order_for_any_number_of_tasks(spar
             assert list(part.before) == [0, *accumulate(part.id % 7)][:-1]
 
 
-def test_components_of_long_shuffled_paths_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("links_per_task", [50, 10_000])
+def test_components_of_long_shuffled_paths_a_star_and_a_cycle(spark, links_per_task):
     nodes = random.Random(0).sample(range(1000), 600)
     path, star, cycle = nodes[:300], nodes[300:550], nodes[550:]
     links = [*pairwise(path), *((star[0], leaf) for leaf in star), *pairwise([*cycle, cycle[0]])]
-    found = connected_components(frame(spark, "node BIGINT, root BIGINT", links * 2)).collect()
+    found = connected_components(frame(spark, "node BIGINT, root BIGINT", links * 2), links_per_task).collect()
     wanted = [(node, min(part)) for part in (path, star, cycle) for node in sorted(part)[1:]]
     assert sorted(found) == sorted(wanted)
 
