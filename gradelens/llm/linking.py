@@ -24,6 +24,8 @@ Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 Sieve = Callable[[DataFrame], DataFrame]
 
 _PIVOTS = 12
+# In the first pass a member only has to meet the pivots, so its blocks are small, which spreads the work evenly.
+_FIRST_PASS_LOAD = 1 / 12
 # Up to this many blocks of strays are cheaper to compare with their whole group than to sieve.
 _FEW_BLOCKS = 2
 
@@ -36,7 +38,8 @@ def similar_components(members: DataFrame, payloads: DataFrame, comparer: Compar
     near copies in linear work. Only the strays, which then lie outside the main component of a large group, are
     compared with its other blocks. A group with many strays is first thinned by `sieve`.
     """
-    totals = {"size": F.count("*"), "blocks": F.ceil(F.sum("load")), "lightest": F.min_by("node", "load")}
+    blocks = F.least(F.ceil(F.sum("load") / _FIRST_PASS_LOAD), F.count("*"))
+    totals = {"size": F.count("*"), "blocks": blocks, "lightest": F.min_by("node", "load")}
     sized = store(join_own_groups(members, "group", F.col("node"), totals, lambda groups: groups.where("size > 1")))
 
     def links(tiles: DataFrame) -> DataFrame:
