@@ -14,7 +14,7 @@ from gradelens.plans.expansion import expand
 from gradelens.plans.groups import by_group_size, solve_groups
 from gradelens.plans.limits import BROADCAST_BYTES
 from gradelens.plans.lineage import shared_folder
-from gradelens.plans.lookup import attach, broadcast_if_small, combine
+from gradelens.plans.lookup import CountedKeys, attach, broadcast_if_small, combine
 from gradelens.plans.ordering import positions_from_runs, value_runs, with_row_number
 from tests.support.frames import (
     AS_IF_HUGE,
@@ -154,3 +154,14 @@ def test_steps_that_run_together_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_counted_keys_spare_the_passes_that_count_groups_and_measure_models(spark):
+    rows = spark.range(100).withColumn("group", (F.col("id") < 90).cast("int"))
+    unreadable = rows.where(F.raise_error("read too early").isNull())
+    with session_settings(spark, AS_IF_HUGE):
+        by = CountedKeys(["group"], rows.groupBy("group").count())
+        attach(rows, unreadable.withColumnRenamed("id", "value"), by)
+        by_group_size(unreadable, by, lambda part: part, lambda part: part)
+        hot_rows = by_group_size(rows, by, lambda part: part.limit(0), lambda part: part)
+        assert (by, by.n_groups, hot_rows.count()) == (("group",), 2, 90)
