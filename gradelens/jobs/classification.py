@@ -123,11 +123,11 @@ def run_classification(students: DataFrame, folder: str, scope: Scope = Scope())
                 "logistic_model": contest.logistic,
                 "tree_nodes": contest.tree,
                 "pupils": lambda: standardize(decided, MEASURES, contest.logistic, by),
-                "errors": error_list(held_out_rows(decided), *by),
                 "grid_axes": axes,
                 "decision_runs": lambda: contest.winning_runs(axes, points),
             }
         )
+        report.write_tables({"errors": error_list(held_out_rows(report.table("pupils")), *by)})
         sizes = contest.sizes.select(*by, "n_positive", "n_negative", "n_test")
         report.write_summary(combine(sizes, _summary(scores, by), by, "left"))
     return report
