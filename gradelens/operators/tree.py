@@ -1,4 +1,4 @@
-"""Shallow decision trees for a 0/1 label, grown level by level with the Gini criterion.
+"""Shallow decision trees for a 0/1 label, grown with the Gini criterion.
 
 A tree is a table with one row per node. The root is node 1, and node i has the children 2i, for values up to
 its threshold, and 2i + 1. MLlib's learner is not used because it merges sibling leaves that predict the same
@@ -7,16 +7,17 @@ class, which hides how pure they are, and because it cannot grow one tree per gr
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradelens.kernels.splits import grow_tree
 from gradelens.operators.binning import with_quantile_bins
 from gradelens.operators.preparation import complete_rows
-from gradelens.plans.groups import by_group_size, union_all
-from gradelens.plans.limits import task_count
-from gradelens.plans.lineage import cached, keep
+from gradelens.plans.groups import by_group_size, solve_groups, union_all
+from gradelens.plans.lineage import keep, stage
 from gradelens.plans.lookup import attach
 from gradelens.settings import SEED, StudySettings
 
@@ -24,6 +25,7 @@ MAX_DEPTH = 10
 _BINS = 1024
 # Keeps rounding errors from ruling out a bin that ties with the best cut.
 _COST_MARGIN = 1 + 1e-9
+_NODE_FIELDS = "node_id INT, n_samples BIGINT, n_positive BIGINT, feature STRING, threshold DOUBLE"
 
 
 def fit_tree(
@@ -35,7 +37,7 @@ def fit_tree(
     max_depth: int = StudySettings.tree_depth,
     seed: int = SEED,
 ) -> DataFrame:
-    """Grow one tree per group of complete rows, all in the same pass per level.
+    """Grow one tree per group of complete rows: inside a task for ordinary groups, by shared passes for hot ones.
 
     Gives `node_id`, `depth`, `feature` and `threshold` (null in leaves), the exact `n_samples`, `n_positive`
     and `n_negative`, `impurity` and `prediction`. Every split is the best of all midpoints between two values,
@@ -45,17 +47,12 @@ def fit_tree(
         raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {max_depth}")
     rows = complete_rows(df, features).where(F.col(label).isNotNull())
     values = (F.col(name).cast("double") for name in features)
-
-    def exactly(small: DataFrame) -> DataFrame:
-        # With each group in one partition, no level needs another shuffle.
-        gathered = small.drop(key).repartition(task_count(df.sparkSession), *by)
-        return _grow(gathered, dict(zip(features, features)), by, max_depth)
-
-    def in_bins(large: DataFrame) -> DataFrame:
-        binned = with_quantile_bins(large, features, key, by, _BINS, seed).drop(key)
-        return _grow(binned, {name: f"{name}_bin" for name in features}, by, max_depth)
-
-    nodes = by_group_size(rows.select(*by, key, *values, F.col(label).cast("int").alias("label")), by, exactly, in_bins)
+    nodes = by_group_size(
+        rows.select(*by, key, *values, F.col(label).cast("int").alias("label")),
+        by,
+        ordinary=lambda small: _grow_in_tasks(small.drop(key), features, by, max_depth),
+        hot=lambda large: _grow_by_passes(large, features, key, by, max_depth, seed),
+    )
     share = F.col("n_positive") / F.col("n_samples")
     return nodes.select(
         *by,
@@ -83,14 +80,28 @@ def _majority() -> Column:
     return (2 * F.col("n_positive") > F.col("n_samples")).cast("int")
 
 
-def _grow(df: DataFrame, bins: Mapping[str, str], by: Sequence[str], max_depth: int) -> DataFrame:
-    """The counts and splits of all nodes. `bins` names, for each feature, the column that may be cut."""
-    with cached(df.withColumn("node_id", F.lit(1))) as points:
-        levels = [keep(_best_splits(points, bins, by), by)]
-        for depth in range(1, max_depth):
-            routed = _route(points, list(bins), union_all(levels), by, depth)
-            levels.append(keep(_best_splits(routed, bins, by), by).where(F.col("node_id") >= 2**depth))
-    return union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
+def _grow_in_tasks(df: DataFrame, features: Sequence[str], by: Sequence[str], max_depth: int) -> DataFrame:
+    """The counts and splits of all nodes, for groups that are small enough for one task each, in one shuffle."""
+    names = dict(enumerate(features))
+
+    def grow(group: dict[str, np.ndarray]) -> list[dict]:
+        nodes = grow_tree(np.stack([group[name] for name in names.values()]), group["label"], max_depth)
+        return [node._asdict() | {"feature": names.get(node.axis)} for node in nodes]
+
+    return keep(solve_groups(df, by, grow, _NODE_FIELDS), by)
+
+
+def _grow_by_passes(
+    df: DataFrame, features: Sequence[str], key: str, by: Sequence[str], max_depth: int, seed: int
+) -> DataFrame:
+    """The same for groups of any size. Their binned rows are stored once; each level is two aggregations of them."""
+    points = stage(with_quantile_bins(df, features, key, by, _BINS, seed).drop(key))
+    levels = [keep(_best_splits(points.withColumn("node_id", F.lit(1)), features, by), by)]
+    for depth in range(1, max_depth):
+        routed = _route(points, features, union_all(levels), by, depth)
+        levels.append(keep(_best_splits(routed, features, by), by).where(F.col("node_id") >= 2**depth))
+    nodes = union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
+    return nodes.drop("left_samples", "left_positive")
 
 
 def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
@@ -110,21 +121,17 @@ def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence
     return routed
 
 
-def _candidate_cuts(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+def _candidate_cuts(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For a cut after each value that may be its node's best: the counts to its left and in the whole node."""
     line = [*by, "node_id", "axis"]
     fields = [
-        F.struct(F.lit(axis).alias("axis"), F.col(bins[name]).alias("bin"), F.col(name).alias("value"))
-        for axis, name in enumerate(bins)
+        F.struct(F.lit(axis).alias("axis"), F.col(f"{name}_bin").alias("bin"), F.col(name).alias("value"))
+        for axis, name in enumerate(features)
     ]
     entries = points.select(*by, "node_id", "label", F.inline(F.array(*fields)))
     whole = Window.partitionBy(*line).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {"n_samples": F.sum("rows").over(whole), "n_positive": F.sum("positives").over(whole)}
-    cuts = _cuts_after_each("bin", entries, line).withColumns(totals)
-    if all(name == column for name, column in bins.items()):
-        return cuts
-
-    opened = _promising_bins(cuts, by)
+    opened = _promising_bins(_cuts_after_each("bin", entries, line).withColumns(totals), by)
     if by:
         opened = keep(opened, by)
         inside = attach(entries, opened, [*line, "bin"], sizes=opened)
@@ -185,7 +192,7 @@ def _promising_bins(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+def _best_splits(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each occupied node's counts and its best split, if it is impure and its rows differ."""
     node = [*by, "node_id", "n_samples", "n_positive"]
     left = F.col("left_samples"), F.col("left_positive")
@@ -193,8 +200,8 @@ def _best_splits(points: DataFrame, bins: Mapping[str, str], by: Sequence[str])
     midpoint = F.col("high") / 2 + F.col("next_low") / 2
     threshold = F.when(midpoint < F.col("next_low"), midpoint).otherwise(F.col("high")).alias("threshold")
     split = F.when(F.col("next_low").isNotNull() & _is_impure(), F.struct(_cost(*left), "axis", threshold, *left))
-    best = _candidate_cuts(points, bins, by).groupBy(*node).agg(F.min(split).alias("split"))
-    feature = F.get(F.lit(list(bins)), F.col("split.axis")).alias("feature")
+    best = _candidate_cuts(points, features, by).groupBy(*node).agg(F.min(split).alias("split"))
+    feature = F.get(F.lit(list(features)), F.col("split.axis")).alias("feature")
     return best.select(*node, feature, "split.threshold", "split.left_samples", "split.left_positive")
 
 
