@@ -16,8 +16,9 @@ from gradelens.functions.numeric import never_null
 from gradelens.kernels.lloyd import best_centres, squared_distances
 from gradelens.kernels.separation import exact_silhouettes
 from gradelens.operators.silhouette import silhouette
-from gradelens.plans.condensing import condense
+from gradelens.plans.condensing import condense, condense_around_centres
 from gradelens.plans.groups import Solver, solve_groups, union_all
+from gradelens.plans.limits import across_cores
 from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach, combine
 from gradelens.settings import SEED, StudySettings
@@ -55,15 +56,29 @@ def fit_kmeans(
     search = _search(list(features), list(ks), seed, with_silhouette)
     models = keep(solve_groups(condense(df, features, by, _CELLS), by, search, schema), by)
 
-    finished = []
-    for _ in range(MAX_ITERATIONS):
+    keys, finished, cells = [*by, "k"], [], None
+    for iteration in range(MAX_ITERATIONS):
         pending = models.where(~F.col("converged"))
         if pending.isEmpty():
             break
         finished.append(models.where("converged"))
-        models = keep(_iterate(df, features, pending, by, max(ks)), by)
+        assigned = _assign_under_each(df, features, pending, by, max(ks))
+        # The first pass is usually also the last, so its totals are taken from the cells that the silhouettes need.
+        cells = _cluster_cells(assigned, features, pending, keys) if with_silhouette and not iteration else None
+        totals = cluster_totals(assigned, features, keys) if cells is None else _cell_totals(cells, features, keys)
+        models = keep(_iterate(pending, totals, features, keys), by)
     fitted = union_all([*finished, models]).drop("converged")
-    return _scored(df, features, fitted, by, max(ks)) if with_silhouette else fitted.drop("silhouette")
+    if not with_silhouette:
+        return fitted.drop("silhouette")
+    if not finished:
+        return fitted
+
+    unscored = fitted.where(F.isnull("silhouette")).drop("silhouette")
+    if cells is None:
+        assigned = _assign_under_each(df, features, unscored, by, max(ks))
+        cells = _cluster_cells(assigned, features, unscored, keys)
+    scores = silhouette(assigned, features, "cluster", keys, cells=cells).select(*keys, "silhouette")
+    return keep(fitted.where(F.isnotnull("silhouette")).unionByName(combine(unscored, scores, keys)), by)
 
 
 def sweep_k(
@@ -151,10 +166,10 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
         labelings = [to_centres.argmin(axis=0) for to_centres in distances]
         are_rows = not cells["cell"].any()
         scores = exact_silhouettes(points, weights, labelings) if with_silhouette and are_rows else [None] * len(ks)
-        shared = {"n": int(weights.sum()), "converged": not spreads.any()}
+        shared = {"n": int(weights.sum()), "converged": are_rows if with_silhouette else not spreads.any()}
         return [
             shared
-            | {"k": len(centres), "inertia": to_centres.min(axis=0) @ weights, "silhouette": score}
+            | {"k": len(centres), "inertia": (to_centres.min(axis=0) + spreads) @ weights, "silhouette": score}
             | dict(zip(centre_names, centres.T.tolist()))
             for centres, to_centres, score in zip(fits, distances, scores)
         ]
@@ -168,14 +183,23 @@ def _assign_under_each(
     """Every row once per model of its group, with that model's `k` and its `cluster` there."""
     all_models = F.collect_list(F.struct("k", *centre_columns(features)))
     per_group = models.groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count"))
-    rows = attach(df.select(*by, *features), per_group, by, sizes=per_group)
+    rows = attach(across_cores(df.select(*by, *features)), per_group, by, sizes=per_group)
     return with_nearest_centre(rows.select(*by, *features, F.inline("_models")), features, most)
 
 
-def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
-    """One of Lloyd's iterations for all models in a single pass. Converged models stay as they are."""
-    keys = [*by, "k"]
-    totals = cluster_totals(_assign_under_each(df, features, models, by, most), features, keys)
+def _cluster_cells(assigned: DataFrame, features: Sequence[str], models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    typical = {"count": F.expr("n div k"), "spread": F.col("inertia") / F.col("n")}
+    shapes = list_centres(models, features).withColumns(typical)
+    return condense_around_centres(assigned, features, [*keys, "cluster"], shapes)
+
+
+def _cell_totals(cells: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    means = ((F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name) for name in features)
+    return cells.groupBy(*keys, "cluster").agg(F.sum("inertia").alias("inertia"), *means)
+
+
+def _iterate(models: DataFrame, totals: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One of Lloyd's iterations for all models, from their clusters' totals. Converged models stay as they are."""
     measured = totals.groupBy(*keys).agg(
         F.sum("inertia").alias("inertia"),
         F.map_from_entries(F.collect_list(F.struct("cluster", F.struct(*features)))).alias("_means"),
@@ -192,17 +216,5 @@ def _iterate(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequ
     return combine(models.drop("inertia"), measured, keys).withColumns(updates).drop("_means")
 
 
-def _scored(df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int) -> DataFrame:
-    """Fill in the silhouettes of the groups that were too large to be scored in the search's own task."""
-    keys, unknown = [*by, "k"], F.col("silhouette").isNull()
-    unscored = models.where(unknown).drop("silhouette")
-    if unscored.isEmpty():
-        return models
-    typical = {"count": F.expr("n div k"), "spread": F.col("inertia") / F.col("n")}
-    shapes = list_centres(unscored, features).withColumns(typical)
-    scores = silhouette(_assign_under_each(df, features, unscored, by, most), features, "cluster", keys, shapes=shapes)
-    return keep(models.where(~unknown).unionByName(combine(unscored, scores.select(*keys, "silhouette"), keys)), by)
-
-
 def _zipped_centres(features: Sequence[str]) -> Column:
     return F.arrays_zip(*(F.col(f"{name}_centres").alias(name) for name in features))

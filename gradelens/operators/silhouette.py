@@ -31,22 +31,22 @@ def silhouette(
     cluster: str,
     by: Sequence[str] = (),
     tolerance: float = TOLERANCE,
-    shapes: DataFrame | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """`n`, `n_clusters` and the mean `silhouette` of all rows; null with fewer than two clusters.
 
     Large clusters are condensed into cells, which keeps the work linear in the rows. The result carries a proven
     `error_bound`, and a group is condensed more finely until that is within `tolerance`. Clusters of up to 2,500
     rows are not condensed, and add no error. Features must be finite and standardized, and no cluster null.
-    Giving the clusters' approximate `group_shapes` spares one of the two passes.
+    Giving the clusters' `cells` from `condense_around_centres` spares both passes, unless they prove too rough.
     """
     keys, finished = [*by, cluster], []
     for budget in (None, *_REFINED_CELLS_PER_CLUSTER):
         if budget:
-            cells = condense(df, features, keys, budget)
-        else:
-            cells = condense_around_centres(df, features, keys, shapes or group_shapes(df, features, keys))
-        scores = keep(_score_cells(materialize(cells), list(features), cluster, by), by)
+            cells = materialize(condense(df, features, keys, budget))
+        elif cells is None:
+            cells = condense_around_centres(df, features, keys, group_shapes(df, features, keys))
+        scores = keep(_score_cells(cells, list(features), cluster, by), by)
         too_rough = scores.where(F.col("error_bound") > tolerance)
         finished.append(scores.where(F.col("error_bound") <= tolerance))
         if too_rough.isEmpty():

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.gradelens.hotGroupRows"
 BROADCAST_BYTES = "spark.gradelens.broadcastBytes"
 
+# By default Spark cuts no file into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """A group with more rows than this is hot: it is never given whole to one task."""
@@ -21,3 +24,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """How many tasks share work whose cost Spark cannot tell from the size of its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def across_cores(df: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a table that is too small for its scan to occupy every core.
+
+    A larger table, or one whose size Spark cannot estimate, stays where it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimate < cores * _LEAST_SPLIT_BYTES else df
