@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -95,8 +95,15 @@ def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
 
 
 def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
-    """Add the columns of each part to a table of groups; they are null for a group that the part lacks."""
-    return reduce(lambda combined, part: combine(combined, part, by, "left"), parts, groups)
+    """Add the columns of each part to a table of groups; they are null for a group that the part lacks.
+
+    All tables have at most one row per group, so they are stacked and merged in one shuffle instead of a join each.
+    """
+    stacked = groups.withColumn("_listed", F.lit(True))
+    for part in parts:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    merged = stacked.groupBy(*by).agg(*(F.any_value(name, True).alias(name) for name in stacked.drop(*by).columns))
+    return merged.where("_listed").drop("_listed")
 
 
 def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
