@@ -224,6 +224,21 @@ class TestClusters:
             assert fit["inertia"] <= 1.1 * naive.best_inertia(cloud, fit["k"])
             assert fit["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.005)
 
+    def test_one_pass_checks_the_centres_and_scores_them(self, spark, random):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        rows = cloud_frame(spark, random.normal(size=(6000, 2)))
+        rows = rows.mapInArrow(counted, rows.schema)
+        plain = records(kmeans.fit_kmeans(rows, ["a", "b"], [2, 3]))
+        without_silhouettes, reads.value = reads.value, 0
+        assert_same_rows(kmeans.fit_kmeans(rows, ["a", "b"], [2, 3], with_silhouette=True).drop("silhouette"), plain)
+        assert reads.value == without_silhouettes
+
     def test_centres_that_the_rows_move_further_are_scored_again(self, spark, random, monkeypatch):
         monkeypatch.setattr(kmeans, "CENTRE_TOLERANCE", 0.001)
         monkeypatch.setattr(kmeans, "_CELLS", 100)
@@ -370,7 +385,19 @@ class TestClassification:
         held_out = predict_tree(rows.where("id > 40000"), ["a", "b"], tree)
         assert only_row(evaluation.with_metrics(evaluation.confusion_matrix(held_out)))["accuracy"] > 0.997
 
-    def test_a_tree_separates_neighbouring_doubles(self, spark):
+    def test_ties_pure_nodes_and_equal_rows_are_settled_alike_in_tasks_and_by_passes(self, spark):
+        mirrored = [(0, 0, 0), (1, 1, 1), (2, 2, 1), (3, 3, 0)]
+        groups = {None: mirrored, 1: [(5, 0.0, 0), (5, -0.0, 1)], 2: [(1, 2, 1), (2, 1, 1)], 3: [(7, 7, 0)]}
+        pupils = enumerate((group, *row) for group, rows in groups.items() for row in rows)
+        rows = frame(spark, "id INT, group INT, a DOUBLE, b DOUBLE, label INT", [(key, *row) for key, row in pupils])
+        in_tasks = records(fit_tree(rows, ["a", "b"], "id", by=["group"]))
+        splits = [(node["group"], node["feature"], node["threshold"]) for node in in_tasks if node["feature"]]
+        assert splits == [(None, "a", 0.5), (None, "a", 2.5)] and len(in_tasks) == 8
+        with session_settings(spark, {HOT_GROUP_ROWS: "0"}):
+            assert_same_rows(fit_tree(rows, ["a", "b"], "id", by=["group"]), in_tasks, tolerance=0)
+
+    @pytest.mark.parametrize("by", [[], ["group"]])
+    def test_a_tree_separates_neighbouring_doubles(self, spark, by):
         low = math.nextafter(1.0, 2)
-        rows = columns(spark, x=[low, math.nextafter(low, 2)], label=[0, 1])
-        assert evaluation.misclassified(predict_tree(rows, ["x"], fit_tree(rows, ["x"], "id"))).isEmpty()
+        rows = columns(spark, x=[low, math.nextafter(low, 2)], label=[0, 1], group=[1, 1])
+        assert evaluation.misclassified(predict_tree(rows, ["x"], fit_tree(rows, ["x"], "id", by=by), by)).isEmpty()

@@ -12,9 +12,9 @@ from gradelens.plans.concurrency import together
 from gradelens.plans.condensing import EXACT_ROWS, condense
 from gradelens.plans.expansion import expand
 from gradelens.plans.groups import by_group_size, solve_groups
-from gradelens.plans.limits import BROADCAST_BYTES
+from gradelens.plans.limits import BROADCAST_BYTES, across_cores
 from gradelens.plans.lineage import shared_folder
-from gradelens.plans.lookup import CountedKeys, attach, broadcast_if_small, combine
+from gradelens.plans.lookup import CountedKeys, attach, broadcast_if_small, combine, combine_all
 from gradelens.plans.ordering import positions_from_runs, value_runs, with_row_number
 from tests.support.frames import (
     AS_IF_HUGE,
@@ -80,6 +80,21 @@ def test_a_missing_single_model_follows_the_join_type(spark):
         combine(spark.range(1), frame(spark, "a INT", [(1,), (2,)]), [])
 
 
+def test_the_parts_of_a_summary_are_merged_without_a_join(spark):
+    groups = frame(spark, "key INT, n INT", [(None, 1), (1, None), (2, 3)])
+    lists, names = frame(spark, "key INT, a ARRAY<INT>", [(None, [7]), (9, [8])]), frame(spark, "key INT, b STRING", [])
+    merged = combine_all(groups, [lists, names], ["key"])
+    assert "Join" not in plan_of(merged)
+    assert merged.orderBy("key").collect() == [(None, 1, [7], None), (1, None, None, None), (2, 3, None, None)]
+    assert combine_all(groups.limit(0), [frame(spark, "b STRING", [("x",)])], []).isEmpty()
+
+
+def test_only_a_small_table_is_dealt_to_all_cores(spark):
+    dealt = across_cores(spark.range(1000, numPartitions=1))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(across_cores(spark.range(10**12)))
+
+
 def test_a_model_never_overwrites_a_column_of_the_rows(spark):
     with pytest.raises(ValueError, match="rename the columns .'mean'."):
         attach(frame(spark, "mean STRING", []), frame(spark, "mean DOUBLE", []), [])
