@@ -38,7 +38,7 @@ class PupilStore:
         """Store the starting table, unless an earlier run already did."""
         if not self._rejected.exists():
             self._rejected.replace(local_frame(self.spark, [], f"{UPDATE_SCHEMA}, reason STRING"))
-        if not self._pupils.exists():
+        if not self.table.exists():
             buckets = max(_MIN_BUCKETS, students.count() // _PUPILS_PER_BUCKET)
             files.write_text(self.spark, f"{self.folder}/_BUCKETS", str(buckets))
             unversioned = {
@@ -48,7 +48,7 @@ class PupilStore:
                 "origin": F.lit("kept"),
                 BUCKET: self.bucket_of(STUDENT_ID),
             }
-            self._pupils.replace(null_non_finite(students.select(*_COLUMNS), MEASURES).withColumns(unversioned))
+            self.table.replace(null_non_finite(students.select(*_COLUMNS), MEASURES).withColumns(unversioned))
 
     def bucket_of(self, column: str) -> Column:
         """A hash of the column, below the number of buckets that the store was made with."""
@@ -65,16 +65,16 @@ class PupilStore:
         accepted = marked.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
         latest = latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION)
         winners = materialize(latest.withColumn(BUCKET, self.bucket_of(STUDENT_ID)))
-        stored = self._pupils.history().where(in_buckets_of(winners)).select(STUDENT_ID, SCHOOL_ID, BUCKET, "origin")
+        stored = self.table.history().where(in_buckets_of(winners)).select(STUDENT_ID, SCHOOL_ID, BUCKET, "origin")
         earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))
         original = earlier.groupBy(STUDENT_ID).agg(F.bool_or(F.col("origin") != "inserted").alias("was_there"))
         origin = F.when(F.col("was_there"), "updated").otherwise("inserted")
-        self._pupils.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))
+        self.table.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))
         return earlier.select(SCHOOL_ID, BUCKET).union(winners.select(SCHOOL_ID, BUCKET)).dropna().distinct()
 
     def pupils(self, buckets: Column | None = None) -> DataFrame:
         """The current pupils, with an `origin` of 'kept', 'updated' or 'inserted' relative to the starting table."""
-        return self._pupils.read(buckets).where(~F.col("withdrawn").eqNullSafe(True)).select(*_COLUMNS, "origin")
+        return self.table.read(buckets).where(~F.col("withdrawn").eqNullSafe(True)).select(*_COLUMNS, "origin")
 
     def rejected(self) -> DataFrame:
         """The quarantined updates, each once, with the `reason`."""
@@ -82,10 +82,11 @@ class PupilStore:
 
     def compact(self) -> None:
         """Rewrite the table with all updates so far folded in."""
-        self._pupils.compact()
+        self.table.compact()
 
     @property
-    def _pupils(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
+        """The stored rows with their versions, withdrawn pupils included."""
         return KeyedTable(self.spark, f"{self.folder}/pupils", [STUDENT_ID], _VERSION, [BUCKET])
 
     @property

@@ -42,6 +42,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system remove a folder that this application made, when the application ends."""
     system, location = _locate(spark, path)

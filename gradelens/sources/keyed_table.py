@@ -37,11 +37,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._editions.current() is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start over from a snapshot with one row per key."""
+    def replace(self, rows: DataFrame) -> str:
+        """Start over from a snapshot with one row per key, and return the new folder that holds it."""
         with self._editions.publish() as path:
             self._writer(rows).parquet(f"{path}/snapshot")
             files.write_schema(self.spark, path, rows.schema)
+        return path
 
     def upsert(self, rows: DataFrame) -> None:
         """Append a batch of changes with one row per key."""
@@ -60,9 +61,9 @@ class KeyedTable:
         snapshot, changes = self._parts()
         return snapshot.unionByName(changes)
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, which makes reading cheap again."""
-        self.replace(self.read())
+    def compact(self) -> str:
+        """Fold the changes into a new snapshot, which makes reading cheap again, and return its folder."""
+        return self.replace(self.read())
 
     @property
     def _editions(self) -> Editions:

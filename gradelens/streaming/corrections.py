@@ -42,9 +42,7 @@ def start_corrections(updates: DataFrame, students: DataFrame, home: StreamHome)
         schools = touched.select(*by).distinct()
         merged = _school_figures(totals.read(in_buckets_of(touched, _SCHOOL_BUCKET)))
         figures.upsert(stamped(merged.join(schools, by, "left_semi"), batch_id))
-        if home.compacts_after(batch_id):
-            for table in (store, totals, figures):
-                table.compact()
+        home.compact_when_due(batch_id, store.table, totals, figures)
 
     return [home.for_each_batch("corrections", updates, apply)]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ BEFORE_START = -1
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
+# The snapshot before the current one stays, so that a reader who began on it can finish.
+_KEPT_SNAPSHOTS = 2
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class StreamHome:
     folder: str
     interval: str | None = None
     batches_per_compaction: int = 50
+    _own_snapshots: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def fitted_once(self, name: str, fit: Callable[[], DataFrame]) -> DataFrame:
         """A model that is fitted and saved at the first start, so that a restart treats rows the same way."""
@@ -63,8 +66,7 @@ class StreamHome:
 
         def store(changed: DataFrame, batch_id: int) -> None:
             table.upsert(stamped(changed, batch_id))
-            if self.compacts_after(batch_id):
-                table.compact()
+            self.compact_when_due(batch_id, table)
 
         return self._start(name, aggregate.writeStream.outputMode("update").foreachBatch(store))
 
@@ -80,8 +82,19 @@ class StreamHome:
         """A table of `stamped` rows, in which the latest batch counts."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys, [BATCH_ID], partition_by)
 
-    def compacts_after(self, batch_id: int) -> bool:
-        return (batch_id + 1) % self.batches_per_compaction == 0
+    def compact_when_due(self, batch_id: int, *tables: KeyedTable) -> None:
+        """After every `batches_per_compaction` batches, give each table a new snapshot.
+
+        A job may run for months, so it keeps only the latest of the snapshots that it wrote here itself.
+        Whatever it found in the folder when it started stays.
+        """
+        if (batch_id + 1) % self.batches_per_compaction:
+            return
+        for table in tables:
+            written = self._own_snapshots.setdefault(table.folder, [])
+            written.append(table.compact())
+            if len(written) > _KEPT_SNAPSHOTS:
+                files.remove(self.spark, written.pop(0))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -14,7 +14,7 @@ from gradelens.queries import exchange_sql, feeds, feeds_sql
 from gradelens.sources.keyed_table import KeyedTable
 from gradelens.sources.tables import read_table, stream_table
 from gradelens.streaming import corrections, newcomers, rosters
-from gradelens.streaming.home import StreamHome, wait_for
+from gradelens.streaming.home import BEFORE_START, StreamHome, stamped, wait_for
 from tests.support.awkward import awkward_tables, write_part
 from tests.support.frames import assert_same_rows
 
@@ -142,6 +142,18 @@ def test_a_one_row_batch_reads_only_its_pupils_bucket(spark, tmp_path, drifting_
     assert len(others) == 7 and [tuple(row) for row in found] == [(77, 1, 1, 1, 19.0, 19.0, 19.0)]
 
 
+def test_a_long_run_removes_its_own_older_snapshots_and_no_others(spark, tmp_path):
+    earlier, home = (StreamHome(spark, str(tmp_path), batches_per_compaction=1) for _ in range(2))
+    table = home.table("numbers", ["id"])
+    table.replace(stamped(spark.range(1), BEFORE_START))
+    earlier.compact_when_due(0, table)
+    for batch_id in range(1, 5):
+        table.upsert(stamped(spark.range(batch_id, batch_id + 1), batch_id))
+        home.compact_when_due(batch_id, table)
+    assert sorted(int(edition.name[-8:]) for edition in tmp_path.glob("numbers/edition-*")) == [1, 2, 5, 6]
+    assert sorted(table.read().collect()) == [(0, BEFORE_START), (1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_with_an_interval_a_job_keeps_running_and_picks_up_new_files(spark, tmp_path, deliveries, awkward):
     home, arrivals = StreamHome(spark, str(tmp_path / "job"), interval="50 milliseconds"), deliveries("roster_lines")
     [query] = rosters.start_roster_ingest(next(arrivals), home)
