@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gradelens.llm.plans import store
+from gradelens.llm.plans import lowest_tickets, store
 
 
 def document_key() -> Column:
@@ -68,7 +68,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     rows share gives one example.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    agreed = known.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
-    chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    ranges = known.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
+    agreed = ranges.where("label = highest").drop("highest")
+    chosen = lowest_tickets(agreed, F.xxhash64("doc_id"), max_examples, agreed.count())
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return store(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelens.llm.multi_index import Codebooks, cells_by_distance, fit_codebooks, share_to_search
-from gradelens.llm.plans import store
+from gradelens.llm.plans import lowest_tickets, store
 from gradelens.llm.words import bounds_of
 from gradelens.plans.limits import task_count
 
@@ -49,14 +49,15 @@ def build_index(
 ) -> Index:
     """Index every row, for searches that find about `recall` of the `k` nearest.
 
-    At most `sample_rows` rows, chosen by hash, are collected to fit `centroids` centroids for each half and to
-    measure against brute force how far a search must go.
+    At most `sample_rows` distinct rows, chosen by hash, are collected to fit `centroids` centroids for each half and
+    to measure against brute force how far a search must go.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    usable, ticket = _usable(vectors), F.xxhash64("vec_id", "embedding")
+    counts = F.count("*").alias("count"), F.approx_count_distinct(ticket)
+    lengths = usable.groupBy(F.size("embedding").alias("length")).agg(*counts)
+    dimension, _, n_distinct = lengths.orderBy(F.desc("count"), "length").first() or (0, 0, 0)
     rows = usable.where(F.size("embedding") == dimension)
-    drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()["embedding"]
+    drawn = lowest_tickets(rows, ticket, sample_rows, n_distinct).toArrow()["embedding"]
     sample = _matrix(drawn.combine_chunks()) if dimension else np.zeros((1, 0))
     codebooks = fit_codebooks(sample, centroids)
 

@@ -15,6 +15,8 @@ from gradelens.plans.lookup import combine
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS = 64
 _SLICES_PER_TASK = 4
+# Keeps even a very small sample from falling short by chance.
+_SPARE_TICKETS = 100
 
 
 @contextmanager
@@ -34,6 +36,16 @@ def store(df: DataFrame) -> DataFrame:
         return stage(df, compression="zstd")
 
 
+def lowest_tickets(df: DataFrame, ticket: Column, size: int, n_tickets: int) -> DataFrame:
+    """The `size` distinct rows with the lowest `ticket`, a 64-bit hash of which `df` has about `n_tickets` values.
+
+    A plain top-k sends `size` rows from every task to a single one. So only the tickets in a range that is
+    expected to hold twice the sample take part.
+    """
+    share = min(1.0, (2 * size + _SPARE_TICKETS) / max(n_tickets, 1))
+    return df.where(ticket <= int(share * 2**64) - 2**63 - 1).distinct().orderBy(ticket).limit(size)
+
+
 def join_own_groups(
     rows: DataFrame,
     key: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradelens.llm.components import connected_components
 from gradelens.llm.documents import labelled_sample
-from gradelens.llm.plans import join_own_groups, with_offsets
+from gradelens.llm.plans import join_own_groups, lowest_tickets, with_offsets
 from gradelens.llm.words import split_words
 from tests.llm.corpora import documents, words_of
 from tests.support.frames import frame, records, session_settings
@@ -57,6 +57,13 @@ def test_components_of_long_shuffled_paths_a_star_and_a_cycle(spark, links_per_t
     assert sorted(found) == sorted(wanted)
 
 
+@pytest.mark.parametrize(("n_rows", "size"), [(50_000, 1), (50_000, 300), (5, 300), (0, 3)])
+def test_a_sample_holds_the_lowest_tickets_once_each(spark, n_rows, size):
+    rows, ticket = spark.range(n_rows), F.xxhash64("id")
+    repeated = rows.select(F.explode(F.array_repeat("id", 3)).alias("id"))
+    assert lowest_tickets(repeated, ticket, size, n_rows).collect() == rows.orderBy(ticket).take(size)
+
+
 def test_a_labelled_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None), (5, "e"), (None, "f")])
     labels = frame(spark, "doc_id BIGINT, flag INT", [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (None, 1)])
