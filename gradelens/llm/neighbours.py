@@ -87,7 +87,9 @@ def search(index: Index, queries: DataFrame, k: int, part_rows: int = 16_384) ->
 
     tasks = task_count(queries.sparkSession)
     asked = _usable(queries).where(F.size("embedding") == index.dimension)
-    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).repartition(tasks, "vec_id")
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    # Queries are small but costly. On the id itself Spark would skip this shuffle and merge them into a few tasks.
+    asked = asked.repartition(tasks, F.xxhash64("vec_id"))
     wanted = max(math.ceil(index.search_share * index.cell_sizes.sum()), 4 * k)
     schema = f"vec_id bigint, embedding {dict(asked.dtypes)['embedding']}, first int, visited binary"
     probes = asked.mapInArrow(partial(_probe, index.codebooks, index.cell_sizes, wanted), schema)
