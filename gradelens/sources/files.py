@@ -59,11 +59,16 @@ def write_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
     write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
 
 
-def read_schema(spark: SparkSession, folder: str) -> StructType:
+def stored_schema(spark: SparkSession, folder: str) -> StructType | None:
     stored = read_text(spark, f"{folder}/{_SCHEMA_FILE}")
-    if stored is None:
+    return None if stored is None else StructType.fromJson(json.loads(stored))
+
+
+def read_schema(spark: SparkSession, folder: str) -> StructType:
+    schema = stored_schema(spark, folder)
+    if schema is None:
         raise FileNotFoundError(f"{folder} has no stored schema")
-    return StructType.fromJson(json.loads(stored))
+    return schema
 
 
 def _locate(spark: SparkSession, path: str):

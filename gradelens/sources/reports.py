@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelens.plans.concurrency import together
+from gradelens.sources import files
 from gradelens.sources.editions import Editions
 from gradelens.sources.json_files import read_json, write_json
 
@@ -30,7 +31,10 @@ class Report:
         return read_json(self.spark, f"{self.path}/summary")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        """A saved table. Its stored schema, where there is one, spares the job that would infer it."""
+        path = f"{self.path}/{name}"
+        schema = files.stored_schema(self.spark, path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def write_summary(self, summary: DataFrame) -> None:
         write_json(summary, f"{self.path}/summary")
@@ -39,7 +43,9 @@ class Report:
         """Write the tables side by side. One that takes Spark jobs to build may be given as a function."""
 
         def write(name: str, table: Table) -> None:
-            (table if isinstance(table, DataFrame) else table()).write.parquet(f"{self.path}/{name}")
+            rows, path = table if isinstance(table, DataFrame) else table(), f"{self.path}/{name}"
+            rows.write.parquet(path)
+            files.write_schema(self.spark, path, rows.schema)
 
         together(self.spark, *(partial(write, name, table) for name, table in tables.items()))
 
