@@ -32,7 +32,7 @@ from gradelens.operators.scaling import standardize
 from gradelens.operators.tree import fit_tree, predict_tree
 from gradelens.plans.concurrency import together
 from gradelens.plans.lineage import keep, stage
-from gradelens.plans.lookup import attach, combine
+from gradelens.plans.lookup import attach, combine, gathered
 from gradelens.pupils import ATTENDANCE, GRADE, LITERARY, MEASURES, SCIENTIFIC, STUDENT_ID, labelled
 from gradelens.sources.reports import Report, new_report
 
@@ -76,7 +76,7 @@ class Contest:
         logistic, tree = together(
             students.sparkSession,
             lambda: fit_logistic(train, MEASURES, "label", by),
-            lambda: fit_tree(train, MEASURES, STUDENT_ID, "label", by, settings.tree_depth, settings.seed),
+            lambda: fit_tree(train, MEASURES, "label", by, settings.tree_depth),
         )
         return cls(sizes, pupils, logistic, tree, by)
 
@@ -89,7 +89,7 @@ class Contest:
         """Each model's confusion matrix, metrics and error analysis, with the better one `selected`."""
         by_model = predicted.unpivot([*self.by, "label"], [LOGISTIC, TREE], "model_name", "prediction")
         confusion = confusion_matrix(by_model, [*self.by, "model_name"])
-        return select_model(keep(orientation_scores(confusion), self.by), [LOGISTIC, TREE], self.by)
+        return keep(select_model(orientation_scores(confusion), [LOGISTIC, TREE], self.by), self.by)
 
     def winning_runs(self, axes: DataFrame, points: int) -> DataFrame:
         """The decisions of each group's `selected_model` at every point of its grid, as `decision_runs`."""
@@ -112,7 +112,7 @@ def run_classification(students: DataFrame, folder: str, scope: Scope = Scope())
     by, contest, points = scope.by, Contest.fit(students, scope), scope.settings.grid_points
     predicted = contest.predict(contest.pupils)
     scores = contest.scores(held_out_rows(predicted))
-    winners = keep(scores.where("selected").select(*by, F.col("model_name").alias("selected_model")), by)
+    winners = scores.where("selected").select(*by, F.col("model_name").alias("selected_model"))
     prediction = F.when(F.col("selected_model") == TREE, F.col(TREE)).otherwise(F.col(LOGISTIC))
     decided = attach(predicted, winners, by).withColumn("prediction", prediction).drop(LOGISTIC, TREE)
     axes = keep(combine(grid_axes(contest.sizes, MEASURES, contest.logistic, by, points), winners, by), by)
@@ -170,7 +170,7 @@ def _summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.col("precision_scientific") * 100,
         F.col("recall_scientific") * 100,
     )
-    return scores.groupBy(*by).agg(
+    return gathered(scores, by).groupBy(*by).agg(
         of_winner(F.col("model_name")).alias("selected_model"),
         of_winner(F.col("accuracy")).alias("accuracy"),
         F.sort_array(F.collect_list(performance)).alias("performances"),

@@ -14,7 +14,7 @@ from gradelens.operators.profiles import cluster_profiles
 from gradelens.operators.scaling import fit_scaler, inverse_standardize, scaled_names, standardize
 from gradelens.plans.concurrency import together
 from gradelens.plans.lineage import keep, materialize
-from gradelens.plans.lookup import attach, broadcast_if_small, combine, combine_all
+from gradelens.plans.lookup import attach, broadcast_if_small, combine_all, gathered
 from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, PROFILE_NAMES, STUDENT_ID
 from gradelens.sources.archived_reports import read_outliers
 from gradelens.sources.reports import Report, new_report
@@ -102,13 +102,13 @@ def _k_selection(curves: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("selected"), F.col("inertia"))).alias("inertia"),
         F.sort_array(F.collect_list(F.struct("k", "inertia", "silhouette"))).alias("curve"),
     )
-    return curves.groupBy(*by).agg(selection.alias("k_selection"))
+    return gathered(curves, by).groupBy(*by).agg(selection.alias("k_selection"))
 
 
 def _described(profiles: DataFrame, outliers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's list of `profiles` with their outlier counts, and a `synthesis` with a sentence on each."""
     cluster = [*by, "cluster_id"]
-    counted = combine(profiles, outliers.groupBy(*cluster).agg(F.count("*").alias("n_z_outliers")), cluster, "left")
+    counted = combine_all(profiles, [outliers.groupBy(*cluster).agg(F.count("*").alias("n_z_outliers"))], cluster)
     listed = F.sort_array(F.collect_list(F.struct("cluster_id", *PROFILE_COLUMNS, "n_z_outliers")))
     described = counted.fillna(0, ["n_z_outliers"]).groupBy(*by).agg(listed.alias("profiles"))
     return described.withColumn("synthesis", F.array_join(F.transform("profiles", _sentence), "\n"))

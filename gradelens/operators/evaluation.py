@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradelens.functions.numeric import rounded
 from gradelens.operators.scaling import scaler_columns, unscaled
 from gradelens.plans.expansion import expand, unroll
-from gradelens.plans.lookup import attach, combine
+from gradelens.plans.lookup import attach, combine, with_totals
 from gradelens.settings import StudySettings
 
 # The (label, prediction) of each cell of the confusion matrix.
@@ -68,9 +68,8 @@ def misclassified(df: DataFrame, label: str = "label", prediction: str = "predic
 def select_model(metrics: DataFrame, preference: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Mark the `model_name` with the highest accuracy as `selected`; ties go to the earlier in `preference`."""
     priority = F.array_position(F.lit(list(preference)), F.col("model_name"))
-    winners = metrics.groupBy(*by).agg(F.max_by("model_name", F.struct("accuracy", -priority)).alias("_winner"))
-    marked = combine(metrics, winners, by).withColumn("selected", F.col("model_name") == F.col("_winner"))
-    return marked.drop("_winner")
+    compared = with_totals(metrics, by, _winner=F.max_by("model_name", F.struct("accuracy", -priority)))
+    return compared.withColumn("selected", F.col("model_name") == F.col("_winner")).drop("_winner")
 
 
 def feature_ranges(features: Sequence[str]) -> list[Column]:

@@ -20,7 +20,7 @@ from gradelens.plans.condensing import condense, condense_around_centres
 from gradelens.plans.groups import Solver, solve_groups, union_all
 from gradelens.plans.limits import across_cores
 from gradelens.plans.lineage import keep
-from gradelens.plans.lookup import attach, combine
+from gradelens.plans.lookup import attach, combine, gathered, largest, with_totals
 from gradelens.settings import SEED, StudySettings
 
 MAX_ITERATIONS = 300
@@ -89,31 +89,33 @@ def sweep_k(
     seed: int = SEED,
 ) -> DataFrame:
     """The elbow and silhouette curves over consecutive ks, with the chosen model marked as `selected`."""
-    return select_k(fit_kmeans(df, features, ks, by, seed, with_silhouette=True), by)
+    return select_k(gathered(fit_kmeans(df, features, ks, by, seed, with_silhouette=True), by), by)
 
 
 def select_k(curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mark the smaller of two ks: that of the best silhouette, and the elbow, where inertia has its largest
     second difference. Ties go to the lower k.
     """
-    curve = F.col("curve")
+    curve = F.col("_curve")
 
     def bend(point: Column, index: Column) -> Column:
         second_difference = F.get(curve, index - 1).inertia - 2 * point.inertia + F.get(curve, index + 1).inertia
         return F.when(second_difference.isNotNull(), F.struct(-second_difference, point.k.alias("k")))
 
-    gathered = curves.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("k", "inertia"))).alias("curve"),
-        F.min(F.struct(-F.col("silhouette"), "k")).k.alias("best_separated"),
+    compared = with_totals(
+        curves,
+        by,
+        _curve=F.sort_array(F.collect_list(F.struct("k", "inertia"))),
+        _best_separated=F.min(F.struct(-F.col("silhouette"), "k")).k,
     )
-    choice = gathered.select(*by, F.least(F.array_min(F.transform(curve, bend)).k, "best_separated").alias("_k"))
-    return combine(curves, choice, by).withColumn("selected", F.col("k") == F.col("_k")).drop("_k")
+    chosen = F.least(F.array_min(F.transform(curve, bend)).k, "_best_separated")
+    return compared.withColumn("selected", F.col("k") == chosen).drop("_curve", "_best_separated")
 
 
 def assign_clusters(df: DataFrame, features: Sequence[str], model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's nearest `cluster` and its `squared_distance`, given one model per group."""
     centres = centre_columns(features)
-    most = model.agg(F.max("k")).first()[0] or 1
+    most = largest(model, "k") or 1
     return with_nearest_centre(attach(df, model.select(*by, *centres), by), features, most).drop(*centres)
 
 
@@ -182,7 +184,7 @@ def _assign_under_each(
 ) -> DataFrame:
     """Every row once per model of its group, with that model's `k` and its `cluster` there."""
     all_models = F.collect_list(F.struct("k", *centre_columns(features)))
-    per_group = models.groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count"))
+    per_group = keep(gathered(models, by).groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count")), by)
     rows = attach(across_cores(df.select(*by, *features)), per_group, by, sizes=per_group)
     return with_nearest_centre(rows.select(*by, *features, F.inline("_models")), features, most)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import exact_mean, rounded
 from gradelens.plans.lineage import materialize
-from gradelens.plans.lookup import attach, broadcast_if_small, combine
+from gradelens.plans.lookup import attach, broadcast_if_small, combine, with_totals
 
 
 def cluster_profiles(
@@ -25,10 +25,8 @@ def cluster_profiles(
     above it, both below, the first above, and anything else. Clusters that share a name stay apart.
     """
     means = (exact_mean(name).alias(name) for name in features)
-    clusters = materialize(members.groupBy(*by, cluster).agg(F.count("*").alias("count"), *means))
-    overall = clusters.groupBy(*by).agg(
-        F.sum("count").alias("total"), *(_pooled_mean(name).alias(f"{name}_overall") for name in features)
-    )
+    clusters = members.groupBy(*by, cluster).agg(F.count("*").alias("count"), *means)
+    overall = {f"{name}_overall": _pooled_mean(name) for name in features}
 
     centroids = {f"{name}_centroid": rounded(F.col(name), 2) for name in features}
     first, second = (centroids[f"{name}_centroid"] - F.col(f"{name}_overall") for name in features)
@@ -38,7 +36,7 @@ def cluster_profiles(
         .when(first > 0, names[2])
         .otherwise(names[3])
     )
-    return combine(clusters, overall, by).select(
+    return with_totals(clusters, by, total=F.sum("count"), **overall).select(
         *by,
         cluster,
         "count",

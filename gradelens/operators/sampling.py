@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelens.functions.draws import uniform
-from gradelens.plans.lineage import materialize
+from gradelens.plans.lineage import is_in_memory, keep
 from gradelens.plans.lookup import attach
 from gradelens.settings import SEED, StudySettings
 
@@ -102,7 +102,9 @@ def _with_draw(df: DataFrame, key: str, quotas: DataFrame, by: Sequence[str], se
     """
     ticket = uniform("ticket", F.lit(seed).cast("bigint"), key)
     place = F.struct(ticket.alias("ticket"), F.col(key))
-    quotas = materialize(quotas)
+    # There is one cutoff per quota, so the cutoffs fit in memory if the quotas do.
+    held_by = () if is_in_memory(quotas) else by
+    quotas = keep(quotas, held_by)
     expected, slack = F.try_divide("quota", "count"), F.try_divide(F.lit(_CUTOFF_SLACK), F.sqrt("count"))
 
     candidates = attach(df.select(*by, key), quotas, by, sizes=quotas).where(ticket <= expected + slack)
@@ -112,7 +114,7 @@ def _with_draw(df: DataFrame, key: str, quotas: DataFrame, by: Sequence[str], se
     reaches_quota = F.col("quota").between(F.col("taken") - F.col("count") + 1, F.col("taken"))
     cutoffs = band.withColumn("taken", taken).where(reaches_quota)
 
-    marked = attach(df, materialize(cutoffs.select(*by, "population", "_cutoff")), by, "left", quotas)
+    marked = attach(df, keep(cutoffs.select(*by, "population", "_cutoff"), held_by), by, "left", quotas)
     return marked.withColumn("_drawn", F.coalesce(place <= F.col("_cutoff"), F.lit(False))).drop("_cutoff")
 
 

@@ -17,9 +17,9 @@ from gradelens.kernels.splits import grow_tree
 from gradelens.operators.binning import with_quantile_bins
 from gradelens.operators.preparation import complete_rows
 from gradelens.plans.groups import by_group_size, solve_groups, union_all
-from gradelens.plans.lineage import keep, stage
-from gradelens.plans.lookup import attach
-from gradelens.settings import SEED, StudySettings
+from gradelens.plans.lineage import cached, keep, stage
+from gradelens.plans.lookup import attach, gathered, largest
+from gradelens.settings import StudySettings
 
 MAX_DEPTH = 10
 _BINS = 1024
@@ -31,27 +31,25 @@ _NODE_FIELDS = "node_id INT, n_samples BIGINT, n_positive BIGINT, feature STRING
 def fit_tree(
     df: DataFrame,
     features: Sequence[str],
-    key: str,
     label: str = "label",
     by: Sequence[str] = (),
     max_depth: int = StudySettings.tree_depth,
-    seed: int = SEED,
 ) -> DataFrame:
     """Grow one tree per group of complete rows: inside a task for ordinary groups, by shared passes for hot ones.
 
     Gives `node_id`, `depth`, `feature` and `threshold` (null in leaves), the exact `n_samples`, `n_positive`
     and `n_negative`, `impurity` and `prediction`. Every split is the best of all midpoints between two values,
-    at any size. In hot groups, quantile bins drawn by `key` and `seed` only rule out where it cannot lie.
+    at any size. In hot groups, quantile bins only rule out where it cannot lie.
     """
     if not 1 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {max_depth}")
     rows = complete_rows(df, features).where(F.col(label).isNotNull())
     values = (F.col(name).cast("double") for name in features)
     nodes = by_group_size(
-        rows.select(*by, key, *values, F.col(label).cast("int").alias("label")),
+        rows.select(*by, *values, F.col(label).cast("int").alias("label")),
         by,
-        ordinary=lambda small: _grow_in_tasks(small.drop(key), features, by, max_depth),
-        hot=lambda large: _grow_by_passes(large, features, key, by, max_depth, seed),
+        ordinary=lambda small: _grow_in_tasks(small, features, by, max_depth),
+        hot=lambda large: _grow_by_passes(large, features, by, max_depth),
     )
     share = F.col("n_positive") / F.col("n_samples")
     return nodes.select(
@@ -70,8 +68,7 @@ def fit_tree(
 
 def predict_tree(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The complete rows of groups that have a tree, with their `leaf_id` and its `prediction`."""
-    depth = tree.agg(F.max("depth")).first()[0] or 0
-    routed = _route(complete_rows(df, features), features, tree, by, depth)
+    routed = _route(complete_rows(df, features), features, tree, by, largest(tree, "depth") or 0)
     predicted = routed.withColumn("prediction", F.get("_nodes", F.col("node_id")).prediction)
     return predicted.withColumnRenamed("node_id", "leaf_id").drop("_nodes")
 
@@ -91,24 +88,34 @@ def _grow_in_tasks(df: DataFrame, features: Sequence[str], by: Sequence[str], ma
     return keep(solve_groups(df, by, grow, _NODE_FIELDS), by)
 
 
-def _grow_by_passes(
-    df: DataFrame, features: Sequence[str], key: str, by: Sequence[str], max_depth: int, seed: int
-) -> DataFrame:
-    """The same for groups of any size. Their binned rows are stored once; each level is two aggregations of them."""
-    points = stage(with_quantile_bins(df, features, key, by, _BINS, seed).drop(key))
+def _grow_by_passes(df: DataFrame, features: Sequence[str], by: Sequence[str], max_depth: int) -> DataFrame:
+    """The same for groups of any size. The rows are read once; each level is two aggregations of their points."""
+    points = _binned_points(df, features, by)
     levels = [keep(_best_splits(points.withColumn("node_id", F.lit(1)), features, by), by)]
     for depth in range(1, max_depth):
         routed = _route(points, features, union_all(levels), by, depth)
         levels.append(keep(_best_splits(routed, features, by), by).where(F.col("node_id") >= 2**depth))
     nodes = union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
-    return nodes.drop("left_samples", "left_positive")
+    return keep(nodes.drop("left_samples", "left_positive"), by)
+
+
+def _binned_points(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each distinct point with its bins and its counts of `rows` and `positives`.
+
+    Measures with a few decimals give a limited number of points, however long the table is.
+    """
+    counted = df.groupBy(*by, *features).agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+    with cached(counted) as points:
+        keyed = points.withColumn("_point", F.xxhash64(*features))
+        return stage(with_quantile_bins(keyed, features, "_point", by, _BINS).drop("_point"))
 
 
 def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
     """Set `node_id` to where each row is after `depth` steps. `_nodes` holds its tree, indexed by node."""
     axis = F.array_position(F.lit(list(features)), F.col("feature")) - 1
     node = F.struct(axis.alias("axis"), "threshold", _majority().alias("prediction"))
-    by_id = tree.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("node_id", node))).alias("nodes"))
+    entries = F.collect_list(F.struct("node_id", node))
+    by_id = gathered(tree, by).groupBy(*by).agg(F.map_from_entries(entries).alias("nodes"))
     indexed = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("nodes"))), lambda i: F.col("nodes")[i])
     packed = keep(by_id.where(F.size("nodes") > 0).select(*by, indexed.alias("_nodes")), by)
 
@@ -128,7 +135,7 @@ def _candidate_cuts(points: DataFrame, features: Sequence[str], by: Sequence[str
         F.struct(F.lit(axis).alias("axis"), F.col(f"{name}_bin").alias("bin"), F.col(name).alias("value"))
         for axis, name in enumerate(features)
     ]
-    entries = points.select(*by, "node_id", "label", F.inline(F.array(*fields)))
+    entries = points.select(*by, "node_id", "rows", "positives", F.inline(F.array(*fields)))
     whole = Window.partitionBy(*line).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {"n_samples": F.sum("rows").over(whole), "n_positive": F.sum("positives").over(whole)}
     opened = _promising_bins(_cuts_after_each("bin", entries, line).withColumns(totals), by)
@@ -151,8 +158,8 @@ def _candidate_cuts(points: DataFrame, features: Sequence[str], by: Sequence[str
 def _cuts_after_each(unit: str, entries: DataFrame, within: Sequence[str]) -> DataFrame:
     """Count the labels per `unit`, and add their running totals and the lowest value of the next unit."""
     histogram = entries.groupBy(*within, unit).agg(
-        F.count("*").alias("rows"),
-        F.sum("label").alias("positives"),
+        F.sum("rows").alias("rows"),
+        F.sum("positives").alias("positives"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )

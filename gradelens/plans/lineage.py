@@ -57,6 +57,11 @@ def keep(model: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(model) if by else model.sparkSession.createDataFrame(model.toArrow(), model.schema)
 
 
+def is_in_memory(df: DataFrame) -> bool:
+    """Whether the plan itself holds the rows, as after `keep` without groups, so that reading them starts no job."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def local_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few given rows. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from gradelens.plans.limits import broadcast_bytes, hot_group_rows
-from gradelens.plans.lineage import local_frame, materialize
+from gradelens.plans.lineage import is_in_memory, local_frame, materialize
 
 _WORD_BYTES = 8
 
@@ -94,6 +95,28 @@ def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
     return _join(left, right, by, how, match_nulls=True) if by else _with_constants(left, right, how)
 
 
+def gathered(model: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put each group's few, already computed rows in one task, for all the windows and aggregates that follow.
+
+    That takes one shuffle, or none without groups.
+    """
+    return model.repartition(*by) if by else model.coalesce(1)
+
+
+def with_totals(model: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give each of a group's few rows the `aggregates` over all of them, in one aggregation and without a join."""
+    rows = F.collect_list(F.struct(*model.columns)).alias("_rows")
+    totals = model.groupBy(*by).agg(rows, *(value.alias(name) for name, value in aggregates.items()))
+    return totals.select(F.inline("_rows"), *aggregates)
+
+
+def largest(model: DataFrame, column: str) -> int | None:
+    """The largest value in an integer column of a computed model, found without a shuffle; None if it is empty."""
+    values = model.select(column).dropna()
+    candidates = values.collect() if is_in_memory(values) else values.orderBy(F.desc(column)).take(1)
+    return max((value for (value,) in candidates), default=None)
+
+
 def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     """Add the columns of each part to a table of groups; they are null for a group that the part lacks.
 
@@ -117,9 +140,12 @@ def _measure(df: DataFrame, by: Sequence[str]) -> _Measurement:
     has_fixed_width = all(isinstance(field.dataType, NumericType | BooleanType) for field in df.schema)
     if isinstance(by, CountedKeys) and has_fixed_width:
         return _Measurement(by.n_groups, by.n_groups * _WORD_BYTES * (len(df.columns) + 1), has_null_key=False)
-    size = F.coalesce(F.sum(_width(F.struct(*df.columns), df.schema)), F.lit(0))
-    null_keys = sum((F.count_if(F.isnull(key)) for key in by), F.lit(0))
-    return _Measurement(*df.agg(F.count("*"), size, null_keys > 0).first())
+    width = _width(F.struct(*df.columns), df.schema)
+    null_key = reduce(or_, map(F.isnull, by), F.lit(False))
+    if is_in_memory(df):
+        rows = df.select(width.alias("width"), null_key.alias("null_key")).collect()
+        return _Measurement(len(rows), sum(row.width for row in rows), any(row.null_key for row in rows))
+    return _Measurement(*df.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0)), F.count_if(null_key) > 0).first())
 
 
 def _width(value: Column, data_type: DataType) -> Column:

@@ -36,13 +36,13 @@ def logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All years' pupils in the leaves of a tree that was grown without the latest year."""
     pupils = _split_by_year(spark, sf_dir)
-    predicted = predict_tree(pupils, MEASURES, fit_tree(train_rows(pupils), MEASURES, STUDENT_ID))
+    predicted = predict_tree(pupils, MEASURES, fit_tree(train_rows(pupils), MEASURES))
     return predicted.select(STUDENT_ID, "split", "label", "leaf_id", "prediction")
 
 
 def tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nodes of a tree grown on all pupils, with thresholds in original units."""
-    return fit_tree(labelled(read_table(spark, sf_dir, "students")), MEASURES, STUDENT_ID)
+    return fit_tree(labelled(read_table(spark, sf_dir, "students")), MEASURES)
 
 
 def decision_grid(spark: SparkSession, sf_dir: str) -> DataFrame:

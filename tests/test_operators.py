@@ -356,7 +356,7 @@ class TestClassification:
         cloud, groups = random.normal(size=(900, 2)).round(1), random.integers(0, 6, 900)
         labels = (cloud.sum(axis=1) > random.normal(size=900)) * 1
         rows = cloud_frame(spark, cloud, label=labels, group=groups)
-        nodes = fit_tree(rows, ["a", "b"], "id", by=["group"]).toPandas()
+        nodes = fit_tree(rows, ["a", "b"], by=["group"]).toPandas()
         for group, leaves in nodes[nodes.feature.isna()].groupby("group"):
             greedy = naive.greedy_leaves(cloud[groups == group], labels[groups == group])
             wanted = [(len(leaf), leaf.sum()) for leaf in greedy]
@@ -366,7 +366,7 @@ class TestClassification:
         random = np.random.default_rng(8)
         cloud = np.column_stack([random.uniform(0, 20, 20_000), random.uniform(50, 100, 20_000)])
         labels = ((cloud[:, 0] > 10) ^ (cloud[:, 1] > 75) ^ (random.random(20_000) < 0.1)) * 1
-        leaves = fit_tree(cloud_frame(spark, cloud, label=labels), ["a", "b"], "id").where("feature IS NULL").collect()
+        leaves = fit_tree(cloud_frame(spark, cloud, label=labels), ["a", "b"]).where("feature IS NULL").collect()
         wanted = [(len(leaf), leaf.sum()) for leaf in naive.greedy_leaves(cloud, labels)]
         assert sorted((leaf.n_samples, leaf.n_positive) for leaf in leaves) == sorted(wanted)
 
@@ -374,14 +374,21 @@ class TestClassification:
         cloud = np.column_stack([random.normal(size=9000), random.normal(size=9000).round(1).clip(max=1)])
         labels = (cloud.sum(axis=1) > random.normal(size=9000)) * 1
         rows = cloud_frame(spark, cloud, label=labels, group=np.digitize(np.arange(9000), [30, 500]))
-        as_ordinary = records(fit_tree(rows, ["a", "b"], "id", by=["group"]))
+        as_ordinary = records(fit_tree(rows, ["a", "b"], by=["group"]))
         with session_settings(spark, {HOT_GROUP_ROWS: "40"}):
-            assert_same_rows(fit_tree(rows, ["a", "b"], "id", by=["group"]), as_ordinary, tolerance=0)
+            assert_same_rows(fit_tree(rows, ["a", "b"], by=["group"]), as_ordinary, tolerance=0)
+
+    def test_repeated_points_weigh_in_a_tree_as_their_rows_do(self, spark, random):
+        cloud = random.normal(size=(20_000, 2)).round(1)
+        labels = (cloud.sum(axis=1) > random.normal(size=20_000)) * 1
+        leaves = fit_tree(cloud_frame(spark, cloud, label=labels), ["a", "b"]).where("feature IS NULL").collect()
+        wanted = [(len(leaf), leaf.sum()) for leaf in naive.greedy_leaves(cloud, labels)]
+        assert sorted((leaf.n_samples, leaf.n_positive) for leaf in leaves) == sorted(wanted)
 
     def test_a_tree_finds_sharp_boundaries_in_a_large_table(self, spark, random):
         cloud = random.lognormal(0, 3, (60_000, 2))
         rows = cloud_frame(spark, cloud, label=((cloud > 0.1) & (cloud < 30)).all(axis=1) * 1)
-        tree = fit_tree(rows.where("id <= 40000"), ["a", "b"], "id")
+        tree = fit_tree(rows.where("id <= 40000"), ["a", "b"])
         held_out = predict_tree(rows.where("id > 40000"), ["a", "b"], tree)
         assert only_row(evaluation.with_metrics(evaluation.confusion_matrix(held_out)))["accuracy"] > 0.997
 
@@ -390,14 +397,14 @@ class TestClassification:
         groups = {None: mirrored, 1: [(5, 0.0, 0), (5, -0.0, 1)], 2: [(1, 2, 1), (2, 1, 1)], 3: [(7, 7, 0)]}
         pupils = enumerate((group, *row) for group, rows in groups.items() for row in rows)
         rows = frame(spark, "id INT, group INT, a DOUBLE, b DOUBLE, label INT", [(key, *row) for key, row in pupils])
-        in_tasks = records(fit_tree(rows, ["a", "b"], "id", by=["group"]))
+        in_tasks = records(fit_tree(rows, ["a", "b"], by=["group"]))
         splits = [(node["group"], node["feature"], node["threshold"]) for node in in_tasks if node["feature"]]
         assert splits == [(None, "a", 0.5), (None, "a", 2.5)] and len(in_tasks) == 8
         with session_settings(spark, {HOT_GROUP_ROWS: "0"}):
-            assert_same_rows(fit_tree(rows, ["a", "b"], "id", by=["group"]), in_tasks, tolerance=0)
+            assert_same_rows(fit_tree(rows, ["a", "b"], by=["group"]), in_tasks, tolerance=0)
 
     @pytest.mark.parametrize("by", [[], ["group"]])
     def test_a_tree_separates_neighbouring_doubles(self, spark, by):
         low = math.nextafter(1.0, 2)
         rows = columns(spark, x=[low, math.nextafter(low, 2)], label=[0, 1], group=[1, 1])
-        assert evaluation.misclassified(predict_tree(rows, ["x"], fit_tree(rows, ["x"], "id", by=by), by)).isEmpty()
+        assert evaluation.misclassified(predict_tree(rows, ["x"], fit_tree(rows, ["x"], by=by), by)).isEmpty()

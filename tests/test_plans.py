@@ -13,8 +13,17 @@ from gradelens.plans.condensing import EXACT_ROWS, condense
 from gradelens.plans.expansion import expand
 from gradelens.plans.groups import by_group_size, solve_groups
 from gradelens.plans.limits import BROADCAST_BYTES, across_cores
-from gradelens.plans.lineage import shared_folder
-from gradelens.plans.lookup import CountedKeys, attach, broadcast_if_small, combine, combine_all
+from gradelens.plans.lineage import is_in_memory, keep, materialize, shared_folder
+from gradelens.plans.lookup import (
+    CountedKeys,
+    attach,
+    broadcast_if_small,
+    combine,
+    combine_all,
+    gathered,
+    largest,
+    with_totals,
+)
 from gradelens.plans.ordering import positions_from_runs, value_runs, with_row_number
 from tests.support.frames import (
     AS_IF_HUGE,
@@ -180,3 +189,30 @@ def test_counted_keys_spare_the_passes_that_count_groups_and_measure_models(spar
         by_group_size(unreadable, by, lambda part: part, lambda part: part)
         hot_rows = by_group_size(rows, by, lambda part: part.limit(0), lambda part: part)
         assert (by, by.n_groups, hot_rows.count()) == (("group",), 2, 90)
+
+
+def test_totals_reach_each_row_of_their_group_without_a_join(spark):
+    model = frame(spark, "key INT, size INT", [(1, 2), (1, 2), (None, 3), (None, None)])
+    totalled = with_totals(model, ["key"], total=F.sum("size"))
+    assert sorted(map(tuple, totalled.collect()), key=str) == [(1, 2, 4), (1, 2, 4), (None, 3, 3), (None, None, 3)]
+    assert "Join" not in plan_of(totalled)
+
+
+def test_an_ungrouped_model_is_totalled_without_a_shuffle(spark):
+    model = keep(spark.range(4), [])
+    totalled = with_totals(gathered(model, []), [], total=F.sum("id"))
+    assert [row.total for row in totalled.collect()] == [6] * 4
+    assert "Exchange" not in plan_of(totalled)
+    assert with_totals(gathered(model.where("id < 0"), []), [], total=F.sum("id")).isEmpty()
+
+
+@pytest.mark.parametrize("in_memory", [True, False])
+def test_a_model_is_measured_alike_in_memory_and_in_the_shared_folder(spark, in_memory):
+    rows = frame(spark, "key INT, note STRING", [(None, "x" * 500), (7, None), (3, "")])
+    model = keep(rows, []) if in_memory else materialize(rows)
+    assert is_in_memory(model) == in_memory
+    assert largest(model, "key") == 7 and largest(model.where("key IS NULL"), "key") is None
+    assert attach(model.select("key"), model, ["key"]).count() == 3
+    for budget, fits in (("500", False), ("600", True)):
+        with session_settings(spark, {BROADCAST_BYTES: budget}):
+            assert (broadcast_if_small(model) is not model) == fits
