@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -12,22 +13,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from gradelens.llm.words import bounds_of, cut_evenly, pack_arrays, split_words, text_chunks
+from gradelens.llm.words import Words, bounds_of, cut_evenly, pack_arrays, split_words, text_chunks
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 500
 _SEPARATOR = "~"
+_BYTE_LEVEL_SPACE = "Ġ"
+# The letters of Latin-1. None of them combines with its neighbour, and each has one lower case in any context.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A file of the `tokenizers` library, and the id that ends every document.
 
-    Set `by_word` for a tokenizer that drops white space, so that a text's ids are those of its words in turn.
-    Each worker then encodes a word only the first time it meets it, which is several times faster.
+    Set `by_word` for a byte-level tokenizer that drops white space and gives each run of letters to its model in
+    lower case, so that a text's ids are those of its words in turn. Each worker then encodes a word only the first
+    time it meets it, whatever its case and closing punctuation, which is several times faster.
     """
 
     path: str
@@ -84,23 +89,54 @@ def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
 
 
 def _encode_by_word(tokenizer: Tokenizer, memo: dict[str, pa.Array], texts: pa.Array) -> pa.ListArray:
-    """`memo` holds the `words` met so far and their `ids`. Once it is full, new words are encoded every time."""
     words = split_words(texts)
+    parts = split_words(_simplified(words.distinct))
+    return _joined(_joined(_remembered(tokenizer, memo, parts.distinct), parts), words)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Spell `Word,` as `word ,`, so that all its forms share their parts. Any other kind of word stays as it is."""
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    apart = pc.binary_join_element_wise(pc.utf8_lower(letters), pc.utf8_ltrim(words, _LETTERS), " ")
+    return pc.if_else(_are_letters(letters), apart, words)
+
+
+def _are_letters(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+
+
+def _for_letters(tokenizer: Tokenizer) -> Tokenizer:
+    """The same model for simplified runs of letters, without the costly normalizing and splitting they don't need."""
+    bare = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, pre_tokenizers.CharDelimiterSplit(_BYTE_LEVEL_SPACE)])
+    return bare
+
+
+def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """The ids of each text, from the `ids` of its distinct words."""
+    in_turn = ids.take(words.codes)
+    return pa.ListArray.from_arrays(in_turn.offsets.take(words.bounds), in_turn.values)
+
+
+def _remembered(tokenizer: Tokenizer, memo: dict[str, pa.Array], words: pa.Array) -> pa.ListArray:
+    """`memo` holds the `words` met so far and their `ids`. Once it is full, new words are encoded every time."""
     known, known_ids = memo.get("words", pa.array([], pa.string())), memo.get("ids", pa.array([], _ID_LISTS))
-    codes = pc.index_in(known, words.distinct).fill_null(-1).to_numpy()
-    entries = np.full(len(words.distinct), -1)
+    codes = pc.index_in(known, words).fill_null(-1).to_numpy()
+    entries = np.full(len(words), -1)
     entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
 
-    new = np.flatnonzero(entries < 0)
-    entries[new] = len(known) + np.arange(len(new))
-    new_words = words.distinct.take(new)
-    new_ids = (_encode_together(tokenizer, some) for some in batched(new_words.to_pylist(), _WORDS_PER_CALL))
-    all_ids = pa.concat_arrays([known_ids, *new_ids])
+    are_letters = _are_letters(words).to_numpy(zero_copy_only=False)
+    all_words, all_ids = [known], [known_ids]
+    for encoder, chosen in ((_for_letters(tokenizer), are_letters), (tokenizer, ~are_letters)):
+        new = np.flatnonzero(chosen & (entries < 0))
+        entries[new] = sum(map(len, all_words)) + np.arange(len(new))
+        all_words.append(words.take(new))
+        all_ids += [_encode_together(encoder, some) for some in batched(all_words[-1].to_pylist(), _WORDS_PER_CALL)]
+    ids = pa.concat_arrays(all_ids)
     if known.nbytes + known_ids.nbytes < _MEMO_BYTES:
-        memo.update(words=pa.concat_arrays([known, new_words]), ids=all_ids)
-
-    by_word = all_ids.take(entries).take(words.codes)
-    return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+        memo.update(words=pa.concat_arrays(all_words), ids=ids)
+    return ids.take(entries)
 
 
 def _encode_together(tokenizer: Tokenizer, words: tuple[str, ...]) -> pa.ListArray:
