@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 import numpy as np
 
+from gradelens.kernels.fitting import Fit, Question, advance
+
 # Maps coefficients of shape (models, p) to each model's log loss, gradient and Hessian.
 Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -20,11 +24,56 @@ def minimize(derivatives: Derivatives, models: int, size: int) -> tuple[np.ndarr
     The first of a model's `size` coefficients is the unpenalized intercept. Returns the coefficients and the
     minima.
     """
+    return advance(_newton_steps(models, size), derivatives)
+
+
+def fit_from_totals(examples: Callable[[Any], tuple[np.ndarray, ...]], n_features: int) -> Fit:
+    """`minimize` for one model, as a fit whose questions can be answered for parts of the rows and added up.
+
+    `examples` gives the features, labels and weights of some rows. The result lists the coefficients and then the
+    minimum; it is empty unless both labels occur.
+    """
+    size = n_features + 1
+
+    def totals(coefficients: np.ndarray, rows: Any) -> np.ndarray:
+        features, labels, weights = examples(rows)
+        derivatives = derivatives_of(features, labels, weights)(coefficients)
+        return np.concatenate([np.bincount(labels, weights, 2), *derivatives], axis=None)
+
+    steps, derivatives = _newton_steps(1, size), None
+    while True:
+        try:
+            question = Question(partial(totals, steps.send(derivatives)))
+        except StopIteration as finished:
+            return np.concatenate(finished.value, axis=None).tolist()
+        sums = yield question
+        if sums is None or not sums[:2].all():
+            return []
+        derivatives = sums[2:3], sums[None, 3 : 3 + size], sums[3 + size :].reshape(1, size, size)
+
+
+def derivatives_of(features: np.ndarray, labels: np.ndarray, weights: np.ndarray | int = 1) -> Derivatives:
+    """The derivatives of a single model on rows held in memory, each counted as often as its weight says."""
+    design = np.column_stack([np.ones(len(labels)), features])
+
+    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        margins = design @ coefficients[0]
+        softplus = np.logaddexp(0, margins)
+        probabilities = np.exp(margins - softplus)
+        loss = (weights * (softplus - labels * margins)).sum()
+        hessian = design.T * (weights * probabilities * (1 - probabilities)) @ design
+        return loss[None], (weights * (probabilities - labels) @ design)[None], hessian[None]
+
+    return derivatives
+
+
+def _newton_steps(models: int, size: int) -> Fit:
+    """Yields coefficients, and is sent the derivatives there."""
     penalized = np.arange(size) > 0
     coefficients, step = np.zeros((2, models, size))
     lowest = np.full(models, np.inf)
     for taken in range(_MAX_STEPS):
-        loss, gradient, hessian = derivatives(coefficients)
+        loss, gradient, hessian = yield coefficients
         loss = loss + 0.5 * coefficients**2 @ penalized
         gradient = gradient + coefficients * penalized
         newton = np.linalg.solve(hessian + np.diag(penalized + 1e-12), gradient[..., None])[..., 0]
@@ -40,21 +89,6 @@ def minimize(derivatives: Derivatives, models: int, size: int) -> tuple[np.ndarr
     raise ArithmeticError(f"the logistic fit did not converge in {_MAX_STEPS} steps")
 
 
-def derivatives_of(features: np.ndarray, labels: np.ndarray) -> Derivatives:
-    """The derivatives of a single model on rows held in memory."""
-    design = np.column_stack([np.ones(len(labels)), features])
-
-    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        margins = design @ coefficients[0]
-        softplus = np.logaddexp(0, margins)
-        probabilities = np.exp(margins - softplus)
-        loss = softplus.sum() - labels @ margins
-        hessian = design.T * (probabilities * (1 - probabilities)) @ design
-        return loss[None], ((probabilities - labels) @ design)[None], hessian[None]
-
-    return derivatives
-
-
 def _first_stretch(gradient: np.ndarray, hessian: np.ndarray, newton: np.ndarray) -> np.ndarray:
     """The first step from zero is a least-squares fit, which falls short of the optimum.
 

@@ -1,4 +1,4 @@
-"""A greedy Gini tree on rows held in memory."""
+"""A greedy Gini tree on weighted points held in memory."""
 
 from __future__ import annotations
 
@@ -17,34 +17,53 @@ class Node(NamedTuple):
     axis: int | None = None
     threshold: float | None = None
 
+    def may_split(self, max_depth: int) -> bool:
+        return self.node_id < 2**max_depth and 0 < self.n_positive < self.n_samples
 
-def grow_tree(values: np.ndarray, labels: np.ndarray, levels: int, node_id: int = 1) -> Iterator[Node]:
-    """The nodes of a tree with up to `levels` splits on a path. `values` has one row per feature."""
-    node = Node(node_id, len(labels), int(labels.sum()))
-    if levels and 0 < node.n_positive < node.n_samples:
-        node = _with_best_split(node, values, labels)
+    def cut_costs(self, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+        """The size-weighted impurity that remains if so many rows, with so many positives, go to the left."""
+        return _gini_mass(rows, positives) + _gini_mass(self.n_samples - rows, self.n_positive - positives)
+
+    def cut_between(self, axis: int, below: float, above: float) -> Node:
+        # Between neighbouring doubles the midpoint may round up to the value that belongs on the right.
+        midpoint = below / 2 + above / 2
+        return self._replace(axis=int(axis), threshold=float(midpoint if midpoint < above else below))
+
+
+class Points(NamedTuple):
+    """`values` has one row per feature. Each point stands for a number of `rows`, of which `positives` have label 1."""
+
+    values: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+
+    def take(self, which: np.ndarray) -> Points:
+        return Points(self.values[:, which], self.rows[which], self.positives[which])
+
+
+def grow_tree(points: Points, max_depth: int, node_id: int = 1) -> Iterator[Node]:
+    """The nodes of a tree with up to `max_depth` splits on a path."""
+    node = Node(node_id, int(points.rows.sum()), int(points.positives.sum()))
+    if node.may_split(max_depth):
+        node = _with_best_split(node, points)
     yield node
     if node.axis is not None:
-        goes_left = values[node.axis] <= node.threshold
-        for child, rows in enumerate((goes_left, ~goes_left), 2 * node_id):
-            yield from grow_tree(values[:, rows], labels[rows], levels - 1, child)
+        goes_left = points.values[node.axis] <= node.threshold
+        for child, side in enumerate((goes_left, ~goes_left), 2 * node_id):
+            yield from grow_tree(points.take(side), max_depth, child)
 
 
-def _with_best_split(node: Node, values: np.ndarray, labels: np.ndarray) -> Node:
+def _with_best_split(node: Node, points: Points) -> Node:
     """Ties go to the first feature and then to the lowest threshold. A node of equal rows stays a leaf."""
-    order = values.argsort(axis=1)
-    ascending = np.take_along_axis(values, order, axis=1)
+    order = points.values.argsort(axis=1)
+    ascending = np.take_along_axis(points.values, order, axis=1)
     can_cut = ascending[:, :-1] < ascending[:, 1:]
     if not can_cut.any():
         return node
-    n, positives = np.arange(1, node.n_samples), labels[order[:, :-1]].cumsum(axis=1)
-    costs = _gini_mass(n, positives) + _gini_mass(node.n_samples - n, node.n_positive - positives)
+    costs = node.cut_costs(*(counts[order[:, :-1]].cumsum(axis=1) for counts in (points.rows, points.positives)))
     axis, cut = np.unravel_index(np.where(can_cut, costs, np.inf).argmin(), costs.shape)
-    below, above = ascending[axis, cut : cut + 2].tolist()
-    # Between neighbouring doubles the midpoint may round up to the value that belongs on the right.
-    midpoint = below / 2 + above / 2
-    return node._replace(axis=int(axis), threshold=midpoint if midpoint < above else below)
+    return node.cut_between(axis, *ascending[axis, cut : cut + 2])
 
 
-def _gini_mass(n: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    return positives * ((n - positives) / n)
+def _gini_mass(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    return positives * ((rows - positives) / np.maximum(rows, 1))

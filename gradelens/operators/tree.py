@@ -7,25 +7,61 @@ class, which hides how pure they are, and because it cannot grow one tree per gr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.kernels.splits import grow_tree
-from gradelens.operators.binning import with_quantile_bins
+from gradelens.kernels.fitting import Fit, side_by_side
+from gradelens.kernels.narrowing import Budget, grow_by_narrowing
+from gradelens.kernels.splits import Node, Points, grow_tree
 from gradelens.operators.preparation import complete_rows
-from gradelens.plans.groups import by_group_size, solve_groups, union_all
-from gradelens.plans.lineage import cached, keep, stage
-from gradelens.plans.lookup import attach, gathered, largest
+from gradelens.plans.groups import by_group_size, solve_groups
+from gradelens.plans.limits import hot_group_rows
+from gradelens.plans.lineage import cached, keep
+from gradelens.plans.lookup import attach, gathered, largest, with_totals
+from gradelens.plans.passes import Columns, GroupFit, fit_by_passes
 from gradelens.settings import StudySettings
 
 MAX_DEPTH = 10
-_BINS = 1024
-# Keeps rounding errors from ruling out a bin that ties with the best cut.
-_COST_MARGIN = 1 + 1e-9
-_NODE_FIELDS = "node_id INT, n_samples BIGINT, n_positive BIGINT, feature STRING, threshold DOUBLE"
+NODE_FIELDS = "node_id INT, n_samples BIGINT, n_positive BIGINT, feature STRING, threshold DOUBLE"
+
+# The histograms of all trees that share a pass have this many bins together, or 20 MB.
+_BINS_PER_PASS = 2**19
+
+
+@dataclass(frozen=True)
+class TreeLearner:
+    """Makes one group's rows of `NODE_FIELDS` from its features, its `label` and, if there is one, its `weight`.
+
+    A pass fetches at most `fetched_rows` rows, over all groups that share it.
+    """
+
+    features: tuple[str, ...]
+    max_depth: int
+    fetched_rows: int
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {self.max_depth}")
+
+    def in_memory(self, group: Columns) -> list[dict]:
+        return self._rows(grow_tree(self._points(group), self.max_depth))
+
+    def by_passes(self, n_groups: int) -> Fit:
+        budget = Budget(_BINS_PER_PASS // n_groups, self.fetched_rows // n_groups)
+        return self._rows((yield from grow_by_narrowing(self._points, len(self.features), self.max_depth, budget)))
+
+    def _points(self, rows: Columns) -> Points:
+        weights = rows["weight"] if "weight" in rows else np.ones(len(rows["label"]), np.int64)
+        # Adding zero turns -0.0 into 0.0.
+        return Points(np.stack([rows[name] for name in self.features]) + 0.0, weights, weights * rows["label"])
+
+    def _rows(self, nodes: Iterable[Node]) -> list[dict]:
+        names = dict(enumerate(self.features))
+        return [node._asdict() | {"feature": names.get(node.axis)} for node in nodes]
 
 
 def fit_tree(
@@ -35,22 +71,36 @@ def fit_tree(
     by: Sequence[str] = (),
     max_depth: int = StudySettings.tree_depth,
 ) -> DataFrame:
-    """Grow one tree per group of complete rows: inside a task for ordinary groups, by shared passes for hot ones.
+    """Grow one tree per group of complete rows; see `describe_nodes` for the result.
 
-    Gives `node_id`, `depth`, `feature` and `threshold` (null in leaves), the exact `n_samples`, `n_positive`
-    and `n_negative`, `impurity` and `prediction`. Every split is the best of all midpoints between two values,
-    at any size. In hot groups, quantile bins only rule out where it cannot lie.
+    Every split is the best of all midpoints between two values, at any size. Ties go to the first feature and then
+    to the lowest threshold. An ordinary group is solved inside a task. The rows of a hot one are never shuffled or
+    sorted: histograms narrow down where each cut lies, in about one pass per level.
     """
-    if not 1 <= max_depth <= MAX_DEPTH:
-        raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {max_depth}")
+    learner = TreeLearner(tuple(features), max_depth, hot_group_rows(df.sparkSession))
+
+    def start(n_groups: int) -> GroupFit:
+        return (yield from side_by_side({"tree": learner.by_passes(n_groups)}))["tree"]
+
+    def by_passes(large: DataFrame) -> DataFrame:
+        with cached(large):
+            return fit_by_passes(large, by, start, NODE_FIELDS)
+
     rows = complete_rows(df, features).where(F.col(label).isNotNull())
     values = (F.col(name).cast("double") for name in features)
     nodes = by_group_size(
         rows.select(*by, *values, F.col(label).cast("int").alias("label")),
         by,
-        ordinary=lambda small: _grow_in_tasks(small, features, by, max_depth),
-        hot=lambda large: _grow_by_passes(large, features, by, max_depth),
+        ordinary=lambda small: keep(solve_groups(small, by, learner.in_memory, NODE_FIELDS), by),
+        hot=by_passes,
     )
+    return describe_nodes(nodes, by)
+
+
+def describe_nodes(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`node_id`, `depth`, `feature` and `threshold` (null in leaves), the exact `n_samples`, `n_positive` and
+    `n_negative`, `impurity` and `prediction`, from rows of `NODE_FIELDS`.
+    """
     share = F.col("n_positive") / F.col("n_samples")
     return nodes.select(
         *by,
@@ -62,178 +112,47 @@ def fit_tree(
         "n_positive",
         (F.col("n_samples") - F.col("n_positive")).alias("n_negative"),
         (2 * share * (1 - share)).alias("impurity"),
-        _majority().alias("prediction"),
+        (2 * F.col("n_positive") > F.col("n_samples")).cast("int").alias("prediction"),
     )
 
 
 def predict_tree(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The complete rows of groups that have a tree, with their `leaf_id` and its `prediction`."""
-    routed = _route(complete_rows(df, features), features, tree, by, largest(tree, "depth") or 0)
-    predicted = routed.withColumn("prediction", F.get("_nodes", F.col("node_id")).prediction)
-    return predicted.withColumnRenamed("node_id", "leaf_id").drop("_nodes")
-
-
-def _majority() -> Column:
-    return (2 * F.col("n_positive") > F.col("n_samples")).cast("int")
-
-
-def _grow_in_tasks(df: DataFrame, features: Sequence[str], by: Sequence[str], max_depth: int) -> DataFrame:
-    """The counts and splits of all nodes, for groups that are small enough for one task each, in one shuffle."""
-    names = dict(enumerate(features))
-
-    def grow(group: dict[str, np.ndarray]) -> list[dict]:
-        nodes = grow_tree(np.stack([group[name] for name in names.values()]), group["label"], max_depth)
-        return [node._asdict() | {"feature": names.get(node.axis)} for node in nodes]
+    current = F.get("_nodes", F.col("leaf_id"))
+    value = F.coalesce(*(F.when(current.axis == index, F.col(name)) for index, name in enumerate(features)))
+    child = 2 * F.col("leaf_id") + (value > current.threshold).cast("int")
+    routed = attach(complete_rows(df, features), _indexed_nodes(tree, features, by), by).withColumn("leaf_id", F.lit(1))
+    for _ in range(largest(tree, "depth") or 0):
+        routed = routed.withColumn("leaf_id", F.coalesce(child, "leaf_id"))
+    return routed.withColumn("prediction", current.prediction).drop("_nodes")
 
-    return keep(solve_groups(df, by, grow, _NODE_FIELDS), by)
 
+def leaf_boxes(tree: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The leaves, each with the values that reach it: over `<feature>_above` and at most `<feature>_up_to`.
 
-def _grow_by_passes(df: DataFrame, features: Sequence[str], by: Sequence[str], max_depth: int) -> DataFrame:
-    """The same for groups of any size. The rows are read once; each level is two aggregations of their points."""
-    points = _binned_points(df, features, by)
-    levels = [keep(_best_splits(points.withColumn("node_id", F.lit(1)), features, by), by)]
-    for depth in range(1, max_depth):
-        routed = _route(points, features, union_all(levels), by, depth)
-        levels.append(keep(_best_splits(routed, features, by), by).where(F.col("node_id") >= 2**depth))
-    nodes = union_all(levels).unionByName(_children(levels[-1], by), allowMissingColumns=True)
-    return keep(nodes.drop("left_samples", "left_positive"), by)
+    A side that no split limits is null.
+    """
 
+    def limits(name: str, side: int) -> Column:
+        def set_by(steps_up: Column) -> Column:
+            on_path = F.call_function("shiftright", F.col("node_id"), steps_up)
+            parent = F.col("_splits")[F.shiftright(on_path, 1)]
+            return F.when((on_path % 2 == side) & (parent.feature == name), parent.threshold)
 
-def _binned_points(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each distinct point with its bins and its counts of `rows` and `positives`.
+        return F.transform(F.sequence(F.lit(0), "depth"), set_by)
 
-    Measures with a few decimals give a limited number of points, however long the table is.
-    """
-    counted = df.groupBy(*by, *features).agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
-    with cached(counted) as points:
-        keyed = points.withColumn("_point", F.xxhash64(*features))
-        return stage(with_quantile_bins(keyed, features, "_point", by, _BINS).drop("_point"))
+    splits = F.map_from_entries(F.collect_list(F.struct("node_id", F.struct("feature", "threshold"))))
+    leaves = with_totals(gathered(tree, by), by, _splits=splits).where(F.col("feature").isNull())
+    for name in features:
+        sides = {f"{name}_above": F.array_max(limits(name, 1)), f"{name}_up_to": F.array_min(limits(name, 0))}
+        leaves = leaves.withColumns(sides)
+    return leaves.drop("_splits")
 
 
-def _route(df: DataFrame, features: Sequence[str], tree: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
-    """Set `node_id` to where each row is after `depth` steps. `_nodes` holds its tree, indexed by node."""
+def _indexed_nodes(tree: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each group's tree as one array, `_nodes`, in which a node's id is its position."""
     axis = F.array_position(F.lit(list(features)), F.col("feature")) - 1
-    node = F.struct(axis.alias("axis"), "threshold", _majority().alias("prediction"))
-    entries = F.collect_list(F.struct("node_id", node))
+    entries = F.collect_list(F.struct("node_id", F.struct(axis.alias("axis"), "threshold", "prediction")))
     by_id = gathered(tree, by).groupBy(*by).agg(F.map_from_entries(entries).alias("nodes"))
     indexed = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("nodes"))), lambda i: F.col("nodes")[i])
-    packed = keep(by_id.where(F.size("nodes") > 0).select(*by, indexed.alias("_nodes")), by)
-
-    current = F.get("_nodes", F.col("node_id"))
-    value = F.coalesce(*(F.when(current.axis == index, F.col(name)) for index, name in enumerate(features)))
-    child = 2 * F.col("node_id") + (value > current.threshold).cast("int")
-    routed = attach(df, packed, by).withColumn("node_id", F.lit(1))
-    for _ in range(depth):
-        routed = routed.withColumn("node_id", F.coalesce(child, "node_id"))
-    return routed
-
-
-def _candidate_cuts(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For a cut after each value that may be its node's best: the counts to its left and in the whole node."""
-    line = [*by, "node_id", "axis"]
-    fields = [
-        F.struct(F.lit(axis).alias("axis"), F.col(f"{name}_bin").alias("bin"), F.col(name).alias("value"))
-        for axis, name in enumerate(features)
-    ]
-    entries = points.select(*by, "node_id", "rows", "positives", F.inline(F.array(*fields)))
-    whole = Window.partitionBy(*line).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {"n_samples": F.sum("rows").over(whole), "n_positive": F.sum("positives").over(whole)}
-    opened = _promising_bins(_cuts_after_each("bin", entries, line).withColumns(totals), by)
-    if by:
-        opened = keep(opened, by)
-        inside = attach(entries, opened, [*line, "bin"], sizes=opened)
-    else:
-        # One tree has a bounded number of bins.
-        inside = entries.join(F.broadcast(opened), [*line, "bin"])
-    inner = _cuts_after_each("value", inside, opened.columns)
-    return inner.withColumns(
-        {
-            "left_samples": F.col("samples_before") + F.col("left_samples"),
-            "left_positive": F.col("positive_before") + F.col("left_positive"),
-            "next_low": F.coalesce("next_low", "next_bin_low"),
-        }
-    )
-
-
-def _cuts_after_each(unit: str, entries: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Count the labels per `unit`, and add their running totals and the lowest value of the next unit."""
-    histogram = entries.groupBy(*within, unit).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("positives").alias("positives"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    along = Window.partitionBy(*within).orderBy(unit)
-    up_to_here = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return histogram.withColumns(
-        {
-            "left_samples": F.sum("rows").over(up_to_here),
-            "left_positive": F.sum("positives").over(up_to_here),
-            "next_low": F.lead("low").over(along),
-        }
-    )
-
-
-def _promising_bins(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The bins in which a cut could match the best one between bins, and the last ones, so that no node is lost.
-
-    Impurity is concave, so no cut inside a bin beats sending each of its classes wholly to one side.
-    """
-    rows, positives, is_last = F.col("rows"), F.col("positives"), F.col("next_low").isNull()
-    left_n, left_positives = F.col("left_samples"), F.col("left_positive")
-    sent_right = [(0, 0), (positives, positives), (rows - positives, 0), (rows, positives)]
-    least_cost = F.least(*(_cost(left_n - moved, left_positives - of_them) for moved, of_them in sent_right))
-    best_cost = F.min(_cost(left_n, left_positives)).over(Window.partitionBy(*by, "node_id", "axis"))
-    promising = is_last | (_is_impure() & (least_cost <= best_cost * _COST_MARGIN))
-    return cuts.withColumn("promising", promising).where("promising").select(
-        *by,
-        "node_id",
-        "axis",
-        "bin",
-        "n_samples",
-        "n_positive",
-        rows.alias("count"),
-        (left_n - rows).alias("samples_before"),
-        (left_positives - positives).alias("positive_before"),
-        F.col("next_low").alias("next_bin_low"),
-    )
-
-
-def _best_splits(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each occupied node's counts and its best split, if it is impure and its rows differ."""
-    node = [*by, "node_id", "n_samples", "n_positive"]
-    left = F.col("left_samples"), F.col("left_positive")
-    # Between neighbouring doubles the midpoint may round up to the value that belongs on the right.
-    midpoint = F.col("high") / 2 + F.col("next_low") / 2
-    threshold = F.when(midpoint < F.col("next_low"), midpoint).otherwise(F.col("high")).alias("threshold")
-    split = F.when(F.col("next_low").isNotNull() & _is_impure(), F.struct(_cost(*left), "axis", threshold, *left))
-    best = _candidate_cuts(points, features, by).groupBy(*node).agg(F.min(split).alias("split"))
-    feature = F.get(F.lit(list(features)), F.col("split.axis")).alias("feature")
-    return best.select(*node, feature, "split.threshold", "split.left_samples", "split.left_positive")
-
-
-def _is_impure() -> Column:
-    return (F.col("n_positive") > 0) & (F.col("n_positive") < F.col("n_samples"))
-
-
-def _cost(left_n: Column, left_positives: Column) -> Column:
-    """The impurity left by a cut of a node; null if one side is empty."""
-    right_n, right_positives = F.col("n_samples") - left_n, F.col("n_positive") - left_positives
-    return _gini_mass(left_n, left_positives) + _gini_mass(right_n, right_positives)
-
-
-def _gini_mass(n: Column, positives: Column) -> Column:
-    return positives * F.try_divide(n - positives, n)
-
-
-def _children(level: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The leaves under the deepest splits, whose counts are already known."""
-
-    def child(offset: int, n: Column, positives: Column) -> Column:
-        node_id = 2 * F.col("node_id") + offset
-        return F.struct(node_id.alias("node_id"), n.alias("n_samples"), positives.alias("n_positive"))
-
-    left_n, left_positives = F.col("left_samples"), F.col("left_positive")
-    left = child(0, left_n, left_positives)
-    right = child(1, F.col("n_samples") - left_n, F.col("n_positive") - left_positives)
-    return level.where(F.col("feature").isNotNull()).select(*by, F.inline(F.array(left, right)))
+    return keep(by_id.where(F.size("nodes") > 0).select(*by, indexed.alias("_nodes")), by)

@@ -29,14 +29,17 @@ _FINE_RADII = 3
 _CELLS_PER_RADIUS = 9
 
 
-def condense(df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int) -> DataFrame:
+def condense(
+    df: DataFrame, features: Sequence[str], by: Sequence[str], cells: int, boxes: DataFrame | None = None
+) -> DataFrame:
     """Reduce each group to about `cells` cells per pass. The features must be finite and on a common scale.
 
     A cell has an id `cell`, the mean of each feature, the `count` of its rows, their mean squared distance
     to that mean as `spread`, and the diagonal of the box around them as `width`. Rows kept as they are have id 0.
+    Giving each group's `count`, `<feature>_low` and `<feature>_extent` as `boxes` spares the first pass.
     """
     rows = df.select(*by, *features, F.lit(0).cast("bigint").alias("cell"))
-    boxes = group_shapes(rows, features, by).withColumn("total", F.col("count"))
+    boxes = (group_shapes(rows, features, by) if boxes is None else boxes).withColumn("total", F.col("count"))
     crowded = boxes.where(F.col("count") > EXACT_ROWS)
     none_is_small = boxes.where(F.col("count") <= EXACT_ROWS).isEmpty()
     small = rows.where(F.lit(False)) if none_is_small else split_on(rows, crowded, by)[1]

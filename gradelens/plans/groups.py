@@ -10,15 +10,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import gradelens
 from gradelens.plans.limits import hot_group_rows, task_count
-from gradelens.plans.lineage import materialize
+from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import CountedKeys, attach
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -26,9 +24,6 @@ Solver = Callable[[dict[str, np.ndarray]], list[dict[str, Any]]]
 
 _RESULT_BATCH_ROWS = 5000
 
-# The few functions that run in Python tasks travel with the task, so executors need not install the package.
-cloudpickle.register_pickle_by_value(gradelens)
-
 
 def by_group_size(df: DataFrame, by: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply `ordinary` to the groups that one task may hold and `hot` to the others, and unite the results.
@@ -76,7 +71,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
-    sizes = materialize(df.groupBy(*by).count().where(F.col("count") > hot_group_rows(df.sparkSession)))
+    sizes = keep(df.groupBy(*by).count().where(F.col("count") > hot_group_rows(df.sparkSession)), by)
     return None if sizes.isEmpty() else sizes
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradelens.plans.keys import are_few
 from gradelens.sources import files
 
 
@@ -41,20 +42,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy", partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet: for large tables whose readers each need a few columns.
 
     The table gets a new folder of its own, which is removed when the application ends.
     """
     path = scratch_path(df.sparkSession, "staged")
-    df.write.parquet(path, compression=compression)
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     files.remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep(model: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compute a table that has a few rows per `by` group now. Without groups those rows are held in memory."""
-    return materialize(model) if by else model.sparkSession.createDataFrame(model.toArrow(), model.schema)
+    """Compute a table that has a few rows per `by` group now. If the groups `are_few`, it is held in memory."""
+    if not are_few(by):
+        return materialize(model)
+    return model if is_in_memory(model) else model.sparkSession.createDataFrame(model.toArrow(), model.schema)
 
 
 def is_in_memory(df: DataFrame) -> bool:

@@ -20,25 +20,26 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from gradelens.plans.keys import BoundedKeys, are_few
 from gradelens.plans.limits import broadcast_bytes, hot_group_rows
 from gradelens.plans.lineage import is_in_memory, local_frame, materialize
 
 _WORD_BYTES = 8
 
 
-class CountedKeys(tuple[str, ...]):
+class CountedKeys(BoundedKeys):
     """Group keys that remember one count of their groups, so that the plans they are passed to need no other.
 
     They may stand for `by` wherever the rows are some of those counted in `sizes`, which has no null key.
     `hot` holds the keys and `count` of the hot groups, or is None if there are none.
     """
 
-    n_groups: int
     hot: DataFrame | None
 
     def __new__(cls, by: Sequence[str], sizes: DataFrame) -> CountedKeys:
-        keys, is_hot = super().__new__(cls, by), F.col("count") > hot_group_rows(sizes.sparkSession)
-        keys.n_groups, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
+        is_hot = F.col("count") > hot_group_rows(sizes.sparkSession)
+        n_groups, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
+        keys = super().__new__(cls, by, n_groups)
         keys.hot = sizes.where(is_hot) if n_hot else None
         return keys
 
@@ -98,9 +99,9 @@ def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
 def gathered(model: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put each group's few, already computed rows in one task, for all the windows and aggregates that follow.
 
-    That takes one shuffle, or none without groups.
+    That takes one shuffle, or none if the groups `are_few`.
     """
-    return model.repartition(*by) if by else model.coalesce(1)
+    return model.coalesce(1) if are_few(by) else model.repartition(*by)
 
 
 def with_totals(model: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -125,8 +126,8 @@ def combine_all(groups: DataFrame, parts: Iterable[DataFrame], by: Sequence[str]
     stacked = groups.withColumn("_listed", F.lit(True))
     for part in parts:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
-    merged = stacked.groupBy(*by).agg(*(F.any_value(name, True).alias(name) for name in stacked.drop(*by).columns))
-    return merged.where("_listed").drop("_listed")
+    values = (F.any_value(name, True).alias(name) for name in stacked.drop(*by).columns)
+    return gathered(stacked, by).groupBy(*by).agg(*values).where("_listed").drop("_listed")
 
 
 def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
@@ -138,8 +139,10 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str, match_
 
 def _measure(df: DataFrame, by: Sequence[str]) -> _Measurement:
     has_fixed_width = all(isinstance(field.dataType, NumericType | BooleanType) for field in df.schema)
-    if isinstance(by, CountedKeys) and has_fixed_width:
-        return _Measurement(by.n_groups, by.n_groups * _WORD_BYTES * (len(df.columns) + 1), has_null_key=False)
+    if isinstance(by, BoundedKeys) and has_fixed_width:
+        at_most = _Measurement(by.n_groups, by.n_groups * _WORD_BYTES * (len(df.columns) + 1), has_null_key=False)
+        if isinstance(by, CountedKeys) or at_most.bytes <= broadcast_bytes(df.sparkSession):
+            return at_most
     width = _width(F.struct(*df.columns), df.schema)
     null_key = reduce(or_, map(F.isnull, by), F.lit(False))
     if is_in_memory(df):
