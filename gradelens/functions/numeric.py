@@ -59,6 +59,18 @@ def exact_mean(column: Column | str) -> Column:
     return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
 
 
+def weighted_mean(column: Column | str, weight: Column) -> Column:
+    """The mean as an aggregate in which a row counts `weight` times."""
+    return F.sum(weight * as_column(column)) / F.sum(weight)
+
+
+def weighted_variance(column: Column | str, weight: Column) -> Column:
+    """The population variance likewise. Covariances are summed around running means, unlike plain squares."""
+    value = as_column(column)
+    scatter = F.covar_pop(weight * value, value) - weighted_mean(value, weight) * F.covar_pop(weight, value)
+    return scatter / F.avg(weight)
+
+
 def polynomial(column: str, coefficients: Sequence[float]) -> Column:
     """A polynomial in the named column, with the constant term first.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,14 @@ class Cells(NamedTuple):
     def take(self, which: np.ndarray | slice) -> Cells:
         return Cells(*(values[which] for values in self))
 
+    def pack(self) -> bytes:
+        return np.column_stack(self).tobytes()
+
+    @classmethod
+    def unpack(cls, packed: bytes, dimension: int) -> Cells:
+        table = np.frombuffer(packed).reshape(-1, dimension + 3)
+        return cls(table[:, :dimension].copy(), *table[:, dimension:].T.copy())
+
 
 def exact_silhouettes(points: np.ndarray, weights: np.ndarray, labelings: Sequence[np.ndarray]) -> list[float | None]:
     """The mean score of a few weighted points under each labelling, from shared distances; None for one cluster."""
@@ -62,13 +71,58 @@ def bounded_total(cells: Cells, labels: np.ndarray, scored: np.ndarray) -> tuple
             low, high = np.full((2, len(clusters), len(some.points)), np.inf)
             for other in np.flatnonzero(measured.any(axis=1)):
                 near = measured[other]
-                low[other, near], high[other, near] = _mean_distance_limits(some.take(near), clusters[other])
+                low[other, near], high[other, near] = mean_distance_limits(some.take(near), clusters[other])
             size = clusters[own].weights.sum()
-            scores, errors = _bounded_scores(some, _mean_distance_limits(some, clusters[own]), low, high, size)
+            scores, errors = _bounded_scores(some, mean_distance_limits(some, clusters[own]), low, high, size)
             total, error = total + scores @ some.weights, error + errors @ some.weights
     return total, error
 
 
+def clusters_to_visit(cells: Cells, own: int, centres: np.ndarray, variances: np.ndarray) -> dict[int, np.ndarray]:
+    """By cluster, which of the cells must be measured against it: all for their `own`, else those it may be nearest."""
+    visitors = defaultdict(list)
+    for block in _blocks(len(cells.points), len(centres)):
+        measured = _could_be_nearest(cells.take(block), own, centres, variances)
+        measured[own] = True
+        for cluster in np.flatnonzero(measured.any(axis=1)):
+            visitors[cluster].append(block.start + np.flatnonzero(measured[cluster]))
+    return {cluster: np.concatenate(places) for cluster, places in visitors.items()}
+
+
+def mean_distance_limits(some: Cells, cluster: Cells) -> np.ndarray:
+    """A lower and an upper limit for the mean distance from each cell's rows to those of the cluster."""
+    shares, limits = cluster.weights / cluster.weights.sum(), np.empty((2, len(some.points)))
+    is_exact = not (some.spreads.any() or cluster.spreads.any())
+    for block in _blocks(len(some.points), len(shares)):
+        squares = squared_distances(cluster.points, some.points[block])
+        limits[:, block] = np.sqrt(squares) @ shares
+        if not is_exact:
+            limits[1, block] = np.sqrt(squares + cluster.spreads + some.spreads[block, None]) @ shares
+    return limits
+
+
+def block_total(
+    cells: Cells, own: int, measured: Iterable[tuple[int, int, np.ndarray, np.ndarray]]
+) -> tuple[float, float]:
+    """`bounded_total` for cells of one cluster that were measured against the `clusters_to_visit` block by block.
+
+    Each measurement gives a block's cluster and number of rows, the visitors, and their `mean_distance_limits`.
+    """
+    sums, visited, sizes = defaultdict(lambda: np.zeros((2, len(cells.points)))), {}, Counter()
+    for cluster, rows, places, limits in measured:
+        sums[cluster][:, places] += rows * limits
+        visited[cluster] = places
+        sizes[cluster] += rows
+    if sizes[own] == 1:
+        return 0.0, 0.0
+    others = sorted(visited.keys() - {own})
+    limits = np.full((2, len(others), len(cells.points)), np.inf)
+    for row, cluster in enumerate(others):
+        limits[:, row, visited[cluster]] = sums[cluster][:, visited[cluster]] / sizes[cluster]
+    scores, errors = _bounded_scores(cells, sums[own] / sizes[own], *limits, sizes[own])
+    return scores @ cells.weights, errors @ cells.weights
+
+
 def _blocks(count: int, partners: int) -> Iterator[slice]:
     step = max(1, _BLOCK_DISTANCES // partners)
     return (slice(start, start + step) for start in range(0, count, step))
@@ -86,18 +140,6 @@ def _could_be_nearest(some: Cells, own: int, centres: np.ndarray, variances: np.
     return np.sqrt(squares) <= np.sqrt(squares + variances[:, None]).min(axis=0) + 2 * some.widths
 
 
-def _mean_distance_limits(some: Cells, cluster: Cells) -> np.ndarray:
-    """The same two limits, cell by cell, for the mean distance from each cell's rows to the cluster's."""
-    shares, limits = cluster.weights / cluster.weights.sum(), np.empty((2, len(some.points)))
-    is_exact = not (some.spreads.any() or cluster.spreads.any())
-    for block in _blocks(len(some.points), len(shares)):
-        squares = squared_distances(cluster.points, some.points[block])
-        limits[:, block] = np.sqrt(squares) @ shares
-        if not is_exact:
-            limits[1, block] = np.sqrt(squares + cluster.spreads + some.spreads[block, None]) @ shares
-    return limits
-
-
 def _bounded_scores(
     some: Cells, own_limits: np.ndarray, low: np.ndarray, high: np.ndarray, own_size: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,21 +8,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.kernels.separation import Cells, bounded_total
+from gradelens.functions.numeric import weighted_mean, weighted_variance
+from gradelens.kernels.separation import Cells, block_total, bounded_total, clusters_to_visit, mean_distance_limits
 from gradelens.plans.condensing import condense, condense_around_centres, group_shapes
 from gradelens.plans.expansion import unroll
 from gradelens.plans.groups import solve_groups, split_on, union_all
-from gradelens.plans.limits import task_count
+from gradelens.plans.limits import hot_group_rows, task_count
 from gradelens.plans.lineage import keep, materialize
-from gradelens.plans.lookup import attach
+from gradelens.plans.lookup import attach, combine
 
 TOLERANCE = 0.01
+# The centres of a group's clusters are held together, to tell which clusters are neighbours.
+MAX_CLUSTERS = 100_000
 
 _REFINED_CELLS_PER_CLUSTER = [12_000 * 4**refinement for refinement in range(5)]
 _CELLS_PER_TASK = 1000
+_LEAST_BLOCK, _LARGEST_BLOCK = 256, 4096
+_PART_FIELDS = "n BIGINT, n_clusters INT, total DOUBLE, error DOUBLE"
 
 
 def silhouette(
@@ -56,25 +62,128 @@ def silhouette(
 
 
 def _score_cells(cells: DataFrame, features: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
-    """Deal each group's cells to tasks. A task scores its own against a copy of all the group's cells."""
+    """A group with few enough cells for one task is scored against copies of them, any other block by block."""
+    sizes = keep(cells.groupBy(*by).count(), by)
+    is_large = F.col("count") > hot_group_rows(cells.sparkSession)
+    parts = _score_against_copies(cells, features, cluster, by, sizes.where(~is_large))
+    if not sizes.where(is_large).isEmpty():
+        large, _ = split_on(cells, sizes.where(is_large), by)
+        parts = parts.unionByName(_score_against_neighbours(large, features, cluster, by), allowMissingColumns=True)
+    scores = parts.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.max("n_clusters").alias("n_clusters"),
+        (F.sum("total") / F.sum("n")).alias("silhouette"),
+        (F.sum("error") / F.sum("n")).alias("error_bound"),
+    )
+    return scores.fillna(0, ["n", "n_clusters", "error_bound"])
+
+
+def _score_against_copies(
+    cells: DataFrame, features: list[str], cluster: str, by: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """Deal the cells of each group in `sizes` to tasks. A task scores its own against a copy of all of them."""
 
     def score(group: dict[str, np.ndarray]) -> list[dict]:
-        points, scored = np.column_stack([group[name] for name in features]), group["_scored"]
-        all_cells = Cells(points, group["count"].astype(float), group["spread"], group["width"])
-        n_clusters = len(np.unique(group[cluster]))
-        total, error = bounded_total(all_cells, group[cluster], scored) if n_clusters > 1 else (None, 0.0)
+        scored, n_clusters = group["_scored"], len(np.unique(group[cluster]))
+        total, error = bounded_total(_cells(group, features), group[cluster], scored) if n_clusters > 1 else (None, 0.0)
         return [{"n": int(group["count"][scored].sum()), "n_clusters": n_clusters, "total": total, "error": error}]
 
     tasks = F.least(F.ceil(F.col("count") / _CELLS_PER_TASK), F.lit(task_count(cells.sparkSession)))
-    sizes = keep(cells.groupBy(*by).count(), by)
     sized = attach(cells, sizes.select(*by, tasks.alias("_tasks")), by, sizes=sizes)
     copies = unroll(sized, "_task", 1, F.col("_tasks"))
     dealt = copies.withColumn("_scored", F.pmod(F.hash(*features), "_tasks") + 1 == F.col("_task"))
-    parts = solve_groups(dealt, [*by, "_task"], score, "n BIGINT, n_clusters INT, total DOUBLE, error DOUBLE")
-    scores = parts.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.max("n_clusters").alias("n_clusters"),
-        (F.sum("total") / F.sum("n")).alias("silhouette"),
-        (F.sum("error") / F.sum("n")).alias("error_bound"),
+    return solve_groups(dealt, [*by, "_task"], score, _PART_FIELDS)
+
+
+def _score_against_neighbours(cells: DataFrame, features: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
+    """Measure each block against the blocks of its own and its neighbouring clusters, two blocks at a time."""
+    dimension, block = len(features), [*by, "_cluster", "_block"]
+    blocks, directory = _blocks(cells.withColumn("_cluster", F.xxhash64(cluster)), features, by)
+
+    @F.arrow_udf("binary")
+    def measure(visitors: pa.Array, hosts: pa.Array) -> pa.Array:
+        pairs = ((Cells.unpack(side.as_py(), dimension) for side in pair) for pair in zip(visitors, hosts))
+        return pa.array([mean_distance_limits(*pair).tobytes() for pair in pairs], pa.binary())
+
+    def score(visits: dict[str, np.ndarray]) -> list[dict]:
+        home = next(row for row, packed in enumerate(visits["own_cells"]) if packed is not None)
+        own, n_clusters = Cells.unpack(visits["own_cells"][home], dimension), int(visits["n_clusters"][home])
+        places = [np.frombuffer(packed, np.int32) for packed in visits["places"]]
+        limits = [np.frombuffer(packed).reshape(2, -1) for packed in visits["limits"]]
+        measured = zip(visits["_host"], visits["rows"], places, limits)
+        total, error = block_total(own, visits["_host"][home], measured) if n_clusters > 1 else (None, 0.0)
+        return [{"n": int(own.weights.sum()), "n_clusters": n_clusters, "total": total, "error": error}]
+
+    hosts = blocks.withColumnsRenamed({"_cluster": "_host", "_block": "_host_block"})
+    visits = unroll(_neighbour_visits(blocks, directory, dimension, by), "_host_block", 0, F.col("n_blocks") - 1)
+    pairs = combine(visits, hosts.hint("merge"), [*by, "_host", "_host_block"])
+    is_home = (F.col("_host") == F.col("_cluster")) & (F.col("_host_block") == F.col("_block"))
+    findings = pairs.repartition(task_count(cells.sparkSession), *block, "_host", "_host_block").select(
+        *block,
+        *("n_clusters", "_host", "rows", "places"),
+        measure("visitors", "cells").alias("limits"),
+        F.when(is_home, F.col("cells")).alias("own_cells"),
     )
-    return scores.fillna(0, ["n", "n_clusters", "error_bound"])
+    return solve_groups(findings, block, score, _PART_FIELDS)
+
+
+def _blocks(cells: DataFrame, features: list[str], by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each cluster's packed `cells` in blocks of a bounded size, and each group's directory of `clusters`."""
+    keys, weight = [*by, "_cluster"], F.col("count")
+    block_size = int(np.clip(hot_group_rows(cells.sparkSession) // 2, _LEAST_BLOCK, _LARGEST_BLOCK))
+    variance = sum(weighted_variance(name, weight) for name in features) + weighted_mean("spread", weight)
+    shapes = cells.groupBy(*keys).agg(
+        F.count("*").alias("n_cells"),
+        F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"),
+        F.array(*(weighted_mean(name, weight) for name in features)).alias("centre"),
+        F.greatest(variance, F.lit(0.0)).alias("variance"),
+    )
+    shapes = materialize(shapes.withColumnRenamed("n_cells", "count"))
+    if not shapes.groupBy(*by).count().where(F.col("count") > MAX_CLUSTERS).isEmpty():
+        raise ValueError(f"a silhouette can compare at most {MAX_CLUSTERS} clusters")
+    listed = F.collect_list(F.struct("_cluster", "n_blocks", "variance", "centre")).alias("clusters")
+    directory = keep(shapes.groupBy(*by).agg(listed, F.sum("n_blocks").alias("count")), by)
+
+    def pack(block: dict[str, np.ndarray]) -> list[dict]:
+        return [{"cells": _cells(block, features).pack(), "rows": int(block["count"].sum())}]
+
+    counted = attach(cells, shapes.select(*keys, "n_blocks"), keys, sizes=shapes)
+    number = F.pmod(F.hash(*features), "n_blocks").alias("_block")
+    dealt = counted.select(*keys, number, *features, "count", "spread", "width")
+    return materialize(solve_groups(dealt, [*keys, "_block"], pack, "cells BINARY, rows BIGINT")), directory
+
+
+def _neighbour_visits(blocks: DataFrame, directory: DataFrame, dimension: int, by: Sequence[str]) -> DataFrame:
+    """The table of neighbours: a row for each block and each `_host` cluster that can matter to some of its cells.
+
+    Those cells are the `visitors`, and `places` says where they lie in their block.
+    """
+
+    @F.arrow_udf("ARRAY<STRUCT<_host: BIGINT, n_blocks: BIGINT, places: BINARY, visitors: BINARY>>")
+    def visits(owners: pa.Array, packed: pa.Array, directories: pa.Array) -> pa.Array:
+        def of_block(owner: int, cells: Cells, clusters: pa.StructArray) -> list[dict]:
+            *numbers, centres = clusters.flatten()
+            ids, n_blocks, variances = (column.to_numpy() for column in numbers)
+            centres = centres.flatten().to_numpy().reshape(-1, dimension)
+            return [
+                {
+                    "_host": int(ids[host]),
+                    "n_blocks": int(n_blocks[host]),
+                    "places": places.astype(np.int32).tobytes(),
+                    "visitors": cells.take(places).pack(),
+                }
+                for host, places in clusters_to_visit(cells, np.argmax(ids == owner), centres, variances).items()
+            ]
+
+        unpacked = (Cells.unpack(cells.as_py(), dimension) for cells in packed)
+        return pa.array(map(of_block, owners.to_pylist(), unpacked, (listed.values for listed in directories)))
+
+    informed = attach(blocks, directory.drop("count"), by, sizes=directory)
+    found = visits("_cluster", "cells", "clusters").alias("visits")
+    listed = informed.select(*by, "_cluster", "_block", F.size("clusters").alias("n_clusters"), found)
+    return listed.select("*", F.inline_outer("visits")).drop("visits")
+
+
+def _cells(columns: dict[str, np.ndarray], features: Sequence[str]) -> Cells:
+    points = np.column_stack([columns[name] for name in features])
+    return Cells(points, columns["count"].astype(float), columns["spread"], columns["width"])

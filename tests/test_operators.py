@@ -261,6 +261,28 @@ class TestClusters:
         found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label"))
         assert found["silhouette"] == pytest.approx(naive.silhouette(cloud, labels), abs=0.003)
 
+    def test_a_hundred_clusters_meet_only_their_neighbours_in_bounded_blocks(self, spark, random, monkeypatch):
+        cloud, visits, blocks = np.vstack([random.normal(size=(12_000, 2)), [[40, 40]]]), [], []
+        labels = naive.distances(cloud, cloud[-100:]).argmin(axis=1)
+
+        def watched(rows, keys, *arguments):
+            (visits if "_host" in rows.columns else blocks).extend(rows.groupBy(*keys).count().toPandas()["count"])
+            return solve_groups(rows, keys, *arguments)
+
+        monkeypatch.setattr("gradelens.operators.silhouette.solve_groups", watched)
+        with session_settings(spark, {HOT_GROUP_ROWS: "512"}):
+            found = only_row(silhouette(cloud_frame(spark, cloud, label=labels), ["a", "b"], "label"))
+        assert_holds(found, n=12_001, n_clusters=100, silhouette=naive.silhouette(cloud, labels), error_bound=0)
+        assert len(blocks) > 100 and max(blocks) <= 300 and np.mean(visits) < 15
+
+    def test_condensed_clusters_score_the_same_block_by_block(self, spark, random):
+        labels = random.integers(0, 3, 9000)
+        cloud, groups = random.normal(size=(9000, 2)) + labels[:, None], np.digitize(np.arange(9000), [50, 700])
+        rows = cloud_frame(spark, cloud, label=np.where(groups == 1, 0, labels), group=groups)
+        against_copies = records(silhouette(rows, ["a", "b"], "label", ["group"]))
+        with session_settings(spark, {HOT_GROUP_ROWS: "600"}):
+            assert_same_rows(silhouette(rows, ["a", "b"], "label", ["group"]), against_copies)
+
     def test_a_hundred_clusters_are_scored_exactly_by_all_tasks(self, spark, random, monkeypatch):
         cloud, dealt = random.normal(size=(12_000, 2)), []
         labels = naive.distances(cloud, cloud[:100]).argmin(axis=1)
