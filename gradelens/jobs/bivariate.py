@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
+from gradelens.jobs.census import TREND, Census
 from gradelens.jobs.scope import Scope
 from gradelens.operators.correlation import auto_correlation, interpretation
 from gradelens.operators.intervals import HALF_WIDTHS, X_LIMITS, prediction_band, round_reliability, with_reliability
@@ -15,12 +16,13 @@ from gradelens.operators.regression import (
     as_published,
     counter_examples,
     fit_line,
+    line_from_comoments,
     line_report,
     residual_threshold,
     top_surprises,
     with_residuals,
 )
-from gradelens.plans.lookup import combine_all
+from gradelens.plans.lookup import combine_all, gathered
 from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, PUPIL_COLUMNS, STUDENT_ID
 from gradelens.sources.reports import Report, new_report
 
@@ -31,12 +33,13 @@ LOW_SUCCEED = "low_attendance_succeed"
 INTERVAL_NAMES = {"x": ATTENDANCE, "predicted": "predicted_grade", "lower": "lower_grade", "upper": "upper_grade"}
 
 
-def run_bivariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
+def run_bivariate(students: DataFrame, folder: str, scope: Scope = Scope(), census: Census | None = None) -> Report:
     """Save the report, with the tables `correlation`, `line`, `residuals`, `prediction_band`,
     `counter_examples` and `top_surprises`.
     """
-    by, pupils = scope.by, scope.rows(students)
-    line = grade_line(pupils, scope)
+    census = census or Census(students, scope, [TREND])
+    by, pupils, scope = census.scope.by, census.pupils, census.scope
+    line = scope.with_settings(line_from_comoments(census.comoments()))
     residuals = grade_residuals(pupils, line, scope)
     with new_report(students.sparkSession, folder) as report:
         report.write_tables(
@@ -45,7 +48,7 @@ def run_bivariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> R
                 "line": line,
                 "residuals": residuals.withColumnsRenamed(INTERVAL_NAMES).drop(MAJOR),
                 "prediction_band": prediction_band(as_published(line), by).withColumnsRenamed(INTERVAL_NAMES),
-                "counter_examples": lambda: counter_example_list(pupils, residuals, scope),
+                "counter_examples": lambda: _counter_examples(residuals, census.attendance_medians(), scope),
                 "top_surprises": surprise_list(residuals, scope),
             }
         )
@@ -66,10 +69,8 @@ def grade_residuals(pupils: DataFrame, line: DataFrame, scope: Scope = Scope())
 
 def counter_example_list(pupils: DataFrame, residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The pupils who contradict their group's trend, as they are reported."""
-    by, margin = scope.by, scope.settings.limit_margin
-    medians = fit_quantiles(complete_rows(pupils, MEASURES), ATTENDANCE, {"median": 0.5}, by)
-    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, medians, by, (HIGH_FAIL, LOW_SUCCEED), margin)
-    return found.select(*by, STUDENT_ID, "kind", "list_rank", *_listed_values())
+    medians = fit_quantiles(complete_rows(pupils, MEASURES), ATTENDANCE, {"median": 0.5}, scope.by)
+    return _counter_examples(residuals, medians, scope)
 
 
 def surprise_list(residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -77,6 +78,12 @@ def surprise_list(residuals: DataFrame, scope: Scope = Scope()) -> DataFrame:
     return top_surprises(residuals, STUDENT_ID, scope.by).select(*scope.by, "list_rank", STUDENT_ID, *_listed_values())
 
 
+def _counter_examples(residuals: DataFrame, medians: DataFrame, scope: Scope) -> DataFrame:
+    by, margin = scope.by, scope.settings.limit_margin
+    found = counter_examples(residuals, ATTENDANCE, STUDENT_ID, medians, by, (HIGH_FAIL, LOW_SUCCEED), margin)
+    return found.select(*by, STUDENT_ID, "kind", "list_rank", *_listed_values())
+
+
 def _listed_values() -> list[Column | str]:
     return [ATTENDANCE, GRADE, F.col("predicted").alias("predicted_grade"), "residual", MAJOR]
 
@@ -104,7 +111,7 @@ def _summary(report: Report, line: DataFrame, scope: Scope) -> DataFrame:
         section("reliability", reliability),
         line.select(*by, rounded(threshold, 2).alias("residual_threshold")),
         kinds.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in (HIGH_FAIL, LOW_SUCCEED))),
-        surprises.groupBy(*by).agg(F.sort_array(F.collect_list(surprise)).alias("top_surprises")),
+        gathered(surprises, by).groupBy(*by).agg(F.sort_array(F.collect_list(surprise)).alias("top_surprises")),
     ]
     counts = (F.coalesce(kind, F.lit(0)).alias(f"n_{kind}") for kind in (HIGH_FAIL, LOW_SUCCEED))
     return combine_all(report.table("correlation"), parts, by).select(

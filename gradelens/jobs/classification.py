@@ -12,26 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
+from gradelens.jobs.census import CLASSES, Census
 from gradelens.jobs.scope import Scope
 from gradelens.operators.evaluation import (
     OUTCOMES,
     confusion_matrix,
-    decision_runs,
     expand_runs,
-    feature_ranges,
     grid_axes,
-    grid_points,
+    logistic_runs,
     misclassified,
     select_model,
+    tree_runs,
     with_error_analysis,
     with_metrics,
 )
-from gradelens.operators.logistic import fit_logistic, predict_logistic
-from gradelens.operators.sampling import class_sizes, held_out_rows, held_out_size, stratified_split, train_rows
+from gradelens.operators.learners import fit_logistic_and_tree, weighted_points
+from gradelens.operators.logistic import predict_logistic
+from gradelens.operators.sampling import held_out_rows, held_out_size, stratified_split, train_rows
 from gradelens.operators.scaling import standardize
-from gradelens.operators.tree import fit_tree, predict_tree
-from gradelens.plans.concurrency import together
-from gradelens.plans.lineage import keep, stage
+from gradelens.operators.tree import predict_tree
+from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach, combine, gathered
 from gradelens.pupils import ATTENDANCE, GRADE, LITERARY, MEASURES, SCIENTIFIC, STUDENT_ID, labelled
 from gradelens.sources.reports import Report, new_report
@@ -48,70 +48,69 @@ _MIN_CLASS_SIZE = 2
 
 @dataclass(frozen=True)
 class Contest:
-    """Both models of each group, and the pupils they were fitted on and are scored on.
+    """Both models of each group, the `pupils` with their split, and the `weighted_points` that stand for them.
 
     `sizes` has the class sizes and the measures' ranges, also of groups with too few pupils to take part.
     """
 
     sizes: DataFrame
     pupils: DataFrame
+    points: DataFrame
     logistic: DataFrame
     tree: DataFrame
     by: Sequence[str]
 
     @classmethod
-    def fit(cls, students: DataFrame, scope: Scope = Scope()) -> Contest:
-        """Hold out a stratified sample and fit on the rest. Groups need two pupils of each class."""
-        by, settings = scope.by, scope.settings
-        known = labelled(scope.rows(students)).select(*by, STUDENT_ID, *MEASURES, "label")
-        sizes = keep(known.groupBy(*by).agg(*class_sizes(), *feature_ranges(MEASURES)), by).withColumns(
+    def fit(cls, students: DataFrame, scope: Scope = Scope(), census: Census | None = None) -> Contest:
+        """Hold out a stratified sample and fit on the rest. Groups need two pupils of each class.
+
+        Once the split is known the pupils are read once. Both fits and their scores use the points alone.
+        """
+        census = census or Census(students, scope, [CLASSES])
+        by, settings = census.scope.by, scope.settings
+        known = labelled(census.pupils).select(*by, STUDENT_ID, *MEASURES, "label")
+        sizes = census.classes().withColumns(
             {"n_negative": F.col("n") - F.col("n_positive"), "n_test": held_out_size(F.col("n"), settings.test_size)}
         )
         entrants = sizes.where(F.least("n_positive", "n_negative") >= _MIN_CLASS_SIZE).select(*by, "n", "n_positive")
         eligible = attach(known, entrants, by, sizes=entrants.withColumnRenamed("n", "count"))
         split = stratified_split(eligible, STUDENT_ID, "label", by, settings.test_size, settings.seed, entrants)
-        pupils = stage(split.select(*known.columns, "split"))
+        pupils = split.select(*known.columns, "split")
 
-        train = train_rows(pupils)
-        logistic, tree = together(
-            students.sparkSession,
-            lambda: fit_logistic(train, MEASURES, "label", by),
-            lambda: fit_tree(train, MEASURES, "label", by, settings.tree_depth),
-        )
-        return cls(sizes, pupils, logistic, tree, by)
+        points = weighted_points(pupils, [*MEASURES, "label", "split"], by)
+        logistic, tree = fit_logistic_and_tree(train_rows(points), MEASURES, by, settings.tree_depth)
+        return cls(sizes, pupils, points, logistic, tree, by)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the logistic `probability`, the tree's `leaf_id`, and each model's prediction under its name."""
         first = predict_logistic(df, MEASURES, self.logistic, self.by).withColumnRenamed("prediction", LOGISTIC)
         return predict_tree(first, MEASURES, self.tree, self.by).withColumnRenamed("prediction", TREE)
 
-    def scores(self, predicted: DataFrame) -> DataFrame:
-        """Each model's confusion matrix, metrics and error analysis, with the better one `selected`."""
-        by_model = predicted.unpivot([*self.by, "label"], [LOGISTIC, TREE], "model_name", "prediction")
-        confusion = confusion_matrix(by_model, [*self.by, "model_name"])
+    def scores(self) -> DataFrame:
+        """Each model's held-out confusion matrix, metrics and error analysis, with the better one `selected`."""
+        predicted = self.predict(held_out_rows(self.points))
+        by_model = predicted.unpivot([*self.by, "label", "weight"], [LOGISTIC, TREE], "model_name", "prediction")
+        confusion = gathered(confusion_matrix(by_model, [*self.by, "model_name"], weight=F.col("weight")), self.by)
         return keep(select_model(orientation_scores(confusion), [LOGISTIC, TREE], self.by), self.by)
 
     def winning_runs(self, axes: DataFrame, points: int) -> DataFrame:
-        """The decisions of each group's `selected_model` at every point of its grid, as `decision_runs`."""
-
-        def grid_for(model_name: str) -> DataFrame:
-            return grid_points(axes.where(F.col("selected_model") == model_name), MEASURES, self.by, points)
-
-        by_line = predict_logistic(grid_for(LOGISTIC), MEASURES, self.logistic, self.by)
-        by_leaf = predict_tree(grid_for(TREE), MEASURES, self.tree, self.by)
-        runs = decision_runs(by_line, MEASURES, "prediction", self.by)
-        return runs.unionByName(decision_runs(by_leaf, MEASURES, "leaf_id", self.by))
+        """The decisions of each group's `selected_model` over its whole grid, as runs along the grade."""
+        won_by_line, won_by_tree = (axes.where(F.col("selected_model") == name) for name in (LOGISTIC, TREE))
+        runs = logistic_runs(won_by_line, MEASURES, self.logistic, self.by, points)
+        return runs.unionByName(tree_runs(won_by_tree, MEASURES, self.tree, self.by, points))
 
 
-def run_classification(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
+def run_classification(
+    students: DataFrame, folder: str, scope: Scope = Scope(), census: Census | None = None
+) -> Report:
     """Save the report, with the tables `logistic_model`, `tree_nodes`, `pupils` and the winner's `errors`.
 
     `pupils` holds every training and test pupil, scored and on the scale of the decision chart. The chart's grid
     is kept in `grid_axes` and `decision_runs`; see `read_decision_grid`.
     """
-    by, contest, points = scope.by, Contest.fit(students, scope), scope.settings.grid_points
+    contest = Contest.fit(students, scope, census)
+    by, points, scores = contest.by, scope.settings.grid_points, contest.scores()
     predicted = contest.predict(contest.pupils)
-    scores = contest.scores(held_out_rows(predicted))
     winners = scores.where("selected").select(*by, F.col("model_name").alias("selected_model"))
     prediction = F.when(F.col("selected_model") == TREE, F.col(TREE)).otherwise(F.col(LOGISTIC))
     decided = attach(predicted, winners, by).withColumn("prediction", prediction).drop(LOGISTIC, TREE)

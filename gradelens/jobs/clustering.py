@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradelens.jobs.census import CLOUD, Census
 from gradelens.jobs.scope import Scope
 from gradelens.operators.kmeans import assign_clusters, list_centres, sweep_k
 from gradelens.operators.preparation import complete_rows
 from gradelens.operators.profiles import cluster_profiles
-from gradelens.operators.scaling import fit_scaler, inverse_standardize, scaled_names, standardize
+from gradelens.operators.scaling import inverse_standardize, scaled, scaled_names, standardize
 from gradelens.plans.concurrency import together
+from gradelens.plans.keys import subgroups
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach, broadcast_if_small, combine_all, gathered
 from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, PROFILE_NAMES, STUDENT_ID
@@ -24,29 +26,34 @@ PROFILE_COLUMNS = ("n_students", "proportion_pct", "grade_centroid", "attendance
 
 
 def run_clustering(
-    students: DataFrame, folder: str, scope: Scope = Scope(), outlier_source: str | DataFrame | None = None
+    students: DataFrame,
+    folder: str,
+    scope: Scope = Scope(),
+    outlier_source: str | DataFrame | None = None,
+    census: Census | None = None,
 ) -> Report:
     """Save the report, with the tables `k_curves`, `centres`, `members` and `cluster_outliers`.
 
     The outliers are those that `read_outliers` finds in `outlier_source`, a new or archived grade report.
     A group with too few distinct pupils to try every number of clusters gets a summary without profiles.
     """
-    spark, by, settings = students.sparkSession, scope.by, scope.settings
-    pupils = complete_rows(scope.rows(students), MEASURES).select(*by, STUDENT_ID, *MEASURES)
-    scaler = fit_scaler(pupils, MEASURES, by)
-    scaled = standardize(pupils, MEASURES, scaler, by)
+    census = census or Census(students, scope, [CLOUD])
+    spark, by, settings, scaler = students.sparkSession, census.scope.by, scope.settings, census.cloud()
+    pupils = complete_rows(census.pupils, MEASURES).select(*by, STUDENT_ID, *MEASURES)
+    points, boxes = standardize(pupils, MEASURES, scaler, by), _scaled_boxes(scaler, by)
     curves, outliers = together(
         spark,
-        lambda: keep(sweep_k(scaled, SCALED_MEASURES, by, settings.cluster_counts, settings.seed), by),
-        lambda: _saved_outliers(scaled, outlier_source),
+        lambda: keep(sweep_k(points, SCALED_MEASURES, by, settings.cluster_counts, settings.seed, boxes), by),
+        lambda: _saved_outliers(points, outlier_source),
     )
     model = curves.where("selected")
-    assigned = assign_clusters(scaled, SCALED_MEASURES, model, by)
+    assigned = assign_clusters(points, SCALED_MEASURES, model, by)
     profiles = keep(_numbered(pupil_profiles(assigned, "cluster", by), by), by)
 
     def renumbered(clustered: DataFrame, *columns: str) -> DataFrame:
         numbering = profiles.select(*by, "cluster", "cluster_id")
-        return attach(clustered, numbering, [*by, "cluster"]).select(*by, "cluster_id", *columns, *MEASURES)
+        numbered = attach(clustered, numbering, subgroups(by, "cluster", settings.max_clusters))
+        return numbered.select(*by, "cluster_id", *columns, *MEASURES)
 
     def centres() -> DataFrame:
         in_both_units = inverse_standardize(list_centres(model, SCALED_MEASURES), MEASURES, scaler, by)
@@ -67,7 +74,7 @@ def run_clustering(
         parts = [
             outliers.groupBy(*by).agg(F.count("*").alias("n_z_outliers")),
             _k_selection(curves, by),
-            _described(profiles, report.table("cluster_outliers"), by),
+            _described(profiles, report.table("cluster_outliers"), by, settings.max_clusters),
         ]
         summary = combine_all(scaler.select(*by, F.col("n").alias("n_students")), parts, by)
         report.write_summary(summary.fillna(0, ["n_z_outliers"]))
@@ -80,6 +87,15 @@ def pupil_profiles(members: DataFrame, cluster: str, by: Sequence[str] = ()) ->
     return profiles.withColumnsRenamed({"count": "n_students", f"{GRADE}_centroid": "grade_centroid"})
 
 
+def _scaled_boxes(cloud: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The box around each group's standardized pupils, from their scaler and ranges."""
+    sides = []
+    for name, scaled_name in zip(MEASURES, SCALED_MEASURES):
+        low, high = (scaled(name, F.col(f"{name}_range")[end]) for end in (0, 1))
+        sides += [low.alias(f"{scaled_name}_low"), (high - low).alias(f"{scaled_name}_extent")]
+    return cloud.select(*by, F.col("n").alias("count"), *sides)
+
+
 def _numbered(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add `cluster_id`, which counts a group's few profiles in the order of their reported centroids."""
     profile = F.struct("grade_centroid", "attendance_centroid", F.struct("cluster", *PROFILE_COLUMNS).alias("row"))
@@ -105,9 +121,9 @@ def _k_selection(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     return gathered(curves, by).groupBy(*by).agg(selection.alias("k_selection"))
 
 
-def _described(profiles: DataFrame, outliers: DataFrame, by: Sequence[str]) -> DataFrame:
+def _described(profiles: DataFrame, outliers: DataFrame, by: Sequence[str], max_clusters: int) -> DataFrame:
     """Each group's list of `profiles` with their outlier counts, and a `synthesis` with a sentence on each."""
-    cluster = [*by, "cluster_id"]
+    cluster = subgroups(by, "cluster_id", max_clusters)
     counted = combine_all(profiles, [outliers.groupBy(*cluster).agg(F.count("*").alias("n_z_outliers"))], cluster)
     listed = F.sort_array(F.collect_list(F.struct("cluster_id", *PROFILE_COLUMNS, "n_z_outliers")))
     described = counted.fillna(0, ["n_z_outliers"]).groupBy(*by).agg(listed.alias("profiles"))

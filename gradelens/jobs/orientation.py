@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from gradelens.operators.outliers import fit_z_limits
 from gradelens.operators.preparation import all_finite
 from gradelens.operators.regression import fit_line, residual_threshold
 from gradelens.operators.sampling import expanding_folds
+from gradelens.operators.tree import leaf_boxes
 from gradelens.plans.lineage import cached
 from gradelens.plans.lookup import attach, combine
 from gradelens.pupils import (
@@ -49,6 +52,26 @@ def suggest_majors(pupils: DataFrame, model: DataFrame) -> DataFrame:
     return scored.withColumn("suggested_major", major_name(F.col("prediction") == 1)).drop("prediction")
 
 
+def leaf_rules(tree: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One `rule` per leaf, such as 'average_grade > 9.5 and attendance <= 90.0', that a council can apply by hand.
+
+    Repeated tests of a measure are folded into its two limits, which are given too. A tree that never splits has the
+    one rule 'everyone'.
+    """
+    sides = {"above": ">", "up_to": "<="}
+    limits = {f"{name}_{side}": f"{name} {sign} " for name in MEASURES for side, sign in sides.items()}
+    tests = F.concat_ws(" and ", *(F.concat(F.lit(words), F.col(limit)) for limit, words in limits.items()))
+    return leaf_boxes(tree, MEASURES, by).select(
+        *by,
+        F.col("node_id").alias("leaf_id"),
+        F.when(tests == "", "everyone").otherwise(tests).alias("rule"),
+        *limits,
+        F.col("n_samples").alias("n_students"),
+        (F.col("n_positive") / F.col("n_samples")).alias("scientific_share"),
+        major_name(F.col("prediction") == 1).alias("suggested_major"),
+    )
+
+
 def evaluate_yearly(students: DataFrame) -> DataFrame:
     """For each year, fit on all earlier years and score that year's pupils. All years share their passes.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.jobs.bivariate import run_bivariate
+from gradelens.jobs.census import CHECKSUM, Census
 from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.scope import Scope
@@ -21,6 +22,8 @@ from gradelens.pupils import PUPIL_COLUMNS
 from gradelens.sources.editions import Editions
 from gradelens.sources.reports import Report, open_report
 
+ANALYSES = ("univariate", "bivariate", "clustering", "classification")
+
 
 @dataclass(frozen=True)
 class Study:
@@ -73,26 +76,25 @@ def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: b
     and only the others are made, unless a `fresh` run is asked for. The clustering waits for the outliers of
     the univariate report; everything else runs side by side.
 
-    `students` is read once: the pass that counts the groups for all analyses, and checksums their rows, also
-    caches the needed columns.
+    `students` is read once, by a pass that takes the `Census` for all four analyses and caches the needed columns.
     """
     with cached(scope.rows(students).select(*scope.by, *PUPIL_COLUMNS)) as pupils:
-        census = keep(_checksums(pupils, scope.by), scope.by)
-        with Editions(students.sparkSession, folder).publish(_resume_key(census, scope), fresh) as edition:
-            counted = replace(scope, by=CountedKeys(scope.by, census)) if scope.by else scope
-            reports = _missing_analyses(pupils, edition, counted)
-    groups = census.select(*scope.by)
+        census = Census(pupils, scope)
+        with Editions(students.sparkSession, folder).publish(_resume_key(census), fresh) as edition:
+            reports = _missing_analyses(census, edition)
+    groups = census.table.select(*scope.by)
     if scope.overrides is not None:
         groups = groups.union(scope.rows(scope.overrides).select(*scope.by)).distinct()
     return Study(scope, groups, *reports)
 
 
-def _missing_analyses(pupils: DataFrame, edition: str, scope: Scope) -> list[Report]:
+def _missing_analyses(census: Census, edition: str) -> list[Report]:
     """Make the reports that the edition lacks, and return all four."""
-    spark = pupils.sparkSession
+    spark = census.pupils.sparkSession
 
     def ensure(name: str, analysis: Callable[..., Report]) -> Report:
-        return open_report(spark, f"{edition}/{name}") or analysis(pupils, f"{edition}/{name}", scope)
+        folder = f"{edition}/{name}"
+        return open_report(spark, folder) or analysis(census.pupils, folder, census.scope, census=census)
 
     def grades_then_profiles() -> tuple[Report, Report]:
         univariate = ensure("univariate", run_univariate)
@@ -107,11 +109,13 @@ def _missing_analyses(pupils: DataFrame, edition: str, scope: Scope) -> list[Rep
     return [univariate, bivariate, clustering, classification]
 
 
-def _checksums(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return df.groupBy(*by).agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum"))
+def _resume_key(census: Census) -> str:
+    """The settings and a checksum of the rows, so that reports on different inputs are never mixed."""
 
+    def checksum(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first())
 
-def _resume_key(census: DataFrame, scope: Scope) -> str:
-    """The settings and a checksum of the rows, so that reports on different inputs are never mixed."""
-    checksums = [tuple(_checksums(df).first()) for df in filter(None, [census, scope.overrides])]
-    return repr((checksums, scope.settings, list(scope.by)))
+    scope = census.scope
+    groups = census.table.select(*scope.by, "count", f"{CHECKSUM}.*")
+    of_rows = checksum(groups) if scope.by else tuple(groups.first())
+    return repr((of_rows, scope.overrides and checksum(scope.overrides), scope.settings, list(scope.by)))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
+from gradelens.jobs.census import GRADES, Census
 from gradelens.jobs.scope import Scope
 from gradelens.operators.descriptive import fit_summary, histogram
 from gradelens.operators.outliers import box_plot, flag_outliers, outside_fences, with_fences, with_z_threshold
 from gradelens.operators.preparation import null_non_finite
-from gradelens.plans.lineage import materialize
+from gradelens.plans.lineage import keep, materialize
 from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, PUPIL_COLUMNS, STUDENT_ID
 from gradelens.sources.archived_reports import Z_OUTLIERS
 from gradelens.sources.reports import Report, new_report
@@ -18,10 +19,14 @@ from gradelens.sources.reports import Report, new_report
 GRADE_LABEL = "Average grade (/20)"
 
 
-def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope()) -> Report:
-    """Save the report, with the tables `iqr_outliers`, `z_outliers`, `histogram` and `box_plot`."""
-    by, pupils = scope.by, scope.rows(students)
-    limits = grade_limits(pupils, scope)
+def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope(), census: Census | None = None) -> Report:
+    """Save the report, with the tables `iqr_outliers`, `z_outliers`, `histogram` and `box_plot`.
+
+    Like every analysis, it takes its own `census` unless it is given one of the same pupils and scope.
+    """
+    census = census or Census(students, scope, [GRADES])
+    by, pupils, scope = census.scope.by, census.pupils, census.scope
+    limits = _with_limits(keep(census.grade_summary(), by), scope)
     flagged = flag_grades(pupils, limits, scope)
     unusual = materialize(flagged.where(outside_fences(GRADE) | F.col("type_z").isNotNull()))
     with new_report(students.sparkSession, folder) as report:
@@ -39,8 +44,7 @@ def run_univariate(students: DataFrame, folder: str, scope: Scope = Scope()) ->
 
 def grade_limits(pupils: DataFrame, scope: Scope) -> DataFrame:
     """Each group's grade summary with the limits of both outlier rules under its settings."""
-    summary = scope.with_settings(fit_summary(pupils, GRADE, scope.by))
-    return with_z_threshold(with_fences(summary, F.col("iqr_multiplier")), F.col("zscore_threshold"))
+    return _with_limits(fit_summary(pupils, GRADE, scope.by), scope)
 
 
 def flag_grades(pupils: DataFrame, limits: DataFrame, scope: Scope) -> DataFrame:
@@ -70,6 +74,11 @@ def two_decimals(*names: str) -> list[Column]:
     return [rounded(name, 2) for name in names]
 
 
+def _with_limits(summary: DataFrame, scope: Scope) -> DataFrame:
+    fenced = with_fences(scope.with_settings(summary), F.col("iqr_multiplier"))
+    return with_z_threshold(fenced, F.col("zscore_threshold"))
+
+
 def _summary_sections() -> list[Column]:
     statistics = F.struct(
         "n",

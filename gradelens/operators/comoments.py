@@ -18,20 +18,24 @@ def comoments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
     pairs = complete_rows(df, [x, y]).select(
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
-    n = F.count("*")
-    sums = pairs.groupBy(*by).agg(
+    return without_noise(pairs.groupBy(*by).agg(*comoment_aggregates("_x", "_y")))
+
+
+def comoment_aggregates(x: str, y: str) -> list[Column]:
+    """The aggregates behind `comoments`, for two columns that are null in the same rows; see `without_noise`."""
+    n = F.count(x)
+    return [
         n.alias("n"),
-        exact_mean("_x").alias("x_mean"),
-        exact_mean("_y").alias("y_mean"),
-        F.min("_x").alias("x_min"),
-        F.max("_x").alias("x_max"),
-        F.min("_y").alias("y_min"),
-        F.max("_y").alias("y_max"),
-        (F.var_pop("_x") * n).alias("ss_x"),
-        (F.var_pop("_y") * n).alias("ss_y"),
-        (F.covar_pop("_x", "_y") * n).alias("ss_xy"),
-    )
-    return _without_noise(sums)
+        exact_mean(x).alias("x_mean"),
+        exact_mean(y).alias("y_mean"),
+        F.min(x).alias("x_min"),
+        F.max(x).alias("x_max"),
+        F.min(y).alias("y_min"),
+        F.max(y).alias("y_max"),
+        (F.var_pop(x) * n).alias("ss_x"),
+        (F.var_pop(y) * n).alias("ss_y"),
+        (F.covar_pop(x, y) * n).alias("ss_xy"),
+    ]
 
 
 def pool_comoments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,7 +57,7 @@ def pool_comoments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum(F.col("ss_y") + n * y_shift * y_shift).alias("ss_y"),
         F.sum(F.col("ss_xy") + n * x_shift * y_shift).alias("ss_xy"),
     )
-    return _without_noise(sums)
+    return without_noise(sums)
 
 
 def correlation_coefficient() -> Column:
@@ -62,7 +66,7 @@ def correlation_coefficient() -> Column:
     return F.when(F.col("n") >= 3, clip(ratio, -1.0, 1.0))
 
 
-def _without_noise(sums: DataFrame) -> DataFrame:
+def without_noise(sums: DataFrame) -> DataFrame:
     """Merging partial aggregates leaves a trace of variance in a constant column; remove it."""
     x_varies, y_varies = F.col("x_min") < F.col("x_max"), F.col("y_min") < F.col("y_max")
     varies = {"ss_x": x_varies, "ss_y": y_varies, "ss_xy": x_varies & y_varies}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
-from gradelens.operators.scaling import scaler_columns, unscaled
+from gradelens.operators.logistic import fitted_columns, probability_of
+from gradelens.operators.scaling import scaler_columns
+from gradelens.operators.tree import leaf_boxes
 from gradelens.plans.expansion import expand, unroll
 from gradelens.plans.lookup import attach, combine, with_totals
 from gradelens.settings import StudySettings
@@ -18,16 +21,23 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 # A decision grid extends this far, in standardized units, beyond the rows.
 GRID_PADDING = 0.5
 
+_RUN_COLUMNS = ("first_index", "last_index", "prediction")
+
 
 def confusion_matrix(
-    df: DataFrame, by: Sequence[str] = (), label: str = "label", prediction: str = "prediction"
+    df: DataFrame,
+    by: Sequence[str] = (),
+    label: str = "label",
+    prediction: str = "prediction",
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """The counts `tn`, `fp`, `fn` and `tp`."""
-    counts = (
-        F.count_if((F.col(label) == actual) & (F.col(prediction) == predicted)).alias(name)
-        for name, (actual, predicted) in OUTCOMES.items()
-    )
-    return df.groupBy(*by).agg(*counts)
+    """The counts `tn`, `fp`, `fn` and `tp`, in which a row counts `weight` times."""
+
+    def count(actual: int, predicted: int) -> Column:
+        in_cell = F.when((F.col(label) == actual) & (F.col(prediction) == predicted), weight)
+        return F.coalesce(F.sum(in_cell), F.lit(0))
+
+    return df.groupBy(*by).agg(*(count(*cell).alias(name) for name, cell in OUTCOMES.items()))
 
 
 def with_metrics(confusion: DataFrame) -> DataFrame:
@@ -72,9 +82,10 @@ def select_model(metrics: DataFrame, preference: Sequence[str], by: Sequence[str
     return compared.withColumn("selected", F.col("model_name") == F.col("_winner")).drop("_winner")
 
 
-def feature_ranges(features: Sequence[str]) -> list[Column]:
-    """Aggregates `<feature>_range`, the least and the greatest value."""
-    return [F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in features]
+def feature_ranges(features: Sequence[str], where: Column | bool = True) -> list[Column]:
+    """Aggregates `<feature>_range`, the least and the greatest value of the rows that meet the condition."""
+    values = {name: F.when(F.lit(where), F.col(name)) for name in features}
+    return [F.array(F.min(value), F.max(value)).alias(f"{name}_range") for name, value in values.items()]
 
 
 def grid_axes(
@@ -103,29 +114,83 @@ def grid_points(
     return _located(unroll(lines.withColumns(across), f"{features[0]}_index", 0, points - 1), features, by)
 
 
-def decision_runs(decided: DataFrame, features: Sequence[str], region: str, by: Sequence[str] = ()) -> DataFrame:
-    """Decided `grid_points` without loss, as runs of one `prediction` from `first_index` to `last_index`.
+def logistic_runs(
+    axes: DataFrame,
+    features: Sequence[str],
+    model: DataFrame,
+    by: Sequence[str] = (),
+    points: int = StudySettings.grid_points,
+) -> DataFrame:
+    """A logistic model's decisions on a grid of two features, as runs of one `prediction` along the first.
 
-    Runs follow the first feature. `region` names convex areas of one prediction, such as a tree's leaves or the
-    sides of a line, so that each crosses a grid line only once.
+    A run lies on the line `<second feature>_index` and reaches from `first_index` to `last_index`. The decision changes
+    at most once on a line, so bisection finds the place without scoring the points.
     """
-    along, *across = (f"{name}_index" for name in features)
-    runs = decided.groupBy(*by, *across, F.col(region).alias("_region")).agg(
-        F.min(along).alias("first_index"), F.max(along).alias("last_index"), F.max("prediction").alias("prediction")
-    )
-    return runs.drop("_region")
+    along, across = features
+    lines = unroll(attach(axes, model.select(*by, *fitted_columns(features)), by), f"{across}_index", 0, points - 1)
+
+    def decision(index: Column) -> Column:
+        values = {along: _value_at(along, index), across: _value_at(across, F.col(f"{across}_index"))}
+        return (probability_of(values) > 0.5).cast("int")
+
+    begun = lines.withColumn("_opening", decision(F.lit(0)))
+    turned = begun.withColumn("_turn", _leading_points(lambda index: decision(index) == F.col("_opening"), points))
+    opening, turn = F.col("_opening"), F.col("_turn")
+    runs = F.stack(F.lit(2), F.lit(0), turn - 1, opening, turn, F.lit(points - 1), 1 - opening)
+    return turned.select(*by, f"{across}_index", runs.alias(*_RUN_COLUMNS)).where("first_index <= last_index")
+
+
+def tree_runs(
+    axes: DataFrame,
+    features: Sequence[str],
+    tree: DataFrame,
+    by: Sequence[str] = (),
+    points: int = StudySettings.grid_points,
+) -> DataFrame:
+    """Like `logistic_runs` for a tree: each leaf's box gives one run on every line that crosses it."""
+    along, across = features
+
+    def ends(name: str) -> tuple[Column, Column]:
+        first = _leading_points(lambda index: _value_at(name, index) <= F.col(f"{name}_above"), points)
+        limit = F.coalesce(f"{name}_up_to", F.lit(math.inf))
+        return first, _leading_points(lambda index: _value_at(name, index) <= limit, points) - 1
+
+    corners = dict(zip(("first_index", "last_index", "_first_line", "_last_line"), (*ends(along), *ends(across))))
+    boxes = attach(leaf_boxes(tree, features, by), axes, by).withColumns(corners)
+    occupied = boxes.where("first_index <= last_index AND _first_line <= _last_line")
+    runs = unroll(occupied, f"{across}_index", F.col("_first_line"), F.col("_last_line"))
+    return runs.select(*by, f"{across}_index", *_RUN_COLUMNS)
 
 
 def expand_runs(runs: DataFrame, axes: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The `grid_points` that `decision_runs` stand for, each with its `prediction`."""
+    """The `grid_points` that `logistic_runs` or `tree_runs` stand for, each with its `prediction`."""
     points = unroll(attach(runs, axes, by), f"{features[0]}_index", F.col("first_index"), F.col("last_index"))
     return _located(points, features, [*by, "prediction"])
 
 
 def _located(indexed: DataFrame, features: Sequence[str], others: Sequence[str]) -> DataFrame:
-    places = {f"{name}_z": F.col(f"{name}_start") + F.col(f"{name}_step") * F.col(f"{name}_index") for name in features}
-    values = (unscaled(name).alias(name) for name in features)
-    return indexed.withColumns(places).select(*others, *(f"{name}_index" for name in features), *places, *values)
+    indices = {name: F.col(f"{name}_index") for name in features}
+    places = (_scaled_at(name, index).alias(f"{name}_z") for name, index in indices.items())
+    values = (_value_at(name, index).alias(name) for name, index in indices.items())
+    return indexed.select(*others, *indices.values(), *places, *values)
+
+
+def _scaled_at(name: str, index: Column) -> Column:
+    return F.col(f"{name}_start") + F.col(f"{name}_step") * index
+
+
+def _value_at(name: str, index: Column) -> Column:
+    return _scaled_at(name, index) * F.col(f"{name}_scale") + F.col(f"{name}_mean")
+
+
+def _leading_points(holds: Callable[[Column], Column], points: int) -> Column:
+    """How many indices from 0 on meet a condition that fails for good once it has failed, found by bisection."""
+    steps = F.lit([2**power for power in reversed(range(points.bit_length()))])
+
+    def advanced(count: Column, step: Column) -> Column:
+        return F.when((count + step <= points) & holds(count + step - 1), count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 def _ratio(part: Column, whole: Column) -> Column:

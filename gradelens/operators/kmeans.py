@@ -18,9 +18,10 @@ from gradelens.kernels.separation import exact_silhouettes
 from gradelens.operators.silhouette import silhouette
 from gradelens.plans.condensing import condense, condense_around_centres
 from gradelens.plans.groups import Solver, solve_groups, union_all
+from gradelens.plans.keys import subgroups
 from gradelens.plans.limits import across_cores
 from gradelens.plans.lineage import keep
-from gradelens.plans.lookup import attach, combine, gathered, largest, with_totals
+from gradelens.plans.lookup import attach, combine_all, gathered, largest, with_totals
 from gradelens.settings import SEED, StudySettings
 
 MAX_ITERATIONS = 300
@@ -43,20 +44,22 @@ def fit_kmeans(
     by: Sequence[str] = (),
     seed: int = SEED,
     with_silhouette: bool = False,
+    boxes: DataFrame | None = None,
 ) -> DataFrame:
     """Fit every k in every group: one model row each, with `n`, `inertia` and, if asked for, `silhouette`.
 
     The search for good centres runs on each group's condensed cells, so its many iterations and restarts cost
     no passes over the table. Where cells stood in for rows, Lloyd's iterations then go on over all rows
     until they converge, usually at once, and give the exact inertia. A group gets no models if it has fewer
-    distinct points than the largest k, or for silhouettes no more than that.
+    distinct points than the largest k, or for silhouettes no more than that. See `condense` for `boxes`.
     """
     fields = ", ".join(f"{name} ARRAY<DOUBLE>" for name in centre_columns(features))
     schema = f"k INT, n BIGINT, inertia DOUBLE, silhouette DOUBLE, converged BOOLEAN, {fields}"
     search = _search(list(features), list(ks), seed, with_silhouette)
-    models = keep(solve_groups(condense(df, features, by, _CELLS), by, search, schema), by)
+    models = keep(solve_groups(condense(df, features, by, _CELLS, boxes), by, search, schema), by)
 
-    keys, finished, cells = [*by, "k"], [], None
+    keys, finished, cells = subgroups(by, "k", len(ks)), [], None
+    clusters = subgroups(keys, "cluster", max(ks))
     for iteration in range(MAX_ITERATIONS):
         pending = models.where(~F.col("converged"))
         if pending.isEmpty():
@@ -64,7 +67,7 @@ def fit_kmeans(
         finished.append(models.where("converged"))
         assigned = _assign_under_each(df, features, pending, by, max(ks))
         # The first pass is usually also the last, so its totals are taken from the cells that the silhouettes need.
-        cells = _cluster_cells(assigned, features, pending, keys) if with_silhouette and not iteration else None
+        cells = _cluster_cells(assigned, features, pending, clusters) if with_silhouette and not iteration else None
         totals = cluster_totals(assigned, features, keys) if cells is None else _cell_totals(cells, features, keys)
         models = keep(_iterate(pending, totals, features, keys), by)
     fitted = union_all([*finished, models]).drop("converged")
@@ -76,9 +79,9 @@ def fit_kmeans(
     unscored = fitted.where(F.isnull("silhouette")).drop("silhouette")
     if cells is None:
         assigned = _assign_under_each(df, features, unscored, by, max(ks))
-        cells = _cluster_cells(assigned, features, unscored, keys)
+        cells = _cluster_cells(assigned, features, unscored, clusters)
     scores = silhouette(assigned, features, "cluster", keys, cells=cells).select(*keys, "silhouette")
-    return keep(fitted.where(F.isnotnull("silhouette")).unionByName(combine(unscored, scores, keys)), by)
+    return keep(combine_all(fitted, [scores], keys).select(*fitted.columns), by)
 
 
 def sweep_k(
@@ -87,9 +90,10 @@ def sweep_k(
     by: Sequence[str] = (),
     ks: Sequence[int] = StudySettings().cluster_counts,
     seed: int = SEED,
+    boxes: DataFrame | None = None,
 ) -> DataFrame:
     """The elbow and silhouette curves over consecutive ks, with the chosen model marked as `selected`."""
-    return select_k(gathered(fit_kmeans(df, features, ks, by, seed, with_silhouette=True), by), by)
+    return select_k(gathered(fit_kmeans(df, features, ks, by, seed, with_silhouette=True, boxes=boxes), by), by)
 
 
 def select_k(curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -192,7 +196,7 @@ def _assign_under_each(
 def _cluster_cells(assigned: DataFrame, features: Sequence[str], models: DataFrame, keys: Sequence[str]) -> DataFrame:
     typical = {"count": F.expr("n div k"), "spread": F.col("inertia") / F.col("n")}
     shapes = list_centres(models, features).withColumns(typical)
-    return condense_around_centres(assigned, features, [*keys, "cluster"], shapes)
+    return condense_around_centres(assigned, features, keys, shapes)
 
 
 def _cell_totals(cells: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -202,7 +206,7 @@ def _cell_totals(cells: DataFrame, features: Sequence[str], keys: Sequence[str])
 
 def _iterate(models: DataFrame, totals: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One of Lloyd's iterations for all models, from their clusters' totals. Converged models stay as they are."""
-    measured = totals.groupBy(*keys).agg(
+    measured = gathered(totals, keys).groupBy(*keys).agg(
         F.sum("inertia").alias("inertia"),
         F.map_from_entries(F.collect_list(F.struct("cluster", F.struct(*features)))).alias("_means"),
     )
@@ -215,7 +219,7 @@ def _iterate(models: DataFrame, totals: DataFrame, features: Sequence[str], keys
     converged = F.array_max(F.zip_with(current, moved, distance)) <= CENTRE_TOLERANCE
     following = F.when(converged, current).otherwise(F.sort_array(moved))
     updates = {"converged": converged} | {f"{name}_centres": following[name] for name in features}
-    return combine(models.drop("inertia"), measured, keys).withColumns(updates).drop("_means")
+    return combine_all(models.drop("inertia"), [measured], keys).withColumns(updates).drop("_means")
 
 
 def _zipped_centres(features: Sequence[str]) -> Column:

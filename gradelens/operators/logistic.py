@@ -7,7 +7,7 @@ the same passes, which MLlib's estimator cannot do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from itertools import count
 
@@ -33,6 +33,14 @@ def weight_columns(features: Sequence[str]) -> list[str]:
     return [f"{name}_weight" for name in features]
 
 
+def fitted_columns(features: Sequence[str]) -> list[str]:
+    return ["intercept", *weight_columns(features), "objective"]
+
+
+def fitted_fields(features: Sequence[str]) -> str:
+    return ", ".join(f"{name} DOUBLE" for name in fitted_columns(features))
+
+
 def fit_logistic(
     df: DataFrame, features: Sequence[str], label: str = "label", by: Sequence[str] = (), cache: bool = True
 ) -> DataFrame:
@@ -60,25 +68,23 @@ def fit_logistic(
 def predict_logistic(df: DataFrame, features: Sequence[str], model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the `probability` of label 1 and the 0/1 `prediction`; null without a feature or a fitted model."""
     terms = [*scaler_columns(features), "intercept", *weight_columns(features)]
-    margin = sum((F.col(f"{name}_weight") * scaled(name) for name in features), F.col("intercept"))
-    scored = attach(df, model.select(*by, *terms), by, "left").withColumn("probability", _sigmoid(margin))
+    probability = probability_of({name: F.col(name) for name in features})
+    scored = attach(df, model.select(*by, *terms), by, "left").withColumn("probability", probability)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).drop(*terms)
 
 
-def _sigmoid(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))
-
-
-def _fitted_columns(features: Sequence[str]) -> list[str]:
-    return ["intercept", *weight_columns(features), "objective"]
+def probability_of(values: Mapping[str, Column]) -> Column:
+    """The probability of label 1 at the given value of each feature, in a row that carries a model."""
+    terms = (F.col(f"{name}_weight") * scaled(name, value) for name, value in values.items())
+    return _sigmoid(sum(terms, F.col("intercept")))
 
 
-def _fitted_fields(features: Sequence[str]) -> str:
-    return ", ".join(f"{name} DOUBLE" for name in _fitted_columns(features))
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
 
 
 def _fit_schema(groups: DataFrame, features: Sequence[str], by: Sequence[str]) -> StructType:
-    return StructType([*(groups.schema[key] for key in by), *StructType.fromDDL(_fitted_fields(features))])
+    return StructType([*(groups.schema[key] for key in by), *StructType.fromDDL(fitted_fields(features))])
 
 
 def _in_batches(groups: DataFrame, by: Sequence[str]) -> Iterator[list[Row]]:
@@ -98,7 +104,7 @@ def _standardized(rows: DataFrame, features: Sequence[str], groups: DataFrame, b
 
 def _fit_in_tasks(rows: DataFrame, features: Sequence[str], groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fit groups that are small enough for one task each, in one shuffle."""
-    inputs, outputs = scaled_names(features), _fitted_columns(features)
+    inputs, outputs = scaled_names(features), fitted_columns(features)
 
     def fit(group: dict[str, np.ndarray]) -> list[dict]:
         derivatives = derivatives_of(np.column_stack([group[name] for name in inputs]), group["label"])
@@ -106,7 +112,7 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], groups: DataFrame, b
         return [dict(zip(outputs, [*coefficients[0], objective[0]]))]
 
     points = _standardized(rows, features, groups, by).select(*by, *inputs, "label")
-    return solve_groups(points, by, fit, _fitted_fields(features))
+    return solve_groups(points, by, fit, fitted_fields(features))
 
 
 def _fit_by_passes(
@@ -120,7 +126,7 @@ def _fit_by_passes(
     with cached(points) if cache else nullcontext():
         coefficients, objectives = minimize(_aggregated_derivatives(points, inputs), len(batch), len(inputs) + 1)
     figures = np.column_stack([coefficients, objectives])
-    fits = [group | dict(zip(_fitted_columns(features), own)) for group, own in zip(numbered, figures)]
+    fits = [group | dict(zip(fitted_columns(features), own)) for group, own in zip(numbered, figures)]
     return local_frame(spark, fits, _fit_schema(groups, features, by))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import finite
-from gradelens.operators.preparation import complete_rows
+from gradelens.operators.preparation import stack_columns
 from gradelens.plans.groups import by_group_size
 from gradelens.plans.lineage import keep, local_frame
 from gradelens.plans.ordering import value_runs
@@ -58,15 +58,24 @@ class _Histogram:
 
 def fit_quantiles(df: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with a column for each named fraction."""
+    return column_quantiles(df, [column], fractions, by).drop("column_name")
+
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """`fit_quantiles` for several columns in the same passes, told apart by `column_name`."""
     if not by:
-        found = table_quantiles(df, [column], list(fractions.values())).get(column, [])
-        schema = ", ".join(f"{name} DOUBLE" for name in fractions)
-        return local_frame(df.sparkSession, [dict(zip(fractions, found))], schema)
+        found = table_quantiles(df, columns, list(fractions.values()))
+        rows = [{"column_name": column, **dict(zip(fractions, found.get(column, [])))} for column in columns]
+        schema = ", ".join(["column_name STRING", *(f"{name} DOUBLE" for name in fractions)])
+        return local_frame(df.sparkSession, rows, schema)
+    keys, in_one_task = [*by, "column_name"], ordinary_quantiles("value", fractions)
     quantiles = by_group_size(
-        complete_rows(df, [column]).select(*by, column),
+        df.select(*by, *columns),
         by,
-        ordinary=lambda rows: rows.groupBy(*by).agg(*ordinary_quantiles(column, fractions)),
-        hot=lambda rows: hot_quantiles(rows, column, fractions, by),
+        ordinary=lambda rows: stack_columns(rows, columns, by).groupBy(*keys).agg(*in_one_task),
+        hot=lambda rows: hot_quantiles(stack_columns(rows, columns, by), "value", fractions, keys),
     )
     return keep(quantiles, by)
 

@@ -12,6 +12,7 @@ from gradelens.functions.numeric import MARGIN, key_order, rounded
 from gradelens.operators.comoments import comoments, correlation_coefficient
 from gradelens.operators.descriptive import first_rows
 from gradelens.operators.preparation import complete_rows
+from gradelens.plans.keys import subgroups
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach
 from gradelens.plans.ordering import with_row_number
@@ -133,7 +134,7 @@ def counter_examples(
     kind = F.when(high & (residual < -limit), kinds[0]).when(~high & (residual > limit), kinds[1])
     far_off = attach(round_residuals(residuals).where(F.abs(residual) > limit), medians, by)
     found = materialize(far_off.withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("median"))
-    return with_row_number(found, "list_rank", _largest_first(key), [*by, "kind"])
+    return with_row_number(found, "list_rank", _largest_first(key), subgroups(by, "kind", len(kinds)))
 
 
 def top_surprises(residuals: DataFrame, key: str, by: Sequence[str] = (), rows: int = 3) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelens.functions.draws import uniform
-from gradelens.plans.lineage import is_in_memory, keep
+from gradelens.plans.keys import subgroups
+from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach
 from gradelens.settings import SEED, StudySettings
 
@@ -51,7 +52,7 @@ def stratified_split(
         return F.struct(F.lit(value).alias(label), count.alias("count"), quota.alias("quota"))
 
     strata = F.array(stratum(1, positives, test_positives), stratum(0, n - positives, n_test - test_positives))
-    drawn = _with_draw(df, key, sizes.select(*by, F.inline(strata)), [*by, label], seed)
+    drawn = _with_draw(df, key, sizes.select(*by, F.inline(strata)), subgroups(by, label, 2), seed)
     return drawn.withColumn("split", F.when(F.col("_drawn"), TEST).otherwise(TRAIN)).drop("_drawn", "population")
 
 
@@ -102,9 +103,7 @@ def _with_draw(df: DataFrame, key: str, quotas: DataFrame, by: Sequence[str], se
     """
     ticket = uniform("ticket", F.lit(seed).cast("bigint"), key)
     place = F.struct(ticket.alias("ticket"), F.col(key))
-    # There is one cutoff per quota, so the cutoffs fit in memory if the quotas do.
-    held_by = () if is_in_memory(quotas) else by
-    quotas = keep(quotas, held_by)
+    quotas = keep(quotas, by)
     expected, slack = F.try_divide("quota", "count"), F.try_divide(F.lit(_CUTOFF_SLACK), F.sqrt("count"))
 
     candidates = attach(df.select(*by, key), quotas, by, sizes=quotas).where(ticket <= expected + slack)
@@ -114,7 +113,7 @@ def _with_draw(df: DataFrame, key: str, quotas: DataFrame, by: Sequence[str], se
     reaches_quota = F.col("quota").between(F.col("taken") - F.col("count") + 1, F.col("taken"))
     cutoffs = band.withColumn("taken", taken).where(reaches_quota)
 
-    marked = attach(df, keep(cutoffs.select(*by, "population", "_cutoff"), held_by), by, "left", quotas)
+    marked = attach(df, keep(cutoffs.select(*by, "population", "_cutoff"), by), by, "left", quotas)
     return marked.withColumn("_drawn", F.coalesce(place <= F.col("_cutoff"), F.lit(False))).drop("_cutoff")
 
 

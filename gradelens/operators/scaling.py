@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import finite
+from gradelens.functions.numeric import finite, weighted_mean, weighted_variance
 from gradelens.operators.preparation import complete_rows
 from gradelens.plans.lineage import keep
 from gradelens.plans.lookup import attach
@@ -25,17 +25,19 @@ def scaler_columns(features: Sequence[str]) -> list[str]:
     return [f"{name}_{part}" for name in features for part in ("mean", "scale")]
 
 
-def scaler_aggregates(features: Sequence[str]) -> list[Column]:
+def scaler_aggregates(features: Sequence[str], weight: Column | None = None) -> list[Column]:
     """Aggregates `<feature>_mean` and `<feature>_scale`. A constant feature gets scale 1, so it scales to 0.
 
     Where the deviation is beyond what a double can hold, the range stands in for it, so that scaled values are
-    always finite and one absurd value cannot fail the models of other groups.
+    always finite and one absurd value cannot fail the models of other groups. A row counts `weight` times.
     """
     aggregates = []
     for name in features:
-        half_range, deviation = F.max(name) / 2 - F.min(name) / 2, F.stddev_pop(name)
+        average = F.avg(name) if weight is None else weighted_mean(name, weight)
+        deviation = F.stddev_pop(name) if weight is None else F.sqrt(weighted_variance(name, weight))
+        half_range = F.max(name) / 2 - F.min(name) / 2
         usable = (half_range > 0) & (finite(deviation) > 0)
-        mean = F.when(usable, F.avg(name)).otherwise(F.min(name) + half_range)
+        mean = F.when(usable, average).otherwise(F.min(name) + half_range)
         scale = F.when(usable, deviation).when(half_range > 0, half_range).otherwise(1.0)
         aggregates += [mean.alias(f"{name}_mean"), scale.alias(f"{name}_scale")]
     return aggregates
@@ -47,9 +49,9 @@ def fit_scaler(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -
     return keep(groups.agg(F.count("*").alias("n"), *scaler_aggregates(features)), by)
 
 
-def scaled(name: str) -> Column:
-    """The standardized feature, in a row that carries its scaler."""
-    return F.try_divide(finite(name) - F.col(f"{name}_mean"), F.col(f"{name}_scale"))
+def scaled(name: str, value: Column | None = None) -> Column:
+    """The standardized feature, or another `value` on its scale, in a row that carries its scaler."""
+    return F.try_divide(finite(name if value is None else value) - F.col(f"{name}_mean"), F.col(f"{name}_scale"))
 
 
 def unscaled(name: str) -> Column:

@@ -45,6 +45,11 @@ def tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_tree(labelled(read_table(spark, sf_dir, "students")), MEASURES)
 
 
+def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leaves of that tree as rules in words, each with its limits and the major that it suggests."""
+    return orientation.leaf_rules(tree_nodes(spark, sf_dir))
+
+
 def decision_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logistic model's decision at 300 by 300 points of the plane of grade and attendance."""
     pupils = labelled(read_table(spark, sf_dir, "students"))
@@ -56,8 +61,7 @@ def decision_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out accuracy of the logistic model and of the tree, and which of them is kept."""
-    contest = Contest.fit(read_table(spark, sf_dir, "students"))
-    scores = contest.scores(contest.predict(held_out_rows(contest.pupils)))
+    scores = Contest.fit(read_table(spark, sf_dir, "students")).scores()
     return scores.select("model_name", F.col("n").alias("n_test"), "accuracy", "selected")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
 from gradelens.jobs.bivariate import counter_example_list, grade_line, grade_residuals
+from gradelens.jobs.census import CLASSES, GRADES, TREND, Census
 from gradelens.jobs.classification import error_figures, orientation_scores
 from gradelens.jobs.clustering import SCALED_MEASURES
-from gradelens.jobs.orientation import WEIGHT_NAMES
+from gradelens.jobs.orientation import WEIGHT_NAMES, leaf_rules
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import flag_grades, grade_limits
 from gradelens.operators.correlation import auto_correlation
@@ -22,6 +23,7 @@ from gradelens.operators.outliers import box_plot
 from gradelens.operators.regression import fit_line
 from gradelens.operators.scaling import standardized_rows
 from gradelens.operators.silhouette import silhouette
+from gradelens.operators.tree import fit_tree
 from gradelens.pupils import (
     ATTENDANCE,
     GRADE,
@@ -39,6 +41,22 @@ from gradelens.sources.tables import read_table
 BY_SCHOOL = (SCHOOL_ID,)
 
 
+def school_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each school's pupils every analysis can use, and their main figures, from a single pass."""
+    census = Census(read_table(spark, sf_dir, "students"), Scope.per_school(), [GRADES, TREND, CLASSES])
+    return census.table.select(
+        SCHOOL_ID,
+        F.col("count").alias("n_students"),
+        F.col(f"{GRADES}.n").alias("n_grades"),
+        F.col(f"{GRADES}.mean").alias("grade_mean"),
+        F.col(f"{GRADES}.std_dev").alias("grade_std_dev"),
+        F.col(f"{TREND}.n").alias("n_complete"),
+        F.col(f"{TREND}.x_mean").alias("attendance_mean"),
+        F.col(f"{CLASSES}.n").alias("n_labelled"),
+        F.col(f"{CLASSES}.n_positive").alias("n_scientific"),
+    )
+
+
 def school_univariate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's grade distribution and outlier counts, under its own settings."""
     pupils, scope = _pupils(spark, sf_dir), _scope(spark, sf_dir)
@@ -110,6 +128,11 @@ def school_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.select(SCHOOL_ID, "n", "n_positive", "intercept", "grade_weight", "attendance_weight", "objective")
 
 
+def school_tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules that describe each school's council, from the leaves of a tree grown on that school alone."""
+    return leaf_rules(fit_tree(labelled(_pupils(spark, sf_dir)), MEASURES, by=BY_SCHOOL), BY_SCHOOL)
+
+
 def school_error_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the orientation rule errs in each school, and towards which major."""
     confusion = confusion_matrix(with_rule_prediction(_pupils(spark, sf_dir)), BY_SCHOOL)

@@ -1,12 +1,14 @@
 """DuckDB definitions of the results in `schools`."""
 
 from gradelens.queries.shared_sql import (
+    BOTH_FINITE,
     COMPLETE,
     CONFUSION,
     ERROR_FIGURES,
     LABELLED,
     LARGEST_RESIDUAL_FIRST,
     Z_SCORE,
+    finite,
     line,
     moments,
     quartiles,
@@ -29,6 +31,18 @@ flagged AS (
     FROM graded JOIN limits USING (school_id)
 )"""
 
+SCHOOL_CENSUS = f"""
+SELECT school_id, n_students, n AS n_grades, mean AS grade_mean, std_dev AS grade_std_dev, n_complete,
+    attendance_mean, n_labelled, n_scientific
+FROM (
+    SELECT school_id, count(*) AS n_students, {moments(finite("average_grade"))},
+        count(*) FILTER (is_complete) AS n_complete, avg(attendance) FILTER (is_complete) AS attendance_mean,
+        count(major) FILTER (is_complete) AS n_labelled,
+        count(*) FILTER (is_complete AND major = 'scientific') AS n_scientific
+    FROM (SELECT *, {BOTH_FINITE} AS is_complete FROM students WHERE school_id IS NOT NULL) GROUP BY school_id
+)
+"""
+
 SCHOOL_UNIVARIATE = f"""
 WITH {_FLAGGED}
 SELECT school_id, n, mean, std_dev, minimum, q1, median, q3, maximum, lower_bound, upper_bound,
