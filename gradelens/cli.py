@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelens.jobs.bivariate import run_bivariate
 from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
-from gradelens.jobs.corrections import merge_updates
+from gradelens.jobs.corrections import merge_updates, with_updates
 from gradelens.jobs.follow_up import follow_up_outliers
 from gradelens.jobs.generation import generate_and_study, generate_from_name, run_generation
 from gradelens.jobs.orientation import load_model, suggest_majors, train_model
+from gradelens.jobs.publication import publish_study, summary_path
 from gradelens.jobs.quality import check_students
-from gradelens.jobs.rosters import as_one_cohort, load_rosters, report_on_files
+from gradelens.jobs.rosters import as_one_cohort, import_rosters, load_rosters, report_on_files
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.study import run_study
 from gradelens.jobs.univariate import run_univariate
@@ -34,6 +35,7 @@ from gradelens.pupils import (
 )
 from gradelens.queries import catalogue, feeds
 from gradelens.settings import Config, load_config
+from gradelens.sources.csv_folder import read_lines
 from gradelens.sources.editions import publish_parquet
 from gradelens.sources.json_files import export_json, read_json
 from gradelens.sources.tables import read_pupils, require_columns
@@ -76,6 +78,15 @@ def _study(spark: SparkSession, arguments: Namespace, config: Config) -> DataFra
     return run_study(*_analysis_inputs(spark, arguments, config), fresh=arguments.fresh).overview()
 
 
+def _publish(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
+    """Publish the pupils and the four reports at fixed paths, in place of the last publication."""
+    students, folder, scope = _analysis_inputs(spark, arguments, config)
+    if arguments.updates:
+        students = with_updates(students, require_columns(spark.read.parquet(arguments.updates), UPDATE_SCHEMA))
+    publish_study(students, folder, scope)
+    return read_json(spark, summary_path(folder, "univariate"))
+
+
 def _univariate(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Describe the grades and find their outliers."""
     return run_univariate(*_analysis_inputs(spark, arguments, config)).summary()
@@ -114,13 +125,18 @@ def _merge(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
 
 def _rosters(spark: SparkSession, arguments: Namespace, config: Config) -> DataFrame:
     """Load uploaded CSV lines, quarantine the bad ones and summarise each file."""
-    lines = require_columns(spark.read.parquet(arguments.lines), ROSTER_LINE_SCHEMA)
-    loaded = load_rosters(lines, f"{arguments.output}/lines")
+    lines = read_lines(spark, arguments.lines) if arguments.format == "csv" else spark.read.parquet(arguments.lines)
+    loaded = load_rosters(require_columns(lines, ROSTER_LINE_SCHEMA), f"{arguments.output}/lines")
     if arguments.study:
         return run_study(as_one_cohort(loaded), f"{arguments.output}/study", Scope(config.study)).overview()
     return report_on_files(loaded, f"{arguments.output}/reports")
 
 
+def _import(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
+    """Turn a folder of CSV files into one pupil table, and count the quarantined lines by reason."""
+    return import_rosters(spark, arguments.folder, arguments.output).quarantine.groupBy("reason").count()
+
+
 def _follow_up(spark: SparkSession, arguments: Namespace, _: Config) -> DataFrame:
     """Compare each school's grade outliers with those of its latest archived report."""
     students = read_pupils(spark, arguments.students, arguments.format, _WITH_SCHOOL)
@@ -183,6 +199,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--generate-only", action="store_true", help="stop after the export and its profile")
     add("generate", _generate, configured).add_argument("specs", help="Parquet table of cohort settings")
     add("study", _study, analysis).add_argument("--fresh", action="store_true", help="do not resume a stopped study")
+    add("publish", _publish, analysis).add_argument("--updates", help="Parquet table of corrections to apply first")
     add("univariate", _univariate, analysis)
     add("bivariate", _bivariate, analysis)
     add("clustering", _clustering, analysis).add_argument("--univariate-report", help="new or archived grade report")
@@ -192,8 +209,10 @@ def _parser() -> ArgumentParser:
     merge.add_argument("updates", help="Parquet table of corrections")
     merge.add_argument("--compact", action="store_true", help="rewrite the copy with all corrections folded in")
     rosters = add("rosters", _rosters, configured)
-    rosters.add_argument("lines", help="Parquet table of file_id, line_no and line_text")
+    rosters.add_argument("lines", help="Parquet table of file_id, line_no and line_text, or a folder of CSV files")
+    rosters.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     rosters.add_argument("--study", action="store_true", help="run the four analyses on all files as one cohort")
+    add("import", _import).add_argument("folder", help="folder of headed CSV files")
     add("follow-up", _follow_up, reading).add_argument("archive", help="Parquet table of archived JSON reports")
     orient = add("orient", _orient)
     orient.add_argument("newcomers", help="Parquet table of newcomers")

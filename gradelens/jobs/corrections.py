@@ -107,5 +107,15 @@ def merge_updates(students: DataFrame, updates: DataFrame, folder: str) -> Pupil
     return store
 
 
+def with_updates(students: DataFrame, updates: DataFrame) -> DataFrame:
+    """The pupils that `merge_updates` would store, for a single use that needs no stored copy."""
+    columns = [name for name in _COLUMNS if name in students.columns]
+    accepted = updates.where(_fault().isNull()).select(*columns, *_VERSION, "withdrawn")
+    winners = materialize(latest_rows(accepted, [STUDENT_ID], _VERSION))
+    untouched = students.select(*columns).join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_anti")
+    enrolled = winners.where(~F.col("withdrawn").eqNullSafe(True)).select(*columns)
+    return null_non_finite(untouched.unionByName(enrolled), MEASURES)
+
+
 def _fault() -> Column:
     return F.when(F.col(STUDENT_ID).isNull(), "no_student_id").when(F.col("changed_at").isNull(), "no_changed_at")

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import MARGIN
 from gradelens.operators.descriptive import fit_summary
 from gradelens.operators.outliers import flag_outliers, with_z_threshold
-from gradelens.pupils import GRADE, PUPIL_COLUMNS, PUPIL_SCHEMA, STUDENT_ID
-from gradelens.sources.csv_lines import OK, SKIPPED, parse_lines
+from gradelens.plans.concurrency import together
+from gradelens.plans.lineage import stage
+from gradelens.pupils import ATTENDANCE, GRADE, MAJOR, MEASURES, PUPIL_COLUMNS, PUPIL_SCHEMA, STUDENT_ID
+from gradelens.sources.csv_folder import read_lines
+from gradelens.sources.csv_lines import BAD_NUMBER, OK, SKIPPED, parse_lines, salvage_lines
 from gradelens.sources.editions import publish_parquet
+from gradelens.sources.exports import export_parquet
 from gradelens.sources.json_files import export_json, read_json
 
+FILE = "file"
 FILE_ID = "file_id"
 
 LOADED = "loaded"
 REJECTED = "rejected"
 
+_UNREADABLE = {f"{GRADE}_unreadable": "bad_grade", f"{ATTENDANCE}_unreadable": "bad_attendance"}
+
 
-def sort_lines(lines: DataFrame) -> DataFrame:
+def sort_lines(lines: DataFrame, all_returns: bool = True) -> DataFrame:
     """Parse lines, which may be a stream, and give each an `outcome` of loaded, rejected or skipped.
 
-    Lines that are not loaded keep their raw text, and `status` says why.
+    Lines that are not loaded keep their raw text, and `status` says why. See `parse_lines` for `all_returns`.
     """
     status = F.col("status")
-    return parse_lines(lines, PUPIL_SCHEMA, STUDENT_ID).withColumns(
+    return parse_lines(lines, PUPIL_SCHEMA, STUDENT_ID, all_returns).withColumns(
         {
             "line_text": F.when(status != OK, F.col("line_text")),
             "outcome": F.when(status == OK, LOADED).when(status == SKIPPED, SKIPPED).otherwise(REJECTED),
@@ -33,23 +42,63 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_rosters(lines: DataFrame, folder: str) -> DataFrame:
-    """Store the typed rows and the quarantined lines, each outcome in its own folder, and return them all."""
-    return publish_parquet(sort_lines(lines), folder, "outcome")
+def load_rosters(lines: DataFrame, folder: str, all_returns: bool = True) -> DataFrame:
+    """Store the typed rows and the quarantined lines, each outcome in its own folder, and return them all.
+
+    `lines` is a table of uploaded lines, or what `read_lines` finds in a folder of CSV files.
+    """
+    return publish_parquet(sort_lines(lines, all_returns), folder, "outcome")
+
+
+class RosterImport(NamedTuple):
+    pupils: DataFrame
+    quarantine: DataFrame
+
+
+def import_rosters(spark: SparkSession, source: str, folder: str) -> RosterImport:
+    """Turn the headed CSV files under `source` into one table with a row per pupil, `<folder>/pupils`.
+
+    A pupil's last usable line in the last file counts; files are in the order of their `file_id`, and those without one
+    come first, by path. `n_lines` counts the pupil's usable lines in all files. An unreadable measure is null, with its
+    text in `bad_grade` or `bad_attendance`, and the pupil's other values stay.
+
+    `<folder>/quarantine` lists those lines and the unusable ones, with their `file`, raw text and `reason`.
+    """
+    status, place = F.col("status"), [FILE_ID, FILE, "line_no"]
+    parsed = salvage_lines(read_lines(spark, source), PUPIL_SCHEMA, STUDENT_ID).withColumnsRenamed(_UNREADABLE)
+    values = [*MEASURES, MAJOR, *_UNREADABLE.values()]
+    raw_text = F.when(status != OK, F.col("line_text")).alias("line_text")
+    lines = stage(parsed.select(*place, STUDENT_ID, *values, status, raw_text))
+
+    latest = F.max_by(F.struct(*values, FILE_ID), F.struct(*place)).alias("latest")
+    pupils = lines.where(status.isin(OK, BAD_NUMBER)).groupBy(STUDENT_ID).agg(latest, F.count("*").alias("n_lines"))
+    faulty = lines.where(~status.isin(OK, SKIPPED)).select(*place, "line_text", status.alias("reason"))
+    stored = together(
+        spark,
+        lambda: export_parquet(pupils.select(STUDENT_ID, "latest.*", "n_lines"), f"{folder}/pupils"),
+        lambda: export_parquet(faulty, f"{folder}/quarantine"),
+    )
+    return RosterImport(*stored)
 
 
 def as_one_cohort(lines: DataFrame) -> DataFrame:
     """The pupils of `load_rosters`, ready for a study. Uploads reuse ids, so each gets its place: `E7@file:line`."""
-    unique_id = F.format_string("%s@%d:%d", STUDENT_ID, FILE_ID, "line_no")
+    unique_id = F.format_string("%s@%s:%d", STUDENT_ID, _file_key(lines), "line_no")
     return lines.where(F.col("outcome") == LOADED).withColumn(STUDENT_ID, unique_id).select(*PUPIL_COLUMNS)
 
 
 def report_on_files(loaded: DataFrame, folder: str) -> DataFrame:
     """Save and return a grade summary for every file of `load_rosters`, also for one without a usable grade."""
-    by, grades = [FILE_ID], loaded.select(FILE_ID, GRADE)
+    by = [_file_key(loaded)]
+    grades = loaded.select(*by, GRADE)
     summary = with_z_threshold(fit_summary(grades, GRADE, by))
     flagged = flag_outliers(grades, GRADE, summary, by, z_margin=MARGIN)
     figures = summary.join(flagged.groupBy(*by).agg(F.count("type_z").alias("n_z_outliers")), by)
     every_file = grades.select(*by).distinct().join(figures, by, "left").fillna(0, ["n", "n_z_outliers"])
     export_json(every_file.select(*by, "n", "mean", "median", "std_dev", "minimum", "maximum", "n_z_outliers"), folder)
     return read_json(loaded.sparkSession, folder)
+
+
+def _file_key(lines: DataFrame) -> str:
+    """Lines from a folder are told apart by their file's path, because not every file is named after a number."""
+    return FILE if FILE in lines.columns else FILE_ID

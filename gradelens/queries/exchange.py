@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from gradelens.jobs.corrections import merge_updates
 from gradelens.jobs.quality import check_students
-from gradelens.jobs.rosters import load_rosters, report_on_files
+from gradelens.jobs.rosters import import_rosters, load_rosters, report_on_files
 from gradelens.jobs.school_documents import read_school_documents, write_school_documents
 from gradelens.plans.lineage import scratch_path
 from gradelens.pupils import PUPIL_COLUMNS, PUPIL_SCHEMA, SCHOOL_ID
 from gradelens.sources.archived_reports import with_outlier_ids
 from gradelens.sources.csv_files import export_csv, read_csv
+from gradelens.sources.csv_folder import restore_files
 from gradelens.sources.csv_lines import SKIPPED, infer_column_types
 from gradelens.sources.tables import read_table, table_path
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every data line of the uploaded files, as typed values or with the reason it was set aside."""
-    stored = load_rosters(read_table(spark, sf_dir, "roster_lines"), scratch_path(spark, "rosters"))
+    stored = load_rosters(read_table(spark, sf_dir, "roster_lines"), scratch_path(spark, "rosters"), all_returns=False)
     return stored.where(F.col("outcome") != SKIPPED).select("file_id", "line_no", *PUPIL_COLUMNS, "status")
 
 
@@ -57,6 +58,13 @@ def roster_file_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report_on_files(stored, scratch_path(spark, "file-reports"))
 
 
+def roster_folder_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per uploaded pupil, imported from the restored CSV files, with any measure that could not be read."""
+    folder = scratch_path(spark, "roster-import")
+    restore_files(read_table(spark, sf_dir, "roster_lines"), f"{folder}/uploads")
+    return import_rosters(spark, f"{folder}/uploads", f"{folder}/imported").pupils
+
+
 def student_quality_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many pupils break each rule of the pupil table."""
     students = spark.read.parquet(table_path(sf_dir, "students"))

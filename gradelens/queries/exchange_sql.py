@@ -5,6 +5,7 @@ from gradelens.queries.shared_sql import (
     FINITE_MEASURES,
     MERGED,
     ROSTER_LINES,
+    TRIMMED_ROSTER_LINES,
     Z_SCORE,
     moments,
     number,
@@ -55,7 +56,7 @@ SELECT report_id, status, len(outlier_ids) AS n_outliers, outlier_ids FROM archi
 """
 
 ROSTER_FILE_REPORTS = f"""
-WITH {ROSTER_LINES},
+WITH {TRIMMED_ROSTER_LINES},
 grades AS (
     SELECT file_id, grade AS average_grade FROM parsed WHERE status = 'ok'
     UNION ALL SELECT DISTINCT file_id, NULL FROM roster_lines
@@ -66,6 +67,15 @@ SELECT file_id, n, mean, median, std_dev, minimum, maximum,
 FROM grades JOIN summary USING (file_id) GROUP BY ALL
 """
 
+ROSTER_FOLDER_IMPORT = f"""
+WITH {TRIMMED_ROSTER_LINES}
+SELECT fields[1] AS student_id, grade AS average_grade, presence AS attendance, fields[4] AS major,
+    if(grade IS NULL, fields[2], NULL) AS bad_grade, if(presence IS NULL, fields[3], NULL) AS bad_attendance,
+    file_id, count(*) OVER (PARTITION BY student_id) AS n_lines
+FROM parsed WHERE student_id <> 'student_id'
+QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY file_id DESC, line_no DESC) = 1
+"""
+
 STUDENT_QUALITY_CHECK = f"""
 WITH pupils AS (SELECT {FINITE_MEASURES}, major, school_id FROM students),
 marked AS (

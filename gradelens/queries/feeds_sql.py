@@ -5,7 +5,7 @@ from gradelens.queries.shared_sql import (
     ARRIVALS,
     BOTH_FINITE,
     MERGED,
-    ROSTER_LINES,
+    TRIMMED_ROSTER_LINES,
     Z_SCORE,
     line,
     moments,
@@ -15,7 +15,7 @@ from gradelens.queries.shared_sql import (
 )
 
 STREAM_ROSTER_INGEST = f"""
-WITH {ROSTER_LINES}
+WITH {TRIMMED_ROSTER_LINES}
 SELECT file_id, count(*) FILTER (status = 'ok') AS n_loaded, count(*) FILTER (status <> 'ok') AS n_rejected,
     count(*) FILTER (status = 'ok' AND list_count(fields) = 4) AS n_complete
 FROM (SELECT DISTINCT file_id FROM roster_lines) LEFT JOIN parsed USING (file_id) GROUP BY file_id

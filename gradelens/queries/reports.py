@@ -9,20 +9,27 @@ from gradelens.jobs import generation
 from gradelens.jobs.bivariate import HIGH_FAIL, LOW_SUCCEED, run_bivariate
 from gradelens.jobs.classification import METRICS, orientation_scores, run_classification
 from gradelens.jobs.clustering import PROFILE_COLUMNS, run_clustering
+from gradelens.jobs.corrections import with_updates
 from gradelens.jobs.follow_up import follow_up_outliers
+from gradelens.jobs.publication import export_path, publish_study, summary_path
 from gradelens.jobs.rosters import LOADED, REJECTED, as_one_cohort, load_rosters
 from gradelens.jobs.scope import Scope
-from gradelens.jobs.study import run_study
+from gradelens.jobs.study import ANALYSES, run_study
 from gradelens.jobs.univariate import run_univariate
 from gradelens.operators.evaluation import OUTCOMES
-from gradelens.plans.lineage import scratch_path
+from gradelens.plans.lineage import keep, scratch_path
 from gradelens.plans.lookup import combine
-from gradelens.pupils import ATTENDANCE, GRADE, STUDENT_ID
+from gradelens.pupils import ATTENDANCE, GRADE, PUPIL_SCHEMA, STUDENT_ID
 from gradelens.settings import CohortSpec, Config
 from gradelens.sources.tables import read_table
 
 EXAMPLE_LEADER = "Example Study Group"
 
+_PUBLISHED_FIELDS = """
+    descriptive_statistics STRUCT<n: BIGINT, mean: DOUBLE>, zscore_detection STRUCT<n_outliers: BIGINT>,
+    regression STRUCT<slope: DOUBLE>, n_students BIGINT, n_z_outliers BIGINT, n_test BIGINT
+"""
+
 
 def univariate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The grade distribution and the number of outliers by each rule."""
@@ -128,3 +135,32 @@ def roster_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = lines.agg(*(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()))
     figures = "n_grades", "grade_mean", "n_z_outliers", "n_complete", "spearman_rho", "n_test", "selected_model"
     return combine(counts, overview.select(*figures, "accuracy"), [])
+
+
+def study_republish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What other tools find at the paths of a published study, before and after the corrections are applied."""
+    students, folder = read_table(spark, sf_dir, "students"), scratch_path(spark, "publication")
+    corrected = with_updates(students, read_table(spark, sf_dir, "student_updates"))
+
+    def published(stage: str, pupils: DataFrame) -> DataFrame:
+        publish_study(pupils, folder)
+        return keep(_published_figures(spark, folder).select(F.lit(stage).alias("stage"), "*"), [])
+
+    return published("before", students).unionByName(published("after", corrected))
+
+
+def _published_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Read with Spark's plain readers, as a tool would that knows only the five paths."""
+    pupils = spark.read.csv(export_path(folder), PUPIL_SCHEMA, header=True, multiLine=True, escape='"')
+    documents = spark.read.json([summary_path(folder, analysis) for analysis in ANALYSES], _PUBLISHED_FIELDS)
+    figures = documents.agg(
+        F.count("*").alias("n_reports"),
+        F.sum("descriptive_statistics.n").alias("n_grades"),
+        F.max("descriptive_statistics.mean").alias("grade_mean"),
+        F.sum("zscore_detection.n_outliers").alias("n_z_outliers"),
+        F.sum("n_students").alias("n_clustered"),
+        F.max("regression.slope").alias("slope"),
+        F.sum("n_z_outliers").alias("n_outliers_in_clusters"),
+        F.sum("n_test").alias("n_test"),
+    )
+    return combine(pupils.agg(F.count("*").alias("n_rows")), figures, [])

@@ -1,7 +1,18 @@
 """DuckDB definitions of the results in `reports`."""
 
 from gradelens.queries.distribution_sql import GRADE_FIGURES
-from gradelens.queries.shared_sql import ARCHIVED_OUTLIERS, FLAGGED_GRADES, Z_SCORE, all_rounded, moments
+from gradelens.queries.shared_sql import (
+    ARCHIVED_OUTLIERS,
+    BOTH_FINITE,
+    FLAGGED_GRADES,
+    MERGED,
+    Z_SCORE,
+    all_rounded,
+    line,
+    moments,
+    rounded,
+    with_misfit,
+)
 
 UNIVARIATE_REPORT = f"""
 WITH {FLAGGED_GRADES}
@@ -35,3 +46,22 @@ SELECT school_id, student_id,
 FROM listed LEFT JOIN graded USING (school_id, student_id) LEFT JOIN latest USING (school_id)
 GROUP BY school_id, student_id, old_report_id
 """
+
+
+def _publication(stage: str, pupils: str) -> str:
+    return f"""(
+    WITH graded AS (SELECT * FROM {pupils} WHERE isfinite(average_grade)),
+    summary AS (SELECT {moments("average_grade")} FROM graded),
+    outliers AS (SELECT graded.* FROM graded, summary WHERE abs({Z_SCORE}) > 2),
+    complete AS (SELECT * FROM {pupils} WHERE {BOTH_FINITE}),
+    line AS (SELECT {line()} FROM {with_misfit("complete")})
+    SELECT '{stage}' AS stage, (SELECT count(*) FROM {pupils}) AS n_rows, 4::BIGINT AS n_reports,
+        summary.n AS n_grades, {rounded("mean", 2)} AS grade_mean, (SELECT count(*) FROM outliers) AS n_z_outliers,
+        line.n AS n_clustered, {rounded("slope", 4)} AS slope,
+        (SELECT count(*) FROM outliers WHERE isfinite(attendance)) AS n_outliers_in_clusters,
+        (SELECT (3 * count(major) + 9) // 10 FROM complete) AS n_test
+    FROM summary, line
+)"""
+
+
+STUDY_REPUBLISH = f"WITH {MERGED} {_publication('before', 'students')} UNION ALL {_publication('after', 'merged')}"

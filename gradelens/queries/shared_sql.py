@@ -145,8 +145,10 @@ def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
 
 
-ROSTER_LINES = f"""bare_lines AS (
-    SELECT file_id, line_no, regexp_replace(line_text, '\\r$', '') AS line FROM roster_lines
+def roster_lines(ending: str) -> str:
+    """The uploaded lines as `parsed`, after the pattern `ending` is dropped from their ends."""
+    return f"""bare_lines AS (
+    SELECT file_id, line_no, regexp_replace(line_text, '{ending}$', '') AS line FROM roster_lines
 ),
 split_lines AS (
     SELECT file_id, line_no,
@@ -169,6 +171,10 @@ parsed AS (
     FROM split_lines
 )"""
 
+
+ROSTER_LINES = roster_lines(r"\r")
+TRIMMED_ROSTER_LINES = roster_lines(r"\r+")
+
 ARCHIVED_OUTLIERS = """documents_read AS (
     SELECT report_id, report_json, CASE WHEN json_valid(report_json) THEN report_json END::JSON AS document
     FROM saved_reports

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gradelens.plans.lineage import local_frame
 from gradelens.sources import files
-from gradelens.sources.editions import is_published, resolve
+from gradelens.sources.editions import resolve
+from gradelens.sources.exports import finished_export
 from gradelens.sources.reports import Report
 
 # The table in which a univariate report keeps its list.
@@ -36,8 +37,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row of `path` and `report_json` per file, or per line of an export; none if the path is missing."""
     if not files.exists(spark, path):
         return local_frame(spark, [], "path STRING, report_json STRING")
-    location = resolve(spark, path)
-    texts = spark.read.text(location, wholetext=not is_published(spark, location))
+    manifest = finished_export(spark, path)
+    texts = spark.read.text(path, wholetext=manifest is None, pathGlobFilter=manifest and manifest.pattern)
     return texts.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("report_json"))
 
 

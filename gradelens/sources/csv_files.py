@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gradelens.operators.preparation import null_non_finite
 from gradelens.sources.csv_lines import MISSING_TOKENS
-from gradelens.sources.editions import Editions, is_published, resolve
+from gradelens.sources.exports import export, finished_export
 
 # RFC 4180 quoting with spaces kept. Spark's defaults escape with a backslash and trim on writing.
 _DIALECT = {
@@ -23,39 +25,53 @@ _DIALECT = {
 _ROWS_PER_FILE = 3_000_000
 
 
-def export_csv(df: DataFrame, folder: str) -> str:
-    """Publish the rows as the folder's current edition, in place of an earlier export, and return its path.
+def export_csv(df: DataFrame, folder: str, keep_empty_text: bool = False) -> str:
+    """Write the rows as the folder's parts, in place of an earlier export, and return the folder; see `exports`.
 
-    Null, NaN and infinite values become empty fields, and so does empty text.
+    Null, NaN and infinite values become empty fields. So does empty text, unless it is to be kept apart as `""`.
     """
+
+    def write(rows: DataFrame, path: str) -> None:
+        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, compression="none")
+        writer.csv(path, emptyValue='""' if keep_empty_text else "", lineSep="\n")
+
     floats = [name for name, data_type in df.dtypes if data_type in ("double", "float")]
-    writer = null_non_finite(df, floats).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    with Editions(df.sparkSession, folder).publish() as path:
-        writer.csv(path, emptyValue="", lineSep="\n")
-    return path
+    return export(null_non_finite(df, floats), folder, write, "csv")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False, lenient: bool = False
+) -> DataFrame:
     """Read an export, or any headed CSV files. Without a schema, types are inferred in an extra pass.
 
-    The schema's columns are found by name and the others are ignored. A missing column, files with different
-    headers, and a value that does not fit its type are errors. Files from elsewhere may mark missing values
-    with any of MISSING_TOKENS, and are split among tasks unless their values may hold line breaks (`multi_line`).
+    The schema's columns are found by name and the others are ignored. A missing column and files with different
+    headers are errors. Files from elsewhere may mark missing values with any of MISSING_TOKENS, and are split among
+    tasks unless their values may hold line breaks (`multi_line`). A value that does not fit its type is an error too,
+    unless reading is `lenient`: then it becomes null, and is counted in the added column `n_unreadable`.
     """
-    location = resolve(spark, path)
     options = _DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
-    if is_export := is_published(spark, location):
+    if manifest := finished_export(spark, path):
         # An export's line ending is known. Guessing it would also rewrite carriage returns inside values.
-        options |= {"multiLine": True, "lineSep": "\n"}
-    as_headed = spark.read.options(**options).csv(location, inferSchema=schema is None)
+        options |= {"multiLine": True, "lineSep": "\n", "pathGlobFilter": manifest.pattern}
+        # Spark tells an empty field from a quoted empty text only if null has a spelling of its own.
+        options["nullValue"] = uuid.uuid4().hex
+    as_headed = spark.read.options(**options).csv(path, inferSchema=schema is None)
     if schema is None:
         return as_headed
 
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     if missing := types.keys() - set(as_headed.columns):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    if not is_export:
-        present = (F.when(~as_headed[name].isin(*MISSING_TOKENS), as_headed[name]) for name in types)
-        return as_headed.select(*(text.cast(types[name]).alias(name) for name, text in zip(types, present)))
-    declared = StructType([StructField(name, types.get(name, StringType())) for name in as_headed.columns])
-    return spark.read.options(**options).csv(location, declared).select(*types)
+    if manifest:
+        declared = StructType([StructField(name, types.get(name, StringType())) for name in as_headed.columns])
+        as_headed = spark.read.options(**options).csv(path, declared)
+    fields = {name: as_headed[name] if manifest else _unless_missing(as_headed[name]) for name in types}
+    if not lenient:
+        return as_headed.select(*(field.cast(types[name]).alias(name) for name, field in fields.items()))
+    values = {name: field.try_cast(types[name]) for name, field in fields.items()}
+    unreadable = sum((fields[name].isNotNull() & value.isNull()).cast("int") for name, value in values.items())
+    return as_headed.select(*(value.alias(name) for name, value in values.items()), unreadable.alias("n_unreadable"))
+
+
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)

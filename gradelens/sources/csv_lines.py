@@ -18,6 +18,7 @@ from gradelens.functions.numeric import finite
 
 OK = "ok"
 SKIPPED = "skipped"
+BAD_NUMBER = "bad_number"
 # Field contents that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
@@ -27,27 +28,31 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _INTEGER = r"\A *+[+-]?[0-9]{1,18} *+\z"
 
 
-def parse_lines(lines: DataFrame, schema: str, key: str) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: str, key: str, all_returns: bool = False) -> DataFrame:
     """Add the schema's STRING, DOUBLE and BIGINT columns and a `status` to every line.
 
     The status is the first that applies of 'skipped' (the header or an empty line), 'bad_shape', 'bad_number',
-    'no_id' (the key is missing) and 'ok'. Only 'ok' lines have values.
+    'no_id' (the key is missing) and 'ok'. Only 'ok' lines have values. One carriage return at the end of a line is
+    ignored, or `all_returns` there.
     """
-    fields = StructType.fromDDL(schema)
-    texts = {field.name: F.col(f"_{field.name}") for field in fields}
-    typed = _with_texts(lines, [f"_{name}" for name in texts]).withColumns(
-        {field.name: _convert(texts[field.name], field.dataType) for field in fields}
-    )
-    unconverted = reduce(or_, (text.isNotNull() & F.col(name).isNull() for name, text in texts.items()))
-    status = (
-        F.when(_is_skipped(), SKIPPED)
-        .when(F.col("_fields").isNull(), "bad_shape")
-        .when(unconverted, "bad_number")
-        .when(F.col(key).isNull(), "no_id")
-        .otherwise(OK)
-    )
-    values = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in texts)
-    return typed.withColumn("status", status).select(*lines.columns, *values, "status")
+    names, line = StructType.fromDDL(schema).names, _line(all_returns)
+    status = _shape_fault(line).when(_has_unreadable(names), BAD_NUMBER).when(F.isnull(key), "no_id").otherwise(OK)
+    values = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in names)
+    return _typed(lines, line, schema).withColumn("status", status).select(*lines.columns, *values, "status")
+
+
+def salvage_lines(lines: DataFrame, schema: str, key: str) -> DataFrame:
+    """Like `parse_lines` with `all_returns`, except that a line with an unreadable value keeps its other values.
+
+    Such a value is null, and its text is in `<column>_unreadable`. The status is the first that applies of 'skipped',
+    'bad_shape', 'no_id', 'repeated_header' (the key holds its own name), 'bad_number' and 'ok'. Only the last two
+    mark usable lines.
+    """
+    names, line = StructType.fromDDL(schema).names, _line(all_returns=True)
+    unusable = _shape_fault(line).when(F.isnull(key), "no_id").when(F.col(f"_{key}") == key, "repeated_header")
+    status = unusable.when(_has_unreadable(names), BAD_NUMBER).otherwise(OK).alias("status")
+    unreadable = (F.when(F.isnull(name), F.col(f"_{name}")).alias(f"{name}_unreadable") for name in names)
+    return _typed(lines, line, schema).select(*lines.columns, *names, *unreadable, status)
 
 
 def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -57,7 +62,7 @@ def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     present is a finite number, else 'string'.
     """
     text = F.col("text")
-    fields = F.when(~_is_skipped(), _split(len(names)))
+    fields = F.when(~_is_skipped(_line()), _split(_line(), len(names)))
     cells = lines.select("file_id", F.posexplode(fields)).withColumn("text", _content(F.col("col")))
     inferred = (
         F.when(F.count_if(text.rlike(_INTEGER)) == F.count("*"), "bigint")
@@ -70,18 +75,27 @@ def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _line() -> Column:
+def _line(all_returns: bool = False) -> Column:
     text = F.col("line_text")
+    if all_returns:
+        return F.rtrim(text, F.lit("\r"))
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _is_skipped() -> Column:
-    return (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
+def _is_skipped(line: Column) -> Column:
+    return (F.col("line_no") == 1) | (line == "")
+
+
+def _shape_fault(line: Column) -> Column:
+    return F.when(_is_skipped(line), SKIPPED).when(F.isnull("_fields"), "bad_shape")
 
 
-def _split(width: int) -> Column:
+def _has_unreadable(names: Sequence[str]) -> Column:
+    return reduce(or_, (F.isnotnull(f"_{name}") & F.isnull(name) for name in names))
+
+
+def _split(line: Column, width: int) -> Column:
     """The line's raw fields, or null unless there are `width` of them, each bare or wholly quoted."""
-    line = _line()
     well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{width - 1}}}\z")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(well_formed, F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ",")))
@@ -94,9 +108,12 @@ def _content(field: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def _with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    split = lines.withColumn("_fields", _split(len(names)))
-    return split.withColumns({name: _content(F.get("_fields", index)) for index, name in enumerate(names)})
+def _typed(lines: DataFrame, line: Column, schema: str) -> DataFrame:
+    """Add the line's `_fields`, and for each column its text as `_<column>` and its value."""
+    fields = StructType.fromDDL(schema)
+    texts = {f"_{name}": _content(F.get("_fields", index)) for index, name in enumerate(fields.names)}
+    split = lines.withColumn("_fields", _split(line, len(fields))).withColumns(texts)
+    return split.withColumns({field.name: _convert(F.col(f"_{field.name}"), field.dataType) for field in fields})
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +23,35 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The length of each file in a folder whose name matches a glob pattern, by sorted name."""
+    system, location = _locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    named = ((status.getPath().getName(), status) for status in listed)
+    return dict(sorted((name, status.getLen()) for name, status in named if fnmatchcase(name, pattern)))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, in the form in which Arrow opens it on any machine. Hadoop's s3a is Arrow's s3."""
+    system, location = _locate(spark, path)
+    full = system.makeQualified(location).toUri()
+    return f"{full.getScheme().replace('s3a', 's3')}://{full.getAuthority() or ''}{quote(full.getPath())}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that this application made a name that is not taken yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)

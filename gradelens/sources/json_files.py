@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gradelens.sources import files
-from gradelens.sources.editions import Editions, resolve
+from gradelens.sources.exports import export, finished_export
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write to a new folder, with null fields present and the schema stored beside the documents."""
-    df.write.json(path, ignoreNullFields=False)
+    df.write.json(path, ignoreNullFields=False, compression="none")
     files.write_schema(df.sparkSession, path, df.schema)
 
 
 def export_json(df: DataFrame, folder: str) -> str:
-    """Publish the rows as the folder's current edition, in place of earlier documents, and return its path."""
-    with Editions(df.sparkSession, folder).publish() as path:
-        write_json(df, path)
-    return path
+    """Write the rows as the folder's parts, in place of earlier documents, and return the folder; see `exports`."""
+    return export(df, folder, write_json, "json")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -27,5 +25,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
     The schema is never inferred, because inference cannot tell the type of a null or of an empty list.
     """
-    location = resolve(spark, path)
-    return spark.read.schema(schema or files.read_schema(spark, location)).json(location, mode="FAILFAST")
+    manifest = finished_export(spark, path)
+    reader = spark.read.schema(schema or files.read_schema(spark, path))
+    return reader.json(path, mode="FAILFAST", pathGlobFilter=manifest and manifest.pattern)

@@ -36,6 +36,9 @@ class Report:
         schema = files.stored_schema(self.spark, path)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
+    def table_names(self) -> list[str]:
+        return [name for name in files.matching_names(self.spark, self.path, "[a-z]*") if name != "summary"]
+
     def write_summary(self, summary: DataFrame) -> None:
         write_json(summary, f"{self.path}/summary")
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradelens import pupils
@@ -44,11 +47,15 @@ def read_pupils(
 ) -> DataFrame:
     """A pupil table that has at least the columns of `schema`, from Parquet or from headed CSV.
 
-    CSV is parsed once and staged as Parquet, because an analysis makes several passes.
+    CSV is parsed once and staged as Parquet, because an analysis makes several passes. A number that cannot be read
+    counts as missing, and a warning says how many there were; `import_rosters` lists them.
     """
-    if file_format == "csv":
-        return stage(read_csv(spark, path, schema))
-    return require_columns(spark.read.format(file_format).load(path), schema)
+    if file_format != "csv":
+        return require_columns(spark.read.format(file_format).load(path), schema)
+    pupils = stage(read_csv(spark, path, schema, lenient=True))
+    if unreadable := pupils.agg(F.sum("n_unreadable")).first()[0]:
+        warnings.warn(f"{path}: {unreadable} unreadable value(s) count as missing", stacklevel=2)
+    return pupils.drop("n_unreadable")
 
 
 def require_columns(df: DataFrame, schema: str) -> DataFrame:

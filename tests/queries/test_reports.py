@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gradelens.pupils import MEASURES, PUPIL_COLUMNS
 from gradelens.pupils import PROFILE_NAMES
-from gradelens.queries import exchange_sql, orientation, profiles, reports, schools, schools_sql, trend_sql
+from gradelens.queries import orientation, profiles, reports, schools, schools_sql, trend_sql
 from tests.support import naive
 from tests.support.frames import assert_same_rows, only_row, records
 from tests.support.naive import Line, Logistic, rounded
@@ -119,8 +120,9 @@ def test_decision_chart_pupils(tables):
 
 
 def test_roster_study(tables):
-    found, lines = only_row(tables.run(reports.roster_study)), tables.sql(exchange_sql.CSV_SCAN).to_pandas()
-    pupils = lines.query("status == 'ok'")
+    found, uploads = only_row(tables.run(reports.roster_study)), tables.read("roster_lines").query("line_no > 1")
+    lines = [naive.uploaded_pupil(line) for text in uploads.line_text if (line := text.rstrip("\r"))]
+    pupils = pd.DataFrame(filter(None, lines), columns=PUPIL_COLUMNS).astype(dict.fromkeys(MEASURES, float))
     grades, complete = finite_values(pupils, "average_grade"), both_finite(pupils)
     known = complete.dropna(subset="major").assign(label=lambda rows: (rows.major == "scientific").astype(int))
     model_name, accuracy = found.pop("selected_model"), found.pop("accuracy")

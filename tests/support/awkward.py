@@ -154,6 +154,7 @@ def _roster_lines(random: np.random.Generator) -> list[tuple]:
     files = [
         [header, *odd_lines, odd_lines[0]],
         [f"\ufeff{header}\r", "1,10,90,7\r", '"2","10","-80",""\r'],
+        [header, "E1,3,4,scientific\r\r", "\r\r", 'E22,5,6,"x"\r\r', '"student_id",1,2,x', "E8,n/a,7,x"],
         [header],
         [header, "E1;2;3;x"],
         [header, "1,,999999999999999999,x", "2,NA,1000000000000000000,1"],

@@ -241,3 +241,25 @@ def greedy_leaves(points: np.ndarray, labels: np.ndarray, depth: int = 4) -> lis
 
 def impurity(leaves: list[np.ndarray]) -> float:
     return float(np.average([2 * leaf.var() for leaf in leaves], weights=[len(leaf) for leaf in leaves]))
+
+
+def uploaded_pupil(line: str) -> tuple | None:
+    """The id, grade, attendance and major in a line of CSV, or None if the line must be rejected."""
+    fields = []
+    for piece in line.split(","):
+        is_open = fields and fields[-1].count('"') % 2
+        fields.append(f"{fields.pop()},{piece}" if is_open else piece)
+    texts = []
+    for field in fields:
+        is_quoted = len(field) > 1 and field[0] == field[-1] == '"'
+        if '"' in (field[1:-1].replace('""', "") if is_quoted else field):
+            return None
+        text = field[1:-1].replace('""', '"') if is_quoted else field
+        texts.append(None if text in ("", "NA", "N/A", "NaN", "null") else text)
+    if len(texts) != 4 or not texts[0] or any(set(text or "") - set("0123456789+-.eE ") for text in texts[1:3]):
+        return None
+    try:
+        measures = [text and float(text) for text in texts[1:3]]
+    except ValueError:
+        return None
+    return None if {math.inf, -math.inf} & set(measures) else (texts[0], *measures, texts[3])
