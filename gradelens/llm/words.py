@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _CHUNK_BYTES = 4 * 2**20
+_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
+_TERM_FOLDS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 
 
 class Words(NamedTuple):
@@ -33,6 +36,30 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets - np.searchsorted(blanks, offsets))
 
 
+def split_terms(texts: pa.Array) -> Words:
+    """Like `split_words` with A-Z in lower case, where every ASCII character but letters and digits separates."""
+    folded, bounds = _folded(texts)
+    return split_words(pack_arrays(folded, bounds).view(pa.string()))
+
+
+def count_terms(texts: pa.Array) -> pa.Array:
+    """How many terms `split_terms` finds in each text, at a fraction of its cost."""
+
+    def count(chunk: pa.RecordBatch) -> np.ndarray:
+        folded, bounds = _folded(chunk["text"])
+        is_blank = folded == ord(" ")
+        follows_gap = np.append(True, is_blank)
+        follows_gap[bounds] = True
+        return np.diff(np.searchsorted(np.flatnonzero(follows_gap[:-1] & ~is_blank), bounds))
+
+    return pa.array(np.concatenate([count(chunk) for chunk in text_chunks([pa.record_batch({"text": texts})])]))
+
+
+def spellings(words: pa.StringArray) -> np.ndarray:
+    """The UTF-8 bytes of each word, as objects."""
+    return words.view(pa.binary()).to_numpy(zero_copy_only=False)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of `text` each, which bounds the memory their words take."""
     for batch in batches:
@@ -70,3 +97,10 @@ def unpack_arrays(packed: pa.Array, value_type: np.dtype) -> tuple[np.ndarray, n
     """The values of all arrays end to end, and the length of each."""
     lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // value_type.itemsize
     return np.frombuffer(b"".join(packed.to_pylist()), value_type), lengths
+
+
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, with A-Z in lower case and separators as spaces, and where each text starts."""
+    own = texts.cast(pa.binary()).fill_null(b"")
+    folded = b"".join(own.to_numpy(zero_copy_only=False)).translate(_TERM_FOLDS)
+    return np.frombuffer(folded, np.uint8), bounds_of(pc.binary_length(own).to_numpy())

@@ -32,6 +32,10 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").translate(_ASCII_LOWER)
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     rng = random.Random(seed)
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(words))
