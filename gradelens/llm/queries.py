@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.llm.documents import in_fold
+from gradelens.llm.importance import fit_importance, resample, with_importance
 from gradelens.llm.language_model import train_and_score
+from gradelens.llm.lexical_search import index_documents, rank_documents
 from gradelens.llm.licenses import scan_licenses
 from gradelens.llm.line_dedup import dedup_lines
 from gradelens.llm.mixing import Mix, plan_mix
 from gradelens.llm.near_dedup import NearCopies, near_duplicate_classes
 from gradelens.llm.neighbours import build_index, search
 from gradelens.llm.packing import cut_pieces, pack
+from gradelens.llm.pii import find_pii, learn_pii
+from gradelens.llm.pii_examples import planted_examples
+from gradelens.llm.pii_patterns import PATTERN_KINDS
 from gradelens.llm.quality import judge_quality, learn_quality_rules
 from gradelens.llm.tokenizing import word_bpe
 from gradelens.llm.toxicity import learn_toxicity, score_toxicity
@@ -97,5 +102,34 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, sf_dir)).drop("text", "spans")
 
 
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the ranks of the 5% that are drawn by it."""
+    docs = _texts(spark, sf_dir)
+    weighted = with_importance(docs, fit_importance(docs, read_table(spark, sf_dir, "benchmark")))
+    return resample(weighted.drop("text"), share=0.05).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a checksum of what the patterns find, and all spans."""
+    docs = _texts(spark, sf_dir)
+    found = find_pii(docs, learn_pii(planted_examples(docs)))
+    certain = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed("spans").alias("spans"))
+
+
+def lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25."""
+    items = read_table(spark, sf_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(index_documents(_texts(spark, sf_dir)), items, k=50).withColumnRenamed("query_id", "item_id")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
