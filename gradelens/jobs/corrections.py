@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,27 +55,34 @@ class PupilStore:
         """A hash of the column, below the number of buckets that the store was made with."""
         return F.pmod(F.hash(column), F.lit(int(files.read_text(self.spark, f"{self.folder}/_BUCKETS"))))
 
-    def apply(self, updates: DataFrame) -> DataFrame:
-        """Store the updates and quarantine those without a pupil or a time.
+    def apply(self, updates: DataFrame) -> None:
+        """Store the updates and quarantine those without a pupil or a time."""
+        winners = self._accept(updates)
+        self._append(winners, self.table.history().where(in_buckets_of(winners)))
 
-        Returns every `school_id` and `bucket` whose pupils they may have changed.
-        """
-        marked = updates.withColumn("reason", _fault())
-        self._rejected.upsert(marked.where(F.col("reason").isNotNull()).distinct())
+    def apply_and_total(self, updates: DataFrame, totals: Sequence[Column]) -> DataFrame:
+        """`apply`, and give partial `totals` of the current pupils for each `school_id` and `bucket` that it touched.
 
-        accepted = marked.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
-        latest = latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION)
-        winners = materialize(latest.withColumn(BUCKET, self.bucket_of(STUDENT_ID)))
-        stored = self.table.history().where(in_buckets_of(winners)).select(STUDENT_ID, SCHOOL_ID, BUCKET, "origin")
-        earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))
-        original = earlier.groupBy(STUDENT_ID).agg(F.bool_or(F.col("origin") != "inserted").alias("was_there"))
-        origin = F.when(F.col("was_there"), "updated").otherwise("inserted")
-        self.table.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))
-        return earlier.select(SCHOOL_ID, BUCKET).union(winners.select(SCHOOL_ID, BUCKET)).dropna().distinct()
-
-    def pupils(self, buckets: Column | None = None) -> DataFrame:
+        Such a pair has up to two rows, to be merged, or one of nulls if it has no pupils left. The stored table is
+        scanned once: that scan totals the pupils whom no update since the snapshot names, and sets the others aside.
+        """
+        winners, share = self._accept(updates), [SCHOOL_ID, BUCKET]
+        snapshot, changes = self.table.parts(in_buckets_of(winners))
+        named = materialize(changes.select(STUDENT_ID).union(winners.select(STUDENT_ID)).distinct())
+        marked = snapshot.join(broadcast_if_small(named.withColumn("_named", F.lit(True))), STUDENT_ID, "left")
+        set_aside = F.when(F.col("_named"), F.struct(*snapshot.columns)).alias("_row")
+        scanned = materialize(marked.where(F.col("_named") | _is_enrolled()).groupBy(*share, set_aside).agg(*totals))
+
+        history = scanned.where(F.isnotnull("_row")).select("_row.*").unionByName(changes)
+        touched = self._append(winners, history)
+        latest = latest_rows(history.drop("origin").unionByName(winners), [STUDENT_ID], _VERSION)
+        of_named = latest.where(_is_enrolled()).groupBy(*share).agg(*totals)
+        parts = scanned.where(F.isnull("_row")).drop("_row").unionByName(of_named)
+        return touched.join(parts, share, "left")
+
+    def pupils(self) -> DataFrame:
         """The current pupils, with an `origin` of 'kept', 'updated' or 'inserted' relative to the starting table."""
-        return self.table.read(buckets).where(~F.col("withdrawn").eqNullSafe(True)).select(*_COLUMNS, "origin")
+        return self.table.read().where(_is_enrolled()).select(*_COLUMNS, "origin")
 
     def rejected(self) -> DataFrame:
         """The quarantined updates, each once, with the `reason`."""
@@ -93,6 +101,23 @@ class PupilStore:
     def _rejected(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rejected", ["update_id"], ["sent_at"])
 
+    def _accept(self, updates: DataFrame) -> DataFrame:
+        """Quarantine the faulty updates, and return each pupil's latest among the others."""
+        marked = updates.withColumn("reason", _fault())
+        self._rejected.upsert(marked.where(F.col("reason").isNotNull()).distinct())
+        accepted = marked.where(F.col("reason").isNull()).select(*_COLUMNS, *_VERSION, "withdrawn")
+        latest = latest_rows(null_non_finite(accepted, MEASURES), [STUDENT_ID], _VERSION)
+        return materialize(latest.withColumn(BUCKET, self.bucket_of(STUDENT_ID)))
+
+    def _append(self, winners: DataFrame, history: DataFrame) -> DataFrame:
+        """Store updates, given rows that include their pupils' stored ones. Returns the schools and buckets touched."""
+        stored = history.select(STUDENT_ID, SCHOOL_ID, BUCKET, "origin")
+        earlier = materialize(stored.join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_semi"))
+        original = earlier.groupBy(STUDENT_ID).agg(F.bool_or(F.col("origin") != "inserted").alias("was_there"))
+        origin = F.when(F.col("was_there"), "updated").otherwise("inserted")
+        self.table.upsert(winners.join(original, STUDENT_ID, "left").withColumn("origin", origin).drop("was_there"))
+        return earlier.select(SCHOOL_ID, BUCKET).union(winners.select(SCHOOL_ID, BUCKET)).dropna().distinct()
+
 
 def in_buckets_of(rows: DataFrame, bucket: str = BUCKET) -> Column:
     """A filter for the buckets that occur in `rows`. They are spelled out, so that a scan skips the others."""
@@ -113,9 +138,13 @@ def with_updates(students: DataFrame, updates: DataFrame) -> DataFrame:
     accepted = updates.where(_fault().isNull()).select(*columns, *_VERSION, "withdrawn")
     winners = materialize(latest_rows(accepted, [STUDENT_ID], _VERSION))
     untouched = students.select(*columns).join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_anti")
-    enrolled = winners.where(~F.col("withdrawn").eqNullSafe(True)).select(*columns)
+    enrolled = winners.where(_is_enrolled()).select(*columns)
     return null_non_finite(untouched.unionByName(enrolled), MEASURES)
 
 
+def _is_enrolled() -> Column:
+    return ~F.col("withdrawn").eqNullSafe(True)
+
+
 def _fault() -> Column:
     return F.when(F.col(STUDENT_ID).isNull(), "no_student_id").when(F.col("changed_at").isNull(), "no_changed_at")

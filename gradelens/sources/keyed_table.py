@@ -50,7 +50,7 @@ class KeyedTable:
 
     def read(self, keys_where: Column | None = None) -> DataFrame:
         """The current row of every key, or of those that meet a condition. Only changed keys are aggregated."""
-        snapshot, changes = (part if keys_where is None else part.where(keys_where) for part in self._parts())
+        snapshot, changes = self.parts(keys_where)
         changed_keys = broadcast_if_small(changes.select(*self.keys))
         contested = combine(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
         unchanged = combine(snapshot, changed_keys, self.keys, "left_anti")
@@ -58,9 +58,18 @@ class KeyedTable:
 
     def history(self) -> DataFrame:
         """Every row stored since the last snapshot, replaced ones included."""
-        snapshot, changes = self._parts()
+        snapshot, changes = self.parts()
         return snapshot.unionByName(changes)
 
+    def parts(self, keys_where: Column | None = None) -> list[DataFrame]:
+        """The snapshot and the changes so far, of all keys or of those that meet a condition."""
+        path = self._current
+        reader = self.spark.read.schema(files.read_schema(self.spark, path))
+        snapshot = reader.parquet(f"{path}/snapshot")
+        has_changes = files.exists(self.spark, f"{path}/changes")
+        changes = reader.parquet(f"{path}/changes") if has_changes else snapshot.where(F.lit(False))
+        return [part if keys_where is None else part.where(keys_where) for part in (snapshot, changes)]
+
     def compact(self) -> str:
         """Fold the changes into a new snapshot, which makes reading cheap again, and return its folder."""
         return self.replace(self.read())
@@ -79,10 +88,3 @@ class KeyedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         return gathered.write.partitionBy(*self.partition_by)
-
-    def _parts(self) -> tuple[DataFrame, DataFrame]:
-        path = self._current
-        reader = self.spark.read.schema(files.read_schema(self.spark, path))
-        snapshot = reader.parquet(f"{path}/snapshot")
-        has_changes = files.exists(self.spark, f"{path}/changes")
-        return snapshot, reader.parquet(f"{path}/changes") if has_changes else snapshot.where(F.lit(False))

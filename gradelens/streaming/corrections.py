@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ def start_corrections(updates: DataFrame, students: DataFrame, home: StreamHome)
     """Keep a `PupilStore` in the job's folder up to date, starting from `students`.
 
     A minimum or maximum cannot be taken back from a running total. So totals are kept per school and bucket of
-    pupils; a batch recomputes those that it touches, from their buckets alone, and merges its schools' totals.
+    pupils; a batch recomputes those that it touches, in one scan of their buckets, and merges its schools' totals.
     Every step can be repeated safely after a failure.
     """
     by = [SCHOOL_ID]
@@ -36,9 +36,8 @@ def start_corrections(updates: DataFrame, students: DataFrame, home: StreamHome)
         figures.replace(stamped(_school_figures(totals.history()), BEFORE_START))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = materialize(placed(store.apply(batch)))
-        recomputed = _bucket_totals(store.pupils(in_buckets_of(touched)), store)
-        totals.upsert(stamped(touched.join(recomputed, _SHARE, "left"), batch_id))
+        touched = materialize(placed(_merged(store.apply_and_total(batch, _totals()), _SHARE)))
+        totals.upsert(stamped(touched, batch_id))
         schools = touched.select(*by).distinct()
         merged = _school_figures(totals.read(in_buckets_of(touched, _SCHOOL_BUCKET)))
         figures.upsert(stamped(merged.join(schools, by, "left_semi"), batch_id))
@@ -54,21 +53,26 @@ def read_school_figures(home: StreamHome) -> DataFrame:
 
 def _bucket_totals(pupils: DataFrame, store: PupilStore) -> DataFrame:
     enrolled = pupils.where(F.col(SCHOOL_ID).isNotNull())
-    return enrolled.groupBy(SCHOOL_ID, store.bucket_of(STUDENT_ID).alias(BUCKET)).agg(
+    return enrolled.groupBy(SCHOOL_ID, store.bucket_of(STUDENT_ID).alias(BUCKET)).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [
         F.count("*").alias("n_students"),
         F.count_if(F.col(MAJOR) == SCIENTIFIC).alias("n_scientific"),
         F.count(GRADE).alias("n_grades"),
         F.sum(GRADE).alias("grade_sum"),
         F.min(GRADE).alias("minimum"),
         F.max(GRADE).alias("maximum"),
-    )
+    ]
+
+
+def _merged(totals: DataFrame, by: list[str]) -> DataFrame:
+    """A bucket that has lost a school's last pupil has null totals, and so has a school with only such buckets."""
+    sums = (F.sum(name).alias(name) for name in ("n_students", "n_scientific", "n_grades", "grade_sum"))
+    return totals.groupBy(*by).agg(*sums, F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum"))
 
 
 def _school_figures(totals: DataFrame) -> DataFrame:
-    """A bucket that has lost a school's last pupil has null totals, and a school with only those null figures."""
-    return totals.groupBy(SCHOOL_ID).agg(
-        *(F.sum(name).alias(name) for name in ("n_students", "n_scientific", "n_grades")),
-        F.try_divide(F.sum("grade_sum"), F.sum("n_grades")).alias("mean"),
-        F.min("minimum").alias("minimum"),
-        F.max("maximum").alias("maximum"),
-    )
+    means = _merged(totals, [SCHOOL_ID]).withColumn("grade_sum", F.try_divide("grade_sum", "n_grades"))
+    return means.withColumnRenamed("grade_sum", "mean")

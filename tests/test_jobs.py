@@ -14,7 +14,7 @@ from gradelens import cli
 from gradelens.jobs import study
 from gradelens.jobs.classification import read_decision_grid
 from gradelens.jobs.clustering import run_clustering
-from gradelens.jobs.corrections import merge_updates
+from gradelens.jobs.corrections import PupilStore, merge_updates
 from gradelens.jobs.generation import generate_from_name, run_generation
 from gradelens.jobs.quality import check_students
 from gradelens.jobs.rosters import load_rosters
@@ -29,9 +29,10 @@ from gradelens.settings import Config, StudySettings, load_config
 from gradelens.sources.archived_reports import read_outliers
 from gradelens.sources.csv_files import read_csv
 from gradelens.sources.editions import Editions
+from gradelens.sources.keyed_table import KeyedTable
 from gradelens.sources.tables import read_table
 from tests.support import naive
-from tests.support.frames import assert_same_rows, frame, only_row, records
+from tests.support.frames import assert_same_rows, counting_reads, frame, only_row, records
 
 
 @pytest.fixture(scope="module")
@@ -258,6 +259,19 @@ def test_merging_updates_in_parts_and_again_gives_the_same_table(table, awkward,
     assert_same_rows(store.rejected().select("update_id"), unusable)
 
 
+def test_a_batch_is_applied_and_totalled_in_one_scan_of_the_stored_table(spark, table, awkward, tmp_path, monkeypatch):
+    store, updates = PupilStore(spark, str(tmp_path)), table("student_updates")
+    merge_updates(table("students"), updates.where("update_id % 2 = 0"), store.folder)
+    snapshot, changes = store.table.parts()
+    counted, reads = counting_reads(snapshot)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "parts", lambda *_: [counted, changes])
+        parts = store.apply_and_total(updates.where("update_id % 2 = 1"), [F.count("*").alias("count")])
+        found = parts.groupBy("school_id", "bucket").agg(F.sum("count").alias("count")).dropna().collect()
+    wanted = store.pupils().groupBy("school_id", store.bucket_of("student_id").alias("bucket")).count().collect()
+    assert found and set(found) <= set(wanted) and reads.value == len(awkward.students)
+
+
 class TestSettings:
     def test_the_example_file_states_the_defaults(self):
         assert load_config(Path(__file__).parents[1] / "settings.example.toml") == Config()

@@ -41,8 +41,8 @@ def test_an_export_is_plain_headed_csv_and_replaces_the_earlier_one(spark, tmp_p
     folder = str(tmp_path / "new" / "folder")
     export_csv(columns(spark, text=["old", "rows"]), folder)
     path = export_csv(columns(spark, text=['é, "b"\nc']), folder)
-    with next(Path(path).glob("*.csv")).open(encoding="utf-8", newline="") as file:
-        assert list(csv.reader(file)) == [["id", "text"], ["1", 'é, "b"\nc']]
+    parts = [part.read_text(encoding="utf-8").splitlines(keepends=True) for part in sorted(Path(path).glob("*.csv"))]
+    assert [list(csv.reader(lines)) for lines in parts] == [[["id", "text"], ["1", 'é, "b"\nc']], [["id", "text"]]]
     assert records(read_csv(spark, folder)) == [{"id": 1, "text": 'é, "b"\nc'}]
 
 
