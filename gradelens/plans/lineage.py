@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from gradelens.plans.keys import are_few
 from gradelens.sources import files
 
+_STAGED_PATHS: ContextVar[list[str]] = ContextVar("staged paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -50,9 +53,24 @@ def stage(df: DataFrame, compression: str = "snappy", partition_by: Sequence[str
     path = scratch_path(df.sparkSession, "staged")
     df.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     files.remove_at_exit(df.sparkSession, path)
+    _STAGED_PATHS.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_result(compute: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+    """`stage` what `compute` returns, and then remove the tables that it staged on the way."""
+    on_the_way: list[str] = []
+    outer = _STAGED_PATHS.set(on_the_way)
+    try:
+        result = compute()
+    finally:
+        _STAGED_PATHS.reset(outer)
+    staged = stage(result, compression)
+    for path in on_the_way:
+        files.remove(result.sparkSession, path)
+    return staged
+
+
 def keep(model: DataFrame, by: Sequence[str]) -> DataFrame:
     """Compute a table that has a few rows per `by` group now. If the groups `are_few`, it is held in memory."""
     if not are_few(by):
