@@ -24,8 +24,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10, ke
 
     Only hashes of lines are counted and joined; the texts are shuffled once, to meet the positions they lose.
     """
-    hashed = analysis_of_text(partial(_hash_lines, min_chars), "lines array<struct<position: int, digest: binary>>")
-    lines = store(docs.select(document_key().alias("key"), F.inline(hashed["lines"])))
+    lines = store(hashed_lines(docs, min_chars))
     doc_id = F.col("key.doc_id")
     shared = join_own_groups(
         lines,
@@ -38,6 +37,14 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10, ke
     return _without_lines(docs, dropped.groupBy("key").agg(F.collect_set("position").alias("dropped")))
 
 
+def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The `position` and `digest` of every line that is long enough to count, with its document's `key`."""
+    hashed = analysis_of_text(partial(_hash_lines, min_chars), "lines array<struct<position: int, digest: binary>>")
+    # In a single select, Spark would hash the whole text for the key once per line.
+    keyed = docs.select(document_key().alias("key"), hashed.alias("hashed"))
+    return keyed.select("key", F.inline("hashed.lines"))
+
+
 def _hash_lines(min_chars: int, text: bytes) -> tuple[list[tuple[int, bytes]]]:
     keys = enumerate(line.strip() for line in text.lower().split(b"\n"))
     return ([(at, xxh3_128_digest(key)) for at, key in keys if len(key.decode(errors="replace")) >= min_chars],)

@@ -4,7 +4,7 @@ import duckdb
 import pyarrow as pa
 
 from gradelens.llm import queries, queries_sql
-from gradelens.llm.line_dedup import dedup_lines
+from gradelens.llm.line_dedup import dedup_lines, hashed_lines
 from tests.llm.corpora import (
     CLASHING_NAMES,
     ascii_lower,
@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     sample_table,
     with_clashes,
 )
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, plan_of
 
 
 def brute_force(rows) -> list[dict]:
@@ -47,6 +47,14 @@ def test_the_threshold_counts_documents_and_not_lines(spark):
     assert sorted(row.text for row in cleaned.collect()) == ["", "in two", "in two", "in two\nin two"]
 
 
+def test_a_text_of_many_lines_is_hashed_once(spark):
+    rows = [(step, "\n".join(f"line number {line}" for line in range(0, 100_000, step))) for step in (1, 2)]
+    docs = documents(spark, rows).checkpoint()
+    before, _, after = plan_of(hashed_lines(docs, 10)).partition(") Generate")
+    assert "xxhash64" in before and "xxhash64" not in after and before.count(") ArrowEvalPython") == 1
+    assert_same_rows(dedup_lines(docs), brute_force(rows))
+
+
 def test_an_empty_table(spark):
     cleaned = dedup_lines(documents(spark, []))
     assert (cleaned.columns, cleaned.count()) == (["doc_id", "text", "n_lines", "n_dropped"], 0)
