@@ -11,6 +11,8 @@ import ahocorasick
 
 # Lower-case Cyrillic and Greek letters, and the Latin letter that each, or its capital, passes for.
 _HOMOGLYPHS = dict(zip("авеѕіјкмнорстухԁԛԝ", "abesijkmhopctyxdqw")) | dict(zip("αβεηικμνορτυχ", "abenikmvoptux"))
+# The Greek capitals that pass for another letter than their small forms do.
+_HOMOGLYPHS |= dict(zip("ΖΗΝΥ", "zhny"))
 # Digits and signs that stand in for letters.
 _DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 _SIGNS = str.maketrans({"!": "i", "$": "s", "@": "a"})
@@ -28,10 +30,10 @@ def folded_words(text: bytes) -> list[str]:
 
     Invisible characters are dropped and punctuation separates words. Accents stay, because they tell words apart.
     """
-    plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
+    plain = unicodedata.normalize("NFKC", text.decode(errors="replace"))
     if not plain.isascii():
         plain = _NOT_LATIN.sub(_fold_character, plain)
-    plain = _SIGNS_IN_WORDS.sub(lambda sign: sign[0].translate(_SIGNS), plain)
+    plain = _SIGNS_IN_WORDS.sub(lambda sign: sign[0].translate(_SIGNS), plain.lower())
     return plain.encode().translate(_ASCII_FOLDS).decode().split()
 
 
@@ -69,7 +71,9 @@ def _fold_character(match: re.Match[str]) -> str:
     character, category = match[0], unicodedata.category(match[0])
     if category == "Cf":
         return ""
-    return _HOMOGLYPHS.get(character, character) if category[0] in "LMN" else " "
+    if category[0] not in "LMN":
+        return " "
+    return _HOMOGLYPHS.get(character) or _HOMOGLYPHS.get(character.lower(), character)
 
 
 def _pattern(term: str) -> str:

@@ -84,11 +84,10 @@ def learn_toxicity(
     given_terms: Mapping[str, float] = GIVEN_TERMS,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = 50_000,
-    max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Extend the given terms by the words and stems that mark documents whose `toxic` is 1, and calibrate the score.
 
-    At most `max_examples` labelled documents are used, and the `max_terms` weightiest terms are learned. Without
+    At most `max_examples` labelled documents are used, and every term that they give a weight is learned. Without
     examples of both kinds the result has the given terms and the default calibration.
     """
     given = {spelling: weight for term, weight in given_terms.items() for spelling in (term.replace("l", "1"), term)}
@@ -105,7 +104,7 @@ def learn_toxicity(
         _weight(toxic, F.greatest(clean - 1, F.lit(0)), chance).alias("less_one_clean"),
         _weight(toxic - 1, clean, chance).alias("less_one_toxic"),
     )
-    learned = weighted.where("less_one_clean > 0").orderBy(F.desc("weight"), "term").limit(max_terms).collect()
+    learned = weighted.where("less_one_clean > 0").collect()
 
     def weights(column: str) -> dict[str, float]:
         return given | {row.term: max(row[column], given.get(row.term, 0.0)) for row in learned}

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
+from fnmatch import fnmatchcase
 
 import pandas as pd
 import pytest
 
 from gradelens.llm import queries
 from gradelens.llm.lexicon import Lexicon, folded_words
-from gradelens.llm.toxicity import EXCEPTIONS, GIVEN_TERMS, learn_toxicity, score_toxicity
+from gradelens.llm.toxicity import EXCEPTIONS, GIVEN_TERMS, ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_table, with_clashes
-from tests.support.frames import frame
+from tests.support.frames import assert_same_rows, frame
 
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -22,6 +25,7 @@ LABELS = "doc_id BIGINT, toxic INT"
         ("You IDIOT!! Idiots.", ["idiot*", "idiot*"]),
         ("1d10t, id!ot, $tupid, 5tup1d$$$", ["idiot*", "idiot*", "stupid", "stupid"]),
         ("mоrοn “ｓｃｕｍ” sc\u200bum", ["moron*", "scum", "scum"]),
+        ("MORO\u039d UGL\u03a5 TRAS\u0397 S\u0421U\u041c", ["moron*", "ugly", "trash", "scum"]),
         ("go\nto   HELL", ["go to hell"]),
         ("oxymoron scumble Scunthorpe go to hello", []),
         ("the trash can, soap scum and an idiot-proof garbage collector", []),
@@ -55,6 +59,42 @@ def test_terms_of_another_language_are_learned_from_labels(spark):
     assert [row.doc_id for row in scored if row.predicted] == list(range(400, 700, 8))
 
 
+def test_scores_equal_those_of_a_plain_search_for_every_term(spark):
+    def places(words: list[str], term: str) -> list[range]:
+        *head, last = term.split()
+        return [
+            range(end - len(head), end + 1)
+            for end, word in enumerate(words)
+            if end >= len(head) and words[end - len(head) : end] == head and fnmatchcase(word, last)
+        ]
+
+    def score(words: list[str]) -> float:
+        excused, weights = [set(span) for phrase in EXCEPTIONS for span in places(words, phrase)], {}
+        for term, weight in GIVEN_TERMS.items():
+            for span in places(words, term):
+                if not any(set(span) <= phrase for phrase in excused):
+                    weights[span.start] = max(weight, weights.get(span.start, 0))
+        return 1 / (1 + math.exp(5 - 10 * math.log1p(100 * sum(weights.values()) / (len(words) + 200))))
+
+    rng = random.Random(1)
+    pieces = [*GIVEN_TERMS, *EXCEPTIONS, *"can proof go to hello oxymoron shut".split(), *["and so on"] * 30]
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(12))).replace("*", rng.choice(["", "s"])) for _ in range(300)]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), ToxicityModel(Lexicon(GIVEN_TERMS, EXCEPTIONS)))
+    assert [row.score for row in scored.collect()] == pytest.approx([score(text.split()) for text in texts])
+
+
+def test_held_out_labels_have_no_effect_on_any_score(spark, tmp_path):
+    held_out = {number: zlib.crc32(str(number).encode()) % 3 == 1 for number in range(200)}
+    docs, results = documents(spark, [(n, prose(n, 40) + " grolk" * (n % 5 == 0)) for n in held_out]), []
+    for flipped in (False, True):
+        labels = [(number, int((number % 5 == 0) ^ (flipped and apart))) for number, apart in held_out.items()]
+        docs.write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        frame(spark, LABELS, labels).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        results.append(queries.toxicity_scores(spark, f"{tmp_path}/{flipped}"))
+    assert_same_rows(*results, tolerance=0)
+    assert dict(results[0].select("doc_id", "held_out").collect()) == held_out
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert score_toxicity(docs, learn_toxicity(docs, frame(spark, LABELS, [(1, 1)]))).count() == 0
