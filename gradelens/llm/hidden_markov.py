@@ -2,6 +2,9 @@
 
 Sequences lie end to end in `symbols`. Sorted longest first, those still running at any step are a prefix, so each
 step is one matrix product. Every step is rescaled to sum 1, so nothing underflows however long a sequence is.
+
+A very long sequence is cut into windows that run side by side. Products of the windows' transfer matrices carry the
+forward and backward vectors across the cuts, so the results are those of the whole sequence.
 """
 
 from __future__ import annotations
@@ -11,7 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gradelens.llm.words import bounds_of, cut_evenly, even_chunks
+
+WINDOW = 512
+
 _SMOOTHING = 0.1
+# Transfer matrices cost more per token than vectors do, so a sequence of up to this many windows is not cut.
+_UNCUT_WINDOWS = 16
+_TOKENS_AT_ONCE = 2**19
+_MATRICES_AT_ONCE = 128
+_STEPS_PER_RESCALING = 8
 
 
 class Parameters(NamedTuple):
@@ -22,6 +34,22 @@ class Parameters(NamedTuple):
     emissions: np.ndarray
 
 
+class _Windows(NamedTuple):
+    """Each window's `sequence`, its place in the symbols, and what lies on either side of it, as a column of states.
+
+    `entering` is the distribution of its first state given all symbols before. `following` is in proportion to the
+    probability of all symbols after, given the state that follows its last.
+    """
+
+    sequence: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entering: np.ndarray
+    following: np.ndarray
+
+
 def first_guess(frequencies: np.ndarray, states: int, seed: int) -> Parameters:
     """States that tend to persist, and whose emissions are random variations of the symbols' frequencies."""
     noise = np.random.default_rng(seed).lognormal(sigma=1.0, size=(states, len(frequencies)))
@@ -34,49 +62,100 @@ def reestimate(counts: Parameters, frequencies: np.ndarray) -> Parameters:
     return Parameters(*(_shares(table + prior) for table, prior in zip(counts, priors)))
 
 
-def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The exact log-probability of each sequence, summed over all paths of states."""
-    order, starts, running = _schedule(lengths)
     totals = np.zeros(len(lengths))
-    for _, _, scale in _forward(model, symbols, starts, running):
-        totals[: len(scale)] += np.log10(scale)
-    return totals[np.argsort(order)]
+    for windows in _windows(model, symbols, lengths, window):
+        own = np.zeros(len(windows.starts))
+        for _, _, scale in _forward(model, symbols, windows):
+            own[: len(scale)] += np.log10(scale)
+        np.add.at(totals, windows.sequence, own)
+    return totals
 
 
-def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> Parameters:
+def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> Parameters:
     """How often each start, transition and emission is expected to be used: the E-step of Baum-Welch."""
-    _, starts, running = _schedule(lengths)
-    steps = list(_forward(model, symbols, starts, running))
+    counts = Parameters(*map(np.zeros_like, model))
+    for windows in _windows(model, symbols, lengths, window):
+        for table, own in zip(counts, _window_counts(model, symbols, windows)):
+            table += own
+    return counts
+
+
+def _window_counts(model: Parameters, symbols: np.ndarray, windows: _Windows) -> Parameters:
+    steps = list(_forward(model, symbols, windows))
     pairs = np.zeros_like(model.transitions)
     ahead = np.empty((len(model.initial), 0))
     for seen, belief, scale in reversed(steps):
         going_on = ahead.shape[1]
         pairs += belief[:, :going_on] @ ahead.T
+        if going_on < len(seen):
+            ending = slice(going_on, len(seen))
+            following = windows.following[:, ending]
+            following = following / (belief[:, ending] * (model.transitions @ following)).sum(axis=0)
+            pairs += (belief[:, ending] * ~windows.is_last[ending]) @ following.T
+            ahead = np.hstack([ahead, following])
         backward = model.transitions @ ahead
         # From here on `belief` also accounts for what follows.
-        belief[:, :going_on] *= backward
-        ahead = model.emissions.take(seen, axis=1) * (1 / scale)
-        ahead[:, :going_on] *= backward
+        belief *= backward
+        ahead = model.emissions.take(seen, axis=1)
+        ahead *= backward
+        ahead *= 1 / scale
 
     seen, beliefs, _ = zip(*steps)
     all_seen, n_symbols = np.concatenate(seen).astype(np.intp), model.emissions.shape[1]
     emissions = np.stack([np.bincount(all_seen, of_state, n_symbols) for of_state in np.hstack(beliefs)])
-    return Parameters(beliefs[0].sum(axis=1), pairs * model.transitions, emissions)
-
-
-def _schedule(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sequences longest first, where they start, and how many are running at each step."""
-    order = np.argsort(-lengths, kind="stable")
-    return order, (np.cumsum(lengths) - lengths)[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return Parameters(beliefs[0] @ windows.is_first, pairs * model.transitions, emissions)
+
+
+def _windows(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int) -> Iterator[_Windows]:
+    """All windows, longest first, in groups whose tokens fit in memory."""
+    sequence, number, sizes = cut_evenly(lengths, window)
+    is_cut = (lengths > _UNCUT_WINDOWS * window)[sequence]
+    kept = is_cut | (number == 0)
+    sizes, sequence, is_first = np.where(is_cut, sizes, lengths[sequence])[kept], sequence[kept], number[kept] == 0
+    starts, is_last, cut = bounds_of(sizes)[:-1], np.roll(is_first, -1), np.flatnonzero(is_cut[kept])
+
+    entering, following = np.tile(model.initial, (len(sizes), 1)), np.ones((len(sizes), len(model.initial)))
+    transfers = dict(zip(cut, _transfer_matrices(model, symbols, starts[cut], sizes[cut])))
+    for own in cut[~is_first[cut]]:
+        entering[own] = _shares(entering[own - 1] @ transfers[own - 1])
+    for own in cut[~is_last[cut]][::-1]:
+        following[own] = _shares(transfers[own + 1] @ following[own + 1])
+
+    order, fields = np.argsort(-sizes, kind="stable"), (sequence, starts, sizes, is_first, is_last, entering, following)
+    for group in even_chunks(sizes[order], _TOKENS_AT_ONCE):
+        yield _Windows(*(field[order[group]].T for field in fields))
+
+
+def _transfer_matrices(model: Parameters, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each window, up to a factor: the probability of its symbols and of each next state, given each first one."""
+    states, order = len(model.initial), np.argsort(-lengths, kind="stable")
+    matrices = np.empty((len(starts), states, states))
+    for first in range(0, len(order), _MATRICES_AT_ONCE):
+        group = order[first : first + _MATRICES_AT_ONCE]
+        products = np.tile(np.eye(states), (len(group), 1, 1))
+        for step, count in enumerate(_running(lengths[group])):
+            emitted = products[:count] * model.emissions.T[symbols[starts[group[:count]] + step], None]
+            np.matmul(emitted.reshape(-1, states), model.transitions, out=products[:count].reshape(-1, states))
+            if step % _STEPS_PER_RESCALING == 0:
+                products *= 1 / products.sum(axis=(1, 2), keepdims=True)
+        matrices[group] = products
+    return matrices
+
+
+def _running(lengths: np.ndarray) -> list[int]:
+    """How many windows are running at each step."""
+    return (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
 
 
 def _forward(
-    model: Parameters, symbols: np.ndarray, starts: np.ndarray, running: np.ndarray
+    model: Parameters, symbols: np.ndarray, windows: _Windows
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """At each step: the symbols, the states' probabilities given all so far, and the symbols' given those before."""
-    expected = model.initial[:, None]
-    for step, count in enumerate(running):
-        seen = symbols[starts[:count] + step]
+    expected = windows.entering
+    for step, count in enumerate(_running(windows.lengths)):
+        seen = symbols[windows.starts[:count] + step]
         belief = model.emissions.take(seen, axis=1)
         belief *= expected[:, :count]
         scale = belief.sum(axis=0)

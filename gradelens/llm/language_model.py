@@ -13,17 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradelens.llm.hidden_markov import Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
+from gradelens.llm.hidden_markov import WINDOW, Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
 from gradelens.llm.plans import releasing_shuffles
 from gradelens.llm.vocabulary import PSEUDO_COUNT, SYMBOL_TYPE, Vocabulary, count_words, encode, settle_rare
-from gradelens.llm.words import bounds_of, cut_evenly, even_chunks, unpack_arrays
-
-_TOKENS_PER_CHUNK = 2**18
+from gradelens.llm.words import unpack_arrays
 
 
 @dataclass(frozen=True)
 class Training:
-    """Every iteration is a pass over all training tokens, in windows of at most `window` tokens to bound memory.
+    """Every iteration is a pass over all training texts, each as a whole; `window` affects only memory and speed.
 
     The `word_symbols` most frequent words have emissions of their own. The counts of at most `words_in_memory`
     words are broadcast, and those of the others are joined.
@@ -31,7 +29,7 @@ class Training:
 
     states: int = 16
     iterations: int = 5
-    window: int = 512
+    window: int = WINDOW
     word_symbols: int = 2**14
     words_in_memory: int = 2**19
     seed: int = 0
@@ -85,12 +83,7 @@ def _task_counts(parameters: Parameters, window: int, batches: Iterator[pa.Recor
     """Per state, the counts of each event: starting, then moving to each state, then emitting each symbol."""
     counts = np.zeros_like(np.column_stack(parameters))
     for batch in batches:
-        symbols, lengths = unpack_arrays(batch["symbols"], SYMBOL_TYPE)
-        _, _, windows = cut_evenly(lengths, window)
-        bounds = bounds_of(windows)
-        for chunk in even_chunks(windows, _TOKENS_PER_CHUNK):
-            in_chunk = symbols[bounds[chunk.start] : bounds[chunk.stop]]
-            counts += np.column_stack(expected_counts(parameters, in_chunk, windows[chunk]))
+        counts += np.column_stack(expected_counts(parameters, *unpack_arrays(batch["symbols"], SYMBOL_TYPE), window))
     events = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"event": events} | {f"state_{state}": row[events] for state, row in enumerate(counts)})
 

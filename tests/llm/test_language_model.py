@@ -10,11 +10,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradelens.llm import queries
+from gradelens.llm import hidden_markov, queries
 from gradelens.llm.documents import in_fold
 from gradelens.llm.hidden_markov import Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
 from gradelens.llm.language_model import Training, score_texts, train_and_score
-from tests.llm.corpora import ascii_lower, documents, odd_rows, sample_folder, sample_rows, with_clashes, words_of
+from gradelens.llm.vocabulary import END, SPELLING_CLASSES
+from tests.llm.corpora import (
+    ascii_lower,
+    documents,
+    odd_rows,
+    prose,
+    sample_folder,
+    sample_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support.frames import assert_same_rows, only_row, records
 
 SEQUENCES = [[0, 3], [2], [1, 1, 0, 3, 2], [3, 0, 0]]
@@ -63,6 +73,61 @@ def test_the_recursions_equal_sums_over_all_paths():
         assert found == pytest.approx(table)
 
 
+def plain_baum_welch(model: Parameters, sequences) -> tuple[list[float], Parameters]:
+    """Each whole sequence's log10 probability, and the expected counts, token by token."""
+    likelihoods, counts = [], Parameters(*map(np.zeros_like, model))
+    for sequence in sequences:
+        emitted, forward, scales = model.emissions.T[sequence], [], []
+        for own in emitted:
+            joint = own * (forward[-1] @ model.transitions if forward else model.initial)
+            scales.append(joint.sum())
+            forward.append(joint / joint.sum())
+        backward = np.ones(len(model.initial))
+        for step in reversed(range(len(sequence))):
+            counts.emissions[:, sequence[step]] += forward[step] * backward
+            if step:
+                moves = model.transitions * emitted[step] * backward / scales[step]
+                counts.transitions[:] += forward[step - 1][:, None] * moves
+                backward = moves.sum(axis=1)
+        counts.initial[:] += forward[0] * backward
+        likelihoods.append(np.log10(scales).sum())
+    return likelihoods, counts
+
+
+@pytest.mark.parametrize("window", [1, 3, 40, 512])
+def test_any_window_gives_the_counts_of_the_whole_sequences(window, monkeypatch):
+    monkeypatch.setattr("gradelens.llm.hidden_markov._TOKENS_AT_ONCE", 300)
+    rng, lengths = np.random.default_rng(1), np.array([700, 1, 49, 1203, 16, 17])
+    model = Parameters(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 50, 3))
+    sequences = [rng.integers(50, size=length) for length in lengths]
+    likelihoods, counts = plain_baum_welch(model, sequences)
+    assert log10_likelihoods(model, np.concatenate(sequences), lengths, window) == pytest.approx(likelihoods, rel=1e-12)
+    for found, table in zip(expected_counts(model, np.concatenate(sequences), lengths, window), counts):
+        assert found == pytest.approx(table, rel=1e-10)
+
+
+def test_training_on_spark_equals_plain_baum_welch_on_whole_texts(spark):
+    rows = [(number, prose(number, words, vocabulary=30)) for number, words in enumerate([0, 5, 90, 400, 33])]
+    model, scores = train_and_score(documents(spark, rows).repartition(3), F.lit(False), Training(3, 2, window=4))
+    symbols = {word: own for own, word in enumerate(model.vocabulary.frequent["word"].to_pylist(), SPELLING_CLASSES)}
+    sequences = [[symbols[word] for word in (*words_of(text), END)] for _, text in rows]
+    frequencies = model.vocabulary.symbol_mass / model.vocabulary.symbol_mass.sum()
+    wanted = first_guess(frequencies, 3, seed=0)
+    for _ in range(2):
+        wanted = reestimate(plain_baum_welch(wanted, sequences)[1], frequencies)
+    assert all(np.allclose(found, table, rtol=1e-9, atol=0) for found, table in zip(model.parameters, wanted))
+    assert list(scores.toPandas().sort_values("doc_id").score) == pytest.approx(plain_baum_welch(wanted, sequences)[0])
+
+
+def test_half_a_million_tokens_in_one_text_need_no_step_each():
+    frequencies, symbols = np.arange(1, 9) / 36, np.random.default_rng(2).integers(8, size=500_000)
+    memoryless = first_guess(frequencies, 16, seed=0)._replace(emissions=np.tile(frequencies, (16, 1)))
+    [windows] = hidden_markov._windows(memoryless, symbols, np.array([500_000]), 512)
+    assert windows.lengths.max() == 512
+    [found] = log10_likelihoods(memoryless, symbols, np.array([500_000]))
+    assert found == pytest.approx(np.log10(frequencies[symbols]).sum())
+
+
 def test_every_iteration_makes_the_training_data_likelier():
     rng, frequencies, lengths = np.random.default_rng(0), np.full(8, 1 / 8), np.full(40, 100)
     symbols = np.concatenate([rng.integers(4, size=100) + 4 * (number % 2) for number in range(40)])
