@@ -1,6 +1,7 @@
-"""The codebooks of an inverted multi-index, and its order of search (Babenko and Lempitsky, 2012).
+"""The cells of an inverted multi-index for inner products, and its order of search (Babenko and Lempitsky, 2012).
 
-Each half of a vector is quantised on its own, so two codebooks of K centroids give K * K cells.
+Each half of a vector's direction is quantised on its own, so two codebooks of K centroids give K * K cells. A long
+vector can win without pointing the query's way, so vectors of similar length form a band with cells of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 _LLOYD_ITERATIONS = 12
-_TRIAL_QUERIES = 200
+_POINTS_AT_ONCE = 4096
+# A cell is given credit for this many standard deviations of what quantising hides from an inner product.
+_OPTIMISM = 3
 
 
 class Codebooks(NamedTuple):
@@ -22,61 +25,68 @@ class Codebooks(NamedTuple):
     def halves(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.split(vectors, [self.first.shape[1]], axis=-1)
 
-    def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The nearest centroid of each vector's first half, and of its second."""
-        return tuple(_nearest(half, centroids) for half, centroids in zip(self.halves(vectors), self))
+    def quantise(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest centroid of each direction's first half and of its second, and the mean squared error left."""
+        first, second = (_nearest(half, centroids) for half, centroids in zip(self.halves(directions), self))
+        return first, second, np.square(directions - np.hstack([self.first[first], self.second[second]])).mean(axis=1)
 
-    def distances(self, query: np.ndarray) -> tuple[np.ndarray, ...]:
-        """From each half of a query to that half's centroids: the inner product, negated so that less is nearer."""
-        return tuple(-(centroids @ half) for half, centroids in zip(self.halves(query), self))
 
+class Bands(NamedTuple):
+    """Each band's greatest length, relative to that of all, and the root mean square error of its directions."""
 
-def fit_codebooks(sample: np.ndarray, centroids: int) -> Codebooks:
+    lengths: np.ndarray
+    errors: np.ndarray
+
+
+def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The binary logarithm of each vector's length, and its direction. No vector may be zero."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True, initial=np.finfo(float).smallest_subnormal)
+    lengths = np.maximum(np.linalg.norm(vectors / largest, axis=1, keepdims=True), 1)
+    return (np.log2(largest) + np.log2(lengths)).ravel(), vectors / largest / lengths
+
+
+def fit_codebooks(directions: np.ndarray, centroids: int) -> Codebooks:
     """K-means on each half of a sample in random order, started from its first distinct rows."""
-    return Codebooks(*(_kmeans(half, centroids) for half in np.array_split(sample, 2, axis=1)))
+    return Codebooks(*(_kmeans(half, centroids) for half in np.array_split(directions, 2, axis=1)))
 
 
-def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All cells (i, j) by ascending `first[i] + second[j]`, from a heap that holds only the frontier."""
-    rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
-    down, across = first[rows].tolist(), second[columns].tolist()
-    frontier = [(down[0] + across[0], 0, 0)]
-    while frontier:
-        _, row, column = heapq.heappop(frontier)
-        yield rows[row], columns[column]
-        if column + 1 < len(columns):
-            heapq.heappush(frontier, (down[row] + across[column + 1], row, column + 1))
-        if column == 0 and row + 1 < len(rows):
-            heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
+def half_distances(codebooks: Codebooks, bands: Bands, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each half, by band and centroid: its part of a hopeful inner product, negated so that less is nearer."""
+    first, second = (centroids @ half for half, centroids in zip(codebooks.halves(direction), codebooks))
+    return -bands.lengths[:, None] * (first + _OPTIMISM * bands.errors[:, None]), -bands.lengths[:, None] * second
 
 
-def share_to_search(codebooks: Codebooks, sample: np.ndarray, k: int, recall: float) -> float:
-    """The share of the entries that must be visited to meet `recall` of the true neighbours, measured on the sample.
+def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All cells by ascending `first[band, i] + second[band, j]`, from a heap that holds only the bands' frontiers.
 
-    In a larger table the k nearest are nearer still and are met sooner, so this errs on the safe side.
+    A cell is given as (band * K + i, j). With a single band the distances may be flat.
     """
-    if len(sample) <= k + 1:
-        return 1.0
-    first_codes, second_codes = codebooks.cells(sample)
-    visited = []
-    for own, query in enumerate(sample[:_TRIAL_QUERIES]):
-        scores = sample @ query
-        scores[own] = -np.inf
-        first, second = codebooks.distances(query)
-        distances = first[first_codes] + second[second_codes]
-        visited.append(np.searchsorted(np.sort(distances), distances[np.argpartition(-scores, k)[:k]]) + 1)
-    return float(np.quantile(visited, recall, method="higher")) / len(sample)
+    first, second = np.atleast_2d(first, second)
+    rows, columns = (np.argsort(half, kind="stable").tolist() for half in (first, second))
+    down, across = (np.sort(half).tolist() for half in (first, second))
+    n_rows, n_columns = first.shape[1], second.shape[1]
+    frontier = sorted((down[band][0] + across[band][0], band, 0, 0) for band in range(len(rows)))
+    while frontier:
+        _, band, row, column = heapq.heappop(frontier)
+        yield band * n_rows + rows[band][row], columns[band][column]
+        if column + 1 < n_columns:
+            heapq.heappush(frontier, (down[band][row] + across[band][column + 1], band, row, column + 1))
+        if column == 0 and row + 1 < n_rows:
+            heapq.heappush(frontier, (down[band][row + 1] + across[band][0], band, row + 1, 0))
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     distinct = {point.tobytes(): row for row, point in enumerate(points)}
     centroids = points[list(distinct.values())[:count]]
     for _ in range(_LLOYD_ITERATIONS):
-        members = _nearest(points, centroids) == np.arange(len(centroids))[:, None]
-        sizes = members.sum(axis=1, keepdims=True)
-        centroids = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centroids)
+        nearest = _nearest(points, centroids)
+        sizes = np.bincount(nearest, minlength=len(centroids))
+        for coordinates, values in zip(centroids.T, points.T):
+            np.divide(np.bincount(nearest, values, len(sizes)), sizes, out=coordinates, where=sizes > 0)
     return centroids
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return (np.square(centroids).sum(axis=1) - 2 * points @ centroids.T).argmin(axis=1).astype(np.int32)
+    blocks = np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
+    half_squares = np.square(centroids).sum(axis=1) / 2
+    return np.concatenate([(block @ centroids.T - half_squares).argmax(axis=1) for block in blocks], dtype=np.int32)

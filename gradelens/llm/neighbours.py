@@ -1,7 +1,7 @@
 """Approximate search for the vectors with the largest inner product, through an inverted multi-index.
 
-Tables have `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null, zero, holds a
-null or non-finite component, or is not of the most common length.
+Tables have `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null, zero or holds a
+null or non-finite component.
 """
 
 from __future__ import annotations
@@ -15,26 +15,31 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.llm.multi_index import Codebooks, cells_by_distance, fit_codebooks, share_to_search
+from gradelens.llm.multi_index import Bands, Codebooks, cells_by_distance, fit_codebooks, half_distances, polar
 from gradelens.llm.plans import lowest_tickets, store
 from gradelens.llm.words import bounds_of
 from gradelens.plans.limits import task_count
 
 _SCORES_AT_ONCE = 2**21
 _PROBES_AT_ONCE = 256
+_TRIAL_QUERIES = 256
+_ENTRIES_PER_CELL, _LEAST_CENTROIDS, _MOST_CENTROIDS = 16, 64, 512
+_LEVELS_PER_OCTAVE, _MOST_BANDS = 4, 16
 
 
 @dataclass(frozen=True)
 class Index:
     """`entries` holds every usable row with the `first` and `second` code of its cell; `cell_sizes` counts them.
 
-    A search visits cells until they hold `search_share` of all entries. With a share of 1 it is exact.
+    Each band has its own range of first codes. A search visits cells until they hold `search_share` of all entries.
+    With a share of 1 it is exact.
     """
 
     codebooks: Codebooks
+    bands: Bands
     entries: DataFrame
     cell_sizes: np.ndarray
     search_share: float
@@ -45,38 +50,56 @@ class Index:
 
 
 def build_index(
-    vectors: DataFrame, k: int, recall: float = 0.97, centroids: int = 64, sample_rows: int = 16_384
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.97,
+    centroids: int | None = None,
+    sample_rows: int = 16_384,
+    dimension: int | None = None,
 ) -> Index:
     """Index every row, for searches that find about `recall` of the `k` nearest.
 
-    At most `sample_rows` distinct rows, chosen by hash, are collected to fit `centroids` centroids for each half and
-    to measure against brute force how far a search must go.
+    At most `sample_rows` distinct rows, chosen by hash, are collected to fit the `centroids` of each half, whose number
+    grows with the table unless it is given. Some of those rows are then searched for by brute force among all entries,
+    which shows how far a search must go. Vectors of different lengths raise ValueError, unless `dimension` says which
+    of them to index.
     """
-    usable, ticket = _usable(vectors), F.xxhash64("vec_id", "embedding")
-    counts = F.count("*").alias("count"), F.approx_count_distinct(ticket)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).agg(*counts)
-    dimension, _, n_distinct = lengths.orderBy(F.desc("count"), "length").first() or (0, 0, 0)
-    rows = usable.where(F.size("embedding") == dimension)
-    drawn = lowest_tickets(rows, ticket, sample_rows, n_distinct).toArrow()["embedding"]
-    sample = _matrix(drawn.combine_chunks()) if dimension else np.zeros((1, 0))
-    codebooks = fit_codebooks(sample, centroids)
-
-    @F.arrow_udf("first int, second int")
-    def cell(embeddings: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(codebooks.cells(_matrix(embeddings)), ["first", "second"])
-
-    entries = store(rows.withColumn("cell", cell("embedding")).select("vec_id", "embedding", "cell.*"))
+    rows, ticket, length = _usable(vectors), F.xxhash64("vec_id", "embedding"), F.size("embedding")
+    rows = rows if dimension is None else rows.where(length == dimension)
+    shortest, longest, n_distinct = rows.agg(F.min(length), F.max(length), F.approx_count_distinct(ticket)).first()
+    if shortest != longest:
+        raise ValueError(f"the vectors have from {shortest} to {longest} components; choose a dimension")
+    sample = lowest_tickets(rows, ticket, sample_rows, n_distinct).toArrow()
+    _, directions = polar(_matrix(sample["embedding"].combine_chunks()) if longest else np.zeros((1, 0)))
+    by_size = np.clip(math.isqrt(n_distinct // _ENTRIES_PER_CELL), _LEAST_CENTROIDS, _MOST_CENTROIDS)
+    codebooks = fit_codebooks(directions, centroids or by_size)
+
+    @F.arrow_udf("octaves double, first int, second int, error double")
+    def quantise(embeddings: pa.Array) -> pa.Array:
+        octaves, own_directions = polar(_matrix(embeddings))
+        fields = [octaves, *codebooks.quantise(own_directions)]
+        return pa.StructArray.from_arrays(fields, ["octaves", "first", "second", "error"])
+
+    coded = store(rows.withColumn("codes", quantise("embedding")).select("vec_id", "embedding", "codes.*"))
+    bands, band = _bands(coded)
+    entries = coded.withColumn("first", band * len(codebooks.first) + F.col("first")).drop("octaves", "error")
     first, second, counts = (column.to_numpy() for column in entries.groupBy("first", "second").count().toArrow())
-    cell_sizes = np.zeros([len(book) for book in codebooks], np.int64)
+    cell_sizes = np.zeros((len(bands.lengths) * len(codebooks.first), len(codebooks.second)), np.int64)
     cell_sizes[first, second] = counts
-    return Index(codebooks, entries, cell_sizes, share_to_search(codebooks, sample, k, recall))
+    exact = Index(codebooks, bands, entries, cell_sizes, search_share=1.0)
+    if counts.sum() <= k + 1:
+        return exact
+    # The first rows of the sample seeded the centroids, so they would find their neighbours unusually soon.
+    trials = sample.slice(max(0, len(sample) - _TRIAL_QUERIES))
+    return replace(exact, search_share=_share_to_search(exact, trials, k, recall))
 
 
 def search(index: Index, queries: DataFrame, k: int, part_rows: int = 16_384) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and exact `score` of the `k` best entries in the cells a query visits.
 
     Ties go to the smaller id. Entries with the query's own id are left out, other repeated entries each count, and
-    of queries that share an id the one with the smallest vector is answered.
+    of queries that share an id the one with the smallest vector is answered. A query of another length than the
+    index has no inner product with any entry, and so no result.
 
     The cells that share a first code are split by hash into parts of about `part_rows` entries, however crowded one
     cell is. A task holds one part at a time, and the queries that visit it stream past.
@@ -92,7 +115,7 @@ def search(index: Index, queries: DataFrame, k: int, part_rows: int = 16_384) ->
     asked = asked.repartition(tasks, F.xxhash64("vec_id"))
     wanted = max(math.ceil(index.search_share * index.cell_sizes.sum()), 4 * k)
     schema = f"vec_id bigint, embedding {dict(asked.dtypes)['embedding']}, first int, visited binary"
-    probes = asked.mapInArrow(partial(_probe, index.codebooks, index.cell_sizes, wanted), schema)
+    probes = asked.mapInArrow(partial(_probe, index.codebooks, index.bands, index.cell_sizes, wanted), schema)
     probes = probes.withColumn("part", F.explode(F.sequence(start, end - 1)))
 
     both = entries.unionByName(probes, allowMissingColumns=True).drop("first")
@@ -111,6 +134,46 @@ def measure_recall(index: Index, queries: DataFrame, k: int) -> float:
     return 1.0 if share is None else share
 
 
+def _bands(coded: DataFrame) -> tuple[Bands, Column]:
+    """The bands, and an entry's band. A band spans a quarter of an octave, or more if that would make too many."""
+    level = F.rint(_LEVELS_PER_OCTAVE * F.col("octaves")).cast("int")
+    table = coded.groupBy(level.alias("level")).agg(F.max("octaves"), F.sum("error"), F.count("*")).toArrow()
+    levels, octaves, errors, counts = (column.to_numpy() for column in table.sort_by("level"))
+    shift = next(bits for bits in range(32) if len(np.unique(levels >> bits)) <= _MOST_BANDS)
+    names, starts = np.unique(levels >> shift, return_index=True)
+    lengths = 2 ** (np.maximum.reduceat(octaves, starts) - octaves.max(initial=-np.inf))
+    bands = Bands(lengths, np.sqrt(np.add.reduceat(errors, starts) / np.add.reduceat(counts, starts)))
+    return bands, F.array_position(F.lit(names), F.shiftright(level, shift)).cast("int") - 1
+
+
+def _share_to_search(index: Index, trials: pa.Table, k: int, recall: float) -> float:
+    """The share of the entries that the trial queries must visit to meet `recall` of their true neighbours."""
+    ids, queries = trials["vec_id"].to_numpy(), polar(_matrix(trials["embedding"].combine_chunks()))[1]
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, cells = np.empty((len(ids), 0)), np.empty((len(ids), 0), np.int32)
+        for block in _sliced(batches, _SCORES_AT_ONCE // _TRIAL_QUERIES):
+            own = np.where(ids[:, None] == block["vec_id"].to_numpy(), -np.inf, queries @ _matrix(block["embedding"]).T)
+            scores, cells = np.hstack([scores, own]), np.hstack([cells, np.tile(block["cell"], (len(ids), 1))])
+            best = np.argpartition(-scores, min(k, scores.shape[1]) - 1)[:, :k]
+            scores, cells = (np.take_along_axis(table, best, axis=1) for table in (scores, cells))
+        found = scores > -np.inf
+        yield pa.record_batch({"trial": found.nonzero()[0], "cell": cells[found], "score": scores[found]})
+
+    numbered = index.entries.withColumn("cell", F.col("first") * index.cell_sizes.shape[1] + F.col("second"))
+    hits = numbered.mapInArrow(brute_force, "trial bigint, cell int, score double")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "cell"))
+    nearest = hits.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("trial").agg(F.collect_list("cell"))
+
+    sizes, visited = index.cell_sizes.ravel(), []
+    for trial, cells in nearest.collect():
+        first, second = half_distances(index.codebooks, index.bands, queries[trial])
+        distances = (first[:, :, None] + second[:, None, :]).ravel()
+        passed = np.searchsorted(np.sort(distances[cells]), distances, side="right")
+        visited.extend(np.bincount(passed, sizes).cumsum()[: len(cells)] + 1)
+    return float(np.quantile(visited, recall, method="higher") / sizes.sum()) if visited else 1.0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -126,14 +189,15 @@ def _sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 
 def _probe(
-    codebooks: Codebooks, cell_sizes: np.ndarray, wanted: int, batches: Iterator[pa.RecordBatch]
+    codebooks: Codebooks, bands: Bands, cell_sizes: np.ndarray, wanted: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and first code that it visits, with a bit for each second code."""
-    sizes = cell_sizes.tolist()
+    sizes = [row.data for row in cell_sizes]
     for chunk in _sliced(batches, _PROBES_AT_ONCE):
         rows, firsts, masks = [], [], []
-        for row, query in enumerate(_matrix(chunk["embedding"])):
-            for first, seconds in _visited_cells(codebooks, sizes, wanted, query).items():
+        for row, direction in enumerate(polar(_matrix(chunk["embedding"]))[1]):
+            cells = cells_by_distance(*half_distances(codebooks, bands, direction))
+            for first, seconds in _visited_cells(cells, sizes, wanted).items():
                 rows.append(row)
                 firsts.append(first)
                 masks.append(seconds.to_bytes(-(-len(codebooks.second) // 8), "little"))
@@ -141,9 +205,9 @@ def _probe(
         yield visits.append_column("visited", pa.array(masks, pa.binary()))
 
 
-def _visited_cells(codebooks: Codebooks, sizes: list[list[int]], wanted: int, query: np.ndarray) -> dict[int, int]:
+def _visited_cells(cells: Iterator[tuple[int, int]], sizes: list[memoryview], wanted: int) -> dict[int, int]:
     visited: dict[int, int] = {}
-    for first, second in cells_by_distance(*codebooks.distances(query)):
+    for first, second in cells:
         if size := sizes[first][second]:
             visited[first] = visited.get(first, 0) | 1 << second
             wanted -= size

@@ -4,6 +4,8 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gradelens.llm import queries
@@ -43,7 +45,9 @@ def test_a_full_visit_is_exact_despite_odd_rows_and_a_crowded_cell(spark):
     good = [(number, vectors[number if number % 3 else 0]) for number in range(300)] + [(1, vectors[1])]
     bad = [None, [], [0.0] * 5, [1.0, None, 1, 1, 1], [math.nan] * 5, [math.inf, 1, 1, 1, 1], [9.0] * 4]
     table = with_clashes(frame(spark, SCHEMA, [*good, *enumerate(bad, 1000), (None, [9.0] * 5)]), "first", "part")
-    index = replace(build_index(table, k=7, centroids=6), search_share=1.0)
+    with pytest.raises(ValueError, match="from 4 to 5 components"):
+        build_index(table, k=7)
+    index = replace(build_index(table, k=7, centroids=6, dimension=5), search_share=1.0)
     found = search(index, table.where("vec_id < 10 OR vec_id >= 1000 OR vec_id IS NULL"), k=7, part_rows=20)
     assert_same_rows(found, brute_force(good, range(10), 7))
 
@@ -59,6 +63,36 @@ def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     assert achieved >= 0.95 and measure_recall(index, asked, 10) == pytest.approx(achieved)
 
 
+def clustered(n_rows: int, n_clusters: int) -> np.ndarray:
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(n_clusters, 64)).astype("f4")
+    return centres[rng.integers(n_clusters, size=n_rows)] + 0.2 * rng.standard_normal((n_rows, 64), "f4")
+
+
+def share_and_recall(spark, folder, vectors: np.ndarray) -> tuple[float, float]:
+    embeddings = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, 64, np.int32), vectors.ravel())
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": embeddings}), folder / "rows", 25_000)
+    table = spark.read.parquet(str(folder))
+    index, asked = build_index(table, k=20), np.arange(0, len(vectors), 500)
+    found = {(row["query_id"], row["vec_id"]) for row in records(search(index, table.where("vec_id % 500 = 0"), 20))}
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = {(query, other) for query, best in zip(asked, np.argpartition(-scores, 20)[:, :20]) for other in best}
+    return index.search_share, len(found & true) / len(true)
+
+
+def test_a_few_very_long_vectors_are_not_lost_in_far_cells(spark, tmp_path):
+    vectors = clustered(100_000, 60)
+    vectors[1:13] = 100 * np.random.default_rng(2).normal(size=(12, 64))
+    share, achieved = share_and_recall(spark, tmp_path, vectors)
+    assert share < 0.05 and achieved >= 0.95
+
+
+def test_clusters_too_small_to_show_in_the_sample_still_shorten_the_search(spark, tmp_path):
+    share, achieved = share_and_recall(spark, tmp_path, clustered(200_000, 2000))
+    assert share < 0.02 and achieved >= 0.95
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [2.0])], [(1, [2.0]), (2, [-1.0]), (3, [-1.0])]])
 def test_tiny_tables_give_all_their_candidates(spark, rows):
     table = frame(spark, SCHEMA, rows)
