@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 
 MANIFEST = "manifest.json"
+# A Parquet table with a row per sequence and a file per shard.
+INDEX = "index"
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,9 @@ class ShardLayout:
     def stride(self) -> int:
         return self.sequence_length * self.id_bytes
 
+    def shard_bytes(self, shard: int) -> int:
+        return min(self.sequences_per_shard, self.n_sequences - shard * self.sequences_per_shard) * self.stride
+
 
 def open_folder(folder: str) -> tuple[FileSystem, str]:
     """The file system of a URI or a local path, and the folder's path there. Hadoop's `s3a` is Arrow's `s3`."""
@@ -53,8 +60,28 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def index_name(shard: int) -> str:
+    return f"{INDEX}/shard-{shard:08d}.parquet"
+
+
+def missing_shards(folder: str, layout: ShardLayout) -> list[int]:
+    """The shards that the folder lacks. Raises OSError if one is there but has the wrong size."""
+    files, root = open_folder(folder)
+    sizes = {info.base_name: info.size for info in files.get_file_info(FileSelector(root))}
+    for shard in range(layout.n_shards):
+        if sizes.get(shard_name(shard)) not in (None, layout.shard_bytes(shard)):
+            raise OSError(f"{folder}/{shard_name(shard)} should have {layout.shard_bytes(shard)} bytes")
+    return [shard for shard in range(layout.n_shards) if shard_name(shard) not in sizes]
+
+
+def require_shards(folder: str, layout: ShardLayout) -> None:
+    if missing := missing_shards(folder, layout):
+        raise FileNotFoundError(f"{folder} lacks {len(missing)} shards, the first being {shard_name(missing[0])}")
+
+
 def write_layout(folder: str, layout: ShardLayout) -> None:
-    """Mark the folder as complete: readers need this file."""
+    """Mark the folder as complete, if it is: readers need this file."""
+    require_shards(folder, layout)
     files, root = open_folder(folder)
     with files.open_output_stream(f"{root}/{MANIFEST}") as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
@@ -67,12 +94,20 @@ def read_layout(folder: str) -> ShardLayout:
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in training order. A run that stopped after n of them resumes with `first_slot=n`."""
+    """The sequences in training order. A run that stopped after n of them resumes with `first_slot=n`.
+
+    A missing or short shard raises OSError before anything is read, and a sequence that fails its checksum on reading.
+    """
     layout = read_layout(folder)
+    require_shards(folder, layout)
     files, root = open_folder(folder)
     first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
     for shard in range(first_shard, layout.n_shards):
+        start = skipped if shard == first_shard else 0
         with files.open_input_file(f"{root}/{shard_name(shard)}") as file:
-            file.seek(skipped * layout.stride if shard == first_shard else 0)
-            while record := file.read(layout.stride):
-                yield np.frombuffer(record, layout.id_type)
+            file.seek(start * layout.stride)
+            for entry in pq.read_table(f"{root}/{index_name(shard)}", filesystem=files)[start:].to_pylist():
+                ids = np.frombuffer(file.read(layout.stride), layout.id_type)
+                if zlib.crc32(ids[: entry["n_tokens"]]) != entry["ids_crc32"]:
+                    raise OSError(f"slot {entry['slot']} in {folder}/{shard_name(shard)} fails its checksum")
+                yield ids

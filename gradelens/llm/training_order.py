@@ -11,21 +11,31 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.llm.feistel import permute
-from gradelens.llm.plans import store, with_offsets
-from gradelens.llm.token_shards import ShardLayout, open_folder, shard_name, write_layout
+from gradelens.llm.plans import releasing_shuffles, with_offsets
+from gradelens.llm.token_shards import (
+    INDEX,
+    MANIFEST,
+    ShardLayout,
+    index_name,
+    missing_shards,
+    open_folder,
+    shard_name,
+    write_layout,
+)
 from gradelens.llm.tokenizing import Encoding, tokenize
 from gradelens.llm.words import bounds_of
-from gradelens.plans.groups import union_all
 from gradelens.plans.limits import task_count
-from gradelens.plans.lineage import local_frame
+from gradelens.sources.files import make_folder, matching_names, read_text, uri, write_text
 
 INDEX_SCHEMA = "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens bigint, ids_crc32 bigint"
 
+_BEGUN = "_BEGUN"
+
 
 def write_training_order(
     docs: DataFrame,
@@ -44,41 +54,53 @@ def write_training_order(
     depend on the rows and the arguments, not on the cluster. `n_tokens` and `ids_crc32` leave out the padding.
 
     Repeated rows are written as often as they occur, a null text as the end id alone, and an empty table as a
-    manifest without shards. A folder that is not empty raises FileExistsError. The shards are written in `waves`
-    jobs, so that only that share of the tokens lies in shuffle files at a time.
+    manifest without shards. The shards are written in `waves` jobs, so that only that share of the tokens lies in
+    shuffle files at a time. The index is saved beside them.
+
+    A write that was interrupted resumes with the missing shards when it is started again with the same rows and
+    arguments. Any other folder that is not empty raises FileExistsError. `folder` is resolved as Spark resolves paths.
     """
-    spark = docs.sparkSession
-    files, root = open_folder(folder)
-    if files.get_file_info(FileSelector(root, allow_not_found=True)):
+    spark, location = docs.sparkSession, uri(docs.sparkSession, folder)
+    present = matching_names(spark, folder, "*")
+    if MANIFEST in present or (present and _BEGUN not in present):
         raise FileExistsError(f"{folder} is not empty")
-    files.create_dir(root)
 
     id_type = encoding.narrowest_type()
     length = F.expr(f"octet_length(token_ids) div {id_type.itemsize}")
     ticket = F.xxhash64(F.lit(seed), "doc_id", "token_ids")
     tokens = tokenize(docs, encoding, id_type).select("token_ids", length.alias("length"), ticket.alias("ticket"))
-    stream = with_offsets(tokens, F.col("length"), ties=["token_ids"]).drop("ticket")
-    n_tokens = stream.agg(F.sum("length")).first()[0] or 0
-    layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, id_type.str, encoding.end_id, seed)
+    stream = with_offsets(tokens, F.col("length"), ties=["token_ids"])
+    n_tokens, checksum = stream.agg(F.sum("length"), F.bit_xor(F.xxhash64("ticket", "before"))).first()
+    layout = ShardLayout(n_tokens or 0, sequence_length, sequences_per_shard, id_type.str, encoding.end_id, seed)
+    _begin(spark, folder, repr((layout, checksum)))
+
+    for shards in np.array_split(missing_shards(location, layout), waves):
+        if len(shards):
+            with releasing_shuffles(spark):
+                _write_wave(stream.drop("ticket"), location, layout, shards).collect()
+    write_layout(location, layout)
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/{INDEX}")
+
 
-    parts = [local_frame(spark, [], INDEX_SCHEMA)]
-    for wave in range(waves):
-        if shards := range(layout.n_shards * wave // waves, layout.n_shards * (wave + 1) // waves):
-            parts.append(store(_write_wave(stream, folder, layout, shards)))
-    write_layout(folder, layout)
-    return union_all(parts)
+def _begin(spark: SparkSession, folder: str, contents: str) -> None:
+    """Note what the folder is going to hold, so that shards of different corpora are never mixed."""
+    if read_text(spark, f"{folder}/{_BEGUN}") not in (None, contents):
+        raise FileExistsError(f"{folder} was begun with other documents or settings")
+    write_text(spark, f"{folder}/{_BEGUN}", contents)
+    make_folder(spark, f"{folder}/{INDEX}")
 
 
-def _write_wave(stream: DataFrame, folder: str, layout: ShardLayout, shards: range) -> DataFrame:
+def _write_wave(stream: DataFrame, folder: str, layout: ShardLayout, shards: np.ndarray) -> DataFrame:
     fragments = stream.mapInArrow(partial(_fragments, layout, shards), "slot bigint, start bigint, token_ids binary")
     # Slots are dense, so even ranges need no sampling of the data.
+    span = shards[-1] - shards[0] + 1
     tasks = min(len(shards), task_count(stream.sparkSession))
-    task = F.expr(f"int((slot div {layout.sequences_per_shard} - {shards.start}) * {tasks} div {len(shards)})")
+    task = F.expr(f"int((slot div {layout.sequences_per_shard} - {shards[0]}) * {tasks} div {span})")
     in_order = fragments.repartitionById(tasks, task).sortWithinPartitions("slot", "start")
-    return in_order.mapInArrow(partial(_write_shards, folder, layout), INDEX_SCHEMA)
+    return in_order.mapInArrow(partial(_write_shards, folder, layout), "shard bigint")
 
 
-def _fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(layout: ShardLayout, shards: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and keep the parts that belong in `shards`."""
     size, width = layout.sequence_length, layout.id_bytes
     for batch in batches:
@@ -89,8 +111,7 @@ def _fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBa
         sequences = begins[rows] // size + np.arange(len(rows)) - bounds_of(counts)[rows]
         slots = permute(sequences, layout.n_sequences, layout.seed)
 
-        shard = slots // layout.sequences_per_shard
-        wanted = (shard >= shards.start) & (shard < shards.stop)
+        wanted = np.isin(slots // layout.sequences_per_shard, shards)
         rows, sequences = rows[wanted], sequences[wanted]
         starts, stops = np.maximum(begins[rows], sequences * size), np.minimum(ends[rows], (sequences + 1) * size)
         cuts = zip(rows.tolist(), ((starts - begins[rows]) * width).tolist(), ((stops - starts) * width).tolist())
@@ -100,7 +121,7 @@ def _fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBa
 
 
 def _write_shards(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard gets its name only when it is complete. A repeated task writes the same bytes again."""
+    """A shard gets its name only when it and its index are complete. A repeated task writes the same bytes again."""
     files, root = open_folder(folder)
     padding = np.full(layout.sequence_length, layout.pad_id, layout.id_type).tobytes()
     fragments = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -114,5 +135,6 @@ def _write_shards(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordB
                 content = {"n_tokens": len(ids) // layout.id_bytes, "ids_crc32": zlib.crc32(ids)}
                 index.append(place | {"byte_offset": file.tell()} | content)
                 file.write(ids + padding[len(ids) :])
+        pq.write_table(pa.Table.from_pylist(index), f"{root}/{index_name(shard)}", filesystem=files)
         files.move(unfinished, f"{root}/{shard_name(shard)}")
-        yield pa.RecordBatch.from_pylist(index)
+        yield pa.record_batch({"shard": [shard]})

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -80,6 +81,36 @@ def test_the_bytes_are_the_same_on_other_partitions_and_after_lost_tasks(spark,
     assert (shard_bytes(tmp_path), index.orderBy("slot").collect()) == (shard_bytes(written[0]), written[1])
 
 
+@pytest.mark.parametrize(("damage", "complaint"), [("halved", "bytes"), ("absent", "lacks"), ("altered", "checksum")])
+def test_a_damaged_shard_is_noticed(written, tmp_path, damage, complaint):
+    shard = shard_bytes(written[0])[1]
+    copy = shutil.copytree(written[0], tmp_path / "copy", ignore=shutil.ignore_patterns("shard-00000001.bin"))
+    if damage != "absent":
+        (copy / "shard-00000001.bin").write_bytes(shard[: len(shard) // 2] if damage == "halved" else shard[::-1])
+    with pytest.raises(OSError, match=complaint):
+        list(read_sequences(str(copy)))
+
+
+def test_an_interrupted_write_resumes_with_its_missing_shards(spark, written, tmp_path, monkeypatch):
+    docs, write_wave = documents(spark, odd_rows()), training_order._write_wave
+
+    def first_wave_only(stream, folder, layout, shards):
+        if shards[0]:
+            raise InterruptedError("stopped by the test")
+        return write_wave(stream, folder, layout, shards)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training_order, "_write_wave", first_wave_only)
+        write_training_order(docs, str(tmp_path), word_bpe(), **SMALL)
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.bin")}
+    with pytest.raises(FileExistsError, match="other documents"):
+        write_training_order(docs.where("doc_id != 4"), str(tmp_path), word_bpe(), **SMALL)
+
+    index = write_training_order(docs, str(tmp_path), word_bpe(), **SMALL)
+    assert (shard_bytes(tmp_path), index.orderBy("slot").collect()) == (shard_bytes(written[0]), written[1])
+    assert finished and all(path.stat().st_mtime_ns == time for path, time in finished.items())
+
+
 def test_an_empty_table_gives_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_training_order(documents(spark, []), str(tmp_path), word_bpe()).count() == 0
     assert list(read_sequences(str(tmp_path))) == []
