@@ -60,7 +60,8 @@ def plan_mix(
     half of one. That stream is cut into blocks, which are permuted and dealt to the shards by `split_quotas`.
 
     Null is a source like any other, repeated rows are separate documents, and documents without words are never
-    taken. The plan depends only on the rows and `seed`. More than MAX_SOURCES sources raise ValueError.
+    taken. Documents of equal size are told apart by their keyed order, so the plan depends only on the rows and `seed`.
+    More than MAX_SOURCES sources raise ValueError.
     """
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     ticket = F.xxhash64(F.lit(seed), "key")

@@ -14,7 +14,7 @@ from xxhash import xxh3_128_digest
 
 from gradelens.llm.documents import analysis_of_text, document_key, unwrap, wrap
 from gradelens.llm.linking import Sieve, similar_components
-from gradelens.llm.plans import join_own_groups, store
+from gradelens.llm.plans import join_own_groups, store, store_result
 from gradelens.llm.prefix_filter import linkable_nodes
 from gradelens.llm.sketching import SKETCH_SIZE, band_width, fast_sketch, least_agreement, shingle_hashes
 
@@ -54,12 +54,28 @@ def near_duplicate_classes(docs: DataFrame, rule: NearCopies = NearCopies()) ->
     return classes.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), kept)
 
 
-def drop_near_duplicates(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
-    """Exactly one row of each component, the one with the smallest id. Rows equal in id and text come back once."""
-    keepers = _classes(docs, rule).where("key = keeper").select("key")
+def drop_near_duplicates(
+    docs: DataFrame, rule: NearCopies = NearCopies(), originals: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row of each component, the one with the smallest id. Rows equal in id and text come back once.
+
+    Removing shared lines takes from a copy just what made it one. So `originals` may give the texts that the ids of
+    `docs` had before, and an id then also goes if each of its originals is a near copy of a smaller id's.
+    """
+    spark = docs.sparkSession
+    keepers = store_result(spark, lambda: _classes(docs, rule).where("key = keeper").select("key"))
+    if originals is not None:
+        copies = store_result(spark, lambda: _ids_of_copies(originals, docs.select("doc_id"), rule))
+        keepers = keepers.join(copies, F.col("key.doc_id") == F.col("doc_id"), "left_anti")
     return unwrap(wrap(docs, key=document_key()).dropDuplicates(["key"]).join(keepers, "key", "left_semi"), {})
 
 
+def _ids_of_copies(docs: DataFrame, among: DataFrame, rule: NearCopies) -> DataFrame:
+    texts = store(docs.select("doc_id", "text").join(among.distinct(), "doc_id", "left_semi"))
+    verdicts = near_duplicate_classes(texts, rule).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return verdicts.where(~F.col("kept")).select("doc_id")
+
+
 def _classes(docs: DataFrame, rule: NearCopies) -> DataFrame:
     """Each row's `key` and `n_shingles`, and the key of its component's `keeper`.
 

@@ -35,7 +35,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add the `sequence_id` (from 0) of each piece and its `offset` there; a sequence has no gaps.
 
     `pieces` has a `length` from 1 to `capacity`; any other length raises ValueError.
-    Repeated rows each get a place of their own. The result is the same however the rows are partitioned.
+    Pieces of equal length take their places in the order of a hash of their rows, and repeated rows each get a place
+    of their own. So the result is the same however the rows are partitioned.
 
     The whole corpus is packed as one problem, yet only its histogram of lengths, at most `capacity` rows, is
     collected. The bins planned for it become numbered places per length, and the pieces draw those numbers.

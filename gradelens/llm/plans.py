@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelens.plans.limits import task_count
-from gradelens.plans.lineage import stage
+from gradelens.plans.lineage import stage, stage_result
 from gradelens.plans.lookup import combine
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,6 +36,12 @@ def store(df: DataFrame) -> DataFrame:
         return stage(df, compression="zstd")
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `compute` returns, and free the tables that it stored on the way."""
+    with releasing_shuffles(spark):
+        return stage_result(compute, compression="zstd")
+
+
 def lowest_tickets(df: DataFrame, ticket: Column, size: int, n_tickets: int) -> DataFrame:
     """The `size` distinct rows with the lowest `ticket`, a 64-bit hash of which `df` has about `n_tickets` values.
 

@@ -70,7 +70,10 @@ def learn_quality_rules(
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add the columns of `with_statistics`, the first rule that rejects a document as `rejected_by`, and `kept`."""
+    """Add the columns of `with_statistics`, the first rule that rejects a document as `rejected_by`, and `kept`.
+
+    Each row is judged by its own text alone, so equal texts always get the same verdict.
+    """
     judged = with_statistics(docs).withColumn("rejected_by", first_matching_rule(rules, _features()))
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("rejected_by"))
 

@@ -14,6 +14,8 @@ from tests.support.frames import frame
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 FOOTER = "Subscribe to our newsletter"
 CLEAN, JUNK, NEAR_COPIES, EXACT_COPIES = range(100, 160), range(200, 220), range(300, 310), range(400, 405)
+MANY_LINES, EDITED_COPY = 500, 501
+LINES = [prose(seed, 12) for seed in range(1000, 1030)]
 
 
 def write_tables(spark, folder, rows, labels) -> str:
@@ -30,6 +32,8 @@ def outputs(spark, tmp_path_factory) -> dict[str, list]:
         *((doc_id, f"{prose(doc_id, 120).replace(' ', '### ')}\n{FOOTER}") for doc_id in JUNK),
         *((doc_id, f"{prose(doc_id - 200, 120)} postscript") for doc_id in NEAR_COPIES),
         *((doc_id, prose(150, 120)) for doc_id in EXACT_COPIES),
+        (MANY_LINES, "\n".join(LINES)),
+        (EDITED_COPY, "\n".join([*LINES[:9], f"{LINES[9]} indeed", *LINES[10:]])),
     ]
     rows = [(*row, None, ("a", "b", None)[place % 3], None) for place, row in enumerate(texts)]
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in (*CLEAN[::2], *JUNK[::2])]
@@ -62,7 +66,8 @@ def test_the_footer_stays_only_in_its_first_document(outputs):
 
 def test_only_near_copies_and_repeated_rows_go(outputs):
     before, after = (Counter(row.doc_id for row in outputs[name]) for name in ("line_dedup", "near_dedup"))
-    assert before - after == Counter([7, *NEAR_COPIES])
+    assert before - after == Counter([7, *NEAR_COPIES, *EXACT_COPIES, EDITED_COPY])
+    assert all(words_of(row.text) for row in outputs["near_dedup"])
 
 
 def test_the_mix_repeats_whole_documents_and_each_copy_is_packed(outputs):

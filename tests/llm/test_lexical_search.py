@@ -26,7 +26,7 @@ def brute_force(rows, questions, k: int) -> list[dict]:
     def score(terms: set[str], counts: Counter) -> int:
         m = 50 + 50 * counts.total() * n // total
         weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weight * (10**9 * counts[term] // (1000 * counts[term] + 20 * m)) for term, weight in weights.items())
+        return sum(w * (10**9 * counts[term] // (1000 * counts[term] + 20 * m)) for term, w in weights.items())
 
     results = []
     for query_id, terms in asked.items():
