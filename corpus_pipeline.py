@@ -2,17 +2,22 @@
 
 Junk goes first, so that it cannot claim a shared line or stand for a group of copies. Shared lines go before near
 copies are sought, so that boilerplate does not make texts look alike. What is left is mixed and then packed.
+
+Every stage but the last returns just the `COLUMNS`, whatever others it is given. Any of them may be null, a null text
+being an empty one, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.llm.line_dedup import dedup_lines
 from gradelens.llm.mixing import mixed_documents
 from gradelens.llm.near_dedup import drop_near_duplicates
-from gradelens.llm.plans import store
+from gradelens.llm.plans import store_result
 from gradelens.llm.quality import judge_quality, learn_quality_rules
 from gradelens.llm.queries import packing_plan, standard_mix
 from gradelens.sources.tables import read_table
@@ -32,8 +37,12 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    """Keep the smallest id of each group whose five-word shingles are at least 80% alike, and a repeated row once.
+
+    The documents are compared as they are now, and also as they were in `documents`: what line dedup has left of a
+    copy is only the lines in which it differed, or nothing.
+    """
+    return drop_near_duplicates(docs.select(*COLUMNS), originals=read_table(spark, sf_dir, "documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet under `spark.checkpoint.dir` and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
