@@ -21,7 +21,7 @@ WINDOW = 512
 _SMOOTHING = 0.1
 # Transfer matrices cost more per token than vectors do, so a sequence of up to this many windows is not cut.
 _UNCUT_WINDOWS = 16
-_TOKENS_AT_ONCE = 2**19
+_TOKENS_AT_ONCE, _TOKENS_PER_TALLY = 2**18, 2**15
 _MATRICES_AT_ONCE = 128
 _STEPS_PER_RESCALING = 8
 
@@ -103,8 +103,11 @@ def _window_counts(model: Parameters, symbols: np.ndarray, windows: _Windows) ->
         ahead *= 1 / scale
 
     seen, beliefs, _ = zip(*steps)
-    all_seen, n_symbols = np.concatenate(seen).astype(np.intp), model.emissions.shape[1]
-    emissions = np.stack([np.bincount(all_seen, of_state, n_symbols) for of_state in np.hstack(beliefs)])
+    emissions = np.zeros_like(model.emissions)
+    for some in even_chunks(np.array([len(own) for own in seen]), _TOKENS_PER_TALLY):
+        some_seen = np.concatenate(seen[some], dtype=np.intp)
+        for counts, of_state in zip(emissions, np.hstack(beliefs[some])):
+            counts += np.bincount(some_seen, of_state, len(counts))
     return Parameters(beliefs[0] @ windows.is_first, pairs * model.transitions, emissions)
 
 
