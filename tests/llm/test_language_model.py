@@ -122,8 +122,8 @@ def test_training_on_spark_equals_plain_baum_welch_on_whole_texts(spark):
 def test_half_a_million_tokens_in_one_text_need_no_step_each():
     frequencies, symbols = np.arange(1, 9) / 36, np.random.default_rng(2).integers(8, size=500_000)
     memoryless = first_guess(frequencies, 16, seed=0)._replace(emissions=np.tile(frequencies, (16, 1)))
-    [windows] = hidden_markov._windows(memoryless, symbols, np.array([500_000]), 512)
-    assert windows.lengths.max() == 512
+    groups = hidden_markov._windows(memoryless, symbols, np.array([500_000]), 512)
+    assert [windows.lengths.max() for windows in groups] == [512, 512]
     [found] = log10_likelihoods(memoryless, symbols, np.array([500_000]))
     assert found == pytest.approx(np.log10(frequencies[symbols]).sum())
 
