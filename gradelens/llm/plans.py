@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelens.plans.limits import task_count
-from gradelens.plans.lineage import stage, stage_result
+from gradelens.plans.lineage import materialize, stage, stage_result
 from gradelens.plans.lookup import combine
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS = 64
 _SLICES_PER_TASK = 4
+_LEAST_CROWD = 1000
 # Keeps even a very small sample from falling short by chance.
 _SPARE_TICKETS = 100
 
@@ -76,17 +77,44 @@ def join_own_groups(
 def with_offsets(df: DataFrame, weight: Column, ties: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """Line each `by` group up in the order of its `ticket`, a 64-bit hash, and add the weight `before` each row.
 
-    The leading bits of the ticket cut a group into even slices, which are summed apart and then shifted. The
-    result does not depend on the number of slices or on how `df` is partitioned. `df` is read once.
+    The leading bits of the ticket cut a group into even slices, which are summed apart and then shifted. Rows equal
+    in ticket and `ties` are copies and may come in any order, so a crowd of them is dealt over slices of its own. The
+    result does not depend on the number of slices or on how `df` is partitioned.
+
+    `df` is read once. The result is sorted anew each time that it is read, so `store` it for several readers.
     """
     bits = (task_count(df.sparkSession) * _SLICES_PER_TASK - 1).bit_length()
-    so_far = Window.partitionBy(*by, "slice").orderBy("ticket", *ties).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = df.withColumns({"slice": F.shiftright("ticket", 64 - bits), "weight": weight.cast("bigint")})
-    sliced = store(sliced.withColumn("before", F.sum("weight").over(so_far) - F.col("weight")))
+    working = {"slice": F.shiftright("ticket", 64 - bits), "weight": weight.cast("bigint")}
+    sliced = _spread_copies(store(df.withColumns(working | {"serial": F.monotonically_increasing_id()})), ties, 2**bits)
 
     totals = sliced.groupBy(*by, "slice").agg(F.sum("weight").alias("total"))
     shift = F.sum("total").over(Window.partitionBy(*by).orderBy("slice")) - F.col("total")
     shifts = totals.select(*by, "slice", shift.alias("shift"))
+    so_far = Window.partitionBy(*by, "slice").orderBy("ticket", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("before", F.sum("weight").over(so_far) - F.col("weight"))
     # Without groups there is one shift per slice, a few for each task.
-    shifted = combine(sliced, shifts if by else F.broadcast(shifts), [*by, "slice"])
+    shifted = combine(summed, shifts if by else F.broadcast(shifts), [*by, "slice"])
     return shifted.withColumn("before", F.col("before") + F.col("shift")).drop("slice", "shift", "weight")
+
+
+def _spread_copies(rows: DataFrame, ties: Sequence[str], n_slices: int) -> DataFrame:
+    """Cut each `slice` at its crowds of copies, and deal those out by their `serial`. The slices still sort in order.
+
+    Only the `n_slices` largest crowds matter, since no other can exceed an even share of the rows.
+    """
+    content = F.xxhash64("ticket", *ties)
+    tickets = rows.groupBy("slice", "ticket").agg(
+        F.count("*").alias("copies"), (F.min(content) == F.max(content)).alias("alike")
+    )
+    largest = tickets.where(F.col("alike") & (F.col("copies") >= _LEAST_CROWD)).orderBy(F.desc("copies"), "ticket")
+    crowds = materialize(largest.limit(n_slices))
+    if crowds.isEmpty():
+        return rows.drop("serial")
+
+    parts = F.ceil(F.col("copies") * n_slices / crowds.agg(F.sum("copies")).first()[0])
+    by_slice = crowds.groupBy("slice").agg(F.map_from_entries(F.collect_list(F.struct("ticket", parts))).alias("parts"))
+    ticket = F.col("ticket")
+    passed = F.size(F.filter(F.map_keys("parts"), lambda crowd: crowd < ticket))
+    part = F.coalesce(F.pmod(F.xxhash64("serial"), F.try_element_at("parts", ticket)), F.lit(-1))
+    finer = F.struct("slice", F.coalesce(passed, F.lit(0)).alias("passed"), part.alias("part"))
+    return rows.join(F.broadcast(by_slice), "slice", "left").withColumn("slice", finer).drop("serial", "parts")

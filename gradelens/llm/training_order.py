@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.llm.feistel import permute
-from gradelens.llm.plans import releasing_shuffles, with_offsets
+from gradelens.llm.plans import releasing_shuffles, store_result, with_offsets
 from gradelens.llm.token_shards import (
     INDEX,
     MANIFEST,
@@ -69,7 +69,7 @@ def write_training_order(
     length = F.expr(f"octet_length(token_ids) div {id_type.itemsize}")
     ticket = F.xxhash64(F.lit(seed), "doc_id", "token_ids")
     tokens = tokenize(docs, encoding, id_type).select("token_ids", length.alias("length"), ticket.alias("ticket"))
-    stream = with_offsets(tokens, F.col("length"), ties=["token_ids"])
+    stream = store_result(spark, lambda: with_offsets(tokens, F.col("length"), ties=["token_ids"]))
     n_tokens, checksum = stream.agg(F.sum("length"), F.bit_xor(F.xxhash64("ticket", "before"))).first()
     layout = ShardLayout(n_tokens or 0, sequence_length, sequences_per_shard, id_type.str, encoding.end_id, seed)
     _begin(spark, folder, repr((layout, checksum)))

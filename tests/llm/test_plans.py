@@ -47,6 +47,18 @@ def test_offsets_are_running_totals_in_ticket_order_for_any_number_of_tasks(spar
             assert list(part.before) == [0, *accumulate(part.id % 7)][:-1]
 
 
+@pytest.mark.parametrize("by", [[], ["part"]])
+def test_crowds_of_identical_rows_get_their_offsets_in_many_tasks(spark, by):
+    ids = spark.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS id")
+    rows = ids.selectExpr("id", "nullif(pmod(id, 2), 1) AS part", "xxhash64(id) AS ticket")
+    with session_settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "16"}):
+        placed = with_offsets(rows, F.pmod("id", F.lit(7)) + 1, ["id"], by).withColumn("task", F.spark_partition_id())
+        found = placed.toPandas().sort_values(["ticket", "before"])
+    assert len(found) == 30_000 and found.task.value_counts().max() < 5000
+    for _, part in found.groupby(by, dropna=False) if by else [(None, found)]:
+        assert list(part.before) == [0, *accumulate(part.id % 7 + 1)][:-1]
+
+
 @pytest.mark.parametrize("links_per_task", [50, 10_000])
 def test_components_of_long_shuffled_paths_a_star_and_a_cycle(spark, links_per_task):
     nodes = random.Random(0).sample(range(1000), 600)
