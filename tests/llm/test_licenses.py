@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 import textwrap
+from itertools import product
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -44,6 +46,34 @@ def test_matching_statistics_and_end_places_equal_a_plain_search(templates, text
         assert found.get(end) == ((len(longest), places) if longest else None)
 
 
+def best_cover_by_hand(template: str, text: str, min_match: int, max_gap: int) -> int:
+    """The most words that any chain of maximal matches covers, trying every chain. Each letter is a word."""
+    matches = []
+    for at, place in product(range(len(text)), range(len(template))):
+        length = len(commonprefix([text[at:], template[place:]]))
+        if length >= min_match and not (at and place and text[at - 1] == template[place - 1]):
+            matches.append((length, at + length, place + length))
+
+    def further(text_end: int, template_end: int) -> int:
+        steps = [(length, end - text_end, stop - template_end, end, stop) for length, end, stop in matches]
+        covers = (
+            min(length, down, across) + further(end, stop)
+            for length, down, across, end, stop in steps
+            if min(down, across) > 0 and max(down, across) - length <= max_gap
+        )
+        return max(covers, default=0)
+
+    return max((length + further(end, stop) for length, end, stop in matches), default=0)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text("abc", min_size=3, max_size=10), st.text("abcd", max_size=16), st.integers(2, 3), st.integers(0, 3))
+def test_the_score_is_the_cover_of_the_best_of_all_chains(template, text, min_match, max_gap):
+    scanner = LicenseScanner([("own", " ".join(template))], [], min_match, max_gap, min_covered=1, min_coverage=0)
+    *_, score, _ = scanner.scan(" ".join(text).encode())
+    assert score == best_cover_by_hand(template, text, min_match, max_gap) / len(template)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("MIT apache license License, general public gnu lesser the under é \n".split(" "))))
 def test_base_phrases_are_counted_also_inside_longer_matches(words):
