@@ -1,7 +1,7 @@
 """The recursions of a hidden Markov model (Rabiner, 1989), run on many sequences at once.
 
 Sequences lie end to end in `symbols`. Sorted longest first, those still running at any step are a prefix, so each
-step is one matrix product. Every step is rescaled to sum 1, so nothing underflows however long a sequence is.
+step is one matrix product. Every few steps are rescaled to sum 1, so nothing underflows however long a sequence is.
 
 A very long sequence is cut into windows that run side by side. Products of the windows' transfer matrices carry the
 forward and backward vectors across the cuts, so the results are those of the whole sequence.
@@ -21,7 +21,7 @@ WINDOW = 512
 _SMOOTHING = 0.1
 # Transfer matrices cost more per token than vectors do, so a sequence of up to this many windows is not cut.
 _UNCUT_WINDOWS = 16
-_TOKENS_AT_ONCE, _TOKENS_PER_TALLY = 2**18, 2**15
+_TOKENS_AT_ONCE, _TOKENS_PER_TALLY = 2**18, 2**11
 _MATRICES_AT_ONCE = 128
 _STEPS_PER_RESCALING = 8
 
@@ -35,7 +35,7 @@ class Parameters(NamedTuple):
 
 
 class _Windows(NamedTuple):
-    """Each window's `sequence`, its place in the symbols, and what lies on either side of it, as a column of states.
+    """Each window's `sequence`, its place in the symbols, and what lies on either side of it, as a row of states.
 
     `entering` is the distribution of its first state given all symbols before. `following` is in proportion to the
     probability of all symbols after, given the state that follows its last.
@@ -50,6 +50,14 @@ class _Windows(NamedTuple):
     following: np.ndarray
 
 
+class _Step(NamedTuple):
+    """The running windows' symbols, their `belief` in each state, and the `factors` that rescaled it, if any did."""
+
+    seen: np.ndarray
+    belief: np.ndarray
+    factors: np.ndarray | None
+
+
 def first_guess(frequencies: np.ndarray, states: int, seed: int) -> Parameters:
     """States that tend to persist, and whose emissions are random variations of the symbols' frequencies."""
     noise = np.random.default_rng(seed).lognormal(sigma=1.0, size=(states, len(frequencies)))
@@ -64,51 +72,41 @@ def reestimate(counts: Parameters, frequencies: np.ndarray) -> Parameters:
 
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The exact log-probability of each sequence, summed over all paths of states."""
-    totals = np.zeros(len(lengths))
+    model, beliefs, totals = _by_symbol(model), _workspace(model, lengths, window), np.zeros(len(lengths))
     for windows in _windows(model, symbols, lengths, window):
-        own = np.zeros(len(windows.starts))
-        for _, _, scale in _forward(model, symbols, windows):
-            own[: len(scale)] += np.log10(scale)
+        steps = _forward(model, symbols, windows, beliefs)
+        last_rows = bounds_of(_running(windows.lengths))[windows.lengths - 1] + np.arange(len(windows.lengths))
+        own = np.log10(beliefs[last_rows].sum(axis=1))
+        for _, _, factors in steps[::_STEPS_PER_RESCALING]:
+            own[: len(factors)] -= np.log10(factors[:, 0])
         np.add.at(totals, windows.sequence, own)
     return totals
 
 
 def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> Parameters:
     """How often each start, transition and emission is expected to be used: the E-step of Baum-Welch."""
+    model, beliefs = _by_symbol(model), _workspace(model, lengths, window)
     counts = Parameters(*map(np.zeros_like, model))
+    cells = np.arange(counts.emissions.size).reshape(counts.emissions.T.shape)
     for windows in _windows(model, symbols, lengths, window):
-        for table, own in zip(counts, _window_counts(model, symbols, windows)):
-            table += own
+        steps = _forward(model, symbols, windows, beliefs)
+        counts.transitions[:] += _backward(model, windows, steps)
+        counts.initial[:] += windows.is_first @ steps[0].belief
+        seen = np.concatenate([step.seen for step in steps])
+        for start in range(0, len(seen), _TOKENS_PER_TALLY):
+            some = cells.take(seen[start : start + _TOKENS_PER_TALLY], axis=0)
+            np.add.at(counts.emissions.T.ravel(), some.ravel(), beliefs[start : start + len(some)].ravel())
     return counts
 
 
-def _window_counts(model: Parameters, symbols: np.ndarray, windows: _Windows) -> Parameters:
-    steps = list(_forward(model, symbols, windows))
-    pairs = np.zeros_like(model.transitions)
-    ahead = np.empty((len(model.initial), 0))
-    for seen, belief, scale in reversed(steps):
-        going_on = ahead.shape[1]
-        pairs += belief[:, :going_on] @ ahead.T
-        if going_on < len(seen):
-            ending = slice(going_on, len(seen))
-            following = windows.following[:, ending]
-            following = following / (belief[:, ending] * (model.transitions @ following)).sum(axis=0)
-            pairs += (belief[:, ending] * ~windows.is_last[ending]) @ following.T
-            ahead = np.hstack([ahead, following])
-        backward = model.transitions @ ahead
-        # From here on `belief` also accounts for what follows.
-        belief *= backward
-        ahead = model.emissions.take(seen, axis=1)
-        ahead *= backward
-        ahead *= 1 / scale
+def _by_symbol(model: Parameters) -> Parameters:
+    """The same model with each symbol's emissions next to each other in memory."""
+    return model._replace(emissions=np.asfortranarray(model.emissions))
+
 
-    seen, beliefs, _ = zip(*steps)
-    emissions = np.zeros_like(model.emissions)
-    for some in even_chunks(np.array([len(own) for own in seen]), _TOKENS_PER_TALLY):
-        some_seen = np.concatenate(seen[some], dtype=np.intp)
-        for counts, of_state in zip(emissions, np.hstack(beliefs[some])):
-            counts += np.bincount(some_seen, of_state, len(counts))
-    return Parameters(beliefs[0] @ windows.is_first, pairs * model.transitions, emissions)
+def _workspace(model: Parameters, lengths: np.ndarray, window: int) -> np.ndarray:
+    """A row for each token of the largest group of windows. All groups use it, as fresh memory is slow to touch."""
+    return np.empty((min(lengths.sum(), _TOKENS_AT_ONCE + _UNCUT_WINDOWS * window), len(model.initial)))
 
 
 def _windows(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int) -> Iterator[_Windows]:
@@ -128,7 +126,7 @@ def _windows(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window
 
     order, fields = np.argsort(-sizes, kind="stable"), (sequence, starts, sizes, is_first, is_last, entering, following)
     for group in even_chunks(sizes[order], _TOKENS_AT_ONCE):
-        yield _Windows(*(field[order[group]].T for field in fields))
+        yield _Windows(*(field[order[group]] for field in fields))
 
 
 def _transfer_matrices(model: Parameters, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -152,19 +150,40 @@ def _running(lengths: np.ndarray) -> list[int]:
     return (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
 
 
-def _forward(
-    model: Parameters, symbols: np.ndarray, windows: _Windows
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """At each step: the symbols, the states' probabilities given all so far, and the symbols' given those before."""
-    expected = windows.entering
-    for step, count in enumerate(_running(windows.lengths)):
-        seen = symbols[windows.starts[:count] + step]
-        belief = model.emissions.take(seen, axis=1)
-        belief *= expected[:, :count]
-        scale = belief.sum(axis=0)
-        belief *= 1 / scale
-        expected = model.transitions.T @ belief
-        yield seen, belief, scale
+def _forward(model: Parameters, symbols: np.ndarray, windows: _Windows, beliefs: np.ndarray) -> list[_Step]:
+    """Fill `beliefs`, step by step, in proportion to the states' probabilities given all symbols so far."""
+    steps, filled, expected, emissions = [], 0, windows.entering, model.emissions.T
+    for number, count in enumerate(_running(windows.lengths)):
+        seen, belief, factors = symbols[number:].take(windows.starts[:count]), beliefs[filled : filled + count], None
+        np.multiply(emissions.take(seen, axis=0), expected[:count], out=belief)
+        if number % _STEPS_PER_RESCALING == 0:
+            factors = 1 / belief.sum(axis=1, keepdims=True)
+            belief *= factors
+        expected, filled = belief.dot(model.transitions), filled + count
+        steps.append(_Step(seen, belief, factors))
+    return steps
+
+
+def _backward(model: Parameters, windows: _Windows, steps: list[_Step]) -> np.ndarray:
+    """Turn each belief into the states' probabilities given the whole sequence, and count the transitions."""
+    pairs, ahead = np.zeros_like(model.transitions), np.empty((0, len(model.initial)))
+    emissions, reversed_transitions = model.emissions.T, model.transitions.T.copy()
+    for seen, belief, factors in reversed(steps):
+        going_on = len(ahead)
+        pairs += belief[:going_on].T.dot(ahead)
+        if going_on < len(seen):
+            ending = slice(going_on, len(seen))
+            following = windows.following[ending]
+            following = following / (belief[ending] * following.dot(reversed_transitions)).sum(axis=1, keepdims=True)
+            pairs += (belief[ending].T * ~windows.is_last[ending]).dot(following)
+            ahead = np.concatenate([ahead, following])
+        backward = ahead.dot(reversed_transitions)
+        belief *= backward
+        ahead = emissions.take(seen, axis=0)
+        ahead *= backward
+        if factors is not None:
+            ahead *= factors
+    return pairs * model.transitions
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
