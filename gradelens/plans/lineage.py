@@ -18,6 +18,13 @@ from gradelens.plans.keys import are_few
 from gradelens.sources import files
 
 _STAGED_PATHS: ContextVar[list[str]] = ContextVar("staged paths")
+# By default Parquet buffers a hundred rows before it looks at their size.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,19 +52,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, compression: str = "snappy", partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    df: DataFrame, compression: str = "snappy", partition_by: Sequence[str] = (), large_rows: bool = False
+) -> DataFrame:
     """Like `materialize`, but as Parquet: for large tables whose readers each need a few columns.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The table gets a new folder of its own, which is removed when the application ends. With `large_rows`, of
+    megabytes each, a writer or reader holds only a few rows at a time.
     """
     path = scratch_path(df.sparkSession, "staged")
-    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
+    writer = df.write.options(**_LARGE_ROW_OPTIONS) if large_rows else df.write
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     files.remove_at_exit(df.sparkSession, path)
     _STAGED_PATHS.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_result(compute: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+def stage_result(compute: Callable[[], DataFrame], compression: str = "snappy", large_rows: bool = False) -> DataFrame:
     """`stage` what `compute` returns, and then remove the tables that it staged on the way."""
     on_the_way: list[str] = []
     outer = _STAGED_PATHS.set(on_the_way)
@@ -65,7 +76,7 @@ def stage_result(compute: Callable[[], DataFrame], compression: str = "snappy")
         result = compute()
     finally:
         _STAGED_PATHS.reset(outer)
-    staged = stage(result, compression)
+    staged = stage(result, compression, large_rows=large_rows)
     for path in on_the_way:
         files.remove(result.sparkSession, path)
     return staged
