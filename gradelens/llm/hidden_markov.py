@@ -66,8 +66,13 @@ def first_guess(frequencies: np.ndarray, states: int, seed: int) -> Parameters:
 
 def reestimate(counts: Parameters, frequencies: np.ndarray) -> Parameters:
     """Probabilities from expected counts, smoothed so that no sequence is impossible."""
-    priors = _SMOOTHING, _SMOOTHING, _SMOOTHING * len(frequencies) * frequencies
-    return Parameters(*(_shares(table + prior) for table, prior in zip(counts, priors)))
+    emissions = smoothed(counts.emissions, len(frequencies) * frequencies)
+    return Parameters(smoothed(counts.initial), smoothed(counts.transitions), emissions)
+
+
+def smoothed(counts: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """The shares of each row's counts, after a little is added to each by its weight."""
+    return _shares(counts + _SMOOTHING * weights)
 
 
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> np.ndarray:

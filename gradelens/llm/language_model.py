@@ -1,11 +1,16 @@
-"""Scoring how natural each text is, with a hidden Markov language model trained on the corpus itself."""
+"""Scoring how natural each text is, with a hidden Markov language model trained on the corpus itself.
+
+Every word of the training texts has emissions of its own, which lie in a distributed `Vocabulary`. A pass that reads or
+writes that table is costly, so the early passes, which only have to tell the states apart, tie words into classes.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +18,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradelens.llm.hidden_markov import WINDOW, Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
-from gradelens.llm.plans import releasing_shuffles
-from gradelens.llm.vocabulary import PSEUDO_COUNT, SYMBOL_TYPE, Vocabulary, count_words, encode, settle_rare
-from gradelens.llm.words import unpack_arrays
+from gradelens.llm.hidden_markov import (
+    WINDOW,
+    Parameters,
+    expected_counts,
+    first_guess,
+    log10_likelihoods,
+    reestimate,
+    smoothed,
+)
+from gradelens.llm.plans import releasing_shuffles, store, store_result
+from gradelens.llm.token_blocks import WORD_TYPE, Block, Blocks, blocks_in, encode
+from gradelens.llm.vocabulary import SHARD_FIELDS, Sharding, Tally, Vocabulary, add_up, with_tallies
+from gradelens.plans.groups import union_all
+
+PSEUDO_COUNT = 0.5
+
+# The counts that belong to no word are added up like a shard of their own.
+_CHAIN_SHARD = -1
+# Blocks meet the vocabulary in a few waves, so that only one wave's shuffle files lie on disk at a time.
+_MOST_WAVES, _SHARDS_PER_WAVE = 3, 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """Every iteration is a pass over all training texts, each as a whole; `window` affects only memory and speed.
+    """Every iteration is a pass over all training texts, each as a whole.
 
-    The `word_symbols` most frequent words have emissions of their own. The counts of at most `words_in_memory`
-    words are broadcast, and those of the others are joined.
+    The last `word_iterations` estimate each word's own emissions; those before estimate them for hashed `classes` of
+    words. Expected counts are added in doubles and stored with the given `precision`. `window`, `block_bytes` (of text)
+    and `words_in_memory` bound what a task holds, and change the result only by rounding.
     """
 
     states: int = 16
     iterations: int = 5
+    word_iterations: int = 1
+    classes: int = 2**14
     window: int = WINDOW
-    word_symbols: int = 2**14
-    words_in_memory: int = 2**19
+    block_bytes: int = 2**24
+    words_in_memory: int = 2**18
+    precision: str = "<f4"
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.word_iterations <= self.iterations:
+            raise ValueError("at least one iteration, and at most all, must estimate the words' own emissions")
+
+
+class Chain(NamedTuple):
+    """The part of a model that does not grow. `total` is the smoothed number of tokens, which the states share."""
+
+    initial: np.ndarray
+    transitions: np.ndarray
+    state_shares: np.ndarray
+    total: float
+
+    def parameters(self, tally: Tally) -> Parameters:
+        """The model over some words. Every word, and one for all unseen ones, counts PSEUDO_COUNT times more."""
+        emissions = tally.by_state / (self.state_shares * self.total)
+        emissions += PSEUDO_COUNT / self.total
+        return Parameters(self.initial, self.transitions, emissions.T)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
-    parameters: Parameters
+    chain: Chain
 
 
 def train_and_score(
@@ -46,65 +90,129 @@ def train_and_score(
 ) -> tuple[LanguageModel, DataFrame]:
     """Train by Baum-Welch on the documents that are not `held_out`, and score all of them as `score_texts` does.
 
-    The scores carry `held_out`, with null read as false. With nothing to train on, all words are unknown.
+    The scores carry `held_out`, with null read as false. Repeated rows each count. With nothing to train on, all
+    words are the one unseen word, and every score is 0.
     """
-    texts = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
-    vocabulary = count_words(texts.where(~F.col("held_out")), training.word_symbols, training.words_in_memory)
-    encoded = encode(texts, vocabulary)
-    model = LanguageModel(vocabulary, _baum_welch(encoded.where(~F.col("held_out")), vocabulary, training))
-    return model, _scores(encoded, model)
+    blocks = encode(docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text"), training.block_bytes)
+    model = _baum_welch(blocks, training)
+    return model, _scores(blocks, model)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document, with the model's log10 probability of its whole text as `score`.
+def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = Training.block_bytes) -> DataFrame:
+    """One row per document, with its `doc_id` and the model's log10 probability of its whole text as `score`.
 
     `n_tokens` counts its words and its end, so it is 1 for an empty or null text, and `n_known` those seen in
     training. `base_score` is the log10 probability under the smoothed counts of the `train_tokens` alone.
     """
-    return _scores(encode(docs.select("doc_id", "text"), model.vocabulary), model)
-
-
-def _baum_welch(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> Parameters:
-    frequencies, states = vocabulary.symbol_mass / vocabulary.symbol_mass.sum(), training.states
-    parameters = first_guess(frequencies, states, training.seed)
-    names = [f"state_{state}" for state in range(states)]
-    schema = ", ".join(["event bigint", *(f"{name} double" for name in names)])
-    for _ in range(training.iterations):
-        by_task = encoded.select("symbols").mapInArrow(partial(_task_counts, parameters, training.window), schema)
-        with releasing_shuffles(encoded.sparkSession):
-            events, *sums = by_task.groupBy("event").sum(*names).toArrow().columns
-        counts = np.zeros((states, 1 + states + len(frequencies)))
-        counts[:, events.to_numpy()] = [column.to_numpy() for column in sums]
-        parameters = reestimate(Parameters(counts[:, 0], *np.hsplit(counts[:, 1:], [states])), frequencies)
-    return parameters
-
-
-def _task_counts(parameters: Parameters, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per state, the counts of each event: starting, then moving to each state, then emitting each symbol."""
-    counts = np.zeros_like(np.column_stack(parameters))
-    for batch in batches:
-        counts += np.column_stack(expected_counts(parameters, *unpack_arrays(batch["symbols"], SYMBOL_TYPE), window))
-    events = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"event": events} | {f"state_{state}": row[events] for state, row in enumerate(counts)})
-
-
-def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    parameters, vocabulary = model.parameters, model.vocabulary
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols, lengths = unpack_arrays(batch["symbols"], SYMBOL_TYPE)
-            counted = batch.drop_columns("symbols").append_column("n_tokens", pa.array(lengths))
-            yield counted.append_column("log_symbols", pa.array(log10_likelihoods(parameters, symbols, lengths)))
-
-    added = StructType.fromDDL("n_tokens bigint, log_symbols double")
-    sums = encoded.drop("rare").mapInArrow(score_batches, StructType([*encoded.drop("rare", "symbols").schema, *added]))
-    log_total = math.log10(vocabulary.n_tokens + PSEUDO_COUNT * (vocabulary.n_distinct + 1))
-    return settle_rare(sums, encoded, vocabulary).select(
-        *encoded.columns[: encoded.columns.index("symbols")],
-        "n_tokens",
-        "n_known",
-        F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("log_symbols") + F.col("log_shares")).alias("score"),
-    )
+    return _scores(encode(docs.select("doc_id", "text"), block_bytes), model)
+
+
+def _baum_welch(blocks: Blocks, training: Training) -> LanguageModel:
+    spark, window = blocks.rows.sparkSession, training.window
+    tied = first_guess(np.full(training.classes, 1 / training.classes), training.states, training.seed)
+    for _ in range(training.iterations - training.word_iterations):
+        tied = _class_iteration(blocks, tied, window)
+
+    shards = max(1, math.ceil(blocks.n_entries / training.words_in_memory))
+    sharding = Sharding(shards, training.words_in_memory, training.states, np.dtype(training.precision))
+
+    def count_with_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_in(batches):
+            own = tied._replace(emissions=tied.emissions.T.take(_classes(block, tied), axis=0).T)
+            yield _word_counts(block, own, sharding, window)
+
+    def table_after(iterations: int) -> DataFrame:
+        if iterations == 1:
+            return _added_up(blocks, lambda wave: wave.rows.mapInArrow(count_with_classes, SHARD_FIELDS), sharding)
+        earlier = _model(store_result(spark, partial(table_after, iterations - 1), large_rows=True), sharding)
+        chain = earlier.chain
+
+        def count(block: Block, tally: Tally) -> pa.RecordBatch:
+            return _word_counts(block, chain.parameters(tally), sharding, window)
+
+        return _added_up(blocks, lambda wave: with_tallies(wave, earlier.vocabulary, count, SHARD_FIELDS), sharding)
+
+    return _model(store_result(spark, partial(table_after, training.word_iterations), large_rows=True), sharding)
+
+
+def _classes(block: Block, tied: Parameters) -> np.ndarray:
+    return (block.words % tied.emissions.shape[1]).astype(np.int32)
+
+
+def _class_iteration(blocks: Blocks, tied: Parameters, window: int) -> Parameters:
+    """Per state, tasks count each event: starting, then moving to each state, then emitting each class."""
+    names = [f"state_{state}" for state in range(len(tied.initial))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros_like(np.column_stack(tied))
+        for block in blocks_in(batches):
+            texts = block.without("held_out")
+            own += np.column_stack(expected_counts(tied, _classes(texts, tied)[texts.codes], texts.lengths, window))
+        used = np.flatnonzero(own.any(axis=0))
+        yield pa.record_batch({"event": used} | {name: row[used] for name, row in zip(names, own)})
+
+    by_task = blocks.rows.mapInArrow(count, ", ".join(["event bigint", *(f"{name} double" for name in names)]))
+    with releasing_shuffles(by_task.sparkSession):
+        events, *sums = by_task.groupBy("event").sum(*names).toArrow().columns
+    table = np.zeros_like(np.column_stack(tied))
+    table[:, events.to_numpy()] = [column.to_numpy() for column in sums]
+    counts = Parameters(table[:, 0], *np.hsplit(table[:, 1:], [len(names)]))
+    return reestimate(counts, smoothed(counts.emissions.sum(axis=0)))
+
+
+def _word_counts(block: Block, parameters: Parameters, sharding: Sharding, window: int) -> pa.RecordBatch:
+    """The block's rows for the shards. The chain's holds, by state: the tokens, the starts, and the transitions."""
+    texts = block.without("held_out")
+    counts = expected_counts(parameters, texts.codes, texts.lengths, window)
+    tally = Tally(texts.words, np.bincount(texts.codes, minlength=len(texts.words)), counts.emissions.T)
+    events = np.vstack([counts.emissions.sum(axis=1), counts.initial, counts.transitions])
+    chain = Tally(np.arange(len(events), dtype=WORD_TYPE), np.full(len(events), len(texts.codes)), events)
+    seen = tally.take(np.flatnonzero(tally.counts))
+    return pa.concat_batches([sharding.rows(seen), sharding.rows(chain, _CHAIN_SHARD)])
+
+
+def _waves(blocks: Blocks, sharding: Sharding) -> list[Blocks]:
+    return blocks.split(min(_MOST_WAVES, 1 + blocks.n_entries // (_SHARDS_PER_WAVE * sharding.words_in_memory)))
+
+
+def _added_up(blocks: Blocks, count: Callable[[Blocks], DataFrame], sharding: Sharding) -> DataFrame:
+    """Each wave's counts are added to the stored sum of the waves before it, which is then freed."""
+
+    def total(waves: list[Blocks]) -> DataFrame:
+        rows = count(waves[-1])
+        if len(waves) > 1:
+            rows = rows.unionByName(store_result(rows.sparkSession, partial(total, waves[:-1]), large_rows=True))
+        return add_up(rows, sharding)
+
+    return total(_waves(blocks, sharding))
+
+
+def _model(table: DataFrame, sharding: Sharding) -> LanguageModel:
+    counted, _ = sharding.unpack(table.where(F.col("shard") == _CHAIN_SHARD).toArrow())
+    events = counted.of(np.arange(2 + sharding.states, dtype=WORD_TYPE))
+    tokens, starts, *moves = events.by_state.astype(float)
+    words = table.where(F.col("shard") != _CHAIN_SHARD)
+    word_bytes = words.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    vocabulary = Vocabulary(words, sharding, int(events.counts[0]), word_bytes // WORD_TYPE.itemsize)
+    state_shares = np.where(tokens > 0, tokens / max(vocabulary.n_tokens, 1), 1.0)
+    total = vocabulary.n_tokens + PSEUDO_COUNT * (vocabulary.n_distinct + 1)
+    return LanguageModel(vocabulary, Chain(smoothed(starts), smoothed(np.array(moves)), state_shares, total))
+
+
+def _scores(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    chain, vocabulary, train_tokens = model.chain, model.vocabulary, model.vocabulary.n_tokens
+
+    def score(block: Block, tally: Tally) -> pa.RecordBatch:
+        starts = np.cumsum(block.lengths) - block.lengths
+        added = {
+            "n_known": np.add.reduceat((tally.counts > 0)[block.codes], starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), train_tokens),
+            "base_score": np.add.reduceat(np.log10((tally.counts + PSEUDO_COUNT) / chain.total)[block.codes], starts),
+            "score": log10_likelihoods(chain.parameters(tally), block.codes, block.lengths),
+        }
+        return pa.record_batch(dict(zip(block.documents.column_names, block.documents.columns)) | added)
+
+    figures = StructType.fromDDL("n_known bigint, train_tokens bigint, base_score double, score double")
+    schema = StructType([*blocks.rows.schema["documents"].dataType.elementType, *figures])
+    waves = _waves(blocks, vocabulary.sharding)
+    return union_all(store(with_tallies(wave, vocabulary, score, schema)) for wave in waves)

@@ -31,16 +31,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute the rows now, keep them compressed in the shared folder, and free the shuffles that made them."""
     with releasing_shuffles(df.sparkSession):
-        return stage(df, compression="zstd")
+        return stage(df, compression="zstd", large_rows=large_rows)
 
 
-def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], large_rows: bool = False) -> DataFrame:
     """`store` what `compute` returns, and free the tables that it stored on the way."""
     with releasing_shuffles(spark):
-        return stage_result(compute, compression="zstd")
+        return stage_result(compute, compression="zstd", large_rows=large_rows)
 
 
 def lowest_tickets(df: DataFrame, ticket: Column, size: int, n_tickets: int) -> DataFrame:

@@ -1,138 +1,141 @@
-"""The exact count of every word of a corpus, and the bounded alphabet through which a model sees those words.
+"""Every word's exact count and its expected count in each state, in a table that grows with the corpus.
 
-A token is a word with A-Z in lower case, or the end of a text. The most frequent tokens are symbols of their own.
-Any other token shares the symbol of its spelling class, and gets a part of that symbol's probability that follows
-its own count. So no word is left out, and the table of counts grows with the corpus and stays distributed.
+The table is cut into shards by the words' hashes, and is never collected or broadcast. A block and a shard exchange
+one packed row for all the words that they share, so a word travels once per block however often it occurs there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradelens.llm.hashing import scramble
-from gradelens.llm.plans import store
-from gradelens.llm.words import Words, pack_arrays, split_words, text_chunks
+from gradelens.llm.token_blocks import WORD_TYPE, Block, Blocks, blocks_in
+from gradelens.llm.words import bounds_of, pack_arrays, unpack_arrays
 
-# No word is empty, so this cannot be mistaken for one.
-END = ""
-PSEUDO_COUNT = 0.5
-SPELLING_CLASSES = 4096
-SYMBOL_TYPE = np.dtype("<u2")
+SHARD_FIELDS = "shard bigint, words binary, counts binary, by_state binary"
 
-_ENCODED = "symbols binary, n_known bigint, log_counts double, log_shares double, rare array<string>"
+_COUNT_TYPE = np.dtype("<i8")
+
+
+class Tally(NamedTuple):
+    """Distinct, ascending `words`, their `counts`, and for each a row of expected counts `by_state`."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    by_state: np.ndarray
+
+    def take(self, places: np.ndarray) -> Tally:
+        return Tally(*(values.take(places, axis=0) for values in self))
+
+    def of(self, words: np.ndarray) -> Tally:
+        """The figures of the given words, which are 0 for those that are missing here."""
+        if not len(self.words):
+            return Tally(words, *(np.zeros((len(words), *values.shape[1:]), values.dtype) for values in self[1:]))
+        nearest = self.take(np.minimum(np.searchsorted(self.words, words), len(self.words) - 1))
+        missing = nearest.words != words
+        nearest.counts[missing] = nearest.by_state[missing] = 0
+        return nearest._replace(words=words)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """`frequent` (in memory, most frequent first) and `rare` (stored) together hold each `word` and its `count`.
+class Sharding:
+    """How tallies become rows of `SHARD_FIELDS`. A shard is a range of at most about `words_in_memory` hashes."""
+
+    shards: int
+    words_in_memory: int
+    states: int
+    precision: np.dtype
+
+    def cuts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards of some ascending words, and the bounds of each one's part."""
+        shards, starts = np.unique((words >> 32) * self.shards >> 32, return_index=True)
+        return shards.astype(np.int64), np.append(starts, len(words))
+
+    def rows(self, tally: Tally, shard: int | None = None) -> pa.RecordBatch:
+        """A row for each shard of the tally's words, or a single row for the given `shard`."""
+        shards, bounds = self.cuts(tally.words) if shard is None else ([shard], bounds_of([len(tally.words)]))
+        return pa.record_batch({"shard": shards} | self.pack(tally, bounds))
+
+    def pack(self, tally: Tally, bounds: np.ndarray) -> dict[str, pa.Array]:
+        return {
+            "words": pack_arrays(tally.words, bounds),
+            "counts": pack_arrays(tally.counts.astype(_COUNT_TYPE, copy=False), bounds),
+            "by_state": pack_arrays(tally.by_state.astype(self.precision, copy=False).ravel(), bounds * self.states),
+        }
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> tuple[Tally, np.ndarray]:
+        """The rows' tallies end to end, and their bounds."""
+        words, sizes = unpack_arrays(rows["words"], WORD_TYPE)
+        by_state = unpack_arrays(rows["by_state"], self.precision)[0].reshape(-1, self.states)
+        return Tally(words, unpack_arrays(rows["counts"], _COUNT_TYPE)[0], by_state), bounds_of(sizes)
 
-    Symbols 0 to SPELLING_CLASSES - 1 are the classes; the first words of `frequent` follow. `symbol_mass` sums count
-    plus PSEUDO_COUNT over a symbol's words, with one unseen word in every class.
-    """
 
-    frequent: pa.Table
-    rare: DataFrame
-    symbol_mass: np.ndarray
+@dataclass(frozen=True)
+class Vocabulary:
+    """The stored `rows`, one per shard, of `n_distinct` words that were counted `n_tokens` times in all."""
+
+    rows: DataFrame
+    sharding: Sharding
     n_tokens: int
     n_distinct: int
 
 
-def count_words(docs: DataFrame, word_symbols: int, words_in_memory: int) -> Vocabulary:
-    """Count all tokens. At most `words_in_memory` words are collected, and at most `word_symbols` become symbols."""
-    if SPELLING_CLASSES + word_symbols > 2**16:
-        raise ValueError(f"at most {2**16 - SPELLING_CLASSES} words can be symbols")
-    partial = docs.select("text").mapInArrow(_count_chunks, "word string, spelling int, count bigint")
-    counts = store(partial.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
+def add_up(rows: DataFrame, sharding: Sharding) -> DataFrame:
+    """One row per shard. A task holds only the shard's distinct words, while the rows stream past."""
 
-    # Words are grouped into levels by count, eight to a doubling, and as many top levels as fit are collected.
-    level = F.floor(8 * F.log2("count")).alias("level")
-    cells = counts.groupBy("spelling", level).agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
-    levels = cells.group_by("level").aggregate([("words", "sum")]).sort_by([("level", "descending")]).to_pydict()
-    above = zip(levels["level"], accumulate(levels["words_sum"]))
-    overflow = next((own for own, words in above if words > words_in_memory), -1)
-    frequent = counts.where(level > overflow).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    def add_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Tally(np.empty(0, WORD_TYPE), np.empty(0, _COUNT_TYPE), np.empty((0, sharding.states)))
+        for batch in batches:
+            more, bounds = sharding.unpack(batch)
+            words, places = np.unique(np.concatenate([more.words, total.words]), return_inverse=True)
+            total = total.of(words)
+            for start, end in pairwise(bounds):
+                total.counts[places[start:end]] += more.counts[start:end]
+                total.by_state[places[start:end]] += more.by_state[start:end]
+        yield sharding.rows(total, key[0].as_py())
 
-    own = frequent.slice(0, word_symbols)
-    own_mass = own["count"].to_numpy() + PSEUDO_COUNT
-    tokens, words = cells["tokens"].to_numpy(), cells["words"].to_numpy()
-    class_mass = np.bincount(cells["spelling"].to_numpy(), tokens + PSEUDO_COUNT * words, SPELLING_CLASSES)
-    class_mass = class_mass + PSEUDO_COUNT - np.bincount(own["spelling"].to_numpy(), own_mass, SPELLING_CLASSES)
-    rare = counts.where(level <= overflow).select("word", "count")
-    return Vocabulary(frequent, rare, np.concatenate([class_mass, own_mass]), int(tokens.sum()), int(words.sum()))
+    return rows.groupBy("shard").applyInArrow(add_shard, SHARD_FIELDS)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace `text` by its `symbols`, and sum over its tokens what the frequent words' counts tell.
+def with_tallies(
+    blocks: Blocks, vocabulary: Vocabulary, use: Callable[[Block, Tally], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """What `use` makes of each block and the tally of its alphabet.
 
-    `n_known` counts tokens seen before, `log_counts` sums log10(count + PSEUDO_COUNT), and `log_shares` the log10
-    of each token's part of its symbol. The `rare` tokens are listed, and counted as unseen until `settle_rare`.
+    A shard that would be asked for more words than a task should hold is copied, and its blocks dealt to the copies.
+    That also spreads the words that every block has.
     """
-    others = [field for field in docs.schema if field.name != "text"]
-    tables = vocabulary.frequent["word"].combine_chunks(), vocabulary.frequent["count"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((*tables, vocabulary.symbol_mass))
-
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            columns = {field.name: chunk[field.name] for field in others}
-            yield pa.record_batch(columns | _encode_tokens(_tokens(chunk["text"]), *shared.value))
-
-    encoded = docs.mapInArrow(encode_chunks, StructType([*others, *StructType.fromDDL(_ENCODED)]))
-    return store(encoded.withColumn("row_id", F.monotonically_increasing_id()))
-
-
-def settle_rare(sums: DataFrame, encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Complete the three sums of each `row_id` with the counts of its rare words, by a join."""
-    # A word that is rare in training may be common in other texts; Spark splits such a key of this join by itself.
-    seen = encoded.select("row_id", F.explode("rare").alias("word")).join(vocabulary.rare, "word")
-    gain = F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1))
-    found = seen.groupBy("row_id").agg(F.count("*").alias("n_rare"), gain.alias("gain"))
-    settled = {name: F.col(name) + F.col("gain") for name in ("log_counts", "log_shares")}
-    joined = sums.join(found, "row_id", "left").fillna({"n_rare": 0, "gain": 0.0})
-    return joined.withColumns(settled | {"n_known": F.col("n_known") + F.col("n_rare")}).drop("n_rare", "gain")
-
-
-def _tokens(texts: pa.Array) -> Words:
-    distinct, codes, bounds = split_words(pc.ascii_lower(texts))
-    with_end = pa.concat_arrays([distinct, pa.array([END])])
-    return Words(with_end, np.insert(codes, bounds[1:], len(distinct)), bounds + np.arange(len(bounds)))
-
-
-def _spelling_classes(words: pa.StringArray) -> np.ndarray:
-    """A hash of each word's first three bytes and its last, which hint at its language and its punctuation."""
-    padded = pc.ascii_rpad(words, 3)
-    _, offsets, data = padded.buffers()
-    bounds, letters = np.frombuffer(offsets, np.int32, len(padded) + 1), np.frombuffer(data, np.uint8)
-    picked = letters[np.stack([bounds[:-1], bounds[:-1] + 1, bounds[:-1] + 2, bounds[1:] - 1], axis=1)]
-    return (scramble(picked.view("<u4").ravel().astype(np.uint64)) % SPELLING_CLASSES).astype(np.int32)
-
-
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        distinct, codes, _ = _tokens(chunk["text"])
-        yield pa.record_batch({"word": distinct, "spelling": _spelling_classes(distinct), "count": np.bincount(codes)})
-
-
-def _encode_tokens(tokens: Words, words: pa.Array, counts: np.ndarray, symbol_mass: np.ndarray) -> dict[str, pa.Array]:
-    distinct, codes, bounds = tokens
-    ranks = pc.index_in(distinct, words).fill_null(len(words)).to_numpy()
-    has_own_symbol = ranks < len(symbol_mass) - SPELLING_CLASSES
-    symbols = np.where(has_own_symbol, SPELLING_CLASSES + ranks, _spelling_classes(distinct))
-    mass = np.append(counts, 0)[ranks] + PSEUDO_COUNT
-    rare_places = np.flatnonzero((ranks == len(words))[codes])
-    rare_bounds = np.searchsorted(rare_places, bounds)
-    return {
-        "symbols": pack_arrays(symbols.astype(SYMBOL_TYPE)[codes], bounds),
-        "n_known": np.diff(bounds) - np.diff(rare_bounds),
-        "log_counts": np.add.reduceat(np.log10(mass)[codes], bounds[:-1]),
-        "log_shares": np.add.reduceat(np.log10(mass / symbol_mass[symbols])[codes], bounds[:-1]),
-        "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), distinct.take(codes[rare_places])),
-    }
+    sharding = vocabulary.sharding
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch["block"], batch["words"]):
+                words = np.frombuffer(packed.as_buffer(), WORD_TYPE)
+                shards, bounds = sharding.cuts(words)
+                addresses = {"block": pa.repeat(block, len(shards)), "shard": shards}
+                yield pa.record_batch(addresses | {"words": pack_arrays(words, bounds)})
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        words, sizes = unpack_arrays(questions["words"], WORD_TYPE)
+        addresses = {name: questions[name] for name in ("block", "shard")}
+        return pa.table(addresses | sharding.pack(sharding.unpack(shard)[0].of(words), bounds_of(sizes)))
+
+    def receive(row: pa.Table, answers: pa.Table) -> pa.Table:
+        [block] = blocks_in(row.to_batches())
+        return pa.table(use(block, sharding.unpack(answers.sort_by("shard"))[0]))
+
+    copies = math.ceil(max(blocks.n_entries / sharding.shards, blocks.n_blocks, 1) / sharding.words_in_memory)
+    questions = blocks.rows.select("block", "words").mapInArrow(ask, "block bigint, shard bigint, words binary")
+    dealt = questions.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))).groupBy("shard", "copy")
+    copied = vocabulary.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answered = dealt.cogroup(copied.groupBy("shard", "copy")).applyInArrow(answer, f"block bigint, {SHARD_FIELDS}")
+    return blocks.rows.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(receive, schema)

@@ -14,7 +14,7 @@ from gradelens.llm import hidden_markov, queries
 from gradelens.llm.documents import in_fold
 from gradelens.llm.hidden_markov import Parameters, expected_counts, first_guess, log10_likelihoods, reestimate
 from gradelens.llm.language_model import Training, score_texts, train_and_score
-from gradelens.llm.vocabulary import END, SPELLING_CLASSES
+from gradelens.llm.token_blocks import END, word_hashes
 from tests.llm.corpora import (
     ascii_lower,
     documents,
@@ -106,16 +106,44 @@ def test_any_window_gives_the_counts_of_the_whole_sequences(window, monkeypatch)
         assert found == pytest.approx(table, rel=1e-10)
 
 
-def test_training_on_spark_equals_plain_baum_welch_on_whole_texts(spark):
+def trained_by_hand(hashes: np.ndarray, sequences: list[np.ndarray], training: Training) -> Parameters:
+    """Baum-Welch over classes and then over words, with a last column of emissions for unseen words."""
+    classes = (hashes % training.classes).astype(int)
+    model = first_guess(np.full(training.classes, 1 / training.classes), training.states, training.seed)
+    for _ in range(training.iterations - training.word_iterations):
+        _, counts = plain_baum_welch(model, [classes[sequence] for sequence in sequences])
+        mass = counts.emissions.sum(axis=0) + 0.1
+        model = reestimate(counts, mass / mass.sum())
+    model = model._replace(emissions=model.emissions[:, [*classes, 0]])
+    for _ in range(training.word_iterations):
+        _, (starts, moves, emitted) = plain_baum_welch(model, sequences)
+        tables = starts + 0.1, moves + 0.1, emitted + 0.5 * emitted.sum(axis=1, keepdims=True) / emitted.sum()
+        model = Parameters(*(table / table.sum(axis=-1, keepdims=True) for table in tables))
+    return model
+
+
+@pytest.mark.parametrize(
+    ("training", "tolerance"),
+    [
+        (Training(3, 2, word_iterations=2, window=4, block_bytes=500, words_in_memory=8, precision="<f8"), 1e-9),
+        (Training(3, 2, classes=7), 1e-6),
+    ],
+    ids=["words alone, in many small shards", "classes first, in single precision"],
+)
+def test_training_on_spark_equals_plain_baum_welch_on_whole_texts(spark, training, tolerance):
     rows = [(number, prose(number, words, vocabulary=30)) for number, words in enumerate([0, 5, 90, 400, 33])]
-    model, scores = train_and_score(documents(spark, rows).repartition(3), F.lit(False), Training(3, 2, window=4))
-    symbols = {word: own for own, word in enumerate(model.vocabulary.frequent["word"].to_pylist(), SPELLING_CLASSES)}
-    sequences = [[symbols[word] for word in (*words_of(text), END)] for _, text in rows]
-    frequencies = model.vocabulary.symbol_mass / model.vocabulary.symbol_mass.sum()
-    wanted = first_guess(frequencies, 3, seed=0)
-    for _ in range(2):
-        wanted = reestimate(plain_baum_welch(wanted, sequences)[1], frequencies)
-    assert all(np.allclose(found, table, rtol=1e-9, atol=0) for found, table in zip(model.parameters, wanted))
+    rows += [(5, "words seen once"), (6, f"unseen {prose(6, 20, vocabulary=30)} words")]
+    model, scores = train_and_score(documents(spark, rows).repartition(3), F.col("doc_id") == 6, training)
+    tokens = [word_hashes(word.encode() for word in (*words_of(text), END)) for _, text in rows]
+    hashes = np.unique(np.concatenate(tokens[:-1]))
+    codes = {own: code for code, own in enumerate(hashes)}
+    sequences = [np.array([codes.get(own, len(codes)) for own in text]) for text in tokens]
+    wanted = trained_by_hand(hashes, sequences[:-1], training)
+
+    tally, bounds = model.vocabulary.sharding.unpack(model.vocabulary.rows.toArrow().sort_by("shard"))
+    assert list(tally.words) == list(hashes) and np.diff(bounds).max() <= training.words_in_memory
+    found = model.chain.parameters(tally.of(np.append(hashes, word_hashes([b"unseen"]))))
+    assert all(np.allclose(own, table, rtol=tolerance, atol=0) for own, table in zip(found, wanted))
     assert list(scores.toPandas().sort_values("doc_id").score) == pytest.approx(plain_baum_welch(wanted, sequences)[0])
 
 
@@ -139,11 +167,11 @@ def test_every_iteration_makes_the_training_data_likelier():
     assert likelihoods[-1] == pytest.approx(4000 * math.log10(1 / 4), rel=0.02)
 
 
-def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
-    docs = with_clashes(documents(spark, odd_rows()), "held_out", "symbols")
+def test_odd_rows_score_alike_whatever_a_task_may_hold(spark):
+    docs = with_clashes(documents(spark, odd_rows()), "held_out", "block", "n_tokens")
     results = [
-        train_and_score(spread, in_fold(1, 5), Training(3, 1, word_symbols=0, words_in_memory=in_memory))[1]
-        for spread, in_memory in ((docs, 10**6), (docs.repartition(3), 2))
+        train_and_score(spread, in_fold(1, 5), Training(3, 1, words_in_memory=in_memory, precision="<f8"))[1]
+        for spread, in_memory in ((docs, 10**6), (docs.repartition(3), 100))
     ]
     assert_same_rows(*results)
     assert_same_rows(results[1].drop("score"), counted_by_hand(odd_rows()))
@@ -162,11 +190,20 @@ def test_the_model_learns_that_a_text_keeps_to_one_language(spark):
     assert natural.score > mixed.score + 10
 
 
+def test_a_corpus_far_larger_than_the_training_one_is_scored_through_copies_of_the_shards(spark):
+    training = Training(2, 1, words_in_memory=40)
+    model, alone = train_and_score(documents(spark, [(0, prose(0, 60, vocabulary=30))]), F.lit(False), training)
+    many = documents(spark, [(number, prose(0, 60, vocabulary=30)) for number in range(50)])
+    assert model.vocabulary.sharding.shards == 1
+    assert list(score_texts(many, model, block_bytes=1).toPandas().score) == pytest.approx([alone.first().score] * 50)
+
+
 def test_tables_with_nothing_to_train_on(spark):
     quick = Training(states=2, iterations=1)
     assert train_and_score(documents(spark, []), F.lit(False), quick)[1].count() == 0
     row = only_row(train_and_score(documents(spark, [(1, "two words")]), F.lit(True), quick)[1])
-    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, pytest.approx(0)) and row["score"] < 0
+    assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, pytest.approx(0))
+    assert row["score"] == pytest.approx(0)
 
 
 def test_the_job_counts_exactly_and_beats_word_counts_on_held_out_texts(spark):
