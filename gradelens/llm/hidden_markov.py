@@ -91,7 +91,8 @@ def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarra
 def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> Parameters:
     """How often each start, transition and emission is expected to be used: the E-step of Baum-Welch."""
     model, beliefs = _by_symbol(model), _workspace(model, lengths, window)
-    counts = Parameters(*map(np.zeros_like, model))
+    # Not `zeros_like`: with the dtype of an unpickled array, `np.add.at` takes a far slower path.
+    counts = Parameters(*(np.zeros(table.shape, order="F") for table in model))
     cells = np.arange(counts.emissions.size).reshape(counts.emissions.T.shape)
     for windows in _windows(model, symbols, lengths, window):
         steps = _forward(model, symbols, windows, beliefs)
