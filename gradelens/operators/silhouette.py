@@ -5,6 +5,7 @@ MLlib's evaluator offers only squared distances, whose scores are higher and can
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,7 +26,9 @@ TOLERANCE = 0.01
 # The centres of a group's clusters are held together, to tell which clusters are neighbours.
 MAX_CLUSTERS = 100_000
 
-_REFINED_CELLS_PER_CLUSTER = [12_000 * 4**refinement for refinement in range(5)]
+# The error bound falls with the square of a cell's side. A second grid is this much finer than that rule asks for.
+_FINENESS_MARGIN, _GREATEST_FINENESS = 1.15, 2.25
+_ADAPTIVE_CELLS_PER_CLUSTER = [12_000 * 4**refinement for refinement in range(5)]
 _CELLS_PER_TASK = 1000
 _LEAST_BLOCK, _LARGEST_BLOCK = 256, 4096
 _PART_FIELDS = "n BIGINT, n_clusters INT, total DOUBLE, error DOUBLE"
@@ -42,16 +45,21 @@ def silhouette(
     """`n`, `n_clusters` and the mean `silhouette` of all rows; null with fewer than two clusters.
 
     Large clusters are condensed into cells, which keeps the work linear in the rows. The result carries a proven
-    `error_bound`, and a group is condensed more finely until that is within `tolerance`. Clusters of up to 2,500
-    rows are not condensed, and add no error. Features must be finite and standardized, and no cluster null.
-    Giving the clusters' `cells` from `condense_around_centres` spares both passes, unless they prove too rough.
+    `error_bound`, and a group is condensed more finely until that is within `tolerance`. Since the work grows with the
+    square of the cells, the second grid is only as fine as the first one's bound calls for. Later ones adapt to
+    clusters of any shape.
+
+    Clusters of up to 2,500 rows are not condensed, and add no error. Features must be finite and standardized, and no
+    cluster null. Giving the clusters' `cells` from `condense_around_centres` spares both passes, unless they prove too
+    rough.
     """
-    keys, finished = [*by, cluster], []
-    for budget in (None, *_REFINED_CELLS_PER_CLUSTER):
+    keys, finished, too_rough = [*by, cluster], [], None
+    for budget in (None, None, *_ADAPTIVE_CELLS_PER_CLUSTER):
         if budget:
             cells = materialize(condense(df, features, keys, budget))
-        elif cells is None:
-            cells = condense_around_centres(df, features, keys, group_shapes(df, features, keys))
+        elif cells is None or too_rough is not None:
+            fineness = 1.0 if too_rough is None else _needed_fineness(too_rough, tolerance)
+            cells = condense_around_centres(df, features, keys, group_shapes(df, features, keys), fineness)
         scores = keep(_score_cells(cells, list(features), cluster, by), by)
         too_rough = scores.where(F.col("error_bound") > tolerance)
         finished.append(scores.where(F.col("error_bound") <= tolerance))
@@ -61,6 +69,11 @@ def silhouette(
     raise ValueError(f"the silhouette could not be bounded within {tolerance}; allow a larger error")
 
 
+def _needed_fineness(too_rough: DataFrame, tolerance: float) -> float:
+    worst = too_rough.agg(F.max("error_bound")).first()[0]
+    return min(_FINENESS_MARGIN * math.sqrt(worst / tolerance), _GREATEST_FINENESS) if tolerance else _GREATEST_FINENESS
+
+
 def _score_cells(cells: DataFrame, features: list[str], cluster: str, by: Sequence[str]) -> DataFrame:
     """A group with few enough cells for one task is scored against copies of them, any other block by block."""
     sizes = keep(cells.groupBy(*by).count(), by)

@@ -62,11 +62,13 @@ def group_shapes(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> D
     return keep(df.groupBy(*by).agg(*_cell_aggregates(features)), by)
 
 
-def condense_around_centres(df: DataFrame, features: Sequence[str], by: Sequence[str], shapes: DataFrame) -> DataFrame:
+def condense_around_centres(
+    df: DataFrame, features: Sequence[str], by: Sequence[str], shapes: DataFrame, fineness: float = 1.0
+) -> DataFrame:
     """Like `condense` in a single pass, given the groups' approximate `group_shapes`; cells have no id.
 
     The grid is fine within a few radii of a group's centre, and its cells double in size with the distance beyond.
-    A cell's `inertia` sums the squared distances of its rows to that centre.
+    `fineness` divides their sides. A cell's `inertia` sums the squared distances of its rows to that centre.
     """
     centre = [F.col(name).alias(f"{name}_centre") for name in features]
     radius = F.when((F.col("count") > EXACT_ROWS) & (F.col("spread") > 0), F.sqrt("spread")).alias("_radius")
@@ -77,7 +79,7 @@ def condense_around_centres(df: DataFrame, features: Sequence[str], by: Sequence
     growth = F.when(radii > _FINE_RADII, F.pow(2.0, F.ceil(F.log2(radii / _FINE_RADII)))).otherwise(1.0)
     steps = (F.rint(offset / F.col("_side") + _GRID_OFFSET) for offset in offsets)
     places = {f"{name}_step": F.coalesce(step, F.col(name)) for name, step in zip(features, steps)}
-    gridded = rows.withColumn("_side", F.col("_radius") / _CELLS_PER_RADIUS * growth).withColumns(places)
+    gridded = rows.withColumn("_side", F.col("_radius") / (_CELLS_PER_RADIUS * fineness) * growth).withColumns(places)
     inertia = F.sum(squared_distance).alias("inertia")
     cells = gridded.groupBy(*by, "_side", *places).agg(*_cell_aggregates(features), inertia)
     return materialize(cells.select(*by, *features, "count", "spread", "width", "inertia"))

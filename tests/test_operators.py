@@ -305,6 +305,16 @@ class TestClusters:
         assert rough["error_bound"] > 0.01 >= fine["error_bound"]
         assert all(abs(found["silhouette"] - true) <= found["error_bound"] for found in (rough, fine))
 
+    def test_a_bound_that_is_narrowly_missed_needs_only_a_slightly_finer_grid(self, spark, random, monkeypatch):
+        monkeypatch.setattr("gradelens.operators.silhouette._ADAPTIVE_CELLS_PER_CLUSTER", [])
+        cloud = random.uniform(-2, 2, (12_000, 2))
+        labels = (cloud > 0) @ np.array([1, 2])
+        rows = cloud_frame(spark, cloud, label=labels)
+        tolerance = 0.7 * only_row(silhouette(rows, ["a", "b"], "label", tolerance=5))["error_bound"]
+        found = only_row(silhouette(rows, ["a", "b"], "label", tolerance=tolerance))
+        assert tolerance / 4 < found["error_bound"] <= tolerance
+        assert abs(found["silhouette"] - naive.silhouette(cloud, labels)) <= found["error_bound"]
+
     def test_an_absurd_value_does_not_hide_that_the_others_differ(self, spark):
         rows = standardized_rows(columns(spark, a=[*np.linspace(0, 20, 5000), 1e18], b=[1.0] * 5001), ["a", "b"])
         assert kmeans.sweep_k(rows, ["a_z", "b_z"]).count() == 7
