@@ -1,16 +1,22 @@
-"""One self-contained JSON grade report per school, to hand to that school."""
+"""Self-contained JSON grade reports, to hand to each school: a single document, or pages of a bounded size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import MARGIN
 from gradelens.operators.descriptive import fit_moments
 from gradelens.operators.outliers import flag_outliers, with_z_threshold
+from gradelens.plans.expansion import unroll
+from gradelens.plans.lineage import materialize
+from gradelens.plans.lookup import CountedKeys
+from gradelens.plans.ordering import with_row_number
 from gradelens.pupils import GRADE, SCHOOL_ID, STUDENT_ID
 from gradelens.sources.json_files import export_json, read_json
 
+PAGE_SIZE = 1000
+
 DOCUMENT_SCHEMA = """
     school_id BIGINT,
     school_name STRING,
@@ -20,28 +26,74 @@ DOCUMENT_SCHEMA = """
         students: ARRAY<STRUCT<student_id: STRING, average_grade: DOUBLE, z_score: DOUBLE, type_z: STRING>>
     >
 """
+PAGE_SCHEMA = f"{DOCUMENT_SCHEMA}, page BIGINT, n_pages BIGINT"
+
+_BY_SCHOOL = [SCHOOL_ID]
+_ENTRY = (STUDENT_ID, GRADE, "z_score", "type_z")
 
 
 def write_school_documents(students: DataFrame, schools: DataFrame, folder: str) -> str:
     """Publish exactly one document of `DOCUMENT_SCHEMA` for every school, also for one without grades.
 
     A document lists all its school's outliers, so one task has to hold them. For schools of many millions of
-    pupils, use the univariate report per school, which keeps its lists as tables.
+    pupils, use `write_school_pages`.
     """
-    by = [SCHOOL_ID]
-    moments = fit_moments(students, GRADE, by)
-    flagged = flag_outliers(students, GRADE, with_z_threshold(moments), by, z_margin=MARGIN)
-    entries = F.sort_array(F.collect_list(F.struct(STUDENT_ID, GRADE, "z_score", "type_z")))
-    lists = flagged.where(F.col("type_z").isNotNull()).groupBy(*by).agg(entries.alias("students"))
+    headers, outliers = _headers_and_outliers(students, schools)
+    documents = headers.join(outliers.groupBy(SCHOOL_ID).agg(_entries()), SCHOOL_ID, "left")
+    return export_json(documents.select(*_sections(F.array_size("students"))), folder)
 
-    listed = F.coalesce("students", F.array())
-    statistics = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "mean", "std_dev")
-    detection = F.struct(F.array_size(listed).cast("bigint").alias("n_outliers"), listed.alias("students"))
-    documents = schools.select(*by, "school_name").join(moments, by, "left").join(lists, by, "left")
-    sections = statistics.alias("descriptive_statistics"), detection.alias("zscore_detection")
-    return export_json(documents.select(*by, "school_name", *sections), folder)
+
+def write_school_pages(students: DataFrame, schools: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> str:
+    """Publish every school's report as documents of `PAGE_SCHEMA` that list at most `page_size` outliers each.
+
+    The outliers run in the order of their ids from `page` 1 to `n_pages`, and only the last page may be short. A school
+    without any gets one page. Each page repeats the figures of the whole school, `n_outliers` included. No task and no
+    reader holds more than a page of a large school: its outliers are numbered in slices, and its pages dealt to tasks.
+    """
+    if page_size < 1:
+        raise ValueError("a page must list at least one pupil")
+    headers, outliers = _headers_and_outliers(students, schools)
+    # The serial number tells repeated rows apart, so that even those can be cut into slices.
+    outliers = materialize(outliers.withColumn("serial", F.monotonically_increasing_id()))
+    sizes = materialize(outliers.groupBy(SCHOOL_ID).count())
+    numbered = with_row_number(outliers, "place", [*map(F.col, (*_ENTRY, "serial"))], CountedKeys(_BY_SCHOOL, sizes))
+
+    def page_of(place: str) -> Column:
+        return F.expr(f"({place} - 1) div {page_size} + 1")
+
+    lists = numbered.groupBy(SCHOOL_ID, page_of("place").alias("page")).agg(_entries())
+    counted = headers.join(sizes, SCHOOL_ID, "left").withColumn("n_pages", F.coalesce(page_of("count"), F.lit(1)))
+    # A broadcast of the lists would leave all pages of a school in the task that holds its header.
+    pages = unroll(counted, "page", 1, F.col("n_pages")).join(lists.hint("merge"), [SCHOOL_ID, "page"], "left")
+    return export_json(pages.select(*_sections(F.col("count")), "page", "n_pages"), folder)
 
 
 def read_school_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's current documents, one row each."""
     return read_json(spark, folder, DOCUMENT_SCHEMA)
+
+
+def read_school_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's current pages, one row each."""
+    return read_json(spark, folder, PAGE_SCHEMA)
+
+
+def _headers_and_outliers(students: DataFrame, schools: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every school with the moments of its grades, and the pupils beyond their school's z threshold."""
+    moments = fit_moments(students, GRADE, _BY_SCHOOL)
+    flagged = flag_outliers(students, GRADE, with_z_threshold(moments), _BY_SCHOOL, z_margin=MARGIN)
+    headers = schools.select(SCHOOL_ID, "school_name").join(moments, SCHOOL_ID, "left")
+    return headers, flagged.dropna(subset=[SCHOOL_ID, "type_z"]).select(SCHOOL_ID, *_ENTRY)
+
+
+def _entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("students")
+
+
+def _sections(n_outliers: Column) -> list[Column | str]:
+    statistics = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "mean", "std_dev")
+    detection = F.struct(
+        F.coalesce(n_outliers, F.lit(0)).cast("bigint").alias("n_outliers"),
+        F.coalesce("students", F.array()).alias("students"),
+    )
+    return [SCHOOL_ID, "school_name", statistics.alias("descriptive_statistics"), detection.alias("zscore_detection")]

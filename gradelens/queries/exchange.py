@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from gradelens.jobs.corrections import merge_updates
 from gradelens.jobs.quality import check_students
 from gradelens.jobs.rosters import import_rosters, load_rosters, report_on_files
-from gradelens.jobs.school_documents import read_school_documents, write_school_documents
+from gradelens.jobs.school_documents import (
+    read_school_documents,
+    read_school_pages,
+    write_school_documents,
+    write_school_pages,
+)
 from gradelens.plans.lineage import scratch_path
 from gradelens.pupils import PUPIL_COLUMNS, PUPIL_SCHEMA, SCHOOL_ID
 from gradelens.sources.archived_reports import with_outlier_ids
@@ -40,9 +45,14 @@ def json_report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's grade document as it reads back from JSON, flattened."""
     folder = scratch_path(spark, "school-documents")
     write_school_documents(read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "schools"), folder)
-    documents = read_school_documents(spark, folder).select("*", "descriptive_statistics.*", "zscore_detection.*")
-    outlier_ids = F.col("students.student_id").alias("outlier_ids")
-    return documents.select(SCHOOL_ID, "school_name", "n", "mean", "std_dev", "n_outliers", outlier_ids)
+    return _flattened(read_school_documents(spark, folder))
+
+
+def json_report_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each school's grade report as it reads back from JSON pages of at most 1,000 outliers, flattened."""
+    folder = scratch_path(spark, "school-pages")
+    write_school_pages(read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "schools"), folder)
+    return _flattened(read_school_pages(spark, folder), "page", "n_pages")
 
 
 def json_report_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +85,8 @@ def student_updates_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored pupil table after all corrections, arrivals and withdrawals."""
     students, updates = read_table(spark, sf_dir, "students"), read_table(spark, sf_dir, "student_updates")
     return merge_updates(students, updates, scratch_path(spark, "pupil-store")).pupils()
+
+
+def _flattened(documents: DataFrame, *others: str) -> DataFrame:
+    outliers = "zscore_detection.n_outliers", F.col("zscore_detection.students.student_id").alias("outlier_ids")
+    return documents.select(SCHOOL_ID, "school_name", *others, "descriptive_statistics.*", *outliers)

@@ -50,6 +50,14 @@ SELECT school_id, school_name, coalesce(n, 0) AS n, mean, std_dev, coalesce(len(
 FROM schools LEFT JOIN summary USING (school_id) LEFT JOIN outliers USING (school_id)
 """
 
+JSON_REPORT_PAGES = f"""
+WITH reports AS (SELECT *, greatest((n_outliers + 999) // 1000, 1) AS n_pages FROM ({JSON_REPORT_SINK})),
+pages AS (SELECT *, unnest(generate_series(1, n_pages)) AS page FROM reports)
+SELECT school_id, school_name, page, n_pages, n, mean, std_dev, n_outliers,
+    list_slice(outlier_ids, 1000 * page - 999, 1000 * page) AS outlier_ids
+FROM pages
+"""
+
 JSON_REPORT_SCAN = f"""
 WITH {ARCHIVED_OUTLIERS}
 SELECT report_id, status, len(outlier_ids) AS n_outliers, outlier_ids FROM archived
