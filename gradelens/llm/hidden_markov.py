@@ -21,7 +21,9 @@ WINDOW = 512
 _SMOOTHING = 0.1
 # Transfer matrices cost more per token than vectors do, so a sequence of up to this many windows is not cut.
 _UNCUT_WINDOWS = 16
-_TOKENS_AT_ONCE, _TOKENS_PER_TALLY = 2**18, 2**11
+# Long windows share their many steps best in large groups; a step of short ones should still fit the cache.
+_TOKENS_AT_ONCE, _WINDOWS_AT_ONCE = 2**19, 2**9
+_TOKENS_PER_TALLY = 2**11
 _MATRICES_AT_ONCE = 128
 _STEPS_PER_RESCALING = 8
 
@@ -79,7 +81,7 @@ def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarra
     """The exact log-probability of each sequence, summed over all paths of states."""
     model, beliefs, totals = _by_symbol(model), _workspace(model, lengths, window), np.zeros(len(lengths))
     for windows in _windows(model, symbols, lengths, window):
-        steps = _forward(model, symbols, windows, beliefs)
+        steps = _forward(model, symbols.take(_places(windows)), windows, beliefs)
         last_rows = bounds_of(_running(windows.lengths))[windows.lengths - 1] + np.arange(len(windows.lengths))
         own = np.log10(beliefs[last_rows].sum(axis=1))
         for _, _, factors in steps[::_STEPS_PER_RESCALING]:
@@ -88,21 +90,36 @@ def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarra
     return totals
 
 
-def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> Parameters:
-    """How often each start, transition and emission is expected to be used: the E-step of Baum-Welch."""
-    model, beliefs = _by_symbol(model), _workspace(model, lengths, window)
-    # Not `zeros_like`: with the dtype of an unpickled array, `np.add.at` takes a far slower path.
-    counts = Parameters(*(np.zeros(table.shape, order="F") for table in model))
-    cells = np.arange(counts.emissions.size).reshape(counts.emissions.T.shape)
-    for windows in _windows(model, symbols, lengths, window):
-        steps = _forward(model, symbols, windows, beliefs)
-        counts.transitions[:] += _backward(model, windows, steps)
-        counts.initial[:] += windows.is_first @ steps[0].belief
-        seen = np.concatenate([step.seen for step in steps])
-        for start in range(0, len(seen), _TOKENS_PER_TALLY):
-            some = cells.take(seen[start : start + _TOKENS_PER_TALLY], axis=0)
-            np.add.at(counts.emissions.T.ravel(), some.ravel(), beliefs[start : start + len(some)].ravel())
-    return counts
+def expected_counts(
+    model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW, classes: np.ndarray | None = None
+) -> Parameters:
+    """How often each start, transition and emission is expected to be used: the E-step of Baum-Welch.
+
+    With `classes`, the model emits `classes[symbol]` in place of each symbol, but emissions are counted by symbol.
+    """
+    model, beliefs, states = _by_symbol(model), _workspace(model, lengths, window), len(model.initial)
+    emitted, n_symbols = (symbols, model.emissions.shape[1]) if classes is None else (classes[symbols], len(classes))
+    starts, moves, by_symbol = np.zeros(states), np.zeros((states, states)), np.zeros((n_symbols, states))
+    for windows in _windows(model, emitted, lengths, window):
+        places = _places(windows)
+        steps = _forward(model, emitted.take(places), windows, beliefs)
+        moves += _backward(model, windows, steps)
+        starts += windows.is_first @ steps[0].belief
+        _add_rows(by_symbol, symbols.take(places), beliefs[: len(places)])
+    return Parameters(starts, moves, by_symbol.T)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` by rows. It is fast only on flat arrays and costs by the index, so two cells go as one complex."""
+    if table.shape[1] % 2 == 0:
+        table, values = table.view(complex), values.view(complex)
+    width, cells = table.shape[1], table.ravel()
+    columns = np.tile(np.arange(width), _TOKENS_PER_TALLY)
+    for start in range(0, len(rows), _TOKENS_PER_TALLY):
+        some = slice(start, start + _TOKENS_PER_TALLY)
+        targets = (rows[some] * np.intp(width)).repeat(width)
+        targets += columns[: len(targets)]
+        np.add.at(cells, targets, values[some].ravel())
 
 
 def _by_symbol(model: Parameters) -> Parameters:
@@ -131,7 +148,7 @@ def _windows(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, window
         following[own] = _shares(transfers[own + 1] @ following[own + 1])
 
     order, fields = np.argsort(-sizes, kind="stable"), (sequence, starts, sizes, is_first, is_last, entering, following)
-    for group in even_chunks(sizes[order], _TOKENS_AT_ONCE):
+    for group in even_chunks(np.maximum(sizes[order], _TOKENS_AT_ONCE // _WINDOWS_AT_ONCE), _TOKENS_AT_ONCE):
         yield _Windows(*(field[order[group]] for field in fields))
 
 
@@ -156,14 +173,25 @@ def _running(lengths: np.ndarray) -> list[int]:
     return (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
 
 
+def _places(windows: _Windows) -> np.ndarray:
+    """Where the windows' symbols lie, in the order in which they are needed: all first ones, then all second ones."""
+    running = np.array(_running(windows.lengths))
+    bounds = bounds_of(running)
+    owners = np.arange(bounds[-1]) - bounds[:-1].repeat(running)
+    return windows.starts.take(owners) + np.arange(len(running)).repeat(running)
+
+
 def _forward(model: Parameters, symbols: np.ndarray, windows: _Windows, beliefs: np.ndarray) -> list[_Step]:
-    """Fill `beliefs`, step by step, in proportion to the states' probabilities given all symbols so far."""
+    """Fill `beliefs` in proportion to the states' probabilities so far, given the symbols at the windows' `_places`."""
     steps, filled, expected, emissions = [], 0, windows.entering, model.emissions.T
+    symbols, ones = symbols.astype(np.intp), np.ones((len(model.initial), 1))
     for number, count in enumerate(_running(windows.lengths)):
-        seen, belief, factors = symbols[number:].take(windows.starts[:count]), beliefs[filled : filled + count], None
-        np.multiply(emissions.take(seen, axis=0), expected[:count], out=belief)
+        seen, belief, factors = symbols[filled : filled + count], beliefs[filled : filled + count], None
+        # In its default mode, `take` would fill a buffer first.
+        emissions.take(seen, axis=0, out=belief, mode="clip")
+        belief *= expected[:count]
         if number % _STEPS_PER_RESCALING == 0:
-            factors = 1 / belief.sum(axis=1, keepdims=True)
+            factors = 1 / belief.dot(ones)
             belief *= factors
         expected, filled = belief.dot(model.transitions), filled + count
         steps.append(_Step(seen, belief, factors))
@@ -185,7 +213,7 @@ def _backward(model: Parameters, windows: _Windows, steps: list[_Step]) -> np.nd
             ahead = np.concatenate([ahead, following])
         backward = ahead.dot(reversed_transitions)
         belief *= backward
-        ahead = emissions.take(seen, axis=0)
+        ahead = emissions.take(seen, axis=0, mode="clip")
         ahead *= backward
         if factors is not None:
             ahead *= factors

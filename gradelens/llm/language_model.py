@@ -118,8 +118,7 @@ def _baum_welch(blocks: Blocks, training: Training) -> LanguageModel:
 
     def count_with_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_in(batches):
-            own = tied._replace(emissions=tied.emissions.T.take(_classes(block, tied), axis=0).T)
-            yield _word_counts(block, own, sharding, window)
+            yield _word_counts(block, tied, sharding, window, _classes(block, tied))
 
     def table_after(iterations: int) -> DataFrame:
         if iterations == 1:
@@ -160,10 +159,12 @@ def _class_iteration(blocks: Blocks, tied: Parameters, window: int) -> Parameter
     return reestimate(counts, smoothed(counts.emissions.sum(axis=0)))
 
 
-def _word_counts(block: Block, parameters: Parameters, sharding: Sharding, window: int) -> pa.RecordBatch:
+def _word_counts(
+    block: Block, parameters: Parameters, sharding: Sharding, window: int, classes: np.ndarray | None = None
+) -> pa.RecordBatch:
     """The block's rows for the shards. The chain's holds, by state: the tokens, the starts, and the transitions."""
     texts = block.without("held_out")
-    counts = expected_counts(parameters, texts.codes, texts.lengths, window)
+    counts = expected_counts(parameters, texts.codes, texts.lengths, window, classes)
     tally = Tally(texts.words, np.bincount(texts.codes, minlength=len(texts.words)), counts.emissions.T)
     events = np.vstack([counts.emissions.sum(axis=1), counts.initial, counts.transitions])
     chain = Tally(np.arange(len(events), dtype=WORD_TYPE), np.full(len(events), len(texts.codes)), events)

@@ -106,6 +106,16 @@ def test_any_window_gives_the_counts_of_the_whole_sequences(window, monkeypatch)
         assert found == pytest.approx(table, rel=1e-10)
 
 
+@pytest.mark.parametrize("states", [1, 2, 5, 16])
+def test_symbols_that_share_a_class_are_counted_apart(states):
+    rng, lengths = np.random.default_rng(3), np.array([2500, 1, 300, 40])
+    tied, classes = first_guess(np.full(6, 1 / 6), states, seed=0), rng.integers(6, size=80)
+    sequences = [rng.integers(79, size=length, dtype=np.int32) for length in lengths]
+    _, counts = plain_baum_welch(tied._replace(emissions=tied.emissions[:, classes]), sequences)
+    for found, table in zip(expected_counts(tied, np.concatenate(sequences), lengths, 100, classes), counts):
+        assert found == pytest.approx(table, rel=1e-10)
+
+
 def trained_by_hand(hashes: np.ndarray, sequences: list[np.ndarray], training: Training) -> Parameters:
     """Baum-Welch over classes and then over words, with a last column of emissions for unseen words."""
     classes = (hashes % training.classes).astype(int)
