@@ -83,15 +83,49 @@ def with_offsets(df: DataFrame, weight: Column, ties: Sequence[str] = (), by: Se
 
     `df` is read once. The result is sorted anew each time that it is read, so `store` it for several readers.
     """
-    bits = (task_count(df.sparkSession) * _SLICES_PER_TASK - 1).bit_length()
-    working = {"slice": F.shiftright("ticket", 64 - bits), "weight": weight.cast("bigint")}
-    sliced = _spread_copies(store(df.withColumns(working | {"serial": F.monotonically_increasing_id()})), ties, 2**bits)
+    bits = _slice_bits(df.sparkSession)
+    numbered = _with_slice(df, weight, bits).withColumn("serial", F.monotonically_increasing_id())
+    sliced = _spread_copies(store(numbered), ties, 2**bits)
+    return _shifted(_summed_by_slice(sliced, ties, by), _slice_shifts(sliced, by), by)
 
+
+def store_with_offsets(df: DataFrame, weight: Column, ties: Sequence[str], crowded: bool) -> DataFrame:
+    """`with_offsets` without groups, stored for several readers.
+
+    Finding crowds of copies takes a stored copy of the unsorted rows. Rows that are known not to be `crowded` go
+    straight into the sort and are stored once, after it; their slices are shifted on reading.
+    """
+    if crowded:
+        return store_result(df.sparkSession, lambda: with_offsets(df, weight, ties))
+    summed = store(_summed_by_slice(_with_slice(df, weight, _slice_bits(df.sparkSession)), ties, []))
+    return _shifted(summed, materialize(_slice_shifts(summed, [])), [])
+
+
+def has_crowd(df: DataFrame, key: str) -> bool:
+    """Whether so many rows share a `key` that `with_offsets` would spread them, were they copies."""
+    return not df.groupBy(F.xxhash64(key)).count().where(F.col("count") >= _LEAST_CROWD).isEmpty()
+
+
+def _slice_bits(spark: SparkSession) -> int:
+    return (task_count(spark) * _SLICES_PER_TASK - 1).bit_length()
+
+
+def _with_slice(df: DataFrame, weight: Column, bits: int) -> DataFrame:
+    return df.withColumns({"slice": F.shiftright("ticket", 64 - bits), "weight": weight.cast("bigint")})
+
+
+def _summed_by_slice(sliced: DataFrame, ties: Sequence[str], by: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by, "slice").orderBy("ticket", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumn("before", F.sum("weight").over(so_far) - F.col("weight"))
+
+
+def _slice_shifts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = sliced.groupBy(*by, "slice").agg(F.sum("weight").alias("total"))
     shift = F.sum("total").over(Window.partitionBy(*by).orderBy("slice")) - F.col("total")
-    shifts = totals.select(*by, "slice", shift.alias("shift"))
-    so_far = Window.partitionBy(*by, "slice").orderBy("ticket", *ties).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("before", F.sum("weight").over(so_far) - F.col("weight"))
+    return totals.select(*by, "slice", shift.alias("shift"))
+
+
+def _shifted(summed: DataFrame, shifts: DataFrame, by: Sequence[str]) -> DataFrame:
     # Without groups there is one shift per slice, a few for each task.
     shifted = combine(summed, shifts if by else F.broadcast(shifts), [*by, "slice"])
     return shifted.withColumn("before", F.col("before") + F.col("shift")).drop("slice", "shift", "weight")

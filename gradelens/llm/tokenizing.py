@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
+from gradelens.llm.word_memo import ID_LISTS, WordMemo
 from gradelens.llm.words import Words, bounds_of, cut_evenly, pack_arrays, split_words, text_chunks
 
-_ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 500
 _SEPARATOR = "~"
@@ -61,7 +61,7 @@ def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype, piece_lengt
     A document is one row, piece 0, unless its ids are to be cut into pieces of `piece_length`.
     """
     # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((encoding.load(), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((encoding.load(), WordMemo(_MEMO_BYTES)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
@@ -81,14 +81,14 @@ def tokenize(docs: DataFrame, encoding: Encoding, id_type: np.dtype, piece_lengt
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    return pa.array([_ids(tokenizer, text) for text in texts], _ID_LISTS)
+    return pa.array([_ids(tokenizer, text) for text in texts], ID_LISTS)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
-def _encode_by_word(tokenizer: Tokenizer, memo: dict[str, pa.Array], texts: pa.Array) -> pa.ListArray:
+def _encode_by_word(tokenizer: Tokenizer, memo: WordMemo, texts: pa.Array) -> pa.ListArray:
     words = split_words(texts)
     parts = split_words(_simplified(words.distinct))
     return _joined(_joined(_remembered(tokenizer, memo, parts.distinct), parts), words)
@@ -119,24 +119,22 @@ def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
     return pa.ListArray.from_arrays(in_turn.offsets.take(words.bounds), in_turn.values)
 
 
-def _remembered(tokenizer: Tokenizer, memo: dict[str, pa.Array], words: pa.Array) -> pa.ListArray:
-    """`memo` holds the `words` met so far and their `ids`. Once it is full, new words are encoded every time."""
-    known, known_ids = memo.get("words", pa.array([], pa.string())), memo.get("ids", pa.array([], _ID_LISTS))
-    codes = pc.index_in(known, words).fill_null(-1).to_numpy()
+def _remembered(tokenizer: Tokenizer, memo: WordMemo, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Only those that `memo` lacks are encoded, and they are added to it."""
+    known, known_ids = memo.recall(words)
     entries = np.full(len(words), -1)
-    entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-
-    are_letters = _are_letters(words).to_numpy(zero_copy_only=False)
-    all_words, all_ids = [known], [known_ids]
-    for encoder, chosen in ((_for_letters(tokenizer), are_letters), (tokenizer, ~are_letters)):
-        new = np.flatnonzero(chosen & (entries < 0))
-        entries[new] = sum(map(len, all_words)) + np.arange(len(new))
-        all_words.append(words.take(new))
-        all_ids += [_encode_together(encoder, some) for some in batched(all_words[-1].to_pylist(), _WORDS_PER_CALL)]
-    ids = pa.concat_arrays(all_ids)
-    if known.nbytes + known_ids.nbytes < _MEMO_BYTES:
-        memo.update(words=pa.concat_arrays(all_words), ids=ids)
-    return ids.take(entries)
+    entries[known] = np.arange(len(known))
+
+    unknown, all_ids = np.flatnonzero(entries < 0), [known_ids]
+    are_letters = _are_letters(words.take(unknown)).to_numpy(zero_copy_only=False)
+    for encoder, new in ((_for_letters(tokenizer), unknown[are_letters]), (tokenizer, unknown[~are_letters])):
+        if len(new):
+            entries[new] = sum(map(len, all_ids)) + np.arange(len(new))
+            new_words = words.take(new)
+            calls = batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            all_ids.append(pa.concat_arrays([_encode_together(encoder, some) for some in calls]))
+            memo.add(new_words, all_ids[-1])
+    return pa.concat_arrays(all_ids).take(entries)
 
 
 def _encode_together(tokenizer: Tokenizer, words: tuple[str, ...]) -> pa.ListArray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelens.llm.feistel import permute
-from gradelens.llm.plans import releasing_shuffles, store_result, with_offsets
+from gradelens.llm.plans import has_crowd, releasing_shuffles, store_with_offsets
 from gradelens.llm.token_shards import (
     INDEX,
     MANIFEST,
@@ -55,7 +55,7 @@ def write_training_order(
 
     Repeated rows are written as often as they occur, a null text as the end id alone, and an empty table as a
     manifest without shards. The shards are written in `waves` jobs, so that only that share of the tokens lies in
-    shuffle files at a time. The index is saved beside them.
+    shuffle files at a time. The index is saved beside them. The texts are read once, after a pass over the ids.
 
     A write that was interrupted resumes with the missing shards when it is started again with the same rows and
     arguments. Any other folder that is not empty raises FileExistsError. `folder` is resolved as Spark resolves paths.
@@ -69,7 +69,7 @@ def write_training_order(
     length = F.expr(f"octet_length(token_ids) div {id_type.itemsize}")
     ticket = F.xxhash64(F.lit(seed), "doc_id", "token_ids")
     tokens = tokenize(docs, encoding, id_type).select("token_ids", length.alias("length"), ticket.alias("ticket"))
-    stream = store_result(spark, lambda: with_offsets(tokens, F.col("length"), ties=["token_ids"]))
+    stream = store_with_offsets(tokens, F.col("length"), ties=["token_ids"], crowded=has_crowd(docs, "doc_id"))
     n_tokens, checksum = stream.agg(F.sum("length"), F.bit_xor(F.xxhash64("ticket", "before"))).first()
     layout = ShardLayout(n_tokens or 0, sequence_length, sequences_per_shard, id_type.str, encoding.end_id, seed)
     _begin(spark, folder, repr((layout, checksum)))

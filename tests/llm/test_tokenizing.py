@@ -6,8 +6,11 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 
+from gradelens.llm import word_memo
 from gradelens.llm.tokenizing import tokenize, word_bpe
+from gradelens.llm.word_memo import ID_LISTS, WordMemo
 from tests.support.frames import frame, session_settings
 
 FRAGMENTS = [
@@ -32,3 +35,28 @@ def test_case_punctuation_marks_and_special_tokens_in_any_order(spark):
 def test_a_batch_without_any_word(spark):
     docs = frame(spark, "doc_id BIGINT, text STRING", [(1, None), (2, ""), (3, " \n")]).coalesce(1)
     assert [row.token_ids for row in tokenize(docs, word_bpe(), np.dtype("<u2")).collect()] == [b"\x01\x00"] * 3
+
+
+def meet(memo: WordMemo, words: list[str]) -> list[str]:
+    """Add the words that the memo lacks, with their bytes as ids, and return them."""
+    places, ids = memo.recall(pa.array(words, pa.string()))
+    known = [words[place] for place in places]
+    assert ids.to_pylist() == [list(word.encode()) for word in known]
+    new = [word for word in words if word not in known]
+    memo.add(pa.array(new, pa.string()), pa.array([list(word.encode()) for word in new], ID_LISTS))
+    return new
+
+
+def test_a_full_memo_still_learns_and_keeps_the_words_in_use():
+    memo, common = WordMemo(9000), [f"c{number}" for number in range(20)]
+    for turn in range(60):
+        rare = [f"{turn}é{number}" for number in range(30)]
+        missed = meet(memo, rare + common * (turn >= 30))
+        assert missed == rare + common * (turn == 30)
+
+
+def test_the_memo_mistakes_no_word_for_another_and_skips_one_that_is_too_long(monkeypatch):
+    monkeypatch.setattr(word_memo, "_hashes", lambda words: np.full(len(words), -7))
+    memo, long = WordMemo(300), "x" * 1000
+    assert meet(memo, ["a", long]) == ["a", long]
+    assert meet(memo, ["b", "a", long]) == ["b", long]

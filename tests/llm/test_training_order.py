@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from gradelens.llm import queries, training_order
+from gradelens.llm import plans, queries, training_order
 from gradelens.llm.feistel import permute
 from gradelens.llm.token_shards import read_layout, read_sequences
 from gradelens.llm.tokenizing import word_bpe
@@ -111,6 +111,26 @@ def test_an_interrupted_write_resumes_with_its_missing_shards(spark, written, tm
     assert finished and all(path.stat().st_mtime_ns == time for path, time in finished.items())
 
 
+def test_the_tokens_are_stored_once_unless_a_document_has_a_crowd_of_copies(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def counting(stage):
+        return lambda *arguments, **options: stored.append(stage) or stage(*arguments, **options)
+
+    def times_stored(folder: str) -> int:
+        stored.clear()
+        docs = spark.range(900).selectExpr("greatest(id, 600) AS doc_id").selectExpr("*", "string(doc_id) AS text")
+        write_training_order(docs, str(tmp_path / folder), word_bpe(), waves=1, **SMALL)
+        return len(stored)
+
+    for name in ("stage", "stage_result"):
+        monkeypatch.setattr(plans, name, counting(getattr(plans, name)))
+    assert times_stored("direct") == 1
+    monkeypatch.setattr(plans, "_LEAST_CROWD", 500)
+    assert times_stored("spread") == 2
+    assert shard_bytes(tmp_path / "direct") == shard_bytes(tmp_path / "spread") != []
+
+
 def test_an_empty_table_gives_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_training_order(documents(spark, []), str(tmp_path), word_bpe()).count() == 0
     assert list(read_sequences(str(tmp_path))) == []
