@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +16,11 @@ from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import run_univariate
 from gradelens.plans.concurrency import together
-from gradelens.plans.lineage import cached
+from gradelens.plans.groups import cached_by_size, union_all
 from gradelens.plans.lookup import combine_all
 from gradelens.pupils import PUPIL_COLUMNS
 from gradelens.sources.editions import Editions
-from gradelens.sources.reports import Report, open_report
+from gradelens.sources.reports import Report, joint_report, open_report
 
 ANALYSES = ("univariate", "bivariate", "clustering", "classification")
 
@@ -76,25 +76,28 @@ def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: b
     and only the others are made, unless a `fresh` run is asked for. The clustering waits for the outliers of
     the univariate report; everything else runs side by side.
 
-    `students` is read once, by a pass that takes the `Census` for all four analyses and caches the needed columns.
+    `students` is read once, to cache the needed columns, and all four analyses share a `Census`. Ordinary and hot
+    groups are studied apart, into the same reports, so that the many ordinary ones are brought together only once.
     """
-    with cached(scope.rows(students).select(*scope.by, *PUPIL_COLUMNS)) as pupils:
-        census = Census(pupils, scope)
-        with Editions(students.sparkSession, folder).publish(_resume_key(census), fresh) as edition:
-            reports = _missing_analyses(census, edition)
-    groups = census.table.select(*scope.by)
+    with cached_by_size(scope.rows(students).select(*scope.by, *PUPIL_COLUMNS), scope.by) as parts:
+        censuses = [Census(pupils, scope) for pupils in parts]
+        counted = union_all(census.table for census in censuses)
+        with Editions(students.sparkSession, folder).publish(_resume_key(counted, scope), fresh) as edition:
+            reports = _missing_analyses(censuses, edition)
+    groups = counted.select(*scope.by)
     if scope.overrides is not None:
         groups = groups.union(scope.rows(scope.overrides).select(*scope.by)).distinct()
     return Study(scope, groups, *reports)
 
 
-def _missing_analyses(census: Census, edition: str) -> list[Report]:
+def _missing_analyses(censuses: Sequence[Census], edition: str) -> list[Report]:
     """Make the reports that the edition lacks, and return all four."""
-    spark = census.pupils.sparkSession
+    spark = censuses[0].pupils.sparkSession
 
     def ensure(name: str, analysis: Callable[..., Report]) -> Report:
         folder = f"{edition}/{name}"
-        return open_report(spark, folder) or analysis(census.pupils, folder, census.scope, census=census)
+        writers = [partial(analysis, census.pupils, scope=census.scope, census=census) for census in censuses]
+        return open_report(spark, folder) or joint_report(spark, folder, writers)
 
     def grades_then_profiles() -> tuple[Report, Report]:
         univariate = ensure("univariate", run_univariate)
@@ -109,13 +112,12 @@ def _missing_analyses(census: Census, edition: str) -> list[Report]:
     return [univariate, bivariate, clustering, classification]
 
 
-def _resume_key(census: Census) -> str:
+def _resume_key(counted: DataFrame, scope: Scope) -> str:
     """The settings and a checksum of the rows, so that reports on different inputs are never mixed."""
 
     def checksum(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first())
 
-    scope = census.scope
-    groups = census.table.select(*scope.by, "count", f"{CHECKSUM}.*")
+    groups = counted.select(*scope.by, "count", f"{CHECKSUM}.*")
     of_rows = checksum(groups) if scope.by else tuple(groups.first())
     return repr((of_rows, scope.overrides and checksum(scope.overrides), scope.settings, list(scope.by)))

@@ -6,6 +6,9 @@ All runs live in one array of shape (runs, largest k, features); a run for a sma
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import iadd
 
 import numpy as np
 
@@ -32,8 +35,8 @@ def best_centres(
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From centres of shape (..., features) to each of m points, with shape (..., m)."""
-    first, *others = (np.square(centres[..., axis, None] - points[:, axis]) for axis in range(points.shape[1]))
-    return sum(others, first)
+    gaps = (centres[..., axis, None] - values for axis, values in enumerate(np.ascontiguousarray(points.T)))
+    return reduce(iadd, (np.square(gap, out=gap) for gap in gaps))
 
 
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -59,16 +62,20 @@ def _trial(
     """A few quick iterations as matrix products. Returns the centres and rough inertias."""
     lifted = np.vstack([-2 * points.T, np.ones(len(points))])
     moments = np.column_stack([weights, points * weights[:, None]])
-    runs, slots, _ = centres.shape
-    scores = np.empty((runs, slots, len(points)))
-    flat_scores = scores.reshape(runs * slots, -1)
+    # Only the slots in use are scored. Neighbouring runs with equally many are compared in one block.
+    ks, used = in_use.sum(axis=1), centres[in_use]
+    scores, nearest = np.empty((len(used), len(points))), np.empty((len(centres), 1, len(points)))
+    rows = [0, *ks.cumsum().tolist()]
+    spans = pairwise([0, *(np.flatnonzero(np.diff(ks)) + 1).tolist(), len(ks)])
+    blocks = [(scores[rows[a] : rows[b]].reshape(b - a, -1, len(points)), nearest[a:b]) for a, b in spans]
     for _ in range(_TRIAL_ITERATIONS):
-        norms = np.where(in_use, np.square(centres).sum(axis=2), 1e300)
-        np.matmul(np.dstack([centres, norms]).reshape(runs * slots, -1), lifted, out=flat_scores)
-        nearest = scores.min(axis=1, keepdims=True)
-        np.equal(scores, nearest, out=scores)
-        centres = _means((flat_scores @ moments).reshape(runs, slots, -1), fallback=centres)
-    return centres, nearest[:, 0] @ weights
+        np.matmul(np.column_stack([used, np.square(used).sum(axis=1)]), lifted, out=scores)
+        for block, least in blocks:
+            np.equal(block, block.min(axis=1, keepdims=True, out=least), out=block)
+        used = _means(scores @ moments, fallback=used)
+    tried = centres.copy()
+    tried[in_use] = used
+    return tried, nearest[:, 0] @ weights
 
 
 def _converge(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.numeric import rounded
-from gradelens.operators.logistic import fitted_columns, probability_of
+from gradelens.operators.logistic import fitted_columns, log_odds_of, probability_of
 from gradelens.operators.scaling import scaler_columns
 from gradelens.operators.tree import leaf_boxes
 from gradelens.plans.expansion import expand, unroll
@@ -124,17 +124,30 @@ def logistic_runs(
     """A logistic model's decisions on a grid of two features, as runs of one `prediction` along the first.
 
     A run lies on the line `<second feature>_index` and reaches from `first_index` to `last_index`. The decision changes
-    at most once on a line, so bisection finds the place without scoring the points.
+    at most once on a line, where the log odds cross zero. The two points around that place are scored to confirm it,
+    and bisection takes over if rounding has moved it.
     """
     along, across = features
     lines = unroll(attach(axes, model.select(*by, *fitted_columns(features)), by), f"{across}_index", 0, points - 1)
 
-    def decision(index: Column) -> Column:
-        values = {along: _value_at(along, index), across: _value_at(across, F.col(f"{across}_index"))}
-        return (probability_of(values) > 0.5).cast("int")
+    def values_at(index: Column) -> dict[str, Column]:
+        return {along: _value_at(along, index), across: F.col("_across")}
 
-    begun = lines.withColumn("_opening", decision(F.lit(0)))
-    turned = begun.withColumn("_turn", _leading_points(lambda index: decision(index) == F.col("_opening"), points))
+    def decision(index: Column) -> Column:
+        return (probability_of(values_at(index)) > 0.5).cast("int")
+
+    def unchanged(index: Column) -> Column:
+        return decision(index) == F.col("_opening")
+
+    first, last = (log_odds_of(values_at(F.lit(index))) for index in (0, points - 1))
+    crossing, guess = F.col("_crossing"), F.col("_guess")
+    confirmed = unchanged(guess - 1) & ((guess == points) | ~unchanged(guess))
+    turned = (
+        lines.withColumn("_across", _value_at(across, F.col(f"{across}_index")))
+        .withColumns({"_opening": decision(F.lit(0)), "_crossing": F.try_divide(first, first - last) * (points - 1)})
+        .withColumn("_guess", F.when((crossing > 0) & (crossing < points), F.ceil(crossing)).otherwise(points))
+        .withColumn("_turn", F.when(confirmed, guess.cast("int")).otherwise(_leading_points(unchanged, points)))
+    )
     opening, turn = F.col("_opening"), F.col("_turn")
     runs = F.stack(F.lit(2), F.lit(0), turn - 1, opening, turn, F.lit(points - 1), 1 - opening)
     return turned.select(*by, f"{across}_index", runs.alias(*_RUN_COLUMNS)).where("first_index <= last_index")

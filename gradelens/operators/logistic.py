@@ -75,8 +75,13 @@ def predict_logistic(df: DataFrame, features: Sequence[str], model: DataFrame, b
 
 def probability_of(values: Mapping[str, Column]) -> Column:
     """The probability of label 1 at the given value of each feature, in a row that carries a model."""
+    return _sigmoid(log_odds_of(values))
+
+
+def log_odds_of(values: Mapping[str, Column]) -> Column:
+    """The log odds behind `probability_of`, which are linear in each value."""
     terms = (F.col(f"{name}_weight") * scaled(name, value) for name, value in values.items())
-    return _sigmoid(sum(terms, F.col("intercept")))
+    return sum(terms, F.col("intercept"))
 
 
 def _sigmoid(margin: Column) -> Column:

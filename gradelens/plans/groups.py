@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import batched, groupby, pairwise
 from typing import Any
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradelens.plans.keys import are_ordinary
 from gradelens.plans.limits import hot_group_rows, task_count
-from gradelens.plans.lineage import keep
+from gradelens.plans.lineage import cached, keep
 from gradelens.plans.lookup import CountedKeys, attach
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -33,6 +35,8 @@ def by_group_size(df: DataFrame, by: Sequence[str], ordinary: Plan, hot: Plan) -
     """
     if not by:
         return hot(df)
+    if are_ordinary(by):
+        return ordinary(df)
     sizes = by.hot if isinstance(by, CountedKeys) else _hot_groups(df, by)
     if sizes is None:
         return ordinary(df)
@@ -40,6 +44,27 @@ def by_group_size(df: DataFrame, by: Sequence[str], ordinary: Plan, hot: Plan) -
     return ordinary(outside).unionByName(hot(inside))
 
 
+@contextmanager
+def cached_by_size(df: DataFrame, by: Sequence[str]) -> Iterator[list[DataFrame]]:
+    """Read `df` once, and cache the rows of its ordinary groups apart from those of its hot ones, if it has any.
+
+    The ordinary groups are partitioned and sorted by their keys, so that aggregates, windows and joins on those keys
+    find each group's rows together and need not shuffle them. The rows of hot groups stay spread over all tasks.
+    """
+    with ExitStack() as caches:
+        whole = caches.enter_context(cached(df))
+        if not by:
+            yield [whole]
+            return
+        sizes = _hot_groups(whole, by)
+        *hot, ordinary = [whole] if sizes is None else split_on(whole, sizes, by)
+        arranged = ordinary.repartition(task_count(df.sparkSession), *by).sortWithinPartitions(*by)
+        parts = [caches.enter_context(cached(part)) for part in (arranged, *hot)]
+        filled = [part for part in parts if part.count()]
+        whole.unpersist()
+        yield filled or parts[:1]
+
+
 def split_on(df: DataFrame, sizes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows inside and outside the groups listed in `sizes`, which holds their keys and `count`."""
     marked = attach(df, sizes.select(*by, F.lit(True).alias("_listed")), by, "left", sizes)

@@ -8,13 +8,17 @@ _FEW_GROUPS = 256
 
 
 class BoundedKeys(tuple[str, ...]):
-    """Keys that are never null and form at most `n_groups` groups. They may stand wherever `by` does."""
+    """Keys that are never null and form at most `n_groups` groups. They may stand wherever `by` does.
+
+    With `none_hot`, every group is known to fit in a task.
+    """
 
     n_groups: int
+    none_hot: bool
 
-    def __new__(cls, by: Sequence[str], n_groups: int) -> BoundedKeys:
+    def __new__(cls, by: Sequence[str], n_groups: int, none_hot: bool = False) -> BoundedKeys:
         keys = super().__new__(cls, by)
-        keys.n_groups = n_groups
+        keys.n_groups, keys.none_hot = n_groups, none_hot
         return keys
 
 
@@ -27,7 +31,13 @@ def subgroups(by: Sequence[str], key: str, most: int | None) -> Sequence[str]:
     if most is None or (by and not isinstance(by, BoundedKeys)):
         return [*by, key]
     n_groups = most * (by.n_groups if by else 1)
-    return (_FewKeys if are_few(by) and n_groups <= _FEW_GROUPS else BoundedKeys)([*by, key], n_groups)
+    kind = _FewKeys if are_few(by) and n_groups <= _FEW_GROUPS else BoundedKeys
+    return kind([*by, key], n_groups, are_ordinary(by))
+
+
+def are_ordinary(by: Sequence[str]) -> bool:
+    """Whether it is known that no group is hot."""
+    return isinstance(by, BoundedKeys) and by.none_hot
 
 
 def are_few(by: Sequence[str]) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from gradelens.plans.keys import BoundedKeys, are_few
+from gradelens.plans.keys import BoundedKeys, are_few, are_ordinary
 from gradelens.plans.limits import broadcast_bytes, hot_group_rows
 from gradelens.plans.lineage import is_in_memory, local_frame, materialize
 
@@ -39,7 +39,7 @@ class CountedKeys(BoundedKeys):
     def __new__(cls, by: Sequence[str], sizes: DataFrame) -> CountedKeys:
         is_hot = F.col("count") > hot_group_rows(sizes.sparkSession)
         n_groups, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
-        keys = super().__new__(cls, by, n_groups)
+        keys = super().__new__(cls, by, n_groups, none_hot=not n_hot)
         keys.hot = sizes.where(is_hot) if n_hot else None
         return keys
 
@@ -58,6 +58,7 @@ def attach(
     A model that is measured to be small is broadcast. Of a larger one only the part for the most frequent keys
     is, and the other keys go through an ordinary join, so no task receives a hot key's rows. The keys are
     counted in `rows`, unless `sizes` (the keys and their `count`) is given, as it must be for a stream.
+    Keys that `are_ordinary` need only the ordinary join, which moves no rows that are already partitioned by them.
 
     The model is read more than once, so it should already be computed; see `keep`.
     """
@@ -70,6 +71,8 @@ def attach(
     join = partial(_join, by=by, match_nulls=measured.has_null_key)
     if measured.bytes <= budget:
         return join(rows, F.broadcast(model), how=how)
+    if are_ordinary(by):
+        return join(rows, model.hint("merge"), how=how)
 
     # At most `capacity` keys can each hold more than 1 / capacity of the rows, and that many fit the budget.
     capacity = measured.rows * budget // measured.bytes

@@ -5,7 +5,7 @@ Lists of pupils grow with the table, so a summary states their lengths and the t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelens.plans.concurrency import together
 from gradelens.sources import files
 from gradelens.sources.editions import Editions
+from gradelens.sources.exports import drafting
 from gradelens.sources.json_files import read_json, write_json
 
 Table = DataFrame | Callable[[], DataFrame]
@@ -60,6 +61,21 @@ def new_report(spark: SparkSession, folder: str) -> Iterator[Report]:
         yield Report(spark, path)
 
 
+def joint_report(spark: SparkSession, folder: str, writers: Sequence[Callable[[str], Report]]) -> Report:
+    """One report with the rows of several, which `writers` make side by side, each in a folder that it is given."""
+    if len(writers) == 1:
+        return writers[0](folder)
+    with new_report(spark, folder) as report, drafting(spark, report.path) as drafts:
+        steps = (partial(write, f"{drafts}/{number}") for number, write in enumerate(writers))
+        first, *others = together(spark, *steps)
+        for name in ("summary", *first.table_names()):
+            files.move(spark, f"{first.path}/{name}", f"{report.path}/{name}")
+            for other in others:
+                for part in files.matching_names(spark, f"{other.path}/{name}", "part-*"):
+                    files.move(spark, f"{other.path}/{name}/{part}", f"{report.path}/{name}/{part}")
+    return report
+
+
 def open_report(spark: SparkSession, folder: str) -> Report | None:
     """The folder's current report, or None if none was ever finished."""
     path = Editions(spark, folder).current()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradelens.plans.concurrency import together
 from gradelens.plans.condensing import EXACT_ROWS, condense
 from gradelens.plans.expansion import expand
-from gradelens.plans.groups import by_group_size, solve_groups
+from gradelens.plans.groups import by_group_size, cached_by_size, solve_groups
 from gradelens.plans.limits import BROADCAST_BYTES, across_cores
 from gradelens.plans.lineage import is_in_memory, keep, materialize, shared_folder
 from gradelens.plans.lookup import (
@@ -216,3 +216,16 @@ def test_a_model_is_measured_alike_in_memory_and_in_the_shared_folder(spark, in_
     for budget, fits in (("500", False), ("600", True)):
         with session_settings(spark, {BROADCAST_BYTES: budget}):
             assert (broadcast_if_small(model) is not model) == fits
+
+
+def test_ordinary_groups_are_cached_together_and_large_models_come_to_them(spark):
+    rows = spark.range(3000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 200 + 1)"))
+    with session_settings(spark, AS_IF_HUGE), cached_by_size(rows, ["key"]) as (ordinary, hot):
+        assert_same_rows(hot, rows.where("key = 0"))
+        assert largest_task_share(hot) < 0.15
+        by, joined = CountedKeys(["key"], ordinary.groupBy("key").count()), ordinary
+        for name in "abc":
+            joined = attach(joined, spark.range(201).selectExpr("id AS key", f"id AS {name}"), by)
+        assert_same_rows(joined, rows.where("key > 0").withColumns(dict.fromkeys("abc", F.col("key"))))
+        assert joined._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+        assert_same_rows(*(df.select("id", F.spark_partition_id().alias("task")) for df in (joined, ordinary)))
