@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from gradelens.operators.scaling import inverse_standardize, scaled, scaled_name
 from gradelens.plans.concurrency import together
 from gradelens.plans.keys import subgroups
 from gradelens.plans.lineage import keep, materialize
-from gradelens.plans.lookup import attach, broadcast_if_small, combine_all, gathered
+from gradelens.plans.lookup import attach, combine_all, gathered, rows_listed
 from gradelens.pupils import ATTENDANCE, GRADE, MEASURES, PROFILE_NAMES, STUDENT_ID
 from gradelens.sources.archived_reports import read_outliers
 from gradelens.sources.reports import Report, new_report
@@ -29,12 +29,13 @@ def run_clustering(
     students: DataFrame,
     folder: str,
     scope: Scope = Scope(),
-    outlier_source: str | DataFrame | None = None,
+    outlier_source: str | DataFrame | Callable[[], str] | None = None,
     census: Census | None = None,
 ) -> Report:
     """Save the report, with the tables `k_curves`, `centres`, `members` and `cluster_outliers`.
 
-    The outliers are those that `read_outliers` finds in `outlier_source`, a new or archived grade report.
+    The outliers are those that `read_outliers` finds in `outlier_source`, a new or archived grade report. For a
+    report that is still being made, give a function that waits for its path; the clusters are fitted meanwhile.
     A group with too few distinct pupils to try every number of clusters gets a summary without profiles.
     """
     census = census or Census(students, scope, [CLOUD])
@@ -44,7 +45,7 @@ def run_clustering(
     curves, outliers = together(
         spark,
         lambda: keep(sweep_k(points, SCALED_MEASURES, by, settings.cluster_counts, settings.seed, boxes), by),
-        lambda: _saved_outliers(points, outlier_source),
+        lambda: _saved_outliers(points, outlier_source() if callable(outlier_source) else outlier_source),
     )
     model = curves.where("selected")
     assigned = assign_clusters(points, SCALED_MEASURES, model, by)
@@ -108,8 +109,7 @@ def _saved_outliers(pupils: DataFrame, source: str | DataFrame | None) -> DataFr
     """The pupils whom the saved reports, if there are any, list as z outliers."""
     if source is None:
         return pupils.where(F.lit(False))
-    listed = broadcast_if_small(read_outliers(pupils.sparkSession, source))
-    return materialize(pupils.join(listed, STUDENT_ID, "left_semi"))
+    return materialize(rows_listed(pupils, read_outliers(pupils.sparkSession, source), STUDENT_ID))
 
 
 def _k_selection(curves: DataFrame, by: Sequence[str]) -> DataFrame:

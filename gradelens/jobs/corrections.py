@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gradelens.operators.preparation import null_non_finite
 from gradelens.plans.lineage import local_frame, materialize
-from gradelens.plans.lookup import broadcast_if_small
+from gradelens.plans.lookup import broadcast_if_small, rows_listed
 from gradelens.pupils import MEASURES, PUPIL_COLUMNS, SCHOOL_ID, SCHOOL_YEAR, STUDENT_ID, UPDATE_SCHEMA
 from gradelens.sources import files
 from gradelens.sources.keyed_table import KeyedTable, latest_rows
@@ -137,7 +137,7 @@ def with_updates(students: DataFrame, updates: DataFrame) -> DataFrame:
     columns = [name for name in _COLUMNS if name in students.columns]
     accepted = updates.where(_fault().isNull()).select(*columns, *_VERSION, "withdrawn")
     winners = materialize(latest_rows(accepted, [STUDENT_ID], _VERSION))
-    untouched = students.select(*columns).join(broadcast_if_small(winners.select(STUDENT_ID)), STUDENT_ID, "left_anti")
+    untouched = rows_listed(students.select(*columns), winners, STUDENT_ID, listed=False)
     enrolled = winners.where(_is_enrolled()).select(*columns)
     return null_non_finite(untouched.unionByName(enrolled), MEASURES)
 

@@ -15,7 +15,7 @@ from gradelens.jobs.classification import run_classification
 from gradelens.jobs.clustering import run_clustering
 from gradelens.jobs.scope import Scope
 from gradelens.jobs.univariate import run_univariate
-from gradelens.plans.concurrency import together
+from gradelens.plans.concurrency import once, together
 from gradelens.plans.groups import cached_by_size, union_all
 from gradelens.plans.lookup import combine_all
 from gradelens.pupils import PUPIL_COLUMNS
@@ -73,8 +73,8 @@ def run_study(students: DataFrame, folder: str, scope: Scope = Scope(), fresh: b
     """Run the four analyses, each into its own folder; together they replace the folder's earlier study.
 
     If the last run stopped early and had the same rows and settings, its finished reports are kept
-    and only the others are made, unless a `fresh` run is asked for. The clustering waits for the outliers of
-    the univariate report; everything else runs side by side.
+    and only the others are made, unless a `fresh` run is asked for. All four run side by side; the clustering
+    waits for the univariate report only to place its outliers.
 
     `students` is read once, to cache the needed columns, and all four analyses share a `Census`. Ordinary and hot
     groups are studied apart, into the same reports, so that the many ordinary ones are brought together only once.
@@ -99,13 +99,11 @@ def _missing_analyses(censuses: Sequence[Census], edition: str) -> list[Report]:
         writers = [partial(analysis, census.pupils, scope=census.scope, census=census) for census in censuses]
         return open_report(spark, folder) or joint_report(spark, folder, writers)
 
-    def grades_then_profiles() -> tuple[Report, Report]:
-        univariate = ensure("univariate", run_univariate)
-        return univariate, ensure("clustering", partial(run_clustering, outlier_source=univariate.path))
-
-    (univariate, clustering), bivariate, classification = together(
+    grades = once(lambda: ensure("univariate", run_univariate))
+    univariate, clustering, bivariate, classification = together(
         spark,
-        grades_then_profiles,
+        grades,
+        lambda: ensure("clustering", partial(run_clustering, outlier_source=lambda: grades().path)),
         lambda: ensure("bivariate", run_bivariate),
         lambda: ensure("classification", run_classification),
     )

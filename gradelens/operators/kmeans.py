@@ -59,15 +59,21 @@ def fit_kmeans(
     models = keep(solve_groups(condense(df, features, by, _CELLS, boxes), by, search, schema), by)
 
     keys, finished, cells = subgroups(by, "k", len(ks)), [], None
-    clusters = subgroups(keys, "cluster", max(ks))
+    rows, clusters = df.select(*by, *features), subgroups(keys, "cluster", max(ks))
+
+    def cluster_cells(chosen: DataFrame, per_group: DataFrame) -> DataFrame:
+        points = _assign_under_each(_distinct_points(rows, per_group, by), features, per_group, by, max(ks))
+        return _cluster_cells(points, features, chosen, clusters)
+
     for iteration in range(MAX_ITERATIONS):
         pending = models.where(~F.col("converged"))
         if pending.isEmpty():
             break
         finished.append(models.where("converged"))
-        assigned = _assign_under_each(df, features, pending, by, max(ks))
+        per_group = _models_by_group(pending, features, by)
+        assigned = _assign_under_each(rows, features, per_group, by, max(ks))
         # The first pass is usually also the last, so its totals are taken from the cells that the silhouettes need.
-        cells = _cluster_cells(assigned, features, pending, clusters) if with_silhouette and not iteration else None
+        cells = cluster_cells(pending, per_group) if with_silhouette and not iteration else None
         totals = cluster_totals(assigned, features, keys) if cells is None else _cell_totals(cells, features, keys)
         models = keep(_iterate(pending, totals, features, keys), by)
     fitted = union_all([*finished, models]).drop("converged")
@@ -78,8 +84,8 @@ def fit_kmeans(
 
     unscored = fitted.where(F.isnull("silhouette")).drop("silhouette")
     if cells is None:
-        assigned = _assign_under_each(df, features, unscored, by, max(ks))
-        cells = _cluster_cells(assigned, features, unscored, clusters)
+        per_group = _models_by_group(unscored, features, by)
+        assigned, cells = _assign_under_each(rows, features, per_group, by, max(ks)), cluster_cells(unscored, per_group)
     scores = silhouette(assigned, features, "cluster", keys, cells=cells).select(*keys, "silhouette")
     return keep(combine_all(fitted, [scores], keys).select(*fitted.columns), by)
 
@@ -183,20 +189,32 @@ def _search(features: list[str], ks: list[int], seed: int, with_silhouette: bool
     return search
 
 
+def _models_by_group(models: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    all_models = F.collect_list(F.struct("k", *centre_columns(features)))
+    return keep(gathered(models, by).groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count")), by)
+
+
+def _distinct_points(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The points of the groups that have models, each with its number of rows as `_weight`.
+
+    A point is then measured under every model once, however many rows share it.
+    """
+    modelled = attach(rows, per_group.select(*by), by, sizes=per_group) if by else rows
+    return modelled.groupBy(*rows.columns).agg(F.count("*").alias("_weight"))
+
+
 def _assign_under_each(
-    df: DataFrame, features: Sequence[str], models: DataFrame, by: Sequence[str], most: int
+    rows: DataFrame, features: Sequence[str], per_group: DataFrame, by: Sequence[str], most: int
 ) -> DataFrame:
     """Every row once per model of its group, with that model's `k` and its `cluster` there."""
-    all_models = F.collect_list(F.struct("k", *centre_columns(features)))
-    per_group = keep(gathered(models, by).groupBy(*by).agg(all_models.alias("_models"), F.max("n").alias("count")), by)
-    rows = attach(across_cores(df.select(*by, *features)), per_group, by, sizes=per_group)
-    return with_nearest_centre(rows.select(*by, *features, F.inline("_models")), features, most)
+    modelled = attach(rows if "_weight" in rows.columns else across_cores(rows), per_group, by, sizes=per_group)
+    return with_nearest_centre(modelled.select(*rows.columns, F.inline("_models")), features, most)
 
 
-def _cluster_cells(assigned: DataFrame, features: Sequence[str], models: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cluster_cells(points: DataFrame, features: Sequence[str], models: DataFrame, keys: Sequence[str]) -> DataFrame:
     typical = {"count": F.expr("n div k"), "spread": F.col("inertia") / F.col("n")}
     shapes = list_centres(models, features).withColumns(typical)
-    return condense_around_centres(assigned, features, keys, shapes)
+    return condense_around_centres(points, features, keys, shapes, weight="_weight")
 
 
 def _cell_totals(cells: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:

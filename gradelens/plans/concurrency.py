@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,3 +20,19 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that several others need. The first caller runs it, and all get its result or its error."""
+    outcome, running = Future(), Lock()
+
+    def shared() -> Any:
+        with running:
+            if not outcome.done():
+                try:
+                    outcome.set_result(step())
+                except BaseException as error:
+                    outcome.set_exception(error)
+        return outcome.result()
+
+    return shared

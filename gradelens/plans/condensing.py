@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.functions.numeric import exact_mean, finite
+from gradelens.functions.numeric import exact_mean, finite, weighted_mean, weighted_variance
 from gradelens.plans.groups import split_on, union_all
 from gradelens.plans.lineage import keep, materialize
 from gradelens.plans.lookup import attach
@@ -63,16 +63,23 @@ def group_shapes(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> D
 
 
 def condense_around_centres(
-    df: DataFrame, features: Sequence[str], by: Sequence[str], shapes: DataFrame, fineness: float = 1.0
+    df: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    shapes: DataFrame,
+    fineness: float = 1.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Like `condense` in a single pass, given the groups' approximate `group_shapes`; cells have no id.
 
     The grid is fine within a few radii of a group's centre, and its cells double in size with the distance beyond.
     `fineness` divides their sides. A cell's `inertia` sums the squared distances of its rows to that centre.
+    A row counts as often as the column `weight` says, if one is named.
     """
     centre = [F.col(name).alias(f"{name}_centre") for name in features]
     radius = F.when((F.col("count") > EXACT_ROWS) & (F.col("spread") > 0), F.sqrt("spread")).alias("_radius")
-    rows = attach(df.select(*by, *features), shapes.select(*by, radius, *centre), by, sizes=shapes)
+    points = df.select(*by, *features, *([weight] if weight else []))
+    rows = attach(points, shapes.select(*by, radius, *centre), by, sizes=shapes)
     offsets = [F.col(name) - F.col(f"{name}_centre") for name in features]
     squared_distance = sum(offset * offset for offset in offsets)
     radii = F.sqrt(squared_distance) / F.col("_radius")
@@ -80,13 +87,14 @@ def condense_around_centres(
     steps = (F.rint(offset / F.col("_side") + _GRID_OFFSET) for offset in offsets)
     places = {f"{name}_step": F.coalesce(step, F.col(name)) for name, step in zip(features, steps)}
     gridded = rows.withColumn("_side", F.col("_radius") / (_CELLS_PER_RADIUS * fineness) * growth).withColumns(places)
-    inertia = F.sum(squared_distance).alias("inertia")
-    cells = gridded.groupBy(*by, "_side", *places).agg(*_cell_aggregates(features), inertia)
+    inertia = F.sum(squared_distance * F.col(weight) if weight else squared_distance).alias("inertia")
+    aggregates = _weighted_cell_aggregates(features, F.col(weight)) if weight else _cell_aggregates(features)
+    cells = gridded.groupBy(*by, "_side", *places).agg(*aggregates, inertia)
     return materialize(cells.select(*by, *features, "count", "spread", "width", "inertia"))
 
 
 def _cell_aggregates(features: Sequence[str]) -> list[Column]:
-    width = F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features))
+    width = _width(features)
     spread = F.when(width > 0, sum(F.var_pop(name) for name in features)).otherwise(0.0)
     aggregates = [F.count("*").alias("count"), spread.alias("spread"), width.alias("width")]
     for name in features:
@@ -95,6 +103,20 @@ def _cell_aggregates(features: Sequence[str]) -> list[Column]:
     return aggregates
 
 
+def _weighted_cell_aggregates(features: Sequence[str], weight: Column) -> list[Column]:
+    width, variance = _width(features), sum(weighted_variance(name, weight) for name in features)
+    spread = F.when(width > 0, F.greatest(variance, F.lit(0.0))).otherwise(0.0)
+    aggregates = [F.sum(weight).alias("count"), spread.alias("spread"), width.alias("width")]
+    for name in features:
+        mean = F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted_mean(name, weight))
+        aggregates.append(mean.alias(name))
+    return aggregates
+
+
+def _width(features: Sequence[str]) -> Column:
+    return F.sqrt(sum((F.max(name) - F.min(name)) ** 2 for name in features))
+
+
 def _longest_extent(features: Sequence[str]) -> Column:
     return F.greatest(F.lit(0.0), *(f"{name}_extent" for name in features))
 

@@ -81,7 +81,7 @@ def attach(
     hot_keys = F.broadcast(materialize(sizes.where(F.col("count") * float(capacity) > total).select(*by)))
     hot_models = F.broadcast(join(model, hot_keys, how="left_semi"))
     hot_rows = combine(rows, hot_keys, by, "left_semi") if how == "left" else rows
-    other_rows = combine(rows, hot_keys, by, "left_anti")
+    other_rows = combine(rows, hot_keys, by, "left_anti") if how == "left" else join(rows, hot_keys, how="left_anti")
     return join(hot_rows, hot_models, how=how).unionByName(join(other_rows, model.hint("merge"), how=how))
 
 
@@ -90,6 +90,29 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if _measure(df, []).bytes <= broadcast_bytes(df.sparkSession) else df
 
 
+def rows_listed(rows: DataFrame, keys: DataFrame, key: str, listed: bool = True) -> DataFrame:
+    """The rows whose `key` is in the already computed table `keys`, or with `listed` false all the others.
+
+    If a list of texts is too large to broadcast, a bitmap of their hashes that fits the budget is sent instead. Only
+    the rows whose bit is set are shuffled and compared exactly. For the unlisted rows, `rows` is then read twice.
+    """
+    keys, budget, how = keys.select(key), broadcast_bytes(rows.sparkSession), "left_semi" if listed else "left_anti"
+    if _measure(keys, []).bytes <= budget:
+        return rows.join(F.broadcast(keys), key, how)
+    if not rows.schema[key].dataType == keys.schema[key].dataType == StringType():
+        return rows.join(keys, key, how)
+
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(max(budget // (3 * _WORD_BYTES), 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    # Spark would move a semi or anti join in front of the bitmap.
+    compared = marked.where(is_set).join(keys.distinct().withColumn("_listed", F.lit(True)), key, "left")
+    found = compared.where(F.isnotnull("_listed") == listed).select(*rows.columns)
+    return found if listed else found.unionByName(marked.where(~is_set).select(*rows.columns))
+
+
 def combine(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys, treating null as a key like any other, as `groupBy` does.
 

@@ -22,6 +22,7 @@ from gradelens.plans.lookup import (
     combine_all,
     gathered,
     largest,
+    rows_listed,
     with_totals,
 )
 from gradelens.plans.ordering import positions_from_runs, value_runs, with_row_number
@@ -229,3 +230,13 @@ def test_ordinary_groups_are_cached_together_and_large_models_come_to_them(spark
         assert_same_rows(joined, rows.where("key > 0").withColumns(dict.fromkeys("abc", F.col("key"))))
         assert joined._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
         assert_same_rows(*(df.select("id", F.spark_partition_id().alias("task")) for df in (joined, ordinary)))
+
+
+@pytest.mark.parametrize(("listed", "how"), [(True, "left_semi"), (False, "left_anti")])
+def test_a_list_too_large_to_broadcast_is_applied_exactly(spark, listed, how):
+    rows = spark.range(4000, numPartitions=4).selectExpr("if(id % 97 > 0, concat('E', id % 3000), NULL) AS key", "id")
+    keys = spark.range(400).selectExpr("if(id > 0, concat('E', id % 200 * 20), NULL) AS key")
+    with session_settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "1000"}):
+        found = rows_listed(rows, keys, "key", listed)
+        assert_same_rows(found, rows.join(keys, "key", how))
+        assert plan_of(found).index("SortMergeJoin") < plan_of(found).index("BroadcastHashJoin")

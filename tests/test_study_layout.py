@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
 from gradelens.jobs import study
 from gradelens.jobs.scope import Scope
+from gradelens.operators import kmeans
 from gradelens.plans.limits import BROADCAST_BYTES, HOT_GROUP_ROWS
 from tests.support.frames import AS_IF_HUGE, assert_same_rows, session_settings
 
@@ -47,3 +51,20 @@ def test_hot_and_ordinary_schools_are_studied_apart_into_the_same_reports(spark,
         for name in wanted.table_names():
             assert_same_rows(flat(found.table(name)), flat(wanted.table(name)))
     assert not list(tmp_path.rglob("_draft-*"))
+
+
+def test_a_sweep_measures_equal_points_once_and_counts_all_their_rows(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("int(sqrt(id % 1600)) / 12D AS x", "id % 37 / 11D AS y")
+    measured, condense = [], kmeans.condense_around_centres
+
+    def noting(points, *arguments, **options):
+        measured.append(points.count())
+        return condense(points, *arguments, **options)
+
+    monkeypatch.setattr(kmeans, "condense_around_centres", noting)
+    models, points = kmeans.sweep_k(rows, ["x", "y"], ks=[2, 3]).collect(), rows.toPandas().to_numpy()
+    assert set(measured) == {2 * len(np.unique(points, axis=0))}
+    assert sorted(model.k for model in models) == [2, 3]
+    for model in models:
+        gaps = points[:, None] - np.column_stack([model.x_centres, model.y_centres])
+        assert model.inertia == pytest.approx(np.square(gaps).sum(axis=2).min(axis=1).sum(), rel=1e-9)
